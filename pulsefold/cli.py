@@ -1,0 +1,169 @@
+"""Run the jobs from a shell or `spark-submit`. `python -m pulsefold --help` lists them."""
+
+import argparse
+import datetime as dt
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from pulsefold.jobs.appointments import upload_appointments
+from pulsefold.jobs.encoder import convert_encoder_folder
+from pulsefold.jobs.labs import LabInputs, upload_lab_results
+from pulsefold.jobs.records import PEOPLE, WEIGH_INS, load_form
+from pulsefold.jobs.time_trials import upload_time_trials
+from pulsefold.operators.smoothing import METHODS
+from pulsefold.plans.people import APPOINTMENT_WINDOW, LAB_WINDOW
+from pulsefold.plans.rides.trials import Protocol
+from pulsefold.plans.weights import WEIGHT_WINDOW, latest_weights
+from pulsefold.queries.catalog import all_queries
+from pulsefold.session import build_session
+from pulsefold.sinks.forms import FormStore
+from pulsefold.sources.tables import SCHEMAS
+from pulsefold.streaming.inboxes import encoder_inbox, ride_inbox
+from pulsefold.streaming.runner import drain
+
+_FORMS = {"people": PEOPLE, "weigh_ins": WEIGH_INS}
+
+_CHECKPOINT_HELP = "run as a stream that keeps its place here, and stop once the folder is done"
+_STRICT_HELP = "fail if a name matches several people, rather than publish to each of them"
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, by default the process's arguments."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    args.run(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _load_form(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load person or weight records into the store, where the other jobs look people up."""
+    records = spark.read.schema(SCHEMAS[args.form]).parquet(args.records)
+    store, form = FormStore(spark, args.store), _FORMS[args.form]
+    count = load_form(store, form, records, run_id=args.run_id, entered_by=args.uploader)
+    print(f"{form.name}: {count} rows")
+
+
+def _time_trials(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the rides in an inbox as samples and a daily summary, then archive them."""
+    store = FormStore(spark, args.store)
+    weights = latest_weights(store.scan(WEIGH_INS, *WEIGHT_WINDOW))
+    options = {
+        "inbox": args.inbox,
+        "archive": args.archive,
+        "entered_by": args.uploader,
+        "protocol": Protocol(args.test_duration, args.season, smoothing=args.smoothing),
+    }
+    if args.checkpoint:
+        drain(ride_inbox(store, weights, **options), args.checkpoint)
+    else:
+        print(upload_time_trials(store, weights, **options) or "The inbox is empty")
+
+
+def _labs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the blood results in a folder of workbooks, and write the three reports."""
+    store = FormStore(spark, args.store)
+    count = upload_lab_results(
+        store,
+        store.scan(PEOPLE, *LAB_WINDOW),
+        LabInputs(args.results, args.roster, args.ranges, args.surveys),
+        reports=args.reports,
+        run_id=args.run_id,
+        entered_by=args.uploader,
+        first_test=args.first_test,
+        last_test=args.last_test,
+        strict_names=args.strict_names,
+    )
+    print(f"{count} results published")
+
+
+def _appointments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a week's booking feeds to the seven appointment forms."""
+    store = FormStore(spark, args.store)
+    counts = upload_appointments(
+        store,
+        store.scan(PEOPLE, *APPOINTMENT_WINDOW),
+        folder=args.feeds,
+        entered_by=args.uploader,
+        week=args.week,
+        all_weeks=args.all_weeks,
+        strict_names=args.strict_names,
+    )
+    for form, count in counts.items():
+        print(f"{form}: {count} rows")
+
+
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert a folder of encoder exports into one continuous series per file."""
+    if args.checkpoint:
+        drain(encoder_inbox(spark, args.source, args.target), args.checkpoint)
+    else:
+        convert_encoder_folder(spark, args.source, args.target).groupBy("status").count().show()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pulsefold")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    def upload(name: str, run: Command) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("--store", required=True, help="root folder of the form tables")
+        added.add_argument("--uploader", required=True, type=int, help="id recorded as entered_by")
+        return added
+
+    load = upload("load-form", _load_form)
+    load.add_argument("form", choices=_FORMS)
+    load.add_argument("records", help="Parquet file or folder")
+    load.add_argument("--run-id", required=True, help="a load with the same id is replaced")
+
+    trials = upload("time-trials", _time_trials)
+    trials.add_argument("--inbox", required=True)
+    trials.add_argument("--archive", required=True)
+    trials.add_argument("--test-duration", type=int, default=Protocol.duration_secs, help="seconds")
+    trials.add_argument("--season", default=Protocol.season)
+    trials.add_argument("--smoothing", choices=METHODS, default=Protocol.smoothing)
+    trials.add_argument("--checkpoint", help=_CHECKPOINT_HELP)
+
+    labs = upload("labs", _labs)
+    labs.add_argument("--results", required=True, help="folder of result workbooks")
+    for lookup in ("roster", "ranges", "surveys"):
+        labs.add_argument(f"--{lookup}", required=True, help="workbook, CSV or Parquet")
+    labs.add_argument("--reports", required=True, help="folder for the CSV reports")
+    labs.add_argument("--run-id", required=True, help="a run with the same id is replaced")
+    labs.add_argument("--first-test", default="ferritin", help="clean header of the first test")
+    labs.add_argument("--last-test", default="gfr", help="clean header of the last test")
+    labs.add_argument("--strict-names", action="store_true", help=_STRICT_HELP)
+
+    bookings = upload("appointments", _appointments)
+    bookings.add_argument("--feeds", required=True, help="folder of booking files")
+    weeks = bookings.add_mutually_exclusive_group()
+    weeks.add_argument("--week", type=dt.date.fromisoformat, help="default: the coming Monday")
+    weeks.add_argument("--all-weeks", action="store_true")
+    bookings.add_argument("--strict-names", action="store_true", help=_STRICT_HELP)
+
+    lifts = command("encoder", _encoder)
+    lifts.add_argument("source")
+    lifts.add_argument("target")
+    lifts.add_argument("--checkpoint", help=_CHECKPOINT_HELP)
+
+    query = command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
+    return parser

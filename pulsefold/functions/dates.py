@@ -25,8 +25,14 @@ def parse_dmy(text: ColumnLike, separator: str = "/") -> Column:
 
     Single-digit days and months are accepted, and whatever follows the year is ignored.
     """
-    layout = rf"(?s)^(?:([0-9]{{1,2}})[{separator}]([0-9]{{1,2}})[{separator}]({_YEAR}))?.*"
-    return F.regexp_replace(text, layout, "$3-$2-$1").try_cast("date")
+    text, between = as_column(text), f"[{separator}]"
+    padded = f"^[0-9][0-9]{between}[0-9][0-9]{between}{_YEAR}"
+    unpadded = f"(?s)^([0-9][0-9]?){between}([0-9][0-9]?){between}({_YEAR}).*"
+    by_position = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    year_first = F.when(text.rlike(padded), by_position).when(
+        text.rlike(unpadded), F.regexp_replace(text, unpadded, "$3-$2-$1")
+    )
+    return year_first.try_cast("date")
 
 
 def parse_iso_date(text: ColumnLike) -> Column:

@@ -11,6 +11,9 @@ _DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"^ *+[+-]?{_DIGITS}(?:[eE][+-]?[0-9]++)? *+\z"
 _CENSORED_DECIMAL = rf"^[<>]? *+(-?{_DIGITS}) *+\z"
 
+# Nearly every lab result is written like this, and then needs no more than a cast.
+_SHORT_DECIMAL = r"^[0-9]{1,14}+(?:\.[0-9]{1,4}+)?+\z"
+
 # Enough optional places for the smallest double.
 _PLAIN_FORMAT = "0." + "#" * 340
 
@@ -34,7 +37,8 @@ def parse_number(text: ColumnLike) -> Column:
 
 def extract_numeric(text: ColumnLike) -> Column:
     """Read the number in annotated text: `<0.4` is 0.4, `101 *` is 101 and `1-2` is null."""
-    return finite(F.regexp_replace(text, "[^0-9.-]+", "").try_cast("double"))
+    stripped = F.regexp_replace(text, "[^0-9.-]+", "")
+    return finite(_unless_short(text, stripped).try_cast("double"))
 
 
 def censored_decimal(text: ColumnLike) -> Column:
@@ -43,7 +47,7 @@ def censored_decimal(text: ColumnLike) -> Column:
     # Beyond the third place it only matters whether any digit is non-zero. Folding them into one
     # keeps the cast from rounding first and making a tie of what was none.
     four_places = F.regexp_replace(digits, r"(?<kept>\.[0-9]{3})0*+[0-9]++", "${kept}1")
-    return F.bround(four_places.try_cast("decimal(38,4)"), 2)
+    return F.bround(_unless_short(text, four_places).try_cast("decimal(38,4)"), 2)
 
 
 def censored_text(text: ColumnLike, rounded: ColumnLike) -> Column:
@@ -56,5 +60,17 @@ def censored_text(text: ColumnLike, rounded: ColumnLike) -> Column:
 
 def number_text(value: ColumnLike) -> Column:
     """Print a number with no trailing zeros or exponent: `5` and `0.0005`, not `5.0` or `5.0E-4`."""
-    without_negative_zero = as_column(value) + 0.0
-    return F.call_function("format_number", without_negative_zero, F.lit(_PLAIN_FORMAT))
+    unsigned_zero = as_column(value) + 0.0
+    text = unsigned_zero.cast("string")
+    in_full = F.call_function("format_number", unsigned_zero, F.lit(_PLAIN_FORMAT))
+    return (
+        F.when(text.contains("E"), in_full)
+        .when(text.endswith(".0"), F.substring_index(text, ".", 1))
+        .otherwise(text)
+    )
+
+
+def _unless_short(text: ColumnLike, cleaned: Column) -> Column:
+    """Skip the cleaning of text that needs none, and the costly failed cast of an empty rest."""
+    text = as_column(text)
+    return F.when(text.rlike(_SHORT_DECIMAL), text).when(cleaned != "", cleaned)

@@ -35,7 +35,8 @@ def ride_stem(file_name: ColumnLike) -> Column:
 def rider_name(file_name: ColumnLike) -> Column:
     """Return the rider in `tt_<number>_<Full Name>.tcx`, or the first piece of a shorter name."""
     pieces = F.split(ride_stem(file_name), "_")
-    return F.coalesce(F.get(pieces, 2), F.get(pieces, 0))
+    # If this could be null, a join on it would make Spark test it on every point of the ride.
+    return F.coalesce(F.get(pieces, 2), F.get(pieces, 0), F.lit(""))
 
 
 def paste_label(*parts: ColumnLike) -> Column:

@@ -7,13 +7,24 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.concurrency import together
 from pulsefold.functions.dates import dmy_problem
 from pulsefold.functions.text import name_key
-from pulsefold.jobs.concurrency import together
 from pulsefold.jobs.ingest import ingest_feeds
 from pulsefold.plans.appointments.calendar import appointment_calendar, untimed_slots
-from pulsefold.plans.appointments.feeds import FEEDS, PHYSIO, REHAB, Feed, file_slots, newest_versions
-from pulsefold.plans.appointments.resolve import file_appointments, is_rehab_booking, is_standard_booking
+from pulsefold.plans.appointments.feeds import (
+    FEEDS,
+    PHYSIO,
+    REHAB,
+    Feed,
+    file_slots,
+    newest_versions,
+)
+from pulsefold.plans.appointments.resolve import (
+    file_appointments,
+    is_rehab_booking,
+    is_standard_booking,
+)
 from pulsefold.plans.people import bookable_people, require_unambiguous
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sources import folders

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold import filesystem
-from pulsefold.functions.text import MISSING
-from pulsefold.jobs.concurrency import together
+from pulsefold.concurrency import together
 from pulsefold.plans.encoder import MEASURES, SAMPLE_HEADER, continuous_series, conversion_record
 from pulsefold.sinks.forms import FormStore
-from pulsefold.sinks.reports import write_csv_per_file
+from pulsefold.sinks.reports import read_report, write_csv_per_file
 from pulsefold.sources import folders
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.workspace import materialize
@@ -59,6 +58,6 @@ def convert_files(files: DataFrame, target: str, run_id: str, *, write_empty: bo
 
 def read_converted(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of converted series back as one table, by the `file_id` of their exports."""
-    rows = spark.read.csv(folder, _SERIES_SCHEMA, header=True, nullValue=MISSING, recursiveFileLookup=True)
+    rows = read_report(spark, folder, _SERIES_SCHEMA)
     located = rows.withColumn("relative_path", folders.scanned_path(spark, folder))
     return located.select(folders.file_id().alias("file_id"), *rows.columns)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.operators.tuning import spread
 from pulsefold.plans.appointments.feeds import unusable_files, usable_files
 from pulsefold.plans.rides.points import POINT, RIDE
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources.documents import PROBLEM
-from pulsefold.sources.folders import spread
 from pulsefold.sources.tcx import MEASURES, read_trackpoints
 from pulsefold.sources.xlsx import xlsx_rows
 from pulsefold.workspace import materialize

@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pulsefold.jobs.concurrency import together
+from pulsefold.concurrency import together
+from pulsefold.functions.dates import format_dmy
 from pulsefold.jobs.ingest import ingest_workbooks
 from pulsefold.plans.labs.patients import lab_patients
 from pulsefold.plans.labs.ranges import limits_by_sex, range_conflicts
@@ -19,7 +20,6 @@ from pulsefold.plans.labs.workbooks import (
     workbook_panels,
     workbook_results,
 )
-from pulsefold.functions.dates import format_dmy
 from pulsefold.plans.people import require_unambiguous
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sinks.reports import write_report
@@ -27,7 +27,6 @@ from pulsefold.sources import folders
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.sources.sheets import read_lookup
 from pulsefold.sources.tables import SCHEMAS
-from pulsefold.workspace import materialize
 
 RESULTS = Form(
     "Lab Results",

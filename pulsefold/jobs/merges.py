@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.concurrency import together
 from pulsefold.functions.text import name_key
-from pulsefold.jobs.concurrency import together
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.plans.appointments.feeds import FEED_WEEK, file_slots, usable_files
 from pulsefold.plans.appointments.resolve import is_rehab_booking, is_standard_booking

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from pulsefold.concurrency import together
 from pulsefold.functions.dates import parse_dmy
-from pulsefold.jobs.concurrency import together
 from pulsefold.sinks.forms import Form, FormStore
 
 PEOPLE = Form("Personal Details", "start_date")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold import filesystem
+from pulsefold.concurrency import together
 from pulsefold.functions.dates import format_dmy, utc_day
-from pulsefold.jobs.concurrency import together
 from pulsefold.jobs.ingest import ingest_rides
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.plans.rides.points import POINT

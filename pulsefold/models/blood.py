@@ -35,8 +35,8 @@ def panel_anomalies(panels: DataFrame) -> DataFrame:
     is singular. The model is one aggregate row, which is then applied as an expression.
     """
     # The logarithm of a number that is not positive is null.
-    logs = [F.log(extract_numeric(marker)).alias(marker) for marker in ANOMALY_MARKERS]
-    vectors = registered(panels).select("panel_id", "reg_no", *logs).dropna(subset=ANOMALY_MARKERS)
+    logs = {marker: F.log(extract_numeric(marker)) for marker in ANOMALY_MARKERS}
+    vectors = materialize(registered(panels).withColumns(logs).select("panel_id", "reg_no", *logs)).dropna()
     covariances = [F.array(*[F.covar_samp(a, b) for b in ANOMALY_MARKERS]) for a in ANOMALY_MARKERS]
     means, covariance = vectors.agg(F.array(*map(F.avg, ANOMALY_MARKERS)), F.array(*covariances)).first()
     score = _mahalanobis(means, np.array(covariance, dtype=float))

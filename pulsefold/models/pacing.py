@@ -1,18 +1,19 @@
 """Discover typical pacing styles by k-means on the shapes of rides."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.concurrency import together
 from pulsefold.plans.rides.points import RIDE
 from pulsefold.plans.rides.power import SEGMENTS
 from pulsefold.workspace import materialize
 
-_SHAPE = [f"tenth_{segment}" for segment in range(1, SEGMENTS + 1)]
-_SHAPES_PER_TASK = 200_000
+_RIDES_PER_TASK = 200_000
 
 
 def pacing_clusters(profile: DataFrame, styles: int = 4, starts: int = 3) -> DataFrame:
@@ -21,37 +22,41 @@ def pacing_clusters(profile: DataFrame, styles: int = 4, starts: int = 3) -> Dat
     The best of `starts` seeded runs is kept. Clusters are numbered from the slowest starters, and
     `distance` is that of a ride's shape from the mean shape of its cluster.
     """
-    tenths = [
-        F.max(F.when(F.col("segment") == segment, F.col("relative_power"))).alias(name)
-        for segment, name in enumerate(_SHAPE, start=1)
-    ]
-    shapes = materialize(profile.groupBy(*RIDE).agg(*tenths).dropna())
-    distances = [_distance(map(F.lit, centre)) for centre in _centres(shapes, styles, starts)]
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
-    assigned = shapes.withColumn("distances", F.array(*distances)).withColumn("cluster_no", nearest)
+    tenths = F.sort_array(F.collect_list(F.struct("segment", "relative_power")))
+    shapes = materialize(
+        profile.dropna(subset=["relative_power"])
+        .groupBy(*RIDE)
+        .agg(tenths["relative_power"].alias("shape"))
+        .where(F.array_size("shape") == SEGMENTS)
+    )
+    assigned = _assign(shapes, styles, starts)
+    shape, mean = F.col("shape"), F.col("mean")
     clusters = assigned.groupBy("cluster_no").agg(
-        F.count("*").alias("cluster_size"), F.array(*map(F.avg, _SHAPE)).alias("mean")
+        F.count("*").alias("cluster_size"),
+        F.array(*[F.avg(shape[i]) for i in range(SEGMENTS)]).alias("mean"),
     )
-    distance = _distance(F.col("mean")[i] for i in range(SEGMENTS))
-    return assigned.join(F.broadcast(clusters), "cluster_no").select(
+    distance = F.sqrt(sum((shape[i] - mean[i]) ** 2 for i in range(SEGMENTS)))
+    return assigned.join(F.broadcast(clusters), "cluster_no", "left").select(
         *RIDE, "cluster_no", "cluster_size", distance.alias("distance")
     )
 
 
-def _centres(shapes: DataFrame, styles: int, starts: int) -> list[list[float]]:
-    rides = shapes.count()
-    if rides == 0:
-        return [[0.0] * SEGMENTS]
-    # Seeding samples by position, so the rows are given a layout that depends only on their values.
-    vectors = (
-        shapes.repartition(math.ceil(rides / _SHAPES_PER_TASK), *RIDE)
-        .sortWithinPartitions(*RIDE)
-        .select(array_to_vector(F.array(*_SHAPE)).alias("features"))
-    )
-    runs = [KMeans(k=styles, seed=seed, maxIter=100).fit(vectors) for seed in range(starts)]
-    best = min(runs, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
-
-
-def _distance(centre) -> Column:
-    return F.sqrt(sum((F.col(name) - value) ** 2 for name, value in zip(_SHAPE, centre)))
+def _assign(shapes: DataFrame, styles: int, starts: int) -> DataFrame:
+    distinct = shapes.select("shape").distinct().orderBy("shape").take(styles + 1)
+    if len(distinct) <= styles:
+        # Each shape is its own cluster, a case on which Spark's k-means fails.
+        earlier_shapes = [(F.lit(row.shape) < F.col("shape")).cast("int") for row in distinct]
+        return shapes.withColumn("cluster_no", sum(earlier_shapes, F.lit(1)))
+
+    vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    # Seeding samples by position, so the rows get a layout that depends only on what they hold.
+    tasks = math.ceil(shapes.count() / _RIDES_PER_TASK)
+    laid_out = vectors.repartition(tasks, *RIDE).sortWithinPartitions(*RIDE)
+    runs = [
+        partial(KMeans(k=styles, initSteps=styles, maxIter=100, seed=seed).fit, laid_out)
+        for seed in range(starts)
+    ]
+    best = min(together(shapes.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
+    return best.transform(vectors).withColumn("cluster_no", numbers[F.col("prediction")])

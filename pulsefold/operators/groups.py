@@ -132,24 +132,6 @@ class Groups:
         return joined.withColumns(results).select(*rows.columns, *folds)
 
 
-def with_rank(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
-    """Add each row's rank in the whole table, without sorting the table in one task.
-
-    Ties share a rank. `order` may hold sort directions.
-    """
-    sliced = _slices(rows, order)
-    before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sliced.groupBy(_SLICE).count()
-    offsets = sizes.select(_SLICE, F.sum("count").over(before).alias("_offset"))
-    ranked = sliced.withColumn(name, F.rank().over(Window.partitionBy(_SLICE).orderBy(*order)))
-    # There is one offset per shuffle partition, however large the table.
-    return (
-        ranked.join(F.broadcast(offsets), _SLICE)
-        .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name))
-        .select(*rows.columns, name)
-    )
-
-
 def _slices(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     """Number task-sized slices of `rows`; with an `order`, they are consecutive ranges of it.
 

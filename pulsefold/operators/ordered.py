@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.operators.groups import Groups, earlier, nearest, overall
+from pulsefold.workspace import materialize
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
@@ -78,3 +79,22 @@ def with_quantiles(
         between = under * (1 - share) + over * share
         quantiles[name] = F.when(under == over, under).otherwise(between)
     return groups.attach(ranked, **neighbours).withColumns(quantiles).select(*rows.columns, *fractions)
+
+
+def with_rank(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
+    """Add each row's rank in the whole table, in ascending `order`. Ties share a rank.
+
+    A window without partitions would sort the table in one task. Here the sort is distributed,
+    and each of its ranges is offset by the sizes of the ranges before it.
+    """
+    placed = rows.orderBy(*order).withColumns(
+        {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    # Range bounds are sampled anew on each evaluation, so the places are fixed by writing them.
+    placed = materialize(placed.withColumn("_row", F.min("_row").over(Window.partitionBy(*order))))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
+    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
+    # There is one offset per task of the sort, however large the table.
+    offsets = ranges.select("_range", (rows_before - F.col("first") + 1).alias("_offset"))
+    rank = F.col("_row") + F.col("_offset")
+    return placed.join(F.broadcast(offsets), "_range").select(*rows.columns, rank.alias(name))

@@ -1,12 +1,16 @@
 """Find words that are one typing slip apart, with an equi-join and without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.operators.tuning import partition_widely
+
 # Patterns of a replaced character are tagged with its position, which is never one of these.
 _CHARACTER_MISSING = 0
 _CHARACTER_TOO_MANY = -1
 
+_PATTERN = ["edit", "rest"]
+
 
 def one_edit_candidates(unknown: DataFrame, known: DataFrame, word: str) -> DataFrame:
     """Count the `known` words that are one insertion, deletion or replacement from each `unknown`.
@@ -18,27 +22,32 @@ def one_edit_candidates(unknown: DataFrame, known: DataFrame, word: str) -> Data
     share only one. Known words can thus be counted per pattern before the join, which keeps the
     join one-to-one however many words share a pattern.
     """
+    asked = _patterns(unknown, word, _CHARACTER_MISSING, _CHARACTER_TOO_MANY)
     offered = (
-        known.select(word, F.inline(_patterns(word, _CHARACTER_TOO_MANY, _CHARACTER_MISSING)))
-        .groupBy("edit", "rest")
+        _patterns(known, word, _CHARACTER_TOO_MANY, _CHARACTER_MISSING)
+        .join(asked.select(*_PATTERN).distinct().hint("shuffle_hash"), _PATTERN, "semi")
+        .groupBy(*_PATTERN)
         .agg(F.count("*").alias("words"), F.min(word).alias("first_word"))
     )
     return (
-        unknown.select(word, F.inline(_patterns(word, _CHARACTER_MISSING, _CHARACTER_TOO_MANY)))
-        .join(offered, ["edit", "rest"])
+        asked.join(offered.hint("shuffle_hash"), _PATTERN)
         .groupBy(word)
         .agg(F.sum("words").alias("candidates"), F.min("first_word").alias("suggestion"))
     )
 
 
-def _patterns(word: str, edit_if_shorter: int, edit_if_longer: int) -> Column:
-    def pattern(edit: Column, rest: Column) -> Column:
-        return F.struct(edit.alias("edit"), rest.alias("rest"))
-
-    def without(position: Column) -> Column:
-        rest = F.overlay(word, F.lit(""), position, 1)
-        return F.array(pattern(position, rest), pattern(F.lit(edit_if_longer), rest))
-
-    positions = F.slice(F.sequence(F.lit(1), F.length(word) + 1), 1, F.length(word))
-    shortened = F.array_distinct(F.flatten(F.transform(positions, without)))
-    return F.array_append(shortened, pattern(F.lit(edit_if_shorter), F.col(word)))
+def _patterns(words: DataFrame, word: str, edit_if_shorter: int, edit_if_longer: int) -> DataFrame:
+    """List each word whole, and less each of its characters, as an `edit` and the `rest`."""
+    position = F.col("position")
+    # Dropping either of two equal neighbours leaves the same rest, which must count once.
+    starts_run = (position == 1) | (F.substr(word, position, F.lit(1)) != F.substr(word, position - 1, F.lit(1)))
+    edits = (
+        F.when(position > F.length(word), F.array(F.lit(edit_if_shorter)))
+        .when(starts_run, F.array(position, F.lit(edit_if_longer)))
+        .otherwise(F.array(position))
+    )
+    return (
+        partition_widely(words.select(word), word)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
+        .select(word, F.overlay(word, F.lit(""), position, 1).alias("rest"), F.explode(edits).alias("edit"))
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import at_clock, parse_clock, parse_dmy, utc_day, week_start
 from pulsefold.operators.groups import Groups, earlier
+from pulsefold.operators.tuning import computed_once, spread
 from pulsefold.plans.appointments.resolve import is_standard_booking, match_surnames
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.workspace import materialize
@@ -121,12 +122,11 @@ def care_episodes(calendar: DataFrame) -> DataFrame:
 
 def _with_times(slots: DataFrame) -> DataFrame:
     end_date = F.coalesce("end_date", "start_date")
-    times = F.struct(
-        at_clock(parse_dmy("start_date"), parse_clock("start_time")).alias("starts_at"),
-        at_clock(parse_dmy(end_date), parse_clock("end_time")).alias("ends_at"),
+    return computed_once(
+        spread(slots.where(is_standard_booking())),
+        starts_at=at_clock(parse_dmy("start_date"), parse_clock("start_time")),
+        ends_at=at_clock(parse_dmy(end_date), parse_clock("end_time")),
     )
-    # As generator output, the times are parsed once rather than again in each filter on them.
-    return slots.where(is_standard_booking()).select("*", F.inline(F.array(times)))
 
 
 def _boundaries() -> Column:

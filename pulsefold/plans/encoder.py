@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike, as_column
 from pulsefold.functions.numbers import parse_number
+from pulsefold.operators.tuning import partition_widely
 from pulsefold.sources.csv_text import csv_header, csv_rows
 from pulsefold.sources.sheets import cell_at, clean_headers, column_of
 
@@ -53,16 +54,14 @@ def encoder_headers(files: DataFrame) -> DataFrame:
     return headers.withColumns({"measure": measure, "rep": rep})
 
 
-def continuous_series(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFrame:
-    """Lay each file's repetitions end to end, counting its rows by `time_index`.
-
-    `time_in_rep` is the sample number. Lines in which a repetition has no number at all are the
-    padding of a short repetition, and are dropped.
+def samples_by_rep(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFrame:
+    """Return the sample number `time_in_rep` and the six measures of each line and repetition.
 
     A line is paired with the column positions of each repetition, rather than being cut into
-    cells and pivoted back. All steps are per file, so the text is shuffled once and no more.
+    cells and pivoted back. This and all later steps are per file, so the text is shuffled once
+    and the samples never.
     """
-    texts = by_file(files.select("file_id", "csv_text"))
+    texts = partition_widely(files.select("file_id", "csv_text"), "file_id")
     sample_col = column_of(SAMPLE_HEADER).over(Window.partitionBy("file_id"))
     blocks = (
         encoder_headers(texts)
@@ -72,24 +71,22 @@ def continuous_series(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFr
         .agg(*[F.min(F.when(F.col("measure") == m, F.col("col_seq"))).alias(m) for m in MEASURES])
     )
     numbers = {name: parse_number(cell_at(name)) for name in ("time_in_rep", *MEASURES)}
-    samples = (
-        csv_rows(texts)
-        .where(F.col("row_seq") > skip)
-        .join(blocks.hint("shuffle_hash"), "file_id")
-        .withColumns(numbers)
-        .dropna(how="all", subset=MEASURES)
-    )
+    lines = csv_rows(texts).where(F.col("row_seq") > skip)
+    paired = lines.join(blocks.hint("shuffle_hash"), "file_id")
+    return paired.withColumns(numbers).select("file_id", "row_seq", "time_in_rep", "rep", *MEASURES)
+
+
+def continuous_series(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFrame:
+    """Lay each file's repetitions end to end, counting its rows by `time_index`.
+
+    Lines in which a repetition has no measure at all pad a short repetition, and are dropped.
+    """
+    samples = samples_by_rep(files, skip).dropna(how="all", subset=MEASURES)
     in_order = Window.partitionBy("file_id").orderBy("rep", F.asc_nulls_last("time_in_rep"), "row_seq")
     time_index = F.row_number().over(in_order).cast("bigint")
     return samples.select("file_id", time_index.alias("time_index"), "time_in_rep", "rep", *MEASURES)
 
 
-def by_file(files: DataFrame) -> DataFrame:
-    """Partition files by id, as widely as they were read and over no fewer tasks than cores."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions()), "file_id")
-
-
 def conversion_record(files: DataFrame, series: DataFrame) -> DataFrame:
     """Say what became of each file: its `status`, `row_count` and number of `reps`.
 

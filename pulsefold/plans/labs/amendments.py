@@ -1,14 +1,12 @@
-"""One current result per sample and test, out of reports that are resent and amended.
+"""One current result per sample and test, out of reports that are resent and amended."""
 
-Reports are combined while they are still wide, so one row per sample is shuffled, not one per test.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import extract_numeric
+from pulsefold.operators.groups import Groups, overall
 from pulsefold.plans.labs.values import unpivot_tests
 from pulsefold.sources.tables import PANEL_TESTS
 
@@ -26,32 +24,48 @@ def merged_results(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> Dat
 
     A test that a later report leaves blank keeps its earlier result.
     """
+    reports = panels.where(has_sample()).select(*SAMPLE, "reported_at", "panel_id", *tests)
+    counted = Groups.measure(reports, SAMPLE).attach(reports, sent=overall(F.sum, F.lit(1)))
+    results = unpivot_tests(counted, tests, "result").dropna(subset=["result"])
 
-    def history(test: str) -> Column:
-        return F.struct(
-            F.max_by(test, _reported(test)).alias("result"),
-            F.max_by("panel_id", _reported(test)).alias("panel_id"),
-            F.min_by(test, _reported(test)).alias("first_result"),
-            F.count(test).alias("reports"),
-            (F.min(test) != F.max(test)).alias("amended"),
+    # Most samples are reported once. Only the results of the others need combining.
+    single = results.where(F.col("sent") == 1).withColumns(
+        {"first_result": F.col("result"), "reports": F.lit(1), "amended": F.lit(False)}
+    )
+    combined = (
+        results.where(F.col("sent") > 1)
+        .groupBy(*SAMPLE, "test")
+        .agg(
+            F.max_by("result", _report_order()).alias("result"),
+            F.max_by("panel_id", _report_order()).alias("panel_id"),
+            F.min_by("result", _report_order()).alias("first_result"),
+            F.count("*").alias("reports"),
+            (F.min("result") != F.max("result")).alias("amended"),
         )
-
-    histories = unpivot_tests(_per_sample(panels, tests, history), tests, "history")
-    return histories.where(F.col("history.reports") > 0).select(
+    )
+    return combined.union(single.select(*combined.columns)).select(
         *SAMPLE,
         "test",
-        "history.result",
-        extract_numeric("history.result").alias("result_numeric"),
-        "history.panel_id",
-        "history.first_result",
-        "history.reports",
-        "history.amended",
+        "result",
+        extract_numeric("result").alias("result_numeric"),
+        "panel_id",
+        "first_result",
+        "reports",
+        "amended",
     )
 
 
 def current_samples(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFrame:
-    """Return one row per sample, with the number in each test's last result."""
-    return _per_sample(panels, tests, lambda test: extract_numeric(F.max_by(test, _reported(test))))
+    """Return one row per sample, with the number in each test's last result.
+
+    Reports are combined while still wide, so one row per sample is shuffled, not one per test.
+    """
+
+    def current(test: str) -> Column:
+        last = F.max_by(test, F.when(F.col(test).isNotNull(), _report_order()))
+        return extract_numeric(last).alias(test)
+
+    return panels.where(has_sample()).groupBy(*SAMPLE).agg(*map(current, tests))
 
 
 def numeric_results(samples: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFrame:
@@ -59,10 +73,5 @@ def numeric_results(samples: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> D
     return unpivot_tests(samples, tests, "result_numeric").dropna(subset=["result_numeric"])
 
 
-def _per_sample(panels: DataFrame, tests: Sequence[str], combine: Callable[[str], Column]) -> DataFrame:
-    return panels.where(has_sample()).groupBy(*SAMPLE).agg(*[combine(t).alias(t) for t in tests])
-
-
-def _reported(test: str) -> Column:
-    """Order the reports that hold a result for `test`; null for the others."""
-    return F.when(F.col(test).isNotNull(), F.struct("reported_at", "panel_id"))
+def _report_order() -> Column:
+    return F.struct("reported_at", "panel_id")

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.functions.dates import age_at, parse_dmy, utc_day
+from pulsefold.functions.dates import age_at, format_dmy, parse_dmy, utc_day
 from pulsefold.functions.text import full_name_key, name_key
 from pulsefold.plans.labs.values import registered
 from pulsefold.plans.people import LAB_WINDOW, people_by_surname
@@ -57,8 +57,9 @@ def lab_patients(
 
 
 def with_patients(samples: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add every patient of a row's `reg_no`, with their `age` and `day_of_cycle` on its `test_day`."""
+    """Add every patient of a row's `reg_no`, and what follows from its `test_day`."""
     on_the_day = {
+        "test_date": format_dmy("test_day"),
         "age": age_at("test_day", "date_of_birth"),
         "day_of_cycle": F.datediff("test_day", "cycle_start"),
     }

@@ -9,11 +9,12 @@ from pulsefold.functions.dates import format_month, utc_day
 from pulsefold.functions.numbers import extract_numeric
 from pulsefold.operators.groups import Groups
 from pulsefold.operators.ordered import with_quantiles
+from pulsefold.operators.tuning import computed_once, spread
 from pulsefold.plans.labs.amendments import current_samples, has_sample, numeric_results
 from pulsefold.plans.labs.patients import roster_sexes
 from pulsefold.plans.labs.ranges import UNKNOWN_SEX
-from pulsefold.plans.labs.results import with_verdict
 from pulsefold.plans.labs.values import registered, unpivot_tests
+from pulsefold.plans.labs.verdicts import as_sexes, measured_results, with_verdict
 from pulsefold.sources.tables import PANEL_TESTS
 from pulsefold.workspace import materialize
 
@@ -34,16 +35,13 @@ def abnormal_rates(panels: DataFrame, roster: DataFrame, ranges: DataFrame) -> D
 
     A result counts once per sex of its lab number, however many ranges and people it has.
     """
-    samples = registered(panels).join(roster_sexes(roster), "reg_no", "left")
+    samples = registered(spread(panels)).join(roster_sexes(roster), "reg_no", "left")
     described = {
         "sex": F.coalesce("sex", F.lit(UNKNOWN_SEX)),
+        "sexes": as_sexes("sex"),
         "test_month": F.coalesce(_test_month(), F.lit("unknown")),
     }
-    results = (
-        unpivot_tests(samples.withColumns(described), PANEL_TESTS, "result")
-        .dropna(subset=["result"])
-        .withColumns({"result_numeric": extract_numeric("result"), "sexes": F.array("sex")})
-    )
+    results = measured_results(samples.withColumns(described))
     dimensions = ["test", "sex", "test_month"]
     # The cube repeats each row eight times, so it is fed with counts rather than results.
     counts = (
@@ -68,14 +66,13 @@ def abnormal_rates(panels: DataFrame, roster: DataFrame, ranges: DataFrame) -> D
 
 def monthly_percentiles(panels: DataFrame) -> DataFrame:
     """Estimate each test's 5th, 50th and 95th percentile, per month and over all months."""
-    numbers = panels.where(has_sample()).select(
-        _test_month().alias("month"), *[extract_numeric(test).alias(test) for test in PANEL_TESTS]
-    )
-    periods = numbers.withColumn("test_month", F.explode(F.array("month", F.lit(ALL))))
+    dated = spread(panels).where(has_sample()).select(_test_month().alias("month"), *PANEL_TESTS)
+    results = unpivot_tests(dated, PANEL_TESTS, "result")
+    numbers = computed_once(results, result_numeric=extract_numeric("result")).dropna()
     fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("result_numeric", list(fractions.values()), _QUANTILE_ACCURACY)
     return (
-        numeric_results(periods)
+        numbers.withColumn("test_month", F.explode(F.array("month", F.lit(ALL))))
         .groupBy("test", "test_month")
         .agg(
             F.count("*").alias("value_count"),

@@ -43,13 +43,16 @@ def filled_sheet(ranges: DataFrame) -> DataFrame:
 def limits_by_sex(ranges: DataFrame) -> DataFrame:
     """Return the limits of every test, sex, scope and unit, and whether the range `applies`.
 
-    Rows that do not apply tell a test with no range for some sex from a test with none at all.
+    Ranges that do not apply are listed only for a sex that has no other. They tell a test with no
+    range for that sex from a test that is not on the sheet.
     """
     limits = [
         F.max(F.when(F.col("phase").eqNullSafe(phase), F.col(source))).alias(name)
         for name, (source, phase) in _LIMIT_SOURCES.items()
     ]
-    return _lines_by_sex(ranges).groupBy(*_RANGE, "applies").agg(*limits)
+    any_applies = F.bool_or("applies").over(Window.partitionBy("test", "sex"))
+    lines = _lines_by_sex(ranges).withColumn("needed", F.col("applies") == any_applies)
+    return lines.where("needed").groupBy(*_RANGE, "applies").agg(*limits)
 
 
 def range_limits(ranges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.functions.numbers import number_text
-from pulsefold.operators.groups import with_rank
+from pulsefold.operators.ordered import with_rank
 from pulsefold.plans.labs.patients import PATIENT
 from pulsefold.plans.labs.ranges import LIMITS
 from pulsefold.plans.labs.results import is_out_of_range
@@ -29,21 +29,21 @@ class Report:
 def flags_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
     """Report every flagged result by last name. `report_rank` is a row's place in that order."""
     flagged = results.dropna(subset=["abnormal"])
-    ranked = with_rank(flagged, by_last_name(panel_key), "report_rank")
+    ranked = with_rank(flagged, [*by_last_name(panel_key), "test_seq"], "report_rank")
     return Report("flags", ranked, ["report_rank"], ["report_rank", *results.columns])
 
 
 def low_high_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
     """Report the low and high results by last name, leaving out the phase-specific ones."""
     rows = results.where(is_out_of_range())
-    return Report("low_high", rows, by_last_name(panel_key), results.columns)
+    return Report("low_high", rows, [*by_last_name(panel_key), "test_seq"], results.columns)
 
 
 def full_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
     """Report all results in blocks of one panel and patient, whose details are shown once."""
-    in_block = Window.partitionBy(*panel_key, "patient").orderBy(
-        "test_seq", F.asc_nulls_last("range_scope"), F.asc_nulls_last("units")
-    )
+    block = [*panel_key, "patient"]
+    lines = ["test_seq", F.asc_nulls_last("range_scope"), F.asc_nulls_last("units")]
+    in_block = Window.partitionBy(*block).orderBy(*lines)
 
     def once(name: str) -> Column:
         return F.when(F.col("line_no") == 1, F.col(name).cast("string")).otherwise("")
@@ -61,9 +61,9 @@ def full_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) ->
         .withColumn("line_no", F.row_number().over(in_block))
         .withColumns(shown)
     )
-    return Report("full", rows, [*panel_key, "patient", "line_no"], [*panel_key, "line_no", *shown])
+    return Report("full", rows, [*block, *lines], [*panel_key, "line_no", *shown])
 
 
 def by_last_name(panel_key: Sequence[str] = ("panel_id",)) -> list[ColumnLike]:
-    """Order results by last name, and otherwise as the lab reported them."""
-    return [F.asc_nulls_last("last_name"), *panel_key, "test_seq"]
+    """Order panels by last name, those without one last, and otherwise as the lab sent them."""
+    return [F.col("last_name").isNull(), "last_name", *panel_key]

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.functions.dates import format_dmy
-from pulsefold.functions.numbers import extract_numeric
-from pulsefold.plans.labs.patients import dated_panels, roster_sexes, with_patients
+from pulsefold.functions.columns import ColumnLike
+from pulsefold.operators.tuning import spread
+from pulsefold.plans.labs.patients import dated_panels, with_patients
 from pulsefold.plans.labs.ranges import (
     LIMITS,
     PHASE_LIMITS,
@@ -15,11 +15,9 @@ from pulsefold.plans.labs.ranges import (
     UNKNOWN_SEX,
     limits_by_sex,
     range_label,
-    range_limits,
 )
-from pulsefold.plans.labs.values import registered, unpivot_tests, with_values
+from pulsefold.plans.labs.values import unpivot_tests, with_values
 from pulsefold.sources.tables import PANEL_TESTS
-from pulsefold.workspace import materialize
 
 LOW, HIGH, PHASE_SPECIFIC = "Low", "High", "phase-specific"
 
@@ -95,75 +93,26 @@ def judge_results(
 
 
 def detailed_results(
-    panels: DataFrame, patients: DataFrame, ranges: DataFrame, tests: Sequence[str] = PANEL_TESTS
+    panels: DataFrame,
+    patients: DataFrame,
+    ranges: DataFrame,
+    tests: Sequence[str] = PANEL_TESTS,
+    ranged_by: Sequence[ColumnLike] = (),
 ) -> DataFrame:
     """Return one judged row per panel, patient, test and range, with every column of each.
 
     Patients are joined while a panel is still one row, and the range sheet is small enough for
-    Spark to broadcast, so the long table is never shuffled.
+    Spark to broadcast, so the long table is never shuffled. Nor need a report shuffle it, if
+    `ranged_by` gives the panel and patient columns that its order starts with.
     """
-    results = unpivot_tests(with_patients(dated_panels(panels), patients), tests, "result")
-    return judge_results(results, limits_by_sex(ranges))
+    wide = with_patients(dated_panels(spread(panels)), patients)
+    wide = wide.repartitionByRange(*ranged_by) if ranged_by else wide
+    return judge_results(unpivot_tests(wide, tests, "result"), limits_by_sex(ranges))
 
 
 def as_published(detailed: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> DataFrame:
     """Keep the columns of judged results that are published."""
-    dated = detailed.withColumn("test_date", format_dmy("test_day"))
-    return dated.select(*panel_key, *RESULT_COLUMNS)
-
-
-def with_sexes(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add `sexes`: the at most three that the roster gives for the row's `reg_no`, or null."""
-    sexes = F.collect_set(F.coalesce("sex", F.lit(UNKNOWN_SEX))).alias("sexes")
-    # Adaptive execution splits a hot lab number only if this side is not itself an aggregation.
-    by_number = materialize(roster_sexes(roster).groupBy("reg_no").agg(sexes))
-    return rows.join(by_number, "reg_no", "left")
-
-
-def with_verdict(results: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Sum up all the rows that `judge_results` would make of a result, without making them.
-
-    `results` have a `test`, a `result_numeric` and `sexes`. `is_published` tells whether there
-    would be any row, and `is_low` and `is_high` whether any would be flagged so.
-    """
-    per_test = (
-        range_limits(ranges)
-        .groupBy("test")
-        .agg(F.collect_list(F.struct("sex", "low", "high")).alias("ranges"))
-    )
-    sexes = F.coalesce("sexes", F.lit([UNKNOWN_SEX]))
-    applying = F.filter("ranges", lambda limits: F.array_contains(sexes, limits.sex))
-
-    def flagged(flag: str) -> Column:
-        found = F.exists("applying", lambda limits: flag_result(limits.low, limits.high) == flag)
-        return F.coalesce(found, F.lit(False))
-
-    sex_is_known = sexes != F.lit([UNKNOWN_SEX])
-    verdict = {
-        "is_published": F.coalesce(F.array_size("applying") > 0, sex_is_known),
-        "is_low": flagged(LOW),
-        "is_high": flagged(HIGH),
-    }
-    paired = results.join(per_test, "test", "left").withColumn("applying", applying)
-    return paired.withColumns(verdict).drop("ranges", "applying")
-
-
-def measurements(panels: DataFrame, roster: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Return one row per panel and test that has a result, with its `with_verdict` columns."""
-    results = unpivot_tests(with_sexes(registered(panels), roster), PANEL_TESTS, "result")
-    measured = results.dropna(subset=["result"]).withColumn("result_numeric", extract_numeric("result"))
-    return with_verdict(measured, ranges)
-
-
-def dropped_results(panels: DataFrame, roster: DataFrame, ranges: DataFrame) -> DataFrame:
-    """List the measured results that never reach the published table, with the reason."""
-    reason = (
-        F.when(F.col("sexes").isNull(), "not_on_roster")
-        .when(F.col("sexes") == F.lit([UNKNOWN_SEX]), "sex_missing")
-        .otherwise("no_range_for_sex")
-    )
-    lost = measurements(panels, roster, ranges).where(~F.col("is_published"))
-    return lost.select("panel_id", "test", "reg_no", "result", reason.alias("reason"))
+    return detailed.select(*panel_key, *RESULT_COLUMNS)
 
 
 def phase_flags(detailed: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pulsefold.functions.dates import utc_day
 from pulsefold.operators.groups import Groups, earlier, nearest, overall
 from pulsefold.plans.labs.amendments import current_samples, numeric_results
-from pulsefold.plans.labs.results import HIGH, LOW, with_sexes, with_verdict
+from pulsefold.plans.labs.results import HIGH, LOW
 from pulsefold.plans.labs.values import TEST_ALIASES, registered
+from pulsefold.plans.labs.verdicts import with_sexes, with_verdict
 
 # The markers that are read together to screen for low energy availability.
 ENERGY_MARKERS = ("ferritin", "free_t4", "lh", "testosterone_ia", "fsh", "oestradiol")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.functions.numbers import censored_decimal, censored_text, extract_numeric
 from pulsefold.functions.text import lookup
+from pulsefold.operators.tuning import spread
 from pulsefold.sources.tables import PANEL_TESTS
 
 # Tests that the lab and the range sheet call by different names.
@@ -61,7 +62,7 @@ def registered(panels: DataFrame) -> DataFrame:
 
 def lab_values(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFrame:
     """Return one row per panel and test, with the result text and the numbers read from it."""
-    return with_values(unpivot_tests(registered(panels), tests, "result")).select(
+    return with_values(unpivot_tests(registered(spread(panels)), tests, "result")).select(
         "panel_id",
         "test",
         "test_seq",

@@ -10,6 +10,7 @@ from pulsefold.functions.numbers import finite
 from pulsefold.functions.text import name_key
 from pulsefold.operators.groups import Groups, overall
 from pulsefold.operators.ordered import first_per_key, with_quantiles
+from pulsefold.operators.tuning import computed_once
 
 # Weigh-ins count from the start of the season, and only above the weight of a misread plate.
 WEIGHT_WINDOW = (dt.date(2023, 6, 1), dt.date(3000, 1, 1))
@@ -26,16 +27,13 @@ def eligible_weigh_ins(
 ) -> DataFrame:
     """Keep the weigh-ins above `floor_kg` that are dated in `window`, with the name as a key."""
     plausible = (F.col("weight_kg") > floor_kg) & finite("weight_kg").isNotNull()
-    return (
-        weigh_ins.where(plausible)
-        .select(
-            "user_id",
-            "entry_id",
-            name_key("about").alias("about"),
-            F.col("weight_kg").alias("weight"),
-            parse_dmy("start_date").alias("weighed_on"),
-        )
-        .where(F.col("weighed_on").between(*window))
+    dated = computed_once(weigh_ins.where(plausible), weighed_on=parse_dmy("start_date"))
+    return dated.where(F.col("weighed_on").between(*window)).select(
+        "user_id",
+        "entry_id",
+        name_key("about").alias("about"),
+        F.col("weight_kg").alias("weight"),
+        "weighed_on",
     )
 
 

@@ -1,0 +1,4 @@
+-- uses: encoder_fields
+SELECT file_id, row_seq, count(*) AS width, arg_min(text, col_seq) AS first_cell
+FROM encoder_fields
+GROUP BY ALL

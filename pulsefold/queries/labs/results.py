@@ -1,14 +1,25 @@
 """Queries on blood results."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.functions.columns import ColumnLike
 from pulsefold.jobs.ingest import ingest_workbooks
 from pulsefold.jobs.merges import CurrentResults
 from pulsefold.models import blood
-from pulsefold.plans.labs import patients, population, ranges, reports, results, trends, values
+from pulsefold.plans.labs import (
+    patients,
+    population,
+    ranges,
+    reports,
+    results,
+    trends,
+    values,
+    verdicts,
+)
 from pulsefold.queries.defaults import RUN, output_folder, output_store
 from pulsefold.queries.inputs import Inputs
 from pulsefold.sinks.reports import write_report
@@ -47,23 +58,24 @@ def lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_flags_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report of every flagged result, by last name."""
-    return _write(reports.flags_report(lab_results(spark, data_dir)), out_dir)
+    return _write(reports.flags_report(_ranged(spark, data_dir, reports.by_last_name())), out_dir)
 
 
 def lab_low_high_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the shorter report of low and high results, by last name."""
-    return _write(reports.low_high_report(lab_results(spark, data_dir)), out_dir)
+    out_of_range = materialize(lab_results(spark, data_dir).where(results.is_out_of_range()))
+    return _write(reports.low_high_report(out_of_range), out_dir)
 
 
 def lab_full_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all results for reading, with demographics shown once per sample."""
-    return _write(reports.full_report(lab_results(spark, data_dir)), out_dir)
+    return _write(reports.full_report(_ranged(spark, data_dir, ["panel_id"])), out_dir)
 
 
 def lab_dropped_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the measured results that never reach the published table, with the reason."""
     inputs = Inputs(spark, data_dir)
-    return results.dropped_results(inputs["lab_panels"], inputs["lab_roster"], inputs["lab_ranges"])
+    return verdicts.dropped_results(inputs["lab_panels"], inputs["lab_roster"], inputs["lab_ranges"])
 
 
 def lab_phase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +144,15 @@ def _panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir)["lab_panels"]
 
 
+def _ranged(spark: SparkSession, data_dir: str, order: Sequence[ColumnLike]) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    panels, sheet = inputs["lab_panels"], inputs["lab_ranges"]
+    return results.as_published(
+        results.detailed_results(panels, inputs.patients, sheet, ranged_by=order)
+    )
+
+
 def _write(report: reports.Report, out_dir: str | None) -> DataFrame:
-    rows = materialize(report.rows)
-    folder = output_folder(rows.sparkSession, out_dir)
-    write_report(rows, folder, report.name, report.order, report.columns)
-    return rows.select(*report.columns)
+    folder = output_folder(report.rows.sparkSession, out_dir)
+    write_report(report.rows, folder, report.name, report.order, report.columns)
+    return report.rows.select(*report.columns)

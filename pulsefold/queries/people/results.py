@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.jobs.concurrency import together
+from pulsefold.concurrency import together
 from pulsefold.jobs.merges import LatestWeights
 from pulsefold.jobs.records import PEOPLE, WEIGH_INS, load_form
 from pulsefold.plans import people, validation, weights

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsefold.jobs.concurrency import together
+from pulsefold.concurrency import together
 from pulsefold.jobs.ingest import ingest_rides
 from pulsefold.jobs.merges import DailySummary
 from pulsefold.models import heart_rate, pacing

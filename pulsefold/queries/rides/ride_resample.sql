@@ -1,7 +1,9 @@
 -- uses: power_readings
 WITH pairs AS (
-    SELECT *, lead(time_secs) OVER in_order AS next_secs, lead(watts) OVER in_order AS next_watts,
-        lead(elapsed_us) OVER in_order - elapsed_us AS step
+    SELECT
+        *,
+        lead(elapsed_us) OVER in_order - elapsed_us AS step,
+        lead(watts) OVER in_order - watts AS rise
     FROM power_readings
     WINDOW in_order AS (PARTITION BY upload_id, file_name ORDER BY elapsed_us)
 )
@@ -13,7 +15,7 @@ SELECT
     upload_id,
     file_name,
     elapsed_us // 1000000 + ahead AS sec,
-    watts + (next_watts - watts) * (sec - time_secs) / (next_secs - time_secs),
+    watts + rise * (sec * 1000000 - elapsed_us) / step,
     true
 FROM pairs, range(1, 11) AS offsets(ahead)
-WHERE step <= 10000000 AND sec < next_secs
+WHERE step <= 10000000 AND sec * 1000000 < elapsed_us + step

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.functions.text import MISSING
@@ -35,6 +36,12 @@ def write_report(
     return path
 
 
+def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back the CSV files that this module wrote at or below `path`."""
+    reader = spark.read.options(**_CSV_OPTIONS)
+    return reader.csv(path, schema, header=True, multiLine=True, recursiveFileLookup=True)
+
+
 def write_csv_per_file(rows: DataFrame, files: DataFrame, key: str, order: str, folder: str) -> int:
     """Write one CSV for each of `files`, at its `relative_path` below `folder`.
 

@@ -79,16 +79,6 @@ def scanned_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(path, F.lit(len(filesystem.qualify(spark, folder)) + 2))
 
 
-def spread(files: DataFrame, *keys: str) -> DataFrame:
-    """Give every core some files when the scan has fewer splits than there are cores.
-
-    File contents compress so well that one split can hold minutes of parsing. A scan that is
-    already wide enough is not shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, *keys) if files.rdd.getNumPartitions() < cores else files
-
-
 def _load(spark: SparkSession, reader, folder: str) -> DataFrame:
     root = filesystem.qualify(spark, folder)
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)

@@ -1,7 +1,7 @@
 """Live views of streaming weigh-ins, bookings and blood reports, kept in Spark's state store.
 
 The state holds one entry per person, distinct appointment or alert. On a cluster, keep it in
-RocksDB (`spark.sql.streaming.stateStore.providerClass`), as the command line does.
+RocksDB (`spark.sql.streaming.stateStore.providerClass`), as `session.SETTINGS` does.
 """
 
 from dataclasses import dataclass
