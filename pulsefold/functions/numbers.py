@@ -59,7 +59,7 @@ def censored_text(text: ColumnLike, rounded: ColumnLike) -> Column:
 
 
 def number_text(value: ColumnLike) -> Column:
-    """Print a number with no trailing zeros or exponent: `5` and `0.0005`, not `5.0` or `5.0E-4`."""
+    """Print a number without trailing zeros or exponent: `5` and `0.0005`, not `5.0E-4`."""
     unsigned_zero = as_column(value) + 0.0
     text = unsigned_zero.cast("string")
     in_full = F.call_function("format_number", unsigned_zero, F.lit(_PLAIN_FORMAT))

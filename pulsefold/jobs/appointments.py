@@ -95,7 +95,9 @@ def upload_appointments(
     slots, directory = file_slots(newest_versions(usable)), bookable_people(people)
     if strict_names:
         booked = slots.where(is_standard_booking() | is_rehab_booking())
-        require_unambiguous(booked.withColumn("surname_key", name_key("surname")), directory, "surname_key")
+        require_unambiguous(
+            booked.withColumn("surname_key", name_key("surname")), directory, "surname_key"
+        )
     checks = {RUN_ID: run_id, PROBLEM: dmy_problem("start_date")}
     appointments = materialize(
         file_appointments(slots, directory).withColumns(checks).sortWithinPartitions("feed")
@@ -127,7 +129,9 @@ def published_appointments(store: FormStore) -> DataFrame:
     return stacked.select(*nothing.columns)
 
 
-def publish_calendar(store: FormStore, slots: DataFrame, people: DataFrame, run_id: str) -> DataFrame:
+def publish_calendar(
+    store: FormStore, slots: DataFrame, people: DataFrame, run_id: str
+) -> DataFrame:
     """Write and return the calendar, and quarantine the slots with unreadable or reversed times."""
     together(
         store.spark,

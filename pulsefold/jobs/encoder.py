@@ -47,7 +47,10 @@ def convert_files(files: DataFrame, target: str, run_id: str, *, write_empty: bo
     write_csv_per_file(series, outputs, "file_id", "time_index", target)
 
     rejected = record.where(F.col("status") == "rejected").select(
-        "file_id", "file_name", "relative_path", F.lit(f"missing column: {SAMPLE_HEADER}").alias(PROBLEM)
+        "file_id",
+        "file_name",
+        "relative_path",
+        F.lit(f"missing column: {SAMPLE_HEADER}").alias(PROBLEM),
     )
     together(
         log.spark,

@@ -92,7 +92,9 @@ def upload_lab_results(
     surveys = read_lookup(spark, inputs.surveys, SCHEMAS["cycle_surveys"], SURVEY_HEADERS)
     patients = lab_patients(roster, people, surveys)
 
-    rows = ingest_workbooks(folders.lab_workbooks(folders.read_folder(spark, inputs.results)), store, run_id)
+    rows = ingest_workbooks(
+        folders.lab_workbooks(folders.read_folder(spark, inputs.results)), store, run_id
+    )
     layouts = workbook_layouts(rows, first_test, last_test, aliases)
     panels = workbook_panels(rows, layouts)
     if strict_names:

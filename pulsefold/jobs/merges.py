@@ -56,7 +56,9 @@ class LatestWeights(_Stored):
     def changes_since(self, before: DataFrame) -> DataFrame:
         """Return the weights with the `action` since an earlier `read`, and the weight then."""
         then = before.select(
-            "user_id", F.col("entry_id").alias("previous_entry"), F.col("weight").alias("previous_weight")
+            "user_id",
+            F.col("entry_id").alias("previous_entry"),
+            F.col("weight").alias("previous_weight"),
         )
         action = (
             F.when(F.col("previous_entry").isNull(), "inserted")
@@ -64,7 +66,9 @@ class LatestWeights(_Stored):
             .otherwise("unchanged")
         )
         now = self.read()
-        return now.join(then, "user_id", "left").select(*now.columns, action.alias("action"), "previous_weight")
+        return now.join(then, "user_id", "left").select(
+            *now.columns, action.alias("action"), "previous_weight"
+        )
 
     @property
     def _weights(self) -> KeyedTable:
@@ -99,7 +103,9 @@ class DailySummary(_Stored):
         )
         fresh = materialize(self._summarise(staying.unionByName(arrived), weights))
         outdated = null_safe_join(self.read(), touched, _RIDER_DAY, "semi")
-        self._summary.upsert(fresh, delete=null_safe_join(outdated, fresh, self._summary.keys, "anti"))
+        self._summary.upsert(
+            fresh, delete=null_safe_join(outdated, fresh, self._summary.keys, "anti")
+        )
         self._ride_days.upsert(arrived, delete=vacated)
 
     @staticmethod
@@ -149,7 +155,9 @@ class Bookings(_Stored):
             file_slots(new, "version")
             .where(is_standard_booking() | is_rehab_booking())
             .withColumn("surname_key", name_key("surname"))
-            .select(*_BOOKING, F.col("version").alias("first_seen"), F.col("version").alias("last_seen"))
+            .select(
+                *_BOOKING, F.col("version").alias("first_seen"), F.col("version").alias("last_seen")
+            )
         )
         status = (
             F.when(F.col("last_seen") != F.col("last_version"), "cancelled")
@@ -157,7 +165,9 @@ class Bookings(_Stored):
             .otherwise("added")
         )
         self._bookings.upsert(
-            sightings.unionByName(self._bookings.read_or_empty(sightings).join(weeks, FEED_WEEK, "semi"))
+            sightings.unionByName(
+                self._bookings.read_or_empty(sightings).join(weeks, FEED_WEEK, "semi")
+            )
             .groupBy(*_BOOKING)
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
             .join(versions, FEED_WEEK)
@@ -183,7 +193,9 @@ class CurrentResults(_Stored):
 
     def merge(self, panels: DataFrame, run_id: str) -> None:
         """Take in reports, in any order, and quarantine those that do not name their sample."""
-        reports = panels.where(has_sample()).select("panel_id", *SAMPLE, "reported_at", *PANEL_TESTS)
+        reports = panels.where(has_sample()).select(
+            "panel_id", *SAMPLE, "reported_at", *PANEL_TESTS
+        )
         store = FormStore(self.spark, self.folder)
         together(
             self.spark,

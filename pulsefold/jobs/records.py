@@ -10,7 +10,9 @@ PEOPLE = Form("Personal Details", "start_date")
 WEIGH_INS = Form("Weigh-ins", "start_date")
 
 
-def load_form(store: FormStore, form: Form, records: DataFrame, *, run_id: str, entered_by: int) -> int:
+def load_form(
+    store: FormStore, form: Form, records: DataFrame, *, run_id: str, entered_by: int
+) -> int:
     """Publish the distinct records that have a readable date, and quarantine the others.
 
     Returns the number published. Loading again with the same `run_id` replaces that load.

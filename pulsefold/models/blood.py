@@ -36,9 +36,15 @@ def panel_anomalies(panels: DataFrame) -> DataFrame:
     """
     # The logarithm of a number that is not positive is null.
     logs = {marker: F.log(extract_numeric(marker)) for marker in ANOMALY_MARKERS}
-    vectors = materialize(registered(panels).withColumns(logs).select("panel_id", "reg_no", *logs)).dropna()
+    vectors = (
+        materialize(registered(panels).withColumns(logs).select("panel_id", "reg_no", *logs))
+        .dropna()
+    )
     covariances = [F.array(*[F.covar_samp(a, b) for b in ANOMALY_MARKERS]) for a in ANOMALY_MARKERS]
-    means, covariance = vectors.agg(F.array(*map(F.avg, ANOMALY_MARKERS)), F.array(*covariances)).first()
+    means, covariance = (
+        vectors.agg(F.array(*map(F.avg, ANOMALY_MARKERS)), F.array(*covariances))
+        .first()
+    )
     score = _mahalanobis(means, np.array(covariance, dtype=float))
     scored = vectors.select("panel_id", "reg_no", score.alias("score"))
     return scored.withColumn("unusual", F.col("score") > UNUSUAL_SCORE)
@@ -51,7 +57,7 @@ def low_ferritin_risk(panels: DataFrame, trained_before: dt.datetime = TRAINED_B
     logarithms, learns from the samples whose successor came before `trained_before`. The other
     samples are returned, with the outcome `next_low` where it is known.
     """
-    patients = by_patient(panels)
+    patients = by_patient(panels, ["ferritin"])
     samples = current_samples(patients.colocate(panels), ["ferritin"]).dropna()
     level = F.log(clip(F.col("ferritin"), 1, 1000)) - math.log(LOW_FERRITIN)
     history = patients.attach(

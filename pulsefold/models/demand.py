@@ -19,12 +19,14 @@ _MIN_EXAMPLES = 200
 _RIDGE = 0.01
 
 
-def demand_forecast(slots: DataFrame, first_week: dt.date = FIRST_WEEK, weeks: int = 4) -> DataFrame:
+def demand_forecast(
+    slots: DataFrame, first_week: dt.date = FIRST_WEEK, weeks: int = 4
+) -> DataFrame:
     """Forecast the `weeks` from the Monday `first_week`, beside their `actual` session counts.
 
     The starting point is a series' mean over twelve weeks. One regression, shared by all series,
     learns from forecasts replayed over the past year how to correct it by the series' own recent
-    weeks and by the rise and fall of demand everywhere. Nothing from `first_week` on is learnt from.
+    weeks and by the rise and fall of demand everywhere. It sees nothing from `first_week` on.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
@@ -49,7 +51,7 @@ def demand_forecast(slots: DataFrame, first_week: dt.date = FIRST_WEEK, weeks: i
 
 
 def _outlooks(counts: DataFrame, weeks: int) -> DataFrame:
-    """Describe each series at the end of each past week, with the count some weeks `ahead` of it."""
+    """Describe each series at the end of each past week, with its count some weeks `ahead`."""
     opened = counts.groupBy(*_SERIES).agg(F.min("week_no").alias("first")).where("first < 0")
     all_weeks = F.sequence(F.greatest("first", F.lit(-_HISTORY_WEEKS)), F.lit(weeks - 1))
     in_range = counts.where(F.col("week_no").between(-_HISTORY_WEEKS, weeks - 1))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 _RIDGE = 1e-3
 
 
-def fit_linear(rows: DataFrame, label: Column, features: Sequence[Column], ridge: float = _RIDGE) -> Column:
+def fit_linear(
+    rows: DataFrame, label: Column, features: Sequence[Column], ridge: float = _RIDGE
+) -> Column:
     """Return the least-squares prediction of `label`. `rows` must not be empty."""
     model = LinearRegression(regParam=ridge, solver="normal").fit(_examples(rows, label, features))
     return _margin(model, features)

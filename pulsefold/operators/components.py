@@ -7,7 +7,7 @@ grows, and a chain of n nodes takes about log n steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.operators.groups import Groups, overall
+from pulsefold.operators.groups import Groups, Sizes, overall
 from pulsefold.workspace import materialize
 
 
@@ -23,10 +23,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         )
         # In the end, a node either is the centre of a star or has that centre as its one neighbour.
         unsettled = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
-        remaining, largest = degrees.agg(F.count_if(unsettled), F.max("degree")).first()
+        progress = degrees.agg(F.count_if(unsettled), F.max("degree"), F.sum("degree"))
+        remaining, *sizes = progress.first()
         if not remaining:
             return edges.withColumnRenamed("neighbour", "component")
-        nodes = Groups.of_size(edges.sparkSession, ["node"], largest)
+        nodes = Groups.of_size(edges.sparkSession, ["node"], Sizes(*sizes))
         edges = materialize(_small_star(nodes, _large_star(nodes, edges)))
 
 

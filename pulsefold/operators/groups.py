@@ -8,8 +8,9 @@ the groups whose subtotals are carried from one slice to the next. The results a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from pulsefold.functions.columns import ColumnLike, as_column
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.workspace import materialize
 
-# The session setting for the largest group that one task may hold, and its default.
+# A group is split if it outweighs a task's fair share of the table. That share is taken to be at
+# least what is worth splitting, and at most what the session setting allows one task to hold.
 MAX_GROUP_ROWS = "spark.pulsefold.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 100_000
+_DEFAULT_MAX_GROUP_ROWS = 2_000_000
+_ROWS_WORTH_SPLITTING = 50_000
 
 _SLICE = "_slice"
 
@@ -62,9 +65,17 @@ _COMBINE = {
 }
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Count the rows of the largest group. This runs a job that reads only the key columns."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+class Sizes(NamedTuple):
+    """The row counts of the `largest` group and of all groups in `total`."""
+
+    largest: int
+    total: int
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> Sizes:
+    """Measure the groups. This runs a job, which reads only the key columns."""
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return Sizes(largest or 0, total or 0)
 
 
 @dataclass(frozen=True)
@@ -75,15 +86,18 @@ class Groups:
     split: bool
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Decide from the largest group in `rows`. The answer also holds for their aggregates."""
-        return cls.of_size(rows.sparkSession, keys, largest_group(rows, keys))
+    def measure(cls, rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Groups:
+        """Decide from the groups in `rows`, each of which will become up to `fan_out` rows."""
+        largest, total = group_sizes(rows, keys)
+        return cls.of_size(rows.sparkSession, keys, Sizes(largest * fan_out, total * fan_out))
 
     @classmethod
-    def of_size(cls, spark: SparkSession, keys: Sequence[str], largest: int) -> Groups:
-        """Decide from the row count of the largest group, where that is already known."""
-        limit = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-        return cls(keys, split=largest > limit)
+    def of_size(cls, spark: SparkSession, keys: Sequence[str], sizes: Sizes) -> Groups:
+        """Decide from sizes that are already known."""
+        fair_share = sizes.total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        allowed = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        limit = min(max(fair_share, _ROWS_WORTH_SPLITTING), allowed)
+        return cls(keys, split=sizes.largest > limit)
 
     def by(self, *more_keys: str) -> Groups:
         """Return finer groups. They are no larger, so they need no measuring."""
@@ -104,43 +118,40 @@ class Groups:
         `order` is ascending and only needed by `earlier` folds. It should tell the rows of a
         group apart, because rows that tie are never split.
         """
-        if not self.split:
-            return rows.withColumns(
-                {
-                    name: fold.aggregate(fold.value).over(_frame(fold, self.keys, order))
-                    for name, fold in folds.items()
-                }
-            )
-
-        sliced = _slices(rows, [*self.keys, *order] if order else [])
+        if self.split:
+            return self._attach_in_slices(rows, order, folds)
+        return rows.withColumns(
+            {
+                name: fold.aggregate(fold.value).over(_frame(fold, self.keys, order))
+                for name, fold in folds.items()
+            }
+        )
+
+    def _attach_in_slices(
+        self, rows: DataFrame, order: Sequence[ColumnLike], folds: Mapping[str, Fold]
+    ) -> DataFrame:
+        # Range bounds are sampled anew on each evaluation, so the slices are fixed by writing them.
+        arranged = rows.repartitionByRange(*self.keys, *order) if order else rows
+        sliced = materialize(arranged.withColumn(_SLICE, F.spark_partition_id()))
         place = [*self.keys, _SLICE]
+
         subtotals = sliced.groupBy(*place).agg(
             *[_subtotal(fold, order).alias(name) for name, fold in folds.items()]
         )
-        carries = {
-            f"_carried_{name}": fold.aggregate(F.col(name)).over(_frame(fold, self.keys, [_SLICE]))
-            for name, fold in folds.items()
+        across_slices = {
+            f"_carried_{name}": replace(fold, value=F.col(name)) for name, fold in folds.items()
         }
+        carried = Groups(self.keys, split=False).attach(subtotals, [_SLICE], **across_slices)
+
         running = {name: fold for name, fold in folds.items() if fold.running}
         local = Groups(place, split=False).attach(sliced, order, **running)
-        results = {
-            name: _COMBINE[fold.aggregate](F.col(name), F.col(carry)) if fold.running else F.col(carry)
-            for (name, fold), carry in zip(folds.items(), carries)
-        }
-        carried = subtotals.withColumns(carries).select(*place, *carries)
-        joined = null_safe_join(local, carried, place, "left")
+        results = {name: F.col(f"_carried_{name}") for name in folds}
+        for name, fold in running.items():
+            results[name] = _COMBINE[fold.aggregate](F.col(name), results[name])
+        joined = null_safe_join(local, carried.drop(*folds), place, "left")
         return joined.withColumns(results).select(*rows.columns, *folds)
 
 
-def _slices(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
-    """Number task-sized slices of `rows`; with an `order`, they are consecutive ranges of it.
-
-    Range bounds are sampled anew on each evaluation, so the slices are fixed by writing them.
-    """
-    arranged = rows.repartitionByRange(*order) if order else rows
-    return materialize(arranged.withColumn(_SLICE, F.spark_partition_id()))
-
-
 def _frame(fold: Fold, keys: Sequence[str], order: Sequence[ColumnLike]) -> WindowSpec:
     group = Window.partitionBy(*keys)
     if not order and not fold.running:

@@ -29,7 +29,9 @@ def fill_down(
     return groups.attach(rows, order, **above).withColumns(filled).drop(*above)
 
 
-def asof_join(groups: Groups, rows: DataFrame, history: DataFrame, at: str, since: str) -> DataFrame:
+def asof_join(
+    groups: Groups, rows: DataFrame, history: DataFrame, at: str, since: str
+) -> DataFrame:
     """Give each row the `history` row of its group with the greatest `since` not after its `at`.
 
     Rows without one get nulls. `since` must be unique within a group. The two tables are merged
@@ -78,7 +80,11 @@ def with_quantiles(
         share = position - F.floor(position)
         between = under * (1 - share) + over * share
         quantiles[name] = F.when(under == over, under).otherwise(between)
-    return groups.attach(ranked, **neighbours).withColumns(quantiles).select(*rows.columns, *fractions)
+    return (
+        groups.attach(ranked, **neighbours)
+        .withColumns(quantiles)
+        .select(*rows.columns, *fractions)
+    )
 
 
 def with_rank(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import finite
-from pulsefold.operators.groups import Groups, largest_group, overall
+from pulsefold.operators.groups import Groups, group_sizes, overall
 from pulsefold.operators.smoothing import in_task, tiled
 from pulsefold.workspace import materialize
 
@@ -66,7 +66,9 @@ class Smoother:
         if long is None:
             return smoothed
         fits = fit_long(self._for_tiling(long), span).select(
-            F.col("series").alias("_series"), F.col("time").alias(self.time), F.col("fit").alias(name)
+            F.col("series").alias("_series"),
+            F.col("time").alias(self.time),
+            F.col("fit").alias(name),
         )
         fitted = long.join(materialize(fits), ["_series", self.time], "left")
         own_fit = F.when(finite(self.value).isNotNull(), F.col(name))
@@ -88,10 +90,12 @@ class Smoother:
         long_errors = tiled.span_errors(self._for_tiling(long), spans).join(names, "series")
         return errors.unionByName(long_errors.drop("series"))
 
-    def _by_length(self, points: DataFrame, longest: int | None) -> tuple[DataFrame, DataFrame | None]:
+    def _by_length(
+        self, points: DataFrame, longest: int | None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """Part the points of short series from those of long ones, which get a `_series` number."""
         limit = int(points.sparkSession.conf.get(MAX_SERIES_ROWS, str(_DEFAULT_MAX_SERIES_ROWS)))
-        if (largest_group(points, self.keys) if longest is None else longest) <= limit:
+        if (group_sizes(points, self.keys).largest if longest is None else longest) <= limit:
             return points, None
         sized = materialize(
             Groups(self.keys, split=True).attach(

@@ -31,7 +31,7 @@ _WEIGHTS_PER_STEP = 1 << 14
 
 
 def nearest_reach(x: np.ndarray, at: np.ndarray, span: float) -> np.ndarray:
-    """Return the distance from each of `at` within which the share `span` of the points `x` lies."""
+    """Return the distance from each of `at` that takes in the share `span` of the points `x`."""
     count = min(len(x), int(len(x) * span + SPAN_SLACK))
     if count == 0:
         return np.zeros(len(at))

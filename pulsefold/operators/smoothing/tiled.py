@@ -197,7 +197,9 @@ def _tree(readings: DataFrame, height: int) -> DataFrame:
 
     def condense(children: pd.DataFrame) -> pd.DataFrame:
         children = children.sort_values("x")
-        x, weights = kernel.condense(children["x"].to_numpy(), children[["mass", "load"]].to_numpy())
+        x, weights = kernel.condense(
+            children["x"].to_numpy(), children[["mass", "load"]].to_numpy()
+        )
         support = np.zeros(len(x), dtype=np.int64)
         support[len(x) // 2] = children["support"].sum()
         node = children["parent"].iat[0]
@@ -255,7 +257,13 @@ def _fit(readings: DataFrame, targets: DataFrame, leave_out: bool = False) -> Da
         .withColumn("parent", F.explode(ancestors))
         .join(_tree(readings, height), ["series", "level", "parent"])
         .where((level == 0) | ((node > first) & (node < last) & (node != own)))
-        .select(*[F.col(name).alias(name) for name in ("series", *_TILE)], "x", "mass", "load", "support")
+        .select(
+            *[F.col(name).alias(name) for name in ("series", *_TILE)],
+            "x",
+            "mass",
+            "load",
+            "support",
+        )
     )
     tiles = targets.groupBy("series", *_TILE).cogroup(neighbours.groupBy("series", *_TILE))
     fitted = targets.withColumns({name: F.lit(None).cast("double") for name in ("fit", "slope")})

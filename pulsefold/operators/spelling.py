@@ -40,7 +40,9 @@ def _patterns(words: DataFrame, word: str, edit_if_shorter: int, edit_if_longer:
     """List each word whole, and less each of its characters, as an `edit` and the `rest`."""
     position = F.col("position")
     # Dropping either of two equal neighbours leaves the same rest, which must count once.
-    starts_run = (position == 1) | (F.substr(word, position, F.lit(1)) != F.substr(word, position - 1, F.lit(1)))
+    starts_run = (position == 1) | (
+        F.substr(word, position, F.lit(1)) != F.substr(word, position - 1, F.lit(1))
+    )
     edits = (
         F.when(position > F.length(word), F.array(F.lit(edit_if_shorter)))
         .when(starts_run, F.array(position, F.lit(edit_if_longer)))
@@ -49,5 +51,9 @@ def _patterns(words: DataFrame, word: str, edit_if_shorter: int, edit_if_longer:
     return (
         partition_widely(words.select(word), word)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
-        .select(word, F.overlay(word, F.lit(""), position, 1).alias("rest"), F.explode(edits).alias("edit"))
+        .select(
+            word,
+            F.overlay(word, F.lit(""), position, 1).alias("rest"),
+            F.explode(edits).alias("edit"),
+        )
     )

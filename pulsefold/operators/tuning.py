@@ -5,23 +5,31 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.functions.columns import ColumnLike
+
 # Spark cuts no file split smaller than the first, and by default none larger than the second.
 _MIN_SPLIT_BYTES = 4 << 20
 _MAX_SPLIT_BYTES = 128 << 20
 
+_TINY_BYTES = 1 << 20
+
 # Keeps a wild size estimate, such as that of a join, from asking for absurdly many tasks.
 _MAX_TASKS_PER_CORE = 32
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a table that is too small to be split, but costly to parse.
 
     A larger table is left as it is, so this never shuffles more than a few megabytes per core.
+    Spark cannot estimate the size of a join, so for one `sized_like` names its main input.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _MIN_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(_cores(rows), *keys) if _is_small(sized_like or rows) else rows
+
+
+def spread_by_range(rows: DataFrame, *order: ColumnLike, sized_like: DataFrame) -> DataFrame:
+    """Partition by ranges of `order`, with one range per core if the table is small."""
+    tasks = [_cores(rows)] if _is_small(sized_like) else []
+    return rows.repartitionByRange(*tasks, *order)
 
 
 def partition_widely(rows: DataFrame, *keys: str) -> DataFrame:
@@ -29,11 +37,19 @@ def partition_widely(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by the bytes that go in, and would merge them into a few.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = math.ceil(min(_estimated_bytes(rows), 1 << 62) / _MAX_SPLIT_BYTES)
+    cores = _cores(rows)
+    wanted = math.ceil(_estimated_bytes(rows) / _MAX_SPLIT_BYTES)
     return rows.repartition(min(max(wanted, cores), cores * _MAX_TASKS_PER_CORE), *keys)
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Broadcast a lookup table of up to a megabyte, even where Spark's own threshold is off.
+
+    It is for tables with so few keys that a shuffled join would use only a few tasks.
+    """
+    return F.broadcast(rows) if _estimated_bytes(rows) <= _TINY_BYTES else rows
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly new columns that are about to be filtered on.
 
@@ -44,5 +60,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return not rows.isStreaming and _estimated_bytes(rows) < _cores(rows) * _MIN_SPLIT_BYTES
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

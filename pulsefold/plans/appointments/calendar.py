@@ -33,7 +33,7 @@ def untimed_slots(slots: DataFrame) -> DataFrame:
 
 
 def appointment_calendar(slots: DataFrame, directory: DataFrame) -> DataFrame:
-    """Return one row per session and person, however often and in whatever spelling it is listed."""
+    """Return one row per session and person, however often and in what spelling it is listed."""
     matched = match_surnames(timed_slots(slots), directory)
     distinct = matched.select(
         "site_id", "feed", "practitioner", "user_id", "starts_at", "ends_at"

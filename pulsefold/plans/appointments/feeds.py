@@ -77,7 +77,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
     required = [_header_of("surname"), _header_of("practitioner")]
     lacking = missing_columns(F.when(~F.array_contains(header, name), name) for name in required)
     problem = F.when(F.col("week_start").isNull(), "not named as a feed").otherwise(lacking)
-    return with_feed_week(files).withColumn("header", csv_header("csv_text")).withColumn(PROBLEM, problem)
+    return (
+        with_feed_week(files)
+        .withColumn("header", csv_header("csv_text"))
+        .withColumn(PROBLEM, problem)
+    )
 
 
 def usable_files(files: DataFrame) -> DataFrame:
@@ -92,7 +96,9 @@ def unusable_files(files: DataFrame) -> DataFrame:
 
 def newest_versions(usable: DataFrame) -> DataFrame:
     """Keep the last file to arrive for each site, feed and week."""
-    return first_per_key(usable, FEED_WEEK, [-F.unix_micros("arrived_at"), F.bitwise_not("file_id")])
+    return first_per_key(
+        usable, FEED_WEEK, [-F.unix_micros("arrived_at"), F.bitwise_not("file_id")]
+    )
 
 
 def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
@@ -102,7 +108,9 @@ def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
     printed as `extras`. Any `file_columns` are repeated on each of a file's rows.
     """
     columns = ["surname", "practitioner", *list(_HEADERS)[1:]]
-    places = {f"{name}_col": F.array_position("header", _header_of(name)).cast("int") for name in columns}
+    places = {
+        f"{name}_col": F.array_position("header", _header_of(name)).cast("int") for name in columns
+    }
     of_file = [*FEED_WEEK, *file_columns]
     located = usable.withColumns(places).select("file_id", *of_file, "header", *places, "csv_text")
     values = {name: missing_as_null(cell_at(place)) for name, place in zip(columns, places)}
@@ -111,7 +119,9 @@ def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
     def extra_field(header: Column, index: Column) -> Column:
         value = missing_as_null(F.get("cells", index))
         is_own = F.coalesce((index + 1).isin(*map(F.col, places)), F.lit(False))
-        return F.when(~is_own & value.isNotNull(), F.struct(header.alias("header"), value.alias("value")))
+        return F.when(
+            ~is_own & value.isNotNull(), F.struct(header.alias("header"), value.alias("value"))
+        )
 
     extra_fields = F.sort_array(F.array_compact(F.transform("header", extra_field)))
     printed = F.transform("extra_fields", lambda field: F.concat_ws("=", field.header, field.value))

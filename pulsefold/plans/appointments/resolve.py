@@ -77,4 +77,8 @@ def file_appointments(file_slots: DataFrame, directory: DataFrame) -> DataFrame:
     once_each = F.filter(
         "fields", lambda field, index: F.array_position("fields.header", field.header) == index + 1
     )
-    return with_form(distinct).withColumn("extra_columns", F.map_from_entries(once_each)).drop("fields")
+    return (
+        with_form(distinct)
+        .withColumn("extra_columns", F.map_from_entries(once_each))
+        .drop("fields")
+    )

@@ -82,9 +82,13 @@ def continuous_series(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFr
     Lines in which a repetition has no measure at all pad a short repetition, and are dropped.
     """
     samples = samples_by_rep(files, skip).dropna(how="all", subset=MEASURES)
-    in_order = Window.partitionBy("file_id").orderBy("rep", F.asc_nulls_last("time_in_rep"), "row_seq")
+    in_order = Window.partitionBy("file_id").orderBy(
+        "rep", F.asc_nulls_last("time_in_rep"), "row_seq"
+    )
     time_index = F.row_number().over(in_order).cast("bigint")
-    return samples.select("file_id", time_index.alias("time_index"), "time_in_rep", "rep", *MEASURES)
+    return samples.select(
+        "file_id", time_index.alias("time_index"), "time_in_rep", "rep", *MEASURES
+    )
 
 
 def conversion_record(files: DataFrame, series: DataFrame) -> DataFrame:
@@ -155,7 +159,9 @@ def force_velocity_profile(reps: DataFrame, files: DataFrame) -> DataFrame:
     maximum force `f0` and speed `v0`, and power peaks at `p_max` midway between them.
     """
     pieces = F.split(F.lower(F.regexp_replace("file_name", r"\.csv\z", "")), "_")
-    sets = files.select("file_id", F.get(pieces, 2).alias("lifter"), F.get(pieces, 0).alias("exercise"))
+    sets = files.select(
+        "file_id", F.get(pieces, 2).alias("lifter"), F.get(pieces, 0).alias("exercise")
+    )
     force, speed = F.col("mean_force"), F.col("mean_speed")
     slope = F.regr_slope(force, speed)
     residual_variance = F.var_pop(force) - slope * F.covar_pop(force, speed)
@@ -179,4 +185,8 @@ def force_velocity_profile(reps: DataFrame, files: DataFrame) -> DataFrame:
         & (F.col("spread") > _PROFILE_MIN_SPREAD)
     )
     v0 = F.when(F.col("slope") < 0, -F.col("f0") / F.col("slope"))
-    return lines.where(supported).drop("spread").withColumns({"v0": v0, "p_max": F.col("f0") * v0 / 4})
+    return (
+        lines.where(supported)
+        .drop("spread")
+        .withColumns({"v0": v0, "p_max": F.col("f0") * v0 / 4})
+    )

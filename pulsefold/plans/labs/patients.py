@@ -11,11 +11,19 @@ from pulsefold.plans.labs.values import registered
 from pulsefold.plans.people import LAB_WINDOW, people_by_surname
 
 # What tells apart the patients of one lab number.
-PATIENT = ["first_name", "last_name", "sex", "user_id", "date_of_birth", "contraception", "cycle_start"]
+PATIENT = [
+    "first_name",
+    "last_name",
+    "sex",
+    "user_id",
+    "date_of_birth",
+    "contraception",
+    "cycle_start",
+]
 
 
 def recode_sex(code: str) -> Column:
-    """Spell out the roster's code: exactly `M` is `male`, any other is `female`, null stays null."""
+    """Spell out the roster's code: exactly `M` is `male`, and any other but null is `female`."""
     return F.when(F.col(code) == "M", "male").when(F.col(code).isNotNull(), "female")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import format_month, utc_day
 from pulsefold.functions.numbers import extract_numeric
-from pulsefold.operators.groups import Groups
+from pulsefold.operators.groups import Groups, Sizes
 from pulsefold.operators.ordered import with_quantiles
 from pulsefold.operators.tuning import computed_once, spread
 from pulsefold.plans.labs.amendments import current_samples, has_sample, numeric_results
@@ -121,11 +121,13 @@ def reference_intervals(panels: DataFrame, roster: DataFrame) -> DataFrame:
         cohorts = described.withColumns(tightened).select(*state)
 
     limits = {"lower_limit": 0.025, "upper_limit": 0.975}
-    largest = max(summary["distinct_values"].to_pylist(), default=0)
-    groups = Groups.of_size(spark, _COHORT, largest)
+    lengths = summary["distinct_values"].to_pylist()
+    groups = Groups.of_size(spark, _COHORT, Sizes(max(lengths, default=0), sum(lengths)))
     return (
         with_quantiles(groups, kept(described), "value", limits, frequency="count")
-        .select(*_COHORT, "total_values", "kept_values", "rounds", "mean_value", "sd_value", *limits)
+        .select(
+            *_COHORT, "total_values", "kept_values", "rounds", "mean_value", "sd_value", *limits
+        )
         .distinct()
     )
 

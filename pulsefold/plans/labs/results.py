@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
-from pulsefold.operators.tuning import spread
+from pulsefold.operators.tuning import broadcast_if_tiny, spread, spread_by_range
 from pulsefold.plans.labs.patients import dated_panels, with_patients
 from pulsefold.plans.labs.ranges import (
     LIMITS,
@@ -85,7 +85,7 @@ def judge_results(
     return (
         with_values(results)
         .withColumn("range_sex", F.coalesce("sex", F.lit(UNKNOWN_SEX)))
-        .join(sheet, ["test", "range_sex"], "left")
+        .join(broadcast_if_tiny(sheet), ["test", "range_sex"], "left")
         .where(F.coalesce("applies", F.col("sex").isNotNull()))
         .withColumns(verdicts)
         .drop("range_sex", "applies")
@@ -105,8 +105,11 @@ def detailed_results(
     Spark to broadcast, so the long table is never shuffled. Nor need a report shuffle it, if
     `ranged_by` gives the panel and patient columns that its order starts with.
     """
-    wide = with_patients(dated_panels(spread(panels)), patients)
-    wide = wide.repartitionByRange(*ranged_by) if ranged_by else wide
+    wide = with_patients(dated_panels(panels), patients)
+    if ranged_by:
+        wide = spread_by_range(wide, *ranged_by, sized_like=panels)
+    else:
+        wide = spread(wide, "panel_id", sized_like=panels)
     return judge_results(unpivot_tests(wide, tests, "result"), limits_by_sex(ranges))
 
 
@@ -132,7 +135,10 @@ def phase_flags(detailed: DataFrame) -> DataFrame:
     latest_cycle = per_range.withColumn("soonest", soonest).where(day == F.col("soonest"))
 
     def phase_if_within(phase: str, last_day: int) -> Column:
-        limits = [F.col(f"{side}{PHASE_SUFFIXES[phase]}").alias(f"phase_{side}") for side in ("low", "high")]
+        limits = [
+            F.col(f"{side}{PHASE_SUFFIXES[phase]}").alias(f"phase_{side}")
+            for side in ("low", "high")
+        ]
         return F.when(day <= last_day, F.struct(F.lit(phase).alias("phase"), *limits))
 
     current = F.coalesce(*[phase_if_within(*entry) for entry in PHASE_LAST_DAYS.items()])

@@ -1,5 +1,7 @@
 """Each patient's blood results over time. Resent reports count once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,15 @@ from pulsefold.plans.labs.amendments import current_samples, numeric_results
 from pulsefold.plans.labs.results import HIGH, LOW
 from pulsefold.plans.labs.values import TEST_ALIASES, registered
 from pulsefold.plans.labs.verdicts import with_sexes, with_verdict
+from pulsefold.sources.tables import PANEL_TESTS
 
 # The markers that are read together to screen for low energy availability.
 ENERGY_MARKERS = ("ferritin", "free_t4", "lh", "testosterone_ia", "fsh", "oestradiol")
 
 
-def by_patient(panels: DataFrame) -> Groups:
-    """Return the groups of one row per sample by lab number."""
-    return Groups.measure(registered(panels), ["reg_no"])
+def by_patient(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> Groups:
+    """Return the groups, by lab number, of one row per sample and test."""
+    return Groups.measure(registered(panels), ["reg_no"], fan_out=len(tests))
 
 
 def change_since_last(panels: DataFrame) -> DataFrame:

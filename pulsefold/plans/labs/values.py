@@ -37,7 +37,9 @@ def unpivot_tests(wide: DataFrame, tests: Sequence[str], value: str) -> DataFram
     names = F.lit([TEST_ALIASES.get(test, test) for test in tests])
     long = wide.select(*others, F.posexplode(F.array(*tests)).alias("position", value))
     position = F.col("position")
-    return long.select(*others, names[position].alias("test"), (position + 1).alias("test_seq"), value)
+    return long.select(
+        *others, names[position].alias("test"), (position + 1).alias("test_seq"), value
+    )
 
 
 def with_values(results: DataFrame) -> DataFrame:
@@ -52,7 +54,11 @@ def with_values(results: DataFrame) -> DataFrame:
         "value_numeric": F.col("rounded").cast("double"),
         "value_text": censored_text("result", "rounded"),
     }
-    return results.withColumn("rounded", censored_decimal("result")).withColumns(readings).drop("rounded")
+    return (
+        results.withColumn("rounded", censored_decimal("result"))
+        .withColumns(readings)
+        .drop("rounded")
+    )
 
 
 def registered(panels: DataFrame) -> DataFrame:

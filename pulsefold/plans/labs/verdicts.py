@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import extract_numeric
 from pulsefold.functions.text import lookup
-from pulsefold.operators.tuning import spread
+from pulsefold.operators.tuning import broadcast_if_tiny, spread
 from pulsefold.plans.labs.patients import roster_sexes
 from pulsefold.plans.labs.ranges import UNKNOWN_SEX, range_limits
 from pulsefold.plans.labs.results import UNFLAGGED_TESTS
@@ -30,7 +30,7 @@ def as_sexes(sex: str) -> Column:
 
 
 def with_sexes(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add `sexes`: the set that the roster gives for the row's `reg_no`; null if it is not on it."""
+    """Add `sexes`: the set that the roster gives for the row's `reg_no`, or null if none."""
     by_number = roster_sexes(roster).groupBy("reg_no").agg(F.bit_or(as_sexes("sex")).alias("sexes"))
     # Adaptive execution splits a hot lab number only if this side is not itself an aggregation.
     return rows.join(materialize(by_number), "reg_no", "left")
@@ -43,7 +43,7 @@ def measured_results(panels: DataFrame) -> DataFrame:
 
 
 def with_verdict(results: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add `is_published`, `is_low` and `is_high` to rows of `test`, `result_numeric` and `sexes`."""
+    """Add `is_published`, `is_low` and `is_high` from `test`, `result_numeric` and `sexes`."""
     value = F.col("result_numeric")
     is_high = (value >= F.col("high_from")) | (value > F.col("high_above"))
     verdict = {
@@ -53,7 +53,7 @@ def with_verdict(results: DataFrame, ranges: DataFrame) -> DataFrame:
     }
     return (
         results.withColumn("sex_set", F.coalesce("sexes", F.lit(_ONLY_UNKNOWN)))
-        .join(_thresholds(ranges), ["test", "sex_set"], "left")
+        .join(broadcast_if_tiny(_thresholds(ranges)), ["test", "sex_set"], "left")
         .withColumns(verdict)
         .select(*results.columns, *verdict)
     )

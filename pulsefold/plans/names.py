@@ -22,7 +22,9 @@ def name_match_audit(
             slots.where(has_practitioner()).select(name_key("surname")),
             bookable_people(people),
         ),
-        _audit("roster", roster.select(name_key("store_surname")), bookable_people(people, LAB_WINDOW)),
+        _audit(
+            "roster", roster.select(name_key("store_surname")), bookable_people(people, LAB_WINDOW)
+        ),
         _audit(
             "ride",
             points.select(*RIDE).distinct().select(rider_key()),

@@ -12,7 +12,7 @@ FOLLOW_UP_DAYS = 28
 
 
 def doctor_followup(detailed_results: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Check whether each day with a low or high result led to a doctor's visit within four weeks."""
+    """Check whether each day with a low or high result led to a doctor's visit in four weeks."""
     abnormal_days = _test_days(detailed_results.where(is_out_of_range()))
     visits = (
         calendar.where((F.col("feed") == "doctor") & F.col("user_id").isNotNull())

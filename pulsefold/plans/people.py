@@ -55,7 +55,9 @@ def people_history(people: DataFrame) -> DataFrame:
 
     Only the last record entered for a day counts, so the calendar bounds a person's rows.
     """
-    dated = people.select("user_id", "record_id", *_DETAILS, parse_dmy("start_date").alias("valid_from"))
+    dated = people.select(
+        "user_id", "record_id", *_DETAILS, parse_dmy("start_date").alias("valid_from")
+    )
     daily = first_per_key(
         dated.dropna(subset=["valid_from"]), ["user_id", "valid_from"], [F.bitwise_not("record_id")]
     )
@@ -90,5 +92,7 @@ def identity_clusters(people: DataFrame) -> DataFrame:
         .join(components, F.col("user_id") == F.col("node"), "left")
         .select("user_id", F.coalesce("component", "user_id").alias("cluster_id"))
     )
-    clusters = Groups.measure(components.select(F.col("component").alias("cluster_id")), ["cluster_id"])
+    clusters = Groups.measure(
+        components.select(F.col("component").alias("cluster_id")), ["cluster_id"]
+    )
     return clusters.attach(members, cluster_size=overall(F.sum, F.lit(1)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.dates import MICROS, micros_between, seconds_between
 from pulsefold.functions.numbers import finite
 from pulsefold.functions.text import name_key, rider_name, split_name
-from pulsefold.operators.groups import Groups, largest_group, overall
+from pulsefold.operators.groups import Groups, group_sizes, overall
 from pulsefold.sources.tcx import MEASURES
 
 RIDE = ["upload_id", "file_name"]
@@ -96,4 +96,4 @@ def match_people(rows: DataFrame, weights: DataFrame) -> DataFrame:
 def rides_by_person(points: DataFrame) -> Groups:
     """Return the groups of one row per matched ride by `user_id`."""
     riders = points.select(*RIDE).distinct().withColumn("about", rider_key())
-    return Groups.of_size(points.sparkSession, ["user_id"], largest_group(riders, ["about"]))
+    return Groups.of_size(points.sparkSession, ["user_id"], group_sizes(riders, ["about"]))

@@ -46,7 +46,9 @@ def power_curve(points: DataFrame) -> DataFrame:
     def best(mean: str) -> Column:
         # Means are compared after rounding, so that rounding noise does not decide a tie.
         rank = F.rint(F.col(mean) * 1e7), -elapsed
-        effort = F.struct(*rank, F.col(mean).alias("best_watts"), F.col("time_secs").alias("end_secs"))
+        effort = F.struct(
+            *rank, F.col(mean).alias("best_watts"), F.col("time_secs").alias("end_secs")
+        )
         return F.max(F.when(F.col(mean).isNotNull(), effort)).alias(mean)
 
     means = {str(secs): mean_watts(secs, fewest) for secs, fewest in CURVE_MIN_POINTS.items()}

@@ -30,7 +30,9 @@ class Protocol:
     smoothing: str = "direct"
 
 
-def trial_samples(points: DataFrame, weights: DataFrame, protocol: Protocol = Protocol()) -> DataFrame:
+def trial_samples(
+    points: DataFrame, weights: DataFrame, protocol: Protocol = Protocol()
+) -> DataFrame:
     """Enrich every point with elapsed time, smoothed power, the rider and power per kilogram.
 
     `weights` are the latest weights. Rides that match none are dropped, and namesakes each get

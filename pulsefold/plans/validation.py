@@ -19,7 +19,9 @@ def date_check(forms: Mapping[str, DataFrame]) -> DataFrame:
         records.toDF("record_id", "date_text").select(F.lit(name).alias("form"), "*")
         for name, records in forms.items()
     ]
-    checked = reduce(DataFrame.union, named).distinct().withColumn("problem", dmy_problem("date_text"))
+    checked = reduce(DataFrame.union, named).distinct().withColumn(
+        "problem", dmy_problem("date_text")
+    )
     totals = checked.groupBy("form").agg(
         F.count("problem").alias("bad_rows"), F.count("*").alias("total_rows")
     )

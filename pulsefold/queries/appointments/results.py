@@ -14,7 +14,9 @@ from pulsefold.queries.inputs import Inputs
 
 def booking_file_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read booking files with differing headers into one table, quarantining unusable files."""
-    usable = ingest_feeds(Inputs(spark, data_dir)["booking_files"], output_store(spark, out_dir), RUN)
+    usable = ingest_feeds(
+        Inputs(spark, data_dir)["booking_files"], output_store(spark, out_dir), RUN
+    )
     return feeds.file_slots(usable).drop("extra_fields")
 
 
@@ -39,7 +41,7 @@ def rehab_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 def appointments_reissue_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each feed's first version, merge in the re-issues, and show what each booking became."""
+    """Store each feed's first version, merge in the re-issues, and show each booking's fate."""
     files = Inputs(spark, data_dir)["booking_files"]
     bookings = Bookings(spark, output_folder(spark, out_dir))
     originals = first_per_key(feeds.usable_files(files), feeds.FEED_WEEK, ["arrived_at", "file_id"])
@@ -48,7 +50,9 @@ def appointments_reissue_merge(
     return bookings.read()
 
 
-def appointment_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def appointment_calendar(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write one typed calendar of the standard feeds, quarantining slots with bad times."""
     inputs = Inputs(spark, data_dir)
     store = output_store(spark, out_dir)

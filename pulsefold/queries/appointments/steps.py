@@ -47,7 +47,9 @@ def tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_surname(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each booked slot to everyone with its surname. Repeated slots are still there."""
-    return resolve.match_surnames(filter_nonblank(spark, data_dir), Inputs(spark, data_dir).directory)
+    return resolve.match_surnames(
+        filter_nonblank(spark, data_dir), Inputs(spark, data_dir).directory
+    )
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

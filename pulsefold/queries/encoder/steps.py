@@ -63,10 +63,14 @@ def relocate_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select(F.col("time_index").alias("time"), "*").drop("time_index")
 
 
-def csv_per_source_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_per_source_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write each export's series as a CSV file of its own, and return what the files hold."""
     files, folder = _files(spark, data_dir), output_folder(spark, out_dir)
-    outputs = files.select("file_id", labelled_path(file_id=F.col("file_id")).alias("relative_path"))
+    outputs = files.select(
+        "file_id", labelled_path(file_id=F.col("file_id")).alias("relative_path")
+    )
     write_csv_per_file(encoder.continuous_series(files), outputs, "file_id", "time_index", folder)
     return read_converted(spark, folder)
 

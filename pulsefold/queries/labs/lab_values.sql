@@ -1,20 +1,13 @@
+-- uses: panel_results
 -- Rounding is done on the digits, as whole hundredths, because DuckDB's round_even uses doubles.
 WITH long AS (
     SELECT
         panel_id,
         reg_no,
-        unnest([
-            'ferritin', 'haemoglobin', 'adjusted_calcium', 'vitamin_d', 'vitamin_b12', 'crp',
-            'creatine_kinase', 'tsh', 'free_t4', 'cortisol', 'testosterone', 'oestradiol', 'lh',
-            'fsh', 'progesterone', 'gfr'
-        ]) AS test,
-        unnest(range(1, 17)) AS test_seq,
-        unnest([
-            ferritin, haemoglobin, adjusted_calcium, vitamin_d, vitamin_b12, crp,
-            creatine_kinase, tsh, free_t4, cortisol, testosterone_ia, oestradiol, lh,
-            fsh, progesterone, gfr
-        ]) AS result
-    FROM lab_panels
+        unnest(tests) AS test,
+        generate_subscripts(tests, 1) AS test_seq,
+        unnest(results) AS result
+    FROM panel_results
     WHERE reg_no IS NOT NULL
 ),
 split AS (

@@ -30,7 +30,9 @@ from pulsefold.workspace import materialize
 def workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read each workbook's first sheet into cells under clean headers, quarantining bad files."""
     workbooks = Inputs(spark, data_dir)["lab_workbooks"]
-    return sheet_cells(ingest_workbooks(workbooks, output_store(spark, out_dir), RUN), "workbook_id")
+    return sheet_cells(
+        ingest_workbooks(workbooks, output_store(spark, out_dir), RUN), "workbook_id"
+    )
 
 
 def lab_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,9 @@ def lab_flags_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _write(reports.flags_report(_ranged(spark, data_dir, reports.by_last_name())), out_dir)
 
 
-def lab_low_high_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def lab_low_high_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the shorter report of low and high results, by last name."""
     out_of_range = materialize(lab_results(spark, data_dir).where(results.is_out_of_range()))
     return _write(reports.low_high_report(out_of_range), out_dir)
@@ -75,7 +79,9 @@ def lab_full_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def lab_dropped_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the measured results that never reach the published table, with the reason."""
     inputs = Inputs(spark, data_dir)
-    return verdicts.dropped_results(inputs["lab_panels"], inputs["lab_roster"], inputs["lab_ranges"])
+    return verdicts.dropped_results(
+        inputs["lab_panels"], inputs["lab_roster"], inputs["lab_ranges"]
+    )
 
 
 def lab_phase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +122,9 @@ def lab_energy_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_abnormal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count low and high results by test, sex and month, with all subtotals."""
     inputs = Inputs(spark, data_dir)
-    return population.abnormal_rates(inputs["lab_panels"], inputs["lab_roster"], inputs["lab_ranges"])
+    return population.abnormal_rates(
+        inputs["lab_panels"], inputs["lab_roster"], inputs["lab_ranges"]
+    )
 
 
 def lab_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def form_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load people and weigh-ins into their forms, and read back the windows that the jobs use."""
     tables, store = Tables(spark, data_dir), output_store(spark, out_dir)
     load = partial(load_form, store, run_id=RUN, entered_by=UPLOADER)
-    together(spark, lambda: load(PEOPLE, tables["people"]), lambda: load(WEIGH_INS, tables["weigh_ins"]))
+    together(
+        spark, lambda: load(PEOPLE, tables["people"]), lambda: load(WEIGH_INS, tables["weigh_ins"])
+    )
     scans = {
         "appointment_people": store.scan(PEOPLE, *people.APPOINTMENT_WINDOW),
         "lab_people": store.scan(PEOPLE, *people.LAB_WINDOW),
@@ -68,7 +70,12 @@ def form_store_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     records = [
         scan.withColumnRenamed("entry_id", "record_id").select(
-            F.lit(name).alias("scan_name"), "record_id", "user_id", "about", "event_date", "entered_by"
+            F.lit(name).alias("scan_name"),
+            "record_id",
+            "user_id",
+            "about",
+            "event_date",
+            "entered_by",
         )
         for name, scan in scans.items()
     ]

@@ -34,7 +34,9 @@ def trial_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.trial_daily_summary(inputs["trackpoints"], inputs.weights)
 
 
-def trial_summary_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trial_summary_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the daily summary of the trackpoints, then merge the unread ride files into it."""
     inputs, store = Inputs(spark, data_dir), output_store(spark, out_dir)
     summary = DailySummary(spark, store.root)
@@ -53,7 +55,7 @@ def power_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_smoothing_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each ride's power as classic LOESS software does: fit cell corners, and interpolate."""
+    """Smooth each ride's power as classic LOESS software does: between fits at cell corners."""
     return smoothing.smoothed_power(_trackpoints(spark, data_dir), method="interpolated")
 
 

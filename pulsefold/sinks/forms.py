@@ -89,7 +89,9 @@ class FormStore:
 
     def read(self, table: str, run: str | None = None) -> DataFrame:
         """Read a whole table with its `run_id`, or the rows of one run."""
-        return self.spark.read.parquet(self._partition(table, run) if run else f"{self.root}/{table}")
+        return self.spark.read.parquet(
+            self._partition(table, run) if run else f"{self.root}/{table}"
+        )
 
     def runs(self, table: str) -> list[str]:
         """List, in order, the runs that have written a table."""
@@ -109,5 +111,7 @@ class FormStore:
     def _partition(self, table: str, run: str) -> str:
         # The leading letter keeps Spark from reading the partition back as a number or a date.
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", run):
-            raise ValueError(f"A run id is a letter, then letters, digits, '_', '.' or '-': {run!r}")
+            raise ValueError(
+                f"A run id is a letter, then letters, digits, '_', '.' or '-': {run!r}"
+            )
         return f"{self.root}/{table}/{RUN_ID}={run}"

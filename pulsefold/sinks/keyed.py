@@ -29,8 +29,8 @@ class KeyedTable:
     """A table with one row per combination of `keys`, in which null equals null.
 
     A new row replaces the stored row of its key. With `accumulate`, which maps every other column
-    to `F.sum`, `F.min` or `F.max`, all the rows of a key are combined instead. After `compact_after`
-    change sets, they are folded into a new snapshot.
+    to `F.sum`, `F.min` or `F.max`, all the rows of a key are combined instead. After
+    `compact_after` change sets, they are folded into a new snapshot.
     """
 
     spark: SparkSession
@@ -79,7 +79,9 @@ class KeyedTable:
         if delete is not None and self.accumulate:
             raise ValueError("An accumulating table takes no deletes")
         suffix = f"-{write_id}" if write_id else ""
-        changes = (self._totals(rows) if self.accumulate else rows).withColumn(_DELETED, F.lit(False))
+        changes = (self._totals(rows) if self.accumulate else rows).withColumn(
+            _DELETED, F.lit(False)
+        )
         if not self.exists():
             self._commit(changes, f"snapshot{suffix}")
             return

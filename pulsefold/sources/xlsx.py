@@ -26,7 +26,14 @@ def _first_sheet(content: bytes) -> list[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             rows = _cells_by_row(*_sheet_and_strings(archive))
-    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, LookupError, ValueError) as error:
+    except (
+        zipfile.BadZipFile,
+        zlib.error,
+        EOFError,
+        RuntimeError,
+        LookupError,
+        ValueError,
+    ) as error:
         raise UnreadableFile(f"not a workbook: {error}") from error
     widths = {number: max(cells, default=0) for number, cells in rows.items()}
     widths[1] = max(widths.values())

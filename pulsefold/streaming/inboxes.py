@@ -48,4 +48,6 @@ def encoder_inbox(
     def handle(files: DataFrame, run_id: str) -> None:
         convert_files(files, target, run_id, write_empty=False)
 
-    return for_each_batch(folders.csv_files(folders.stream_folder(spark, source, max_files)), handle)
+    return for_each_batch(
+        folders.csv_files(folders.stream_folder(spark, source, max_files)), handle
+    )

@@ -66,9 +66,13 @@ class AppointmentCounts:
 
     def follow(self, slots: DataFrame, people: DataFrame) -> DataStreamWriter:
         """Keep the counts current from a stream of slots. A slot that is sent again counts once."""
-        dated = slots.where(is_standard_booking()).withColumn("booking_day", parse_dmy("start_date"))
+        dated = slots.where(is_standard_booking()).withColumn(
+            "booking_day", parse_dmy("start_date")
+        )
         first_sightings = (
-            match_surnames(dated.dropna(subset=["booking_day"]), materialize(bookable_people(people)))
+            match_surnames(
+                dated.dropna(subset=["booking_day"]), materialize(bookable_people(people))
+            )
             .select(*self._table.keys, "practitioner", "user_id", "start_time", "end_time")
             .dropDuplicates()
         )
@@ -95,7 +99,7 @@ class LabAlerts:
     def follow(
         self, panels: DataFrame, roster: DataFrame, people: DataFrame, ranges: DataFrame
     ) -> DataStreamWriter:
-        """Raise alerts from a stream of panels. A resent report raises none, an amended value may."""
+        """Raise alerts from streaming panels. A resent report raises none; an amended one may."""
         patients = roster_people(roster, people).select("reg_no", "sex", "user_id").distinct()
         samples = lookup_join(registered(panels), materialize(patients), "reg_no", ["panel_id"])
         alerts = (

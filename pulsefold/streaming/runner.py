@@ -10,7 +10,9 @@ from pulsefold.sources.folders import ANY_FILE_AGE
 from pulsefold.sources.tables import SCHEMAS
 
 
-def stream_table(spark: SparkSession, name: str, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, name: str, folder: str, max_files: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that arrive in `folder` as rows of the input table `name`."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if max_files:

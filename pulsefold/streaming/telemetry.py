@@ -106,7 +106,11 @@ class RiderSessions:
             stored.withColumn("stored_start", F.col("session_start"))
             .unionByName(pieces, allowMissingColumns=True)
             .groupBy("about", F.session_window("session_start", open_for))
-            .agg(*totals, F.count("*").alias("parts"), F.collect_list("stored_start").alias("absorbed"))
+            .agg(
+                *totals,
+                F.count("*").alias("parts"),
+                F.collect_list("stored_start").alias("absorbed"),
+            )
             .where(F.col("parts") > F.array_size("absorbed"))
         )
         gone = F.explode(F.array_except("absorbed", F.array("session_start")))

@@ -89,7 +89,8 @@ def xlsx_of_parts(sheet_data: str, shared_strings: str | None = None) -> bytes:
     """Make a workbook whose first sheet is, on purpose, not the one called `sheet1.xml`."""
     parts = {
         "workbook.xml": (
-            '<workbook xmlns:r="urn:r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+            '<workbook xmlns:r="urn:r">'
+            '<sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
         ),
         "_rels/workbook.xml.rels": (
             '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
@@ -125,8 +126,8 @@ def xlsx(lines, shared: bool = False) -> bytes:
 
 def encoder_export(*sample_lines: str, reps: int = 1) -> str:
     """Make an encoder export with the usual header and five description lines."""
-    block = "Dist {0} (mm),Dist {0} + (mm),Speed {0} (m/s),Accel {0} (m/s^2),Force {0} (N),Power {0} (W)"
-    header = ",".join(["", *[block.format(rep + 1) for rep in range(reps)]])
+    block = "Dist # (mm),Dist # + (mm),Speed # (m/s),Accel # (m/s^2),Force # (N),Power # (W)"
+    header = ",".join(["", *[block.replace("#", str(rep + 1)) for rep in range(reps)]])
     return "\n".join([header, *["note" + ",9" * 6 * reps] * 5, *sample_lines]) + "\n"
 
 
@@ -207,7 +208,9 @@ def lab_inputs(folder: Path) -> dict[str, str]:
     sheet = ["Test,Units,Lower Ref Limit,Upper Ref Limit,Comments,Phase"]
     sheet += [",".join("" if cell is None else str(cell) for cell in line[1:]) for line in RANGES]
     lookups = {
-        "roster.xlsx": xlsx([["ID", "First Name", "Last Name", "SB Surname", "Sex", "Age"], *ROSTER]),
+        "roster.xlsx": xlsx(
+            [["ID", "First Name", "Last Name", "SB Surname", "Sex", "Age"], *ROSTER]
+        ),
         "ranges.csv": "\n".join(sheet),
         "surveys.csv": (
             "About,Are you currently using any form of contraception,"

@@ -29,7 +29,13 @@ def calendar_of(spark, directory, *slots):
 
 
 def test_a_shared_surname_books_both_people_and_an_unknown_one_nobody(spark, directory):
-    slots = [slot("VALE"), slot("Vale"), slot("Ross", practitioner=""), slot("Moor"), slot("Nobody")]
+    slots = [
+        slot("VALE"),
+        slot("Vale"),
+        slot("Ross", practitioner=""),
+        slot("Moor"),
+        slot("Nobody"),
+    ]
     resolved = resolve.standard_appointments(table(spark, "booking_slots", slots), directory)
     assert rows(resolved, "user_id", "physio", "form") == [
         (user_id, "P1", "Physiotherapy Appointment") for user_id in (None, 1, 3, 4)
@@ -37,7 +43,9 @@ def test_a_shared_surname_books_both_people_and_an_unknown_one_nobody(spark, dir
 
 
 def test_only_a_dancers_rehab_planning_counts(spark, directory):
-    files = feeds.usable_files(booking_files(spark, {"rehab-planning_appts_09-10-2023.csv": REHAB_FILE}))
+    files = feeds.usable_files(
+        booking_files(spark, {"rehab-planning_appts_09-10-2023.csv": REHAB_FILE})
+    )
     planned = resolve.rehab_appointments(feeds.file_slots(files), directory)
     assert rows(planned, "week_start", "user_id", "start_time", "end_date", "end_time") == [
         (day("2023-10-09"), 2, "1:00 PM", "10/10/2023", "1:30 PM")
@@ -46,7 +54,9 @@ def test_only_a_dancers_rehab_planning_counts(spark, directory):
 
 def test_columns_are_found_by_header_and_the_others_kept(spark):
     text = '\ufeffRoom,S&C,Notes,user_id\r\nGym,Kim,"left, ""sore""\nknee",Vale\r\n\r\nNA,"",\r\n'
-    slots = feeds.file_slots(feeds.usable_files(booking_files(spark, {"sc_appts_2023-10-09.csv": text})))
+    slots = feeds.file_slots(
+        feeds.usable_files(booking_files(spark, {"sc_appts_2023-10-09.csv": text}))
+    )
     assert rows(slots, "row_seq", "surname", "practitioner", "start_date", "extras") == [
         (1, "Vale", "Kim", None, 'Notes=left, "sore"\nknee|Room=Gym'),
         (2, None, None, None, None),

@@ -29,14 +29,27 @@ def upload(spark, store, tmp_path):
 
 def test_time_trials(upload, store, tmp_path):
     inbox = put_files(tmp_path / "inbox", {"tt_1_Ada Vale.tcx": tcx([200])})
-    upload("time-trials", "--inbox", inbox, "--archive", tmp_path / "archive", "--test-duration", 60)
+    upload(
+        "time-trials", "--inbox", inbox, "--archive", tmp_path / "archive", "--test-duration", 60
+    )
     samples = store.read("Time Trial Raw")
-    assert rows(samples, "dancer", "watts_kg", "test_type", "entered_by") == [("Ada Vale", 4, "TT 60 s", 7)]
+    assert rows(samples, "dancer", "watts_kg", "test_type", "entered_by") == [
+        ("Ada Vale", 4, "TT 60 s", 7)
+    ]
 
 
 def test_labs(upload, tmp_path, capsys):
     paths = [f"--{name}={path}" for name, path in lab_inputs(tmp_path).items()]
-    upload("labs", *paths, "--reports", tmp_path / "reports", "--run-id", "oct", "--last-test", "ferritin")
+    upload(
+        "labs",
+        *paths,
+        "--reports",
+        tmp_path / "reports",
+        "--run-id",
+        "oct",
+        "--last-test",
+        "ferritin",
+    )
     assert "2 results published" in capsys.readouterr().out
 
 
@@ -54,4 +67,9 @@ def test_encoder_as_a_stream(spark, tmp_path):
 
 def test_query(spark, small_data_dir, tmp_path):
     main(["query", "latest_weights", small_data_dir, "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).columns == ["user_id", "about", "weight", "weighed_on"]
+    assert spark.read.parquet(str(tmp_path / "out")).columns == [
+        "user_id",
+        "about",
+        "weight",
+        "weighed_on",
+    ]

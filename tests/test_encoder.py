@@ -16,7 +16,11 @@ def lifts(*speeds_and_forces) -> str:
 
 
 def test_repetitions_are_laid_end_to_end_without_their_padding(spark):
-    lines = ["1,1,1,0.1,2,500,50,2,2,0.2,3,600,120", "2,1,2,0.2,2,510,102,2,4,,NA", "3,2,4,0.3,1,490,147,,NA"]
+    lines = [
+        "1,1,1,0.1,2,500,50,2,2,0.2,3,600,120",
+        "2,1,2,0.2,2,510,102,2,4,,NA",
+        "3,2,4,0.3,1,490,147,,NA",
+    ]
     assert rows(encoder.continuous_series(exports(spark, encoder_export(*lines, reps=2)))) == [
         (0, 1, 1, 1, 1, 1, 0.1, 2, 500, 50),
         (0, 2, 2, 1, 1, 2, 0.2, 2, 510, 102),
@@ -30,7 +34,12 @@ def test_files_of_different_widths_are_ordered_numerically_and_apart(spark):
     unordered = encoder_export("?,1", "10,2", "9,3", "9,4")
     series = encoder.continuous_series(exports(spark, lifts(*[(1, 1)] * 11), unordered))
     assert rows(series.where("file_id = 0"), "time_index", "rep") == [(n, n) for n in range(1, 12)]
-    assert rows(series.where("file_id = 1"), "time_index", "dist_mm") == [(1, 3), (2, 4), (3, 2), (4, 1)]
+    assert rows(series.where("file_id = 1"), "time_index", "dist_mm") == [
+        (1, 3),
+        (2, 4),
+        (3, 2),
+        (4, 1),
+    ]
 
 
 def test_the_leftmost_of_two_columns_for_one_measure_counts(spark):
@@ -59,7 +68,9 @@ def test_a_repetition_at_exactly_four_fifths_of_the_best_is_not_slow(spark):
 
 def test_the_force_velocity_line_gives_the_maxima(spark):
     files = exports(spark, lifts((0.5, 750), (1.0, 500)), lifts((1.5, 250)))
-    profile = encoder.force_velocity_profile(encoder.rep_summary(encoder.continuous_series(files)), files)
+    profile = encoder.force_velocity_profile(
+        encoder.rep_summary(encoder.continuous_series(files)), files
+    )
     ((lifter, exercise, *numbers),) = rows(profile)
     assert (lifter, exercise) == ("ada vale", "squat")
     assert numbers == pytest.approx([2, 3, 1000, -500, 0, 2, 500], abs=1e-4)

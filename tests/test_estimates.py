@@ -71,7 +71,9 @@ def test_lab_percentiles_are_within_a_hundredth_in_rank(spark, data_dir, exact):
 
 
 def test_distinct_names_are_within_five_percent(spark, data_dir, exact):
-    slots = exact("filter_nonblank", "SELECT feed, week_start, lower(surname) AS who FROM filter_nonblank")
+    slots = exact(
+        "filter_nonblank", "SELECT feed, week_start, lower(surname) AS who FROM filter_nonblank"
+    )
     slots = slots.dropna().assign(week=slots.week_start.dt.date)
     estimated = rows(appointments.patients_seen_approx(spark, data_dir))
     assert len(estimated) == slots.groupby(["feed", "week"]).ngroups + slots.week.nunique()
@@ -85,7 +87,8 @@ def test_distinct_names_are_within_five_percent(spark, data_dir, exact):
 def test_heart_rate_beats_the_mean_of_its_time_band_on_later_rides(spark, data_dir, exact):
     points = exact(
         "ride_points",
-        """SELECT upload_id, file_name, point_seq, heart_rate AS measured, elapsed_us // 30000000 AS band,
+        """SELECT upload_id, file_name, point_seq, heart_rate AS measured,
+            elapsed_us // 30000000 AS band,
             heart_rate IS NOT NULL AND started_at < '2024-05-01' AS trained
         FROM ride_points WHERE point_time IS NOT NULL AND watts IS NOT NULL""",
     )
@@ -95,14 +98,18 @@ def test_heart_rate_beats_the_mean_of_its_time_band_on_later_rides(spark, data_d
     assert predicted.predicted_hr.between(30, 230).all()
 
     held_out = predicted.dropna()
-    baseline = held_out.band.map(training.groupby("band").measured.mean()).fillna(training.measured.mean())
+    baseline = held_out.band.map(training.groupby("band").measured.mean()).fillna(
+        training.measured.mean()
+    )
     assert rmse(held_out.predicted_hr - held_out.measured) < rmse(baseline - held_out.measured)
 
 
 def test_held_out_heart_rates_do_not_change_predictions(spark):
     def predictions(earlier: list, later_heart_rate):
         later = ride("b", [0, 60], start=utc("2024-06-01"), watts=200, heart_rate=later_heart_rate)
-        return rows(impute_heart_rate(table(spark, "trackpoints", [*earlier, *later])), "predicted_hr")
+        return rows(
+            impute_heart_rate(table(spark, "trackpoints", [*earlier, *later])), "predicted_hr"
+        )
 
     training = ride("a", range(90), watts=200, heart_rate=[100 + second for second in range(90)])
     assert predictions(training, 60) == predictions(training, None)
@@ -149,13 +156,16 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir, exact):
     centred = (logs - logs.mean()).to_numpy()
     scores = np.einsum("ij,jk,ik->i", centred, np.linalg.inv(logs.cov()), centred)
     assert rows(labs.lab_panel_anomalies(spark, data_dir), "panel_id", "score", "unusual") == [
-        (panel_id, pytest.approx(score), score > 22.46) for panel_id, score in zip(logs.index, scores)
+        (panel_id, pytest.approx(score), score > 22.46)
+        for panel_id, score in zip(logs.index, scores)
     ]
 
 
 @pytest.mark.parametrize("panels", [1, 20])
 def test_a_singular_covariance_gives_no_scores(spark, panels):
-    alike = [panel(i, "R1", **dict.fromkeys(blood.ANOMALY_MARKERS, str(i + 1))) for i in range(panels)]
+    alike = [
+        panel(i, "R1", **dict.fromkeys(blood.ANOMALY_MARKERS, str(i + 1))) for i in range(panels)
+    ]
     scored = blood.panel_anomalies(table(spark, "lab_panels", alike))
     assert rows(scored, "score", "unusual") == [(None, None)] * panels
 
@@ -169,7 +179,9 @@ def test_ferritin_risk_ranks_later_samples_better_than_ferritin_alone(spark, dat
         QUALIFY coalesce(lead(date_time_received) OVER later >= '2024-04-01', true)""",
     )
     found = as_pandas(labs.low_ferritin_risk(spark, data_dir))
-    assert sorted(zip(found.reg_no, found.ferritin)) == sorted(zip(expected.reg_no, expected.result_numeric))
+    assert sorted(zip(found.reg_no, found.ferritin)) == sorted(
+        zip(expected.reg_no, expected.result_numeric)
+    )
     assert found.risk.between(0, 1).all()
 
     known = found.dropna()
@@ -184,7 +196,9 @@ def test_ferritin_risk_ranks_later_samples_better_than_ferritin_alone(spark, dat
 
 def test_risk_needs_no_training_data_and_never_looks_ahead(spark):
     def risks(*values: str) -> list[float]:
-        panels = [panel(i, "R1", after(i, utc("2024-05-01")), ferritin=v) for i, v in enumerate(values)]
+        panels = [
+            panel(i, "R1", after(i, utc("2024-05-01")), ferritin=v) for i, v in enumerate(values)
+        ]
         scored = blood.low_ferritin_risk(table(spark, "lab_panels", panels))
         return [risk for _, risk in rows(scored, "date_time_received", "risk")]
 
@@ -195,17 +209,22 @@ def test_risk_needs_no_training_data_and_never_looks_ahead(spark):
 def test_the_forecast_beats_the_twelve_week_mean(spark, data_dir, exact):
     weekly = exact(
         "appointment_calendar",
-        """SELECT site_id, feed, week_start, count(DISTINCT (practitioner, starts_at, ends_at)) AS sessions
+        """SELECT site_id, feed, week_start,
+            count(DISTINCT (practitioner, starts_at, ends_at)) AS sessions
         FROM appointment_calendar GROUP BY ALL""",
     )
     counts = {(site, feed, week.date()): n for site, feed, week, n in weekly.to_numpy()}
     forecasts = rows(appointments.appointment_demand_forecast(spark, data_dir))
-    assert len(forecasts) == 4 * len({(site, feed) for site, feed, week in counts if week < FIRST_WEEK})
+    assert len(forecasts) == 4 * len(
+        {(site, feed) for site, feed, week in counts if week < FIRST_WEEK}
+    )
 
     errors, baseline_errors = [], []
     for site, feed, week, actual, forecast in forecasts:
         assert actual == counts.get((site, feed, week), 0) and forecast >= 0
-        past = [counts.get((site, feed, FIRST_WEEK - dt.timedelta(weeks=n + 1)), 0) for n in range(12)]
+        past = [
+            counts.get((site, feed, FIRST_WEEK - dt.timedelta(weeks=n + 1)), 0) for n in range(12)
+        ]
         errors.append(forecast - actual)
         baseline_errors.append(np.mean(past) - actual)
     assert rmse(errors) < rmse(baseline_errors)
@@ -216,4 +235,6 @@ def test_future_sessions_do_not_change_the_forecast(spark, small_data_dir):
     site = slots.agg(F.min("site_id")).first()[0]
     rush = [slot("Vale", date="01/07/2024", site_id=site, practitioner=f"P{n}") for n in range(50)]
     busier = slots.union(table(spark, "booking_slots", rush))
-    assert rows(demand_forecast(busier).drop("actual")) == rows(demand_forecast(slots).drop("actual"))
+    assert rows(demand_forecast(busier).drop("actual")) == rows(
+        demand_forecast(slots).drop("actual")
+    )

@@ -29,13 +29,18 @@ def test_finite_nulls_only_nan_and_infinity(check):
 
 
 def test_parse_number_is_stricter_than_a_cast(check):
-    junk = dict.fromkeys(["NaN", "NA", "n/a", "5d", "0x1p3", "Infinity", "", ".", "1e999", "5\n", None])
+    junk = dict.fromkeys(
+        ["NaN", "NA", "n/a", "5d", "0x1p3", "Infinity", "", ".", "1e999", "5\n", None]
+    )
     check(numbers.parse_number, {" 5 ": 5, "+1.": 1, "-.5": -0.5, "2E-3": 0.002, **junk})
 
 
 def test_extract_numeric_ignores_annotations(check):
     cases = {"<0.4": 0.4, ">90": 90, "101 *": 101, "1,200": 1200, "-3": -3, "7.123456": 7.123456}
-    check(numbers.extract_numeric, {**cases, **dict.fromkeys(["1-2", "haemolysed", "see note.", None])})
+    check(
+        numbers.extract_numeric,
+        {**cases, **dict.fromkeys(["1-2", "haemolysed", "see note.", None])},
+    )
 
 
 def shown(result):
@@ -78,13 +83,26 @@ def test_number_text_has_no_trailing_zeros_or_exponent(check):
 
 def test_parse_dmy_reads_a_leading_real_date(check):
     readable = ["04/10/2023", "4/10/2023", "04/10/2023 09:30", "4/10/20239", "4/10/2023\nmore"]
-    unreadable = ["31/02/2023", "2023-10-04", "04/10/23", " 04/10/2023", "04-10-2023", "1/1/0000", None]
+    unreadable = [
+        "31/02/2023",
+        "2023-10-04",
+        "04/10/23",
+        " 04/10/2023",
+        "04-10-2023",
+        "1/1/0000",
+        None,
+    ]
     check(dates.parse_dmy, dict.fromkeys(readable, day("2023-10-04")) | dict.fromkeys(unreadable))
-    check(lambda value: dates.parse_dmy(value, "-"), {"29-2-2024": day("2024-02-29"), "1/1/2024": None})
+    check(
+        lambda value: dates.parse_dmy(value, "-"),
+        {"29-2-2024": day("2024-02-29"), "1/1/2024": None},
+    )
 
 
 def test_parse_iso_date(check):
-    check(dates.parse_iso_date, {"2024-07-29 x": day("2024-07-29"), "2024-13-01": None, "2024": None})
+    check(
+        dates.parse_iso_date, {"2024-07-29 x": day("2024-07-29"), "2024-13-01": None, "2024": None}
+    )
 
 
 def test_parse_timestamp_takes_no_zone_as_utc(check):
@@ -103,7 +121,14 @@ def test_parse_timestamp_takes_no_zone_as_utc(check):
 
 
 def test_parse_clock(check):
-    readable = {"12:00 AM": 0, "12:30 pm": 750, "09:05 am": 545, "1:30 PM": 810, "0:15": 15, "23:59": 1439}
+    readable = {
+        "12:00 AM": 0,
+        "12:30 pm": 750,
+        "09:05 am": 545,
+        "1:30 PM": 810,
+        "0:15": 15,
+        "23:59": 1439,
+    }
     unreadable = ["13:00 PM", "0:30 AM", "24:00", "9:60", "9:00AM", "9:00 ", "TBC", None]
     check(dates.parse_clock, readable | dict.fromkeys(unreadable))
 
@@ -131,7 +156,10 @@ def test_age_is_rounded_to_the_nearest_year(check):
 
 def test_dmy_problem(check):
     layout = dict.fromkeys(["4/10/2023", "2023-10-04", "04/10/2023 ", "04/10/2023\n"], "layout")
-    check(dates.dmy_problem, {"04/10/2023": None, "31/02/2023": "impossible", None: "missing", **layout})
+    check(
+        dates.dmy_problem,
+        {"04/10/2023": None, "31/02/2023": "impossible", None: "missing", **layout},
+    )
 
 
 def test_rider_is_the_third_piece_or_else_the_first(check):
@@ -148,7 +176,12 @@ def test_rider_is_the_third_piece_or_else_the_first(check):
 
 
 def test_split_name_keeps_accents_and_empty_pieces(check):
-    cases = {"élo o'neil": ["élo", "o"], "ada": ["ada", None], " ada": ["", "ada"], "ada ": ["ada", ""]}
+    cases = {
+        "élo o'neil": ["élo", "o"],
+        "ada": ["ada", None],
+        " ada": ["", "ada"],
+        "ada ": ["ada", ""],
+    }
     check(lambda value: F.array(*text.split_name(value)), cases)
 
 

@@ -52,12 +52,19 @@ def test_an_empty_inbox_writes_nothing(upload_rides, store):
 def test_rides_are_published_once_and_archived(upload_rides, store, tmp_path):
     # One document is cut off and one loses a time, both on purpose.
     undated = tcx([300] * 60).replace("2023-10-04T09:00:59Z", "unset")
-    files = {ADA: tcx([200] * 60), BEN: undated, "tt_3_Nobody.tcx": tcx([1]), "cut.tcx": tcx([1])[:-9]}
+    files = {
+        ADA: tcx([200] * 60),
+        BEN: undated,
+        "tt_3_Nobody.tcx": tcx([1]),
+        "cut.tcx": tcx([1])[:-9],
+    }
     run_id = upload_rides(files)
     assert upload_rides({}) is None
 
     days = published_days(store)
-    assert rows(days, "user_id", "ride_date", "samples", F.round("peak_smoothed_watts"), "entered_by") == [
+    assert rows(
+        days, "user_id", "ride_date", "samples", F.round("peak_smoothed_watts"), "entered_by"
+    ) == [
         (1, "04/10/2023", 60, 200, 7),
         (2, None, 1, None, 7),
         (2, "04/10/2023", 59, 300, 7),
@@ -89,9 +96,13 @@ def test_workbooks_become_results_and_reports(spark, store, tmp_path):
     inputs, people = LabInputs(**lab_inputs(tmp_path)), table(spark, "people", PEOPLE)
     reports = tmp_path / "reports"
     for _ in range(2):
-        count = upload_lab_results(store, people, inputs, reports=str(reports), run_id="oct", entered_by=7)
+        count = upload_lab_results(
+            store, people, inputs, reports=str(reports), run_id="oct", entered_by=7
+        )
     assert count == 6
-    assert rows(store.read(RESULTS.name), "row_seq", "test_seq", "Test", "Value", "Abnormal", "day_of_cycle") == [
+    assert rows(
+        store.read(RESULTS.name), "row_seq", "test_seq", "Test", "Value", "Abnormal", "day_of_cycle"
+    ) == [
         (1, 1, "ferritin", "13", "Low", 10),
         (1, 2, "testosterone", "<0.4", "Low", 10),
         (1, 3, "gfr", ">90", "phase-specific", 10),
@@ -107,7 +118,9 @@ def test_workbooks_become_results_and_reports(spark, store, tmp_path):
 
     def column(report: str, name: str) -> list[str]:
         parts = sorted(reports.glob(f"run_id=oct/report={report}/*.csv"))
-        return [row[name] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        return [
+            row[name] for part in parts for row in csv.DictReader(part.read_text().splitlines())
+        ]
 
     assert column("low_high", "value_text") == ["400", "13", "<0.4"]
     assert column("flags", "low") == ["30.0", "NA", "13.0", "0.5", "NA"]
@@ -115,10 +128,14 @@ def test_workbooks_become_results_and_reports(spark, store, tmp_path):
 
 
 def test_strict_names_stop_a_result_from_going_to_two_people(spark, store, tmp_path):
-    people = table(spark, "people", [*PEOPLE, (9, 9, "Eve Vale", "Eve", "Vale", None, "01/09/2020")])
+    people = table(
+        spark, "people", [*PEOPLE, (9, 9, "Eve Vale", "Eve", "Vale", None, "01/09/2020")]
+    )
     inputs, options = LabInputs(**lab_inputs(tmp_path)), {"run_id": "oct", "entered_by": 7}
     with pytest.raises(AmbiguousName, match="'R1' matches 2 people"):
-        upload_lab_results(store, people, inputs, reports=str(tmp_path), strict_names=True, **options)
+        upload_lab_results(
+            store, people, inputs, reports=str(tmp_path), strict_names=True, **options
+        )
     assert store.runs(RESULTS.name) == []
 
 
@@ -135,8 +152,12 @@ def upload_feeds(spark, store, tmp_path):
 
 def test_a_week_goes_to_the_forms_of_its_feeds(upload_feeds, store):
     files = {
-        "pilates_appts_2023-10-09.csv": "user_id,Pilates,start_date,Room,Room\nVale,Kim,09/10/2023,2,3\n",
-        "coach_appts_09-10-2023.csv": "user_id,Coach,start_date\nMoor,Lee,10/10/2023\nRoss,Lee,2023-10-10\n",
+        "pilates_appts_2023-10-09.csv": (
+            "user_id,Pilates,start_date,Room,Room\nVale,Kim,09/10/2023,2,3\n"
+        ),
+        "coach_appts_09-10-2023.csv": (
+            "user_id,Coach,start_date\nMoor,Lee,10/10/2023\nRoss,Lee,2023-10-10\n"
+        ),
         "doctor_appts_2023-10-09.csv": "user_id,start_date\n",
         "doctor_appts_2023-10-16.csv": "user_id,Doctor,start_date\nVale,Max,16/10/2023\n",
     }
@@ -163,7 +184,11 @@ def test_a_reissue_without_rows_empties_only_its_own_week(upload_feeds, store):
 
 def test_strict_names_stop_a_booking_from_going_to_two_people(upload_feeds):
     with pytest.raises(AmbiguousName, match="moor"):
-        upload_feeds({"sc_appts_2023-10-09.csv": "user_id,S&C\nMoor,Kim\n"}, all_weeks=True, strict_names=True)
+        upload_feeds(
+            {"sc_appts_2023-10-09.csv": "user_id,S&C\nMoor,Kim\n"},
+            all_weeks=True,
+            strict_names=True,
+        )
 
 
 def test_the_default_week_starts_on_the_first_monday_from_today():
@@ -171,7 +196,11 @@ def test_the_default_week_starts_on_the_first_monday_from_today():
 
 
 def test_each_export_is_converted_under_its_own_name(spark, tmp_path):
-    files = {"a/squat 1.csv": encoder_export("2,5", "1,4,NA,0.5"), "b.csv": encoder_export("1,1"), "c.csv": "a;b"}
+    files = {
+        "a/squat 1.csv": encoder_export("2,5", "1,4,NA,0.5"),
+        "b.csv": encoder_export("1,1"),
+        "c.csv": "a;b",
+    }
     source, target = put_files(tmp_path / "In", files), str(tmp_path / "Out put")
     convert_encoder_folder(spark, source, target)
     put_files(tmp_path / "In", {"b.csv": encoder_export()})
@@ -199,6 +228,8 @@ def test_the_output_folder_must_be_apart_from_the_input(spark, tmp_path, target)
 def test_every_record_is_stored_once_or_quarantined(spark, store):
     records = table(spark, "weigh_ins", [*WEIGH_INS, (8, 1, "Ada Vale", "2023-12-01", 60)] * 2)
     for _ in range(2):
-        assert load_form(store, WEIGH_IN_FORM, records, run_id="load", entered_by=7) == len(WEIGH_INS)
+        assert load_form(
+            store, WEIGH_IN_FORM, records, run_id="load", entered_by=7
+        ) == len(WEIGH_INS)
     assert store.records(WEIGH_IN_FORM).count() == len(WEIGH_INS)
     assert rows(store.read("quarantine/Weigh-ins"), "entry_id") == [(8,)]

@@ -48,7 +48,15 @@ def published(spark):
 
 
 def test_results_are_judged_by_the_range_for_the_patients_sex(published):
-    shown = ["first_name", "age", "day_of_cycle", "test", "value_text", "abnormal", "reference_range"]
+    shown = [
+        "first_name",
+        "age",
+        "day_of_cycle",
+        "test",
+        "value_text",
+        "abnormal",
+        "reference_range",
+    ]
     assert in_order(published.orderBy("panel_id", "test_seq"), *shown) == [
         ("Ada", 29, 10, "ferritin", "13", "Low", "13 - 150"),
         ("Ada", 29, 10, "adjusted_calcium", "3.1", None, "2.2 - 2.6"),
@@ -73,12 +81,18 @@ def test_flag_reports_are_ordered_by_last_name(published):
         (6, "Vale", "gfr"),
     ]
     short = reports.low_high_report(published)
-    assert in_order(short.rows.orderBy(*short.order), "value_text") == [("400",), ("13",), ("<0.4",)]
+    assert in_order(short.rows.orderBy(*short.order), "value_text") == [
+        ("400",),
+        ("13",),
+        ("<0.4",),
+    ]
 
 
 def test_the_full_report_shows_a_patient_once_per_block(published):
     report = reports.full_report(published)
-    lines = in_order(report.rows.orderBy(*report.order), "first_name", "day_of_cycle", "abnormal", "low")
+    lines = in_order(
+        report.rows.orderBy(*report.order), "first_name", "day_of_cycle", "abnormal", "low"
+    )
     assert lines[:2] == [("Ada", "10", "Low", "13"), ("", "", "-", "2.2")]
     assert lines[4:6] == [("", "", "phase-specific", "-"), ("Ben", "", "High", "30")]
 
@@ -103,14 +117,22 @@ def test_verdicts_sum_up_the_published_rows_whatever_the_sheet(spark):
     sexes = {"M": ["M"], "F": ["f"], "none": [None], "both": ["M", "F"], "some": ["M", None]}
     roster = [(number, "A", "B", "C", sex) for number, codes in sexes.items() for sex in codes]
     cases = itertools.product([*sexes, "absent"], ["0", "13", "100", "200", "201", "400", "n/a"])
-    panels = [panel(i, number, **dict.fromkeys(TESTS, value)) for i, (number, value) in enumerate(cases)]
+    panels = [
+        panel(i, number, **dict.fromkeys(TESTS, value)) for i, (number, value) in enumerate(cases)
+    ]
     sheet = [*RANGES, *odd_lines]
 
     flags = [F.bool_or(F.col("abnormal").eqNullSafe(flag)) for flag in ("Low", "High")]
     expected = judge(spark, panels, roster, sheet).groupBy("panel_id", "test").agg(*flags)
-    wide = verdicts.with_sexes(table(spark, "lab_panels", panels), table(spark, "lab_roster", roster))
-    found = verdicts.with_verdict(verdicts.measured_results(wide), table(spark, "lab_ranges", sheet))
-    assert rows(found.where("is_published"), "panel_id", "test", "is_low", "is_high") == rows(expected)
+    wide = verdicts.with_sexes(
+        table(spark, "lab_panels", panels), table(spark, "lab_roster", roster)
+    )
+    found = verdicts.with_verdict(
+        verdicts.measured_results(wide), table(spark, "lab_ranges", sheet)
+    )
+    assert rows(
+        found.where("is_published"), "panel_id", "test", "is_low", "is_high"
+    ) == rows(expected)
 
 
 def test_the_most_recent_cycle_decides_the_phase(spark):
@@ -121,7 +143,11 @@ def test_the_most_recent_cycle_decides_the_phase(spark):
 
 
 def test_an_amendment_replaces_only_the_tests_that_it_holds(spark):
-    sent = [panel(1, "R1", ferritin="130", lh="4"), panel(2, "R1", ferritin="13"), panel(3, "R1", None, lh="9")]
+    sent = [
+        panel(1, "R1", ferritin="130", lh="4"),
+        panel(2, "R1", ferritin="13"),
+        panel(3, "R1", None, lh="9"),
+    ]
     merged = merged_results(table(spark, "lab_panels", sent))
     assert rows(merged, "test", "result", "panel_id", "first_result", "reports", "amended") == [
         ("ferritin", "13", 2, "130", 2, True),
@@ -131,8 +157,12 @@ def test_an_amendment_replaces_only_the_tests_that_it_holds(spark):
 
 def test_a_sample_without_a_number_does_not_break_a_run(spark):
     values = ["10", "haemolysed", "8", "50", "12", "160", "170"]
-    panels = table(spark, "lab_panels", [panel(i, "R1", after(i), ferritin=v) for i, v in enumerate(values)])
-    runs = trends.persistent_flags(panels, table(spark, "lab_roster", ROSTER), table(spark, "lab_ranges", RANGES))
+    panels = table(
+        spark, "lab_panels", [panel(i, "R1", after(i), ferritin=v) for i, v in enumerate(values)]
+    )
+    runs = trends.persistent_flags(
+        panels, table(spark, "lab_roster", ROSTER), table(spark, "lab_ranges", RANGES)
+    )
     assert rows(runs, "abnormal", "samples", "worst_value", "ongoing") == [
         ("High", 2, 170, True),
         ("Low", 2, 8, False),
@@ -143,9 +173,12 @@ def test_trimming_stops_after_ten_passes(spark):
     values = [*[1, 2] * 20, *[10 ** (2 * power) for power in range(1, 13)]]
     panels = [panel(i, "R1", after(i), crp=str(value)) for i, value in enumerate(values)]
     intervals = population.reference_intervals(
-        table(spark, "lab_panels", [*panels, panel(99, "R2", crp="5")]), table(spark, "lab_roster", ROSTER)
+        table(spark, "lab_panels", [*panels, panel(99, "R2", crp="5")]),
+        table(spark, "lab_roster", ROSTER),
     )
-    assert rows(intervals, "sex", "total_values", "kept_values", "rounds", F.isnull("sd_value")) == [
+    assert rows(
+        intervals, "sex", "total_values", "kept_values", "rounds", F.isnull("sd_value")
+    ) == [
         ("female", 52, 42, 10, False),
         ("male", 1, 1, 0, True),
     ]

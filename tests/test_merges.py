@@ -14,10 +14,16 @@ def test_a_late_weigh_in_overwrites_only_if_it_is_preferred(spark, tmp_path):
     stored = LatestWeights(spark, str(tmp_path))
     stored.merge(table(spark, "weigh_ins", [WEIGH_INS[2], WEIGH_INS[4]]))
     before = stored.read()
-    late = [WEIGH_INS[1], (20, 2, "Ben Ross", "01/08/2023", 70), (21, 3, "Cai Moor", "01/08/2023", 60)]
+    late = [
+        WEIGH_INS[1],
+        (20, 2, "Ben Ross", "01/08/2023", 70),
+        (21, 3, "Cai Moor", "01/08/2023", 60),
+    ]
     for _ in range(2):
         stored.merge(table(spark, "weigh_ins", late))
-        assert rows(stored.changes_since(before), "user_id", "weight", "action", "previous_weight") == [
+        assert rows(
+            stored.changes_since(before), "user_id", "weight", "action", "previous_weight"
+        ) == [
             (1, 50, "updated", 51),
             (2, 80, "unchanged", 80),
             (3, 60, "inserted", None),
@@ -27,7 +33,11 @@ def test_a_late_weigh_in_overwrites_only_if_it_is_preferred(spark, tmp_path):
 def test_a_re_exported_ride_replaces_its_days_even_after_a_stop(spark, tmp_path):
     weights = latest_weights(table(spark, "weigh_ins", WEIGH_INS))
     summary = DailySummary(spark, str(tmp_path))
-    stored = [*ride(ADA, [0, DAY, None], watts=100), *ride(ADA, [9], 2, watts=200), *ride(BEN, [0], watts=50)]
+    stored = [
+        *ride(ADA, [0, DAY, None], watts=100),
+        *ride(ADA, [9], 2, watts=200),
+        *ride(BEN, [0], watts=50),
+    ]
     summary.start(table(spark, "trackpoints", stored), weights)
 
     arrived = table(spark, "trackpoints", ride(ADA, [0, 2 * DAY], watts=400))
@@ -62,7 +72,12 @@ def test_feed_versions_may_be_merged_in_any_order(spark, tmp_path):
 
 
 def test_reports_may_be_merged_late_and_twice(spark, store):
-    sent = [panel(1, "R1", crp="9", lh="4"), panel(2, "R1", crp="0.9"), panel(3, "R2", lh="5"), panel(4, None)]
+    sent = [
+        panel(1, "R1", crp="9", lh="4"),
+        panel(2, "R1", crp="0.9"),
+        panel(3, "R2", lh="5"),
+        panel(4, None),
+    ]
     current = CurrentResults(spark, store.root)
     for run_id, load in [("first", sent[1:]), ("late", sent[:1]), ("first", sent[1:])]:
         current.merge(table(spark, "lab_panels", load), run_id)

@@ -78,9 +78,21 @@ def test_a_split_group_is_spread_over_tasks(spark, configure):
 
 
 def test_fill_down_fills_each_column_on_its_own(spark, groups):
-    sheet = [("k", 1, None, "u"), ("k", 2, "t", None), ("k", 3, None, "v"), ("other", 4, None, None)]
-    filled = fill_down(groups, frame(spark, "key string, seq int, a string, b string", sheet), ["seq"], ["a", "b"])
-    assert rows(filled, "seq", "a", "b") == [(1, None, "u"), (2, "t", "u"), (3, "t", "v"), (4, None, None)]
+    sheet = [
+        ("k", 1, None, "u"),
+        ("k", 2, "t", None),
+        ("k", 3, None, "v"),
+        ("other", 4, None, None),
+    ]
+    filled = fill_down(
+        groups, frame(spark, "key string, seq int, a string, b string", sheet), ["seq"], ["a", "b"]
+    )
+    assert rows(filled, "seq", "a", "b") == [
+        (1, None, "u"),
+        (2, "t", "u"),
+        (3, "t", "v"),
+        (4, None, None),
+    ]
 
 
 def test_asof_join_matches_a_search(spark, groups, records):
@@ -126,7 +138,9 @@ def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
 def test_null_keys_match_only_in_a_null_safe_join(spark, records):
     values = frame(spark, SCHEMA, records)
     names = frame(spark, "key string, name string", [("hot", "x"), ("hot", "y"), (None, "z")])
-    assert rows(salted_lookup(values, names, "key", ["seq"])) == rows(values.join(names, "key", "left"))
+    assert rows(salted_lookup(values, names, "key", ["seq"])) == rows(
+        values.join(names, "key", "left")
+    )
     matched = null_safe_join(values, names, ["key"], "inner")
     assert rows(matched.select("key", "name").distinct()) == rows(names)
 
@@ -135,8 +149,15 @@ def test_null_keys_match_only_in_a_null_safe_join(spark, records):
 def test_components_follow_long_chains_and_big_stars(spark, configure, max_group_rows):
     configure({MAX_GROUP_ROWS: max_group_rows})
     chain = random.Random(2).sample(range(100, 124), 24)
-    links = [*itertools.pairwise(chain), *[(999, leaf) for leaf in range(200, 250)], (7, 7), (201, 999)]
-    expected = [(node, 100) for node in range(101, 124)] + [(n, 200) for n in [*range(201, 250), 999]]
+    links = [
+        *itertools.pairwise(chain),
+        *[(999, leaf) for leaf in range(200, 250)],
+        (7, 7),
+        (201, 999),
+    ]
+    expected = [(node, 100) for node in range(101, 124)] + [
+        (n, 200) for n in [*range(201, 250), 999]
+    ]
     assert rows(connected_components(frame(spark, "a long, b long", links), "a", "b")) == expected
 
 

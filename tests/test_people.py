@@ -9,7 +9,9 @@ from tests.builders import PEOPLE, WEIGH_INS, day, rows, slot, table
 
 def test_the_latest_weight_is_the_first_plausible_entry_of_the_last_day(spark):
     spoilt = [(8, 1, "Ada Vale", "2023-12-01", 60), (9, 1, "Ada Vale", "01/12/2023", math.nan)]
-    assert rows(weights.latest_weights(table(spark, "weigh_ins", [*spoilt, *WEIGH_INS[::-1]] * 2))) == [
+    assert rows(
+        weights.latest_weights(table(spark, "weigh_ins", [*spoilt, *WEIGH_INS[::-1]] * 2))
+    ) == [
         (1, "ada vale", 50, day("2023-09-01")),
         (2, "ben ross", 80, day("2023-10-10")),
     ]
@@ -29,7 +31,11 @@ def test_a_weight_in_pounds_is_an_outlier_however_often_it_is_repeated(spark):
 
 
 def test_the_trend_looks_back_28_calendar_days(spark):
-    days = [(1, 1, "A", "01/07/2023", 50), (2, 1, "A", "28/07/2023", 52), (3, 1, "A", "29/07/2023", 56)]
+    days = [
+        (1, 1, "A", "01/07/2023", 50),
+        (2, 1, "A", "28/07/2023", 52),
+        (3, 1, "A", "29/07/2023", 56),
+    ]
     trend = weights.weight_trend(table(spark, "weigh_ins", days))
     assert rows(trend, "weight", "days_28", "mean_28", "days_since_previous") == [
         (50, 1, 50, None),
@@ -39,8 +45,16 @@ def test_the_trend_looks_back_28_calendar_days(spark):
 
 
 def test_a_return_to_an_earlier_name_is_a_new_version(spark):
-    names = [("Vale", "2020"), ("Vale", "2021"), ("Vale", "2023"), ("Typo", "2022"), ("Ross", "2022")]
-    records = [(i, 1, None, "Ada", name, None, f"01/01/{year}") for i, (name, year) in enumerate(names)]
+    names = [
+        ("Vale", "2020"),
+        ("Vale", "2021"),
+        ("Vale", "2023"),
+        ("Typo", "2022"),
+        ("Ross", "2022"),
+    ]
+    records = [
+        (i, 1, None, "Ada", name, None, f"01/01/{year}") for i, (name, year) in enumerate(names)
+    ]
     history = people.people_history(table(spark, "people", records))
     assert rows(history, "version_no", "surname", "valid_to", "is_current") == [
         (1, "Vale", day("2022-01-01"), False),
@@ -64,7 +78,9 @@ def test_identities_are_followed_through_a_change_of_name(spark):
 
 
 def test_a_slip_of_one_character_gets_a_suggestion(spark):
-    slots = table(spark, "booking_slots", map(slot, ["Ros", "ros", "Vale ", "Mor", "VALE", "Xyz", None]))
+    slots = table(
+        spark, "booking_slots", map(slot, ["Ros", "ros", "Vale ", "Mor", "VALE", "Xyz", None])
+    )
     assert rows(surname_suggestions(slots, table(spark, "people", PEOPLE))) == [
         ("mor", 1, 1, "moor"),
         ("ros", 2, 1, "ross"),

@@ -69,7 +69,10 @@ def test_namesakes_each_get_the_whole_ride(spark, trials):
     twins = [(1, 1, "Ada Vale", "01/09/2023", 50), (2, 9, "ADA VALE", "01/09/2023", 58)]
     samples = trial_samples(trials, latest_weights(table(spark, "weigh_ins", twins)))
     error = F.max(F.round(F.abs(F.col("smoothed_watts") - F.col("watts")), 6))
-    assert rows(samples.groupBy("user_id").agg(F.count("smoothed_watts"), error)) == [(1, 181, 0), (9, 181, 0)]
+    assert rows(samples.groupBy("user_id").agg(F.count("smoothed_watts"), error)) == [
+        (1, 181, 0),
+        (9, 181, 0),
+    ]
 
 
 def test_the_audit_counts_clock_faults(spark):
@@ -80,7 +83,9 @@ def test_the_audit_counts_clock_faults(spark):
 
 
 def test_copies_need_the_same_values_in_the_same_order_and_columns(spark):
-    renumbered = [{**p, "point_seq": p["point_seq"] * 10} for p in ride("zz", [0, 1], watts=[5, math.nan])]
+    renumbered = [
+        {**p, "point_seq": p["point_seq"] * 10} for p in ride("zz", [0, 1], watts=[5, math.nan])
+    ]
     others = [
         *ride("a copy", [0, 1], watts=[5, None]),
         *ride("reversed", [1, 0], watts=[None, 5]),
@@ -104,7 +109,9 @@ def test_the_best_effort_may_straddle_an_hour_and_ties_go_to_the_first(spark):
 
 
 def test_end_power_and_work(trials):
-    scores = power.trial_end_power(trials.where((F.col("file_name") == ADA) | (F.col("point_seq") < 181)))
+    scores = power.trial_end_power(
+        trials.where((F.col("file_name") == ADA) | (F.col("point_seq") < 181))
+    )
     assert rows(scores, "file_name", "avg_power", "peak_power", "end_power", "work_j") == [
         (ADA, 290, 380, 365.5, 290 * 180)
     ]
@@ -113,7 +120,11 @@ def test_end_power_and_work(trials):
 def test_resampling_bridges_only_short_gaps(spark):
     gappy = ride(ADA, [0, 0.5, 2.5, 2.5, 13, 13.2], watts=[None, 100, 200, 400, 50, 60])
     grid = power.ride_resample(table(spark, "trackpoints", gappy))
-    assert rows(grid, "elapsed_sec", "watts", "filled") == [(1, 150, True), (2, 250, True), (13, 50, False)]
+    assert rows(grid, "elapsed_sec", "watts", "filled") == [
+        (1, 150, True),
+        (2, 250, True),
+        (13, 50, False),
+    ]
 
 
 def test_a_heart_rate_on_a_boundary_is_in_the_higher_zone(spark, weights):

@@ -26,8 +26,16 @@ def failing(values):
 
 
 def test_records_are_stored_under_labels_with_date_and_uploader(spark, store):
-    assert store.publish(VISITS, visits(spark, ("04/10/2023", 50), ("5/10/2023", 51)), "one", 7) == 2
-    assert store.read(VISITS.name).columns == ["date", "Weight (kg)", "event_date", "entered_by", "run_id"]
+    assert store.publish(
+        VISITS, visits(spark, ("04/10/2023", 50), ("5/10/2023", 51)), "one", 7
+    ) == 2
+    assert store.read(VISITS.name).columns == [
+        "date",
+        "Weight (kg)",
+        "event_date",
+        "entered_by",
+        "run_id",
+    ]
     window = store.scan(VISITS, day("2023-10-05"), day("2023-10-05"))
     assert rows(window, "weight", "event_date", "entered_by") == [(51, day("2023-10-05"), 7)]
 
@@ -56,11 +64,19 @@ def test_a_run_id_cannot_be_a_path_or_a_number(spark, store, run_id):
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
     expected = {}
-    steps = [({"a": 1, None: 1}, []), ({None: 2, "b": 2}, ["a"]), ({"a": 3}, ["b"]), ({"c": 4}, []), ({}, [None])]
+    steps = [
+        ({"a": 1, None: 1}, []),
+        ({None: 2, "b": 2}, ["a"]),
+        ({"a": 3}, ["b"]),
+        ({"c": 4}, []),
+        ({}, [None]),
+    ]
     for number, (changes, removals) in enumerate(steps):
         delete = frame(spark, "key string", [(key,) for key in removals])
         stored.upsert(frame(spark, PAIRS, changes.items()), delete=delete, write_id=f"w-{number}")
-        expected = {key: value for key, value in (expected | changes).items() if key not in removals}
+        expected = {
+            key: value for key, value in (expected | changes).items() if key not in removals
+        }
         assert dict(rows(stored.read())) == expected
     assert stored.has_write("w-0") and stored.has_write("w-4") and not stored.has_write("w")
 
@@ -86,7 +102,9 @@ def test_an_accumulating_table_combines_rows(spark, tmp_path):
 def test_a_report_is_in_order_across_its_files(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     kept = Path(put_files(tmp_path, {"notes.txt": "mine"})) / "notes.txt"
-    numbers = spark.range(500).select((499 - F.col("id")).alias("n"), F.lit(None).cast("int").alias("none"))
+    numbers = spark.range(500).select(
+        (499 - F.col("id")).alias("n"), F.lit(None).cast("int").alias("none")
+    )
     parts = sorted(Path(write_report(numbers, str(tmp_path), "numbers", ["n"])).glob("*.csv"))
     lines = [part.read_text().splitlines() for part in parts]
     assert len(parts) > 1 and {part[0] for part in lines} == {"n,none"}
@@ -115,7 +133,9 @@ def test_a_file_cannot_be_written_outside_its_folder(spark, tmp_path):
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (path,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert filesystem.qualify(spark, path).startswith(filesystem.qualify(spark, shared_folder(spark)))
+    assert filesystem.qualify(spark, path).startswith(
+        filesystem.qualify(spark, shared_folder(spark))
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -51,7 +51,9 @@ def interpolated(x, y):
     corners = sorted({x.min() - margin, *cuts(np.sort(x)), x.max() + margin})
     fits = [fit_at(x, y, corner) for corner in corners]
     result = np.full(len(x), np.nan)
-    for left, right, (value0, slope0), (value1, slope1) in zip(corners, corners[1:], fits, fits[1:]):
+    for left, right, (value0, slope0), (value1, slope1) in zip(
+        corners, corners[1:], fits, fits[1:]
+    ):
         conditions = [[0, 0, 0, 1], [1, 1, 1, 1], [0, 0, 1, 0], [3, 2, 1, 0]]
         width, inside = right - left, (left <= x) & (x < right)
         cubic = np.linalg.inv(conditions) @ [value0, value1, slope0 * width, slope1 * width]
@@ -120,14 +122,18 @@ def test_robust_fit(points, series):
 
 
 def test_interpolated_fit(points, series):
-    assert_fits(smoothed_power(points, method="interpolated"), "smoothed_watts", series, interpolated)
+    assert_fits(
+        smoothed_power(points, method="interpolated"), "smoothed_watts", series, interpolated
+    )
 
 
 def test_span_validation(points, series):
     expected, spans = [], (10, 20, 30)
     for name, recorded in sorted(series.items()):
         x, y, used = complete(*recorded)
-        errors = np.abs([y[used] - direct(x[used], y[used], span_pct=s, leave_out=True) for s in spans])
+        errors = np.abs(
+            [y[used] - direct(x[used], y[used], span_pct=s, leave_out=True) for s in spans]
+        )
         scored = errors[:, ~np.isnan(errors).any(axis=0)]
         if scored.size:
             expected += [

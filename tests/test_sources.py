@@ -40,7 +40,12 @@ def test_csv_tolerates_marks_blank_lines_and_stray_quotes(spark):
         (0, 2, [" "]),
         (0, 3, ['"open', "y"]),
     ]
-    assert rows(files, "id", csv_header("csv_text")) == [(0, ["a", "b"]), (1, None), (2, None), (3, None)]
+    assert rows(files, "id", csv_header("csv_text")) == [
+        (0, ["a", "b"]),
+        (1, None),
+        (2, None),
+        (3, None),
+    ]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -56,10 +61,12 @@ def test_trackpoints_are_found_by_local_name_at_any_depth(spark):
         <Lap><t:Trackpoint>
             <t:Time> 2023-10-04T10:00:00.5+01:00 </t:Time><DistanceMeters>1e1</DistanceMeters>
             <HeartRateBpm><Value><![CDATA[150]]></Value></HeartRateBpm><Cadence>90</Cadence>
-            <Extensions><Other/><x:TPX><x:Speed> 9.5 </x:Speed><x:Watts>201</x:Watts></x:TPX></Extensions>
+            <Extensions><Other/>
+            <x:TPX><x:Speed> 9.5 </x:Speed><x:Watts>201</x:Watts></x:TPX></Extensions>
         </t:Trackpoint><Trackpoint/></Lap><!-- <Trackpoint/> -->
         <Lap><Track><Trackpoint>
-            <Time>unset</Time><Cadence>NaN</Cadence><Value>5</Value><Watts>5</Watts><DistanceMeters/>
+            <Time>unset</Time><Cadence>NaN</Cadence>
+            <Value>5</Value><Watts>5</Watts><DistanceMeters/>
         </Trackpoint></Track></Lap></t:Ride>"""
     assert rows(read_trackpoints(documents(spark, "xml_text string", [document]))) == [
         (0, 1, utc("2023-10-04 09:00:00.5"), 10, 150, 90, 9.5, 201, None),
@@ -84,7 +91,12 @@ def test_a_broken_ride_gives_a_problem_and_no_points(spark):
 def test_shared_and_inline_strings_read_alike(spark):
     lines = [["Reg No", "Reg  No", None, "Lab #"], [" R1 ", None, 2.5, "<5", "extra"], [], [" "]]
     workbooks = documents(spark, "xlsx_bytes binary", [xlsx(lines), xlsx(lines, shared=True)])
-    cells = [(1, 1, "reg_no", "R1"), (1, 3, "x", "2.5"), (1, 4, "lab_number", "<5"), (1, 5, "x_2", "extra")]
+    cells = [
+        (1, 1, "reg_no", "R1"),
+        (1, 3, "x", "2.5"),
+        (1, 4, "lab_number", "<5"),
+        (1, 5, "x_2", "extra"),
+    ]
     assert rows(sheet_cells(xlsx_rows(workbooks), "id")) == [(i, *c) for i in (0, 1) for c in cells]
 
 
@@ -99,9 +111,17 @@ def test_skipped_rows_and_cells_keep_their_numbers(spark):
 
 def test_a_broken_workbook_gives_a_problem_and_no_cells(spark):
     # Each of these is damaged on purpose.
-    broken = [None, b"", xlsx([["a"]])[:-30], xlsx_of_parts("<row>"), xlsx_of_parts('<row><c t="s"><v>3</v></c></row>')]
+    broken = [
+        None,
+        b"",
+        xlsx([["a"]])[:-30],
+        xlsx_of_parts("<row>"),
+        xlsx_of_parts('<row><c t="s"><v>3</v></c></row>'),
+    ]
     parsed = xlsx_rows(documents(spark, "xlsx_bytes binary", broken))
-    assert rows(parsed, "id", "cells", F.col("problem").isNotNull()) == [(i, None, True) for i in range(5)]
+    assert rows(parsed, "id", "cells", F.col("problem").isNotNull()) == [
+        (i, None, True) for i in range(5)
+    ]
 
 
 def test_folder_files_keep_their_names_and_take_ids_from_labels(spark, tmp_path):
@@ -118,7 +138,9 @@ def test_any_file_name_survives_a_round_trip_through_a_folder(spark, tmp_path):
     names = ["_hidden", "a/../b:c", "50% + [é]*.csv", "file_id=9@x", ""]
     files = frame(spark, "file_id long, file_name string", list(enumerate(names, start=-1)))
     path = folders.labelled_path(file_id=F.col("file_id"))
-    write_files(files.select(path.alias("relative_path"), F.lit("x").alias("content")), str(tmp_path))
+    write_files(
+        files.select(path.alias("relative_path"), F.lit("x").alias("content")), str(tmp_path)
+    )
     read_back = folders.csv_files(folders.read_folder(spark, str(tmp_path)))
     assert rows(read_back, "file_id", "file_name") == rows(files)
 
@@ -137,7 +159,10 @@ LOOKUP = "row_seq long, lab_id string, age int"
 def test_a_lookup_is_read_by_header_in_row_order(spark, tmp_path, name, content):
     folder = put_files(tmp_path, {name: content})
     for path in (folder, f"{folder}/{name}"):
-        assert rows(read_lookup(spark, path, LOOKUP, {"lab_id": "id"})) == [(1, "R1", 28), (2, "R2", None)]
+        assert rows(read_lookup(spark, path, LOOKUP, {"lab_id": "id"})) == [
+            (1, "R1", 28),
+            (2, "R2", None),
+        ]
 
 
 def test_a_lookup_without_a_column_is_refused(spark, tmp_path):

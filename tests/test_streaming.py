@@ -65,7 +65,9 @@ def deliveries(spark, tmp_path):
 
 def test_each_ride_file_is_published_once(spark, store, tmp_path, deliveries):
     inbox = put_files(tmp_path / "inbox", {f"upload_id=1/{ADA}": tcx([200] * 4), "bad.tcx": "<"})
-    weights, archive = latest_weights(table(spark, "weigh_ins", WEIGH_INS)), str(tmp_path / "archive")
+    weights, archive = latest_weights(table(spark, "weigh_ins", WEIGH_INS)), str(
+        tmp_path / "archive"
+    )
     writer = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7)
     with stop(inboxes, "publish_rides"):
         drain(writer, deliveries.checkpoint)
@@ -77,21 +79,32 @@ def test_each_ride_file_is_published_once(spark, store, tmp_path, deliveries):
     deliveries.run(writer)
     drain(writer, deliveries.checkpoint)
 
-    assert rows(published_days(store), "user_id", "samples", "avg_power_w") == [(1, 2, 100), (1, 4, 200), (2, 3, 300)]
+    assert rows(published_days(store), "user_id", "samples", "avg_power_w") == [
+        (1, 2, 100),
+        (1, 4, 200),
+        (2, 3, 300),
+    ]
     assert rows(store.read("quarantine/ride files"), "file_name") == [("bad.tcx",)]
     assert (len(store.runs(LEDGER)), len(files_in(inbox)), len(files_in(archive))) == (2, 0, 4)
 
 
 def test_each_export_is_converted_once(spark, tmp_path, deliveries):
-    source = put_files(tmp_path / "in", {"file_id=1/a.csv": encoder_export("1,5"), "file_id=2/b.csv": "a;b"})
+    source = put_files(
+        tmp_path / "in", {"file_id=1/a.csv": encoder_export("1,5"), "file_id=2/b.csv": "a;b"}
+    )
     target = str(tmp_path / "out")
     writer = inboxes.encoder_inbox(spark, source, target)
     deliveries.run(writer)
-    put_files(Path(source), {"file_id=3/a.csv": encoder_export("1,6"), "file_id=4/c.csv": encoder_export()})
+    put_files(
+        Path(source),
+        {"file_id=3/a.csv": encoder_export("1,6"), "file_id=4/c.csv": encoder_export()},
+    )
     drain(writer, deliveries.checkpoint)
 
     record = conversion_log(spark, target).read(RECORD)
-    assert rows(record, "file_id", "status") == list(enumerate(["converted", "rejected", "converted", "empty"], 1))
+    assert rows(record, "file_id", "status") == list(
+        enumerate(["converted", "rejected", "converted", "empty"], 1)
+    )
     assert rows(read_converted(spark, target), "file_id", "dist_mm") == [(1, 5), (3, 6)]
 
 
@@ -115,7 +128,9 @@ def test_a_late_point_still_counts_in_its_window(spark, tmp_path, deliveries):
     points = ride(ADA, [0, 30, 10**7, 29.9, 1, None], watts=[100, 1, 2, 300, None, 9])
     deliveries.run(writer, trackpoints=points[:3])
     deliveries.run(writer, trackpoints=points[3:])
-    assert rows(windows.read(), "window_start", "points", "avg_watts", "max_watts", "avg_heart_rate") == [
+    assert rows(
+        windows.read(), "window_start", "points", "avg_watts", "max_watts", "avg_heart_rate"
+    ) == [
         (after(0), 3, 200, 300, None),
         (after(30), 1, 1, 1, None),
         (after(10**7 - 10), 1, 2, 2, None),
@@ -127,8 +142,12 @@ def test_a_late_point_joins_two_sessions(spark, tmp_path, deliveries):
     writer = sessions.follow(deliveries.stream("trackpoints"))
     deliveries.run(writer, trackpoints=ride(ADA, [-0.5, 0.25, 3600.25, 5400.250001], watts=100))
     assert sessions.read().count() == 3
-    deliveries.run(writer, trackpoints=ride(ADA.upper().replace("TCX", "tcx"), [1800.25], watts=500))
-    assert rows(sessions.read(), "about", "session_start", "session_end", "points", "avg_watts") == [
+    deliveries.run(
+        writer, trackpoints=ride(ADA.upper().replace("TCX", "tcx"), [1800.25], watts=500)
+    )
+    assert rows(
+        sessions.read(), "about", "session_start", "session_end", "points", "avg_watts"
+    ) == [
         ("ada vale", after(-0.5), after(3600.25), 4, 200),
         ("ada vale", after(5400.250001), after(5400.250001), 1, 100),
     ]
@@ -142,21 +161,33 @@ def test_rides_and_weigh_ins_pair_whichever_comes_first(spark, tmp_path, deliver
     assert rows(days.read(), "about", "watts_kg") == [("ada vale", None)]
     both_weighed = [(7, 1, "ADA VALE", "4/10/2023", 50), (8, 2, "Ben Ross", "04/10/2023", 80)]
     deliveries.run(writer, trackpoints=ride(BEN, [0], watts=400), weigh_ins=both_weighed)
-    assert rows(days.read(), "about", "points", "watts_kg") == [("ada vale", 1, 4), ("ben ross", 1, 5)]
+    assert rows(days.read(), "about", "points", "watts_kg") == [
+        ("ada vale", 1, 4),
+        ("ben ross", 1, 5),
+    ]
 
 
 def test_a_slot_that_is_sent_again_counts_once(spark, tmp_path, deliveries):
     counts = AppointmentCounts(spark, str(tmp_path / "counts"))
     writer = counts.follow(deliveries.stream("booking_slots"), table(spark, "people", PEOPLE))
     deliveries.run(writer, booking_slots=[slot("Vale"), slot("Nobody"), slot("Ross", date="soon")])
-    deliveries.run(writer, booking_slots=[slot("VALE", date="9/10/2023"), slot("TBC"), slot("Moor")])
+    deliveries.run(
+        writer, booking_slots=[slot("VALE", date="9/10/2023"), slot("TBC"), slot("Moor")]
+    )
     assert rows(counts.read()) == [(1, "physio", day("2023-10-09"), 4, 1)]
 
 
 def test_a_resent_report_raises_no_second_alert(spark, tmp_path, deliveries):
     alerts = LabAlerts(spark, str(tmp_path / "alerts"))
     fixed = {"lab_roster": ROSTER, "people": PEOPLE, "lab_ranges": RANGES}
-    writer = alerts.follow(deliveries.stream("lab_panels"), *[table(spark, *entry) for entry in fixed.items()])
+    writer = alerts.follow(
+        deliveries.stream("lab_panels"), *[table(spark, *entry) for entry in fixed.items()]
+    )
     deliveries.run(writer, lab_panels=[panel(1, "R1", ferritin="9"), panel(2, "R2", ferritin="90")])
-    deliveries.run(writer, lab_panels=[panel(3, "R1", ferritin="9.0"), panel(4, "R1", ferritin="12")])
-    assert rows(alerts.read(), "user_id", "value_text", "abnormal") == [(1, "12", "Low"), (1, "9", "Low")]
+    deliveries.run(
+        writer, lab_panels=[panel(3, "R1", ferritin="9.0"), panel(4, "R1", ferritin="12")]
+    )
+    assert rows(alerts.read(), "user_id", "value_text", "abnormal") == [
+        (1, "12", "Low"),
+        (1, "9", "Low"),
+    ]
