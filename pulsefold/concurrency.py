@@ -1,5 +1,6 @@
 """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
 
+import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,5 +11,8 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run all `actions` to their end and return their results, or raise the first one's error."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

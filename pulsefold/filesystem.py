@@ -31,15 +31,6 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString()[len(root) + 1 :] for match in matches)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    filesystem, location = _open(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-
-
 def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a `target` folder that is, or lies inside, the `source` folder.
 
@@ -47,3 +38,20 @@ def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """
     if f"{qualify(spark, target)}/".startswith(f"{qualify(spark, source)}/"):
         raise ValueError(f"{target} must lie outside the input folder {source}")
+
+
+class TemporaryFolder:
+    """A folder that this object creates, and that is removed at the latest when Spark exits."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _open(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.cancelDeleteOnExit(self._location)
+        self._filesystem.delete(self._location, True)

@@ -1,31 +1,21 @@
-"""Blood results across the whole population: rates, percentiles and its own normal ranges."""
-
-import math
+"""Blood results across the whole population: how often they are abnormal, and how they drift."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import format_month, utc_day
 from pulsefold.functions.numbers import extract_numeric
-from pulsefold.operators.groups import Groups, Sizes
-from pulsefold.operators.ordered import with_quantiles
 from pulsefold.operators.tuning import computed_once, spread
-from pulsefold.plans.labs.amendments import current_samples, has_sample, numeric_results
+from pulsefold.plans.labs.amendments import has_sample
 from pulsefold.plans.labs.patients import roster_sexes
 from pulsefold.plans.labs.ranges import UNKNOWN_SEX
 from pulsefold.plans.labs.values import registered, unpivot_tests
 from pulsefold.plans.labs.verdicts import as_sexes, measured_results, with_verdict
 from pulsefold.sources.tables import PANEL_TESTS
-from pulsefold.workspace import materialize
 
 # What a subtotal shows in the column that it sums over.
 ALL = "all"
 
-OUTLIER_SDS = 3
-MAX_TRIMS = 10
-
-_COHORT = ["test", "sex"]
-
 # Sketches of this accuracy misplace a quantile by at most a thousandth of the rows.
 _QUANTILE_ACCURACY = 1000
 
@@ -81,71 +71,5 @@ def monthly_percentiles(panels: DataFrame) -> DataFrame:
     )
 
 
-def reference_intervals(panels: DataFrame, roster: DataFrame) -> DataFrame:
-    """Derive the central 95% of each test and sex, after repeatedly trimming the outliers.
-
-    The results are first counted per distinct value. The trimming passes read only those counts,
-    and keep only a pair of bounds per test and sex between them.
-    """
-    spark = panels.sparkSession
-    samples = current_samples(panels).join(roster_sexes(roster).dropna(), "reg_no")
-    counts = materialize(
-        numeric_results(samples).groupBy(*_COHORT, F.col("result_numeric").alias("value")).count()
-    )
-    cohorts = counts.groupBy(*_COHORT).agg(
-        F.sum("count").alias("total_values"),
-        F.lit(0).alias("rounds"),
-        F.max_by("value", F.struct("count", "value")).alias("typical"),
-        F.lit(-math.inf).alias("floor"),
-        F.lit(math.inf).alias("ceiling"),
-    )
-    state = cohorts.columns
-
-    def kept(bounds: DataFrame) -> DataFrame:
-        return counts.join(F.broadcast(bounds), _COHORT).where("value BETWEEN floor AND ceiling")
-
-    reach = OUTLIER_SDS * F.col("sd_value")
-    floor, ceiling = F.col("mean_value") - reach, F.col("mean_value") + reach
-    trims = F.coalesce((F.col("least") < floor) | (F.col("greatest") > ceiling), F.lit(False))
-    tightened = {
-        "rounds": F.col("rounds") + F.col("trims").cast("int"),
-        "floor": F.greatest("floor", floor),
-        "ceiling": F.least("ceiling", ceiling),
-    }
-    for _ in range(MAX_TRIMS + 1):
-        # Two rows per test, whatever the size of the data.
-        summary = _describe(kept(cohorts), state).withColumn("trims", trims).toArrow()
-        described = spark.createDataFrame(summary)
-        if not any(summary["trims"].to_pylist()):
-            break
-        cohorts = described.withColumns(tightened).select(*state)
-
-    limits = {"lower_limit": 0.025, "upper_limit": 0.975}
-    lengths = summary["distinct_values"].to_pylist()
-    groups = Groups.of_size(spark, _COHORT, Sizes(max(lengths, default=0), sum(lengths)))
-    return (
-        with_quantiles(groups, kept(described), "value", limits, frequency="count")
-        .select(
-            *_COHORT, "total_values", "kept_values", "rounds", "mean_value", "sd_value", *limits
-        )
-        .distinct()
-    )
-
-
-def _describe(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Summarise counted values. Sums are taken around a `typical` value, to keep their digits."""
-    offset = F.col("value") - F.col("typical")
-    size, total = F.sum("count"), F.sum(F.col("count") * offset)
-    squares = F.sum(F.col("count") * offset * offset) - total * total / size
-    return counts.groupBy(*keys).agg(
-        size.alias("kept_values"),
-        F.count("*").alias("distinct_values"),
-        (F.col("typical") + total / size).alias("mean_value"),
-        F.sqrt(F.try_divide(F.greatest(squares, F.lit(0)), size - 1)).alias("sd_value"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-    )
-
-
 def _test_month() -> Column:
     return format_month(utc_day("date_time_received"))

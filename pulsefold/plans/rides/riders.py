@@ -146,7 +146,7 @@ def power_norms(points: DataFrame, weights: DataFrame) -> DataFrame:
         .join(materialize(rides), RIDE)
         .where(time_secs < TEST_SECS)
     )
-    band = F.floor(F.col("weight") / WEIGHT_BAND_KG) * WEIGHT_BAND_KG
+    band = (F.col("weight") - F.col("weight") % WEIGHT_BAND_KG).try_cast("bigint")
     fractions = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     quantiles = F.percentile_approx(
         F.try_divide("watts", "weight"), list(fractions.values()), _QUANTILE_ACCURACY

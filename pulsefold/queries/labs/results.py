@@ -11,6 +11,7 @@ from pulsefold.jobs.ingest import ingest_workbooks
 from pulsefold.jobs.merges import CurrentResults
 from pulsefold.models import blood
 from pulsefold.plans.labs import (
+    intervals,
     patients,
     population,
     ranges,
@@ -130,7 +131,7 @@ def lab_abnormal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the population's own normal range for each test and sex."""
     inputs = Inputs(spark, data_dir)
-    return population.reference_intervals(inputs["lab_panels"], inputs["lab_roster"])
+    return intervals.reference_intervals(inputs["lab_panels"], inputs["lab_roster"])
 
 
 def lab_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,14 @@ class FormStore:
             self._partition(table, run) if run else f"{self.root}/{table}"
         )
 
+    def read_or_empty(self, table: Form | str, schema: str) -> DataFrame:
+        """Read the columns in `schema` from a form or a table; no rows if no run has written it."""
+        nothing = self.spark.createDataFrame([], schema)
+        is_form = isinstance(table, Form)
+        if not self.runs(table.name if is_form else table):
+            return nothing
+        return (self.records(table) if is_form else self.read(table)).select(*nothing.columns)
+
     def runs(self, table: str) -> list[str]:
         """List, in order, the runs that have written a table."""
         partitions = filesystem.glob(self.spark, f"{self.root}/{table}", f"{RUN_ID}=*")

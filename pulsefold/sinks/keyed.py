@@ -90,7 +90,7 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._commit(changes, f"changes{suffix}")
         if len(self._live()) > self.compact_after:
-            self.replace(self.read())
+            self._commit(self.read().withColumn(_DELETED, F.lit(False)), f"snapshot{suffix}")
 
     def replace(self, rows: DataFrame) -> None:
         """Commit `rows` as the whole table."""

@@ -83,9 +83,7 @@ def _cell_text(cell: Element, strings: list[str]) -> str | None:
     kind, stored = cell.get("t"), cell.findtext("v")
     if kind == "inlineStr":
         return "".join(_rich_text(item) for item in cell.findall("is"))
-    if stored and kind == "s":
-        return strings[int(stored)]
-    return stored.strip(" ") if stored and kind == "str" else stored
+    return strings[int(stored)] if stored and kind == "s" else stored
 
 
 def _rich_text(item: Element) -> str:

@@ -25,7 +25,8 @@ def ride_inbox(
     """Publish the samples and summary of each batch of ride files, then archive the files.
 
     A batch that is replayed after it was published, when some of its files may have moved, is
-    only archived.
+    only archived. `weights` see the files that they were read from, so restart a long-running
+    stream to take in new weigh-ins.
     """
     filesystem.require_outside(store.spark, inbox, archive)
 

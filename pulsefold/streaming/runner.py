@@ -8,16 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulsefold.sinks.keyed import KeyedTable
 from pulsefold.sources.folders import ANY_FILE_AGE
 from pulsefold.sources.tables import SCHEMAS
+from pulsefold.workspace import scratch_scope
 
 
 def stream_table(
     spark: SparkSession, name: str, folder: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder` as rows of the input table `name`."""
+    """Stream the Parquet files that arrive below `folder` as rows of the input table `name`."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -37,7 +38,8 @@ def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, str], None]) ->
 
     def write_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"stream-{query_id}-{number:06d}")
+        with scratch_scope():
+            write(batch, f"stream-{query_id}-{number:06d}")
 
     return rows.writeStream.foreachBatch(write_batch)
 

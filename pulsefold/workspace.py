@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold import filesystem
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`.
@@ -30,10 +35,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a folder in the shared folder that lasts until the application ends."""
-    folder = new_folder(spark, label)
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    """Create a folder in the shared folder that lasts until the application or its scope ends."""
+    folder = filesystem.TemporaryFolder(spark, new_folder(spark, label))
+    if (scope := _scope.get(None)) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block creates when it ends, as a long-lived job must.
+
+    DataFrames that were built inside the block cannot be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

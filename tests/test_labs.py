@@ -6,8 +6,9 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from pulsefold.plans.labs import population, ranges, reports, results, trends, verdicts
+from pulsefold.plans.labs import ranges, reports, results, trends, verdicts
 from pulsefold.plans.labs.amendments import merged_results
+from pulsefold.plans.labs.intervals import reference_intervals
 from pulsefold.plans.labs.patients import lab_patients
 from pulsefold.plans.labs.values import column_range
 from pulsefold.queries.labs.results import workbook_cells
@@ -172,7 +173,7 @@ def test_a_sample_without_a_number_does_not_break_a_run(spark):
 def test_trimming_stops_after_ten_passes(spark):
     values = [*[1, 2] * 20, *[10 ** (2 * power) for power in range(1, 13)]]
     panels = [panel(i, "R1", after(i), crp=str(value)) for i, value in enumerate(values)]
-    intervals = population.reference_intervals(
+    intervals = reference_intervals(
         table(spark, "lab_panels", [*panels, panel(99, "R2", crp="5")]),
         table(spark, "lab_roster", ROSTER),
     )

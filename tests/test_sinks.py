@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsefold import filesystem
+from pulsefold.concurrency import together
 from pulsefold.sinks.files import move_files, write_files
 from pulsefold.sinks.forms import Form
 from pulsefold.sinks.keyed import KeyedTable
 from pulsefold.sinks.reports import read_report, write_report
-from pulsefold.workspace import materialize, shared_folder
+from pulsefold.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.builders import day, files_in, frame, put_files, rows
 
 VISITS = Form("S&C Visits", "date", {"weight": "Weight (kg)"})
@@ -142,3 +143,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_removes_only_the_scratch_that_was_made_inside_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        inner = together(spark, lambda: scratch_folder(spark, "inner"))[0]
+        assert filesystem.exists(spark, inner)
+    assert filesystem.exists(spark, outer) and not filesystem.exists(spark, inner)
+    with pytest.raises(FileExistsError):
+        filesystem.TemporaryFolder(spark, outer)
