@@ -82,7 +82,7 @@ def _labs(spark: SparkSession, args: argparse.Namespace) -> None:
 def _appointments(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a week's booking feeds to the seven appointment forms."""
     store = FormStore(spark, args.store)
-    counts = upload_appointments(
+    uploaded = upload_appointments(
         store,
         store.scan(PEOPLE, *APPOINTMENT_WINDOW),
         folder=args.feeds,
@@ -91,8 +91,9 @@ def _appointments(spark: SparkSession, args: argparse.Namespace) -> None:
         all_weeks=args.all_weeks,
         strict_names=args.strict_names,
     )
-    for form, count in counts.items():
+    for form, count in uploaded.published.items():
         print(f"{form}: {count} rows")
+    print(f"Quarantined for their date: {uploaded.quarantined} rows")
 
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> None:

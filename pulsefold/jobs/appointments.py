@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,7 @@ from pulsefold.plans.appointments.feeds import (
     file_slots,
     newest_versions,
 )
-from pulsefold.plans.appointments.resolve import (
-    file_appointments,
-    is_rehab_booking,
-    is_standard_booking,
-)
+from pulsefold.plans.appointments.resolve import file_appointments, is_booking
 from pulsefold.plans.people import bookable_people, require_unambiguous
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sources import folders
@@ -42,6 +39,13 @@ _APPOINTMENT_SCHEMA = (
 _log = logging.getLogger(__name__)
 
 
+class Uploaded(NamedTuple):
+    """The rows `published` to each form, and the number `quarantined` for their date."""
+
+    published: dict[str, int]
+    quarantined: int
+
+
 def form_of(feed: Feed) -> Form:
     """Return the form that a feed's appointments are published to."""
     labels = {"practitioner": feed.practitioner_label, "physio": "Physio"}
@@ -69,13 +73,12 @@ def upload_appointments(
     week: dt.date | None = None,
     all_weeks: bool = False,
     strict_names: bool = False,
-) -> dict[str, int]:
+) -> Uploaded:
     """Publish the feeds of one `week`, by default the coming one, or of `all_weeks` in `folder`.
 
     Of a site's files for one feed and week, the last to arrive counts. Unusable files, and rows
     whose date is not exactly dd/mm/yyyy, are quarantined. A form's rows for a week are replaced as
-    a whole, so the folder must hold that week's files of every site. Returns the number of rows
-    written to each form.
+    a whole, so the folder must hold that week's files of every site.
 
     A booking goes to everyone with its surname. With `strict_names`, the job raises
     `AmbiguousName` instead, before it publishes anything.
@@ -94,27 +97,26 @@ def upload_appointments(
 
     slots, directory = file_slots(newest_versions(usable)), bookable_people(people)
     if strict_names:
-        booked = slots.where(is_standard_booking() | is_rehab_booking())
-        require_unambiguous(
-            booked.withColumn("surname_key", name_key("surname")), directory, "surname_key"
-        )
+        booked = slots.where(is_booking()).withColumn("surname_key", name_key("surname"))
+        require_unambiguous(booked, directory, "surname_key")
     checks = {RUN_ID: run_id, PROBLEM: dmy_problem("start_date")}
     appointments = materialize(
         file_appointments(slots, directory).withColumns(checks).sortWithinPartitions("feed")
     )
 
-    def publish(feed: Feed) -> int:
-        rows = appointments.where((F.col("feed") == feed.name) & F.col(PROBLEM).isNull())
-        unused = ["feed", PROBLEM]
-        unused += [] if feed == PHYSIO else ["physio"]
-        unused += ["extras", "extra_columns"] if feed == REHAB else []
-        return store.publish(form_of(feed), rows.drop(*unused), runs_by_feed[feed.name], entered_by)
-
     all_runs = sorted(set().union(*runs_by_feed.values()))
-    store.quarantine("appointment dates", appointments.dropna(subset=[PROBLEM]), all_runs)
     present = [feed for feed in FEEDS if feed.name in runs_by_feed]
-    counts = together(spark, *[partial(publish, feed) for feed in present])
-    return {feed.target_form: count for feed, count in zip(present, counts)}
+    quarantined, *counts = together(
+        spark,
+        lambda: store.quarantine(
+            "appointment dates", appointments.dropna(subset=[PROBLEM]), all_runs
+        ),
+        *[
+            partial(_publish_feed, store, feed, appointments, runs_by_feed[feed.name], entered_by)
+            for feed in present
+        ],
+    )
+    return Uploaded({feed.target_form: count for feed, count in zip(present, counts)}, quarantined)
 
 
 def published_appointments(store: FormStore) -> DataFrame:
@@ -139,3 +141,14 @@ def publish_calendar(
         lambda: store.quarantine("slot times", untimed_slots(slots), run_id),
     )
     return store.read(CALENDAR, run_id)
+
+
+def _publish_feed(
+    store: FormStore, feed: Feed, appointments: DataFrame, runs: list[str], entered_by: int
+) -> int:
+    rows = appointments.where((F.col("feed") == feed.name) & F.col(PROBLEM).isNull())
+    if feed != PHYSIO:
+        rows = rows.drop("physio")
+    if feed == REHAB:
+        rows = rows.drop("extras", "extra_columns")
+    return store.publish(form_of(feed), rows.drop("feed", PROBLEM), runs, entered_by)

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from pulsefold import filesystem
 from pulsefold.concurrency import together
+from pulsefold.functions.text import missing_as_null
 from pulsefold.plans.encoder import MEASURES, SAMPLE_HEADER, continuous_series, conversion_record
 from pulsefold.sinks.forms import FormStore
-from pulsefold.sinks.reports import read_report, write_csv_per_file
+from pulsefold.sinks.reports import write_csv_per_file
 from pulsefold.sources import folders
+from pulsefold.sources.csv_text import csv_rows
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.workspace import materialize
 
 RECORD = "audit/encoder files"
 
-_SERIES_SCHEMA = ", ".join(
-    ["time_index bigint", "time_in_rep double", "rep int", *[f"{name} double" for name in MEASURES]]
-)
+_SERIES_TYPES = {
+    "time_index": "bigint",
+    "time_in_rep": "double",
+    "rep": "int",
+    **dict.fromkeys(MEASURES, "double"),
+}
 
 
 def conversion_log(spark: SparkSession, target: str) -> FormStore:
@@ -40,9 +45,10 @@ def convert_encoder_folder(spark: SparkSession, source: str, target: str) -> Dat
 def convert_files(files: DataFrame, target: str, run_id: str, *, write_empty: bool = True) -> None:
     """Write the series of `files`, then record and quarantine them under `run_id`."""
     log = conversion_log(files.sparkSession, target)
-    files = files.select("file_id", "file_name", "relative_path", "csv_text")
+    # Small files are slow to open, so they are opened once and packed.
+    files = materialize(files.drop("modified_at", "arrived_at").hint("rebalance"))
     series = materialize(continuous_series(files))
-    record = materialize(conversion_record(files, series).hint("rebalance"))
+    record = materialize(conversion_record(files, series))
     outputs = record if write_empty else record.where(F.col("row_count") > 0)
     write_csv_per_file(series, outputs, "file_id", "time_index", target)
 
@@ -61,6 +67,9 @@ def convert_files(files: DataFrame, target: str, run_id: str, *, write_empty: bo
 
 def read_converted(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of converted series back as one table, by the `file_id` of their exports."""
-    rows = read_report(spark, folder, _SERIES_SCHEMA)
-    located = rows.withColumn("relative_path", folders.scanned_path(spark, folder))
-    return located.select(folders.file_id().alias("file_id"), *rows.columns)
+    files = folders.csv_files(folders.read_folder(spark, folder)).select("file_id", "csv_text")
+    typed = [
+        missing_as_null(F.get("cells", position)).cast(kind).alias(name)
+        for position, (name, kind) in enumerate(_SERIES_TYPES.items())
+    ]
+    return csv_rows(files).where(F.col("row_seq") > 0).select("file_id", *typed)

@@ -14,7 +14,7 @@ from pulsefold.concurrency import together
 from pulsefold.functions.text import name_key
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.plans.appointments.feeds import FEED_WEEK, file_slots, usable_files
-from pulsefold.plans.appointments.resolve import is_rehab_booking, is_standard_booking
+from pulsefold.plans.appointments.resolve import is_booking
 from pulsefold.plans.labs.amendments import SAMPLE, has_sample, merged_results
 from pulsefold.plans.rides.points import RIDE
 from pulsefold.plans.rides.trials import ride_days, summarise_days
@@ -145,35 +145,36 @@ class Bookings(_Stored):
         new = materialize(offered.join(merged_before.select("file_id"), "file_id", "anti"))
         arrivals = new.select(*merged_before.columns)
 
-        weeks = arrivals.select(*FEED_WEEK).distinct()
-        versions = (
-            arrivals.unionByName(merged_before.join(weeks, FEED_WEEK, "semi"))
+        versions = materialize(
+            arrivals.unionByName(merged_before.join(arrivals.select(*FEED_WEEK), FEED_WEEK, "semi"))
             .groupBy(*FEED_WEEK)
             .agg(F.min("version").alias("first_version"), F.max("version").alias("last_version"))
         )
+        self._bookings.upsert(self._restated(new, versions))
+        self._files.upsert(arrivals)
+
+    def _restated(self, new_files: DataFrame, versions: DataFrame) -> DataFrame:
+        """Return all the bookings, stored and new, of the feed weeks in `versions`."""
+        seen_in = {"first_seen": F.col("version"), "last_seen": F.col("version")}
         sightings = (
-            file_slots(new, "version")
-            .where(is_standard_booking() | is_rehab_booking())
-            .withColumn("surname_key", name_key("surname"))
-            .select(
-                *_BOOKING, F.col("version").alias("first_seen"), F.col("version").alias("last_seen")
-            )
+            file_slots(new_files, "version")
+            .where(is_booking())
+            .withColumns({"surname_key": name_key("surname"), **seen_in})
+            .select(*_BOOKING, *seen_in)
         )
+        stored = self._bookings.read_or_empty(sightings).join(versions, FEED_WEEK, "semi")
         status = (
             F.when(F.col("last_seen") != F.col("last_version"), "cancelled")
             .when(F.col("first_seen") == F.col("first_version"), "kept")
             .otherwise("added")
         )
-        self._bookings.upsert(
-            sightings.unionByName(
-                self._bookings.read_or_empty(sightings).join(weeks, FEED_WEEK, "semi")
-            )
+        return (
+            sightings.unionByName(stored)
             .groupBy(*_BOOKING)
             .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
             .join(versions, FEED_WEEK)
             .select(*sightings.columns, status.alias("status"))
         )
-        self._files.upsert(arrivals)
 
     @property
     def _bookings(self) -> KeyedTable:
@@ -197,12 +198,12 @@ class CurrentResults(_Stored):
             "panel_id", *SAMPLE, "reported_at", *PANEL_TESTS
         )
         store = FormStore(self.spark, self.folder)
-        together(
+        samples, *_ = together(
             self.spark,
+            lambda: materialize(reports.select(*SAMPLE).distinct()),
             lambda: store.quarantine("panels", panels.where(~has_sample()), run_id),
             lambda: self._reports.upsert(reports),
         )
-        samples = reports.select(*SAMPLE).distinct()
         self._results.upsert(merged_results(self._reports.read().join(samples, SAMPLE, "semi")))
 
     @property

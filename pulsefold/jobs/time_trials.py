@@ -8,7 +8,7 @@ from pulsefold.concurrency import together
 from pulsefold.functions.dates import format_dmy, utc_day
 from pulsefold.jobs.ingest import ingest_rides
 from pulsefold.operators.joins import null_safe_join
-from pulsefold.plans.rides.points import POINT
+from pulsefold.plans.rides.points import RIDE
 from pulsefold.plans.rides.trials import Protocol, trial_daily_summary, trial_samples
 from pulsefold.sinks.files import move_files
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
@@ -86,7 +86,11 @@ def publish_rides(
 ) -> None:
     """Write one run's samples and summary, and only then enter its files in the ledger."""
     points = ingest_rides(files, store, run_id)
-    dates = points.select(*POINT, format_dmy(utc_day("point_time")).alias(SAMPLES.date))
+    dates = (
+        points.groupBy(*RIDE, utc_day("point_time").alias(SAMPLES.date))
+        .agg(F.count("*").alias("points"), F.min("point_seq").alias("first_point_seq"))
+        .withColumn(SAMPLES.date, format_dmy(SAMPLES.date))
+    )
     _, samples = together(
         store.spark,
         lambda: store.audit_dates(SAMPLES, dates, run_id),

@@ -58,7 +58,8 @@ def low_ferritin_risk(panels: DataFrame, trained_before: dt.datetime = TRAINED_B
     samples are returned, with the outcome `next_low` where it is known.
     """
     patients = by_patient(panels, ["ferritin"])
-    samples = current_samples(patients.colocate(panels), ["ferritin"]).dropna()
+    samples = current_samples(panels, ["ferritin"], patients)
+    samples = samples.withColumn("ferritin", extract_numeric("ferritin")).dropna()
     level = F.log(clip(F.col("ferritin"), 1, 1000)) - math.log(LOW_FERRITIN)
     history = patients.attach(
         samples.withColumn("level", level),

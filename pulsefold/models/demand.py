@@ -41,7 +41,7 @@ def demand_forecast(
     correction = F.lit(0)
     if examples.count() >= _MIN_EXAMPLES:
         features = [*signals, *[signal * ahead for signal in signals]]
-        correction = fit_linear(examples, F.col("actual") - baseline, features, _RIDGE)
+        correction = fit_linear(examples, F.col("actual") - baseline, features, ridge=_RIDGE)
     return outlooks.where(F.col("week_no") == -1).select(
         *_SERIES,
         F.date_add(F.lit(first_week), (ahead - 1) * 7).alias("week_start"),

@@ -23,6 +23,7 @@ _STEADY_RIDE_SECS = 4 * TEST_SECS
 _RIDER_PRIOR_POINTS = 60
 
 _USUAL_CADENCE = 90
+_BAND_SECS = 10
 
 
 def impute_heart_rate(points: DataFrame, trained_before: dt.datetime = TRAINED_BEFORE) -> DataFrame:
@@ -46,17 +47,22 @@ def impute_heart_rate(points: DataFrame, trained_before: dt.datetime = TRAINED_B
     heart_rate = F.col("heart_rate")
     is_training = heart_rate.isNotNull() & (F.col("started_at") < trained_before)
     features = _features()
+    averaged = ["label", *[name for name in features if name != "steady"]]
+    # The model is linear, so it can learn from the means of similar points, which are far fewer.
     examples = materialize(
         used.join(rides, RIDE)
         .where(is_training)
         .withColumns({"label": clip(heart_rate, *HEART_RATE_BOUNDS), **features})
-        .select("about", "label", *features)
+        .groupBy("about", "steady", F.floor(_time_secs() / _BAND_SECS), F.rint("relative_power"))
+        .agg(F.count("*").alias("points"), *[F.avg(name).alias(name) for name in averaged])
+        .select("about", "points", "label", *features)
     )
     if examples.isEmpty():
         return used.select(*POINT, "heart_rate", F.lit(None).cast("double").alias("predicted_hr"))
 
-    typical = fit_linear(examples, F.col("label"), [F.col(name) for name in features])
-    offset = F.sum(F.col("label") - typical) / (F.count("*") + _RIDER_PRIOR_POINTS)
+    typical = fit_linear(examples, F.col("label"), list(map(F.col, features)), weight="points")
+    residuals = F.sum((F.col("label") - typical) * F.col("points"))
+    offset = residuals / (F.sum("points") + _RIDER_PRIOR_POINTS)
     offsets = examples.groupBy("about").agg(F.round(offset, 4).alias("rider_offset"))
     personal = materialize(rides.join(offsets, "about", "left").fillna(0, ["rider_offset"]))
     predicted = clip(typical + F.col("rider_offset"), *HEART_RATE_BOUNDS)
@@ -70,10 +76,9 @@ def impute_heart_rate(points: DataFrame, trained_before: dt.datetime = TRAINED_B
 
 def _features() -> dict[str, Column]:
     """Describe a point. Measures are clipped, so that a sensor spike has little leverage."""
-    time_secs = seconds_between("started_at", "point_time")
     is_steady = (seconds_between("started_at", "ended_at") > _STEADY_RIDE_SECS).cast("int")
     relative_power = F.coalesce(F.try_divide("watts", "ride_watts"), F.lit(1))
-    rises = {f"rise_{secs}": F.exp(-time_secs / secs) for secs in _RISE_SECS}
+    rises = {f"rise_{secs}": F.exp(-_time_secs() / secs) for secs in _RISE_SECS}
     return {
         **rises,
         **{f"steady_{name}": is_steady * rise for name, rise in rises.items()},
@@ -82,3 +87,7 @@ def _features() -> dict[str, Column]:
         "relative_power": clip(relative_power, 0, 3),
         "pedalling": clip(F.coalesce("cadence", F.lit(_USUAL_CADENCE)), 40, 160),
     }
+
+
+def _time_secs() -> Column:
+    return seconds_between("started_at", "point_time")

@@ -13,11 +13,16 @@ _RIDGE = 1e-3
 
 
 def fit_linear(
-    rows: DataFrame, label: Column, features: Sequence[Column], ridge: float = _RIDGE
+    rows: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    *,
+    ridge: float = _RIDGE,
+    weight: str | None = None,
 ) -> Column:
     """Return the least-squares prediction of `label`. `rows` must not be empty."""
-    model = LinearRegression(regParam=ridge, solver="normal").fit(_examples(rows, label, features))
-    return _margin(model, features)
+    estimator = LinearRegression(regParam=ridge, solver="normal", weightCol="weight")
+    return _margin(estimator.fit(_examples(rows, label, features, weight)), features)
 
 
 def fit_logistic(rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
@@ -36,9 +41,12 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _examples(rows: DataFrame, label: Column, features: Sequence[Column]) -> DataFrame:
+def _examples(
+    rows: DataFrame, label: Column, features: Sequence[Column], weight: str | None = None
+) -> DataFrame:
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    return rows.select(label.cast("double").alias("label"), vector.alias("features"))
+    weights = F.col(weight) if weight else F.lit(1)
+    return rows.select(label.cast("double"), vector, weights).toDF("label", "features", "weight")
 
 
 def _margin(model, features: Sequence[Column]) -> Column:

@@ -49,7 +49,7 @@ def _patterns(words: DataFrame, word: str, edit_if_shorter: int, edit_if_longer:
         .otherwise(F.array(position))
     )
     return (
-        partition_widely(words.select(word), word)
+        partition_widely(words.select(word))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
         .select(
             word,

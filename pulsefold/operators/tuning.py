@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 
-# Spark cuts no file split smaller than the first, and by default none larger than the second.
-_MIN_SPLIT_BYTES = 4 << 20
+# Spark cuts files into splits of 4 to 128 MB, so a table below the first size per core leaves at
+# least half of the cores idle.
+_SMALL_BYTES_PER_CORE = 2 << 20
 _MAX_SPLIT_BYTES = 128 << 20
 
 _TINY_BYTES = 1 << 20
@@ -33,7 +34,7 @@ def spread_by_range(rows: DataFrame, *order: ColumnLike, sized_like: DataFrame)
 
 
 def partition_widely(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` ahead of a step that multiplies the rows.
+    """Partition by `keys`, or else evenly, ahead of a step that multiplies the rows.
 
     Adaptive execution sizes partitions by the bytes that go in, and would merge them into a few.
     """
@@ -65,7 +66,7 @@ def _cores(rows: DataFrame) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return not rows.isStreaming and _estimated_bytes(rows) < _cores(rows) * _MIN_SPLIT_BYTES
+    return not rows.isStreaming and _estimated_bytes(rows) < _cores(rows) * _SMALL_BYTES_PER_CORE
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -71,9 +71,11 @@ def practitioner_weekly_load(calendar: DataFrame) -> DataFrame:
     A week is reduced to its distinct minutes before it is put in order, so its size is bounded.
     """
     week = ["site_id", "feed", "practitioner", "week_start"]
+    booked = materialize(calendar.drop("duration_mins"))
+    booked = Groups.measure(booked, week).colocate(booked)
     in_order = Window.partitionBy(*week).orderBy("at")
     stretches = (
-        calendar.select(*week, "starts_at", "ends_at")
+        booked.select(*week, "starts_at", "ends_at")
         .distinct()
         .select(*week, _boundaries())
         .groupBy(*week, "at")
@@ -87,7 +89,7 @@ def practitioner_weekly_load(calendar: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("parallel") > 0, F.col("minutes"))).alias("busy_mins"),
         F.max("parallel").alias("peak_parallel"),
     )
-    seen = calendar.groupBy(*week).agg(F.count_distinct("user_id").alias("people_seen"))
+    seen = booked.groupBy(*week).agg(F.count_distinct("user_id").alias("people_seen"))
     return load.join(seen, week)
 
 
@@ -121,12 +123,15 @@ def care_episodes(calendar: DataFrame) -> DataFrame:
 
 
 def _with_times(slots: DataFrame) -> DataFrame:
-    end_date = F.coalesce("end_date", "start_date")
-    return computed_once(
-        spread(slots.where(is_standard_booking())),
-        starts_at=at_clock(parse_dmy("start_date"), parse_clock("start_time")),
-        ends_at=at_clock(parse_dmy(end_date), parse_clock("end_time")),
+    booked = spread(slots.where(is_standard_booking()))
+    start_day, end_date = F.col("start_day"), F.col("end_date")
+    end_day = F.when(end_date != F.col("start_date"), parse_dmy(end_date)).otherwise(start_day)
+    timed = computed_once(
+        booked.withColumn("start_day", parse_dmy("start_date")),
+        starts_at=at_clock(start_day, parse_clock("start_time")),
+        ends_at=at_clock(end_day, parse_clock("end_time")),
     )
+    return timed.drop("start_day")
 
 
 def _boundaries() -> Column:

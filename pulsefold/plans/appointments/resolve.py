@@ -26,6 +26,11 @@ def is_rehab_booking() -> Column:
     return (F.col("feed") == REHAB.name) & is_planning & F.col("is_dancer")
 
 
+def is_booking() -> Column:
+    """Tell whether a slot of any of the seven feeds is one that becomes an appointment."""
+    return is_standard_booking() | is_rehab_booking()
+
+
 def match_surnames(slots: DataFrame, directory: DataFrame) -> DataFrame:
     """Replace a slot's `surname` by the `user_id` of everyone in `directory` who has it.
 
@@ -65,7 +70,7 @@ def file_appointments(file_slots: DataFrame, directory: DataFrame) -> DataFrame:
 
     Those of the standard feeds keep their other fields, as `extras` and as the map `extra_columns`.
     """
-    booked = file_slots.where(is_standard_booking() | is_rehab_booking())
+    booked = file_slots.where(is_booking())
     is_standard = F.col("feed") != REHAB.name
     kept = {name: F.when(is_standard, F.col(name)) for name in ("extras", "extra_fields")}
     distinct = (

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import extract_numeric
-from pulsefold.operators.groups import Groups, overall
+from pulsefold.operators.groups import Groups, nearest, overall
 from pulsefold.plans.labs.values import unpivot_tests
 from pulsefold.sources.tables import PANEL_TESTS
 
 # Panels with the same lab number and time of receipt are reports on the same sample.
 SAMPLE = ["reg_no", "date_time_received"]
 
+_REPORT_ORDER = ["reported_at", "panel_id"]
+
 
 def has_sample() -> Column:
     """Tell whether a panel says which sample it reports on."""
@@ -24,7 +26,7 @@ def merged_results(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> Dat
 
     A test that a later report leaves blank keeps its earlier result.
     """
-    reports = panels.where(has_sample()).select(*SAMPLE, "reported_at", "panel_id", *tests)
+    reports = panels.where(has_sample()).select(*SAMPLE, *_REPORT_ORDER, *tests)
     counted = Groups.measure(reports, SAMPLE).attach(reports, sent=overall(F.sum, F.lit(1)))
     results = unpivot_tests(counted, tests, "result").dropna(subset=["result"])
 
@@ -36,9 +38,9 @@ def merged_results(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> Dat
         results.where(F.col("sent") > 1)
         .groupBy(*SAMPLE, "test")
         .agg(
-            F.max_by("result", _report_order()).alias("result"),
-            F.max_by("panel_id", _report_order()).alias("panel_id"),
-            F.min_by("result", _report_order()).alias("first_result"),
+            F.max_by("result", F.struct(*_REPORT_ORDER)).alias("result"),
+            F.max_by("panel_id", F.struct(*_REPORT_ORDER)).alias("panel_id"),
+            F.min_by("result", F.struct(*_REPORT_ORDER)).alias("first_result"),
             F.count("*").alias("reports"),
             (F.min("result") != F.max("result")).alias("amended"),
         )
@@ -55,23 +57,22 @@ def merged_results(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> Dat
     )
 
 
-def current_samples(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFrame:
-    """Return one row per sample, with the number in each test's last result.
+def current_samples(
+    panels: DataFrame, tests: Sequence[str] = PANEL_TESTS, patients: Groups | None = None
+) -> DataFrame:
+    """Return one row per sample, with each test's last result.
 
     Reports are combined while still wide, so one row per sample is shuffled, not one per test.
+    With `patients`, the groups by lab number, that shuffle also serves later work per patient.
     """
-
-    def current(test: str) -> Column:
-        last = F.max_by(test, F.when(F.col(test).isNotNull(), _report_order()))
-        return extract_numeric(last).alias(test)
-
-    return panels.where(has_sample()).groupBy(*SAMPLE).agg(*map(current, tests))
-
-
-def numeric_results(samples: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFrame:
-    """Turn `current_samples` into one row per test that has a `result_numeric`."""
-    return unpivot_tests(samples, tests, "result_numeric").dropna(subset=["result_numeric"])
-
-
-def _report_order() -> Column:
-    return F.struct("reported_at", "panel_id")
+    reports = panels.where(has_sample()).select(*SAMPLE, *_REPORT_ORDER, *tests)
+    if patients:
+        reports, samples = patients.colocate(reports), patients.by("date_time_received")
+    else:
+        samples = Groups.measure(reports, SAMPLE)
+    latest = {f"last_{name}": overall(nearest, name) for name in ("panel_id", *tests)}
+    return (
+        samples.attach(reports, _REPORT_ORDER, **latest)
+        .where(F.col("panel_id") == F.col("last_panel_id"))
+        .select(*SAMPLE, *[F.col(f"last_{test}").alias(test) for test in tests])
+    )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pulsefold.operators.groups import Groups, Sizes
 from pulsefold.operators.ordered import with_quantiles
-from pulsefold.plans.labs.amendments import current_samples, numeric_results
+from pulsefold.plans.labs.amendments import current_samples
 from pulsefold.plans.labs.patients import roster_sexes
+from pulsefold.plans.labs.values import numeric_results
 from pulsefold.workspace import materialize
 
 OUTLIER_SDS = 3

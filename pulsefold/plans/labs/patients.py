@@ -36,16 +36,20 @@ def roster_people(
     roster: DataFrame, people: DataFrame, window: tuple[dt.date, dt.date] = LAB_WINDOW
 ) -> DataFrame:
     """Give each roster entry the `user_id` and birth date of everyone who has its surname."""
-    entries = roster.select(
-        F.col("lab_id").alias("reg_no"),
-        "first_name",
-        "last_name",
-        recode_sex("sex").alias("sex"),
-        name_key("store_surname").alias("surname_key"),
-        full_name_key("first_name", "store_surname").alias("full_name_key"),
-    )
     known = people_by_surname(people, window)
-    return registered(entries).distinct().join(known, "surname_key", "left").drop("surname_key")
+    return _entries(roster).join(known, "surname_key", "left").drop("surname_key")
+
+
+def roster_users(roster: DataFrame, people: DataFrame) -> DataFrame:
+    """Return the distinct `reg_no`, `sex` and `user_id` of the `roster_people`."""
+    return roster_people(roster, people).select("reg_no", "sex", "user_id").distinct()
+
+
+def roster_cycles(roster: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Return the distinct `reg_no`, `sex` and `cycle_start` that the survey answers give."""
+    answers = _answers(surveys).dropna(subset=["cycle_start"]).drop("contraception").distinct()
+    answered = _entries(roster).join(answers, "full_name_key")
+    return answered.select("reg_no", "sex", "cycle_start").distinct()
 
 
 def lab_patients(
@@ -55,11 +59,7 @@ def lab_patients(
     window: tuple[dt.date, dt.date] = LAB_WINDOW,
 ) -> DataFrame:
     """Return the distinct patients of each `reg_no`: one per matching person and survey answer."""
-    answers = surveys.select(
-        name_key("about").alias("full_name_key"),
-        "contraception",
-        parse_dmy("cycle_start", "-").alias("cycle_start"),
-    ).distinct()
+    answers = _answers(surveys).distinct()
     answered = roster_people(roster, people, window).join(answers, "full_name_key", "left")
     return answered.select("reg_no", *PATIENT).distinct()
 
@@ -95,3 +95,23 @@ def panel_people(panels: DataFrame, patients: DataFrame) -> DataFrame:
         "cycle_start",
         "day_of_cycle",
     )
+
+
+def _entries(roster: DataFrame) -> DataFrame:
+    entries = roster.select(
+        F.col("lab_id").alias("reg_no"),
+        "first_name",
+        "last_name",
+        recode_sex("sex").alias("sex"),
+        name_key("store_surname").alias("surname_key"),
+        full_name_key("first_name", "store_surname").alias("full_name_key"),
+    )
+    return registered(entries).distinct()
+
+
+def _answers(surveys: DataFrame) -> DataFrame:
+    return surveys.select(
+        name_key("about").alias("full_name_key"),
+        "contraception",
+        parse_dmy("cycle_start", "-").alias("cycle_start"),
+    )

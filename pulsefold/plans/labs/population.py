@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import format_month, utc_day
-from pulsefold.functions.numbers import extract_numeric
-from pulsefold.operators.tuning import computed_once, spread
+from pulsefold.operators.tuning import spread
 from pulsefold.plans.labs.amendments import has_sample
 from pulsefold.plans.labs.patients import roster_sexes
 from pulsefold.plans.labs.ranges import UNKNOWN_SEX
-from pulsefold.plans.labs.values import registered, unpivot_tests
+from pulsefold.plans.labs.values import numeric_results, registered
 from pulsefold.plans.labs.verdicts import as_sexes, measured_results, with_verdict
 from pulsefold.sources.tables import PANEL_TESTS
 
@@ -57,12 +56,11 @@ def abnormal_rates(panels: DataFrame, roster: DataFrame, ranges: DataFrame) -> D
 def monthly_percentiles(panels: DataFrame) -> DataFrame:
     """Estimate each test's 5th, 50th and 95th percentile, per month and over all months."""
     dated = spread(panels).where(has_sample()).select(_test_month().alias("month"), *PANEL_TESTS)
-    results = unpivot_tests(dated, PANEL_TESTS, "result")
-    numbers = computed_once(results, result_numeric=extract_numeric("result")).dropna()
     fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("result_numeric", list(fractions.values()), _QUANTILE_ACCURACY)
     return (
-        numbers.withColumn("test_month", F.explode(F.array("month", F.lit(ALL))))
+        numeric_results(dated)
+        .withColumn("test_month", F.explode(F.array("month", F.lit(ALL))))
         .groupBy("test", "test_month")
         .agg(
             F.count("*").alias("value_count"),

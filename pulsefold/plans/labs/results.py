@@ -2,20 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.operators.tuning import broadcast_if_tiny, spread, spread_by_range
 from pulsefold.plans.labs.patients import dated_panels, with_patients
-from pulsefold.plans.labs.ranges import (
-    LIMITS,
-    PHASE_LIMITS,
-    PHASE_SUFFIXES,
-    UNKNOWN_SEX,
-    limits_by_sex,
-    range_label,
-)
+from pulsefold.plans.labs.ranges import LIMITS, UNKNOWN_SEX, limits_by_sex, range_label
 from pulsefold.plans.labs.values import unpivot_tests, with_values
 from pulsefold.sources.tables import PANEL_TESTS
 
@@ -24,9 +17,6 @@ LOW, HIGH, PHASE_SPECIFIC = "Low", "High", "phase-specific"
 # Tests that are reported but never flagged.
 UNFLAGGED_TESTS = ("adjusted_calcium",)
 
-# The last day of the cycle, counted from 0, that belongs to each phase.
-PHASE_LAST_DAYS = {"follicular": 11, "mid-cycle": 15, "luteal": 34}
-
 # The published columns, after those that identify the panel.
 RESULT_COLUMNS = [
     "first_name",
@@ -116,42 +106,3 @@ def detailed_results(
 def as_published(detailed: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> DataFrame:
     """Keep the columns of judged results that are published."""
     return detailed.select(*panel_key, *RESULT_COLUMNS)
-
-
-def phase_flags(detailed: DataFrame) -> DataFrame:
-    """Judge `phase-specific` hormone results by the phase of the most recently reported cycle."""
-    day, value = F.col("day_of_cycle"), F.col("result_numeric")
-    candidates = detailed.where(
-        (F.col("abnormal") == PHASE_SPECIFIC)
-        & F.coalesce(*PHASE_LIMITS).isNotNull()
-        & value.isNotNull()
-        & day.between(0, max(PHASE_LAST_DAYS.values()))
-    )
-    # One row per range of a result, however many people and survey answers it has.
-    per_range = candidates.groupBy("panel_id", "test", "result_numeric", *PHASE_LIMITS).agg(
-        F.min(day).alias("day_of_cycle")
-    )
-    soonest = F.min(day).over(Window.partitionBy("panel_id", "test"))
-    latest_cycle = per_range.withColumn("soonest", soonest).where(day == F.col("soonest"))
-
-    def phase_if_within(phase: str, last_day: int) -> Column:
-        limits = [
-            F.col(f"{side}{PHASE_SUFFIXES[phase]}").alias(f"phase_{side}")
-            for side in ("low", "high")
-        ]
-        return F.when(day <= last_day, F.struct(F.lit(phase).alias("phase"), *limits))
-
-    current = F.coalesce(*[phase_if_within(*entry) for entry in PHASE_LAST_DAYS.items()])
-    low, high = F.col("phase_low"), F.col("phase_high")
-    flag = (
-        F.when(low.isNull() & high.isNull(), "no_range")
-        .when(value <= low, LOW)
-        .when(value >= high, HIGH)
-        .otherwise("Normal")
-    )
-    return (
-        latest_cycle.withColumn("current", current)
-        .select("panel_id", "test", "result_numeric", "day_of_cycle", "current.*")
-        .withColumn("flag", flag)
-        .distinct()
-    )

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import utc_day
+from pulsefold.functions.numbers import extract_numeric
 from pulsefold.operators.groups import Groups, earlier, nearest, overall
-from pulsefold.plans.labs.amendments import current_samples, numeric_results
+from pulsefold.plans.labs.amendments import current_samples
 from pulsefold.plans.labs.results import HIGH, LOW
-from pulsefold.plans.labs.values import TEST_ALIASES, registered
+from pulsefold.plans.labs.values import TEST_ALIASES, numeric_results, registered
 from pulsefold.plans.labs.verdicts import with_sexes, with_verdict
 from pulsefold.sources.tables import PANEL_TESTS
 
@@ -26,7 +27,7 @@ def change_since_last(panels: DataFrame) -> DataFrame:
     """Compare each result with the patient's previous one and with the mean of all earlier ones."""
     patients = by_patient(panels)
     history = patients.by("test").attach(
-        numeric_results(current_samples(patients.colocate(panels))),
+        numeric_results(current_samples(panels, patients=patients)),
         ["date_time_received"],
         earlier_count=earlier(F.sum, F.lit(1)),
         earlier_total=earlier(F.sum, "result_numeric"),
@@ -53,7 +54,7 @@ def persistent_flags(panels: DataFrame, roster: DataFrame, ranges: DataFrame) ->
     A run is `ongoing` if it includes the patient's latest result for the test.
     """
     patients = by_patient(panels)
-    samples = current_samples(patients.colocate(panels))
+    samples = current_samples(panels, patients=patients)
     judged = with_verdict(numeric_results(with_sexes(samples, roster)), ranges)
     state = F.when(F.col("is_low"), LOW).when(F.col("is_high"), HIGH)
     states = judged.select(
@@ -105,7 +106,8 @@ def energy_panel(panels: DataFrame) -> DataFrame:
     }
     latest_times = [F.max(time) for time in measured_at.values()]
     latest = (
-        current_samples(panels, ENERGY_MARKERS)
+        current_samples(panels, ENERGY_MARKERS, by_patient(panels, ENERGY_MARKERS))
+        .withColumns({marker: extract_numeric(marker) for marker in ENERGY_MARKERS})
         .groupBy("reg_no")
         .agg(
             *[F.max_by(m, time).alias(TEST_ALIASES.get(m, m)) for m, time in measured_at.items()],

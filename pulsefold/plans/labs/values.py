@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.functions.numbers import censored_decimal, censored_text, extract_numeric
 from pulsefold.functions.text import lookup
-from pulsefold.operators.tuning import spread
+from pulsefold.operators.tuning import computed_once, spread
 from pulsefold.sources.tables import PANEL_TESTS
 
 # Tests that the lab and the range sheet call by different names.
@@ -42,6 +42,13 @@ def unpivot_tests(wide: DataFrame, tests: Sequence[str], value: str) -> DataFram
     )
 
 
+def numeric_results(wide: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> DataFrame:
+    """Replace the `tests` columns by one row per test that has a `result_numeric`."""
+    results = unpivot_tests(wide, tests, "result")
+    numbered = computed_once(results, result_numeric=extract_numeric("result"))
+    return numbered.drop("result").dropna(subset=["result_numeric"])
+
+
 def with_values(results: DataFrame) -> DataFrame:
     """Read each `result` three ways.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.numbers import extract_numeric
 from pulsefold.functions.text import lookup
 from pulsefold.operators.tuning import broadcast_if_tiny, spread
-from pulsefold.plans.labs.patients import roster_sexes
+from pulsefold.plans.labs.patients import dated_panels, roster_sexes, roster_users
 from pulsefold.plans.labs.ranges import UNKNOWN_SEX, range_limits
 from pulsefold.plans.labs.results import UNFLAGGED_TESTS
 from pulsefold.plans.labs.values import registered, unpivot_tests
@@ -32,7 +32,6 @@ def as_sexes(sex: str) -> Column:
 def with_sexes(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Add `sexes`: the set that the roster gives for the row's `reg_no`, or null if none."""
     by_number = roster_sexes(roster).groupBy("reg_no").agg(F.bit_or(as_sexes("sex")).alias("sexes"))
-    # Adaptive execution splits a hot lab number only if this side is not itself an aggregation.
     return rows.join(materialize(by_number), "reg_no", "left")
 
 
@@ -71,6 +70,31 @@ def dropped_results(panels: DataFrame, roster: DataFrame, ranges: DataFrame) ->
     return lost.select("panel_id", "test", "reg_no", "result", reason.alias("reason"))
 
 
+def days_tested(
+    panels: DataFrame, roster: DataFrame, people: DataFrame, ranges: DataFrame
+) -> DataFrame:
+    """List each person's `test_day`s that have a published row, counting the `abnormal_tests`.
+
+    Results are reduced to one row per lab number and day before they meet the people who hold it.
+    """
+    samples = dated_panels(spread(panels)).dropna(subset=["test_day"])
+    sexes = roster_sexes(roster).withColumn("sexes", as_sexes("sex"))
+    results = unpivot_tests(samples.join(sexes, "reg_no"), PANEL_TESTS, "result")
+    judged = with_verdict(results.withColumn("result_numeric", extract_numeric("result")), ranges)
+    test_bit = F.when(F.col("is_low") | F.col("is_high"), F.expr("shiftleft(1L, test_seq)"))
+    days = judged.groupBy("reg_no", "sexes", "test_day").agg(
+        F.bool_or("is_published").alias("is_published"),
+        F.bit_or(test_bit.otherwise(0)).alias("abnormal"),
+    )
+    holders = roster_users(roster, people).dropna(subset=["user_id"])
+    return (
+        days.where("is_published")
+        .join(holders.withColumn("sexes", as_sexes("sex")), ["reg_no", "sexes"])
+        .groupBy("user_id", "test_day")
+        .agg(F.bit_count(F.bit_or("abnormal")).cast("bigint").alias("abnormal_tests"))
+    )
+
+
 def _thresholds(ranges: DataFrame) -> DataFrame:
     """Find, per test and set of sexes, the values at which some range flags a result."""
     every_set = F.explode(F.sequence(F.lit(1), F.lit(sum(_SEX_BITS.values()))))

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from pulsefold.functions.dates import parse_dmy, utc_day
 from pulsefold.operators.groups import Groups
 from pulsefold.operators.ordered import asof_join
-from pulsefold.plans.labs.results import is_out_of_range
 
 FOLLOW_UP_DAYS = 28
 
 
-def doctor_followup(detailed_results: DataFrame, calendar: DataFrame) -> DataFrame:
+def doctor_followup(days_tested: DataFrame, calendar: DataFrame) -> DataFrame:
     """Check whether each day with a low or high result led to a doctor's visit in four weeks."""
-    abnormal_days = _test_days(detailed_results.where(is_out_of_range()))
+    abnormal_days = days_tested.where(F.col("abnormal_tests") > 0)
     visits = (
         calendar.where((F.col("feed") == "doctor") & F.col("user_id").isNotNull())
         .groupBy("user_id", utc_day("starts_at").alias("visit_day"))
@@ -44,7 +43,7 @@ def athlete_profile(
     people: DataFrame,
     weights: DataFrame,
     daily_summary: DataFrame,
-    detailed_results: DataFrame,
+    days_tested: DataFrame,
     calendar: DataFrame,
 ) -> DataFrame:
     """Give each person one row. Every source is reduced to one row per person before the joins."""
@@ -58,13 +57,9 @@ def athlete_profile(
             F.max("avg_power_w").alias("best_avg_power"),
         )
     )
-    bloods = (
-        _test_days(detailed_results)
-        .groupBy("user_id")
-        .agg(
-            F.max("test_day").alias("last_test_day"),
-            F.max_by("abnormal_tests", "test_day").alias("abnormal_tests"),
-        )
+    bloods = days_tested.groupBy("user_id").agg(
+        F.max("test_day").alias("last_test_day"),
+        F.max_by("abnormal_tests", "test_day").alias("abnormal_tests"),
     )
     visits = calendar.groupBy("user_id").agg(
         F.count("*").alias("appointments"), F.max("starts_at").alias("last_appointment")
@@ -73,13 +68,3 @@ def athlete_profile(
     for source in (weights.select("user_id", "weight"), riding, bloods, visits):
         profile = profile.join(source, "user_id", "left")
     return profile.fillna(0, ["ride_days", "abnormal_tests", "appointments"])
-
-
-def _test_days(results: DataFrame) -> DataFrame:
-    """Count the distinct low or high tests of each person and test day."""
-    abnormal_test = F.when(is_out_of_range(), F.col("test"))
-    return (
-        results.dropna(subset=["user_id", "test_day"])
-        .groupBy("user_id", "test_day")
-        .agg(F.count_distinct(abnormal_test).alias("abnormal_tests"))
-    )

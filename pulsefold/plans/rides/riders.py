@@ -108,31 +108,32 @@ def heart_rate_zones(points: DataFrame, weights: DataFrame) -> DataFrame:
     A point lasts until the next one, unless that is a recording gap away.
     """
     latest_first = [-F.unix_micros("point_time"), F.bitwise_not("point_seq")]
+    beats = timed_points(points).select(*POINT, "point_time", "heart_rate")
     stepped = Groups.measure(points, RIDE).attach(
-        timed_points(points).select(*POINT, "point_time", "heart_rate"),
-        latest_first,
-        next_time=earlier(nearest, "point_time"),
+        beats, latest_first, next_time=earlier(nearest, "point_time")
     )
     step = micros_between("point_time", "next_time")
     duration = F.when(step <= MAX_STEP_SECS * MICROS, step).otherwise(0)
-    # One row per week and distinct heart rate: a few hundred a week, however much a person rides.
+    has_pulse = F.col("heart_rate") > 0
     tallies = (
-        stepped.where(F.col("heart_rate") > 0)
-        .groupBy(
-            rider_key().alias("about"),
-            week_start(utc_day("point_time")).alias("week_start"),
-            "heart_rate",
-        )
+        stepped.where(has_pulse)
+        .groupBy(*RIDE, utc_day("point_time").alias("day"), "heart_rate")
         .agg(F.count("*").alias("points"), F.sum(duration).alias("micros"))
-        .withColumn("peak_hr", F.max("heart_rate").over(Window.partitionBy("about")))
+        .withColumn("about", rider_key())
+    )
+    peaks = (
+        beats.where(has_pulse)
+        .groupBy("file_name")
+        .agg(F.max("heart_rate").alias("peak_hr"))
+        .groupBy(rider_key().alias("about"))
+        .agg(F.max("peak_hr").alias("peak_hr"))
     )
     reached = [F.col("heart_rate") * 100 >= F.col("peak_hr") * pct for pct in ZONE_FLOORS_PCT]
     zone = 1 + sum(floor.cast("int") for floor in reached)
-    zones = tallies.groupBy("about", "week_start", zone.alias("hr_zone"), "peak_hr").agg(
-        F.sum("points").alias("points"), (F.sum("micros") / MICROS).alias("zone_secs")
-    )
-    return match_people(zones, weights).select(
-        "user_id", "week_start", "hr_zone", "peak_hr", "points", "zone_secs"
+    return (
+        tallies.join(materialize(match_people(peaks, weights)), "about")
+        .groupBy("user_id", week_start("day").alias("week_start"), zone.alias("hr_zone"), "peak_hr")
+        .agg(F.sum("points").alias("points"), (F.sum("micros") / MICROS).alias("zone_secs"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pulsefold.plans.appointments.calendar import appointment_calendar
 from pulsefold.plans.labs.patients import lab_patients
 from pulsefold.plans.labs.results import detailed_results
+from pulsefold.plans.labs.verdicts import days_tested
 from pulsefold.plans.people import bookable_people
 from pulsefold.plans.weights import latest_weights
 from pulsefold.sources.tables import Tables
@@ -39,3 +40,10 @@ class Inputs(Tables):
     def detailed_results(self) -> DataFrame:
         """Every blood result with its patient, limits and flag."""
         return detailed_results(self["lab_panels"], self.patients, self["lab_ranges"])
+
+    @cached_property
+    def days_tested(self) -> DataFrame:
+        """Each person's days with blood results, and how many tests were low or high."""
+        return days_tested(
+            self["lab_panels"], self["lab_roster"], self["people"], self["lab_ranges"]
+        )

@@ -13,6 +13,7 @@ from pulsefold.models import blood
 from pulsefold.plans.labs import (
     intervals,
     patients,
+    phases,
     population,
     ranges,
     reports,
@@ -87,7 +88,9 @@ def lab_dropped_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_phase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge hormone results against the limits of the cycle phase that the patient was in."""
-    return results.phase_flags(Inputs(spark, data_dir).detailed_results)
+    inputs = Inputs(spark, data_dir)
+    cycles = patients.roster_cycles(inputs["lab_roster"], inputs["cycle_surveys"])
+    return phases.phase_flags(inputs["lab_panels"], cycles, inputs["lab_ranges"])
 
 
 def lab_amendments_merge(

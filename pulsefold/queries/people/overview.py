@@ -12,14 +12,14 @@ def athlete_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     riding = trial_daily_summary(inputs["trackpoints"], inputs.weights)
     return overview.athlete_profile(
-        inputs["people"], inputs.weights, riding, inputs.detailed_results, inputs.calendar
+        inputs["people"], inputs.weights, riding, inputs.days_tested, inputs.calendar
     )
 
 
 def lab_doctor_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether people with a low or high blood result saw a doctor within four weeks."""
     inputs = Inputs(spark, data_dir)
-    return overview.doctor_followup(inputs.detailed_results, inputs.calendar)
+    return overview.doctor_followup(inputs.days_tested, inputs.calendar)
 
 
 def name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

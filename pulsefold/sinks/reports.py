@@ -37,9 +37,9 @@ def write_report(
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back the CSV files that this module wrote at or below `path`."""
+    """Read back what `write_report` wrote at `path`."""
     reader = spark.read.options(**_CSV_OPTIONS)
-    return reader.csv(path, schema, header=True, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(path, schema, header=True, multiLine=True)
 
 
 def write_csv_per_file(rows: DataFrame, files: DataFrame, key: str, order: str, folder: str) -> int:

@@ -73,12 +73,6 @@ def file_id(label: str = "file_id") -> Column:
     return F.coalesce(_label(label), F.xxhash64("relative_path"))
 
 
-def scanned_path(spark: SparkSession, folder: str) -> Column:
-    """Return the `relative_path` of a row that one of Spark's own readers found below `folder`."""
-    path = F.regexp_replace(_percent_decode(F.col("_metadata.file_path")), "^file:///", "file:/")
-    return F.substr(path, F.lit(len(filesystem.qualify(spark, folder)) + 2))
-
-
 def _load(spark: SparkSession, reader, folder: str) -> DataFrame:
     root = filesystem.qualify(spark, folder)
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)

@@ -14,7 +14,7 @@ from pulsefold.functions.dates import parse_dmy
 from pulsefold.operators.joins import lookup_join
 from pulsefold.plans.appointments.resolve import is_standard_booking, match_surnames
 from pulsefold.plans.labs.amendments import SAMPLE
-from pulsefold.plans.labs.patients import roster_people
+from pulsefold.plans.labs.patients import roster_users
 from pulsefold.plans.labs.ranges import limits_by_sex
 from pulsefold.plans.labs.results import is_out_of_range, judge_results
 from pulsefold.plans.labs.values import registered, unpivot_tests
@@ -66,13 +66,11 @@ class AppointmentCounts:
 
     def follow(self, slots: DataFrame, people: DataFrame) -> DataStreamWriter:
         """Keep the counts current from a stream of slots. A slot that is sent again counts once."""
-        dated = slots.where(is_standard_booking()).withColumn(
-            "booking_day", parse_dmy("start_date")
-        )
+        directory = materialize(bookable_people(people))
+        booked = slots.where(is_standard_booking())
+        dated = booked.withColumn("booking_day", parse_dmy("start_date"))
         first_sightings = (
-            match_surnames(
-                dated.dropna(subset=["booking_day"]), materialize(bookable_people(people))
-            )
+            match_surnames(dated.dropna(subset=["booking_day"]), directory)
             .select(*self._table.keys, "practitioner", "user_id", "start_time", "end_time")
             .dropDuplicates()
         )
@@ -100,8 +98,8 @@ class LabAlerts:
         self, panels: DataFrame, roster: DataFrame, people: DataFrame, ranges: DataFrame
     ) -> DataStreamWriter:
         """Raise alerts from streaming panels. A resent report raises none; an amended one may."""
-        patients = roster_people(roster, people).select("reg_no", "sex", "user_id").distinct()
-        samples = lookup_join(registered(panels), materialize(patients), "reg_no", ["panel_id"])
+        patients = materialize(roster_users(roster, people))
+        samples = lookup_join(registered(panels), patients, "reg_no", ["panel_id"])
         alerts = (
             judge_results(unpivot_tests(samples, PANEL_TESTS, "result"), limits_by_sex(ranges))
             .where(is_out_of_range())

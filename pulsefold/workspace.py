@@ -57,7 +57,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage, and unlike a cache it outlives executors. Later steps also get column
-    pruning and the table's real size for choosing a join strategy.
+    pruning and the table's real size. And adaptive execution can split a hot key in a join with
+    it, which it cannot in a join with an aggregation on that key.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")

@@ -71,7 +71,9 @@ def test_rides_are_published_once_and_archived(upload_rides, store, tmp_path):
     ]
     assert "Average Power (W)" in store.read("MAS").columns
     assert rows(store.read("quarantine/ride files"), "file_name") == [("cut.tcx",)]
-    assert rows(store.read("audit/Time Trial Raw dates"), "file_name", "point_seq") == [(BEN, 60)]
+    assert rows(
+        store.read("audit/Time Trial Raw dates"), "file_name", "first_point_seq"
+    ) == [(BEN, 60)]
     assert files_in(tmp_path / "inbox") == []
     assert files_in(tmp_path / "archive" / run_id) == sorted(files)
 
@@ -161,7 +163,8 @@ def test_a_week_goes_to_the_forms_of_its_feeds(upload_feeds, store):
         "doctor_appts_2023-10-09.csv": "user_id,start_date\n",
         "doctor_appts_2023-10-16.csv": "user_id,Doctor,start_date\nVale,Max,16/10/2023\n",
     }
-    counts = upload_feeds(files, week=day("2023-10-09"))
+    counts, quarantined = upload_feeds(files, week=day("2023-10-09"))
+    assert quarantined == 1
     assert counts == {"Pilates & Gyrotonic Appointment": 1, "Coaching Appointment": 2}
     pilates = store.read("Pilates & Gyrotonic Appointment").first()
     assert (pilates["Pilates/Gyrotonic"], pilates.extra_columns) == ("Kim", {"Room": "2"})
@@ -178,7 +181,7 @@ def test_a_reissue_without_rows_empties_only_its_own_week(upload_feeds, store):
     }
     upload_feeds(first_issues, all_weeks=True)
     upload_feeds({"file_id=3/doctor_appts_2023-10-09.csv": header}, week=day("2023-10-09"))
-    assert upload_feeds({}, week=day("2023-10-23")) == {}
+    assert upload_feeds({}, week=day("2023-10-23")) == ({}, 0)
     assert rows(published_appointments(store), "week_start", "user_id") == [(day("2023-10-16"), 2)]
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pulsefold.plans.labs import ranges, reports, results, trends, verdicts
 from pulsefold.plans.labs.amendments import merged_results
 from pulsefold.plans.labs.intervals import reference_intervals
-from pulsefold.plans.labs.patients import lab_patients
+from pulsefold.plans.labs.patients import lab_patients, roster_cycles
+from pulsefold.plans.labs.phases import phase_flags
 from pulsefold.plans.labs.values import column_range
 from pulsefold.queries.labs.results import workbook_cells
 from pulsefold.queries.labs.steps import canonical_test, clean_names
@@ -36,8 +37,8 @@ PANELS = [
 ]
 
 
-def judge(spark, panels=PANELS, roster=ROSTER, sheet=RANGES, surveys=SURVEYS):
-    lookups = {"lab_roster": roster, "people": PEOPLE, "cycle_surveys": surveys}
+def judge(spark, panels=PANELS, roster=ROSTER, sheet=RANGES):
+    lookups = {"lab_roster": roster, "people": PEOPLE, "cycle_surveys": SURVEYS}
     patients = lab_patients(*[table(spark, name, records) for name, records in lookups.items()])
     wide, limits = table(spark, "lab_panels", panels), table(spark, "lab_ranges", sheet)
     return results.detailed_results(wide, patients, limits, TESTS)
@@ -138,9 +139,13 @@ def test_verdicts_sum_up_the_published_rows_whatever_the_sheet(spark):
 
 def test_the_most_recent_cycle_decides_the_phase(spark):
     answers = [("Ada Vale", "No", start) for start in ("21-09-2023", "01-09-2023", "05-10-2023")]
-    assert rows(results.phase_flags(judge(spark, surveys=answers))) == [
-        (1, "lh", 5.678, 13, "mid-cycle", 14, 95.6, "Low")
-    ]
+    cycles = roster_cycles(
+        table(spark, "lab_roster", ROSTER), table(spark, "cycle_surveys", answers)
+    )
+    flags = phase_flags(
+        table(spark, "lab_panels", PANELS), cycles, table(spark, "lab_ranges", RANGES)
+    )
+    assert rows(flags) == [(1, "lh", 5.678, 13, "mid-cycle", 14, 95.6, "Low")]
 
 
 def test_an_amendment_replaces_only_the_tests_that_it_holds(spark):

@@ -20,7 +20,7 @@ def as_if_large(configure, monkeypatch):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
     )
-    monkeypatch.setattr(tuning, "_MIN_SPLIT_BYTES", 0)
+    monkeypatch.setattr(tuning, "_SMALL_BYTES_PER_CORE", 0)
 
 
 def plan_of(result) -> str:
