@@ -92,23 +92,13 @@ def upload_lab_results(
     surveys = read_lookup(spark, inputs.surveys, SCHEMAS["cycle_surveys"], SURVEY_HEADERS)
     patients = lab_patients(roster, people, surveys)
 
-    rows = ingest_workbooks(
-        folders.lab_workbooks(folders.read_folder(spark, inputs.results)), store, run_id
-    )
+    workbooks = folders.lab_workbooks(folders.read_folder(spark, inputs.results))
+    rows = ingest_workbooks(workbooks, store, run_id)
     layouts = workbook_layouts(rows, first_test, last_test, aliases)
     panels = workbook_panels(rows, layouts)
     if strict_names:
         require_unambiguous(panels, patients, "reg_no")
-
-    names = rows.where("row_seq = 0").select("workbook_id", "file_name")
-    incomplete = names.join(layouts.select("workbook_id", PROBLEM).dropna(), "workbook_id")
-    dates = panels.select(*WORKBOOK_PANEL, format_dmy("test_day").alias(RESULTS.date))
-    together(
-        spark,
-        lambda: store.quarantine("incomplete workbooks", incomplete, run_id),
-        lambda: store.audit("range conflicts", range_conflicts(ranges), run_id),
-        lambda: store.audit_dates(RESULTS, dates, run_id),
-    )
+    _report_problems(store, run_id, rows, layouts, ranges)
 
     judged = judge_results(workbook_results(panels, patients), limits_by_sex(ranges), unflagged)
     published = store.publish(RESULTS, as_published(judged, WORKBOOK_PANEL), run_id, entered_by)
@@ -126,3 +116,19 @@ def write_lab_reports(results: DataFrame, panel_key: Sequence[str], folder: str)
 
     builders = (full_report, flags_report, low_high_report)
     return together(results.sparkSession, *[partial(write, build) for build in builders])
+
+
+def _report_problems(
+    store: FormStore, run_id: str, rows: DataFrame, layouts: DataFrame, ranges: DataFrame
+) -> None:
+    """Quarantine the workbooks that lack a column, and record bad dates and conflicting ranges."""
+    names = rows.where("row_seq = 0").select("workbook_id", "file_name")
+    incomplete = names.join(layouts.select("workbook_id", PROBLEM).dropna(), "workbook_id")
+    test_date = format_dmy("test_day").alias(RESULTS.date)
+    dates = workbook_panels(rows, layouts).select(*WORKBOOK_PANEL, test_date)
+    together(
+        store.spark,
+        lambda: store.quarantine("incomplete workbooks", incomplete, run_id),
+        lambda: store.audit("range conflicts", range_conflicts(ranges), run_id),
+        lambda: store.audit_dates(RESULTS, dates, run_id),
+    )

@@ -85,6 +85,10 @@ class DailySummary(_Stored):
         """Return the summary as it is now. `from_inbox` marks the days that hold a merged ride."""
         return self._summary.read()
 
+    def is_started(self) -> bool:
+        """Tell whether there is a summary to merge into."""
+        return self._summary.exists()
+
     def start(self, points: DataFrame, weights: DataFrame) -> None:
         """Build the summary afresh from trackpoints and the latest weights."""
         self._ride_days.replace(ride_days(points).withColumn("from_inbox", F.lit(False)))

@@ -62,10 +62,7 @@ def upload_time_trials(
     filesystem.require_outside(spark, inbox, archive)
     complete = [run for run in store.runs(LEDGER) if run.startswith(_RUN_PREFIX)]
     if complete:
-        # The last run may have stopped while archiving. A newer file of the same name is not its.
-        waiting = folders.read_folder(spark, inbox).select(*_FILE)
-        left_behind = waiting.join(store.read(LEDGER, complete[-1]), _FILE, "semi")
-        move_files(left_behind, inbox, f"{archive}/{complete[-1]}")
+        finish_archiving(store, complete[-1], inbox, archive)
 
     files = folders.ride_files(folders.read_folder(spark, inbox))
     if files.isEmpty():
@@ -109,6 +106,16 @@ def archive_rides(store: FormStore, run_id: str, inbox: str, archive: str) -> in
     return move_files(store.read(LEDGER, run_id), inbox, f"{archive}/{run_id}")
 
 
+def finish_archiving(store: FormStore, run_id: str, inbox: str, archive: str) -> int:
+    """Archive what a complete run left behind if it stopped. Returns how many files moved.
+
+    A file that has since arrived under the name of one of them is not the run's, and stays.
+    """
+    waiting = folders.read_folder(store.spark, inbox).select(*_FILE)
+    left_behind = waiting.join(store.read(LEDGER, run_id), _FILE, "semi")
+    return move_files(left_behind, inbox, f"{archive}/{run_id}")
+
+
 def published_days(store: FormStore) -> DataFrame:
     """Read the published summary, with the number and smoothed peak of the samples behind it."""
     nothing = store.spark.createDataFrame([], _DAY_SCHEMA)

@@ -36,15 +36,10 @@ def panel_anomalies(panels: DataFrame) -> DataFrame:
     """
     # The logarithm of a number that is not positive is null.
     logs = {marker: F.log(extract_numeric(marker)) for marker in ANOMALY_MARKERS}
-    vectors = (
-        materialize(registered(panels).withColumns(logs).select("panel_id", "reg_no", *logs))
-        .dropna()
-    )
-    covariances = [F.array(*[F.covar_samp(a, b) for b in ANOMALY_MARKERS]) for a in ANOMALY_MARKERS]
-    means, covariance = (
-        vectors.agg(F.array(*map(F.avg, ANOMALY_MARKERS)), F.array(*covariances))
-        .first()
-    )
+    measured = registered(panels).withColumns(logs).select("panel_id", "reg_no", *logs)
+    vectors = materialize(measured).dropna()
+    covariances = [F.array(*[F.covar_samp(a, b) for b in logs]) for a in logs]
+    means, covariance = vectors.agg(F.array(*map(F.avg, logs)), F.array(*covariances)).first()
     score = _mahalanobis(means, np.array(covariance, dtype=float))
     scored = vectors.select("panel_id", "reg_no", score.alias("score"))
     return scored.withColumn("unusual", F.col("score") > UNUSUAL_SCORE)

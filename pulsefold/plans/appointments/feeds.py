@@ -48,6 +48,10 @@ FEEDS = (*STANDARD_FEEDS, REHAB)
 # A feed's files for one site and week are versions of each other.
 FEED_WEEK = ["site_id", "feed", "week_start"]
 
+SLOT_TIMES = ["start_date", "start_time", "end_date", "end_time"]
+
+_COLUMNS = ["surname", "practitioner", *SLOT_TIMES, "is_dancer"]
+
 # The header of each slot column in the standard feeds, and in the rehab feed.
 _HEADERS = {
     "surname": ("user_id", "About"),
@@ -107,13 +111,12 @@ def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
     The other non-empty fields are kept as `extra_fields`, a sorted list of header and value, and
     printed as `extras`. Any `file_columns` are repeated on each of a file's rows.
     """
-    columns = ["surname", "practitioner", *list(_HEADERS)[1:]]
     places = {
-        f"{name}_col": F.array_position("header", _header_of(name)).cast("int") for name in columns
+        f"{name}_col": F.array_position("header", _header_of(name)).cast("int") for name in _COLUMNS
     }
     of_file = [*FEED_WEEK, *file_columns]
     located = usable.withColumns(places).select("file_id", *of_file, "header", *places, "csv_text")
-    values = {name: missing_as_null(cell_at(place)) for name, place in zip(columns, places)}
+    values = {name: missing_as_null(cell_at(place)) for name, place in zip(_COLUMNS, places)}
     values["is_dancer"] = values["is_dancer"].isin(*_TRUE_SPELLINGS)
 
     def extra_field(header: Column, index: Column) -> Column:
@@ -130,7 +133,7 @@ def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
         .where(F.col("row_seq") > 0)
         .withColumns({**values, "extra_fields": extra_fields})
         .withColumn("extras", F.nullif(F.array_join(F.sort_array(printed), "|"), F.lit("")))
-        .select("file_id", "row_seq", *of_file, *columns, "extras", "extra_fields")
+        .select("file_id", "row_seq", *of_file, *_COLUMNS, "extras", "extra_fields")
     )
 
 

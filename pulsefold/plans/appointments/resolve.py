@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.text import lookup, name_key
 from pulsefold.operators.joins import lookup_join
-from pulsefold.plans.appointments.feeds import FEEDS, FEED_WEEK, PHYSIO, REHAB, STANDARD_FEEDS
-
-SLOT_TIMES = ["start_date", "start_time", "end_date", "end_time"]
+from pulsefold.plans.appointments.feeds import (
+    FEEDS,
+    FEED_WEEK,
+    PHYSIO,
+    REHAB,
+    SLOT_TIMES,
+    STANDARD_FEEDS,
+)
 
 
 def has_practitioner() -> Column:

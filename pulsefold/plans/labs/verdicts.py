@@ -109,7 +109,7 @@ def _thresholds(ranges: DataFrame) -> DataFrame:
             F.bool_or(applies).alias("has_range"),
             F.max(F.when(flags, low)).alias("low_until"),
             F.min(F.when(flags & (high > low), high)).alias("high_from"),
-            # Where the limits are the wrong way round, whatever is not low is high.
+            # Where the limits are swapped, whatever is not low is high.
             F.min(F.when(flags & (high <= low), low)).alias("high_above"),
         )
     )

@@ -1,4 +1,7 @@
 -- uses: booking_file_rows
 SELECT *
 FROM booking_file_rows
-WHERE if(feed = 'rehab-planning', practitioner = 'Rehab Planning' AND is_dancer, practitioner IS NOT NULL)
+WHERE CASE feed
+    WHEN 'rehab-planning' THEN practitioner = 'Rehab Planning' AND is_dancer
+    ELSE practitioner IS NOT NULL
+END

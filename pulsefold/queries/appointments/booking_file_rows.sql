@@ -21,7 +21,9 @@ fields AS (
             END
             WHEN name IN ('start_date', 'start_time', 'end_date', 'end_time') THEN name
         END AS role
-    FROM (SELECT * EXCLUDE (header, cells), unnest(header) AS name, unnest(cells) AS cell FROM lines)
+    FROM (
+        SELECT * EXCLUDE (header, cells), unnest(header) AS name, unnest(cells) AS cell FROM lines
+    )
     WHERE row_seq > 0
 )
 SELECT
@@ -33,6 +35,7 @@ SELECT
     max(value) FILTER (role IN ('end_date', 'dates')) AS end_date,
     max(value) FILTER (role = 'end_time') AS end_time,
     max(value) FILTER (role = 'is_dancer') IN ('TRUE', 'True', 'true', 'T') AS is_dancer,
-    string_agg(name || '=' || value, '|' ORDER BY name || '=' || value) FILTER (role IS NULL) AS extras
+    string_agg(name || '=' || value, '|' ORDER BY name || '=' || value)
+        FILTER (role IS NULL) AS extras
 FROM fields
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH minutes AS (
         unnest(range(starts_at, ends_at, INTERVAL 1 MINUTE)) AS instants(instant)
     GROUP BY ALL
 )
-SELECT site_id, feed, practitioner, week_start, sessions, booked_mins, busy_mins, peak_parallel, people_seen
+SELECT site_id, feed, practitioner, week_start, sessions, booked_mins, busy_mins, peak_parallel,
+    people_seen
 FROM (
     SELECT
         site_id, feed, practitioner, week_start,

@@ -9,7 +9,8 @@ WITH lines AS (
         FROM encoder_files
     )
 )
-SELECT file_id, row_seq, col_seq, if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) AS text
+SELECT file_id, row_seq, col_seq,
+    if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) AS text
 FROM (
     SELECT file_id, row_seq, unnest(fields) AS field, generate_subscripts(fields, 1) AS col_seq
     FROM lines

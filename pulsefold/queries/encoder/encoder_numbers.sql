@@ -2,7 +2,8 @@
 -- The sample cells as numbers, under their column's header.
 SELECT
     *,
-    if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), text::DOUBLE, NULL) AS value
+    if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), text::DOUBLE, NULL)
+        AS value
 FROM encoder_fields
 JOIN (
     SELECT *

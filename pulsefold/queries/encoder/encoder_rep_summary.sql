@@ -11,6 +11,7 @@ SELECT
     max(force_n) AS peak_force,
     avg(power_w) AS mean_power,
     max(power_w) AS peak_power,
-    first(time_in_rep ORDER BY power_w DESC, time_index) FILTER (power_w IS NOT NULL) AS peak_power_at
+    first(time_in_rep ORDER BY power_w DESC, time_index)
+        FILTER (power_w IS NOT NULL) AS peak_power_at
 FROM encoder_continuous
 GROUP BY ALL

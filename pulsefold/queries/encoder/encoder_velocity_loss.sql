@@ -10,7 +10,8 @@ SELECT
 FROM (
     SELECT
         *,
-        (SELECT max(mean_speed) FROM moving b WHERE b.file_id = a.file_id AND b.rep < a.rep) AS best_before
+        (SELECT max(mean_speed) FROM moving b WHERE b.file_id = a.file_id AND b.rep < a.rep)
+            AS best_before
     FROM moving a
 )
 GROUP BY file_id

@@ -15,7 +15,8 @@ lines AS (
         regr_intercept(mean_force, mean_speed) AS f0, regr_slope(mean_force, mean_speed) AS slope
     FROM lifts
     GROUP BY ALL
-    HAVING count(*) >= 3 AND count(DISTINCT file_id) >= 2 AND max(mean_speed) - min(mean_speed) > 0.0001
+    HAVING count(*) >= 3 AND count(DISTINCT file_id) >= 2
+        AND max(mean_speed) - min(mean_speed) > 0.0001
 )
 SELECT
     lifter,

@@ -57,6 +57,12 @@ def drop_all_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_measures(spark, data_dir).dropna(how="all", subset=encoder.MEASURES)
 
 
+def continuous_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the running index that each repetition's sample numbers become."""
+    series = encoder.continuous_series(_files(spark, data_dir))
+    return series.select("file_id", "rep", "time_in_rep", "time_index")
+
+
 def relocate_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the series with its running index in front, under the name `time`, as plots want it."""
     series = encoder.continuous_series(_files(spark, data_dir))

@@ -6,7 +6,8 @@ SELECT
     result,
     CASE
         WHEN NOT EXISTS (FROM lab_roster WHERE lab_id = reg_no) THEN 'not_on_roster'
-        WHEN NOT EXISTS (FROM lab_roster WHERE lab_id = reg_no AND sex IS NOT NULL) THEN 'sex_missing'
+        WHEN NOT EXISTS (FROM lab_roster WHERE lab_id = reg_no AND sex IS NOT NULL)
+            THEN 'sex_missing'
         ELSE 'no_range_for_sex'
     END AS reason
 FROM lab_values

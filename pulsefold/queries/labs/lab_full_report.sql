@@ -20,7 +20,8 @@ FROM (
         *,
         row_number() OVER (
             PARTITION BY
-                panel_id, first_name, last_name, sex, user_id, date_of_birth, contraception, cycle_start
+                panel_id, first_name, last_name, sex, user_id, date_of_birth, contraception,
+                cycle_start
             ORDER BY test_seq, range_scope NULLS LAST, units NULLS LAST
         ) AS line_no
     FROM lab_results

@@ -19,7 +19,8 @@ LEFT JOIN (SELECT * FROM dated_people WHERE dated BETWEEN '2010-01-01' AND '2040
 LEFT JOIN (
     SELECT
         *,
-        try_strptime(regexp_extract(cycle_start, '^\d{1,2}-\d{1,2}-\d{4}'), '%d-%m-%Y')::DATE AS began
+        try_strptime(regexp_extract(cycle_start, '^\d{1,2}-\d{1,2}-\d{4}'), '%d-%m-%Y')::DATE
+            AS began
     FROM cycle_surveys
 ) s ON lower(s.about) = lower(r.first_name || ' ' || store_surname)
 WHERE reg_no IS NOT NULL

@@ -4,7 +4,8 @@ WITH states AS (
         m.*,
         state,
         row_number() OVER (PARTITION BY reg_no, test ORDER BY date_time_received DESC) AS from_end,
-        row_number() OVER (PARTITION BY reg_no, test, state ORDER BY date_time_received DESC) AS in_state
+        row_number()
+            OVER (PARTITION BY reg_no, test, state ORDER BY date_time_received DESC) AS in_state
     FROM lab_amendments_merge m
     LEFT JOIN (
         SELECT panel_id, test, max(abnormal) AS state

@@ -4,9 +4,17 @@ SELECT DISTINCT
     test,
     result_numeric,
     day_of_cycle,
-    CASE WHEN day_of_cycle < 12 THEN 'follicular' WHEN day_of_cycle < 16 THEN 'mid-cycle' ELSE 'luteal' END AS phase,
-    CASE phase WHEN 'follicular' THEN low_follicular WHEN 'luteal' THEN low_luteal ELSE low_mid_cycle END AS phase_low,
-    CASE phase WHEN 'follicular' THEN high_follicular WHEN 'luteal' THEN high_luteal ELSE high_mid_cycle END AS phase_high,
+    CASE
+        WHEN day_of_cycle < 12 THEN 'follicular'
+        WHEN day_of_cycle < 16 THEN 'mid-cycle'
+        ELSE 'luteal'
+    END AS phase,
+    CASE phase
+        WHEN 'follicular' THEN low_follicular WHEN 'luteal' THEN low_luteal ELSE low_mid_cycle
+    END AS phase_low,
+    CASE phase
+        WHEN 'follicular' THEN high_follicular WHEN 'luteal' THEN high_luteal ELSE high_mid_cycle
+    END AS phase_high,
     CASE
         WHEN phase_low IS NULL AND phase_high IS NULL THEN 'no_range'
         WHEN result_numeric <= phase_low THEN 'Low'

@@ -10,7 +10,8 @@ WITH RECURSIVE trimmed AS (
     WHERE result_numeric IS NOT NULL
     GROUP BY test, sex
     UNION ALL
-    SELECT test, sex, total_values, rounds + 1, [x FOR x IN kept IF abs(x - mean) <= 3 * sd] AS fewer
+    SELECT test, sex, total_values, rounds + 1,
+        [x FOR x IN kept IF abs(x - mean) <= 3 * sd] AS fewer
     FROM (SELECT *, list_avg(kept) AS mean, list_stddev_samp(kept) AS sd FROM trimmed)
     WHERE rounds < 10 AND sd > 0 AND len(fewer) < len(kept)
 )

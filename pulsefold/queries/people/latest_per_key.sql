@@ -1,2 +1,3 @@
 -- uses: filter_plausible
-SELECT * FROM filter_plausible QUALIFY rank() OVER (PARTITION BY user_id ORDER BY weighed_on DESC) = 1
+SELECT *
+FROM filter_plausible QUALIFY rank() OVER (PARTITION BY user_id ORDER BY weighed_on DESC) = 1

@@ -1,6 +1,7 @@
 -- uses: bookable_people, dated_people, ride_catalog, latest_weights
 WITH used AS (
-    SELECT 'booking' AS source, lower(surname) AS name_key FROM booking_slots WHERE practitioner <> ''
+    SELECT 'booking' AS source, lower(surname) AS name_key
+    FROM booking_slots WHERE practitioner <> ''
     UNION ALL
     SELECT 'roster', lower(store_surname) FROM lab_roster
     UNION ALL

@@ -3,7 +3,8 @@ WITH rides AS (
     SELECT
         upload_id,
         file_name,
-        list((point_time, distance_meters, heart_rate, cadence, speed, watts) ORDER BY point_seq) AS content
+        list((point_time, distance_meters, heart_rate, cadence, speed, watts) ORDER BY point_seq)
+            AS content
     FROM ride_points
     GROUP BY ALL
 )

@@ -5,9 +5,11 @@ WITH documents AS (
     WHERE regexp_matches(xml_text, '</(\w+:)?TrainingCenterDatabase>\s*$')
 ),
 elements AS (
-    SELECT upload_id, file_name, unnest(found) AS element, generate_subscripts(found, 1) AS point_seq
+    SELECT upload_id, file_name, unnest(found) AS element,
+        generate_subscripts(found, 1) AS point_seq
     FROM (
-        SELECT *, regexp_extract_all(body, '(?s)<Trackpoint\s*/>|<Trackpoint\b.*?</Trackpoint>') AS found
+        SELECT *,
+            regexp_extract_all(body, '(?s)<Trackpoint\s*/>|<Trackpoint\b.*?</Trackpoint>') AS found
         FROM documents
     )
 ),
@@ -31,7 +33,8 @@ SELECT
     upload_id,
     file_name,
     point_seq,
-    try_cast(if(regexp_matches(stamp, 'T.*[Z+-]'), stamp, stamp || 'Z') AS TIMESTAMPTZ) AS point_time,
+    try_cast(if(regexp_matches(stamp, 'T.*[Z+-]'), stamp, stamp
+        || 'Z') AS TIMESTAMPTZ) AS point_time,
     numbers[1] AS distance_meters,
     numbers[2] AS heart_rate,
     numbers[3] AS cadence,

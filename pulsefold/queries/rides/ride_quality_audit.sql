@@ -2,7 +2,8 @@
 WITH steps AS (
     SELECT
         *,
-        elapsed_us - lag(elapsed_us) OVER (PARTITION BY upload_id, file_name ORDER BY elapsed_us) AS step,
+        elapsed_us - lag(elapsed_us)
+            OVER (PARTITION BY upload_id, file_name ORDER BY elapsed_us) AS step,
         elapsed_us < lag(elapsed_us IGNORE NULLS) OVER (
             PARTITION BY upload_id, file_name ORDER BY point_seq
         ) AS backwards

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pulsefold import filesystem
 from pulsefold.jobs.encoder import convert_files
-from pulsefold.jobs.time_trials import LEDGER, archive_rides, publish_rides
+from pulsefold.jobs.time_trials import LEDGER, archive_rides, finish_archiving, publish_rides
 from pulsefold.plans.rides.trials import Protocol
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources import folders
@@ -31,9 +31,11 @@ def ride_inbox(
     filesystem.require_outside(store.spark, inbox, archive)
 
     def handle(files: DataFrame, run_id: str) -> None:
-        if not store.has_run(LEDGER, run_id):
+        if store.has_run(LEDGER, run_id):
+            finish_archiving(store, run_id, inbox, archive)
+        else:
             publish_rides(files, weights, store, run_id, entered_by, protocol)
-        archive_rides(store, run_id, inbox, archive)
+            archive_rides(store, run_id, inbox, archive)
 
     arriving = folders.ride_files(folders.stream_folder(store.spark, inbox, max_files))
     return for_each_batch(arriving, handle)

@@ -3,6 +3,8 @@
 import pytest
 
 from pulsefold.cli import main
+from pulsefold.jobs.merges import LatestWeights
+from pulsefold.streaming.records import LiveWeights
 from tests.builders import (
     PEOPLE,
     WEIGH_INS,
@@ -73,3 +75,13 @@ def test_query(spark, small_data_dir, tmp_path):
         "weight",
         "weighed_on",
     ]
+
+
+def test_merge_and_stream_keep_the_same_weights(spark, tmp_path):
+    data, merged, streamed = (str(tmp_path / name) for name in ("data", "merged", "streamed"))
+    for arrivals in (WEIGH_INS[2:], WEIGH_INS[:2]):
+        table(spark, "weigh_ins", arrivals).write.parquet(f"{data}/weigh_ins.parquet", "append")
+        main(["merge", "weights", data, merged, "--run-id", "today"])
+        main(["stream", "weights", data, streamed, "--checkpoint", str(tmp_path / "checkpoint")])
+    for stored in (LatestWeights(spark, merged), LiveWeights(spark, streamed)):
+        assert rows(stored.read(), "user_id", "weight") == [(1, 50), (2, 80)]

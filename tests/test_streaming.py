@@ -71,6 +71,8 @@ def test_each_ride_file_is_published_once(spark, store, tmp_path, deliveries):
     writer = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7)
     with stop(inboxes, "publish_rides"):
         drain(writer, deliveries.checkpoint)
+    with stop(inboxes, "archive_rides"):
+        drain(writer, deliveries.checkpoint)
     assert len(files_in(inbox)) == 2
     deliveries.run(writer)
 
