@@ -69,7 +69,7 @@ def time_trials(spark: SparkSession, args: Namespace) -> None:
         "protocol": Protocol(args.test_duration, args.season, smoothing=args.smoothing),
     }
     if args.checkpoint:
-        drain(ride_inbox(store, weights, **options), args.checkpoint)
+        drain(spark, ride_inbox(store, weights, **options), args.checkpoint)
     else:
         print(upload_time_trials(store, weights, **options) or "The inbox is empty")
 
@@ -137,6 +137,6 @@ def appointments(spark: SparkSession, args: Namespace) -> None:
 def encoder(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of encoder exports into one continuous series per file."""
     if args.checkpoint:
-        drain(encoder_inbox(spark, args.source, args.target), args.checkpoint)
+        drain(spark, encoder_inbox(spark, args.source, args.target), args.checkpoint)
     else:
         convert_encoder_folder(spark, args.source, args.target).groupBy("status").count().show()

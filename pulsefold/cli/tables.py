@@ -62,6 +62,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     _TABLE,
     argument("--checkpoint", required=True, help="folder in which the stream keeps its place"),
     argument("--max-files", type=int, help="the most files in one batch"),
+    argument("--partitions", type=int, help="shuffle and state partitions, fixed by the first run"),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored table up to date with the files that have reached the tables' folders."""
@@ -86,4 +87,4 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "alerts":
             fixed = inputs["lab_roster"], inputs["people"], inputs["lab_ranges"]
             writer = LabAlerts(spark, args.table).follow(arriving("lab_panels"), *fixed)
-    drain(writer, args.checkpoint)
+    drain(spark, writer, args.checkpoint, args.partitions)

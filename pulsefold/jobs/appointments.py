@@ -91,6 +91,7 @@ def upload_appointments(
     usable = ingest_feeds(files, store, f"week-{week or 'all'}")
 
     run_id = F.concat(F.lit("week-"), F.col("week_start").cast("string"))
+    # Seven rows, each with one entry per week.
     runs_by_feed = dict(usable.groupBy("feed").agg(F.collect_set(run_id)).collect())
     if missing := [feed.name for feed in FEEDS if feed.name not in runs_by_feed]:
         _log.warning("No usable file for the feeds %s", ", ".join(missing))

@@ -1,6 +1,7 @@
 """The seven booking feeds, and how their differing files become one table of slots."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.dates import coming_monday, parse_dmy, parse_iso_date, utc_day
 from pulsefold.functions.text import lookup, missing_as_null
 from pulsefold.operators.ordered import first_per_key
+from pulsefold.operators.tuning import computed_once
 from pulsefold.sources.csv_text import csv_header, csv_rows
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.sources.sheets import cell_at, missing_columns
@@ -81,11 +83,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     required = [_header_of("surname"), _header_of("practitioner")]
     lacking = missing_columns(F.when(~F.array_contains(header, name), name) for name in required)
     problem = F.when(F.col("week_start").isNull(), "not named as a feed").otherwise(lacking)
-    return (
-        with_feed_week(files)
-        .withColumn("header", csv_header("csv_text"))
-        .withColumn(PROBLEM, problem)
-    )
+    headed = computed_once(with_feed_week(files), header=csv_header("csv_text"))
+    return headed.withColumn(PROBLEM, problem)
 
 
 def usable_files(files: DataFrame) -> DataFrame:
@@ -115,25 +114,19 @@ def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
         f"{name}_col": F.array_position("header", _header_of(name)).cast("int") for name in _COLUMNS
     }
     of_file = [*FEED_WEEK, *file_columns]
-    located = usable.withColumns(places).select("file_id", *of_file, "header", *places, "csv_text")
+    located = usable.withColumns(places).select(
+        "file_id", *of_file, *places, _other_columns(places).alias("others"), "csv_text"
+    )
     values = {name: missing_as_null(cell_at(place)) for name, place in zip(_COLUMNS, places)}
     values["is_dancer"] = values["is_dancer"].isin(*_TRUE_SPELLINGS)
-
-    def extra_field(header: Column, index: Column) -> Column:
-        value = missing_as_null(F.get("cells", index))
-        is_own = F.coalesce((index + 1).isin(*map(F.col, places)), F.lit(False))
-        return F.when(
-            ~is_own & value.isNotNull(), F.struct(header.alias("header"), value.alias("value"))
-        )
-
-    extra_fields = F.sort_array(F.array_compact(F.transform("header", extra_field)))
+    values["extra_fields"] = F.sort_array(F.array_compact(F.transform("others", _extra_field)))
     printed = F.transform("extra_fields", lambda field: F.concat_ws("=", field.header, field.value))
+    extras = F.when(F.array_size("extra_fields") > 0, F.array_join(F.sort_array(printed), "|"))
     return (
         csv_rows(located)
         .where(F.col("row_seq") > 0)
-        .withColumns({**values, "extra_fields": extra_fields})
-        .withColumn("extras", F.nullif(F.array_join(F.sort_array(printed), "|"), F.lit("")))
-        .select("file_id", "row_seq", *of_file, *_COLUMNS, "extras", "extra_fields")
+        .withColumns(values)
+        .select("file_id", "row_seq", *of_file, *_COLUMNS, extras.alias("extras"), "extra_fields")
     )
 
 
@@ -176,3 +169,18 @@ def _header_of(column: str) -> Column:
         return lookup("feed", {feed.name: feed.practitioner_header for feed in FEEDS})
     standard, rehab = _HEADERS[column]
     return F.when(F.col("feed") == REHAB.name, rehab).otherwise(standard)
+
+
+def _other_columns(places: Iterable[str]) -> Column:
+    """List the `header` and `index` of a file's columns that are at none of the `places`."""
+    numbered = F.transform(
+        "header", lambda name, i: F.struct(name.alias("header"), i.alias("index"))
+    )
+    taken = F.array_compact(F.array(*places))
+    return F.filter(numbered, lambda column: ~F.array_contains(taken, column["index"] + 1))
+
+
+def _extra_field(column: Column) -> Column:
+    value = missing_as_null(F.get("cells", column["index"]))
+    field = F.struct(column["header"].alias("header"), value.alias("value"))
+    return F.when(value.isNotNull(), field)

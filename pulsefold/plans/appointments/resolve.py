@@ -42,7 +42,7 @@ def match_surnames(slots: DataFrame, directory: DataFrame) -> DataFrame:
     `directory` is the `bookable_people`. An unmatched slot stays, with a null id.
     """
     keyed = slots.withColumn("surname_key", name_key("surname")).drop("surname")
-    spread_by = ["site_id", "practitioner"]
+    spread_by = ["site_id", "practitioner", "start_date", "start_time"]
     return lookup_join(keyed, directory, "surname_key", spread_by).drop("surname_key")
 
 

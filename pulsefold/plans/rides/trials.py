@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import format_dmy, seconds_between, utc_day
 from pulsefold.functions.text import name_key, rider_name
+from pulsefold.operators.tuning import spread
 from pulsefold.plans.rides.points import (
     POINT,
     RIDE,
@@ -42,6 +43,7 @@ def trial_samples(
     rides = materialize(match_people(ride_catalog(points), weights))
     longest = rides.agg(F.max("points")).first()[0] or 0
     matched = clean_points(points).join(rides.drop("points", "duration_secs"), RIDE)
+    matched = spread(matched, *RIDE, sized_like=points)
     smoothed = POWER.apart_by("user_id").smooth(
         matched, "smoothed_watts", protocol.span, protocol.smoothing, longest
     )

@@ -22,10 +22,10 @@ split AS (
 rounded AS (
     SELECT
         *,
-        if(part.whole || part.cents <> '', (part.whole
-            || rpad(part.cents, 2, '0'))::HUGEINT, NULL) AS cut,
-        cut + (rtrim(part.rest, '0') > '5' OR (rtrim(part.rest, '0') = '5'
-            AND cut % 2 = 1))::INT AS cents,
+        if(part.whole || part.cents <> '', (part.whole || rpad(part.cents, 2, '0'))::HUGEINT, NULL)
+            AS cut,
+        rtrim(part.rest, '0') AS rest,
+        cut + (rest > '5' OR (rest = '5' AND cut % 2 = 1))::INT AS cents,
         if(cents = 0, '', part.minus) || (cents // 100) || '.'
             || lpad((cents % 100)::VARCHAR, 2, '0') AS digits
     FROM split

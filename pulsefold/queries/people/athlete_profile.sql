@@ -10,8 +10,9 @@ SELECT
     coalesce(abnormal_tests, 0) AS abnormal_tests,
     coalesce(appointments, 0) AS appointments,
     last_appointment
-FROM (SELECT user_id, about
-FROM people QUALIFY record_id = max(record_id) OVER (PARTITION BY user_id))
+FROM (
+    SELECT user_id, about FROM people QUALIFY record_id = max(record_id) OVER (PARTITION BY user_id)
+)
 LEFT JOIN (SELECT user_id, weight FROM latest_weights) USING (user_id)
 LEFT JOIN (
     SELECT

@@ -9,7 +9,9 @@ reachable AS (
     UNION
     SELECT user_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT user_id, min(reached) AS cluster_id, count(*)
-    OVER (PARTITION BY min(reached)) AS cluster_size
+SELECT
+    user_id,
+    min(reached) AS cluster_id,
+    count(*) OVER (PARTITION BY min(reached)) AS cluster_size
 FROM reachable
 GROUP BY user_id

@@ -33,8 +33,8 @@ SELECT
     upload_id,
     file_name,
     point_seq,
-    try_cast(if(regexp_matches(stamp, 'T.*[Z+-]'), stamp, stamp
-        || 'Z') AS TIMESTAMPTZ) AS point_time,
+    try_cast(if(regexp_matches(stamp, 'T.*[Z+-]'), stamp, stamp || 'Z') AS TIMESTAMPTZ)
+        AS point_time,
     numbers[1] AS distance_meters,
     numbers[2] AS heart_rate,
     numbers[3] AS cadence,

@@ -11,8 +11,8 @@ SELECT
 FROM (
     SELECT
         *,
-        (lead(time_secs) OVER in_order - time_secs) * (lead(watts)
-            OVER in_order + watts) / 2 AS area
+        (lead(time_secs) OVER in_order - time_secs)
+            * (lead(watts) OVER in_order + watts) / 2 AS area
     FROM power_readings
     WHERE time_secs <= 180
     WINDOW in_order AS (PARTITION BY upload_id, file_name ORDER BY time_secs)

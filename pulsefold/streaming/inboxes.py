@@ -10,6 +10,7 @@ from pulsefold.plans.rides.trials import Protocol
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources import folders
 from pulsefold.streaming.runner import for_each_batch
+from pulsefold.workspace import materialize
 
 
 def ride_inbox(
@@ -25,10 +26,11 @@ def ride_inbox(
     """Publish the samples and summary of each batch of ride files, then archive the files.
 
     A batch that is replayed after it was published, when some of its files may have moved, is
-    only archived. `weights` see the files that they were read from, so restart a long-running
-    stream to take in new weigh-ins.
+    only archived. The `weights` are computed once, so restart a long-running stream to take in new
+    weigh-ins.
     """
     filesystem.require_outside(store.spark, inbox, archive)
+    weights = materialize(weights)
 
     def handle(files: DataFrame, run_id: str) -> None:
         if store.has_run(LEDGER, run_id):

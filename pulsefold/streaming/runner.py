@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pulsefold.session import configured
 from pulsefold.sinks.keyed import KeyedTable
 from pulsefold.sources.folders import ANY_FILE_AGE
 from pulsefold.sources.tables import SCHEMAS
 from pulsefold.workspace import scratch_scope
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_table(
     spark: SparkSession, name: str, folder: str, max_files: int | None = None
@@ -21,13 +24,24 @@ def stream_table(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the last run with this `checkpoint`, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def drain(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> None:
+    """Process everything that has arrived since the last run with this `checkpoint`, then stop.
+
+    `partitions` replaces the session's shuffle partitions for this stream. Every batch commits
+    every partition of a stream's state, and their number is fixed by the checkpoint's first run.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    # Spark looks up a batch's files with one task per file, unless it is given a limit.
+    with configured(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        # A stream keeps the number of partitions that the session has when it starts.
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:

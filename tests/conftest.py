@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pulsefold.session import configured
 from pulsefold.sinks.forms import FormStore
 
 # On tables this small, nearly all the time goes into describing, planning and compiling queries.
@@ -56,16 +58,5 @@ def store(spark, tmp_path) -> FormStore:
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))

@@ -19,11 +19,13 @@ SPLITTING = [
     "identity_clusters",
     "lab_amendments_merge",
     "lab_change_since_last",
+    "lab_energy_panel",
     "lab_flags_report",
     "lab_persistent_flags",
     "lab_reference_intervals",
     "pacing_profile",
     "power_curve",
+    "practitioner_weekly_load",
     "ride_quality_audit",
     "ride_resample",
     "trial_progression",

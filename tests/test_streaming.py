@@ -49,13 +49,13 @@ class Deliveries:
         """Deliver rows and process them, then process them again as after a crash."""
         for name, records in tables.items():
             table(self.spark, name, records).write.mode("append").parquet(str(self.root / name))
-        drain(writer, self.checkpoint)
+        drain(self.spark, writer, self.checkpoint)
         # Without its commit marker, a batch looks as if the job died just after writing it.
         commits = Path(self.checkpoint, "commits")
         last = max(int(name) for name in files_in(commits))
         for marker in (str(last), f".{last}.crc"):
             (commits / marker).unlink()
-        drain(writer, self.checkpoint)
+        drain(self.spark, writer, self.checkpoint)
 
 
 @pytest.fixture
@@ -70,16 +70,16 @@ def test_each_ride_file_is_published_once(spark, store, tmp_path, deliveries):
     )
     writer = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7)
     with stop(inboxes, "publish_rides"):
-        drain(writer, deliveries.checkpoint)
+        drain(spark, writer, deliveries.checkpoint)
     with stop(inboxes, "archive_rides"):
-        drain(writer, deliveries.checkpoint)
+        drain(spark, writer, deliveries.checkpoint)
     assert len(files_in(inbox)) == 2
     deliveries.run(writer)
 
     put_files(Path(inbox), {f"upload_id=2/{ADA}": tcx([100] * 2), BEN: tcx([300] * 3)})
     os.utime(Path(inbox, BEN), (1e9, 1e9))
     deliveries.run(writer)
-    drain(writer, deliveries.checkpoint)
+    drain(spark, writer, deliveries.checkpoint)
 
     assert rows(published_days(store), "user_id", "samples", "avg_power_w") == [
         (1, 2, 100),
@@ -101,7 +101,7 @@ def test_each_export_is_converted_once(spark, tmp_path, deliveries):
         Path(source),
         {"file_id=3/a.csv": encoder_export("1,6"), "file_id=4/c.csv": encoder_export()},
     )
-    drain(writer, deliveries.checkpoint)
+    drain(spark, writer, deliveries.checkpoint)
 
     record = conversion_log(spark, target).read(RECORD)
     assert rows(record, "file_id", "status") == list(
