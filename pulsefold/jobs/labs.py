@@ -25,7 +25,7 @@ from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sinks.reports import write_report
 from pulsefold.sources import folders
 from pulsefold.sources.documents import PROBLEM
-from pulsefold.sources.sheets import read_lookup
+from pulsefold.sources.lookups import read_lookup
 from pulsefold.sources.tables import SCHEMAS
 
 RESULTS = Form(

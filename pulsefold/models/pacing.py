@@ -14,6 +14,7 @@ from pulsefold.plans.rides.power import SEGMENTS
 from pulsefold.workspace import materialize
 
 _RIDES_PER_TASK = 200_000
+_MIN_TASKS = 4
 
 
 def pacing_clusters(profile: DataFrame, styles: int = 4, starts: int = 3) -> DataFrame:
@@ -50,7 +51,7 @@ def _assign(shapes: DataFrame, styles: int, starts: int) -> DataFrame:
 
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     # Seeding samples by position, so the rows get a layout that depends only on what they hold.
-    tasks = math.ceil(shapes.count() / _RIDES_PER_TASK)
+    tasks = max(_MIN_TASKS, math.ceil(shapes.count() / _RIDES_PER_TASK))
     laid_out = vectors.repartition(tasks, *RIDE).sortWithinPartitions(*RIDE)
     runs = [
         partial(KMeans(k=styles, initSteps=styles, maxIter=100, seed=seed).fit, laid_out)

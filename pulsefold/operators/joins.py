@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.operators.tuning import has_few_rows
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null equal to null. `how` is `inner`, `left`, `semi` or `anti`."""
@@ -23,11 +25,13 @@ def salted_lookup(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a lookup `table` to batch or streaming `rows` in which one key may be hot."""
-    if rows.isStreaming:
-        return salted_lookup(rows, table, key, spread_by)
-    return rows.join(table, key, "left")
+    if not rows.isStreaming:
+        return rows.join(table, key, "left")
+    if has_few_rows(table):
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)

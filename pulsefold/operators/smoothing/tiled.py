@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsefold.functions.dates import micros_between
 from pulsefold.functions.numbers import finite
@@ -242,7 +243,19 @@ def _fit(readings: DataFrame, targets: DataFrame, leave_out: bool = False) -> Da
         )
         return tile.assign(fit=fit, slope=slope)
 
-    def above(leaf: str, levels):
+    neighbours = _neighbours(readings, targets)
+    tiles = targets.groupBy("series", *_TILE).cogroup(neighbours.groupBy("series", *_TILE))
+    schema = StructType([*targets.schema]).add("fit", "double").add("slope", "double")
+    return tiles.applyInPandas(fit_tile, schema).withColumn("fit", finite("fit"))
+
+
+def _neighbours(readings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Give each tile the readings of its three leaves, and condensed runs for those between.
+
+    On every level, the runs needed are siblings of the nodes above the three leaves.
+    """
+
+    def above(leaf: str, levels: Column) -> Column:
         return F.call_function("shiftright", F.col(leaf), levels * _BRANCH_BITS)
 
     last_leaf = targets.agg(F.max("last_leaf")).first()[0] or 0
@@ -250,24 +263,17 @@ def _fit(readings: DataFrame, targets: DataFrame, leave_out: bool = False) -> Da
     level, node = F.col("level"), F.col("node")
     ancestors = F.array_distinct(F.array(*[above(leaf, level) for leaf in _TILE]))
     first, own, last = (above(leaf, level - 1) for leaf in _TILE)
-    neighbours = (
-        targets.select("series", *_TILE)
+    # The aliases make these new columns, which a cogroup can tell from the targets' own.
+    tile = [F.col(name).alias(name) for name in ("series", *_TILE)]
+    return (
+        targets.select(*tile)
         .distinct()
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(height))))
         .withColumn("parent", F.explode(ancestors))
         .join(_tree(readings, height), ["series", "level", "parent"])
         .where((level == 0) | ((node > first) & (node < last) & (node != own)))
-        .select(
-            *[F.col(name).alias(name) for name in ("series", *_TILE)],
-            "x",
-            "mass",
-            "load",
-            "support",
-        )
+        .select("series", *_TILE, "x", "mass", "load", "support")
     )
-    tiles = targets.groupBy("series", *_TILE).cogroup(neighbours.groupBy("series", *_TILE))
-    fitted = targets.withColumns({name: F.lit(None).cast("double") for name in ("fit", "slope")})
-    return tiles.applyInPandas(fit_tile, fitted.schema).withColumn("fit", finite("fit"))
 
 
 def _errors(points: DataFrame, fits: DataFrame) -> DataFrame:

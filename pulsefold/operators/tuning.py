@@ -13,6 +13,7 @@ _SMALL_BYTES_PER_CORE = 2 << 20
 _MAX_SPLIT_BYTES = 128 << 20
 
 _TINY_BYTES = 1 << 20
+_FEW_ROWS = 200_000
 
 # Keeps a wild size estimate, such as that of a join, from asking for absurdly many tasks.
 _MAX_TASKS_PER_CORE = 32
@@ -51,6 +52,19 @@ def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _estimated_bytes(rows) <= _TINY_BYTES else rows
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Count a stored table, and tell whether it is short enough to broadcast."""
+    return rows.count() <= _FEW_ROWS
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Broadcast a stored table if it has few rows, and otherwise rule a broadcast out.
+
+    Spark goes by file size, but sorted keys compress so well that millions fit in a small file.
+    """
+    return F.broadcast(rows) if has_few_rows(rows) else rows.hint("merge")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly new columns that are about to be filtered on.
 

@@ -72,12 +72,14 @@ class FormStore:
 
     def write(self, table: str, rows: DataFrame, runs: Runs) -> int:
         """Replace what the `runs` hold in a table by `rows`, and return how many those are."""
-        if isinstance(runs, str):
-            rows, runs = rows.withColumn(RUN_ID, F.lit(runs)), [runs]
-        partitions = {run: self._partition(table, run) for run in runs}
+        single = isinstance(runs, str)
+        run_id = F.lit(runs) if single else F.col(RUN_ID)
+        partitions = {run: self._partition(table, run) for run in ([runs] if single else runs)}
         written = Observation()
+        # A constant run id is added last, where Spark sees that it need not sort the rows by it.
         (
-            rows.observe(written, F.count("*").alias("rows"), F.collect_set(RUN_ID).alias("runs"))
+            rows.observe(written, F.count("*").alias("rows"), F.collect_set(run_id).alias("runs"))
+            .withColumn(RUN_ID, run_id)
             .write.partitionBy(RUN_ID)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self.root}/{table}", mode="overwrite")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulsefold import filesystem
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.operators.ordered import first_per_key
+from pulsefold.operators.tuning import broadcast_if_few
 
 _DELETED = "_deleted"
 
@@ -58,11 +59,12 @@ class KeyedTable:
         changes = self.spark.read.schema(snapshot.schema).parquet(*live[1:])
         if self.accumulate:
             return self._totals(snapshot.union(changes))
+        touched = broadcast_if_few(changes.select(*self.keys))
         if len(live) > 2:
             version = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
             numbered = changes.withColumn("_version", version.cast("bigint"))
             changes = first_per_key(numbered, self.keys, [-F.col("_version")]).drop("_version")
-        untouched = null_safe_join(snapshot, changes.select(*self.keys), self.keys, "anti")
+        untouched = null_safe_join(snapshot, touched, self.keys, "anti")
         return untouched.unionByName(changes.where(~F.col(_DELETED))).drop(_DELETED)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:

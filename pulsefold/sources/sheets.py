@@ -4,19 +4,12 @@ The CSV and workbook readers both give `row_seq` and `cells`, with the header as
 here is per file, and a file was a single input row, so no group can outgrow a task.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from pulsefold import filesystem
-from pulsefold.functions.numbers import parse_number
-from pulsefold.functions.text import missing_as_null, snake_case
-from pulsefold.sources import folders
-from pulsefold.sources.csv_text import csv_rows
-from pulsefold.sources.xlsx import xlsx_rows
-from pulsefold.workspace import materialize
+from pulsefold.functions.text import snake_case
 
 
 def clean_headers(files: DataFrame, key: str, header: Column) -> DataFrame:
@@ -68,50 +61,3 @@ def missing_columns(absent: Iterable[Column]) -> Column:
     """Describe the columns that a file lacks, given each name or null; null if it lacks none."""
     names = F.concat_ws(", ", *absent)
     return F.when(names != "", F.concat(F.lit("missing column: "), names))
-
-
-def read_lookup(
-    spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read a lookup table that is kept as workbooks, as CSV or as Parquet.
-
-    `path` is a file or a folder. In workbooks and CSV, a column of `schema` is found under its own
-    name or its alias after cleaning the headers, and `row_seq` is the row's position in its file.
-    A file that lacks a column raises `ValueError`, because every result would be wrong without it.
-    """
-    if _holds(spark, path, "xlsx"):
-        files = folders.lab_workbooks(folders.read_folder(spark, path, "*.xlsx"))
-        rows = xlsx_rows(files.select("relative_path", "xlsx_bytes"))
-    elif _holds(spark, path, "csv"):
-        files = folders.csv_files(folders.read_folder(spark, path, "*.csv"))
-        rows = csv_rows(files.select("relative_path", "csv_text"))
-        rows = rows.withColumn("cells", F.transform("cells", missing_as_null))
-    else:
-        return spark.read.schema(schema).parquet(path)
-
-    rows = materialize(rows)
-    declared = StructType.fromDDL(schema)
-    fields = [field for field in declared if field.name != "row_seq"]
-    headers = files.select("relative_path").join(
-        sheet_headers(rows, "relative_path"), "relative_path", "left"
-    )
-    spellings = {field.name: (aliases or {}).get(field.name, field.name) for field in fields}
-    layouts = headers.groupBy("relative_path").agg(
-        *[column_of(name, alias).alias(name) for name, alias in spellings.items()]
-    )
-    problem = missing_columns(F.when(F.col(name).isNull(), name) for name in spellings)
-    if faulty := layouts.select("relative_path", problem.alias("problem")).dropna().first():
-        raise ValueError(f"{path}/{faulty.relative_path}".rstrip("/") + f": {faulty.problem}")
-
-    typed = {
-        field.name: cell_at(field.name)
-        if field.dataType == StringType()
-        else parse_number(cell_at(field.name)).try_cast(field.dataType)
-        for field in fields
-    }
-    records = rows.where(F.col("row_seq") > 0).join(layouts, "relative_path")
-    return records.withColumns(typed).select(*declared.names)
-
-
-def _holds(spark: SparkSession, path: str, extension: str) -> bool:
-    return path.endswith(f".{extension}") or bool(filesystem.glob(spark, path, f"*.{extension}"))

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from pulsefold.operators.smoothing import MAX_SERIES_ROWS
 from pulsefold.plans.rides import power, quality, riders
 from pulsefold.plans.rides.trials import Protocol, trial_daily_summary, trial_samples
 from pulsefold.plans.weights import daily_weights, latest_weights
@@ -65,7 +66,9 @@ def test_a_ride_over_midnight_splits_and_untimed_points_stay(spark, weights):
     ]
 
 
-def test_namesakes_each_get_the_whole_ride(spark, trials):
+@pytest.mark.parametrize("max_series_rows", [1000, 100], ids=["in task", "tiled"])
+def test_namesakes_each_get_the_whole_ride(spark, configure, trials, max_series_rows):
+    configure({MAX_SERIES_ROWS: max_series_rows})
     twins = [(1, 1, "Ada Vale", "01/09/2023", 50), (2, 9, "ADA VALE", "01/09/2023", 58)]
     samples = trial_samples(trials, latest_weights(table(spark, "weigh_ins", twins)))
     error = F.max(F.round(F.abs(F.col("smoothed_watts") - F.col("watts")), 6))

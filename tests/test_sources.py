@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pulsefold.sinks.files import write_files
 from pulsefold.sources import folders
 from pulsefold.sources.csv_text import csv_header, csv_rows
-from pulsefold.sources.sheets import read_lookup, sheet_cells
+from pulsefold.sources.lookups import read_lookup
+from pulsefold.sources.sheets import sheet_cells
 from pulsefold.sources.tcx import read_trackpoints
 from pulsefold.sources.xlsx import xlsx_rows
 from tests.builders import frame, put_files, rows, tcx, utc, xlsx, xlsx_of_parts
@@ -168,4 +169,10 @@ def test_a_lookup_is_read_by_header_in_row_order(spark, tmp_path, name, content)
 def test_a_lookup_without_a_column_is_refused(spark, tmp_path):
     folder = put_files(tmp_path, {"good.csv": "lab_id,age\nR1,2\n", "bad.csv": "lab_id\nR1\n"})
     with pytest.raises(ValueError, match="bad.csv: missing column: age"):
+        read_lookup(spark, folder, "lab_id string, age int")
+
+
+def test_an_ordered_lookup_must_be_one_file(spark, tmp_path):
+    folder = put_files(tmp_path, dict.fromkeys(["a.csv", "b.csv"], "lab_id,age\nR1,2\n"))
+    with pytest.raises(ValueError, match="single file"):
         read_lookup(spark, folder, LOOKUP)

@@ -7,6 +7,7 @@ import pytest
 
 from pulsefold.jobs.encoder import RECORD, conversion_log, read_converted
 from pulsefold.jobs.time_trials import LEDGER, published_days
+from pulsefold.operators import tuning
 from pulsefold.plans.weights import latest_weights
 from pulsefold.session import SETTINGS
 from pulsefold.streaming import inboxes
@@ -169,7 +170,9 @@ def test_rides_and_weigh_ins_pair_whichever_comes_first(spark, tmp_path, deliver
     ]
 
 
-def test_a_slot_that_is_sent_again_counts_once(spark, tmp_path, deliveries):
+def test_a_slot_that_is_sent_again_counts_once(spark, tmp_path, deliveries, monkeypatch):
+    # As if there were too many people to broadcast.
+    monkeypatch.setattr(tuning, "_FEW_ROWS", 0)
     counts = AppointmentCounts(spark, str(tmp_path / "counts"))
     writer = counts.follow(deliveries.stream("booking_slots"), table(spark, "people", PEOPLE))
     deliveries.run(writer, booking_slots=[slot("Vale"), slot("Nobody"), slot("Ross", date="soon")])
