@@ -82,14 +82,17 @@ def days_tested(
     results = unpivot_tests(samples.join(sexes, "reg_no"), PANEL_TESTS, "result")
     judged = with_verdict(results.withColumn("result_numeric", extract_numeric("result")), ranges)
     test_bit = F.when(F.col("is_low") | F.col("is_high"), F.expr("shiftleft(1L, test_seq)"))
-    days = judged.groupBy("reg_no", "sexes", "test_day").agg(
+    # Grouping by the bare lab number would lean on the join's partitioning, and so keep adaptive
+    # execution from splitting a hot one.
+    holder = F.struct("reg_no", "sexes").alias("holder")
+    days = judged.groupBy(holder, "test_day").agg(
         F.bool_or("is_published").alias("is_published"),
         F.bit_or(test_bit.otherwise(0)).alias("abnormal"),
     )
     holders = roster_users(roster, people).dropna(subset=["user_id"])
     return (
         days.where("is_published")
-        .join(holders.withColumn("sexes", as_sexes("sex")), ["reg_no", "sexes"])
+        .join(holders.withColumn("sexes", as_sexes("sex")).select(holder, "user_id"), "holder")
         .groupBy("user_id", "test_day")
         .agg(F.bit_count(F.bit_or("abnormal")).cast("bigint").alias("abnormal_tests"))
     )
