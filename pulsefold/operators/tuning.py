@@ -14,6 +14,7 @@ _MAX_SPLIT_BYTES = 128 << 20
 
 _TINY_BYTES = 1 << 20
 _FEW_ROWS = 200_000
+_FEW_ROWS_BYTES = 16 << 20
 
 # Keeps a wild size estimate, such as that of a join, from asking for absurdly many tasks.
 _MAX_TASKS_PER_CORE = 32
@@ -53,8 +54,8 @@ def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
 
 
 def has_few_rows(rows: DataFrame) -> bool:
-    """Count a stored table, and tell whether it is short enough to broadcast."""
-    return rows.count() <= _FEW_ROWS
+    """Tell whether a stored table is small enough to broadcast, in bytes and in rows."""
+    return _estimated_bytes(rows) <= _FEW_ROWS_BYTES and rows.count() <= _FEW_ROWS
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

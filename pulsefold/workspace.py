@@ -3,16 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold import filesystem
+from pulsefold.session import configured
 
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
+# Spark otherwise keeps a finished query's shuffle files until a garbage collection finds them.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`.
@@ -60,7 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     pruning and the table's real size. And adaptive execution can split a hot key in a join with
     it, which it cannot in a join with an aggregation on that key.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and free the storage that it needed on the way."""
     folder = scratch_folder(spark, "step")
+    with scratch_scope(), configured(spark, _PROMPT_SHUFFLE_CLEANUP):
+        return _store(steps(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
