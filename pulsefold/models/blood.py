@@ -4,11 +4,11 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import extract_numeric
-from pulsefold.models.linear import clip, fit_logistic, sigmoid
+from pulsefold.models.linear import clip, fit_logistic
 from pulsefold.operators.groups import earlier, nearest
 from pulsefold.plans.labs.amendments import SAMPLE, current_samples
 from pulsefold.plans.labs.trends import by_patient
@@ -23,9 +23,9 @@ UNUSUAL_SCORE = 22.46
 LOW_FERRITIN = 30
 TRAINED_BEFORE = dt.datetime(2024, 4, 1, tzinfo=dt.UTC)
 
-# With fewer examples of either outcome, a fixed curve predicts better than a fitted one.
-_MIN_EXAMPLES = 20
+# The fit is drawn towards a curve of this slope, as strongly as by this many examples.
 _PRIOR_SLOPE = 4
+_PRIOR_EXAMPLES = 8
 
 
 def panel_anomalies(panels: DataFrame) -> DataFrame:
@@ -49,8 +49,9 @@ def low_ferritin_risk(panels: DataFrame, trained_before: dt.datetime = TRAINED_B
     """Estimate for each sample the `risk` that the patient's next ferritin is low.
 
     A logistic regression on the sample's ferritin and the patient's mean so far, both as
-    logarithms, learns from the samples whose successor came before `trained_before`. The other
-    samples are returned, with the outcome `next_low` where it is known.
+    logarithms, learns from the samples whose successor came before `trained_before`. A weak
+    prior keeps it sensible however few those are. The other samples are returned, with the outcome
+    `next_low` where it is known.
     """
     patients = by_patient(panels, ["ferritin"])
     samples = current_samples(panels, ["ferritin"], patients)
@@ -72,12 +73,28 @@ def low_ferritin_risk(panels: DataFrame, trained_before: dt.datetime = TRAINED_B
     )
     usual_level = (F.col("earlier_levels") + F.col("level")) / (F.col("earlier_samples") + 1)
     is_training = F.coalesce(F.col("next_received") < trained_before, F.lit(False))
-    examples, next_low = outcomes.where(is_training), F.col("next_low")
-    if min(examples.agg(F.count_if(next_low), F.count_if(~next_low)).first()) >= _MIN_EXAMPLES:
-        risk = fit_logistic(examples, next_low, [F.col("level"), usual_level])
-    else:
-        risk = sigmoid(-_PRIOR_SLOPE * usual_level)
-    return outcomes.where(~is_training).select(*SAMPLE, "ferritin", "next_low", risk.alias("risk"))
+    examples = outcomes.where(is_training).select(
+        "level", usual_level.alias("usual_level"), "next_low", F.lit(1.0).alias("weight")
+    )
+    risk = fit_logistic(
+        examples.union(_prior_examples(panels.sparkSession)),
+        F.col("next_low"),
+        [F.col("level"), F.col("usual_level")],
+        weight="weight",
+    )
+    asked = outcomes.where(~is_training).withColumn("usual_level", usual_level)
+    return asked.select(*SAMPLE, "ferritin", "next_low", risk.alias("risk"))
+
+
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """Return both outcomes on either side of the limit, weighted as the prior curve has them."""
+
+    def example(level: float, is_low: bool) -> Column:
+        chance = 1 / (1 + math.exp(_PRIOR_SLOPE * (level if is_low else -level)))
+        return F.struct(*map(F.lit, (level, level, is_low, chance * _PRIOR_EXAMPLES / 2)))
+
+    examples = [example(level, is_low) for level in (-0.5, 0.5) for is_low in (True, False)]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*examples)))
 
 
 def _mahalanobis(means: list[float], covariance: np.ndarray) -> Column:

@@ -13,11 +13,12 @@ from pulsefold.workspace import materialize
 FIRST_WEEK = dt.date(2024, 7, 1)
 
 _SERIES = ["site_id", "feed"]
-_HISTORY_WEEKS = 52
 _BASELINE_WEEKS = 12
-_MIN_EXAMPLES = 200
 _RIDGE = 0.01
 
+# The correction is shrunk as if this many further examples had needed none.
+_PRIOR_EXAMPLES = 50
+
 
 def demand_forecast(
     slots: DataFrame, first_week: dt.date = FIRST_WEEK, weeks: int = 4
@@ -25,8 +26,9 @@ def demand_forecast(
     """Forecast the `weeks` from the Monday `first_week`, beside their `actual` session counts.
 
     The starting point is a series' mean over twelve weeks. One regression, shared by all series,
-    learns from forecasts replayed over the past year how to correct it by the series' own recent
-    weeks and by the rise and fall of demand everywhere. It sees nothing from `first_week` on.
+    learns from forecasts replayed over all earlier weeks how to correct it by the series' own
+    recent weeks and by the rise and fall of demand everywhere. The fewer its examples, the less it
+    corrects. It sees nothing from `first_week` on.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
@@ -39,9 +41,10 @@ def demand_forecast(
     signals = [F.col(name) - baseline for name in ("recent", "usual", "trend_now", "trend_before")]
     examples = outlooks.where((F.col("week_no") + ahead < 0) & (F.col("age") >= _BASELINE_WEEKS))
     correction = F.lit(0)
-    if examples.count() >= _MIN_EXAMPLES:
+    if count := examples.count():
         features = [*signals, *[signal * ahead for signal in signals]]
-        correction = fit_linear(examples, F.col("actual") - baseline, features, ridge=_RIDGE)
+        fitted = fit_linear(examples, F.col("actual") - baseline, features, ridge=_RIDGE)
+        correction = fitted * (count / (count + _PRIOR_EXAMPLES))
     return outlooks.where(F.col("week_no") == -1).select(
         *_SERIES,
         F.date_add(F.lit(first_week), (ahead - 1) * 7).alias("week_start"),
@@ -53,8 +56,9 @@ def demand_forecast(
 def _outlooks(counts: DataFrame, weeks: int) -> DataFrame:
     """Describe each series at the end of each past week, with its count some weeks `ahead`."""
     opened = counts.groupBy(*_SERIES).agg(F.min("week_no").alias("first")).where("first < 0")
-    all_weeks = F.sequence(F.greatest("first", F.lit(-_HISTORY_WEEKS)), F.lit(weeks - 1))
-    in_range = counts.where(F.col("week_no").between(-_HISTORY_WEEKS, weeks - 1))
+    all_weeks = F.sequence("first", F.lit(weeks - 1))
+    in_range = counts.where(F.col("week_no") < weeks)
+    # The calendar bounds this table, at one row a week.
     everywhere = in_range.groupBy("week_no").agg(F.sum("count").alias("everywhere"))
     grid = (
         opened.select(*_SERIES, F.explode(all_weeks).alias("week_no"))

@@ -25,9 +25,12 @@ def fit_linear(
     return _margin(estimator.fit(_examples(rows, label, features, weight)), features)
 
 
-def fit_logistic(rows: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+def fit_logistic(
+    rows: DataFrame, label: Column, features: Sequence[Column], *, weight: str | None = None
+) -> Column:
     """Return the probability that `label` is true. `rows` must hold both outcomes."""
-    model = LogisticRegression(regParam=_RIDGE).fit(_examples(rows, label, features))
+    estimator = LogisticRegression(regParam=_RIDGE, weightCol="weight")
+    model = estimator.fit(_examples(rows, label, features, weight))
     return sigmoid(_margin(model, features))
 
 

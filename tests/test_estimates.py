@@ -238,3 +238,40 @@ def test_future_sessions_do_not_change_the_forecast(spark, small_data_dir):
     assert rows(demand_forecast(busier).drop("actual")) == rows(
         demand_forecast(slots).drop("actual")
     )
+
+
+def weekly_slots(counts: list[int], site_id: int = 1) -> list[dict]:
+    """Book so many sessions a week, up to the first week of the forecast."""
+    weeks = [FIRST_WEEK - dt.timedelta(weeks=len(counts) - n) for n in range(len(counts))]
+    return [
+        slot("Vale", date=f"{week:%d/%m/%Y}", site_id=site_id, practitioner=f"P{session}")
+        for week, count in zip(weeks, counts)
+        for session in range(count)
+    ]
+
+
+def test_the_forecast_learns_from_one_series_and_from_every_earlier_week(spark):
+    def forecasts(slots: list[dict]) -> list[float]:
+        result = demand_forecast(table(spark, "booking_slots", slots)).where("site_id = 1")
+        return [forecast for _, forecast in rows(result, "week_start", "forecast")]
+
+    rising = list(range(1, 53))
+    alone = forecasts(weekly_slots(rising))
+    assert alone == sorted(set(alone)) and alone[0] > 50
+    with_a_twin = forecasts(weekly_slots(rising) + weekly_slots(rising, site_id=2))
+    assert with_a_twin == pytest.approx(alone, abs=1.5)
+    assert forecasts(weekly_slots([60, 0] * 26 + rising)) != pytest.approx(alone, abs=0.01)
+
+
+def test_a_few_labelled_samples_already_move_the_risk(spark):
+    def risk(next_ferritin: str) -> float:
+        earlier = [
+            panel(2 * n + later, f"R{n}", after(later), ferritin=next_ferritin if later else "40")
+            for n in range(3)
+            for later in (0, 1)
+        ]
+        asked = panel(99, "asked", utc("2024-05-01"), ferritin="40")
+        scored = blood.low_ferritin_risk(table(spark, "lab_panels", [*earlier, asked]))
+        return scored.where("reg_no = 'asked'").first().risk
+
+    assert risk("10") > risk("90") + 0.2
