@@ -19,15 +19,15 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = materialize(_edges(links, one, other))
     while True:
         degrees = _both_ways(edges).groupBy("node").agg(
-            F.count("*").alias("degree"), F.min("neighbour").alias("lowest")
+            F.count("*").alias("count"), F.min("neighbour").alias("lowest")
         )
         # In the end, a node either is the centre of a star or has that centre as its one neighbour.
-        unsettled = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
-        progress = degrees.agg(F.count_if(unsettled), F.max("degree"), F.sum("degree"))
+        unsettled = (F.col("lowest") < F.col("node")) & (F.col("count") > 1)
+        progress = degrees.agg(F.count_if(unsettled), F.max("count"), F.sum("count"))
         remaining, *sizes = progress.first()
         if not remaining:
             return edges.withColumnRenamed("neighbour", "component")
-        nodes = Groups.of_size(edges.sparkSession, ["node"], Sizes(*sizes))
+        nodes = Groups.of_size(Sizes(degrees, ["node"], *sizes))
         edges = materialize(_small_star(nodes, _large_star(nodes, edges)))
 
 

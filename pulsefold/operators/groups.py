@@ -2,17 +2,16 @@
 
 A Spark window sends each group to a single task. That is the cheapest plan while groups are
 small, and a stalled job once a guest account holds a third of the table. `Groups` measures the
-largest group and then runs the same calculation either way: as a plain window, or over slices of
-the groups whose subtotals are carried from one slice to the next. The results are the same.
+groups, and works on the hot ones in slices whose subtotals are carried from one to the next. All
+other groups keep the plain window. The results are the same either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike, as_column
@@ -27,6 +26,10 @@ _ROWS_WORTH_SPLITTING = 50_000
 
 _SLICE = "_slice"
 
+# Hot keys are known by their hash bucket, which bounds their list however many there are. A small
+# group that shares a bucket is split needlessly, but to the same result.
+_KEY_BUCKETS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -65,48 +68,71 @@ _COMBINE = {
 }
 
 
-class Sizes(NamedTuple):
-    """The row counts of the `largest` group and of all groups in `total`."""
+@dataclass(frozen=True)
+class Sizes:
+    """The `count` of each group in a table, the `largest` of them, and their `total`."""
 
+    counts: DataFrame
+    keys: Sequence[str]
     largest: int
     total: int
 
+    def larger_than(self, limit: float) -> Column:
+        """Return a test, on the keys of a row, that all the groups above `limit` pass."""
+        bucket = F.pmod(F.hash(*self.keys), F.lit(_KEY_BUCKETS))
+        buckets = self.counts.where(F.col("count") > limit).agg(F.collect_set(bucket)).first()[0]
+        return bucket.isin(buckets)
+
 
-def group_sizes(rows: DataFrame, keys: Sequence[str]) -> Sizes:
-    """Measure the groups. This runs a job, which reads only the key columns."""
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return Sizes(largest or 0, total or 0)
+def group_sizes(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Sizes:
+    """Measure the groups, counting each row `fan_out` times. The job reads only the key columns."""
+    counts = rows.groupBy(*keys).agg((F.count("*") * fan_out).alias("count"))
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    return Sizes(counts, keys, largest or 0, total or 0)
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of rows that share `keys`, and whether they must be split across tasks."""
+    """The groups of rows that share `keys`, and whether to `split` all of them or `only` some."""
 
     keys: Sequence[str]
     split: bool
+    only: Column | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Groups:
         """Decide from the groups in `rows`, each of which will become up to `fan_out` rows."""
-        largest, total = group_sizes(rows, keys)
-        return cls.of_size(rows.sparkSession, keys, Sizes(largest * fan_out, total * fan_out))
+        return cls.of_size(group_sizes(rows, keys, fan_out))
 
     @classmethod
-    def of_size(cls, spark: SparkSession, keys: Sequence[str], sizes: Sizes) -> Groups:
+    def of_size(cls, sizes: Sizes) -> Groups:
         """Decide from sizes that are already known."""
-        fair_share = sizes.total / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        allowed = int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        settings = sizes.counts.sparkSession.conf
+        fair_share = sizes.total / int(settings.get("spark.sql.shuffle.partitions"))
+        allowed = int(settings.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         limit = min(max(fair_share, _ROWS_WORTH_SPLITTING), allowed)
-        return cls(keys, split=sizes.largest > limit)
+        if sizes.largest <= limit:
+            return cls(sizes.keys, split=False)
+        return cls(sizes.keys, split=True, only=sizes.larger_than(limit))
 
     def by(self, *more_keys: str) -> Groups:
         """Return finer groups. They are no larger, so they need no measuring."""
         return replace(self, keys=[*self.keys, *more_keys])
 
+    def apart(self, rows: DataFrame, work: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
+        """Do `work` on the ordinary and on the hot groups separately, and stack the results.
+
+        However many steps the work has, the ordinary groups are then shuffled once.
+        """
+        if self.only is None:
+            return work(self, rows)
+        ordinary = work(Groups(self.keys, split=False), rows.where(~self.only))
+        return ordinary.unionByName(work(Groups(self.keys, split=True), rows.where(self.only)))
+
     def colocate(self, rows: DataFrame) -> DataFrame:
         """Bring each group together once, so that later steps within it need no shuffle.
 
-        Groups that must be split stay where they are.
+        If any must be split, the rows stay where they are.
         """
         return rows if self.split else rows.repartition(*self.keys)
 
@@ -118,6 +144,8 @@ class Groups:
         `order` is ascending and only needed by `earlier` folds. It should tell the rows of a
         group apart, because rows that tie are never split.
         """
+        if self.only is not None:
+            return self.apart(rows, lambda groups, part: groups.attach(part, order, **folds))
         if self.split:
             return self._attach_in_slices(rows, order, folds)
         return rows.withColumns(

@@ -4,15 +4,17 @@ Ordinary series are fitted inside tasks after a single shuffle. A series too lon
 spread over the cluster instead, and gets the same values.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import finite
-from pulsefold.operators.groups import Groups, group_sizes, overall
+from pulsefold.operators.groups import Groups, Sizes, group_sizes
+from pulsefold.operators.joins import null_safe_join
 from pulsefold.operators.smoothing import in_task, tiled
+from pulsefold.operators.tuning import broadcast_if_few
 from pulsefold.workspace import materialize
 
 # The session setting for the longest series that one task may fit, and its default. The work in a
@@ -40,28 +42,27 @@ class Smoother:
     time: str
     value: str
 
-    def apart_by(self, *more_keys: str) -> "Smoother":
-        """Return a smoother whose series are also told apart by `more_keys`."""
-        return replace(self, keys=[*self.keys, *more_keys])
-
     def smooth(
         self,
         points: DataFrame,
         name: str,
         span: float,
         method: str = "direct",
-        longest: int | None = None,
+        sizes: Sizes | None = None,
+        prepare: Callable[[Groups, DataFrame], DataFrame] = lambda _, points: points,
     ) -> DataFrame:
         """Add the fitted value as the column `name`.
 
         It is null for points that take no part, and where fewer than three distinct times have
         weight. `method` is `direct` (a fit at every point), `robust` (refitted so that outliers
-        lose their weight) or `interpolated` (fits at cell corners, joined by cubics). `longest`
-        is the row count of the longest series; giving it saves a counting pass.
+        lose their weight) or `interpolated` (fits at cell corners, joined by cubics). Giving
+        the `sizes` of the series saves a counting pass. `prepare` may add columns within each
+        series, which for the short ones then shares the smoother's shuffle.
         """
         _check_spans([span])
         fit_short, fit_long = _METHODS[method]
-        short, long = self._by_length(points, longest)
+        short, long = self._by_length(points, sizes)
+        short = prepare(Groups(self.keys, split=False), short)
         smoothed = in_task.smooth(short, self.keys, self.time, self.value, name, fit_short, span)
         if long is None:
             return smoothed
@@ -70,9 +71,10 @@ class Smoother:
             F.col("time").alias(self.time),
             F.col("fit").alias(name),
         )
+        long = prepare(Groups(self.keys, split=True), long)
         fitted = long.join(materialize(fits), ["_series", self.time], "left")
         own_fit = F.when(finite(self.value).isNotNull(), F.col(name))
-        return smoothed.unionByName(fitted.select(*points.columns, own_fit.alias(name)))
+        return smoothed.unionByName(fitted.select(*short.columns, own_fit.alias(name)))
 
     def span_errors(self, points: DataFrame, spans: Sequence[float]) -> DataFrame:
         """Score spans by how well they predict a point when all points of its time are left out.
@@ -91,21 +93,21 @@ class Smoother:
         return errors.unionByName(long_errors.drop("series"))
 
     def _by_length(
-        self, points: DataFrame, longest: int | None
+        self, points: DataFrame, sizes: Sizes | None
     ) -> tuple[DataFrame, DataFrame | None]:
-        """Part the points of short series from those of long ones, which get a `_series` number."""
+        """Part the points of short series from those of long ones, which get a `_series` number.
+
+        Only the long ones are stored on the way.
+        """
         limit = int(points.sparkSession.conf.get(MAX_SERIES_ROWS, str(_DEFAULT_MAX_SERIES_ROWS)))
-        if (group_sizes(points, self.keys).largest if longest is None else longest) <= limit:
+        sizes = sizes or group_sizes(points, self.keys)
+        if sizes.largest <= limit:
             return points, None
-        sized = materialize(
-            Groups(self.keys, split=True).attach(
-                points.withColumn("_row", F.monotonically_increasing_id()),
-                _size=overall(F.sum, F.lit(1)),
-                _series=overall(F.min, "_row"),
-            )
-        )
-        is_long = F.col("_size") > limit
-        return sized.where(~is_long).select(*points.columns), sized.where(is_long)
+        is_long = sizes.larger_than(limit)
+        names = sizes.counts.where(is_long).select(*self.keys)
+        numbered = materialize(names.withColumn("_series", F.monotonically_increasing_id()))
+        long = null_safe_join(points.where(is_long), broadcast_if_few(numbered), self.keys, "inner")
+        return points.where(~is_long), materialize(long)
 
     def _for_tiling(self, long: DataFrame) -> DataFrame:
         return long.select(

@@ -34,8 +34,10 @@ def reference_intervals(panels: DataFrame, roster: DataFrame) -> DataFrame:
     )
     cohorts = _trim(counts)
     lengths = cohorts["distinct_values"].to_pylist()
-    groups = Groups.of_size(spark, _COHORT, Sizes(max(lengths, default=0), sum(lengths)))
-    kept = _within(counts, spark.createDataFrame(cohorts))
+    bounds = spark.createDataFrame(cohorts)
+    sizes = bounds.withColumnRenamed("distinct_values", "count")
+    groups = Groups.of_size(Sizes(sizes, _COHORT, max(lengths, default=0), sum(lengths)))
+    kept = _within(counts, bounds)
     described = ["total_values", "kept_values", "rounds", "mean_value", "sd_value"]
     return (
         with_quantiles(groups, kept, "value", LIMIT_FRACTIONS, frequency="count")

@@ -1,6 +1,7 @@
 """Each patient's blood results over time. Resent reports count once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ def by_patient(panels: DataFrame, tests: Sequence[str] = PANEL_TESTS) -> Groups:
 
 def change_since_last(panels: DataFrame) -> DataFrame:
     """Compare each result with the patient's previous one and with the mean of all earlier ones."""
-    patients = by_patient(panels)
+    return by_patient(panels).apart(panels, _changes)
+
+
+def _changes(patients: Groups, panels: DataFrame) -> DataFrame:
     history = patients.by("test").attach(
         numeric_results(current_samples(panels, patients=patients)),
         ["date_time_received"],
@@ -53,7 +57,12 @@ def persistent_flags(panels: DataFrame, roster: DataFrame, ranges: DataFrame) ->
 
     A run is `ongoing` if it includes the patient's latest result for the test.
     """
-    patients = by_patient(panels)
+    return by_patient(panels).apart(panels, partial(_flag_runs, roster, ranges))
+
+
+def _flag_runs(
+    roster: DataFrame, ranges: DataFrame, patients: Groups, panels: DataFrame
+) -> DataFrame:
     samples = current_samples(panels, patients=patients)
     judged = with_verdict(numeric_results(with_sexes(samples, roster)), ranges)
     state = F.when(F.col("is_low"), LOW).when(F.col("is_high"), HIGH)

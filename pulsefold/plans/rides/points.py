@@ -1,12 +1,14 @@
 """The steps that ride plans share: clean measures, the ride's clock, and who rode it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import MICROS, micros_between, seconds_between
 from pulsefold.functions.numbers import finite
 from pulsefold.functions.text import name_key, rider_name, split_name
-from pulsefold.operators.groups import Groups, group_sizes, overall
+from pulsefold.operators.groups import Groups, overall
 from pulsefold.sources.tcx import MEASURES
 
 RIDE = ["upload_id", "file_name"]
@@ -56,19 +58,20 @@ def power_readings(rides: Groups, points: DataFrame) -> DataFrame:
     return readings.withColumn("watts", F.try_divide("total_watts", "points"))
 
 
-def ride_catalog(points: DataFrame) -> DataFrame:
+def ride_catalog(points: DataFrame, **more_aggregates: Column) -> DataFrame:
     """List every ride with its rider, size, start, length and mean power.
 
     `mean_watts` is null if any point lacks power, so that a patchy recording stands out.
     """
     rides = (
-        clean_points(points)
+        points.withColumn("watts", finite("watts"))
         .groupBy(*RIDE)
         .agg(
             F.count("*").alias("points"),
             F.min("point_time").alias("started_at"),
             seconds_between(F.min("point_time"), F.max("point_time")).alias("duration_secs"),
             F.when(F.count("watts") == F.count("*"), F.avg("watts")).alias("mean_watts"),
+            *[aggregate.alias(name) for name, aggregate in more_aggregates.items()],
         )
     )
     firstname, surname = split_name(rider_key())
@@ -82,6 +85,7 @@ def ride_catalog(points: DataFrame) -> DataFrame:
         "started_at",
         "duration_secs",
         "mean_watts",
+        *more_aggregates,
     )
 
 
@@ -93,7 +97,6 @@ def match_people(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return rows.join(weights.select("about", "user_id", "weight"), "about")
 
 
-def rides_by_person(points: DataFrame) -> Groups:
-    """Return the groups of one row per matched ride by `user_id`."""
-    riders = points.select(*RIDE).distinct().withColumn("about", rider_key())
-    return Groups.of_size(points.sparkSession, ["user_id"], group_sizes(riders, ["about"]))
+def per_ride(points: DataFrame, work: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
+    """Do `work` within each ride: the ordinary ones after one shuffle, the hot ones in slices."""
+    return Groups.measure(points, RIDE).apart(points, work)

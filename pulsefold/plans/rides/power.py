@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import MICROS, seconds_between
 from pulsefold.operators.groups import Groups, earlier, nearest
-from pulsefold.plans.rides.points import RIDE, TEST_SECS, power_readings, timed_points, with_elapsed
+from pulsefold.plans.rides.points import (
+    RIDE,
+    TEST_SECS,
+    per_ride,
+    power_readings,
+    timed_points,
+    with_elapsed,
+)
 
 # Each duration of the power curve in seconds, with the fewest points that a window of it needs.
 CURVE_MIN_POINTS = {5: 4, 15: 12, 30: 24, 60: 48, 180: 144}
@@ -21,7 +28,11 @@ _HOUR_US = 3600 * MICROS
 
 def power_curve(points: DataFrame) -> DataFrame:
     """Find each ride's best mean power over each duration, and when that effort ended."""
-    readings = power_readings(Groups.measure(points, RIDE), points)
+    return per_ride(points, _power_curve)
+
+
+def _power_curve(rides: Groups, points: DataFrame) -> DataFrame:
+    readings = power_readings(rides, points)
     elapsed = F.col("elapsed_us")
 
     # A ride is worked on by the hour. Each hour also sees the readings just before it.
@@ -70,9 +81,13 @@ def pacing_profile(points: DataFrame) -> DataFrame:
 
     `relative_power` compares a tenth with the whole test.
     """
+    return per_ride(points, _pacing_profile)
+
+
+def _pacing_profile(rides: Groups, points: DataFrame) -> DataFrame:
     needed = timed_points(points).select(*RIDE, "point_time", "watts", "heart_rate", "cadence")
     segments = (
-        with_elapsed(Groups.measure(points, RIDE), needed)
+        with_elapsed(rides, needed)
         .where(F.col("watts").isNotNull() & (F.col("time_secs") < TEST_SECS))
         .groupBy(*RIDE, segment_of(F.col("time_secs")).alias("segment"))
         .agg(
@@ -101,7 +116,10 @@ def trial_end_power(points: DataFrame) -> DataFrame:
 
     End power, the mean of the last 30 seconds of an all-out test, estimates critical power.
     """
-    rides = Groups.measure(points, RIDE)
+    return per_ride(points, _trial_end_power)
+
+
+def _trial_end_power(rides: Groups, points: DataFrame) -> DataFrame:
     time_secs, watts = F.col("time_secs"), F.col("watts")
     is_full = seconds_between("started_at", "ended_at") >= TEST_SECS
     in_test = power_readings(rides, points).where(is_full & (time_secs <= TEST_SECS))
@@ -124,7 +142,10 @@ def trial_end_power(points: DataFrame) -> DataFrame:
 
 def ride_resample(points: DataFrame) -> DataFrame:
     """Put each ride's power on a one-second grid, drawing straight lines across short gaps."""
-    rides = Groups.measure(points, RIDE)
+    return per_ride(points, _ride_resample)
+
+
+def _ride_resample(rides: Groups, points: DataFrame) -> DataFrame:
     now, before = F.col("elapsed_us"), F.col("previous_us")
     bridged = now - before <= MAX_STEP_SECS * MICROS
     first_sec = F.when(bridged, F.floor(before / MICROS) + 1).otherwise(F.ceil(now / MICROS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import seconds_between
 from pulsefold.operators.groups import Groups, earlier, nearest, overall
-from pulsefold.plans.rides.points import POINT, RIDE, TEST_SECS, clean_points
+from pulsefold.plans.rides.points import POINT, RIDE, TEST_SECS, clean_points, per_ride
 from pulsefold.sources.tcx import MEASURES
 from pulsefold.workspace import materialize
 
@@ -17,7 +17,10 @@ GAP_SECS = 2
 
 def ride_quality_audit(points: DataFrame) -> DataFrame:
     """Count each ride's missing readings, clock faults and recording gaps."""
-    rides = Groups.measure(points, RIDE)
+    return per_ride(points, _audit)
+
+
+def _audit(rides: Groups, points: DataFrame) -> DataFrame:
     checked = clean_points(points).select(
         *POINT,
         "point_time",

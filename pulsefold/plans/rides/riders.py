@@ -14,7 +14,6 @@ from pulsefold.plans.rides.points import (
     match_people,
     ride_catalog,
     rider_key,
-    rides_by_person,
     timed_points,
 )
 from pulsefold.plans.rides.power import MAX_STEP_SECS, segment_of, trial_end_power
@@ -41,9 +40,10 @@ def trial_weight_asof(points: DataFrame, weights: DataFrame, daily_weights: Data
         .dropna(subset=["ride_day"])
         .withColumn("about", rider_key())
     )
-    matched = match_people(rides, weights).withColumnRenamed("weight", "weight_latest")
+    matched = materialize(match_people(rides, weights).withColumnRenamed("weight", "weight_latest"))
+    people = Groups.measure(matched, ["user_id"])
     history = daily_weights.withColumnRenamed("weight", "weight_then")
-    return asof_join(rides_by_person(points), matched, history, "ride_day", "weighed_on").select(
+    return asof_join(people, matched, history, "ride_day", "weighed_on").select(
         *RIDE,
         "user_id",
         "ride_day",

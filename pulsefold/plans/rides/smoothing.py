@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.operators.groups import Groups, group_sizes
+from pulsefold.operators.groups import Groups
 from pulsefold.operators.smoothing import Smoother
 from pulsefold.plans.rides.points import POINT, RIDE, with_elapsed
 
@@ -17,11 +17,12 @@ POWER = Smoother(RIDE, time="point_time", value="watts")
 
 def smoothed_power(points: DataFrame, span: float = SPAN, method: str = "direct") -> DataFrame:
     """Return every point's `time_secs` and `smoothed_watts`. See `Smoother.smooth` for `method`."""
-    sizes = group_sizes(points, RIDE)
-    rides = Groups.of_size(points.sparkSession, RIDE, sizes)
-    timed = with_elapsed(rides, points.select(*POINT, "point_time", "watts"))
-    needed = timed.select(*POINT, "point_time", "watts", "time_secs")
-    smoothed = POWER.smooth(needed, "smoothed_watts", span, method, sizes.largest)
+    needed = points.select(*POINT, "point_time", "watts")
+
+    def clock(rides: Groups, some: DataFrame) -> DataFrame:
+        return with_elapsed(rides, some).select(*some.columns, "time_secs")
+
+    smoothed = POWER.smooth(needed, "smoothed_watts", span, method, prepare=clock)
     return smoothed.select(*POINT, "time_secs", "smoothed_watts")
 
 

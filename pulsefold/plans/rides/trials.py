@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import format_dmy, seconds_between, utc_day
 from pulsefold.functions.text import name_key, rider_name
+from pulsefold.operators.groups import Sizes
 from pulsefold.operators.tuning import spread
 from pulsefold.plans.rides.points import (
     POINT,
@@ -40,20 +41,40 @@ def trial_samples(
     the ride. People are matched per ride rather than per point, so the points are shuffled only
     once and never by rider, whose guest account would be a hot key.
     """
-    rides = materialize(match_people(ride_catalog(points), weights))
-    longest = rides.agg(F.max("points")).first()[0] or 0
-    matched = clean_points(points).join(rides.drop("points", "duration_secs"), RIDE)
-    matched = spread(matched, *RIDE, sized_like=points)
-    smoothed = POWER.apart_by("user_id").smooth(
-        matched, "smoothed_watts", protocol.span, protocol.smoothing, longest
-    )
+    return samples_of(points, match_people(ride_catalog(points), weights), protocol)
+
+
+def with_ratios(samples: DataFrame, duration_secs: int = TEST_SECS) -> DataFrame:
+    """Add `time_secs`, `watts_kg` and the share of the test that has gone, `test_pct`."""
     time_secs = seconds_between("started_at", "point_time")
-    return smoothed.select(
+    return samples.withColumns(
+        {
+            "time_secs": time_secs,
+            "watts_kg": F.try_divide("watts", "weight"),
+            "test_pct": F.try_divide(time_secs, F.lit(duration_secs)),
+        }
+    )
+
+
+def samples_of(points: DataFrame, matched: DataFrame, protocol: Protocol) -> DataFrame:
+    """Return the samples of `matched` rides: rows of `ride_catalog` with a `user_id` and `weight`.
+
+    A ride is smoothed once, however many people it goes to.
+    """
+    person = ["user_id", "weight"]
+    rides = matched.groupBy(*matched.drop(*person).columns)
+    rides = materialize(rides.agg(F.collect_list(F.struct(*person)).alias("people")))
+    largest, total = rides.agg(F.max("points"), F.sum("points")).first()
+    sizes = Sizes(rides.withColumnRenamed("points", "count"), RIDE, largest or 0, total or 0)
+    described = clean_points(points).join(rides.drop("points", "duration_secs"), RIDE)
+    described = spread(described, *RIDE, sized_like=points)
+    smoothed = POWER.smooth(described, "smoothed_watts", protocol.span, protocol.smoothing, sizes)
+    return with_ratios(smoothed.select("*", F.inline("people")), protocol.duration_secs).select(
         *POINT,
         "user_id",
         F.col("point_time").alias("date_time"),
         *MEASURES,
-        time_secs.alias("time_secs"),
+        "time_secs",
         "rider",
         F.lit(protocol.season).alias("profiling"),
         format_dmy(utc_day("point_time")).alias("ride_date"),
@@ -63,10 +84,10 @@ def trial_samples(
         "firstname",
         "surname",
         "weight",
-        F.try_divide("watts", "weight").alias("watts_kg"),
+        "watts_kg",
         F.lit(protocol.duration_secs).alias("test_time"),
         F.lit(f"TT {protocol.duration_secs} s").alias("test_type"),
-        F.try_divide(time_secs, F.lit(protocol.duration_secs)).alias("test_pct"),
+        "test_pct",
     )
 
 

@@ -1,6 +1,7 @@
 """Body weight: which weigh-ins to believe, the latest per person, trends and outliers."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,12 @@ def eligible_weigh_ins(
     weigh_ins: DataFrame,
     window: tuple[dt.date, dt.date] = WEIGHT_WINDOW,
     floor_kg: float = WEIGHT_FLOOR_KG,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the weigh-ins above `floor_kg` that are dated in `window`, with the name as a key."""
+    """Keep the weigh-ins above `floor_kg` that are dated in `window`, with the name as a key.
+
+    `also` names further columns to keep.
+    """
     plausible = (F.col("weight_kg") > floor_kg) & finite("weight_kg").isNotNull()
     dated = computed_once(weigh_ins.where(plausible), weighed_on=parse_dmy("start_date"))
     return dated.where(F.col("weighed_on").between(*window)).select(
@@ -34,6 +39,7 @@ def eligible_weigh_ins(
         name_key("about").alias("about"),
         F.col("weight_kg").alias("weight"),
         "weighed_on",
+        *also,
     )
 
 
@@ -90,7 +96,10 @@ def weight_outliers(weigh_ins: DataFrame) -> DataFrame:
 
     `is_latest` marks those that currently distort the person's power per kilogram.
     """
-    people = Groups.measure(weigh_ins, ["user_id"])
+    return Groups.measure(weigh_ins, ["user_id"]).apart(weigh_ins, _outliers)
+
+
+def _outliers(people: Groups, weigh_ins: DataFrame) -> DataFrame:
     entries = people.colocate(eligible_weigh_ins(weigh_ins).drop("about")).distinct()
     entries = people.attach(entries, newest=overall(F.min, F.struct(*newest_first())))
     entries = with_quantiles(people, entries, "weight", {"median_kg": 0.5}, tiebreak=["entry_id"])

@@ -109,7 +109,9 @@ def loess_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each published point's power per kilogram, and the share of the test that has gone."""
-    samples = trials.trial_samples(_points(spark, data_dir), Inputs(spark, data_dir).weights)
+    matched = match_people(_catalog(spark, data_dir), Inputs(spark, data_dir).weights)
+    rides = materialize(matched.select(*RIDE, "started_at", "user_id", "weight"))
+    samples = trials.with_ratios(_points(spark, data_dir).join(rides, RIDE))
     return samples.select(*POINT, "user_id", "watts", "weight", "watts_kg", "time_secs", "test_pct")
 
 
