@@ -1,9 +1,17 @@
-"""Look at paths through the same Hadoop file systems that Spark reads and writes with."""
+"""Look at paths: through Spark's own Hadoop file systems, or inside a task through PyArrow."""
 
+import posixpath
 import re
+import uuid
+from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# How the name of a file that this library is still writing begins.
+UNFINISHED = ".pulsefold-unfinished-"
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,6 +39,34 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString()[len(root) + 1 :] for match in matches)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    filesystem, location = _open(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file, which appears whole or not at all."""
+    unfinished = f"{posixpath.dirname(path)}/{UNFINISHED}{uuid.uuid4().hex}"
+    filesystem, location = _open(spark, unfinished)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new name on the same file system."""
+    filesystem, location = _open(spark, path)
+    if not filesystem.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def connect(path: str) -> tuple[fs.FileSystem, str]:
+    """Open a qualified Hadoop path with PyArrow, which wants a URI and calls S3 just `s3`."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a `target` folder that is, or lies inside, the `source` folder.
 

@@ -1,19 +1,20 @@
 """Keep stored tables current as late, repeated and corrected input arrives.
 
-Each merge recomputes and writes only the keys that its input touches. Merging the same input again
-changes nothing, and neither does stopping midway and starting over: where a merge has two tables,
-it writes them in the order that lets a retry redo the first.
+Each merge reads only the partitions, and writes only the keys, that its input touches. Merging the
+same input again changes nothing, and neither does stopping midway and starting over: where a merge
+has several tables, it writes them in the order that lets a retry redo the earlier ones.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.concurrency import together
+from pulsefold.functions.dates import parse_dmy, utc_day
 from pulsefold.functions.text import name_key
 from pulsefold.operators.joins import null_safe_join
-from pulsefold.plans.appointments.feeds import FEED_WEEK, file_slots, usable_files
+from pulsefold.plans.appointments.feeds import FEED_WEEK, chosen_files, file_slots, usable_files
 from pulsefold.plans.appointments.resolve import is_booking
 from pulsefold.plans.labs.amendments import SAMPLE, has_sample, merged_results
 from pulsefold.plans.rides.points import RIDE
@@ -22,7 +23,7 @@ from pulsefold.plans.weights import eligible_weigh_ins, newest_weigh_ins
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sinks.keyed import KeyedTable
 from pulsefold.sources.tables import PANEL_TESTS
-from pulsefold.workspace import materialize
+from pulsefold.workspace import materialize, scratch_scope
 
 _RIDER_DAY = ["rider", "ride_date"]
 _BOOKING = [*FEED_WEEK, "surname_key", "practitioner", "start_date", "start_time", "end_time"]
@@ -35,8 +36,8 @@ class _Stored:
     spark: SparkSession
     folder: str
 
-    def _table(self, name: str, keys: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+    def _table(self, name: str, keys: list[str], partition_by: Column | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, partition_by=partition_by)
 
 
 class LatestWeights(_Stored):
@@ -46,11 +47,11 @@ class LatestWeights(_Stored):
         """Return the weights as they are now."""
         return self._weights.read()
 
+    @scratch_scope()
     def merge(self, weigh_ins: DataFrame) -> None:
         """Take in new weigh-ins. A late entry with an older date does not overwrite a weight."""
-        offered = eligible_weigh_ins(weigh_ins)
-        people = offered.select("user_id").distinct()
-        stored = self._weights.read_or_empty(offered).join(people, "user_id", "semi")
+        offered = materialize(newest_weigh_ins(eligible_weigh_ins(weigh_ins)))
+        stored = self._weights.read_near(offered).join(offered.select("user_id"), "user_id", "semi")
         self._weights.upsert(newest_weigh_ins(offered.unionByName(stored)))
 
     def changes_since(self, before: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ class LatestWeights(_Stored):
 class DailySummary(_Stored):
     """The daily time-trial summary.
 
-    It is kept beside each ride's totals per day, so a merge never rereads earlier trackpoints.
+    It is kept beside each ride's totals per day, so a merge never rereads earlier trackpoints. Both
+    are partitioned by day. A third table, partitioned by upload, tells which days a ride has.
     """
 
     def read(self) -> DataFrame:
@@ -92,25 +94,30 @@ class DailySummary(_Stored):
     def start(self, points: DataFrame, weights: DataFrame) -> None:
         """Build the summary afresh from trackpoints and the latest weights."""
         self._ride_days.replace(ride_days(points).withColumn("from_inbox", F.lit(False)))
-        self._summary.replace(self._summarise(self._ride_days.read(), weights))
+        days = self._ride_days.read()
+        self._days_of_rides.replace(days.select(*RIDE, *_RIDER_DAY))
+        self._summary.replace(self._summarise(days, weights))
 
+    @scratch_scope()
     def merge(self, points: DataFrame, weights: DataFrame) -> None:
         """Add rides. One that is already stored is replaced wholly, and a day left empty goes."""
         arrived = materialize(ride_days(points).withColumn("from_inbox", F.lit(True)))
-        stored = self._ride_days.read()
-        replaced = stored.join(arrived.select(*RIDE), RIDE, "semi")
-        vacated = materialize(null_safe_join(replaced, arrived, self._ride_days.keys, "anti"))
+        rides, days = arrived.select(*RIDE), arrived.select(*RIDE, *_RIDER_DAY)
+        replaced = self._days_of_rides.read(near=rides).join(rides, RIDE, "semi")
+        vacated = materialize(null_safe_join(replaced, days, self._ride_days.keys, "anti"))
 
-        touched = arrived.unionByName(vacated).select(*_RIDER_DAY).distinct()
-        staying = null_safe_join(stored, touched, _RIDER_DAY, "semi").join(
-            arrived.select(*RIDE), RIDE, "anti"
-        )
+        touched = days.unionByName(vacated).select(*_RIDER_DAY).distinct()
+        stored = null_safe_join(self._ride_days.read(near=touched), touched, _RIDER_DAY, "semi")
+        staying = stored.join(rides, RIDE, "anti")
         fresh = materialize(self._summarise(staying.unionByName(arrived), weights))
-        outdated = null_safe_join(self.read(), touched, _RIDER_DAY, "semi")
-        self._summary.upsert(
-            fresh, delete=null_safe_join(outdated, fresh, self._summary.keys, "anti")
+        outdated = null_safe_join(self._summary.read(near=touched), touched, _RIDER_DAY, "semi")
+        gone = null_safe_join(outdated, fresh, self._summary.keys, "anti")
+        together(
+            self.spark,
+            lambda: self._summary.upsert(fresh, delete=gone),
+            lambda: self._ride_days.upsert(arrived, delete=vacated),
         )
-        self._ride_days.upsert(arrived, delete=vacated)
+        self._days_of_rides.upsert(days, delete=vacated)
 
     @staticmethod
     def _summarise(days: DataFrame, weights: DataFrame) -> DataFrame:
@@ -118,11 +125,15 @@ class DailySummary(_Stored):
 
     @property
     def _summary(self) -> KeyedTable:
-        return self._table("summary", [*_RIDER_DAY, "user_id"])
+        return self._table("summary", [*_RIDER_DAY, "user_id"], _ride_day_number())
 
     @property
     def _ride_days(self) -> KeyedTable:
-        return self._table("ride_days", [*RIDE, "ride_date"])
+        return self._table("ride_days", [*RIDE, "ride_date"], _ride_day_number())
+
+    @property
+    def _days_of_rides(self) -> KeyedTable:
+        return self._table("days_of_rides", [*RIDE, "ride_date"], F.xxhash64("upload_id"))
 
 
 class Bookings(_Stored):
@@ -141,13 +152,14 @@ class Bookings(_Stored):
             F.col("last_seen.file_id").alias("last_file_id"),
         )
 
+    @scratch_scope()
     def merge(self, files: DataFrame) -> None:
         """Take in booking files, in any order. Files that were merged before are skipped."""
         version = F.struct("arrived_at", "file_id").alias("version")
-        offered = usable_files(files).select("*", version)
-        merged_before = self._files.read_or_empty(offered.select("file_id", *FEED_WEEK, "version"))
-        new = materialize(offered.join(merged_before.select("file_id"), "file_id", "anti"))
-        arrivals = new.select(*merged_before.columns)
+        offered = materialize(usable_files(files).select("file_id", *FEED_WEEK, version))
+        merged_before = self._files.read_near(offered)
+        arrivals = materialize(offered.join(merged_before.select("file_id"), "file_id", "anti"))
+        new = usable_files(chosen_files(files, arrivals)).select("*", version)
 
         versions = materialize(
             arrivals.unionByName(merged_before.join(arrivals.select(*FEED_WEEK), FEED_WEEK, "semi"))
@@ -160,13 +172,15 @@ class Bookings(_Stored):
     def _restated(self, new_files: DataFrame, versions: DataFrame) -> DataFrame:
         """Return all the bookings, stored and new, of the feed weeks in `versions`."""
         seen_in = {"first_seen": F.col("version"), "last_seen": F.col("version")}
-        sightings = (
+        sightings = materialize(
             file_slots(new_files, "version")
             .where(is_booking())
             .withColumns({"surname_key": name_key("surname"), **seen_in})
             .select(*_BOOKING, *seen_in)
         )
-        stored = self._bookings.read_or_empty(sightings).join(versions, FEED_WEEK, "semi")
+        # A version without rows still cancels its week's bookings.
+        weeks = sightings.unionByName(versions.select(*FEED_WEEK), allowMissingColumns=True)
+        stored = self._bookings.read_near(weeks).join(versions, FEED_WEEK, "semi")
         status = (
             F.when(F.col("last_seen") != F.col("last_version"), "cancelled")
             .when(F.col("first_seen") == F.col("first_version"), "kept")
@@ -182,11 +196,11 @@ class Bookings(_Stored):
 
     @property
     def _bookings(self) -> KeyedTable:
-        return self._table("bookings", _BOOKING)
+        return self._table("bookings", _BOOKING, _week_number())
 
     @property
     def _files(self) -> KeyedTable:
-        return self._table("files", ["file_id"])
+        return self._table("files", ["week_start", "file_id"], _week_number())
 
 
 class CurrentResults(_Stored):
@@ -196,6 +210,7 @@ class CurrentResults(_Stored):
         """Return the results as they are now, in the columns of `merged_results`."""
         return self._results.read()
 
+    @scratch_scope()
     def merge(self, panels: DataFrame, run_id: str) -> None:
         """Take in reports, in any order, and quarantine those that do not name their sample."""
         reports = panels.where(has_sample()).select(
@@ -208,12 +223,25 @@ class CurrentResults(_Stored):
             lambda: store.quarantine("panels", panels.where(~has_sample()), run_id),
             lambda: self._reports.upsert(reports),
         )
-        self._results.upsert(merged_results(self._reports.read().join(samples, SAMPLE, "semi")))
+        every_report = self._reports.read(near=samples).join(samples, SAMPLE, "semi")
+        self._results.upsert(merged_results(every_report))
 
     @property
     def _results(self) -> KeyedTable:
-        return self._table("results", [*SAMPLE, "test"])
+        return self._table("results", [*SAMPLE, "test"], _sample_day_number())
 
     @property
     def _reports(self) -> KeyedTable:
-        return self._table("reports", ["panel_id"])
+        return self._table("reports", ["date_time_received", "panel_id"], _sample_day_number())
+
+
+def _ride_day_number() -> Column:
+    return F.unix_date(parse_dmy("ride_date"))
+
+
+def _week_number() -> Column:
+    return F.floor(F.unix_date("week_start") / 7)
+
+
+def _sample_day_number() -> Column:
+    return F.unix_date(utc_day("date_time_received"))

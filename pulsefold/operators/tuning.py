@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Spark cuts files into splits of 4 to 128 MB, so a table below the first size per core leaves at
 # least half of the cores idle.
 _SMALL_BYTES_PER_CORE = 2 << 20
-_MAX_SPLIT_BYTES = 128 << 20
+
+_WIDE_TASK_BYTES = 16 << 20
+
+# Spark's own limit for a shuffle. An estimate beyond it means that the size is unknown.
+_MAX_TASKS = 1 << 24
 
 _TINY_BYTES = 1 << 20
 _FEW_ROWS = 200_000
 _FEW_ROWS_BYTES = 16 << 20
 
-# Keeps a wild size estimate, such as that of a join, from asking for absurdly many tasks.
-_MAX_TASKS_PER_CORE = 32
-
 
 def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a table that is too small to be split, but costly to parse.
@@ -39,10 +42,12 @@ def partition_widely(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys`, or else evenly, ahead of a step that multiplies the rows.
 
     Adaptive execution sizes partitions by the bytes that go in, and would merge them into a few.
+    The number of tasks follows the size of `rows`, which must come from a stored table, not a join.
     """
-    cores = _cores(rows)
-    wanted = math.ceil(_estimated_bytes(rows) / _MAX_SPLIT_BYTES)
-    return rows.repartition(min(max(wanted, cores), cores * _MAX_TASKS_PER_CORE), *keys)
+    wanted = math.ceil(_estimated_bytes(rows) / _WIDE_TASK_BYTES)
+    if wanted > _MAX_TASKS:
+        return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
+    return rows.repartition(max(wanted, _cores(rows)), *keys)
 
 
 def broadcast_if_tiny(rows: DataFrame) -> DataFrame:

@@ -1,28 +1,43 @@
-"""A Parquet table that takes upserts and deletes by key.
+"""A partitioned Parquet table that takes upserts and deletes by key.
 
-Every write goes to a new numbered folder and counts only once Spark has committed it. A merge
+Every write goes to a new numbered folder, and counts only once that has its manifest. A merge
 thus writes just the rows that it changes, an interrupted one leaves the earlier table readable,
 and a DataFrame that was read earlier keeps showing the table as it was then.
 
-    <path>/000001-snapshot/
-    <path>/000002-changes-<write id>/
+    <path>/000001/_part=0/ ...
+    <path>/000002-<write id>/_part=5/
+    <path>/000002-<write id>/_manifest.json   the folders that now make up each partition
 
-A table has one writer at a time. Folders before the newest snapshot are never read again and can
-be left to the storage's retention policy.
+A merge reads and compacts only the partitions that it touches. A table has one writer at a time.
+What the newest manifest does not name is never read again, and is left to the retention policy.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsefold import filesystem
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.operators.ordered import first_per_key
-from pulsefold.operators.tuning import broadcast_if_few
+from pulsefold.operators.tuning import SHUFFLE_PARTITIONS, broadcast_if_few
 
-_DELETED = "_deleted"
+# The session setting for a new table's number of partitions; by default, that of a shuffle.
+TABLE_PARTITIONS = "spark.pulsefold.tablePartitions"
+
+_DELETED, _PART = "_deleted", "_part"
+_MANIFEST = "_manifest.json"
+
+
+class _Manifest(NamedTuple):
+    """A table's schema, and for each partition the folder of its snapshot, then of its changes."""
+
+    schema: dict
+    partitions: list[list[str]]
 
 
 @dataclass(frozen=True)
@@ -30,46 +45,42 @@ class KeyedTable:
     """A table with one row per combination of `keys`, in which null equals null.
 
     A new row replaces the stored row of its key. With `accumulate`, which maps every other column
-    to `F.sum`, `F.min` or `F.max`, all the rows of a key are combined instead. After
-    `compact_after` change sets, they are folded into a new snapshot.
+    to `F.sum`, `F.min` or `F.max`, all the rows of a key are combined instead.
+
+    `partition_by` is a whole number that follows from the keys, such as a day's; by default it is
+    their hash. Its values are dealt round the partitions. After `compact_after` change sets, a
+    partition is folded into a new snapshot.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     accumulate: Mapping[str, Callable[[str], Column]] | None = None
+    partition_by: Column | None = None
     compact_after: int = 16
 
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
-        return bool(self._committed())
+        return self._manifest() is not None
 
     def has_write(self, write_id: str) -> bool:
         """Tell whether an upsert with this `write_id` has been committed."""
-        return any(name.split("-", 2)[2:] == [write_id] for name in self._committed())
+        committed = filesystem.glob(self.spark, self.path, f"*-{write_id}/{_MANIFEST}")
+        return any(name.partition("-")[2] == f"{write_id}/{_MANIFEST}" for name in committed)
 
-    def read(self) -> DataFrame:
-        """Return the rows as they are now."""
-        live = [f"{self.path}/{name}" for name in self._live()]
-        if not live:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the rows as they are now, or those in the partitions that `near` falls in."""
+        manifest = self._manifest()
+        if manifest is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        snapshot = self.spark.read.parquet(live[0])
-        if len(live) == 1:
-            return snapshot.drop(_DELETED)
-        changes = self.spark.read.schema(snapshot.schema).parquet(*live[1:])
-        if self.accumulate:
-            return self._totals(snapshot.union(changes))
-        touched = broadcast_if_few(changes.select(*self.keys))
-        if len(live) > 2:
-            version = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
-            numbered = changes.withColumn("_version", version.cast("bigint"))
-            changes = first_per_key(numbered, self.keys, [-F.col("_version")]).drop("_version")
-        untouched = null_safe_join(snapshot, touched, self.keys, "anti")
-        return untouched.unionByName(changes.where(~F.col(_DELETED))).drop(_DELETED)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """Return the stored rows in the columns of `like`; none if the table does not exist yet."""
-        return self.read().select(*like.columns) if self.exists() else like.limit(0)
+        parts = range(len(manifest.partitions))
+        if near is not None:
+            parts = near.agg(F.collect_set(self._part(manifest))).first()[0]
+        return self._read(manifest, parts)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Like `read(near=rows)`, in the columns of `rows`, and empty before the first write."""
+        return self.read(rows).select(*rows.columns) if self.exists() else rows.limit(0)
 
     def upsert(
         self, rows: DataFrame, *, delete: DataFrame | None = None, write_id: str | None = None
@@ -80,43 +91,89 @@ class KeyedTable:
         """
         if delete is not None and self.accumulate:
             raise ValueError("An accumulating table takes no deletes")
-        suffix = f"-{write_id}" if write_id else ""
-        changes = (self._totals(rows) if self.accumulate else rows).withColumn(
-            _DELETED, F.lit(False)
-        )
-        if not self.exists():
-            self._commit(changes, f"snapshot{suffix}")
-            return
+        changes = _present(self._totals(rows) if self.accumulate else rows)
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, f"changes{suffix}")
-        if len(self._live()) > self.compact_after:
-            self._commit(self.read().withColumn(_DELETED, F.lit(False)), f"snapshot{suffix}")
+        manifest = self._commit(changes, self._manifest() or self._blank(changes), write_id)
+
+        lengths = enumerate(map(len, manifest.partitions))
+        if due := {part for part, length in lengths if length > self.compact_after}:
+            rest = [[] if part in due else names for part, names in enumerate(manifest.partitions)]
+            self._commit(_present(self._read(manifest, due)), manifest._replace(partitions=rest))
 
     def replace(self, rows: DataFrame) -> None:
         """Commit `rows` as the whole table."""
-        self._commit(rows.withColumn(_DELETED, F.lit(False)), "snapshot")
+        self._commit(_present(rows), self._blank(_present(rows)))
+
+    def _read(self, manifest: _Manifest, parts: Iterable[int]) -> DataFrame:
+        histories = [
+            [f"{self.path}/{name}/{_PART}={part}" for name in manifest.partitions[part]]
+            for part in parts
+        ]
+
+        def scan(versions: slice) -> DataFrame:
+            folders = [folder for history in histories for folder in history[versions]]
+            reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+            return reader.parquet(*folders, recursiveFileLookup=True)
+
+        rows, depth = scan(slice(1)), max(map(len, histories), default=0)
+        if depth > 1 and self.accumulate:
+            return self._totals(scan(slice(None)))
+        if depth > 1:
+            changes = scan(slice(1, None))
+            touched = broadcast_if_few(changes.select(*self.keys))
+            latest = changes if depth == 2 else self._latest(changes)
+            rows = null_safe_join(rows, touched, self.keys, "anti").unionByName(latest)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        version = F.regexp_extract("_metadata.file_path", r"/([0-9]+)[^/]*/[^/]+/[^/]+$", 1)
+        numbered = changes.withColumn("_version", version.cast("bigint"))
+        return first_per_key(numbered, self.keys, [-F.col("_version")]).drop("_version")
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         totals = [combine(name).alias(name) for name, combine in self.accumulate.items()]
         return rows.groupBy(*self.keys).agg(*totals)
 
-    def _commit(self, rows: DataFrame, label: str) -> None:
-        attempts = filesystem.glob(self.spark, self.path, "[0-9]*-*")
-        version = max(map(_version, attempts), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:06d}-{label}")
-
-    def _committed(self) -> list[str]:
-        markers = filesystem.glob(self.spark, self.path, "[0-9]*-*/_SUCCESS")
-        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version)
-
-    def _live(self) -> list[str]:
-        """List the newest snapshot and the change sets after it."""
-        committed = self._committed()
-        snapshots = [i for i, name in enumerate(committed) if name.split("-")[1] == "snapshot"]
-        return committed[max(snapshots, default=0) :]
+    def _part(self, manifest: _Manifest) -> Column:
+        value = F.xxhash64(*self.keys) if self.partition_by is None else self.partition_by
+        return F.pmod(F.coalesce(value, F.lit(0)), F.lit(len(manifest.partitions)))
+
+    def _blank(self, rows: DataFrame) -> _Manifest:
+        settings = self.spark.conf
+        count = int(settings.get(TABLE_PARTITIONS, settings.get(SHUFFLE_PARTITIONS)))
+        return _Manifest(rows.schema.jsonValue(), [[] for _ in range(count)])
+
+    def _commit(self, rows: DataFrame, before: _Manifest, write_id: str | None = None) -> _Manifest:
+        version = max(map(_version, self._attempts()), default=0) + 1
+        name = f"{version:06d}-{write_id}" if write_id else f"{version:06d}"
+        folder = f"{self.path}/{name}"
+        placed = rows.withColumn(_PART, self._part(before)).hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(folder)
+
+        written = set(filesystem.glob(self.spark, folder, f"{_PART}=*"))
+        partitions = [
+            [*names, name] if f"{_PART}={part}" in written else names
+            for part, names in enumerate(before.partitions)
+        ]
+        after = before._replace(partitions=partitions)
+        filesystem.write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(after._asdict()))
+        return after
+
+    def _attempts(self) -> list[str]:
+        """List the folders of all writes, committed or not, newest first."""
+        return sorted(filesystem.glob(self.spark, self.path, "[0-9]*"), key=_version, reverse=True)
+
+    def _manifest(self) -> _Manifest | None:
+        for name in self._attempts():
+            if filesystem.exists(self.spark, path := f"{self.path}/{name}/{_MANIFEST}"):
+                return _Manifest(**json.loads(filesystem.read_text(self.spark, path)))
+        return None
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_DELETED, F.lit(False))
 
 
 def _version(folder_name: str) -> int:

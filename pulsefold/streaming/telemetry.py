@@ -98,7 +98,7 @@ class RiderSessions:
         half_hour = F.window("session_start", f"{SESSION_GAP_MINS} minutes")
         pieces = batch.groupBy(rider_key().alias("about"), half_hour).agg(*totals).drop("window")
         pieces = materialize(pieces)
-        stored = self._table.read_or_empty(pieces).join(pieces.select("about"), "about", "semi")
+        stored = self._table.read_near(pieces).join(pieces.select("about"), "about", "semi")
 
         length = micros_between("session_start", "session_end").cast("decimal(18,0)") / MICROS
         open_for = F.make_interval(mins=F.lit(SESSION_GAP_MINS), secs=length)
@@ -122,7 +122,8 @@ class RiderSessions:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, ["about", "session_start"])
+        keys = ["about", "session_start"]
+        return KeyedTable(self.spark, self.path, keys, partition_by=F.xxhash64("about"))
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,15 @@
 """Merges give the same table whatever the order, the repeats and the stops."""
 
+import re
+
+import pytest
+
 from pulsefold.jobs.merges import Bookings, CurrentResults, DailySummary, LatestWeights
 from pulsefold.plans.labs.amendments import merged_results
 from pulsefold.plans.weights import latest_weights
 from pulsefold.sinks.keyed import KeyedTable
+from pulsefold.streaming.runner import drain, stream_table
+from pulsefold.streaming.telemetry import RiderSessions
 from tests.builders import WEIGH_INS, after, panel, ride, rows, stop, table
 
 ADA, BEN = "tt_1_Ada Vale.tcx", "tt_2_Ben Ross.tcx"
@@ -83,3 +89,52 @@ def test_reports_may_be_merged_late_and_twice(spark, store):
         current.merge(table(spark, "lab_panels", load), run_id)
     assert rows(current.read()) == rows(merged_results(table(spark, "lab_panels", sent)))
     assert rows(store.read("quarantine/panels"), "panel_id") == [(4,)]
+
+
+def load_weights(spark, folder: str, numbers) -> None:
+    entries = [(n, n, f"Person {n}", "01/09/2023", 60) for n in numbers]
+    LatestWeights(spark, folder).merge(table(spark, "weigh_ins", entries))
+
+
+def load_summary(spark, folder: str, numbers) -> None:
+    summary, points = DailySummary(spark, folder), [ride(ADA, [n * DAY], n)[0] for n in numbers]
+    load = summary.merge if summary.is_started() else summary.start
+    load(table(spark, "trackpoints", points), latest_weights(table(spark, "weigh_ins", WEIGH_INS)))
+
+
+def load_bookings(spark, folder: str, numbers) -> None:
+    text, issue = "user_id,Coach\nVale,Lee", 100 * len(numbers)
+    names = {n: f"coach_appts_{after(7 * n * DAY):%F}.csv" for n in numbers}
+    files = [(issue + n, 1, name, after(0), text) for n, name in names.items()]
+    Bookings(spark, folder).merge(table(spark, "booking_files", files))
+
+
+def load_results(spark, folder: str, numbers) -> None:
+    panels = [panel(n, "R1", after(n * DAY), crp="1") for n in numbers]
+    CurrentResults(spark, folder).merge(table(spark, "lab_panels", panels), "run")
+
+
+def load_sessions(spark, folder: str, numbers) -> None:
+    points = table(spark, "trackpoints", [ride(f"Rider {n}.tcx", [0])[0] for n in numbers])
+    points.write.parquet(f"{folder}/points", "append")
+    arriving = stream_table(spark, "trackpoints", f"{folder}/points")
+    writer = RiderSessions(spark, f"{folder}/sessions").follow(arriving)
+    drain(spark, writer, f"{folder}/checkpoint")
+
+
+@pytest.mark.parametrize(
+    "load", [load_weights, load_summary, load_bookings, load_results, load_sessions]
+)
+def test_merging_one_key_reads_one_partition_of_each_table(spark, tmp_path, monkeypatch, load):
+    load(spark, str(tmp_path), range(24))
+    opened, read = set(), KeyedTable._read
+
+    def spy(*args):
+        stored = read(*args)
+        opened.update(re.findall(r"(\w+)/[^/]+/_part=(\d+)", " ".join(stored.inputFiles())))
+        return stored
+
+    monkeypatch.setattr(KeyedTable, "_read", spy)
+    load(spark, str(tmp_path), [5])
+    assert len(list(tmp_path.glob("*/000001*/_part=*"))) > 4
+    assert opened and len(opened) == len(dict(opened))
