@@ -18,7 +18,6 @@ from pulsefold.plans.weights import WEIGHT_WINDOW, latest_weights
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources.tables import SCHEMAS
 from pulsefold.streaming.inboxes import encoder_inbox, ride_inbox
-from pulsefold.streaming.runner import drain
 
 _FORMS = {"people": PEOPLE, "weigh_ins": WEIGH_INS}
 
@@ -69,7 +68,7 @@ def time_trials(spark: SparkSession, args: Namespace) -> None:
         "protocol": Protocol(args.test_duration, args.season, smoothing=args.smoothing),
     }
     if args.checkpoint:
-        drain(spark, ride_inbox(store, weights, **options), args.checkpoint)
+        ride_inbox(store, weights, **options).drain(args.checkpoint)
     else:
         print(upload_time_trials(store, weights, **options) or "The inbox is empty")
 
@@ -82,6 +81,7 @@ def time_trials(spark: SparkSession, args: Namespace) -> None:
     argument("--reports", required=True, help="folder for the CSV reports"),
     argument("--first-test", default="ferritin", help="clean header of the first test"),
     argument("--last-test", default="gfr", help="clean header of the last test"),
+    argument("--labelled", action="store_true", help="head the reports as clinicians know them"),
     _STRICT_NAMES,
     _RUN_ID,
     _STORE,
@@ -99,6 +99,7 @@ def labs(spark: SparkSession, args: Namespace) -> None:
         entered_by=args.uploader,
         first_test=args.first_test,
         last_test=args.last_test,
+        labelled=args.labelled,
         strict_names=args.strict_names,
     )
     print(f"{count} results published")
@@ -137,6 +138,6 @@ def appointments(spark: SparkSession, args: Namespace) -> None:
 def encoder(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of encoder exports into one continuous series per file."""
     if args.checkpoint:
-        drain(spark, encoder_inbox(spark, args.source, args.target), args.checkpoint)
+        encoder_inbox(spark, args.source, args.target).drain(args.checkpoint)
     else:
         convert_encoder_folder(spark, args.source, args.target).groupBy("status").count().show()

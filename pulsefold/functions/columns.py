@@ -9,3 +9,8 @@ ColumnLike = Column | str
 def as_column(value: ColumnLike) -> Column:
     """Return the column that `value` is or names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(name: str) -> Column:
+    """Return the column with exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

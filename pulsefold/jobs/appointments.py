@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,22 +12,28 @@ from pyspark.sql import functions as F
 from pulsefold.concurrency import together
 from pulsefold.functions.dates import dmy_problem
 from pulsefold.functions.text import name_key
-from pulsefold.jobs.ingest import ingest_feeds
 from pulsefold.plans.appointments.calendar import appointment_calendar, untimed_slots
+from pulsefold.plans.appointments.extras import extra_columns, extra_value, extras_by_feed, widen
 from pulsefold.plans.appointments.feeds import (
+    FEED_WEEK,
     FEEDS,
     PHYSIO,
     REHAB,
+    SLOT_TIMES,
+    STANDARD_FEEDS,
     Feed,
+    describe_files,
     file_slots,
     newest_versions,
+    unusable_files,
+    usable_files,
 )
 from pulsefold.plans.appointments.resolve import file_appointments, is_booking
 from pulsefold.plans.people import bookable_people, require_unambiguous
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sources import folders
 from pulsefold.sources.documents import PROBLEM
-from pulsefold.workspace import materialize
+from pulsefold.workspace import materialize, scratch_scope
 
 CALENDAR = "Appointment Calendar"
 
@@ -46,10 +53,10 @@ class Uploaded(NamedTuple):
     quarantined: int
 
 
-def form_of(feed: Feed) -> Form:
+def form_of(feed: Feed, widens: bool = False) -> Form:
     """Return the form that a feed's appointments are published to."""
     labels = {"practitioner": feed.practitioner_label, "physio": "Physio"}
-    return Form(feed.target_form, "start_date", labels)
+    return Form(feed.target_form, "start_date", labels, widens)
 
 
 def coming_week(today: dt.date | None = None) -> dt.date:
@@ -58,12 +65,13 @@ def coming_week(today: dt.date | None = None) -> dt.date:
     return today + dt.timedelta(days=-today.weekday() % 7)
 
 
-def read_feeds(spark: SparkSession, folder: str, week: dt.date | None = None) -> DataFrame:
-    """Read the booking files in a folder. Given a `week`, those of other weeks are not opened."""
-    pattern = f"*_appts_{{{week:%Y-%m-%d},{week:%d-%m-%Y}}}*" if week else "*"
-    return folders.booking_files(folders.read_folder(spark, folder, pattern))
+def list_feeds(spark: SparkSession, folder: str, week: dt.date | None = None) -> folders.Listing:
+    """List the booking files in a folder, or those of one `week`."""
+    dates = [f"{week:%Y-%m-%d}", f"{week:%d-%m-%Y}"] if week else []
+    return folders.list_folder(spark, folder, *[f"*_appts_{date}*" for date in dates])
 
 
+@scratch_scope()
 def upload_appointments(
     store: FormStore,
     people: DataFrame,
@@ -77,45 +85,79 @@ def upload_appointments(
     """Publish the feeds of one `week`, by default the coming one, or of `all_weeks` in `folder`.
 
     Of a site's files for one feed and week, the last to arrive counts. Unusable files, and rows
-    whose date is not exactly dd/mm/yyyy, are quarantined. A form's rows for a week are replaced as
-    a whole, so the folder must hold that week's files of every site.
+    whose date is not exactly dd/mm/yyyy, are quarantined. A file replaces the stored rows of its
+    own site, feed and week, and no others. Its extra fields are stored as columns.
 
     A booking goes to everyone with its surname. With `strict_names`, the job raises
     `AmbiguousName` instead, before it publishes anything.
     """
     if week and all_weeks:
         raise ValueError("Give a week or ask for all weeks, not both")
-    spark = store.spark
     week = None if all_weeks else week or coming_week()
-    files = materialize(read_feeds(spark, folder, week).hint("rebalance"))
-    usable = ingest_feeds(files, store, f"week-{week or 'all'}")
+    listing = list_feeds(store.spark, folder, week)
 
-    run_id = F.concat(F.lit("week-"), F.col("week_start").cast("string"))
+    def reopen(chosen: DataFrame) -> DataFrame:
+        return folders.booking_files(listing.only(chosen.select("relative_path")).read())
+
+    files, run_id = folders.booking_files(listing.read()), f"week-{week or 'all'}"
+    return publish_feeds(store, people, files, reopen, run_id, entered_by, strict_names)
+
+
+@scratch_scope()
+def publish_feeds(
+    store: FormStore,
+    people: DataFrame,
+    files: DataFrame,
+    reopen: Callable[[DataFrame], DataFrame],
+    run_id: str,
+    entered_by: int,
+    strict_names: bool = False,
+) -> Uploaded:
+    """Publish a table of booking files, as `upload_appointments` does a folder.
+
+    The files that count are chosen by name, header and arrival alone. `reopen` returns just those
+    again, so that no file's text is shuffled or copied.
+    """
+    described = materialize(describe_files(files))
+    _, newest = together(
+        store.spark,
+        lambda: store.quarantine(
+            "booking files", unusable_files(described), run_id, within=described.select("site_id")
+        ),
+        lambda: materialize(newest_versions(described)),
+    )
+    week_run = F.concat(F.lit("week-"), F.col("week_start").cast("string"))
     # Seven rows, each with one entry per week.
-    runs_by_feed = dict(usable.groupBy("feed").agg(F.collect_set(run_id)).collect())
+    runs_by_feed = dict(newest.groupBy("feed").agg(F.collect_set(week_run)).collect())
     if missing := [feed.name for feed in FEEDS if feed.name not in runs_by_feed]:
         _log.warning("No usable file for the feeds %s", ", ".join(missing))
 
-    slots, directory = file_slots(newest_versions(usable)), bookable_people(people)
+    slots, directory = file_slots(usable_files(reopen(newest))), bookable_people(people)
     if strict_names:
         booked = slots.where(is_booking()).withColumn("surname_key", name_key("surname"))
         require_unambiguous(booked, directory, "surname_key")
-    checks = {RUN_ID: run_id, PROBLEM: dmy_problem("start_date")}
+    checks = {RUN_ID: week_run, PROBLEM: dmy_problem("start_date")}
     appointments = materialize(
         file_appointments(slots, directory).withColumns(checks).sortWithinPartitions("feed")
     )
+    extras = extras_by_feed(appointments)
+
+    def quarantine() -> int:
+        undated, runs = appointments.dropna(subset=[PROBLEM]), set().union(*runs_by_feed.values())
+        return store.quarantine("appointment dates", undated, sorted(runs), newest[FEED_WEEK])
+
+    def publish(feed: Feed) -> int:
+        form, of_feed = form_of(feed, widens=True), F.col("feed") == feed.name
+        known = extra_columns(store.records(form)) if store.runs(form.name) else {}
+        reserved = [*form.labels.values(), "event_date", "entered_by"]
+        dated = appointments.where(of_feed & F.col(PROBLEM).isNull())
+        rows = widen(dated, extras.get(feed.name, ()), known, reserved).drop(*_not_stored(feed))
+        loaded = newest.where(of_feed).select("site_id", "week_start")
+        return store.publish(form, rows, runs_by_feed[feed.name], entered_by, within=loaded)
 
-    all_runs = sorted(set().union(*runs_by_feed.values()))
     present = [feed for feed in FEEDS if feed.name in runs_by_feed]
     quarantined, *counts = together(
-        spark,
-        lambda: store.quarantine(
-            "appointment dates", appointments.dropna(subset=[PROBLEM]), all_runs
-        ),
-        *[
-            partial(_publish_feed, store, feed, appointments, runs_by_feed[feed.name], entered_by)
-            for feed in present
-        ],
+        store.spark, quarantine, *[partial(publish, feed) for feed in present]
     )
     return Uploaded({feed.target_form: count for feed, count in zip(present, counts)}, quarantined)
 
@@ -124,12 +166,25 @@ def published_appointments(store: FormStore) -> DataFrame:
     """Read the seven forms as one table, in which `target_form` names each row's form."""
     nothing = store.spark.createDataFrame([], _APPOINTMENT_SCHEMA).limit(0)
     forms = [
-        store.records(form).withColumn("target_form", F.lit(form.name))
+        _without_extras(store.records(form)).withColumn("target_form", F.lit(form.name))
         for form in map(form_of, FEEDS)
         if store.runs(form.name)
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), forms, nothing)
-    return stacked.select(*nothing.columns)
+    return stacked.select(*nothing.columns).distinct()
+
+
+def published_extras(store: FormStore, headers: Sequence[str]) -> DataFrame:
+    """Read the six standard forms as one table, with the extra columns under these `headers`."""
+    nothing = store.spark.createDataFrame([], _APPOINTMENT_SCHEMA).limit(0)
+    shown = ["site_id", "week_start", "user_id", "practitioner", *SLOT_TIMES]
+
+    def read(form: Form) -> DataFrame:
+        records = store.records(form) if store.runs(form.name) else nothing
+        extras = [extra_value(records, header).alias(header, metadata={}) for header in headers]
+        return records.select(F.lit(form.name).alias("target_form"), *shown, *extras)
+
+    return reduce(DataFrame.union, [read(form_of(feed, widens=True)) for feed in STANDARD_FEEDS])
 
 
 def publish_calendar(
@@ -144,12 +199,10 @@ def publish_calendar(
     return store.read(CALENDAR, run_id)
 
 
-def _publish_feed(
-    store: FormStore, feed: Feed, appointments: DataFrame, runs: list[str], entered_by: int
-) -> int:
-    rows = appointments.where((F.col("feed") == feed.name) & F.col(PROBLEM).isNull())
-    if feed != PHYSIO:
-        rows = rows.drop("physio")
-    if feed == REHAB:
-        rows = rows.drop("extras", "extra_columns")
-    return store.publish(form_of(feed), rows.drop("feed", PROBLEM), runs, entered_by)
+def _not_stored(feed: Feed) -> list[str]:
+    unused = {"feed": True, PROBLEM: True, "physio": feed != PHYSIO, "extras": feed == REHAB}
+    return [name for name, is_unused in unused.items() if is_unused]
+
+
+def _without_extras(records: DataFrame) -> DataFrame:
+    return records.drop(*extra_columns(records).values())

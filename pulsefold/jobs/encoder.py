@@ -1,10 +1,11 @@
 """The encoder job: convert a folder of exports into one continuous series per file."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold import filesystem
-from pulsefold.concurrency import together
 from pulsefold.functions.text import missing_as_null
 from pulsefold.plans.encoder import MEASURES, SAMPLE_HEADER, continuous_series, conversion_record
 from pulsefold.sinks.forms import FormStore
@@ -12,10 +13,14 @@ from pulsefold.sinks.reports import write_csv_per_file
 from pulsefold.sources import folders
 from pulsefold.sources.csv_text import csv_rows
 from pulsefold.sources.documents import PROBLEM
-from pulsefold.workspace import materialize
+from pulsefold.workspace import materialize, scratch_scope
 
+# What became of the files of each run. It is written last, so a run that appears here is complete.
 RECORD = "audit/encoder files"
 
+_LOG = "_log"
+_RUN_PREFIX = "arrivals-"
+
 _SERIES_TYPES = {
     "time_index": "bigint",
     "time_in_rep": "double",
@@ -26,7 +31,7 @@ _SERIES_TYPES = {
 
 def conversion_log(spark: SparkSession, target: str) -> FormStore:
     """Return the store, inside an output folder, of its record and quarantine tables."""
-    return FormStore(spark, f"{target}/_log")
+    return FormStore(spark, f"{target}/{_LOG}")
 
 
 def convert_encoder_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -35,22 +40,54 @@ def convert_encoder_folder(spark: SparkSession, source: str, target: str) -> Dat
     A file without samples gets just a header, so a rerun leaves no earlier output standing. The
     inputs are not touched. Returns the record of what became of each file.
     """
-    filesystem.require_outside(spark, source, target)
-    filesystem.require_outside(spark, target, source)
     run_id = "whole-folder"
-    convert_files(folders.csv_files(folders.read_folder(spark, source)), target, run_id)
+    with scratch_scope():
+        _convert(_list_exports(spark, source, target), target, run_id, write_empty=True)
     return conversion_log(spark, target).read(RECORD, run_id)
 
 
-def convert_files(files: DataFrame, target: str, run_id: str, *, write_empty: bool = True) -> None:
-    """Write the series of `files`, then record and quarantine them under `run_id`."""
-    log = conversion_log(files.sparkSession, target)
-    # Small files are slow to open, so they are opened once and packed.
-    files = materialize(files.drop("modified_at", "arrived_at").hint("rebalance"))
-    series = materialize(continuous_series(files))
-    record = materialize(conversion_record(files, series))
+@scratch_scope()
+def convert_new_exports(
+    spark: SparkSession, source: str, target: str, only: DataFrame | None = None
+) -> str | None:
+    """Convert the exports that are not on record yet, or that have been replaced since.
+
+    With `only`, a table of `relative_path`, the other files wait for a later run. Returns the run's
+    id, or None if nothing is new. A retry gets the id of the run that failed.
+    """
+    log, waiting = conversion_log(spark, target), _list_exports(spark, source, target)
+    if complete := log.runs(RECORD):
+        waiting = waiting.without(log.read(RECORD).select(*folders.FILE_VERSION))
+    if only is not None:
+        waiting = waiting.only(only)
+    if waiting.entries.isEmpty():
+        return None
+    run_id = f"{_RUN_PREFIX}{len(complete) + 1:06d}"
+    _convert(waiting, target, run_id, write_empty=False)
+    return run_id
+
+
+def series_by_path(files: DataFrame) -> DataFrame:
+    """Return the continuous series of `files` under their `relative_path` in place of their id."""
+    by_path = files.select(F.col("relative_path").alias("file_id"), "csv_text")
+    return continuous_series(by_path).withColumnRenamed("file_id", "relative_path")
+
+
+def _list_exports(spark: SparkSession, source: str, target: str) -> folders.Listing:
+    filesystem.require_outside(spark, source, target)
+    filesystem.require_outside(spark, target, source)
+    return folders.list_folder(spark, source)
+
+
+def _convert(exports: folders.Listing, target: str, run_id: str, *, write_empty: bool) -> None:
+    """Write the series, then quarantine and record the files."""
+    tasks = exports.task_count()
+    files = folders.csv_files(exports.read(tasks))
+    # Spark forgets the partitioning where the files are read. The text is smaller than its samples.
+    series = materialize(series_by_path(files.repartition(tasks, "relative_path")))
+    record = materialize(conversion_record(files, series.withColumn("file_id", folders.file_id())))
     outputs = record if write_empty else record.where(F.col("row_count") > 0)
-    write_csv_per_file(series, outputs, "file_id", "time_index", target)
+    write_csv_per_file(series, outputs, "time_index", target)
 
     rejected = record.where(F.col("status") == "rejected").select(
         "file_id",
@@ -58,16 +95,16 @@ def convert_files(files: DataFrame, target: str, run_id: str, *, write_empty: bo
         "relative_path",
         F.lit(f"missing column: {SAMPLE_HEADER}").alias(PROBLEM),
     )
-    together(
-        log.spark,
-        lambda: log.quarantine("encoder files", rejected, run_id),
-        lambda: log.write(RECORD, record, run_id),
-    )
+    log = conversion_log(files.sparkSession, target)
+    log.quarantine("encoder files", rejected, run_id)
+    log.write(RECORD, record, run_id)
 
 
 def read_converted(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of converted series back as one table, by the `file_id` of their exports."""
-    files = folders.csv_files(folders.read_folder(spark, folder)).select("file_id", "csv_text")
+    listing = folders.list_folder(spark, folder)
+    outputs = listing.entries.where(~F.col("relative_path").startswith(f"{_LOG}/"))
+    files = folders.csv_files(replace(listing, entries=outputs).read())[["file_id", "csv_text"]]
     typed = [
         missing_as_null(F.get("cells", position)).cast(kind).alias(name)
         for position, (name, kind) in enumerate(_SERIES_TYPES.items())

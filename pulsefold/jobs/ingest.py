@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.operators.tuning import spread
-from pulsefold.plans.appointments.feeds import unusable_files, usable_files
+from pulsefold.plans.appointments.feeds import describe_files, unusable_files, usable_files
 from pulsefold.plans.rides.points import POINT, RIDE
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources.documents import PROBLEM
@@ -31,5 +31,5 @@ def ingest_workbooks(files: DataFrame, store: FormStore, run_id: str) -> DataFra
 
 def ingest_feeds(files: DataFrame, store: FormStore, run_id: str) -> DataFrame:
     """Return the usable booking files, and quarantine the others, naming any missing column."""
-    store.quarantine("booking files", unusable_files(files), run_id)
+    store.quarantine("booking files", unusable_files(describe_files(files)), run_id)
     return usable_files(files)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pulsefold.concurrency import together
 from pulsefold.functions.dates import format_dmy
 from pulsefold.jobs.ingest import ingest_workbooks
+from pulsefold.operators.tuning import spread_by_range
 from pulsefold.plans.labs.patients import lab_patients
 from pulsefold.plans.labs.ranges import limits_by_sex, range_conflicts
-from pulsefold.plans.labs.reports import Report, flags_report, full_report, low_high_report
+from pulsefold.plans.labs.reports import LABELS, Report, flags_report, full_report, low_high_report
 from pulsefold.plans.labs.results import UNFLAGGED_TESTS, as_published, judge_results
 from pulsefold.plans.labs.values import TEST_ALIASES
 from pulsefold.plans.labs.workbooks import (
@@ -27,23 +28,9 @@ from pulsefold.sources import folders
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.sources.lookups import read_lookup
 from pulsefold.sources.tables import SCHEMAS
+from pulsefold.workspace import scratch_scope
 
-RESULTS = Form(
-    "Lab Results",
-    "test_date",
-    {
-        "first_name": "First Name",
-        "last_name": "Last Name",
-        "sex": "SEX",
-        "test_date": "Date",
-        "cycle_start": "first_day_current_cycle",
-        "test": "Test",
-        "value_text": "Value",
-        "units": "Units",
-        "abnormal": "Abnormal",
-        "reference_range": "Reference Range",
-    },
-)
+RESULTS = Form("Lab Results", "test_date", LABELS)
 
 # The clean headers under which the roster workbook and the survey export keep these columns.
 ROSTER_HEADERS = {"lab_id": "id", "store_surname": "sb_surname"}
@@ -63,6 +50,7 @@ class LabInputs:
     surveys: str
 
 
+@scratch_scope()
 def upload_lab_results(
     store: FormStore,
     people: DataFrame,
@@ -75,6 +63,7 @@ def upload_lab_results(
     last_test: str = "gfr",
     aliases: Mapping[str, str] = TEST_ALIASES,
     unflagged: Sequence[str] = UNFLAGGED_TESTS,
+    labelled: bool = False,
     strict_names: bool = False,
 ) -> int:
     """Publish the results in a folder of workbooks, and return how many rows that is.
@@ -82,6 +71,7 @@ def upload_lab_results(
     A workbook's tests are its columns from `first_test` through `last_test`, by clean header.
     Workbooks that are unreadable or lack a needed column are quarantined. The reports go to
     `<reports>/run_id=<run_id>`. Running again with the same `run_id` replaces that run's output.
+    For `labelled`, see `write_lab_reports`.
 
     A result goes to everyone with the patient's surname. With `strict_names`, the job raises
     `AmbiguousName` instead, before it publishes anything.
@@ -103,19 +93,33 @@ def upload_lab_results(
     judged = judge_results(workbook_results(panels, patients), limits_by_sex(ranges), unflagged)
     published = store.publish(RESULTS, as_published(judged, WORKBOOK_PANEL), run_id, entered_by)
     results = store.records(RESULTS, run_id).drop("event_date", "entered_by")
-    write_lab_reports(results, WORKBOOK_PANEL, f"{reports}/{RUN_ID}={run_id}")
+    write_lab_reports(results, WORKBOOK_PANEL, f"{reports}/{RUN_ID}={run_id}", labelled)
     return published
 
 
-def write_lab_reports(results: DataFrame, panel_key: Sequence[str], folder: str) -> list[str]:
-    """Write the full, the flagged and the low-and-high report, and return their paths."""
+def write_lab_reports(
+    results: DataFrame, panel_key: Sequence[str], folder: str, labelled: bool = False
+) -> dict[str, str]:
+    """Write the full, the flagged and the low-and-high report of stored `results`.
 
-    def write(build: Callable[..., Report]) -> str:
-        report = build(results, panel_key)
-        return write_report(report.rows, folder, report.name, report.order, report.columns)
+    `labelled` reports have the names and headings that clinicians know, and no ids or line numbers.
+    Returns the path of each report by its name.
+    """
 
-    builders = (full_report, flags_report, low_high_report)
-    return together(results.sparkSession, *[partial(write, build) for build in builders])
+    def write(build: Callable[..., Report], rows: DataFrame) -> tuple[str, str]:
+        report = build(rows, panel_key)
+        if not labelled:
+            return report.name, write_report(report.rows, folder, report.name)
+        shown, headings = report.for_clinicians(panel_key)
+        return report.title, write_report(shown, folder, report.title, headings=headings)
+
+    written = together(
+        results.sparkSession,
+        partial(write, full_report, spread_by_range(results, *panel_key, sized_like=results)),
+        partial(write, flags_report, results),
+        partial(write, low_high_report, results),
+    )
+    return dict(written)
 
 
 def _report_problems(

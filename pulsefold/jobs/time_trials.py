@@ -13,6 +13,7 @@ from pulsefold.plans.rides.trials import Protocol, trial_daily_summary, trial_sa
 from pulsefold.sinks.files import move_files
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sources import folders
+from pulsefold.workspace import scratch_scope
 
 SAMPLES = Form("Time Trial Raw", "ride_date", {"rider": "dancer", "ride_date": "date"})
 SUMMARY = Form(
@@ -33,7 +34,6 @@ SUMMARY = Form(
 # The files of each run. It is written last, so a run that appears here is complete.
 LEDGER = "audit/published ride files"
 
-_FILE = ["relative_path", "modified_at"]
 _RUN_PREFIX = "upload-"
 
 _DAY_SCHEMA = (
@@ -43,6 +43,7 @@ _DAY_SCHEMA = (
 )
 
 
+@scratch_scope()
 def upload_time_trials(
     store: FormStore,
     weights: DataFrame,
@@ -51,23 +52,28 @@ def upload_time_trials(
     archive: str,
     entered_by: int,
     protocol: Protocol = Protocol(),
+    only: DataFrame | None = None,
 ) -> str | None:
     """Publish every ride file in `inbox`, then move the files to `<archive>/<run id>`.
 
     `weights` are the latest weights, and `protocol` holds the test duration. Returns the run's id,
     or None if the inbox is empty. Runs are numbered by the complete runs before them, so a retry
     gets the id of the run that failed and replaces its rows. Run one upload per store at a time.
+
+    With `only`, a table of `relative_path`, the other files wait for a later run.
     """
-    spark = store.spark
-    filesystem.require_outside(spark, inbox, archive)
+    filesystem.require_outside(store.spark, inbox, archive)
+    waiting = folders.list_folder(store.spark, inbox)
     complete = [run for run in store.runs(LEDGER) if run.startswith(_RUN_PREFIX)]
     if complete:
-        finish_archiving(store, complete[-1], inbox, archive)
-
-    files = folders.ride_files(folders.read_folder(spark, inbox))
-    if files.isEmpty():
+        waiting = _finish_archiving(store, complete[-1], waiting, archive)
+    if only is not None:
+        waiting = waiting.only(only)
+    if waiting.entries.isEmpty():
         return None
+
     run_id = f"{_RUN_PREFIX}{len(complete) + 1:06d}"
+    files = folders.ride_files(waiting.read(), run_id)
     publish_rides(files, weights, store, run_id, entered_by, protocol)
     archive_rides(store, run_id, inbox, archive)
     return run_id
@@ -106,14 +112,18 @@ def archive_rides(store: FormStore, run_id: str, inbox: str, archive: str) -> in
     return move_files(store.read(LEDGER, run_id), inbox, f"{archive}/{run_id}")
 
 
-def finish_archiving(store: FormStore, run_id: str, inbox: str, archive: str) -> int:
-    """Archive what a complete run left behind if it stopped. Returns how many files moved.
+def _finish_archiving(
+    store: FormStore, run_id: str, waiting: folders.Listing, archive: str
+) -> folders.Listing:
+    """Archive what a complete run left behind if it stopped, and return what is still waiting.
 
     A file that has since arrived under the name of one of them is not the run's, and stays.
     """
-    waiting = folders.read_folder(store.spark, inbox).select(*_FILE)
-    left_behind = waiting.join(store.read(LEDGER, run_id), _FILE, "semi")
-    return move_files(left_behind, inbox, f"{archive}/{run_id}")
+    left_behind = waiting.only(store.read(LEDGER, run_id).select(*folders.FILE_VERSION)).entries
+    if left_behind.isEmpty():
+        return waiting
+    move_files(left_behind, waiting.root, f"{archive}/{run_id}")
+    return waiting.without(left_behind)
 
 
 def published_days(store: FormStore) -> DataFrame:

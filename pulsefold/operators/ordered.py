@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.functions.columns import ColumnLike
+from pulsefold.functions.columns import ColumnLike, as_column
 from pulsefold.operators.groups import Groups, earlier, nearest, overall
-from pulsefold.workspace import materialize
+from pulsefold.workspace import freeze
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
@@ -66,9 +66,7 @@ def with_quantiles(
     a group be split too.
     """
     count = F.when(F.col(value).isNull(), 0).otherwise(F.col(frequency) if frequency else 1)
-    ranked = groups.attach(
-        rows, [value, *tiebreak], _below=earlier(F.sum, count), _size=overall(F.sum, count)
-    )
+    ranks = {"_below": earlier(F.sum, count), "_size": overall(F.sum, count)}
     first = F.coalesce("_below", F.lit(0))
     neighbours, quantiles = {}, {}
     for name, fraction in fractions.items():
@@ -80,24 +78,26 @@ def with_quantiles(
         share = position - F.floor(position)
         between = under * (1 - share) + over * share
         quantiles[name] = F.when(under == over, under).otherwise(between)
-    return (
-        groups.attach(ranked, **neighbours)
-        .withColumns(quantiles)
-        .select(*rows.columns, *fractions)
-    )
+
+    def locate(some: Groups, part: DataFrame) -> DataFrame:
+        return some.attach(some.attach(part, [value, *tiebreak], **ranks), **neighbours)
+
+    return groups.apart(rows, locate).withColumns(quantiles).select(*rows.columns, *fractions)
 
 
 def with_rank(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
-    """Add each row's rank in the whole table, in ascending `order`. Ties share a rank.
+    """Sort the rows in ascending `order`, and add their rank in the whole table. Ties share a rank.
 
     A window without partitions would sort the table in one task. Here the sort is distributed,
     and each of its ranges is offset by the sizes of the ranges before it.
     """
-    placed = rows.orderBy(*order).withColumns(
+    keys = {f"_key_{number}": as_column(key) for number, key in enumerate(order)}
+    placed = rows.withColumns(keys).orderBy(*keys).withColumns(
         {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     )
-    # Range bounds are sampled anew on each evaluation, so the places are fixed by writing them.
-    placed = materialize(placed.withColumn("_row", F.min("_row").over(Window.partitionBy(*order))))
+    tied = placed.withColumn("_row", F.min("_row").over(Window.partitionBy(*keys)))
+    # Range bounds are sampled anew on each evaluation, so the places must be fixed.
+    placed = freeze(tied.drop(*keys))
     ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     # There is one offset per task of the sort, however large the table.

@@ -1,0 +1,67 @@
+"""Give each extra field of the booking feeds a column of its own.
+
+A column is named by its header. If that name is taken, in whatever case, it gets a number. So each
+column also records its header in its metadata, which Parquet keeps.
+"""
+
+import itertools
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pulsefold.functions.columns import named
+
+MAX_EXTRA_COLUMNS = 2000
+
+
+class Extra(NamedTuple):
+    """The `nth` column under a `header` in a file."""
+
+    header: str
+    nth: int = 1
+
+
+def extras_by_feed(appointments: DataFrame) -> dict[str, list[Extra]]:
+    """List the extras that each feed's `extra_fields` hold."""
+    kinds = appointments.select("feed", F.inline("extra_fields")).drop("value").distinct()
+    found = sorted(kinds.take(MAX_EXTRA_COLUMNS + 1))
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The feeds have more than {MAX_EXTRA_COLUMNS} different extra headers")
+    by_feed = itertools.groupby(found, key=lambda kind: kind.feed)
+    return {feed: [Extra(kind.header, kind.nth) for kind in kinds] for feed, kinds in by_feed}
+
+
+def extra_columns(table: DataFrame) -> dict[Extra, str]:
+    """Return the name of the column that holds each extra in a widened table."""
+    marked = (field for field in table.schema if "header" in field.metadata)
+    return {Extra(field.metadata["header"], field.metadata["nth"]): field.name for field in marked}
+
+
+def widen(
+    rows: DataFrame, extras: Iterable[Extra], known: dict[Extra, str], reserved: Iterable[str]
+) -> DataFrame:
+    """Replace `extra_fields` by the `known` columns, and by new ones for the other `extras`."""
+    names = dict(known)
+    taken = {name.lower() for name in ("", *rows.columns, *reserved, *known.values())}
+    for extra in sorted(set(extras) - known.keys(), key=lambda one: (one.nth, one.header)):
+        numbered = (f"{extra.header}_{number}" for number in itertools.count(max(extra.nth, 2)))
+        choices = itertools.chain([extra.header] if extra.nth == 1 else [], numbered)
+        names[extra] = next(name for name in choices if name.lower() not in taken)
+        taken.add(names[extra].lower())
+    values = [_value(extra).alias(name, metadata=extra._asdict()) for extra, name in names.items()]
+    return rows.select("*", *values).drop("extra_fields")
+
+
+def extra_value(table: DataFrame, header: str) -> Column:
+    """Return a widened table's leftmost column under exactly this `header`; null if it has none."""
+    name = extra_columns(table).get(Extra(header))
+    return named(name) if name else F.lit(None).cast("string")
+
+
+def _value(extra: Extra) -> Column:
+    def is_it(field: Column) -> Column:
+        return (field["header"] == extra.header) & (field["nth"] == extra.nth)
+
+    return F.get(F.filter("extra_fields", is_it), 0)["value"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.dates import coming_monday, parse_dmy, parse_iso_date, utc_day
 from pulsefold.functions.text import lookup, missing_as_null
 from pulsefold.operators.ordered import first_per_key
-from pulsefold.operators.tuning import computed_once
+from pulsefold.operators.tuning import broadcast_if_few, computed_once
 from pulsefold.sources.csv_text import csv_header, csv_rows
 from pulsefold.sources.documents import PROBLEM
 from pulsefold.sources.sheets import cell_at, missing_columns
@@ -92,23 +92,35 @@ def usable_files(files: DataFrame) -> DataFrame:
     return inspect_files(files).where(F.col(PROBLEM).isNull()).drop(PROBLEM)
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """List the files that give no slots, with the `problem`."""
-    return inspect_files(files).dropna(subset=[PROBLEM]).drop("csv_text", "header", "feed")
+def describe_files(files: DataFrame) -> DataFrame:
+    """Return the `inspect_files` without their text and header."""
+    return inspect_files(files).drop("csv_text", "header")
 
 
-def newest_versions(usable: DataFrame) -> DataFrame:
-    """Keep the last file to arrive for each site, feed and week."""
+def unusable_files(described: DataFrame) -> DataFrame:
+    """List the `describe_files` that give no slots, with the `problem`."""
+    return described.dropna(subset=[PROBLEM]).drop("feed")
+
+
+def newest_versions(described: DataFrame) -> DataFrame:
+    """Keep, of `describe_files`, the last usable one to arrive for each site, feed and week."""
+    usable = described.where(F.col(PROBLEM).isNull())
     return first_per_key(
         usable, FEED_WEEK, [-F.unix_micros("arrived_at"), F.bitwise_not("file_id")]
     )
 
 
+def chosen_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Keep the `files` whose id is in the stored table `chosen`."""
+    return files.join(broadcast_if_few(chosen.select("file_id")), "file_id", "semi")
+
+
 def file_slots(usable: DataFrame, *file_columns: str) -> DataFrame:
     """Read `usable_files` into one row per record, finding each column by its header.
 
-    The other non-empty fields are kept as `extra_fields`, a sorted list of header and value, and
-    printed as `extras`. Any `file_columns` are repeated on each of a file's rows.
+    The other non-empty fields are kept as `extra_fields`, each with its `header`, the number `nth`
+    of that header in the file and its `value`, and are printed as `extras`. Any `file_columns` are
+    repeated on each of a file's rows.
     """
     places = {
         f"{name}_col": F.array_position("header", _header_of(name)).cast("int") for name in _COLUMNS
@@ -172,15 +184,17 @@ def _header_of(column: str) -> Column:
 
 
 def _other_columns(places: Iterable[str]) -> Column:
-    """List the `header` and `index` of a file's columns that are at none of the `places`."""
-    numbered = F.transform(
-        "header", lambda name, i: F.struct(name.alias("header"), i.alias("index"))
-    )
+    """List the `header`, `nth` and `index` of a file's columns that are at none of the `places`."""
+
+    def describe(name: Column, index: Column) -> Column:
+        nth = index + 1 - F.size(F.array_remove(F.slice("header", 1, index), name))
+        return F.struct(name.alias("header"), nth.alias("nth"), index.alias("index"))
+
+    numbered = F.transform("header", describe)
     taken = F.array_compact(F.array(*places))
     return F.filter(numbered, lambda column: ~F.array_contains(taken, column["index"] + 1))
 
 
 def _extra_field(column: Column) -> Column:
     value = missing_as_null(F.get("cells", column["index"]))
-    field = F.struct(column["header"].alias("header"), value.alias("value"))
-    return F.when(value.isNotNull(), field)
+    return F.when(value.isNotNull(), column.dropFields("index").withField("value", value))

@@ -73,22 +73,11 @@ def rehab_appointments(file_slots: DataFrame, directory: DataFrame) -> DataFrame
 def file_appointments(file_slots: DataFrame, directory: DataFrame) -> DataFrame:
     """Return the distinct appointments in all seven feeds.
 
-    Those of the standard feeds keep their other fields, as `extras` and as the map `extra_columns`.
+    Those of the standard feeds keep their other fields, as `extras` and as `extra_fields`.
     """
     booked = file_slots.where(is_booking())
     is_standard = F.col("feed") != REHAB.name
     kept = {name: F.when(is_standard, F.col(name)) for name in ("extras", "extra_fields")}
-    distinct = (
-        match_surnames(booked.withColumns(kept), directory)
-        .groupBy(*FEED_WEEK, "user_id", "practitioner", *SLOT_TIMES, "extras")
-        .agg(F.min("extra_fields").alias("fields"))
-    )
-    # A map takes one value per header; `extras` shows them all.
-    once_each = F.filter(
-        "fields", lambda field, index: F.array_position("fields.header", field.header) == index + 1
-    )
-    return (
-        with_form(distinct)
-        .withColumn("extra_columns", F.map_from_entries(once_each))
-        .drop("fields")
-    )
+    matched = match_surnames(booked.withColumns(kept), directory)
+    details = ["user_id", "practitioner", *SLOT_TIMES, *kept]
+    return with_form(matched.select(*FEED_WEEK, *details).distinct())

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike, as_column
 from pulsefold.functions.numbers import parse_number
-from pulsefold.operators.tuning import partition_widely
+from pulsefold.operators.tuning import computed_once
 from pulsefold.sources.csv_text import csv_header, csv_rows
-from pulsefold.sources.sheets import cell_at, clean_headers, column_of
+from pulsefold.sources.sheets import cell_at, clean_headers, with_clean_names
 
 MEASURES = ("dist_mm", "dist_mm2", "speed_ms", "accel_ms2", "force_n", "power_w")
 DESCRIPTION_LINES = 5
@@ -58,28 +58,52 @@ def samples_by_rep(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFrame
     """Return the sample number `time_in_rep` and the six measures of each line and repetition.
 
     A line is paired with the column positions of each repetition, rather than being cut into
-    cells and pivoted back. This and all later steps are per file, so the text is shuffled once
-    and the samples never.
+    cells and pivoted back. The positions are worked out on the file's own row, without a join.
     """
-    texts = partition_widely(files.select("file_id", "csv_text"), "file_id")
-    sample_col = column_of(SAMPLE_HEADER).over(Window.partitionBy("file_id"))
-    blocks = (
-        encoder_headers(texts)
-        .withColumn("time_in_rep", sample_col)
-        .dropna(subset=["time_in_rep", "rep"])
-        .groupBy("file_id", "time_in_rep", "rep")
-        .agg(*[F.min(F.when(F.col("measure") == m, F.col("col_seq"))).alias(m) for m in MEASURES])
+    laid_out = _with_blocks(files.select("file_id", "csv_text")).where("sample_col > 0")
+    lines = csv_rows(laid_out.select("file_id", "sample_col", "blocks", "csv_text"))
+    paired = lines.where(F.col("row_seq") > skip).select("*", F.inline("blocks"))
+    return paired.select(
+        "file_id",
+        "row_seq",
+        parse_number(cell_at("sample_col")).alias("time_in_rep"),
+        "rep",
+        *[parse_number(cell_at(name)).alias(name) for name in MEASURES],
     )
-    numbers = {name: parse_number(cell_at(name)) for name in ("time_in_rep", *MEASURES)}
-    lines = csv_rows(texts).where(F.col("row_seq") > skip)
-    paired = lines.join(blocks.hint("shuffle_hash"), "file_id")
-    return paired.withColumns(numbers).select("file_id", "row_seq", "time_in_rep", "rep", *MEASURES)
+
+
+def _with_sample_col(files: DataFrame) -> DataFrame:
+    """Add each file's `clean_headers`, and `sample_col`, which is 0 if it has no sample numbers."""
+    position = F.array_position("clean_headers", SAMPLE_HEADER).cast("int")
+    named = with_clean_names(files, csv_header("csv_text"))
+    return named.withColumn("sample_col", F.coalesce(position, F.lit(0)))
+
+
+def _with_blocks(files: DataFrame) -> DataFrame:
+    """Add `blocks`: each `rep` of a file, with the leftmost column of each of its measures."""
+
+    def meaning(header: Column) -> Column:
+        measure, rep = parse_measure_header(header)
+        return F.struct(measure.alias("measure"), rep.alias("rep"))
+
+    def block(rep: Column) -> Column:
+        def column(measure: str) -> Column:
+            wanted = F.struct(F.lit(measure).alias("measure"), rep.alias("rep"))
+            return F.nullifzero(F.array_position("meanings", wanted)).cast("int").alias(measure)
+
+        return F.struct(rep.alias("rep"), *map(column, MEASURES))
+
+    meanings = F.transform("clean_headers", meaning)
+    described = computed_once(_with_sample_col(files), meanings=meanings)
+    reps = F.array_distinct(F.array_compact("meanings.rep"))
+    return computed_once(described, blocks=F.transform(reps, block))
 
 
 def continuous_series(files: DataFrame, skip: int = DESCRIPTION_LINES) -> DataFrame:
     """Lay each file's repetitions end to end, counting its rows by `time_index`.
 
-    Lines in which a repetition has no measure at all pad a short repetition, and are dropped.
+    Lines in which a repetition has no measure at all pad a short repetition, and are dropped. If
+    `files` are partitioned by `file_id`, neither this nor any later step per file shuffles.
     """
     samples = samples_by_rep(files, skip).dropna(how="all", subset=MEASURES)
     in_order = Window.partitionBy("file_id").orderBy(
@@ -97,22 +121,20 @@ def conversion_record(files: DataFrame, series: DataFrame) -> DataFrame:
     A file is `rejected` if it has no sample number column, `empty` if it has no samples, and
     otherwise `converted`. The record keeps the columns of `files` except the text.
     """
-    headers = clean_headers(files, "file_id", csv_header("csv_text"))
-    layouts = headers.groupBy("file_id").agg(column_of(SAMPLE_HEADER).alias("sample_col"))
     sizes = series.groupBy("file_id").agg(
         F.count("*").alias("row_count"), F.count_distinct("rep").alias("reps")
     )
     status = (
-        F.when(F.col("sample_col").isNull(), "rejected")
+        F.when(F.col("sample_col") == 0, "rejected")
         .when(F.col("row_count") == 0, "empty")
         .otherwise("converted")
     )
-    described = files.drop("csv_text")
     return (
-        described.join(layouts, "file_id", "left")
+        _with_sample_col(files)
+        .drop("csv_text")
         .join(sizes, "file_id", "left")
         .fillna(0, ["row_count", "reps"])
-        .select(*described.columns, status.alias("status"), "row_count", "reps")
+        .select(*files.drop("csv_text").columns, status.alias("status"), "row_count", "reps")
     )
 
 

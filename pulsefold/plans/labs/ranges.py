@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import finite, number_text
 from pulsefold.functions.text import paste_label
+from pulsefold.operators.groups import Groups
+from pulsefold.operators.ordered import fill_down
 
 UNKNOWN_SEX = "unknown"
 
@@ -33,11 +35,10 @@ def filled_sheet(ranges: DataFrame) -> DataFrame:
 
     The two columns are filled independently, so a test without a unit takes the previous test's.
     """
-    above = Window.orderBy("row_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    test, units = (F.last(name, ignorenulls=True).over(above) for name in ("test", "units"))
+    filled = fill_down(Groups([], split=False), ranges, ["row_seq"], ["test", "units"])
     limits = {name: finite(name) for name in _SIDES.values()}
-    filled = {"test": F.translate(F.lower(test), " ", "_"), "units": units, **limits}
-    return ranges.withColumns(filled).dropna(subset=["test"])
+    spelled = {"test": F.translate(F.lower("test"), " ", "_"), **limits}
+    return filled.withColumns(spelled).dropna(subset=["test"])
 
 
 def limits_by_sex(ranges: DataFrame) -> DataFrame:

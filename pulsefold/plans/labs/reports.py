@@ -13,34 +13,65 @@ from pulsefold.plans.labs.patients import PATIENT
 from pulsefold.plans.labs.ranges import LIMITS
 from pulsefold.plans.labs.results import is_out_of_range
 
+# The headings that clinicians know the columns by.
+LABELS = {
+    "first_name": "First Name",
+    "last_name": "Last Name",
+    "sex": "SEX",
+    "test_date": "Date",
+    "cycle_start": "first_day_current_cycle",
+    "test": "Test",
+    "value_text": "Value",
+    "units": "Units",
+    "abnormal": "Abnormal",
+    "reference_range": "Reference Range",
+}
+_REPORT_LABELS = {
+    **LABELS,
+    "value_numeric": "value",
+    "low_mid_cycle": "low_mid.cycle",
+    "high_mid_cycle": "high_mid.cycle",
+}
+_BOOKKEEPING = ["report_rank", "line_no", "test_seq", "range_scope"]
+
 _NO_VALUE = "-"
 
 
 @dataclass(frozen=True)
 class Report:
-    """The `rows` of a report, the `order` to write them in, and the `columns` to show."""
+    """A report's `name`, the `title` that clinicians know it by, and its `rows` in order."""
 
     name: str
+    title: str
     rows: DataFrame
-    order: Sequence[ColumnLike]
-    columns: Sequence[str]
+
+    def for_clinicians(self, panel_key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """Return the rows without the columns that only order them, and the columns' headings."""
+        shown = self.rows.drop(*panel_key, *_BOOKKEEPING)
+        return shown, [_REPORT_LABELS.get(name, name) for name in shown.columns]
 
 
 def flags_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
     """Report every flagged result by last name. `report_rank` is a row's place in that order."""
     flagged = results.dropna(subset=["abnormal"])
     ranked = with_rank(flagged, [*by_last_name(panel_key), "test_seq"], "report_rank")
-    return Report("flags", ranked, ["report_rank"], ["report_rank", *results.columns])
+    return Report("flags", "flags", ranked.select("report_rank", *results.columns))
 
 
 def low_high_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
     """Report the low and high results by last name, leaving out the phase-specific ones."""
-    rows = results.where(is_out_of_range())
-    return Report("low_high", rows, [*by_last_name(panel_key), "test_seq"], results.columns)
+    rows = results.where(is_out_of_range()).orderBy(*by_last_name(panel_key), "test_seq")
+    return Report("low_high", "flags_wo_phase", rows)
 
 
 def full_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
-    """Report all results in blocks of one panel and patient, whose details are shown once."""
+    """Report all results in order. Those partitioned by ranges of `panel_key` are not shuffled."""
+    lines = report_lines(results, panel_key).orderBy(*panel_key, "patient", "line_no")
+    return Report("full", "all_data", lines.drop("patient"))
+
+
+def report_lines(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> DataFrame:
+    """Number the results in blocks of one panel and `patient`, whose details are shown once."""
     block = [*panel_key, "patient"]
     lines = ["test_seq", F.asc_nulls_last("range_scope"), F.asc_nulls_last("units")]
     in_block = Window.partitionBy(*block).orderBy(*lines)
@@ -56,12 +87,12 @@ def full_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) ->
         **{name: F.coalesce(number_text(name), F.lit(_NO_VALUE)) for name in LIMITS},
         "value_numeric": F.col("value_numeric"),
     }
-    rows = (
+    return (
         results.withColumn("patient", F.struct(*PATIENT))
         .withColumn("line_no", F.row_number().over(in_block))
         .withColumns(shown)
+        .select(*block, "line_no", *shown)
     )
-    return Report("full", rows, [*block, *lines], [*panel_key, "line_no", *shown])
 
 
 def by_last_name(panel_key: Sequence[str] = ("panel_id",)) -> list[ColumnLike]:

@@ -10,7 +10,7 @@ from pulsefold.functions.numbers import parse_number
 from pulsefold.plans.labs.patients import with_patients
 from pulsefold.plans.labs.values import TEST_ALIASES, canonical_test, registered
 from pulsefold.sources.documents import PROBLEM
-from pulsefold.sources.sheets import cell_at, column_of, missing_columns, sheet_headers
+from pulsefold.sources.sheets import cell_at, missing_columns, with_clean_names
 
 WORKBOOK_PANEL = ["workbook_id", "row_seq"]
 
@@ -28,14 +28,14 @@ def workbook_layouts(
         "first_col": first_test,
         "last_col": last_test,
     }
-    header = F.struct("col_seq", canonical_test("clean_header", aliases).alias("name"))
-    layouts = (
-        sheet_headers(rows, "workbook_id")
-        .groupBy("workbook_id")
-        .agg(
-            F.sort_array(F.collect_list(header))["name"].alias("names"),
-            *[column_of(name).alias(place) for place, name in wanted.items()],
-        )
+    headers = F.col("clean_headers")
+    layouts = with_clean_names(rows.where(F.col("row_seq") == 0), F.col("cells")).select(
+        "workbook_id",
+        F.transform(headers, lambda header: canonical_test(header, aliases)).alias("names"),
+        *[
+            F.nullifzero(F.array_position(headers, name)).cast("int").alias(place)
+            for place, name in wanted.items()
+        ],
     )
     absent = [F.when(F.col(place).isNull(), name) for place, name in wanted.items()]
     return layouts.withColumn(PROBLEM, missing_columns(absent))

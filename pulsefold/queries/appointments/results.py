@@ -1,15 +1,20 @@
 """Queries on bookings and appointments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsefold.jobs.appointments import publish_calendar
+from pulsefold.jobs.appointments import publish_calendar, publish_feeds, published_extras
 from pulsefold.jobs.ingest import ingest_feeds
 from pulsefold.jobs.merges import Bookings
 from pulsefold.models.demand import demand_forecast
 from pulsefold.operators.ordered import first_per_key
 from pulsefold.plans.appointments import calendar, feeds, reach, resolve
-from pulsefold.queries.defaults import RUN, output_folder, output_store
+from pulsefold.queries.defaults import RUN, UPLOADER, output_folder, output_store
 from pulsefold.queries.inputs import Inputs
+from pulsefold.sources.documents import PROBLEM
+from pulsefold.workspace import materialize
 
 
 def booking_file_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,12 +49,27 @@ def appointments_reissue_merge(
     """Store each feed's first version, merge in the re-issues, and show each booking's fate."""
     files = Inputs(spark, data_dir)["booking_files"]
     bookings = Bookings(spark, output_folder(spark, out_dir))
-    originals = first_per_key(feeds.usable_files(files), feeds.FEED_WEEK, ["arrived_at", "file_id"])
-    bookings.merge(originals.select(*files.columns))
+    usable = feeds.describe_files(files).where(F.col(PROBLEM).isNull())
+    originals = materialize(first_per_key(usable, feeds.FEED_WEEK, ["arrived_at", "file_id"]))
+    bookings.merge(feeds.chosen_files(files, originals))
     bookings.merge(files)
     return bookings.read()
 
 
+def appointment_extra_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the feeds of half the sites and then of the rest, and read back notes and rooms."""
+    inputs, store = Inputs(spark, data_dir), output_store(spark, out_dir)
+    goes_first = F.hash("site_id") < 0
+    for sites in (goes_first, ~goes_first):
+        files = inputs["booking_files"].where(sites)
+        reopen = partial(feeds.chosen_files, files)
+        publish_feeds(store, inputs["people"], files, reopen, RUN, UPLOADER)
+    headers = {"Notes": "notes", "Room": "room"}
+    return published_extras(store, list(headers)).withColumnsRenamed(headers)
+
+
 def appointment_calendar(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

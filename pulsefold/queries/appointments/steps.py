@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions import dates
 from pulsefold.plans.appointments import feeds, resolve
 from pulsefold.queries.inputs import Inputs
+from pulsefold.workspace import materialize
 
 
 def coming_monday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +61,7 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the appointments in the newest file of each site, feed and week, without publishing."""
     inputs = Inputs(spark, data_dir)
-    slots = feeds.file_slots(feeds.newest_versions(feeds.usable_files(inputs["booking_files"])))
-    return resolve.file_appointments(slots, inputs.directory).drop("extra_columns")
+    files = inputs["booking_files"]
+    newest = materialize(feeds.newest_versions(feeds.describe_files(files)))
+    slots = feeds.file_slots(feeds.usable_files(feeds.chosen_files(files, newest)))
+    return resolve.file_appointments(slots, inputs.directory).drop("extra_fields").distinct()

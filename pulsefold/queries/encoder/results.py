@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsefold.operators.tuning import partition_widely
 from pulsefold.plans import encoder
 from pulsefold.sources.tables import Tables
 
@@ -13,7 +14,8 @@ def encoder_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoder_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each export's repetitions end to end as one series."""
-    return encoder.continuous_series(Tables(spark, data_dir)["encoder_files"])
+    files = Tables(spark, data_dir)["encoder_files"]
+    return encoder.continuous_series(partition_widely(files, "file_id"))
 
 
 def encoder_rep_summary(spark: SparkSession, data_dir: str) -> DataFrame:

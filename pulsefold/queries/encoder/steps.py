@@ -4,30 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.numbers import parse_number
-from pulsefold.jobs.encoder import read_converted
-from pulsefold.operators.tuning import spread
+from pulsefold.jobs.encoder import read_converted, series_by_path
+from pulsefold.operators.tuning import partition_widely
 from pulsefold.plans import encoder
 from pulsefold.queries.defaults import output_folder
 from pulsefold.sinks.reports import write_csv_per_file
 from pulsefold.sources.csv_text import csv_rows
 from pulsefold.sources.folders import labelled_path
-from pulsefold.sources.sheets import sheet_cells
+from pulsefold.sources.sheets import numbered_cells, sheet_cells
 from pulsefold.sources.tables import Tables
 
 
-def ordered_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the lines of each export, showing how wide each is and what it starts with."""
-    return csv_rows(_files(spark, data_dir)).select(
-        "file_id",
-        "row_seq",
-        F.array_size("cells").alias("width"),
-        F.get("cells", 0).alias("first_cell"),
-    )
-
-
 def skip_leading_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the lines that follow each export's header and description."""
-    return ordered_csv_scan(spark, data_dir).where(F.col("row_seq") > encoder.DESCRIPTION_LINES)
+    """Keep every cell of the lines that follow each export's header and description."""
+    lines = csv_rows(_files(spark, data_dir).select("file_id", "csv_text"))
+    return numbered_cells(lines.where(F.col("row_seq") > encoder.DESCRIPTION_LINES), "file_id")
 
 
 def parse_measure_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +64,12 @@ def csv_per_source_sink(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write each export's series as a CSV file of its own, and return what the files hold."""
-    files, folder = _files(spark, data_dir), output_folder(spark, out_dir)
-    outputs = files.select(
-        "file_id", labelled_path(file_id=F.col("file_id")).alias("relative_path")
-    )
-    write_csv_per_file(encoder.continuous_series(files), outputs, "file_id", "time_index", folder)
+    files, folder = Tables(spark, data_dir)["encoder_files"], output_folder(spark, out_dir)
+    paths = files.withColumn("relative_path", labelled_path(file_id=F.col("file_id")))
+    series = series_by_path(partition_widely(paths, "relative_path"))
+    write_csv_per_file(series, paths, "time_index", folder)
     return read_converted(spark, folder)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir)["encoder_files"], "file_id")
+    return partition_widely(Tables(spark, data_dir)["encoder_files"], "file_id")

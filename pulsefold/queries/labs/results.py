@@ -2,12 +2,15 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.jobs.ingest import ingest_workbooks
+from pulsefold.jobs.labs import write_lab_reports
 from pulsefold.jobs.merges import CurrentResults
 from pulsefold.models import blood
 from pulsefold.plans.labs import (
@@ -24,9 +27,9 @@ from pulsefold.plans.labs import (
 )
 from pulsefold.queries.defaults import RUN, output_folder, output_store
 from pulsefold.queries.inputs import Inputs
-from pulsefold.sinks.reports import write_report
+from pulsefold.sinks.reports import report_records, write_report
 from pulsefold.sources.sheets import sheet_cells
-from pulsefold.workspace import materialize
+from pulsefold.workspace import freeze, materialize, scratch_scope
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,9 +58,14 @@ def lab_range_limits(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ranges.range_limits(sheet)
 
 
-def lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def lab_results(
+    spark: SparkSession, data_dir: str, first_test: str = "ferritin", last_test: str = "gfr"
+) -> DataFrame:
     """Return every result with demographics, the limits for the patient's sex, and a flag."""
-    return results.as_published(Inputs(spark, data_dir).detailed_results)
+    inputs = Inputs(spark, data_dir)
+    panels, sheet = inputs["lab_panels"], inputs["lab_ranges"]
+    tests = values.column_range(panels.columns, first_test, last_test)
+    return results.as_published(results.detailed_results(panels, inputs.patients, sheet, tests))
 
 
 def lab_flags_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,13 +77,26 @@ def lab_low_high_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the shorter report of low and high results, by last name."""
-    out_of_range = materialize(lab_results(spark, data_dir).where(results.is_out_of_range()))
-    return _write(reports.low_high_report(out_of_range), out_dir)
+    ranged = _ranged(spark, data_dir, reports.by_last_name())
+    return _write(_computed_once(reports.low_high_report(ranged)), out_dir)
 
 
 def lab_full_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all results for reading, with demographics shown once per sample."""
-    return _write(reports.full_report(_ranged(spark, data_dir, ["panel_id"])), out_dir)
+    ranged = _ranged(spark, data_dir, ["panel_id"])
+    return _write(_computed_once(reports.full_report(ranged)), out_dir)
+
+
+def lab_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three reports as clinicians receive them, and return every written record."""
+    with scratch_scope():
+        stored, folder = materialize(lab_results(spark, data_dir)), output_folder(spark, out_dir)
+        paths = write_lab_reports(stored, ["panel_id"], folder, labelled=True)
+    written = [
+        report_records(spark, path).select(F.lit(name).alias("report"), "*")
+        for name, path in paths.items()
+    ]
+    return reduce(DataFrame.union, written)
 
 
 def lab_dropped_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +186,9 @@ def _ranged(spark: SparkSession, data_dir: str, order: Sequence[ColumnLike]) ->
 
 
 def _write(report: reports.Report, out_dir: str | None) -> DataFrame:
-    folder = output_folder(report.rows.sparkSession, out_dir)
-    write_report(report.rows, folder, report.name, report.order, report.columns)
-    return report.rows.select(*report.columns)
+    write_report(report.rows, output_folder(report.rows.sparkSession, out_dir), report.name)
+    return report.rows
+
+
+def _computed_once(report: reports.Report) -> reports.Report:
+    return replace(report, rows=freeze(report.rows))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions import numbers, text
 from pulsefold.jobs.labs import RESULTS
-from pulsefold.operators.tuning import spread
+from pulsefold.operators.tuning import broadcast_if_tiny, spread
 from pulsefold.plans.labs import patients, ranges, reports, values
 from pulsefold.plans.labs.results import is_out_of_range
 from pulsefold.queries.defaults import output_folder
@@ -116,7 +116,7 @@ def age_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each result with every line of its test on the range sheet, whomever it is for."""
     sheet = ranges.filled_sheet(Inputs(spark, data_dir)["lab_ranges"])
-    return unpivot_results(spark, data_dir).join(sheet, "test", "left")
+    return unpivot_results(spark, data_dir).join(broadcast_if_tiny(sheet), "test", "left")
 
 
 def filter_applicable_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +202,4 @@ def _by_last_name(results: DataFrame) -> DataFrame:
 
 
 def _full_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = reports.full_report(lab_results(spark, data_dir))
-    return report.rows.select(*report.columns)
+    return reports.report_lines(lab_results(spark, data_dir)).drop("patient")

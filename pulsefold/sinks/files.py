@@ -7,18 +7,16 @@ doing the work twice gives the same result, so lost and speculative tasks are ha
 
 import itertools
 import posixpath
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold import filesystem
+from pulsefold.filesystem import UNFINISHED, connect, qualify
 
 _WRITE_BUFFER_BYTES = 1 << 16
 
@@ -29,15 +27,15 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> in
     Without `order`, each row is a whole file. With it, the rows of one path are the file's pieces
     in that order; they are streamed out, never gathered in memory.
     """
-    root = filesystem.qualify(pieces.sparkSession, folder)
+    root = qualify(pieces.sparkSession, folder)
     if order:
         pieces = pieces.repartition("relative_path").sortWithinPartitions("relative_path", *order)
 
     def write(rows: Iterator[tuple]) -> Iterator[str]:
-        storage, base = _connect(root)
+        storage, base = connect(root)
         for name, parts in itertools.groupby(rows, key=itemgetter(0)):
             target = _prepare(storage, base, name)
-            unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
+            unfinished = f"{posixpath.dirname(target)}/{UNFINISHED}{uuid.uuid4().hex}"
             with storage.open_output_stream(unfinished, buffer_size=_WRITE_BUFFER_BYTES) as out:
                 for _, content in parts:
                     out.write(content)
@@ -52,11 +50,11 @@ def move_files(files: DataFrame, source: str, target: str) -> int:
 
     The folders must be on one file system. Files that have already gone are passed over.
     """
-    source_root, target_root = (filesystem.qualify(files.sparkSession, f) for f in (source, target))
+    source_root, target_root = (qualify(files.sparkSession, f) for f in (source, target))
 
     def move(rows: Iterator[tuple]) -> Iterator[str]:
-        storage, source_base = _connect(source_root)
-        _, target_base = _connect(target_root)
+        storage, source_base = connect(source_root)
+        _, target_base = connect(target_root)
         for (name,) in rows:
             try:
                 storage.move(f"{source_base}/{name}", _prepare(storage, target_base, name))
@@ -75,11 +73,6 @@ def _count_done(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[str]
     return rows.mapInArrow(run, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def _connect(folder: str) -> tuple[fs.FileSystem, str]:
-    """Open a qualified Hadoop path with PyArrow, which wants a URI and calls S3 just `s3`."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe="/:@"))
-
-
 def _prepare(storage: fs.FileSystem, base: str, name: str) -> str:
     """Return the full path of `name` below `base`, whose folder then exists."""
     if ".." in name.split("/"):

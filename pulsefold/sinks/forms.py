@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from pulsefold import filesystem
 from pulsefold.functions.dates import dmy_problem, parse_dmy
+from pulsefold.operators.joins import null_safe_join
+from pulsefold.workspace import materialize
 
 RUN_ID = "run_id"
 
@@ -29,11 +31,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Form:
-    """A form's name, its dd/mm/yyyy `date` column, and the labels that columns are stored under."""
+    """A form's name, its dd/mm/yyyy `date` column, and the labels that columns are stored under.
+
+    In a form that `widens`, later runs may have more columns than earlier ones.
+    """
 
     name: str
     date: str
     labels: Mapping[str, str] = field(default_factory=dict)
+    widens: bool = False
 
 
 @dataclass(frozen=True)
@@ -43,23 +49,33 @@ class FormStore:
     spark: SparkSession
     root: str
 
-    def publish(self, form: Form, rows: DataFrame, runs: Runs, entered_by: int) -> int:
+    def publish(
+        self,
+        form: Form,
+        rows: DataFrame,
+        runs: Runs,
+        entered_by: int,
+        within: DataFrame | None = None,
+    ) -> int:
         """Write records to a form, with a typed `event_date` and the uploader. Returns how many."""
         stamps = {"event_date": parse_dmy(form.date), "entered_by": F.lit(entered_by).cast("long")}
-        return self.write(form.name, rows.withColumns(stamps).withColumnsRenamed(form.labels), runs)
+        labelled = rows.withColumns(stamps).withColumnsRenamed(form.labels)
+        return self.write(form.name, labelled, runs, within)
 
     def records(self, form: Form, run: str | None = None) -> DataFrame:
         """Read a form's records under the column names that they were published with."""
         columns = {label: column for column, label in form.labels.items()}
-        return self.read(form.name, run).withColumnsRenamed(columns)
+        return self.read(form.name, run, all_columns=form.widens).withColumnsRenamed(columns)
 
     def scan(self, form: Form, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """Read the records of a form that are dated in a window, both bounds included."""
         return self.records(form).where(F.col("event_date").between(first_day, last_day))
 
-    def quarantine(self, name: str, rows: DataFrame, runs: Runs) -> int:
+    def quarantine(
+        self, name: str, rows: DataFrame, runs: Runs, within: DataFrame | None = None
+    ) -> int:
         """Set aside input that cannot be used, and return how many rows that is."""
-        return self._write_findings(f"quarantine/{name}", rows, runs)
+        return self._write_findings(f"quarantine/{name}", rows, runs, within)
 
     def audit(self, name: str, rows: DataFrame, runs: Runs) -> int:
         """Record findings for someone to look at, and return how many there are."""
@@ -70,11 +86,21 @@ class FormStore:
         failing = rows.withColumn("problem", dmy_problem(form.date)).dropna(subset=["problem"])
         return self.audit(f"{form.name} dates", failing, runs)
 
-    def write(self, table: str, rows: DataFrame, runs: Runs) -> int:
-        """Replace what the `runs` hold in a table by `rows`, and return how many those are."""
+    def write(
+        self, table: str, rows: DataFrame, runs: Runs, within: DataFrame | None = None
+    ) -> int:
+        """Replace what the `runs` hold in a table by `rows`, and return how many those are.
+
+        With `within`, only the stored rows that agree with one of its rows are replaced.
+        """
         single = isinstance(runs, str)
         run_id = F.lit(runs) if single else F.col(RUN_ID)
         partitions = {run: self._partition(table, run) for run in ([runs] if single else runs)}
+        staying = 0
+        if within is not None and partitions.keys() & self.runs(table):
+            stored = self.read(table, all_columns=True).where(F.col(RUN_ID).isin(*partitions))
+            others = materialize(null_safe_join(stored, within, within.columns, "anti"))
+            rows, staying = rows.unionByName(others, allowMissingColumns=True), others.count()
         written = Observation()
         # A constant run id is added last, where Spark sees that it need not sort the rows by it.
         (
@@ -87,13 +113,15 @@ class FormStore:
         # A dynamic overwrite passes over a run without rows, which would leave its old rows there.
         for run in partitions.keys() - set(written.get["runs"]):
             rows.drop(RUN_ID).limit(0).write.parquet(partitions[run], mode="overwrite")
-        return written.get["rows"]
+        return written.get["rows"] - staying
 
-    def read(self, table: str, run: str | None = None) -> DataFrame:
-        """Read a whole table with its `run_id`, or the rows of one run."""
-        return self.spark.read.parquet(
-            self._partition(table, run) if run else f"{self.root}/{table}"
-        )
+    def read(self, table: str, run: str | None = None, all_columns: bool = False) -> DataFrame:
+        """Read a whole table with its `run_id`, or the rows of one run.
+
+        `all_columns` looks at every file, to find the columns that only some runs have.
+        """
+        path = self._partition(table, run) if run else f"{self.root}/{table}"
+        return self.spark.read.parquet(path, mergeSchema=all_columns)
 
     def read_or_empty(self, table: Form | str, schema: str) -> DataFrame:
         """Read the columns in `schema` from a form or a table; no rows if no run has written it."""
@@ -112,8 +140,10 @@ class FormStore:
         """Tell whether a run has written a table."""
         return filesystem.exists(self.spark, self._partition(table, run))
 
-    def _write_findings(self, table: str, rows: DataFrame, runs: Runs) -> int:
-        count = self.write(table, rows, runs)
+    def _write_findings(
+        self, table: str, rows: DataFrame, runs: Runs, within: DataFrame | None = None
+    ) -> int:
+        count = self.write(table, rows, runs, within)
         if count:
             _log.warning("%d rows need attention in %s/%s", count, self.root, table)
         return count

@@ -1,57 +1,116 @@
-"""CSV for people to open: with a header, in a set order, and with `NA` for null."""
+"""CSV for people to open: with a header, in a set order, and with a bare `NA` for null."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pulsefold.functions.columns import ColumnLike
+from pulsefold import filesystem
+from pulsefold.functions.columns import ColumnLike, named
+from pulsefold.functions.numbers import number_text
 from pulsefold.functions.text import MISSING
+from pulsefold.operators.tuning import broadcast_if_few
 from pulsefold.sinks.files import write_files
+from pulsefold.sources.csv_text import csv_records, raw_fields, unquote
+from pulsefold.workspace import materialize
 
-_CSV_OPTIONS = {
-    "nullValue": MISSING,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# A part of a report fits in a spreadsheet, and in a task that reads it whole.
+_RECORDS_PER_FILE = 100_000
+
+# How far apart `monotonically_increasing_id` starts the numbers of consecutive tasks.
+_IDS_PER_TASK = 1 << 33
 
 
 def write_report(
     rows: DataFrame,
     folder: str,
     name: str,
-    order: Sequence[ColumnLike],
-    columns: Sequence[str] | None = None,
+    order: Sequence[ColumnLike] = (),
+    headings: Sequence[str] | None = None,
 ) -> str:
     """Write or replace the report `<folder>/report=<name>`, and return its path.
 
-    The sort is distributed: the part files, taken in name order, hold the rows in `order`.
-    `columns` chooses what is shown, so that a report can be ordered by columns that it hides.
+    The part files, taken in name order, hold the rows in `order`, or else in the order that they
+    have. Headers and text are always quoted, so the text `NA` differs from a missing value.
+    Numbers are printed without trailing zeros.
     """
-    path = f"{folder}/report={name}"
-    shown = rows.orderBy(*order).select(*(columns or rows.columns))
-    shown.write.options(**_CSV_OPTIONS).csv(path, header=True, mode="overwrite")
+    spark, path = rows.sparkSession, f"{folder}/report={name}"
+    header = ",".join(map(_quoted_name, headings or rows.columns))
+    record = F.concat_ws(",", *map(_printed, rows.schema))
+    # Spark's CSV writer cannot quote by type, so the records are written as text.
+    in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+    above = F.when(in_task % _RECORDS_PER_FILE == 0, header)
+    ordered = rows.orderBy(*order) if order else rows
+    lines, written = ordered.select(F.concat_ws("\n", above, record)), Observation()
+    writer = lines.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path)
+    if not written.get["rows"]:
+        spark.range(1, numPartitions=1).select(F.lit(header)).write.mode("overwrite").text(path)
+    for part in filesystem.glob(spark, path, "*.txt"):
+        filesystem.rename(spark, f"{path}/{part}", f"{path}/{part.removesuffix('.txt')}.csv")
     return path
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back what `write_report` wrote at `path`."""
-    reader = spark.read.options(**_CSV_OPTIONS)
-    return reader.csv(path, schema, header=True, multiLine=True)
+    """Read back the rows that `write_report` wrote at `path`."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = _parts(spark, path).select(F.posexplode("records").alias("position", "record"))
+    fields = records.where("position > 0").select(raw_fields("record").alias("fields"))
+
+    def value(position: int, field: StructField) -> Column:
+        text = F.col("fields")[position]
+        return F.when(text != MISSING, unquote(text)).cast(field.dataType).alias(field.name)
+
+    return fields.select(*[value(position, field) for position, field in enumerate(declared)])
 
 
-def write_csv_per_file(rows: DataFrame, files: DataFrame, key: str, order: str, folder: str) -> int:
-    """Write one CSV for each of `files`, at its `relative_path` below `folder`.
+def report_records(spark: SparkSession, path: str) -> DataFrame:
+    """Return a written report's `record_text` by `record_no`, with the header once, as record 0."""
+    parts = _parts(spark, path)
+    # There is one row here for each part file.
+    sizes = parts.select("part", (F.size("records") - 1).alias("rows"))
+    in_order = Window.orderBy("part")
+    offsets = sizes.select(
+        "part",
+        (F.sum("rows").over(in_order) - F.col("rows")).alias("rows_before"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+    )
+    records = parts.join(broadcast_if_few(materialize(offsets)), "part").select(
+        "rows_before", "is_first", F.posexplode("records").alias("position", "record_text")
+    )
+    return records.where("position > 0 OR is_first").select(
+        (F.col("rows_before") + F.col("position")).alias("record_no"), "record_text"
+    )
 
-    A CSV holds the `rows` that share its `key`, ordered by the column `order`. A file without rows
-    gets just the header, so that no earlier output outlives its input. Returns the number written.
+
+def write_csv_per_file(rows: DataFrame, files: DataFrame, order: str, folder: str) -> int:
+    """Write one CSV of numbers for each of `files`, at its `relative_path` below `folder`.
+
+    A CSV holds the `rows` with that `relative_path`, ordered by the column `order`. A file without
+    rows gets just the header, so that no earlier output outlives its input. Returns how many.
     """
-    shown = [name for name in rows.columns if name != key]
-    lines = rows.select(key, order, F.to_csv(F.struct(*shown), _CSV_OPTIONS).alias("line"))
-    paths = files.select(key, "relative_path")
+    shown = rows.drop("relative_path").columns
+    line = F.to_csv(F.struct(*shown), {"nullValue": MISSING})
     # The header has no position, and nulls sort first.
-    headers = paths.withColumn("line", F.lit(",".join(shown)))
-    pieces = lines.join(paths, key).unionByName(headers, allowMissingColumns=True)
+    headers = files.select("relative_path", F.lit(None).alias(order), F.lit(",".join(shown)))
+    pieces = rows.select("relative_path", order, line.alias("line")).union(headers)
     return write_files(pieces.withColumn("content", F.concat("line", F.lit("\n"))), folder, [order])
+
+
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    texts = spark.read.text(path, wholetext=True)
+    return texts.select("_metadata.file_name", csv_records("value")).toDF("part", "records")
+
+
+def _quoted_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _printed(field: StructField) -> Column:
+    value, quote = named(field.name), F.lit('"')
+    if field.dataType == StringType():
+        value = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
+    elif field.dataType == DoubleType():
+        value = number_text(value)
+    return F.coalesce(value.cast("string"), F.lit(MISSING))

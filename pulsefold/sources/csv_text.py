@@ -15,11 +15,21 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?:\A\uFEFF)?+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)"
 
 
+def csv_records(text: ColumnLike) -> Column:
+    """Split a document into its non-empty records."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def raw_fields(record: ColumnLike) -> Column:
+    """Split one record into its fields as they are written, with any quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
 def csv_fields(record: ColumnLike) -> Column:
     """Split one record into its unquoted fields."""
     record = as_column(record)
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(raw_fields(record), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def csv_header(text: ColumnLike) -> Column:
@@ -35,13 +45,13 @@ def csv_rows(files: DataFrame, text: str = "csv_text") -> DataFrame:
     quotes and line breaks. The other columns of `files` are repeated on each record.
     """
     others = [name for name in files.columns if name != text]
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
-    numbered = files.select(*others, F.posexplode(records).alias("row_seq", "_record"))
+    numbered = files.select(*others, F.posexplode(csv_records(text)).alias("row_seq", "_record"))
     return numbered.select(
         *others, F.col("row_seq").cast("bigint"), csv_fields("_record").alias("cells")
     )
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """Return the text that a raw field stands for."""
     inner = F.regexp_replace(field, r'^"((?:[^"]++|"")*+)"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

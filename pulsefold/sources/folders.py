@@ -10,38 +10,122 @@ Ids come from labels in the path, so that equal file names can be told apart:
     site_id=4,file_id=17@physio_appts_2024-07-29.csv  labels before a percent-encoded name
 
 Labels are optional. A file without them is identified by its path, and arrived when it was last
-modified. As everywhere in Spark, empty files and names starting with `_` or `.` are not read.
+modified.
+
+Folders are listed and read by tasks, through PyArrow. Spark's file source would pass over empty
+files and names that start with `_` or `.`, and would fail on a name with a colon.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold import filesystem
+from pulsefold.filesystem import UNFINISHED, connect, qualify
+from pulsefold.workspace import materialize
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What tells a file from another that was delivered under the same path.
+FILE_VERSION = ["relative_path", "modified_at", "size"]
+
+_ENTRIES = "relative_path string, modified_us bigint, size bigint"
+_ENTRY_TYPES = {"relative_path": pa.string(), "modified_us": pa.int64(), "size": pa.int64()}
+_STREAMED = "path string, modificationTime timestamp, length bigint, content binary"
 _LABELS_BEFORE_NAME = r"^(?:\w+=-?[0-9]+,?)+@"
 
-# A file stream skips files a week older than the newest it has seen, unless told otherwise.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A task reads about so many bytes, and opening a file costs as much as reading the second number.
+_TASK_BYTES = 32 << 20
+_OPENING_BYTES = 16 << 10
+
+
+@dataclass(frozen=True)
+class Listing:
+    """Some of the files below the folder `root`: `entries` with the columns `FILE_VERSION`."""
+
+    root: str
+    entries: DataFrame
+
+    def only(self, files: DataFrame) -> "Listing":
+        """Keep the entries that agree with a row of `files` in all its columns."""
+        return replace(self, entries=materialize(self.entries.join(files, files.columns, "semi")))
+
+    def without(self, files: DataFrame) -> "Listing":
+        """Drop the entries that agree with a row of `files` in all its columns."""
+        return replace(self, entries=materialize(self.entries.join(files, files.columns, "anti")))
+
+    def task_count(self) -> int:
+        """Return how many tasks the files' sizes call for."""
+        work = self.entries.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+        cores = self.entries.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(work / _TASK_BYTES))
+
+    def read(self, tasks: int | None = None) -> DataFrame:
+        """Add each file's `content`, which is null if the file has gone or may not be read.
+
+        The paths are dealt out to the `tasks` before any file is opened. A query that does not use
+        `content` opens no file.
+        """
+        root = self.root
+
+        @F.arrow_udf("binary")
+        def content(paths: pa.Array) -> pa.Array:
+            storage, base = connect(root)
+            return pa.array((_content(storage, base, path) for path in paths.to_pylist()), "binary")
+
+        dealt = self.entries.repartition(tasks or self.task_count(), "relative_path")
+        # Otherwise the optimizer would read a file again for each filter on its content.
+        return dealt.withColumn("content", content.asNondeterministic()("relative_path"))
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """Read the files below `folder` as `relative_path`, `modified_at` and `content`."""
-    return _load(spark, spark.read.option("pathGlobFilter", name_pattern), folder)
+def list_folder(spark: SparkSession, folder: str, *name_patterns: str) -> Listing:
+    """List all the files below `folder`, or those whose name fits one of the shell patterns.
 
+    Each subfolder is walked by a task. Only files that this library is still writing are left out.
+    If `folder` is itself a file, it is listed under the empty path.
+    """
+    root = qualify(spark, folder)
 
-def stream_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Like `read_folder`, but as a stream that takes up to `max_files` new files per batch."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch["size"].is_valid()).cast(pa.schema(_ENTRY_TYPES))
+                for path in batch["relative_path"].filter(batch["size"].is_null()).to_pylist():
+                    yield _entries_at(root, path, recursive, name_patterns or ("*",))
+
+        return entries.mapInArrow(run, _ENTRIES)
+
+    unknown = F.lit(None).cast("bigint")
+    top = spark.range(1, numPartitions=1).select(F.lit(""), unknown, unknown).toDF(*_ENTRY_TYPES)
+    children = expand(top, recursive=False).repartition(spark.sparkContext.defaultParallelism)
+    entries = expand(children, recursive=True).select(
+        "relative_path", F.timestamp_micros("modified_us").alias("modified_at"), "size"
+    )
+    return Listing(root, materialize(entries))
+
+
+def read_folder(spark: SparkSession, folder: str, *name_patterns: str) -> DataFrame:
+    """Read the files that `list_folder` finds, as `FILE_VERSION` and `content`."""
+    return list_folder(spark, folder, *name_patterns).read()
+
+
+def stream_arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Stream the `relative_path` of the files that Spark sees arrive, up to `max_files` a batch."""
+    root = qualify(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(_STREAMED)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _load(spark, reader, folder)
+    arrivals = reader.load(root, recursiveFileLookup=True, ignoreMissingFiles=True)
+    return arrivals.select(F.substr("path", F.lit(len(root) + 2)).alias("relative_path"))
 
 
-def ride_files(files: DataFrame) -> DataFrame:
-    """Shape a folder's files as rides. Unlabelled files in one subfolder form one upload."""
+def ride_files(files: DataFrame, run_id: str = "") -> DataFrame:
+    """Shape a folder's files as rides. A run's unlabelled files in one subfolder are one upload."""
     subfolder = F.regexp_extract("relative_path", r"(?s)^(.*)/", 1)
-    upload_id = F.coalesce(_label("upload_id"), F.xxhash64(subfolder))
+    upload_id = F.coalesce(_label("upload_id"), F.xxhash64(F.lit(run_id), subfolder))
     # The bytes are kept, so that the XML parser honours each document's declared encoding.
     return _shape(files, upload_id=upload_id, xml_text=F.col("content"))
 
@@ -73,14 +157,31 @@ def file_id(label: str = "file_id") -> Column:
     return F.coalesce(_label(label), F.xxhash64("relative_path"))
 
 
-def _load(spark: SparkSession, reader, folder: str) -> DataFrame:
-    root = filesystem.qualify(spark, folder)
-    reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(root).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("relative_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def _entries_at(root: str, path: str, recursive: bool, patterns: tuple[str, ...]) -> pa.RecordBatch:
+    """List what lies at a relative `path`. Folders that are yet to be listed have no size."""
+    storage, base = connect(root)
+    found = [storage.get_file_info(f"{base}/{path}" if path else base)]
+    if not found[0].is_file:
+        found = storage.get_file_info(fs.FileSelector(found[0].path, recursive=recursive))
+    entries = [
+        (info.path[len(base) + 1 :], (info.mtime_ns or 0) // 1000, info.size)
+        for info in found
+        if (info.is_file and _is_wanted(info.base_name, patterns))
+        or (info.type == fs.FileType.Directory and not recursive)
+    ]
+    return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY_TYPES)))
+
+
+def _is_wanted(name: str, patterns: tuple[str, ...]) -> bool:
+    return not name.startswith(UNFINISHED) and any(fnmatchcase(name, one) for one in patterns)
+
+
+def _content(storage: fs.FileSystem, base: str, path: str) -> bytes | None:
+    try:
+        with storage.open_input_stream(f"{base}/{path}" if path else base, None) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None
 
 
 def _shape(files: DataFrame, **columns: Column) -> DataFrame:

@@ -38,7 +38,7 @@ def read_lookup(
         return spark.read.schema(schema).parquet(path)
 
     declared = StructType.fromDDL(schema)
-    if "row_seq" in declared.names and len(files.inputFiles()) > 1:
+    if "row_seq" in declared.names and files.count() > 1:
         raise ValueError(f"{path}: the order of its rows matters, so it must be a single file")
     fields = [field for field in declared if field.name != "row_seq"]
     spellings = {field.name: (aliases or {}).get(field.name, field.name) for field in fields}

@@ -6,26 +6,37 @@ here is per file, and a file was a single input row, so no group can outgrow a t
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.functions.text import snake_case
+from pulsefold.operators.tuning import computed_once
 
 
-def clean_headers(files: DataFrame, key: str, header: Column) -> DataFrame:
-    """Return one row per header field: `key`, `col_seq` from 1, `raw_header` and `clean_header`.
+def with_clean_names(files: DataFrame, header: Column) -> DataFrame:
+    """Add a file's `header` as the array `raw_headers`, and cleaned as `clean_headers`.
 
     Clean headers are snake case. A file's repeated names get `_2`, `_3` and so on.
     """
-    fields = files.select(key, F.posexplode(header).alias("position", "raw_header"))
-    named = fields.withColumn("name", snake_case("raw_header"))
-    repeat = F.row_number().over(Window.partitionBy(key, "name").orderBy("position"))
-    suffix = F.when(F.col("repeat") > 1, F.col("repeat").cast("string"))
-    return named.withColumn("repeat", repeat).select(
+    named = computed_once(files, raw_headers=header)
+    named = computed_once(named, _names=F.transform("raw_headers", lambda raw: snake_case(raw)))
+
+    def numbered(name: Column, position: Column) -> Column:
+        before = F.slice("_names", 1, position)
+        repeat = F.concat_ws("_", name, position - F.size(F.array_remove(before, name)) + 1)
+        return F.when(F.array_contains(before, name), repeat).otherwise(name)
+
+    return computed_once(named, clean_headers=F.transform("_names", numbered)).drop("_names")
+
+
+def clean_headers(files: DataFrame, key: str, header: Column) -> DataFrame:
+    """Return one row per header field: `key`, `col_seq` from 1, `raw_header` and `clean_header`."""
+    fields = F.posexplode(F.arrays_zip("raw_headers", "clean_headers")).alias("position", "field")
+    return with_clean_names(files, header).select(key, fields).select(
         key,
         (F.col("position") + 1).alias("col_seq"),
-        "raw_header",
-        F.concat_ws("_", "name", suffix).alias("clean_header"),
+        F.col("field.raw_headers").alias("raw_header"),
+        F.col("field.clean_headers").alias("clean_header"),
     )
 
 
@@ -34,14 +45,15 @@ def sheet_headers(rows: DataFrame, key: str) -> DataFrame:
     return clean_headers(rows.where(F.col("row_seq") == 0), key, F.col("cells"))
 
 
+def numbered_cells(rows: DataFrame, key: str) -> DataFrame:
+    """Return every cell as a row of `key`, `row_seq`, `col_seq` from 1 and `cell_text`."""
+    cells = rows.select(key, "row_seq", F.posexplode("cells").alias("col_seq", "cell_text"))
+    return cells.withColumn("col_seq", F.col("col_seq") + 1)
+
+
 def sheet_cells(rows: DataFrame, key: str) -> DataFrame:
     """Return one row per non-empty cell below the header, under its clean `header`."""
-    cells = (
-        rows.where(F.col("row_seq") > 0)
-        .select(key, "row_seq", F.posexplode("cells").alias("position", "cell_text"))
-        .where(F.col("cell_text") != "")
-        .withColumn("col_seq", F.col("position") + 1)
-    )
+    cells = numbered_cells(rows.where(F.col("row_seq") > 0), key).where(F.col("cell_text") != "")
     return cells.join(sheet_headers(rows, key), [key, "col_seq"], "left").select(
         key, "row_seq", "col_seq", F.col("clean_header").alias("header"), "cell_text"
     )

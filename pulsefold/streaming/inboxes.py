@@ -1,18 +1,44 @@
-"""Handle each file once as it reaches a folder. A file is known by its path in that folder."""
+"""Handle each file once as it reaches a folder.
+
+Spark's file source announces new paths, but never an empty or hidden file, a very old one, or a new
+file under a path that it has seen. So the jobs go by their own ledgers, and each run of a stream
+ends with a sweep of whatever else is waiting.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulsefold import filesystem
-from pulsefold.jobs.encoder import convert_files
-from pulsefold.jobs.time_trials import LEDGER, archive_rides, finish_archiving, publish_rides
+from pulsefold.jobs.encoder import convert_new_exports
+from pulsefold.jobs.time_trials import upload_time_trials
 from pulsefold.plans.rides.trials import Protocol
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources import folders
-from pulsefold.streaming.runner import for_each_batch
+from pulsefold.streaming.runner import drain, for_each_batch
 from pulsefold.workspace import materialize
 
 
+@dataclass(frozen=True)
+class InboxStream:
+    """A stream of `arrivals`, and the job that handles the given files or else all that wait."""
+
+    arrivals: DataFrame
+    handle: Callable[[DataFrame | None], object]
+
+    @property
+    def writer(self) -> DataStreamWriter:
+        """The stream without the sweep, for running under a trigger of one's own."""
+        return for_each_batch(self.arrivals, lambda files, _: self.handle(files))
+
+    def drain(self, checkpoint: str) -> None:
+        """Handle every file that has arrived since the last run, then stop."""
+        drain(self.arrivals.sparkSession, self.writer, checkpoint)
+        self.handle(None)
+
+
 def ride_inbox(
     store: FormStore,
     weights: DataFrame,
@@ -22,37 +48,26 @@ def ride_inbox(
     entered_by: int,
     protocol: Protocol = Protocol(),
     max_files: int | None = None,
-) -> DataStreamWriter:
+) -> InboxStream:
     """Publish the samples and summary of each batch of ride files, then archive the files.
 
-    A batch that is replayed after it was published, when some of its files may have moved, is
-    only archived. The `weights` are computed once, so restart a long-running stream to take in new
-    weigh-ins.
+    A batch that is replayed after it was published is only archived. The `weights` are computed
+    once, so restart a long-running stream to take in new weigh-ins.
     """
     filesystem.require_outside(store.spark, inbox, archive)
     weights = materialize(weights)
-
-    def handle(files: DataFrame, run_id: str) -> None:
-        if store.has_run(LEDGER, run_id):
-            finish_archiving(store, run_id, inbox, archive)
-        else:
-            publish_rides(files, weights, store, run_id, entered_by, protocol)
-            archive_rides(store, run_id, inbox, archive)
-
-    arriving = folders.ride_files(folders.stream_folder(store.spark, inbox, max_files))
-    return for_each_batch(arriving, handle)
+    options = {"inbox": inbox, "archive": archive, "entered_by": entered_by, "protocol": protocol}
+    return InboxStream(
+        folders.stream_arrivals(store.spark, inbox, max_files),
+        lambda files: upload_time_trials(store, weights, only=files, **options),
+    )
 
 
 def encoder_inbox(
     spark: SparkSession, source: str, target: str, max_files: int | None = None
-) -> DataStreamWriter:
+) -> InboxStream:
     """Convert each export that reaches `source`, and record in `target` what became of it."""
-    filesystem.require_outside(spark, source, target)
-    filesystem.require_outside(spark, target, source)
-
-    def handle(files: DataFrame, run_id: str) -> None:
-        convert_files(files, target, run_id, write_empty=False)
-
-    return for_each_batch(
-        folders.csv_files(folders.stream_folder(spark, source, max_files)), handle
+    return InboxStream(
+        folders.stream_arrivals(spark, source, max_files),
+        lambda files: convert_new_exports(spark, source, target, only=files),
     )

@@ -7,18 +7,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pulsefold.session import configured
 from pulsefold.sinks.keyed import KeyedTable
-from pulsefold.sources.folders import ANY_FILE_AGE
 from pulsefold.sources.tables import SCHEMAS
 from pulsefold.workspace import scratch_scope
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A file stream skips files a week older than the newest it has seen, unless told otherwise.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def stream_table(
     spark: SparkSession, name: str, folder: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive below `folder` as rows of the input table `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**_ANY_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder, recursiveFileLookup=True)

@@ -74,6 +74,15 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
         return _store(steps(), folder)
 
 
+def freeze(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a checkpoint, which unlike a table keeps their order."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -141,9 +141,13 @@ def put_files(folder: Path, files: dict[str, str | bytes]) -> str:
 
 
 def files_in(folder: Path | str) -> list[str]:
-    """List the visible files below a folder."""
+    """List the files below a folder, apart from a job's log and Hadoop's checksums."""
     paths = [path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file()]
-    return sorted(str(p) for p in paths if not any(part[0] in "._" for part in p.parts))
+    return sorted(str(path) for path in paths if path.parts[0] != "_log" and path.suffix != ".crc")
+
+
+# The starts of paths that Spark's own file source passes over or fails on.
+AWKWARD_PATHS = ["_", ".", "09:30", "_drafts/", "a:b/"]
 
 
 PEOPLE = [

@@ -6,8 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pulsefold import filesystem
 from pulsefold.jobs import time_trials
-from pulsefold.jobs.appointments import coming_week, published_appointments, upload_appointments
+from pulsefold.jobs.appointments import (
+    coming_week,
+    published_appointments,
+    published_extras,
+    upload_appointments,
+)
 from pulsefold.jobs.encoder import conversion_log, convert_encoder_folder, read_converted
 from pulsefold.jobs.labs import RESULTS, LabInputs, upload_lab_results
 from pulsefold.jobs.records import load_form
@@ -15,18 +21,23 @@ from pulsefold.jobs.records import WEIGH_INS as WEIGH_IN_FORM
 from pulsefold.jobs.time_trials import published_days, upload_time_trials
 from pulsefold.plans.people import AmbiguousName
 from pulsefold.plans.weights import latest_weights
+from pulsefold.workspace import shared_folder
 from tests.builders import (
+    AWKWARD_PATHS,
     PEOPLE,
     WEIGH_INS,
     day,
     encoder_export,
     files_in,
+    in_order,
     lab_inputs,
+    ordered,
     put_files,
     rows,
     stop,
     table,
     tcx,
+    xlsx,
 )
 
 ADA, BEN = "tt_1_Ada Vale.tcx", "a+9%_2_BEN ROSS.tcx"
@@ -78,6 +89,16 @@ def test_rides_are_published_once_and_archived(upload_rides, store, tmp_path):
     assert files_in(tmp_path / "archive" / run_id) == sorted(files)
 
 
+def test_every_ride_file_is_handled_whatever_its_name_or_size(spark, upload_rides, store, tmp_path):
+    names = ["_3_Ada Vale.tcx", ".tt_4_Ada Vale.tcx", "tt_09:30_Ada Vale.tcx", f"_new/{ADA}"]
+    scratch_before = filesystem.glob(spark, shared_folder(spark), "pulsefold-*")
+    run_id = upload_rides({**dict.fromkeys(names, tcx([200])), "empty.tcx": ""})
+    assert store.read("Time Trial Raw").count() == len(names)
+    assert rows(store.read("quarantine/ride files"), "file_name") == [("empty.tcx",)]
+    assert files_in(tmp_path / "archive" / run_id) == sorted([*names, "empty.tcx"])
+    assert filesystem.glob(spark, shared_folder(spark), "pulsefold-*") == scratch_before
+
+
 def test_a_failed_write_strands_no_file_and_its_retry_repeats_no_row(upload_rides, store, tmp_path):
     with stop(time_trials, "trial_daily_summary"):
         upload_rides({ADA: tcx([200] * 5)})
@@ -125,10 +146,25 @@ def test_workbooks_become_results_and_reports(spark, store, tmp_path):
         ]
 
     assert column("low_high", "value_text") == ["400", "13", "<0.4"]
-    assert column("flags", "low") == ["30.0", "NA", "13.0", "0.5", "NA"]
+    assert column("flags", "low") == ["30", "NA", "13", "0.5", "NA"]
     assert column("full", "first_name") == ["Ada", "", "", "Ben", "", ""]
 
 
+def test_every_workbook_is_handled_whatever_its_name_or_size(spark, store, tmp_path):
+    inputs = LabInputs(**lab_inputs(tmp_path))
+    workbook = Path(inputs.results, "october.xlsx").read_bytes()
+    more = {f"{start}copy.xlsx": workbook for start in AWKWARD_PATHS}
+    put_files(Path(inputs.results), {**more, "empty.xlsx": "", "blank.xlsx": xlsx([])})
+    options = {"reports": str(tmp_path / "reports"), "run_id": "oct", "entered_by": 7}
+    people = table(spark, "people", PEOPLE)
+    count = upload_lab_results(store, people, inputs, labelled=True, **options)
+    assert count == 6 * (len(more) + 1)
+    assert rows(store.read("quarantine/unreadable workbooks"), "file_name")[1] == ("empty.xlsx",)
+    assert rows(store.read("quarantine/incomplete workbooks"), "file_name")[0] == ("blank.xlsx",)
+    report = min(tmp_path.glob("reports/run_id=oct/report=all_data/*.csv")).read_text()
+    assert report.startswith('"First Name","Last Name","SEX"')
+
+
 def test_strict_names_stop_a_result_from_going_to_two_people(spark, store, tmp_path):
     people = table(
         spark, "people", [*PEOPLE, (9, 9, "Eve Vale", "Eve", "Vale", None, "01/09/2020")]
@@ -167,7 +203,7 @@ def test_a_week_goes_to_the_forms_of_its_feeds(upload_feeds, store):
     assert quarantined == 1
     assert counts == {"Pilates & Gyrotonic Appointment": 1, "Coaching Appointment": 2}
     pilates = store.read("Pilates & Gyrotonic Appointment").first()
-    assert (pilates["Pilates/Gyrotonic"], pilates.extra_columns) == ("Kim", {"Room": "2"})
+    assert (pilates["Pilates/Gyrotonic"], pilates.Room, pilates.Room_2) == ("Kim", "2", "3")
     assert rows(store.read("Coaching Appointment"), "form") == [("Coach Appointment",)] * 2
     assert rows(store.read("quarantine/booking files"), "problem") == [("missing column: Doctor",)]
     assert rows(store.read("quarantine/appointment dates"), "user_id", "problem") == [(2, "layout")]
@@ -185,6 +221,37 @@ def test_a_reissue_without_rows_empties_only_its_own_week(upload_feeds, store):
     assert rows(published_appointments(store), "week_start", "user_id") == [(day("2023-10-16"), 2)]
 
 
+def test_every_feed_is_handled_whatever_its_path_or_size(upload_feeds, store):
+    name, text = "doctor_appts_2023-10-09.csv", "user_id,Doctor,start_date\nVale,Max,09/10/2023\n"
+    files = {f"_new/site_id=1/{name}": text, f"a:b/site_id=2/{name}": text, f".{name}": text}
+    assert upload_feeds({**files, name: ""}, all_weeks=True).published == {"Doctor Appointment": 2}
+    assert rows(store.read("quarantine/booking files"), "problem") == [
+        ("missing column: user_id, Doctor",),
+        ("not named as a feed",),
+    ]
+
+
+def test_sites_are_loaded_and_cleared_apart_and_their_extras_widen_the_form(spark, store, tmp_path):
+    def upload(folder: str, site: int, headers: str, *lines: str) -> None:
+        text = "\n".join([f"user_id,Doctor,start_date,{headers}", *lines])
+        files = put_files(tmp_path / folder, {f"site_id={site}/doctor_appts_2023-10-09.csv": text})
+        people = table(spark, "people", PEOPLE)
+        upload_appointments(store, people, folder=files, entered_by=7, week=day("2023-10-09"))
+
+    headers = ["Notes", "notes", "site_id", "No. `1`"]
+    upload("first", 1, "notes", "Vale,Max,09/10/2023,a|b=c", "Vale,Max,soon,")
+    upload("second", 2, ",".join(headers), "Ross,Max,09/10/2023,d,,e,f")
+
+    def stored() -> list[tuple]:
+        return ordered(row[1:2] + row[-4:] for row in in_order(published_extras(store, headers)))
+
+    assert stored() == [(1, None, "a|b=c", None, None), (2, "d", None, "e", "f")]
+    assert rows(store.read("quarantine/appointment dates"), "site_id") == [(1,)]
+    upload("third", 1, "notes")
+    assert stored() == [(2, "d", None, "e", "f")]
+    assert rows(published_appointments(store), "user_id") == [(2,)]
+
+
 def test_strict_names_stop_a_booking_from_going_to_two_people(upload_feeds):
     with pytest.raises(AmbiguousName, match="moor"):
         upload_feeds(
@@ -222,6 +289,15 @@ def test_each_export_is_converted_under_its_own_name(spark, tmp_path):
     assert rows(rejected, "file_name", "problem") == [("c.csv", "missing column: x")]
 
 
+def test_every_export_is_handled_whatever_its_name_or_size(spark, tmp_path):
+    files = {f"{start}squat.csv": encoder_export("1,5") for start in AWKWARD_PATHS}
+    source, target = put_files(tmp_path / "in", {**files, "empty.csv": ""}), str(tmp_path / "out")
+    record = convert_encoder_folder(spark, source, target)
+    expected = {**dict.fromkeys(files, "converted"), "empty.csv": "rejected"}
+    assert dict(rows(record, "relative_path", "status")) == expected
+    assert read_converted(spark, target).count() == len(files)
+
+
 @pytest.mark.parametrize("target", ["in", "in/", "other/../in", "in/out", "."])
 def test_the_output_folder_must_be_apart_from_the_input(spark, tmp_path, target):
     with pytest.raises(ValueError, match="outside"):

@@ -83,18 +83,12 @@ def test_flag_reports_are_ordered_by_last_name(published):
         (6, "Vale", "gfr"),
     ]
     short = reports.low_high_report(published)
-    assert in_order(short.rows.orderBy(*short.order), "value_text") == [
-        ("400",),
-        ("13",),
-        ("<0.4",),
-    ]
+    assert in_order(short.rows, "value_text") == [("400",), ("13",), ("<0.4",)]
 
 
 def test_the_full_report_shows_a_patient_once_per_block(published):
     report = reports.full_report(published)
-    lines = in_order(
-        report.rows.orderBy(*report.order), "first_name", "day_of_cycle", "abnormal", "low"
-    )
+    lines = in_order(report.rows, "first_name", "day_of_cycle", "abnormal", "low")
     assert lines[:2] == [("Ada", "10", "Low", "13"), ("", "", "-", "2.2")]
     assert lines[4:6] == [("", "", "phase-specific", "-"), ("Ben", "", "High", "30")]
 

@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pulsefold import workspace
+from pulsefold.jobs.appointments import upload_appointments
+from pulsefold.jobs.encoder import convert_encoder_folder
 from pulsefold.operators import tuning
 from pulsefold.plans.appointments.resolve import standard_appointments
 from pulsefold.plans.labs.results import detailed_results
 from pulsefold.queries.catalog import all_queries
 from pulsefold.queries.inputs import Inputs
+from pulsefold.sources import folders
+from tests.builders import put_files, table
 
 QUERIES = all_queries()
 
@@ -53,15 +58,62 @@ def test_the_summary_shuffles_only_aggregates_of_the_columns_it_needs(spark, sma
     assert "cadence" not in plan and "GreaterThan(weight_kg,35.0)" in plan
 
 
-@pytest.mark.parametrize("name", ["lab_results", "lab_full_report", "lab_dropped_results"])
+@pytest.mark.parametrize("name", ["lab_results", "lab_dropped_results", "join_ranges"])
 def test_unpivoted_results_are_never_shuffled(spark, small_data_dir, name):
     plan = plan_of(QUERIES[name](spark, small_data_dir))
     assert "Exchange" not in above(plan, "Generate posexplode(array(ferritin")
 
 
+@pytest.mark.parametrize("name", ["lab_full_report", "lab_flags_report", "lab_low_high_report"])
+def test_a_report_is_computed_once_and_its_rows_are_never_shuffled(
+    spark, small_data_dir, monkeypatch, name
+):
+    computed, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def spy(rows):
+        computed.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", spy)
+    returned = plan_of(QUERIES[name](spark, small_data_dir))
+    assert len(computed) == 1 and "lab_panels" not in returned
+    assert "Exchange" not in above(computed[0], "Generate posexplode(array(ferritin")
+    assert "Exchange" not in above(returned, "Scan ExistingRDD")
+
+
+def test_ratios_need_no_smoothing(spark, small_data_dir):
+    plan = plan_of(QUERIES["trial_ratios"](spark, small_data_dir))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_encoder_samples_are_never_shuffled_and_never_leave_the_jvm(spark, small_data_dir):
     plan = plan_of(QUERIES["encoder_velocity_loss"](spark, small_data_dir))
-    assert "ENSURE_REQUIREMENTS" not in plan and not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas|Join", plan)
+
+
+def test_the_number_of_tasks_follows_the_size_of_a_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_TASK_BYTES", 2 * folders._OPENING_BYTES)
+    source = put_files(tmp_path, {f"{number}.csv": "" for number in range(4000)})
+    assert folders.list_folder(spark, source).task_count() == 2000
+
+
+def test_a_file_s_text_is_never_stored_and_crosses_at_most_one_exchange(
+    spark, store, tmp_path, monkeypatch
+):
+    shuffles, write = [], workspace._store
+
+    def spy(rows, folder):
+        assert not {"csv_text", "content"} & set(rows.columns)
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        shuffles.extend(re.findall(r"\) Exchange\nInput .*(?:csv_text|content)#", plan))
+        return write(rows, folder)
+
+    monkeypatch.setattr(workspace, "_store", spy)
+    source = put_files(tmp_path / "in", {"sc_appts_2023-10-09.csv": "user_id,S&C\nMoor,Kim\n"})
+    upload_appointments(store, table(spark, "people"), folder=source, entered_by=7, all_weeks=True)
+    assert shuffles == []
+    convert_encoder_folder(spark, source, str(tmp_path / "out"))
+    assert len(shuffles) == 1
 
 
 @pytest.mark.parametrize("table, key", [("booking_slots", "surname"), ("lab_panels", "reg_no")])

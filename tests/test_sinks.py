@@ -82,6 +82,19 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert stored.has_write("w-0") and stored.has_write("w-4") and not stored.has_write("w")
 
 
+def test_one_key_is_read_and_compacted_without_the_other_partitions(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], partition_by=F.col("id"), compact_after=2)
+    stored.upsert(spark.range(80).withColumn("value", F.lit(0)))
+    for value in (1, 2):
+        stored.upsert(spark.range(11, 12).withColumn("value", F.lit(value)))
+    later = sorted(str(part.relative_to(tmp_path)) for part in tmp_path.glob("00000[2-9]/_part=*"))
+    assert later == ["000002/_part=3", "000003/_part=3", "000004/_part=3"]
+    near = stored.read(near=spark.range(11, 12))
+    assert {Path(path).parent.parent.name for path in near.inputFiles()} == {"000004"}
+    assert (near.count(), stored.read().count()) == (10, 80)
+    assert rows(stored.read().where("value > 0")) == [(11, 2)]
+
+
 def test_an_interrupted_upsert_changes_nothing(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.upsert(frame(spark, PAIRS, [("a", 1)]))
@@ -108,13 +121,14 @@ def test_a_report_is_in_order_across_its_files(spark, tmp_path, configure):
     )
     parts = sorted(Path(write_report(numbers, str(tmp_path), "numbers", ["n"])).glob("*.csv"))
     lines = [part.read_text().splitlines() for part in parts]
-    assert len(parts) > 1 and {part[0] for part in lines} == {"n,none"}
+    assert len(parts) > 1 and {part[0] for part in lines} == {'"n","none"'}
     assert [line for part in lines for line in part[1:]] == [f"{n},NA" for n in range(500)]
     assert kept.exists()
 
 
 def test_awkward_text_survives_a_report(spark, tmp_path):
-    texts = frame(spark, PAIRS, [(' a "b",\nc ', 1), ("", 2), (None, None), ("é\\", 4)])
+    awkward = [' a "b",\nc ', "", "é\\", "NA", "a\r\nb\x00"]
+    texts = frame(spark, PAIRS, [(None, None), *zip(awkward, range(9))])
     path = write_report(texts, str(tmp_path), "texts", ["value"])
     assert rows(read_report(spark, path, PAIRS)) == rows(texts)
 

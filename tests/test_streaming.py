@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from pulsefold.jobs import time_trials
 from pulsefold.jobs.encoder import RECORD, conversion_log, read_converted
 from pulsefold.jobs.time_trials import LEDGER, published_days
 from pulsefold.operators import tuning
@@ -50,13 +51,19 @@ class Deliveries:
         """Deliver rows and process them, then process them again as after a crash."""
         for name, records in tables.items():
             table(self.spark, name, records).write.mode("append").parquet(str(self.root / name))
-        drain(self.spark, writer, self.checkpoint)
+        self._drain(writer)
         # Without its commit marker, a batch looks as if the job died just after writing it.
         commits = Path(self.checkpoint, "commits")
         last = max(int(name) for name in files_in(commits))
         for marker in (str(last), f".{last}.crc"):
             (commits / marker).unlink()
-        drain(self.spark, writer, self.checkpoint)
+        self._drain(writer)
+
+    def _drain(self, writer) -> None:
+        if isinstance(writer, inboxes.InboxStream):
+            writer.drain(self.checkpoint)
+        else:
+            drain(self.spark, writer, self.checkpoint)
 
 
 @pytest.fixture
@@ -70,17 +77,17 @@ def test_each_ride_file_is_published_once(spark, store, tmp_path, deliveries):
         tmp_path / "archive"
     )
     writer = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7)
-    with stop(inboxes, "publish_rides"):
-        drain(spark, writer, deliveries.checkpoint)
-    with stop(inboxes, "archive_rides"):
-        drain(spark, writer, deliveries.checkpoint)
+    with stop(time_trials, "publish_rides"):
+        writer.drain(deliveries.checkpoint)
+    with stop(time_trials, "archive_rides"):
+        writer.drain(deliveries.checkpoint)
     assert len(files_in(inbox)) == 2
     deliveries.run(writer)
 
     put_files(Path(inbox), {f"upload_id=2/{ADA}": tcx([100] * 2), BEN: tcx([300] * 3)})
     os.utime(Path(inbox, BEN), (1e9, 1e9))
     deliveries.run(writer)
-    drain(spark, writer, deliveries.checkpoint)
+    writer.drain(deliveries.checkpoint)
 
     assert rows(published_days(store), "user_id", "samples", "avg_power_w") == [
         (1, 2, 100),
@@ -88,7 +95,25 @@ def test_each_ride_file_is_published_once(spark, store, tmp_path, deliveries):
         (2, 3, 300),
     ]
     assert rows(store.read("quarantine/ride files"), "file_name") == [("bad.tcx",)]
-    assert (len(store.runs(LEDGER)), len(files_in(inbox)), len(files_in(archive))) == (2, 0, 4)
+    assert (store.read(LEDGER).count(), len(files_in(inbox)), len(files_in(archive))) == (4, 0, 4)
+
+
+def test_a_ride_under_an_archived_name_is_another_ride(spark, store, tmp_path, deliveries):
+    inbox, archive = put_files(tmp_path / "inbox", {ADA: tcx([200] * 4)}), str(tmp_path / "archive")
+    weights = latest_weights(table(spark, "weigh_ins", WEIGH_INS))
+    stream = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7)
+    stream.drain(deliveries.checkpoint)
+    put_files(Path(inbox), {ADA: tcx([100] * 4), "_2_Ben Ross.tcx": tcx([300]), "empty.tcx": ""})
+    with stop(time_trials, "archive_rides"):
+        stream.drain(deliveries.checkpoint)
+    put_files(Path(inbox), {"tt_09:30_Ben Ross.tcx": tcx([400])})
+    stream.drain(deliveries.checkpoint)
+
+    rides = store.read("Time Trial Raw").groupBy("upload_id", "file_name").avg("watts")
+    assert rows(rides, "avg(watts)") == [(100,), (200,), (300,), (400,)]
+    assert rows(published_days(store), "samples") == [(1,), (1,), (4,), (4,)]
+    assert rows(store.read("quarantine/ride files"), "file_name") == [("empty.tcx",)]
+    assert (len(files_in(inbox)), len(files_in(archive))) == (0, 5)
 
 
 def test_each_export_is_converted_once(spark, tmp_path, deliveries):
@@ -100,13 +125,17 @@ def test_each_export_is_converted_once(spark, tmp_path, deliveries):
     deliveries.run(writer)
     put_files(
         Path(source),
-        {"file_id=3/a.csv": encoder_export("1,6"), "file_id=4/c.csv": encoder_export()},
+        {
+            "file_id=3/_a.csv": encoder_export("1,6"),
+            "file_id=4/09:30.csv": encoder_export(),
+            "file_id=5/empty.csv": "",
+        },
     )
-    drain(spark, writer, deliveries.checkpoint)
+    writer.drain(deliveries.checkpoint)
 
     record = conversion_log(spark, target).read(RECORD)
     assert rows(record, "file_id", "status") == list(
-        enumerate(["converted", "rejected", "converted", "empty"], 1)
+        enumerate(["converted", "rejected", "converted", "empty", "rejected"], 1)
     )
     assert rows(read_converted(spark, target), "file_id", "dist_mm") == [(1, 5), (3, 6)]
 
