@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsefold.plans import names, overview
+from pulsefold.concurrency import together
+from pulsefold.jobs.reconciliation import booking_account, lab_account, reconcile, ride_account
+from pulsefold.plans import association, names, overview
+from pulsefold.plans.labs.amendments import merged_results
+from pulsefold.plans.labs.patients import roster_users
+from pulsefold.plans.rides.power import trial_end_power
 from pulsefold.plans.rides.trials import trial_daily_summary
+from pulsefold.queries.defaults import RUN, output_store
 from pulsefold.queries.inputs import Inputs
+from pulsefold.workspace import scratch_scope
 
 
 def athlete_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +29,32 @@ def lab_doctor_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.doctor_followup(inputs.days_tested, inputs.calendar)
 
 
+def blood_power_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relate each blood marker to the power per kilogram of time trials ridden near the test."""
+    inputs = Inputs(spark, data_dir)
+    return association.blood_power_association(
+        merged_results(inputs["lab_panels"]),
+        roster_users(inputs["lab_roster"], inputs["people"]),
+        trial_end_power(inputs["trackpoints"]),
+        inputs.weights,
+    )
+
+
+@scratch_scope()
+def upload_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show for every unread ride, workbook and feed how many of its records would be published."""
+    inputs = Inputs(spark, data_dir)
+    accounts = together(
+        spark,
+        lambda: ride_account(inputs["ride_files"], inputs.weights),
+        lambda: lab_account(inputs["lab_workbooks"], inputs.patients, inputs["lab_ranges"]),
+        lambda: booking_account(inputs["booking_files"], inputs.directory),
+    )
+    return reconcile(output_store(spark, out_dir), accounts, RUN)
+
+
 def name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names that the jobs match to nobody, or to several people."""
     inputs = Inputs(spark, data_dir)

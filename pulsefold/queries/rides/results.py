@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.concurrency import together
+from pulsefold.jobs.held_rides import HeldRides
 from pulsefold.jobs.ingest import ingest_rides
 from pulsefold.jobs.merges import DailySummary
 from pulsefold.models import heart_rate, pacing
-from pulsefold.plans.rides import points, power, quality, riders, smoothing, trials
+from pulsefold.plans.rides import points, power, quality, reliability, riders, smoothing, trials
 from pulsefold.plans.weights import daily_weights
-from pulsefold.queries.defaults import RUN, output_store
+from pulsefold.queries.defaults import RUN, UPLOADER, output_store
 from pulsefold.queries.inputs import Inputs
 
 
@@ -49,6 +50,13 @@ def trial_summary_merge(
     return summary.read()
 
 
+def held_rides_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each ride with the weight known when it arrives, or hold it until there is one."""
+    inputs, rides = Inputs(spark, data_dir), HeldRides(output_store(spark, out_dir))
+    rides.release(inputs["trackpoints"], inputs["weigh_ins"], UPLOADER)
+    return rides.outcomes()
+
+
 def power_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each ride's power by a local quadratic fit at every point."""
     return smoothing.smoothed_power(_trackpoints(spark, data_dir))
@@ -94,6 +102,11 @@ def trial_end_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.trial_end_power(_trackpoints(spark, data_dir))
 
 
+def trial_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each score repeats between retests, to tell real change from noise."""
+    return reliability.trial_reliability(_trackpoints(spark, data_dir))
+
+
 def ride_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every ride's power on a one-second grid, so that rides can be overlaid."""
     return power.ride_resample(_trackpoints(spark, data_dir))

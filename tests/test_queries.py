@@ -16,6 +16,7 @@ SPLITTING = [
     "appointment_clashes",
     "duplicate_rides",
     "heart_rate_zones",
+    "held_rides_release",
     "identity_clusters",
     "lab_amendments_merge",
     "lab_change_since_last",
@@ -85,3 +86,18 @@ def test_query_matches_sql(spark, data_dir, name):
 def test_query_matches_sql_when_hot_keys_are_split(spark, configure, lopsided_dir, name):
     configure({MAX_GROUP_ROWS: 1, "spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_matches_sql(spark, name, lopsided_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("stable_sort", ["last_name", "panel_id"]),
+        ("lab_flags", ["Last Name", "panel_id", "test_seq"]),
+        ("lab_flags_without_phase", ["Last Name", "panel_id", "test_seq"]),
+    ],
+)
+def test_sorted_queries_return_their_rows_in_order(spark, configure, data_dir, name, order):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    returned = QUERIES[name](spark, data_dir).toArrow().select(order).to_pydict().values()
+    keys = [(last_name is None, last_name or "", *rest) for last_name, *rest in zip(*returned)]
+    assert len(set(keys)) > 100 and keys == sorted(keys)
