@@ -2,7 +2,7 @@
 
 One pass hashes every subtree of every page, and Spark counts the hashes per host. A second pass
 deletes the subtrees that recur. The counts are aggregated before they are shuffled, so a large host
-is no hot key, and the pages themselves are shuffled only if the templates are too many to broadcast.
+is no hot key, and the pages are shuffled only if the templates are too many to broadcast.
 """
 
 from collections.abc import Iterator
@@ -37,7 +37,7 @@ class Recurrence:
 
 
 def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """Return the stored template of each `host`: its `recurring` and `ubiquitous` subtree hashes."""
+    """Return each `host`'s stored template: its `recurring` and `ubiquitous` subtree hashes."""
 
     @F.arrow_udf("struct<article: bigint, subtrees: array<bigint>>")
     def outline(sources: pa.Array) -> pa.Array:
@@ -56,9 +56,10 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         totals = counts.where(is_total).select("host", F.col("pages").alias("all_pages"))
         share = F.col("pages") / F.col("all_pages")
         recurring = counts.where(~is_total).join(totals, "host").where(share >= recurrence.around)
+        ubiquitous = F.when(share >= recurrence.within, F.col("subtree"))
         return recurring.groupBy("host").agg(
             F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(share >= recurrence.within, F.col("subtree"))).alias("ubiquitous"),
+            F.collect_list(ubiquitous).alias("ubiquitous"),
         )
 
     return materialize_steps(pages.sparkSession, count_subtrees)

@@ -23,7 +23,10 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_WORD = re.compile("[a-z]+(?![a-z0-9])(?<![0-9][a-z][a-z])")
+_MAIN = "<main>"
+
+# A word of `site-menu2` or `siteMenu`, but not the letters amid the digits of a generated name.
+_WORD = re.compile("(?:[A-Z][a-z]++|(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++))(?![0-9]++[A-Za-z])")
 
 
 class Layout:
@@ -37,8 +40,7 @@ class Layout:
         self._page = page = parse(source)
         self._sizes = _running_total(map(len, page.texts))
         self._titles = _running_total(self._covered(t for t in page.subtrees if t.tag == "h1"))
-        labelled = [(tree, _labels(tree)) for tree in page.subtrees if tree.tag not in ("p", "li")]
-        labelled += [(t, _labels(t)) for t in page.subtrees if t.tag in ("p", "li") and t.attributes]
+        labelled = [(tree, _labels(tree)) for tree in page.subtrees]
         self._furniture = self._covered(self._find_furniture(labelled))
         self._prose = _running_total(
             0 if unwanted else len(text) for text, unwanted in zip(page.texts, self._furniture)
@@ -56,7 +58,7 @@ class Layout:
         return xxhash.xxh3_64_intdigest("\n".join(prose).encode()) >> 1
 
     def main_text(self, recurring: Container[int], ubiquitous: Container[int]) -> str:
-        """Delete `recurring` subtrees around the core and `ubiquitous` ones in it; join the rest."""
+        """Return the text without `recurring` subtrees around the core, or `ubiquitous` in it."""
         page = self._page
         template = self._covered(
             tree
@@ -83,23 +85,23 @@ class Layout:
 
     def _find_furniture(self, labelled: list[tuple[Subtree, set[str]]]) -> Iterable[Subtree]:
         """Yield what is labelled as furniture, unless it wraps the article or is its heading."""
-        declared = [
+        declared = {
             tree
             for tree, labels in labelled
-            if "<main>" in labels or tree.tag == "article" and _total(self._titles, tree)
-        ]
+            if _MAIN in labels or (tree.tag == "article" and _total(self._titles, tree))
+        }
         in_declared = self._covered(declared)
-        starts = {tree.blocks.start: tree.blocks.stop for tree in reversed(declared)}
+        last_declared = -1
         for tree, labels in labelled:
             signs = labels & _FURNITURE_WORDS | {tree.tag} & _FURNITURE_TAGS
-            if not signs or tree.tag == "body":
-                continue
-            has_title = _total(self._titles, tree)
-            is_heading = has_title and signs == {"header"} and in_declared[tree.blocks.start]
-            wraps = has_title and 2 * _total(self._sizes, tree) > self._sizes[-1]
-            wraps = wraps or any(starts[n] <= tree.blocks.stop for n in starts if n in tree.blocks)
-            if not is_heading and not wraps:
-                yield tree
+            if tree in declared:
+                last_declared = tree.blocks.start
+            elif signs and tree.tag != "body":
+                has_title = _total(self._titles, tree)
+                is_heading = has_title and signs == {"header"} and in_declared[tree.blocks.start]
+                has_most = has_title and 2 * _total(self._sizes, tree) > self._sizes[-1]
+                if not (is_heading or has_most or last_declared >= tree.blocks.start):
+                    yield tree
 
     def _find_articles(self, labelled: list[tuple[Subtree, set[str]]]) -> list[Subtree]:
         """Return the subtrees that the page declares most plainly to be its article."""
@@ -108,7 +110,7 @@ class Layout:
         named = (tree for tree, labels in filled if labels & _CONTENT_WORDS and tree.tag != "body")
         return (
             [tree for tree in articles if _total(self._titles, tree)]
-            or [tree for tree, labels in filled if "<main>" in labels]
+            or [tree for tree, labels in filled if _MAIN in labels]
             or [tree for tree in named if _total(self._titles, tree) and self._has_most(tree)][:1]
             or (articles if any(map(self._has_most, articles)) or not self._titles[-1] else [])
         )
@@ -126,11 +128,15 @@ class Layout:
 
 
 def _labels(tree: Subtree) -> set[str]:
-    """Return the words in an element's role, class and id, and `<main>` for the main landmark."""
-    attributes = attributes_of(tree.attributes) if tree.attributes else {}
-    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
-    is_main = "main" in (tree.tag, attributes.get("role"))
-    return {*_WORD.findall(names), *["<main>"] * is_main}
+    """Return the words in an element's role, class and id, and `_MAIN` for the main landmark."""
+    labels = {_MAIN} if tree.tag == "main" else set()
+    if tree.attributes:
+        attributes = attributes_of(tree.attributes)
+        names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
+        labels.update(word.lower() for word in _WORD.findall(names))
+        if attributes.get("role") == "main":
+            labels.add(_MAIN)
+    return labels
 
 
 def _running_total(values: Iterable[int]) -> list[int]:

@@ -57,7 +57,7 @@ class Subtree(NamedTuple):
 
 @dataclass
 class Page:
-    """The `texts` of the blocks, which are `links` and little else, and subtrees innermost first."""
+    """Each block's text, whether it is little but links, and the subtrees, innermost first."""
 
     texts: list[str] = field(default_factory=list)
     links: list[bool] = field(default_factory=list)
@@ -65,8 +65,8 @@ class Page:
 
 
 def attributes_of(source: str) -> dict[str, str]:
-    """Parse the attributes of a start tag, in lower case."""
-    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
+    """Parse the attributes of a start tag, with their names in lower case."""
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 
 
 def parse(source: str) -> Page:
@@ -100,7 +100,7 @@ class _Reader:
     def add(self, text: str) -> None:
         if self._hidden_at is None and not self._muted:
             self._fragments.append(html.unescape(text))
-            if self._in_link:
+            if self._in_link and text:
                 self._link_length += len(self._fragments[-1].strip()) + 1
 
     def open(self, tag: str, attributes: str) -> None:
@@ -160,7 +160,7 @@ class _Reader:
 def _is_hidden(source: str) -> bool:
     if not source or not _MAY_HIDE.search(source):
         return False
-    attributes = attributes_of(source)
+    attributes = attributes_of(source.lower())
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
