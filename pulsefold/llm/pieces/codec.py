@@ -97,7 +97,10 @@ class PieceCodec:
         data, offsets = flat_bytes(self._surfaces.take(np.frombuffer(packed, "<u4")))
         first = ID_BYTES * (int(offsets.searchsorted(0, "right")) - 1)
         padding = int(packed[first : first + ID_BYTES] in self._spaced)
-        return _lenient(data[padding:].tobytes())
+        # A control id has no text, but the bytes on its two sides do not join into a character.
+        cuts = [padding, *offsets[1:][offsets[1:] == offsets[:-1]].clip(padding), len(data)]
+        stretches = (data[start:end].tobytes() for start, end in itertools.pairwise(cuts))
+        return "".join(map(_lenient, stretches))
 
     def _encode_word(self, word: str) -> bytes:
         ids, compatible, shorter = self._ids, self._compatible, self._shorter
