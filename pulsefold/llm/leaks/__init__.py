@@ -57,7 +57,7 @@ def find_leaks(
     criteria: Criteria = Criteria(),
     index_words: int = 2_000_000,
 ) -> DataFrame:
-    """Add to each row the `leaks` in its `text`, of `items` with `item_id`, `question` and `answer`.
+    """Add the `leaks` in each row's `text`, of `items` with `item_id`, `question` and `answer`.
 
     A leak has the `item_id`, the relative BM25 `score`, both overlaps, and the `passage_start` in
     words; leaks are ordered by item. Other columns pass through, but one named `leaks` is replaced.

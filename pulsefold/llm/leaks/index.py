@@ -72,11 +72,12 @@ class BlockMaxIndex:
             scored = np.flatnonzero(aligned[lane] & (items == pivots[lane]))
             scores = np.bincount(lane[scored], self._weight[cursors[scored]], len(firsts))
             hits = np.flatnonzero(scores >= threshold)
-            yield from zip(lanes[firsts[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist())
+            yield from zip(*(found[hits].tolist() for found in (lanes[firsts], pivots, scores)))
 
             targets = (pivots + aligned)[lane]
             behind = np.flatnonzero((items < targets) & (targets < self._exhausted))
-            cursors[behind] = self._skip_keys.searchsorted(self._key(lists[behind], targets[behind]))
+            sought = self._key(lists[behind], targets[behind])
+            cursors[behind] = self._skip_keys.searchsorted(sought)
             alive = (targets < self._exhausted) & (cursors < self._postings[lists + 1])
             lanes, lists, cursors = lanes[alive], lists[alive], cursors[alive]
 

@@ -74,7 +74,8 @@ class ItemMatcher:
         terms = spellings.dictionary_encode()
         self._terms = {word: term for term, word in enumerate(terms.dictionary.to_pylist())}
         self._terms["\n"] = _BREAK
-        self._parts = [self._as_terms(items[name], terms.dictionary) for name in ("question", "answer")]
+        parts = items["question"], items["answer"]
+        self._parts = [self._as_terms(part, terms.dictionary) for part in parts]
         self._index = BlockMaxIndex(
             terms.indices.to_numpy(),
             pc.list_parent_indices(postings).to_numpy(),

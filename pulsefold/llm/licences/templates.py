@@ -1,4 +1,4 @@
-"""The built-in licence templates: one-line notices, standard headers, and short licences in full."""
+"""The built-in templates: one-line notices, standard headers, and short licences in full."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

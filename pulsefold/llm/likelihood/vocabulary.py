@@ -29,7 +29,7 @@ MAX_WORD_SYMBOLS = np.iinfo(SYMBOL_TYPE).max - _END
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """Return each `word` of the column `text`, with the symbol of its `ending` and its count `n`."""
+    """Return each `word` of the `text` column, with its count `n` and its `ending`'s symbol."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

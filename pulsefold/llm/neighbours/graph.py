@@ -26,9 +26,10 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert unit vectors, which must come in random order. Each layer is `degree` times smaller.
+        """Insert unit vectors, which must come in random order.
 
-        A node has up to `degree` neighbours in a layer, and twice as many in the bottom one.
+        Each layer is `degree` times smaller than the one below. A node has up to `degree`
+        neighbours in a layer, and twice as many in the bottom one.
         """
         layers = [np.full((len(vectors), 2 * degree), NO_NODE, np.int32)]
         while (size := len(layers[-1]) // degree) > 1:
@@ -66,7 +67,7 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
-        """Expand each query's nearest unexpanded node, until its `beam` nearest are all expanded."""
+        """Expand each query's nearest unexpanded node, until its `beam` nearest are expanded."""
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         nodes[:, :1] = entries
         nearness = np.full(nodes.shape, -np.inf, np.float32)

@@ -1,8 +1,8 @@
 """Secret scans over every version of every file, with a ledger of what has been scanned.
 
 A version is addressed by the SHA-256 of its text, its blob. The ledger records which rule versions
-have seen a blob and where they matched, but never the secret. So a run scans only new blobs, and old
-blobs only with new or changed rules. All of it is Spark SQL; no Python runs on the executors.
+have seen a blob and where they matched, but never the secret. So a run scans only new blobs, and
+old blobs only with new or changed rules. All of it is Spark SQL; no Python runs on the executors.
 """
 
 import hashlib
