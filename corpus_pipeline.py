@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Null and blank texts form one group."""
+    """Keep the smallest id of each group of near duplicates. Null and blank texts are one group."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), 3, Ring(max_distance=2))
 
 
