@@ -32,8 +32,8 @@ _WORD = re.compile("(?:[A-Z][a-z]++|(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++))(?![0-9]
 class Layout:
     """A page and its `core`, the range of blocks that holds the article.
 
-    A page that declares its article has no text outside it. For any other page the core is a
-    guess, which only decides how often a subtree must recur to be deleted.
+    Unless the page declares its article, the core is a guess, which only decides how often a
+    subtree must recur to be deleted.
     """
 
     def __init__(self, source: str):
@@ -58,23 +58,43 @@ class Layout:
         return xxhash.xxh3_64_intdigest("\n".join(prose).encode()) >> 1
 
     def main_text(self, recurring: Container[int], ubiquitous: Container[int]) -> str:
-        """Return the text without `recurring` subtrees around the core, or `ubiquitous` in it."""
-        page = self._page
-        template = self._covered(
+        """Delete the template and the furniture, and return the article among what is left."""
+        template = self._template(recurring, ubiquitous)
+        left = [
+            "" if is_template or is_furniture else text
+            for text, is_template, is_furniture in zip(self._page.texts, template, self._furniture)
+        ]
+        wanted = self._covered(self._articles) if self._articles else self._likely_article(left)
+        return "\n".join(filter(None, itertools.compress(left, wanted)))
+
+    def _template(self, recurring: Container[int], ubiquitous: Container[int]) -> list[bool]:
+        """Mark the blocks of `recurring` subtrees around the core, and `ubiquitous` ones in it."""
+        marked = self._covered(
             tree
-            for tree in page.subtrees
+            for tree in self._page.subtrees
             if tree.digest in (ubiquitous if _overlap(tree.blocks, self.core) else recurring)
         )
-        if self._articles:
-            wanted = self._covered(self._articles)
-        else:
-            headings = self._covered(tree for tree in page.subtrees if tree.tag in _HEADINGS)
-            wanted = [heading or not link for heading, link in zip(headings, page.links)]
-        blocks = [n for n in range(len(page.texts)) if wanted[n] and not self._furniture[n]]
         # Where even the article's title recurs, the host has many versions of one article.
-        titles = [n for n in blocks if n in self.core and self._titles[n + 1] > self._titles[n]]
-        spared = self.core if self._articles and titles and all(template[n] for n in titles) else ()
-        return "\n".join(page.texts[n] for n in blocks if n in spared or not template[n])
+        titles = [marked[n] for n in self.core if self._titles[n + 1] > self._titles[n]]
+        if self._articles and titles and all(titles):
+            marked[self.core.start : self.core.stop] = [False] * len(self.core)
+        return marked
+
+    def _likely_article(self, left: list[str]) -> list[bool]:
+        """Mark the smallest subtree with the title and most of the prose, and others of its kind.
+
+        Blocks that are little but links do not count, unless they are headings.
+        """
+        trees = self._page.subtrees
+        headings = self._covered(tree for tree in trees if tree.tag in _HEADINGS)
+        is_prose = [heading or not link for heading, link in zip(headings, self._page.links)]
+        prose = _running_total(len(text) * counts for text, counts in zip(left, is_prose))
+        for tree in trees:
+            has_most = 3 * _total(prose, tree) > 2 * prose[-1]
+            if has_most and len(tree.blocks) > 1 and _total(self._titles, tree):
+                inside = self._covered(other for other in trees if _same_kind(tree, other))
+                return [within and counts for within, counts in zip(inside, is_prose)]
+        return is_prose
 
     def _covered(self, trees: Iterable[Subtree]) -> list[bool]:
         changes = [0] * (len(self._page.texts) + 1)
@@ -139,6 +159,12 @@ def _labels(tree: Subtree) -> set[str]:
     return labels
 
 
+def _same_kind(one: Subtree, other: Subtree) -> bool:
+    """Tell whether two subtrees are marked up as parts of one thing. Bare `div`s are not."""
+    alike = (one.tag, one.attributes) == (other.tag, other.attributes)
+    return one is other or (alike and (bool(one.attributes) or one.tag == "section"))
+
+
 def _running_total(values: Iterable[int]) -> list[int]:
     return list(itertools.accumulate(values, initial=0))
 

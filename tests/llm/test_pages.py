@@ -35,6 +35,8 @@ def alone(source: str) -> str:
         ("<div><a href=1>Home</a> <a href=2>News</a></div><p>see <a href=3>this</a>", "see this"),
         ("<article><h1>a</h1></article><article><h2>teaser</h2></article>", "a"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", "a\nb\nc\nd\ne\nf"),
+        ("<div><h1>a</h1><p>the long article</p></div><div>reply</div>", "a\nthe long article"),
+        ("<div id=x><h1>a</h1>the first part</div>b<div id=x>end</div>", "a\nthe first part\nend"),
         ("<div class='x9ad reader loaded'>a</div>", "a"),
     ],
 )
@@ -60,7 +62,7 @@ def unlabelled(number: int, *paragraphs: str) -> str:
     article = "".join(f"<p>{paragraph}</p>" for paragraph in (prose(number, 60), *paragraphs))
     return (
         f"<div class='c{number}'>Welcome to our site</div>"
-        f"<div><h1>Title {number}</h1>{article}<p>Thanks for reading</p></div>"
+        f"<div><h2>Title {number}</h2>{article}<p>Thanks for reading</p></div>"
         f"<div><p>Offer {number % 3} of the week</p></div>"
     )
 
