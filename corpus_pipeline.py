@@ -4,6 +4,7 @@ Each stage takes the documents that the one before it kept, and all but the last
 of the documents table; any other column is left out. No stage needs ids to be present or unique.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pulsefold.llm.secrets import BlobLedger, redact, scan_secrets
 from pulsefold.llm.simhash import Ring, drop_near_duplicates
 from pulsefold.llm.tables import DOCUMENT_COLUMNS, read_table
 from pulsefold.operators.tuning import spread
+from pulsefold.session import build_session
 from pulsefold.workspace import materialize_steps, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.65
@@ -79,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
