@@ -160,14 +160,14 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
 def _search_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(pieces["bytes"])
     text = np.insert(data.astype(np.uint16) + _SEPARATOR + 1, offsets[1:], _SEPARATOR)
-    text[-1] = _SENTINEL
     bounds = offsets + np.arange(len(offsets))
     sizes = np.diff(bounds)
 
-    previous, common = permuted_common_prefixes(text, suffix_array(text))
-    matched = common >= window
-    repeated = matched | np.repeat(pieces["copies"].to_numpy() > 1, sizes)
-    repeated[previous[matched]] = True
+    repeated = np.repeat(pieces["copies"].to_numpy() > 1, sizes)
+    # The windows of one piece all differ, so sorting an anchor's only piece could find nothing.
+    neighbours = np.diff(run_starts(pieces["anchor"].to_numpy()), append=pieces.num_rows)
+    rivalled = np.repeat(np.repeat(neighbours > 1, neighbours), sizes)
+    repeated[rivalled] |= _starts_a_repeat(text[rivalled], window)
     repeated &= np.arange(len(text)) + window < np.repeat(bounds[1:], sizes)
 
     starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
@@ -179,3 +179,12 @@ def _search_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
             "end": (stops - 1 + window - bounds[piece]).astype(np.int32),
         }
     )
+
+
+def _starts_a_repeat(symbols: np.ndarray, window: int) -> np.ndarray:
+    """Mark the suffixes that share `window` symbols with a neighbour in the suffix array."""
+    text = np.pad(symbols, (0, 1), constant_values=_SENTINEL)
+    previous, common = permuted_common_prefixes(text, suffix_array(text))
+    repeated = common >= window
+    repeated[previous[repeated]] = True
+    return repeated[:-1]
