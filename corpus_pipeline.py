@@ -5,7 +5,6 @@ of the documents table; any other column is left out. No stage needs ids to be p
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,11 +75,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`, storing each one's result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents in `sf_dir`.
+
+    Each stage's result is written as Parquet, and removed once the next stage's is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_steps(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:
