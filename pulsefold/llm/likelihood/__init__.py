@@ -37,8 +37,8 @@ _SYMBOLS_AT_ONCE = 1 << 19
 class Settings:
     """The size of the model and of its training.
 
-    The `word_symbols` most frequent words get an emission probability of their own, and the counts
-    of `held_words` words are broadcast. `smoothing` is added to every word's count. Each state also
+    Up to `word_symbols` frequent words get an emission probability of their own, and the counts of
+    up to `held_words` are broadcast. `smoothing` is added to every word's count. Each state also
     emits a `backoff` share as the corpus does, so that no state rules a word out.
     """
 

@@ -25,6 +25,7 @@ SYMBOL_TYPE = np.dtype("<u2")
 _ENDINGS = 2039
 _END = _ENDINGS
 _LONGEST_HELD_WORD = 64
+_BANDS_PER_DOUBLING = 16
 MAX_WORD_SYMBOLS = np.iinfo(SYMBOL_TYPE).max - _END
 
 
@@ -50,6 +51,22 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (before * 256 + data[last]) % _ENDINGS
 
 
+def _most_frequent(counted: DataFrame, held: int, leading: int) -> tuple[pa.Table, int]:
+    """Return up to `held` words, most frequent first, and how many make up the `leading` ones.
+
+    Both cuts fall between narrow bands of counts, of which there are at most a thousand. A sort
+    with a limit would instead send that many words from every partition to a single task.
+    """
+    short = counted.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
+    band = F.floor(F.log2("n") * _BANDS_PER_DOUBLING)
+    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    above = offsets_of([size for _, size in bands])
+    held_bands, leading_bands = np.searchsorted(above, [held, leading], "right") - 1
+    first_left_out = bands[held_bands][0] if held_bands < len(bands) else -1
+    words = short.where(band > first_left_out).toArrow()
+    return words.sort_by([("n", "descending"), ("word", "ascending")]), int(above[leading_bands])
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent `words` with their `counts`, and totals over all words.
@@ -70,8 +87,7 @@ class Vocabulary:
         cls, counted: DataFrame, texts: int, word_symbols: int, held_words: int, smoothing: float
     ) -> "Vocabulary":
         """Summarise the stored result of `count_words` over so many `texts`."""
-        short = counted.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
-        held = short.orderBy(F.desc("n"), "word").limit(held_words).toArrow()
+        held, word_symbols = _most_frequent(counted, held_words, word_symbols)
         counts = held["n"].to_numpy()
         totals = counted.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
         endings, uses, kinds = (column.to_numpy() for column in totals.columns)
