@@ -1,6 +1,8 @@
 """A hidden Markov model with the scaled forward and backward recursions of Rabiner (1989).
 
-Many sequences advance together, so that a step is one small matrix product for all of them.
+Many sequences advance together, so that a step is one small matrix product for all of them. A long
+sequence is cut into segments that advance together too. The result stays exact, because products
+of the segments' transfer matrices first give the true conditions at every cut.
 """
 
 import itertools
@@ -10,21 +12,35 @@ import numpy as np
 
 from pulsefold.llm.batches import offsets_of, owners, ranges
 
+_SEGMENT = 4096
+_STEPS_WITHOUT_UNDERFLOW = 8
+
 
 class Lockstep:
-    """Non-empty sequences, longest first, laid out by step: all first symbols, all second, ..."""
+    """Non-empty sequences cut into lanes, and laid out by step: all first symbols, all second, ...
+
+    Longer lanes come first, and first of all those that another lane continues.
+    """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
-        step = ranges(0, lengths)
+        counts = -(-lengths // _SEGMENT)
+        sequence, skipped = owners(counts), ranges(0, counts) * _SEGMENT
+        remaining = lengths[sequence] - skipped
+        sizes = np.minimum(remaining, _SEGMENT)
+        order = np.argsort(-remaining, kind="stable")
+        lane, step = np.argsort(order), ranges(0, sizes)
         edges = offsets_of(np.bincount(step))
+
         self.steps = list(itertools.starmap(slice, itertools.pairwise(edges.tolist())))
         self.symbols = np.empty(len(symbols), np.intp)
-        self.symbols[edges[step] + owners(lengths)] = symbols
-        self._widths = np.diff(edges)
+        self.symbols[edges[step] + np.repeat(lane, sizes)] = symbols
+        self.lanes, self.first_lanes = len(lane), lane[skipped == 0]
+        self.cuts = [(lane[n - 1], lane[n]) for n in np.flatnonzero(skipped)]
+        self._sequence_of_lane, self.widths = sequence[order], np.diff(edges)
 
     def sum_per_sequence(self, values: np.ndarray) -> np.ndarray:
         """Add up values that are laid out like `symbols`."""
-        return np.bincount(ranges(0, self._widths), values)
+        return np.bincount(self._sequence_of_lane, np.bincount(ranges(0, self.widths), values))
 
 
 @dataclass(frozen=True)
@@ -39,7 +55,7 @@ class HiddenMarkovModel:
     def initial(cls, unigram: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
         """Return random variations of `unigram`, in states that are rarely left.
 
-        Such states soon specialise in a language or a topic; uniform ones take dozens of passes.
+        Such states specialise in a language or a topic within a few passes.
         """
         noise = np.random.default_rng(seed).lognormal(sigma=0.5, size=(len(unigram), states))
         emission = unigram[:, None] * noise
@@ -57,14 +73,16 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, sequences: Lockstep) -> np.ndarray:
         """Return the log probability of each sequence, summed over all paths of states."""
-        return sequences.sum_per_sequence(np.log10(self._forward(sequences)[1][:, 0]))
+        entering, _ = self._at_cuts(sequences)
+        _, scales = self._forward(sequences, entering)
+        return sequences.sum_per_sequence(np.log10(scales[:, 0]))
 
     def expected_counts(self, sequences: Lockstep) -> np.ndarray:
         """Return the expected uses of `start`, `transition` and `emission`, stacked as rows."""
-        beliefs, scales = self._forward(sequences)
+        entering, ahead = self._at_cuts(sequences)
+        beliefs, scales = self._forward(sequences, entering)
         moves = np.zeros_like(self.transition)
         backwards = np.ascontiguousarray(self.transition.T)
-        ahead = np.zeros((0, len(self.start)))
         for step in reversed(sequences.steps):
             continuing = beliefs[step.start : step.start + len(ahead)]
             moves += continuing.T.dot(ahead)
@@ -74,18 +92,46 @@ class HiddenMarkovModel:
             ahead /= scales[step]
             ahead[: len(future)] *= future
         emitted = [np.bincount(sequences.symbols, state, len(self.emission)) for state in beliefs.T]
-        first = beliefs[sequences.steps[0]].sum(axis=0)
+        first = beliefs[sequences.first_lanes].sum(axis=0)
         return np.vstack([first, moves * self.transition, np.column_stack(emitted)])
 
-    def _forward(self, sequences: Lockstep) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, sequences: Lockstep, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the state's distribution after each symbol, and that symbol's probability."""
         beliefs = self.emission.take(sequences.symbols, axis=0)
         scales = np.empty((len(beliefs), 1))
         ones = np.ones((len(self.start), 1))
-        expected = self.start[None, :]
         for step in sequences.steps:
             belief = beliefs[step]
             belief *= expected[: len(belief)]
             belief /= belief.dot(ones, out=scales[step])
             expected = belief.dot(self.transition)
         return beliefs, scales
+
+    def _at_cuts(self, sequences: Lockstep) -> tuple[np.ndarray, np.ndarray]:
+        """Return each lane's distribution of first states, and what follows each continued lane.
+
+        The latter is the relative probability of the rest, given the state after the cut.
+        """
+        entering = np.tile(self.start, (sequences.lanes, 1))
+        ahead = np.ones_like(entering)
+        transfer = self._transfer_matrices(sequences) if sequences.cuts else {}
+        for before, after in sequences.cuts:
+            reached = entering[before] @ transfer[before]
+            entering[after] = reached / reached.sum()
+        for before, after in reversed(sequences.cuts):
+            rest = transfer[after] @ ahead[after]
+            ahead[before] = rest / (entering[after] @ rest)
+        return entering, ahead[: len(sequences.cuts)]
+
+    def _transfer_matrices(self, sequences: Lockstep) -> dict[int, np.ndarray]:
+        """For each lane at a cut, weigh its paths by their first state and the one after them."""
+        lanes, states = np.unique(sequences.cuts), len(self.start)
+        matrices = np.tile(np.eye(states), (len(lanes), 1, 1))
+        under_way = lanes.searchsorted(sequences.widths).tolist()
+        for number, (step, count) in enumerate(zip(sequences.steps, under_way)):
+            emitted = self.emission.take(sequences.symbols[step].take(lanes[:count]), axis=0)
+            weighted = (matrices[:count] * emitted[:, None]).reshape(-1, states)
+            weighted.dot(self.transition, out=matrices[:count].reshape(-1, states))
+            if number % _STEPS_WITHOUT_UNDERFLOW == 0:
+                matrices /= matrices.sum(axis=(1, 2), keepdims=True)
+        return dict(zip(lanes, matrices))

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsefold.llm import queries
-from pulsefold.llm.likelihood import Settings, score_documents, train_model
+from pulsefold.llm.likelihood import Settings, hmm, score_documents, train_model
 from pulsefold.llm.likelihood.hmm import HiddenMarkovModel, Lockstep
 from tests.builders import frame, ordered, rows
 from tests.llm.corpus import prose, stored, texts, with_clashing_columns
 
-SEQUENCES = [[0, 2, 2, 1, 3], [3, 3, 0], [1, 0, 2], [2]]
+SEQUENCES = [[3, 3, 0], [0, 2, 2, 1, 3], [2], [1, 0, 2, 2]]
 
 
 def together(sequences: list[list[int]]) -> Lockstep:
@@ -27,7 +27,9 @@ def model() -> HiddenMarkovModel:
     return HiddenMarkovModel(moves[0], moves[1:], dice.dirichlet(np.ones(4), 3).T)
 
 
-def test_the_recursions_match_a_sum_over_every_path(model):
+@pytest.mark.parametrize("segment", [1, 2, 3, 100])
+def test_the_recursions_match_a_sum_over_every_path(model, monkeypatch, segment):
+    monkeypatch.setattr(hmm, "_SEGMENT", segment)
     likelihoods, counts = [], np.zeros((1 + 3 + 4, 3))
     for sequence in SEQUENCES:
         weighted, total = np.zeros_like(counts), 0
