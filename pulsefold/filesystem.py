@@ -7,7 +7,7 @@ from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # How the name of a file that this library is still writing begins.
 UNFINISHED = ".pulsefold-unfinished-"
@@ -91,3 +91,13 @@ class TemporaryFolder:
         """Remove the folder now."""
         self._filesystem.cancelDeleteOnExit(self._location)
         self._filesystem.delete(self._location, True)
+
+
+class TemporaryCheckpoint(TemporaryFolder):
+    """The folder of a checkpoint that this object takes. `rows` reads from it."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+        self.path = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._filesystem, self._location = _open(rows.sparkSession, self.path)
+        self._filesystem.deleteOnExit(self._location)

@@ -13,8 +13,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # least half of the cores idle.
 _SMALL_BYTES_PER_CORE = 2 << 20
 
-_WIDE_TASK_BYTES = 16 << 20
-
 # Spark's own limit for a shuffle. An estimate beyond it means that the size is unknown.
 _MAX_TASKS = 1 << 24
 
@@ -38,13 +36,13 @@ def spread_by_range(rows: DataFrame, *order: ColumnLike, sized_like: DataFrame)
     return rows.repartitionByRange(*tasks, *order)
 
 
-def partition_widely(rows: DataFrame, *keys: str) -> DataFrame:
+def partition_widely(rows: DataFrame, *keys: str, task_bytes: int = 16 << 20) -> DataFrame:
     """Partition by `keys`, or else evenly, ahead of a step that multiplies the rows.
 
     Adaptive execution sizes partitions by the bytes that go in, and would merge them into a few.
     The number of tasks follows the size of `rows`, which must come from a stored table, not a join.
     """
-    wanted = math.ceil(_estimated_bytes(rows) / _WIDE_TASK_BYTES)
+    wanted = math.ceil(_estimated_bytes(rows) / task_bytes)
     if wanted > _MAX_TASKS:
         return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
     return rows.repartition(max(wanted, _cores(rows)), *keys)

@@ -41,8 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder in the shared folder that lasts until the application or its scope ends."""
     folder = filesystem.TemporaryFolder(spark, new_folder(spark, label))
-    if (scope := _scope.get(None)) is not None:
-        scope.callback(folder.remove)
+    _remove_with_scope(folder)
     return folder.path
 
 
@@ -80,7 +79,14 @@ def freeze(rows: DataFrame) -> DataFrame:
     folder = shared_folder(rows.sparkSession)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    checkpoint = filesystem.TemporaryCheckpoint(rows)
+    _remove_with_scope(checkpoint)
+    return checkpoint.rows
+
+
+def _remove_with_scope(folder: filesystem.TemporaryFolder) -> None:
+    if (scope := _scope.get(None)) is not None:
+        scope.callback(folder.remove)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,14 @@ from pulsefold.sinks.files import move_files, write_files
 from pulsefold.sinks.forms import Form
 from pulsefold.sinks.keyed import KeyedTable
 from pulsefold.sinks.reports import read_report, write_report
-from pulsefold.workspace import materialize, scratch_folder, scratch_scope, shared_folder
+from pulsefold.workspace import (
+    freeze,
+    materialize,
+    materialize_steps,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tests.builders import day, files_in, frame, put_files, rows
 
 VISITS = Form("S&C Visits", "date", {"weight": "Weight (kg)"})
@@ -167,3 +174,12 @@ def test_a_scope_removes_only_the_scratch_that_was_made_inside_it(spark):
     assert filesystem.exists(spark, outer) and not filesystem.exists(spark, inner)
     with pytest.raises(FileExistsError):
         filesystem.TemporaryFolder(spark, outer)
+
+
+def test_only_the_result_of_several_steps_outlives_them(spark):
+    def stored() -> set[str]:
+        return set(filesystem.glob(spark, shared_folder(spark), "{pulsefold-*,rdd-*,*/rdd-*}"))
+
+    before = stored()
+    result = materialize_steps(spark, lambda: freeze(materialize(spark.range(3))))
+    assert rows(result) == [(0,), (1,), (2,)] and len(stored() - before) == 1
