@@ -18,17 +18,22 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     edges = materialize(_edges(links, one, other))
     while True:
-        degrees = _both_ways(edges).groupBy("node").agg(
-            F.count("*").alias("count"), F.min("neighbour").alias("lowest")
+        nodes = materialize(
+            _both_ways(edges)
+            .groupBy("node")
+            .agg(
+                F.count("*").alias("degree"),
+                F.count_if(F.col("neighbour") < F.col("node")).alias("count"),
+                F.min(F.least("node", "neighbour")).alias("lowest"),
+            )
         )
         # In the end, a node either is the centre of a star or has that centre as its one neighbour.
-        unsettled = (F.col("lowest") < F.col("node")) & (F.col("count") > 1)
-        progress = degrees.agg(F.count_if(unsettled), F.max("count"), F.sum("count"))
-        remaining, *sizes = progress.first()
+        unsettled = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
+        remaining, *sizes = nodes.agg(F.count_if(unsettled), F.max("count"), F.sum("count")).first()
         if not remaining:
             return edges.withColumnRenamed("neighbour", "component")
-        nodes = Groups.of_size(Sizes(degrees, ["node"], *sizes))
-        edges = materialize(_small_star(nodes, _large_star(nodes, edges)))
+        lower_neighbours = Groups.of_size(Sizes(nodes, ["node"], *sizes))
+        edges = materialize(_small_star(lower_neighbours, _large_star(nodes, edges)))
 
 
 def _edges(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -41,11 +46,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("neighbour", "node"))
 
 
-def _large_star(nodes: Groups, edges: DataFrame) -> DataFrame:
-    """Connect each node's higher neighbours to the lowest of it and its neighbours."""
-    around = nodes.attach(_both_ways(edges), lowest=overall(F.min, F.least("node", "neighbour")))
-    moved = around.where("neighbour > node")
-    return moved.select(F.col("neighbour").alias("node"), F.col("lowest").alias("neighbour"))
+def _large_star(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connect each node's higher neighbours to the lowest of it and its neighbours.
+
+    This is a join of two stored tables, in which adaptive execution splits a hot centre.
+    """
+    centres = nodes.select(F.col("node").alias("neighbour"), "lowest")
+    return edges.join(centres, "neighbour").select("node", F.col("lowest").alias("neighbour"))
 
 
 def _small_star(nodes: Groups, edges: DataFrame) -> DataFrame:
