@@ -133,7 +133,8 @@ def link_fingerprints(prints: DataFrame, ring: Ring = Ring()) -> DataFrame:
     keyed = prints.select(
         "fingerprint", F.posexplode(F.lit(masks.tolist())).alias("pattern", "mask")
     ).select("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
-    buckets = keyed.repartition("key", "pattern").sortWithinPartitions("key", "pattern")
+    bucket = ["key", "pattern"]
+    buckets = keyed.repartition(*bucket).sortWithinPartitions(*bucket, "fingerprint")
     return buckets.mapInArrow(spanning_links, "one bigint, other bigint")
 
 
