@@ -1,7 +1,7 @@
 """Helpers for the NumPy code that runs inside tasks, on Arrow batches."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _SLICE_BYTES = 4 << 20
 
@@ -68,6 +69,17 @@ def text_portions(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
 
 
+def portion_udf(convert: Callable[[pa.Array], pa.Array], return_type: str):
+    """Make a column function that converts and hands back one of the `text_portions` at a time."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for portion in text_portions(texts):
+                yield convert(texts[portion])
+
+    return F.arrow_udf(run, return_type)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of non-null strings end to end, without a copy, and their offsets."""
     wide = values.cast(pa.large_binary())

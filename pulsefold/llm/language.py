@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
-from pulsefold.llm.batches import Tokens, broadcast, text_portions
+from pulsefold.llm.batches import Tokens, broadcast, portion_udf, text_portions
 from pulsefold.llm.columns import valid_text
 from pulsefold.operators.tuning import spread
 
@@ -37,20 +37,18 @@ class Ngrams:
     longest: int = 4
     bits: int = 16
 
-    def of(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Return a sparse matrix of distinct tokens by buckets, as a (row, column) per n-gram."""
+    def of(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield, for each length, a sparse matrix of distinct tokens by buckets: rows, columns."""
         codes = np.frombuffer(f"{tokens.spelled_out().lower()}\n".encode("utf-32-le"), np.uint32)
         token = np.cumsum(codes == ord("\n")) - 1
         letter = np.strings.isalpha(codes.view("U1"))
         codes = np.where(letter, codes, np.uint32(ord(" ")))
-        rows, buckets = [], []
         hashes = np.full(len(codes) + 1, sys.maxunicode, np.uint32)
         for size in range(1, min(self.longest, len(codes)) + 1):
             hashes = ((hashes[:-1] >> 15) ^ hashes[:-1] ^ codes[size - 1 :]) * _HASH_MULTIPLIER
             within = _within_a_word(letter, size)
-            rows.append(token[: len(within)][within])
-            buckets.append(hashes[within] >> (32 - self.bits))
-        return np.concatenate(rows), np.concatenate(buckets, dtype=np.intp)
+            buckets = hashes[within] >> (32 - self.bits)
+            yield token[: len(within)][within], buckets.astype(np.intp)
 
 
 def _within_a_word(letter: np.ndarray, size: int) -> np.ndarray:
@@ -81,14 +79,18 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(score)], ["language", "score"])
 
     def _log_joint(self, tokens: Tokens, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        rows, buckets = self.ngrams.of(tokens)
-
-        def per_text(per_ngram: np.ndarray | None) -> np.ndarray:
-            per_token = np.bincount(rows, per_ngram, len(tokens.distinct))
+        evidence = np.zeros((len(self.languages), len(tokens.distinct)))
+        has_letter = np.zeros(len(tokens.distinct))
+        for rows, buckets in self.ngrams.of(tokens):
+            has_letter[rows] = 1
+            for total, weights in zip(evidence, self.log_likelihoods):
+                total += np.bincount(rows, weights[buckets], len(total))
+
+        def per_text(per_token: np.ndarray) -> np.ndarray:
             return np.bincount(tokens.text, per_token[tokens.index], texts)
 
-        evidence = np.array([per_text(weights[buckets]) for weights in self.log_likelihoods])
-        return evidence + self.log_priors[:, None], per_text(None) > 0
+        joint = np.array(list(map(per_text, evidence))) + self.log_priors[:, None]
+        return joint, per_text(has_letter) > 0
 
 
 def train_language_model(
@@ -109,9 +111,9 @@ def train_language_model(
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 for portion in text_portions(texts):
                     tokens = Tokens.of(texts[portion])
-                    rows, buckets = ngrams.of(tokens)
-                    uses = np.bincount(tokens.index)[rows]
-                    totals[language] += np.bincount(buckets, uses, 1 << ngrams.bits)
+                    uses = np.bincount(tokens.index)
+                    for rows, buckets in ngrams.of(tokens):
+                        totals[language] += np.bincount(buckets, uses[rows], 1 << ngrams.bits)
         for language, total in totals.items():
             seen = np.flatnonzero(total)
             cells = (languages.index(language) << ngrams.bits) + seen
@@ -134,10 +136,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: ColumnLik
     0. Of equally probable languages, the first in alphabetical order is chosen.
     """
     shared = broadcast(spark, model)
-
-    @F.arrow_udf("struct<language: string, score: double>")
-    def classify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.classify(texts[at]) for at in text_portions(texts)])
-
+    guess = "struct<language: string, score: double>"
+    classify = portion_udf(lambda texts: shared.value.classify(texts), guess)
     # Otherwise the optimizer copies the call into each filter on its result.
     return classify.asNondeterministic()(valid_text(text))

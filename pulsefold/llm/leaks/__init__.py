@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsefold.llm.batches import broadcast, text_portions
+from pulsefold.llm.batches import broadcast, portion_udf
 from pulsefold.llm.columns import let, or_empty, valid_text
 from pulsefold.llm.leaks.matching import Criteria, ItemMatcher, words
 from pulsefold.operators.tuning import spread
@@ -113,10 +113,8 @@ def _weigh(items: DataFrame, min_words: int) -> DataFrame:
 def _leaks(documents: DataFrame, matcher: ItemMatcher) -> Column:
     shared = broadcast(documents.sparkSession, matcher)
 
-    @F.arrow_udf(_LEAKS)
     def match(texts: pa.Array) -> pa.Array:
-        found = [leaks for at in text_portions(texts) for leaks in shared.value.leaks(texts[at])]
-        return pa.array(found, pa.list_(pa.struct(_LEAK_FIELDS)))
+        return pa.array(shared.value.leaks(texts), pa.list_(pa.struct(_LEAK_FIELDS)))
 
     # Otherwise the optimizer copies the call into each filter on its result.
-    return match.asNondeterministic()(valid_text("text"))
+    return portion_udf(match, _LEAKS).asNondeterministic()(valid_text("text"))

@@ -5,13 +5,14 @@ read. Nothing is shuffled: the vocabulary is broadcast, and each worker keeps bo
 """
 
 import os
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
-from pulsefold.llm.batches import broadcast, text_portions
+from pulsefold.llm.batches import broadcast, portion_udf
 from pulsefold.llm.columns import utf8_bytes
 from pulsefold.llm.pieces.codec import ID_BYTES, PieceCodec
 
@@ -38,37 +39,29 @@ class Tokenizer:
 
     def encode(self, text: ColumnLike) -> Column:
         """Return the packed ids of a text, between the begin and end ids."""
-        codec = self._codec
-
-        @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            return _convert(codec.value.encode, texts, pa.binary())
-
-        return encode(utf8_bytes(text))
+        return self._udf(_encode, "binary")(utf8_bytes(text))
 
     def decode(self, ids: ColumnLike) -> Column:
         """Return the text of packed ids. An id outside the vocabulary is an error."""
-        codec = self._codec
-
-        @F.arrow_udf("string")
-        def decode(packed: pa.Array) -> pa.Array:
-            return _convert(codec.value.decode, packed, pa.string())
-
-        return decode(F.coalesce(ids, F.lit(b"")))
+        return self._udf(_decode, "string")(F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, text: ColumnLike) -> Column:
         """Return a struct of a text's `ids` and the text `decoded` from them, in one pass."""
+        return self._udf(_round_trip, "struct<ids: binary, decoded: string>")(utf8_bytes(text))
+
+    def _udf(self, convert: Callable[[PieceCodec, pa.Array], pa.Array], return_type: str):
         codec = self._codec
+        return portion_udf(lambda values: convert(codec.value, values), return_type)
+
+
+def _encode(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+    return pa.array(map(codec.encode, texts.to_pylist()), pa.binary())
 
-        @F.arrow_udf("struct<ids: binary, decoded: string>")
-        def round_trip(texts: pa.Array) -> pa.Array:
-            ids = _convert(codec.value.encode, texts, pa.binary())
-            decoded = _convert(codec.value.decode, ids, pa.string())
-            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        return round_trip(utf8_bytes(text))
+def _decode(codec: PieceCodec, ids: pa.Array) -> pa.Array:
+    return pa.array(map(codec.decode, ids.to_pylist()), pa.string())
 
 
-def _convert(function, values: pa.Array, kind: pa.DataType) -> pa.Array:
-    parts = (map(function, values[portion].to_pylist()) for portion in text_portions(values))
-    return pa.concat_arrays([pa.array(part, kind) for part in parts])
+def _round_trip(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+    ids = _encode(codec, texts)
+    return pa.StructArray.from_arrays([ids, _decode(codec, ids)], ["ids", "decoded"])
