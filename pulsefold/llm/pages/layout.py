@@ -74,9 +74,10 @@ class Layout:
             for tree in self._page.subtrees
             if tree.digest in (ubiquitous if _overlap(tree.blocks, self.core) else recurring)
         )
-        # Where even the article's title recurs, the host has many versions of one article.
+        # Where the title and most of the article recur, the host has many versions of that article.
         titles = [marked[n] for n in self.core if self._titles[n + 1] > self._titles[n]]
-        if self._articles and titles and all(titles):
+        surplus = sum(len(self._page.texts[n]) * (1 if marked[n] else -1) for n in self.core)
+        if self._articles and titles and all(titles) and surplus > 0:
             marked[self.core.start : self.core.stop] = [False] * len(self.core)
         return marked
 
@@ -118,8 +119,10 @@ class Layout:
                 last_declared = tree.blocks.start
             elif signs and tree.tag != "body":
                 has_title = _total(self._titles, tree)
-                is_heading = has_title and signs == {"header"} and in_declared[tree.blocks.start]
-                has_most = has_title and 2 * _total(self._sizes, tree) > self._sizes[-1]
+                of_article = in_declared[tree.blocks.start] or labels & _CONTENT_WORDS - {"main"}
+                is_heading = has_title and signs == {"header"} and of_article
+                could_wrap = has_title or (tree.tag == "article" and "comment" not in signs)
+                has_most = could_wrap and 2 * _total(self._sizes, tree) > self._sizes[-1]
                 if not (is_heading or has_most or last_declared >= tree.blocks.start):
                     yield tree
 

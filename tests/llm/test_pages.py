@@ -37,6 +37,8 @@ def alone(source: str) -> str:
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div>f", "a\nb\nc\nd\ne\nf"),
         ("<div><h1>a</h1><p>the long article</p></div><div>reply</div>", "a\nthe long article"),
         ("<div id=x><h1>a</h1>the first part</div>b<div id=x>end</div>", "a\nthe first part\nend"),
+        ("<div class=site-header><h1>a</h1></div><div class=post-header><h1>b</h1></div>c", "b\nc"),
+        ("<article class=tag-social>the post</article><article class=comment>b", "the post"),
         ("<div class='x9ad reader loaded'>a</div>", "a"),
     ],
 )
