@@ -200,8 +200,9 @@ def publish_calendar(
 
 
 def _not_stored(feed: Feed) -> list[str]:
-    unused = {"feed": True, PROBLEM: True, "physio": feed != PHYSIO, "extras": feed == REHAB}
-    return [name for name, is_unused in unused.items() if is_unused]
+    physio = [] if feed == PHYSIO else ["physio"]
+    extras = ["extras"] if feed == REHAB else []
+    return ["feed", PROBLEM, *physio, *extras]
 
 
 def _without_extras(records: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def test_unusable_files_say_why(spark):
         "doctor_appts_2023-10-09.csv": None,
         "pilates_appts_2023-10-09.csv": "user_id,Pilates",
     }
-    assert rows(feeds.unusable_files(booking_files(spark, files)), "file_id", "problem") == [
+    described = feeds.describe_files(booking_files(spark, files))
+    assert rows(feeds.unusable_files(described), "file_id", "problem") == [
         (0, "not named as a feed"),
         (1, "not named as a feed"),
         (2, "missing column: Coach"),
