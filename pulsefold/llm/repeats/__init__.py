@@ -34,7 +34,10 @@ from pulsefold.workspace import materialize, materialize_steps
 
 _PIECE_KEY = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, end: int>>"
+
+# The text of one suffix array, and the stored pieces that keep a task busy for a few seconds.
 _SHARD_BYTES = 1 << 20
+_TASK_BYTES = 4 << 20
 
 # The symbols of a shard's text. Bytes follow these two.
 _SENTINEL, _SEPARATOR = 0, 1
@@ -153,8 +156,9 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
             for shard in portions(sizes, _SHARD_BYTES):
                 yield _search_shard(batch[bounds[shard.start] : bounds[shard.stop]], window)
 
-    shards = partition_widely(pieces, "anchor").sortWithinPartitions("anchor")
-    return shards.mapInArrow(search, "anchor bigint, digest bigint, start int, end int")
+    shards = partition_widely(pieces, "anchor", task_bytes=_TASK_BYTES)
+    in_order = shards.sortWithinPartitions("anchor")
+    return in_order.mapInArrow(search, "anchor bigint, digest bigint, start int, end int")
 
 
 def _search_shard(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
