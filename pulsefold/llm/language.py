@@ -5,7 +5,6 @@ at most one row per task, language and bucket, however skewed the languages are.
 matrix of languages by buckets, whose size is checked before it is collected and broadcast.
 """
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +23,7 @@ from pulsefold.operators.tuning import spread
 UNDETERMINED = "und"
 
 _MAX_WEIGHTS = 1 << 24
+_HASH_SEED = 0x10FFFF
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -43,7 +43,7 @@ class Ngrams:
         token = np.cumsum(codes == ord("\n")) - 1
         letter = np.strings.isalpha(codes.view("U1"))
         codes = np.where(letter, codes, np.uint32(ord(" ")))
-        hashes = np.full(len(codes) + 1, sys.maxunicode, np.uint32)
+        hashes = np.full(len(codes) + 1, _HASH_SEED, np.uint32)
         for size in range(1, min(self.longest, len(codes)) + 1):
             hashes = ((hashes[:-1] >> 15) ^ hashes[:-1] ^ codes[size - 1 :]) * _HASH_MULTIPLIER
             within = _within_a_word(letter, size)

@@ -24,9 +24,10 @@ _LEDGER = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Finds the leftmost non-overlapping matches of a Java `pattern`, which must not match nothing.
+    """Finds the leftmost non-overlapping matches of a Java `pattern`.
 
-    A match is dropped if its capture `group` has fewer than `min_length` characters.
+    The pattern must not match the empty text. A match is dropped if its capture `group` has fewer
+    than `min_length` characters.
     """
 
     kind: str
@@ -82,6 +83,7 @@ class BlobLedger:
     def entries(self) -> DataFrame:
         """Return the rows recorded so far: `blob`, `rules` and `matches`."""
         if not filesystem.exists(self.spark, self.path):
+            # `createDataFrame` would start Python workers, even for no rows.
             return self.spark.range(0).select(F.inline(F.array(F.from_json(F.lit("{}"), _LEDGER))))
         return self.spark.read.schema(_LEDGER).parquet(self.path)
 
