@@ -76,6 +76,7 @@ def portion_udf(convert: Callable[[pa.Array], pa.Array], return_type: str):
         for texts in batches:
             for portion in text_portions(texts):
                 yield convert(texts[portion])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, return_type)
 

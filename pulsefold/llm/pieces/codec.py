@@ -23,7 +23,9 @@ ID_BYTES = 4
 
 _SPACE_MARK = "\u2581"
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
-_CACHE_ENTRIES = 600_000
+
+# Just below the size at which a dict doubles its table again. A full cache takes about 40 MB.
+_CACHE_ENTRIES = 340_000
 _LONGEST_CACHED_WORD = 48
 
 # Spacing, case, compatibility forms and a rare character, on which other kinds of model differ.
@@ -31,7 +33,7 @@ _PROBE = "  Unbelievably  \ufb01ne\t\uff21\u00a0caf\u0065\u0301 \U00013000 thond
 
 
 class _Cache(dict):
-    """Remembers a function's results. When full it drops the newer half, which is the rarer."""
+    """Remembers a function's results. When full it drops the newest quarter, the rarest."""
 
     def __init__(self, function: Callable):
         self._function = function
@@ -40,8 +42,9 @@ class _Cache(dict):
         value = self._function(key)
         if len(key) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHE_ENTRIES:
-                for _ in range(_CACHE_ENTRIES // 2):
-                    self.popitem()
+                kept = dict(itertools.islice(self.items(), _CACHE_ENTRIES * 3 // 4))
+                self.clear()
+                self.update(kept)
             self[key] = value
         return value
 
