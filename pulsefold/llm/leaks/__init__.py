@@ -8,7 +8,7 @@ A benchmark too large for one broadcast is split, and the corpus passes by one p
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.llm.batches import broadcast, portion_udf
@@ -74,7 +74,7 @@ def find_leaks(
         indexed = weighted.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).toArrow()
         if indexed.num_rows:
             earlier = materialize(marked) if part else marked
-            found = _leaks(documents, ItemMatcher(indexed, longest, criteria))
+            found = _leaks(documents.sparkSession, ItemMatcher(indexed, longest, criteria))
             marked = earlier.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
     return marked
 
@@ -110,8 +110,8 @@ def _weigh(items: DataFrame, min_words: int) -> DataFrame:
     return numbered.join(postings, "item").withColumn("postings", shares)
 
 
-def _leaks(documents: DataFrame, matcher: ItemMatcher) -> Column:
-    shared = broadcast(documents.sparkSession, matcher)
+def _leaks(spark: SparkSession, matcher: ItemMatcher) -> Column:
+    shared = broadcast(spark, matcher)
 
     def match(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaks(texts), pa.list_(pa.struct(_LEAK_FIELDS)))
