@@ -85,11 +85,12 @@ def _repeats(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> Da
     pieces = materialize_steps(spark, lambda: _shared_pieces(texts, window, anchor_bytes))
     distinct = materialize_steps(spark, lambda: _distinct_pieces(texts, pieces, crowd))
     is_crowded = F.col("crowded") & F.lit(anchor_bytes < window)
-    found = _search_shards(distinct.where(~is_crowded), window)
+    found = materialize(_search_shards(distinct.where(~is_crowded), window))
     crowded = distinct.where(is_crowded).select(*_PIECE_KEY, "copies", "bytes")
     if not crowded.isEmpty():
-        found = found.union(_repeats(crowded.toDF(*texts.columns), window, window, crowd))
-    within = materialize(found).toDF(*_PIECE_KEY, "first", "last")
+        by_window = _repeats(crowded.toDF(*texts.columns), window, window, crowd)
+        found = found.union(materialize(by_window))
+    within = found.toDF(*_PIECE_KEY, "first", "last")
     return pieces.join(within, _PIECE_KEY).select(
         *DOCUMENT_KEY,
         (F.col("start") + F.col("first")).alias("start"),
