@@ -20,20 +20,23 @@ from pulsefold.session import build_session
 from pulsefold.workspace import materialize_steps, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.65
+MIN_KNOWN_LETTERS = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the labels teach.
 
-    Null texts and texts without a letter go. A missing `lang` is filled in. If no document has a
-    label, there is nothing to judge by, and every text with a letter stays.
+    Null texts, texts without a letter and texts mostly in a script that their likeliest language
+    does not use go. A missing `lang` is filled in. If no document has a label, there is nothing to
+    judge by, and every text with a letter stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     guessed = spread(docs).withColumn("guess", identify_language(spark, model, "text"))
-    accepted = guessed.where(F.col("guess.score") >= MIN_LANGUAGE_SCORE)
+    clear = guessed.where(F.col("guess.score") >= MIN_LANGUAGE_SCORE)
+    accepted = clear.where(F.col("guess.known_letters") >= MIN_KNOWN_LETTERS)
     return accepted.withColumn("lang", F.coalesce("lang", "guess.language")).drop("guess")
 
 

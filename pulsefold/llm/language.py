@@ -69,28 +69,42 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
-        """Return the most probable language of each text, and its posterior probability."""
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """Return each text's `language`, `score` and `known_letters`; see `identify_language`."""
+        best = np.full(len(texts), len(self.languages))
+        score = known_letters = np.zeros(len(texts))
         if self.languages:
-            joint, has_letter = self._log_joint(Tokens.of(texts), len(texts))
-            best = np.where(has_letter, joint.argmax(axis=0), best)
-            score = np.where(has_letter, 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0), score)
+            best, score, known_letters = self._judge(Tokens.of(texts), len(texts))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["language", "score"])
-
-    def _log_joint(self, tokens: Tokens, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        evidence = np.zeros((len(self.languages), len(tokens.distinct)))
-        has_letter = np.zeros(len(tokens.distinct))
-        for rows, buckets in self.ngrams.of(tokens):
-            has_letter[rows] = 1
+        fields = [names, pa.array(score), pa.array(known_letters)]
+        return pa.StructArray.from_arrays(fields, ["language", "score", "known_letters"])
+
+    def _judge(self, tokens: Tokens, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def per_text(per_use: np.ndarray) -> np.ndarray:
+            return np.bincount(tokens.text, per_use, texts)
+
+        evidence, known, letters = self._weigh(tokens)
+        joint = np.array([per_text(one[tokens.index]) for one in evidence])
+        joint = joint + self.log_priors[:, None]
+        best, n_letters = joint.argmax(axis=0), per_text(letters[tokens.index])
+        return (
+            np.where(n_letters, best, len(self.languages)),
+            np.where(n_letters, 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0), 0),
+            per_text(known[best[tokens.text], tokens.index]) / np.maximum(n_letters, 1),
+        )
+
+    def _weigh(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return each token's log likelihood and known letters by language, and all its letters."""
+        count, lengths = len(tokens.distinct), self.ngrams.of(tokens)
+        evidence, known = np.zeros((2, len(self.languages), count))
+        chance = -self.ngrams.bits * np.log(2)
+        token, letters = next(lengths)
+        for language, weights in enumerate(self.log_likelihoods):
+            evidence[language] = np.bincount(token, weights[letters], count)
+            known[language] = np.bincount(token, weights[letters] > chance, count)
+        for rows, buckets in lengths:
             for total, weights in zip(evidence, self.log_likelihoods):
-                total += np.bincount(rows, weights[buckets], len(total))
-
-        def per_text(per_token: np.ndarray) -> np.ndarray:
-            return np.bincount(tokens.text, per_token[tokens.index], texts)
-
-        joint = np.array(list(map(per_text, evidence))) + self.log_priors[:, None]
-        return joint, per_text(has_letter) > 0
+                total += np.bincount(rows, weights[buckets], count)
+        return evidence, known, np.bincount(token, minlength=count)
 
 
 def train_language_model(
@@ -132,11 +146,15 @@ def train_language_model(
 def identify_language(spark: SparkSession, model: LanguageModel, text: ColumnLike) -> Column:
     """Return a struct of the text's most probable `language` and its probability, the `score`.
 
+    The score only compares the learned languages, so it is near 1 even for a text in none of them.
+    `known_letters` tells a foreign script: it is the share of the text's letters that the chosen
+    language makes likelier than a bucket drawn by chance.
+
     A null text, one without a letter, and any text under a model that saw no example get `und` and
-    0. Of equally probable languages, the first in alphabetical order is chosen.
+    zeros. Of equally probable languages, the first in alphabetical order is chosen.
     """
     shared = broadcast(spark, model)
-    guess = "struct<language: string, score: double>"
+    guess = "struct<language: string, score: double, known_letters: double>"
     classify = portion_udf(lambda texts: shared.value.classify(texts), guess)
     # Otherwise the optimizer copies the call into each filter on its result.
     return classify.asNondeterministic()(valid_text(text))

@@ -14,7 +14,7 @@ LABELLED = "lang string, text string"
 
 def guesses(spark, model, documents) -> list[tuple]:
     guessed = documents.withColumn("guess", identify_language(spark, model, "text"))
-    return rows(guessed, "doc_id", "guess.*")
+    return rows(guessed, "doc_id", "guess.language", "guess.score")
 
 
 def test_probabilities_match_naive_bayes_without_hashing(spark):
@@ -60,6 +60,16 @@ def test_odd_rows(spark):
     assert {row[1:] for row in guesses(spark, untrained, documents)} == {("und", 0)}
 
 
+def test_known_letters_tell_a_script_that_was_not_learned(spark):
+    examples = [("en", prose(1, 300)), ("el", "το νερό είναι κρύο " * 50)]
+    model = train_language_model(frame(spark, LABELLED, examples))
+    made = ["Thing 42", "κρύο νερό", "вода холодная", "水很冷", "weathering thing, вечер", "", None]
+    known = identify_language(spark, model, "text")["known_letters"]
+    assert rows(texts(spark, enumerate(made)), "doc_id", known) == list(
+        enumerate([1, 1, 0, 0, 0.75, 0, 0])
+    )
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     model = train_language_model(frame(spark, LABELLED, [("b", "same"), ("a", "same")]))
     assert guesses(spark, model, texts(spark, [(1, "some")])) == [(1, "a", 0.5)]

@@ -64,3 +64,17 @@ def test_without_labels_every_text_with_a_letter_stays(spark, corpus_dir):
     documents = frame(spark, SCHEMAS["documents"], [(1, "é"), (2, "1 2"), (3, None)])
     kept = corpus_pipeline.keep_known_languages(spark, documents, corpus_dir)
     assert rows(kept, "doc_id") == [(1,)]
+
+
+def test_a_script_stays_only_if_a_label_teaches_it(spark, corpus_dir):
+    made = [
+        (1, prose(1, 3000), "en"),
+        (2, "το νερό είναι κρύο σήμερα " * 20, "el"),
+        (3, "κρύο νερό", None),
+        (4, "сегодня вода очень холодная " * 20, None),
+        (5, "今天的水很冷" * 20, None),
+        (6, f"{prose(6, 50)} холодная вода", None),
+    ]
+    documents = frame(spark, SCHEMAS["documents"], made)
+    kept = corpus_pipeline.keep_known_languages(spark, documents, corpus_dir)
+    assert rows(kept, "doc_id", "lang") == [(1, "en"), (2, "el"), (3, "el"), (6, "en")]
