@@ -53,13 +53,16 @@ GENERIC_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# The parts of an armoured private key. Inside a string literal its line breaks are escaped, and in
+# an excerpt its end is missing.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]{0,80}+"
+_KEY_LINE = rf"(?:\s|\\++[rn])*+(?:{_KEY_HEADER}|[A-Za-z0-9+/=]{{16,}}+)"
+_KEY_END = rf"""[A-Za-z0-9+/=\s\\"',]*+-----END {_KEY_LABEL}"""
+
 # Credentials whose published format gives them away.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_LINE})*+(?:{_KEY_END})?"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),

@@ -101,3 +101,24 @@ def test_the_documents_match_plain_regular_expressions(spark, data_dir):
         counts = [sum(one[0] == kind for one in found) for kind, *_ in PLAIN_RULES]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert rows(queries.document_secrets(spark, data_dir)) == expected
+
+
+def test_no_part_of_a_private_key_survives_redaction(spark, tmp_path):
+    def armoured(label: str, *lines: str) -> str:
+        return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    line = "Made+Up/" * 8
+    plain = armoured("PRIVATE KEY", line, line, "Zz==")
+    keys = [
+        plain,
+        plain.replace("\n", " "),
+        plain.replace("\n", r"\r\n"),
+        plain.replace("\n", '\\n" +\n  "'),
+        plain[: plain.index("\nZz==")],
+        armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F", "", line),
+        armoured("PGP PRIVATE KEY BLOCK", "Version: 1.0", "", *[line] * 20_000, "=ZzZz"),
+    ]
+    made = texts(spark, enumerate(f"Before. {key}\nAnd after." for key in keys))
+    scanned = scan_secrets(made, BlobLedger(spark, str(tmp_path)))
+    redacted = rows(scanned, redact(F.col("text"), F.col("findings")))
+    assert redacted == [("Before. [SECRET]\nAnd after.",)] * len(keys)
