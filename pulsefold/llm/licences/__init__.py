@@ -1,14 +1,15 @@
 """Licence scans: compare texts with licence templates by the Dice coefficient of word bigrams.
 
-A licence may be a whole file, a header or one line, so a text is compared as a whole, by paragraph
-and by line. Sets of a and b bigrams can reach a coefficient t only if a / b lies between
-t / (2 - t) and its inverse. Those bounds prune the templates before any overlap is counted.
+A licence may be a whole file, a header or one sentence, so a text is compared as a whole, by
+paragraph, by line and by sentence. A long licence amid other text is none of these; it is found as
+a stretch of the templates' wording. Sets of a and b bigrams can reach a coefficient t only if a / b
+lies between t / (2 - t) and its inverse. Those bounds prune the templates before any overlap is
+counted.
 
-All of it is Spark SQL. The texts are not shuffled, only counts for passages that share a bigram
-with a template of a fitting size.
+All of it is Spark SQL. The texts are not shuffled, only the bigrams that they share with templates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.llm.columns import DOCUMENT_KEY, document_key, let, or_empty
@@ -17,7 +18,8 @@ from pulsefold.workspace import materialize
 
 _MATCHES = "array<struct<licence: string, dice: double>>"
 
-_PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
+# What ends a paragraph, a line and a sentence.
+_BREAKS = (r"\n[ \t\r]*\n", r"\n", r"[.!?|]\s")
 _WORD = r"[\p{L}\p{N}]+"
 
 # A line that names a copyright holder differs in every copy of a licence.
@@ -26,6 +28,11 @@ _HOLDER = r"(?m)copyright +(?:\(c\)|©|\d{4}).{0,100}?(?=all rights reserved|$)"
 # Spellings that do not tell licences apart.
 _SPELLINGS = {"licence": "license", "https:": "http:"}
 
+# A stretch goes on over so many foreign bigrams, such as those of a name. A short one is left to
+# the sentences, because it would shed the very words in which a notice differs from a template.
+_STRETCH_GAP = 6
+_MIN_STRETCH = 20
+
 # Bounds are compared with this much slack, so that rounding cannot prune a match.
 _SLACK = 1e-9
 
@@ -45,11 +52,14 @@ def scan_licences(documents: DataFrame, templates: DataFrame, threshold: float =
     index = materialize(_template_bigrams(templates, threshold))
     fewest, most = index.agg(F.min("fewest"), F.max("most")).first()
     texts = documents.select("doc_id", "text")
-    passages = _passages(spread(texts)).where(F.col("size").between(fewest, most))
+    normalised = spread(texts).select(*document_key(), _normalise(F.col("text")).alias("text"))
+    lookup = broadcast_if_few(index)
+    passages = _passages(normalised).unionByName(_stretches(normalised, lookup))
+    passages = passages.where(F.col("size").between(fewest, most))
 
     uses = passages.select(*DOCUMENT_KEY, "passage", "size", F.explode("bigrams").alias("bigram"))
     fits = F.col("size").between(F.col("fewest"), F.col("most"))
-    shared = uses.join(broadcast_if_few(index), "bigram").where(fits)
+    shared = uses.join(lookup, "bigram").where(fits)
     pairs = shared.groupBy(*DOCUMENT_KEY, "passage", "size", "template", "template_size", "licence")
     # A set, at most a template's, because a repeated row brings its bigrams again.
     overlap = F.size(F.collect_set("bigram"))
@@ -69,14 +79,18 @@ def _normalise(text: Column) -> Column:
 
 
 def _bigrams(text: Column) -> Column:
-    """Return the distinct pairs of adjacent words, as 64-bit hashes."""
+    return F.array_distinct(_bigrams_in_order(text))
+
+
+def _bigrams_in_order(text: Column) -> Column:
+    """Return the pairs of adjacent words, as 64-bit hashes."""
 
     def pairs(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
         return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
-    return F.array_distinct(let(F.regexp_extract_all(text, F.lit(_WORD), 0), pairs))
+    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), pairs)
 
 
 def _template_bigrams(templates: DataFrame, threshold: float) -> DataFrame:
@@ -95,14 +109,32 @@ def _template_bigrams(templates: DataFrame, threshold: float) -> DataFrame:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """Return the `bigrams` of each text as a whole, and of its distinct paragraphs and lines."""
-    normalised = texts.select(*document_key(), _normalise(F.col("text")).alias("text"))
-    parts = F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
-    numbered = normalised.select(
+    """Return the `bigrams` of each text, and of its distinct paragraphs, lines and sentences."""
+    parts = F.concat(F.array("text"), *[F.split("text", pattern) for pattern in _BREAKS])
+    numbered = texts.select(
         *DOCUMENT_KEY, F.posexplode(F.array_distinct(parts)).alias("passage", "words")
     )
     sets = computed_once(numbered, bigrams=_bigrams(F.col("words")))
-    return sets.withColumn("size", F.size("bigrams"))
+    return sets.withColumn("size", F.size("bigrams")).drop("words")
+
+
+def _stretches(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Return, as passages numbered below zero, the long runs of bigrams that some template has.
+
+    The foreign bigrams within a run match nothing, so each only adds one to its `size`.
+    """
+    in_order = F.posexplode(_bigrams_in_order(F.col("text"))).alias("place", "bigram")
+    known = texts.select(*DOCUMENT_KEY, in_order).join(index, "bigram", "semi").distinct()
+    so_far = Window.partitionBy(*DOCUMENT_KEY).orderBy("place")
+    gap = F.col("place") - F.lag("place").over(so_far) - 1
+    marked = known.withColumn("is_first", F.coalesce(gap > _STRETCH_GAP, F.lit(True)))
+    numbered = marked.withColumn("passage", -F.count_if("is_first").over(so_far))
+    foreign = F.max("place") - F.min("place") + 1 - F.count("*")
+    bigrams = F.collect_set("bigram")
+    runs = numbered.groupBy(*DOCUMENT_KEY, "passage").agg(
+        bigrams.alias("bigrams"), (F.size(bigrams) + foreign).alias("size")
+    )
+    return runs.where(F.col("size") >= _MIN_STRETCH)
 
 
 def _best_licences(matches: DataFrame) -> DataFrame:

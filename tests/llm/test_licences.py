@@ -14,16 +14,23 @@ from tests.llm.corpus import plan_of, prose, stored, texts, with_clashing_column
 FULL_TEXT = dict(reversed(TEMPLATES))
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
+def bigrams(text: str) -> list[tuple[str, str]]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def passages(text: str, wording: set[tuple[str, str]]) -> list[set]:
+    parts = [text, *text.split("\n\n"), *text.split("\n"), *text.split(". ")]
+    pairs = [pair if pair in wording else place for place, pair in enumerate(bigrams(text))]
+    marks = "".join("x" if pair in wording else "-" for pair in pairs)
+    stretches = [set(pairs[slice(*run.span())]) for run in re.finditer("x(-{0,6}x)*", marks)]
+    return [set(bigrams(part)) for part in parts] + [one for one in stretches if len(one) >= 20]
 
 
 def every_pair(text: str, templates: list[tuple[str, str]], threshold: float) -> list[dict]:
     """Compare every passage with every template, without any pruning."""
-    best = {}
-    for own in map(bigrams, [text, *text.split("\n\n"), *text.split("\n")]):
-        sets = [(name, bigrams(template)) for name, template in templates]
+    best, sets = {}, [(name, set(bigrams(template))) for name, template in templates]
+    for own in passages(text, {pair for _, other in sets for pair in other}):
         loss, name = min((-2 * len(own & other) / (len(own) + len(other)), n) for n, other in sets)
         if -loss >= threshold:
             best[name] = max(best.get(name, 0), -loss)
@@ -41,7 +48,8 @@ def test_size_bounds_prune_no_match(spark, monkeypatch, threshold, few_rows):
         words = dice.choice(templates)[1].split()
         return " ".join(words[: dice.randint(1, 40)]) + " " + prose(99, dice.choice([0, 0, 2, 9]))
 
-    made = [(n, dice.choice(["\n", "\n\n"]).join([variant(), variant()])) for n in range(150)]
+    joints = ["\n", "\n\n", ". ", *(f" {prose(98, words)} " for words in (5, 6))]
+    made = [(n, dice.choice(joints).join([variant(), variant()])) for n in range(400)]
     table = frame(spark, "licence string, text string", templates)
     found = dict(in_order(scan_licences(texts(spark, made), table, threshold)))
     assert found == {n: every_pair(text, templates, threshold) for n, text in made}
@@ -80,6 +88,28 @@ def test_real_licences_are_told_apart_whatever_their_layout(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_a_licence_amid_other_text_is_found(spark):
+    def amid(licence: str) -> str:
+        return f"{prose(1, 900)} {licence} {prose(2, 900)}"
+
+    renamed = FULL_TEXT["BSD-3-Clause"].replace("the copyright holder", "Vale and Sons Ltd")
+    made = [
+        *[(1, amid(FULL_TEXT["MIT"].replace(".\n", ".\n\n")))] * 2,
+        (2, amid(renamed.replace("\n", " "))),
+        (3, amid(FULL_TEXT["ISC"]) + amid(FULL_TEXT["Apache-2.0"])),
+        (4, "/*! Tiny v1.2 | By Ada Vale. Released under the MIT License. See the docs. */"),
+        (5, amid("licensed under the Apache License, Version 1.1")),
+    ]
+    found = scan_licences(texts(spark, made), standard_templates(spark))
+    assert rows(found, "doc_id", F.sort_array("licences.licence")) == [
+        *[(1, ["MIT"])] * 2,
+        (2, ["BSD-3-Clause"]),
+        (3, ["Apache-2.0", "ISC"]),
+        (4, ["MIT"]),
+        (5, []),
+    ]
+
+
 def test_odd_rows(spark):
     templates = [("b", "x y z"), ("a", "x y z"), ("a", "X, y z"), (None, "p q"), ("c", None)]
     table = with_clashing_columns(frame(spark, "licence string, text string", templates))
