@@ -1,5 +1,6 @@
 """CSV for people to open: with a header, in a set order, and with a bare `NA` for null."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -33,8 +34,10 @@ def write_report(
 
     The part files, taken in name order, hold the rows in `order`, or else in the order that they
     have. Headers and text are always quoted, so the text `NA` differs from a missing value.
-    Numbers are printed without trailing zeros.
+    Numbers are printed without trailing zeros. If writing fails, the earlier report stays.
     """
+    if not re.fullmatch(r"[\w .-]+", name):
+        raise ValueError(f"A report's name is letters, digits, spaces, '_', '.' or '-': {name!r}")
     spark, path = rows.sparkSession, f"{folder}/report={name}"
     header = ",".join(map(_quoted_name, headings or rows.columns))
     record = F.concat_ws(",", *map(_printed, rows.schema))
@@ -43,10 +46,9 @@ def write_report(
     above = F.when(in_task % _RECORDS_PER_FILE == 0, header)
     ordered = rows.orderBy(*order) if order else rows
     lines, written = ordered.select(F.concat_ws("\n", above, record)), Observation()
-    writer = lines.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path)
+    _replace_lines(lines.observe(written, F.count("*").alias("rows")), folder, name)
     if not written.get["rows"]:
-        spark.range(1, numPartitions=1).select(F.lit(header)).write.mode("overwrite").text(path)
+        _replace_lines(spark.range(1, numPartitions=1).select(F.lit(header)), folder, name)
     for part in filesystem.glob(spark, path, "*.txt"):
         filesystem.rename(spark, f"{path}/{part}", f"{path}/{part.removesuffix('.txt')}.csv")
     return path
@@ -98,6 +100,13 @@ def write_csv_per_file(rows: DataFrame, files: DataFrame, order: str, folder: st
     return write_files(pieces.withColumn("content", F.concat("line", F.lit("\n"))), folder, [order])
 
 
+def _replace_lines(lines: DataFrame, folder: str, name: str) -> None:
+    """Swap a report's folder once all `lines` are written. Without lines, nothing changes."""
+    writer = lines.toDF("line").withColumn("report", F.lit(name)).write.partitionBy("report")
+    writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.mode("overwrite").text(folder)
+
+
 def _parts(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     return texts.select("_metadata.file_name", csv_records("value")).toDF("part", "records")

@@ -30,7 +30,9 @@ def visits(spark, *records):
 
 def failing(values):
     """Return rows whose computation fails partway through a write."""
-    return values.repartition(2).where(F.assert_true(F.rand() > 1, "interrupted").isNull())
+    # A condition that the optimizer could work out would fail before the write has begun.
+    in_a_task = F.assert_true(F.spark_partition_id() < 0, "interrupted")
+    return values.repartition(2).where(in_a_task.isNull())
 
 
 def test_records_are_stored_under_labels_with_date_and_uploader(spark, store):
@@ -133,6 +135,19 @@ def test_a_report_is_in_order_across_its_files(spark, tmp_path, configure):
     assert kept.exists()
 
 
+def test_a_failed_rewrite_leaves_the_earlier_report(spark, tmp_path):
+    path = write_report(frame(spark, PAIRS, [("a", 1)]), str(tmp_path), "pairs")
+    with pytest.raises(Exception, match="interrupted"):
+        write_report(failing(frame(spark, PAIRS, [("a", 2)])), str(tmp_path), "pairs")
+    assert rows(read_report(spark, path, PAIRS)) == [("a", 1)]
+
+
+@pytest.mark.parametrize("name", ["a/../b", "09:30", ""])
+def test_a_report_s_name_cannot_be_a_path(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="report's name"):
+        write_report(frame(spark, PAIRS, []), str(tmp_path), name)
+
+
 def test_awkward_text_survives_a_report(spark, tmp_path):
     awkward = [' a "b",\nc ', "", "é\\", "NA", "a\r\nb\x00"]
     texts = frame(spark, PAIRS, [(None, None), *zip(awkward, range(9))])
