@@ -2,14 +2,14 @@
 
 Spark's file source announces new paths, but never an empty or hidden file, a very old one, or a new
 file under a path that it has seen. So the jobs go by their own ledgers, and each run of a stream
-ends with a sweep of whatever else is waiting.
+ends with a sweep of whatever else is waiting. A stream that keeps running sweeps at every trigger.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from pulsefold import filesystem
 from pulsefold.jobs.encoder import convert_new_exports
@@ -18,7 +18,7 @@ from pulsefold.plans.rides.trials import Protocol
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources import folders
 from pulsefold.streaming.runner import drain, for_each_batch
-from pulsefold.workspace import materialize
+from pulsefold.workspace import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -28,16 +28,24 @@ class InboxStream:
     arrivals: DataFrame
     handle: Callable[[DataFrame | None], object]
 
-    @property
-    def writer(self) -> DataStreamWriter:
-        """The stream without the sweep, for running under a trigger of one's own."""
-        return for_each_batch(self.arrivals, lambda files, _: self.handle(files))
-
     def drain(self, checkpoint: str) -> None:
         """Handle every file that has arrived since the last run, then stop."""
-        drain(self.arrivals.sparkSession, self.writer, checkpoint)
+        writer = for_each_batch(self.arrivals, lambda files, _: self.handle(files))
+        drain(self.arrivals.sparkSession, writer, checkpoint)
         self.handle(None)
 
+    def follow(self, interval_secs: int) -> StreamingQuery:
+        """Handle all waiting files at every interval, until the returned query is stopped.
+
+        A clock starts the batches, because a reused or hidden name would start none. The job's
+        ledger alone keeps the place, so this can take over from `drain` and hand back to it.
+        """
+        spark = self.arrivals.sparkSession
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        writer = for_each_batch(ticks, lambda *_: self.handle(None))
+        timed = writer.trigger(processingTime=f"{interval_secs} seconds")
+        return timed.start(checkpointLocation=scratch_folder(spark, "ticks"))
+
 
 def ride_inbox(
     store: FormStore,

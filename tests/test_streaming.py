@@ -1,6 +1,7 @@
 """The streams, stopped and restarted between deliveries and made to replay their batches."""
 
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -116,6 +117,28 @@ def test_a_ride_under_an_archived_name_is_another_ride(spark, store, tmp_path, d
     assert (len(files_in(inbox)), len(files_in(archive))) == (0, 5)
 
 
+def test_a_running_stream_takes_reused_hidden_and_empty_files(spark, store, tmp_path):
+    inbox, archive = put_files(tmp_path / "inbox", {ADA: tcx([200])}), str(tmp_path / "archive")
+    put_files(Path(inbox), {"_2_Ben Ross.tcx": tcx([300]), "empty.tcx": ""})
+    later = Path(put_files(tmp_path / "later", {ADA: tcx([100])}), ADA)
+    weights = latest_weights(table(spark, "weigh_ins", WEIGH_INS))
+    query = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7).follow(1)
+
+    def wait_until_archived() -> None:
+        deadline = time.monotonic() + 120
+        while os.listdir(inbox):
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        wait_until_archived()
+        later.rename(Path(inbox, ADA))
+        wait_until_archived()
+    finally:
+        query.stop()
+    assert rows(published_days(store), "avg_power_w") == [(100,), (200,), (300,)]
+    assert rows(store.read("quarantine/ride files"), "file_name") == [("empty.tcx",)]
+
+
 def test_each_export_is_converted_once(spark, tmp_path, deliveries):
     source = put_files(
         tmp_path / "in", {"file_id=1/a.csv": encoder_export("1,5"), "file_id=2/b.csv": "a;b"}
