@@ -45,6 +45,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Python refuses to read thousands of digits, and eight significant ones are beyond Unicode already.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
+
 
 class Subtree(NamedTuple):
     """A block element with text. Its `digest` covers the tags and text within, not attributes."""
@@ -99,7 +102,7 @@ class _Reader:
 
     def add(self, text: str) -> None:
         if self._hidden_at is None and not self._muted:
-            self._fragments.append(html.unescape(text))
+            self._fragments.append(_decoded(text))
             if self._in_link and text:
                 self._link_length += len(self._fragments[-1].strip()) + 1
 
@@ -157,6 +160,10 @@ class _Reader:
             self._open[-1][3].append(str(digest))
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _is_hidden(source: str) -> bool:
     if not source or not _MAY_HIDE.search(source):
         return False

@@ -53,6 +53,10 @@ def test_any_broken_markup_gives_trimmed_blocks(parts):
     assert not text or all(block and block == block.strip() for block in text.split("\n"))
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert alone(f"&#{'0' * 5000}65; &#{'9' * 5000}; &#00128512;") == "A \ufffd 😀"
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert alone("<div><b>a" * 50_000) == "\n".join("a" * 50_000)
     article = "<article><h1>a</h1><aside>b</aside></article>"
