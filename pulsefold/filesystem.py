@@ -3,15 +3,18 @@
 import posixpath
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 
 # How the name of a file that this library is still writing begins.
 UNFINISHED = ".pulsefold-unfinished-"
 
+_WRITE_BUFFER_BYTES = 1 << 16
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,7 +51,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new text file, which appears whole or not at all."""
-    unfinished = f"{posixpath.dirname(path)}/{UNFINISHED}{uuid.uuid4().hex}"
+    unfinished = unfinished_beside(path)
     filesystem, location = _open(spark, unfinished)
     with closing(filesystem.create(location)) as stream:
         stream.write(text.encode())
@@ -67,6 +70,21 @@ def connect(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
+def unfinished_beside(path: str) -> str:
+    """Return an unused, hidden name in the same folder as `path`."""
+    return f"{posixpath.dirname(path)}/{UNFINISHED}{uuid.uuid4().hex}"
+
+
+@contextmanager
+def writing(storage: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """Write a file inside a task. It appears, or replaces the one there, only once it is whole."""
+    storage.create_dir(posixpath.dirname(path))
+    unfinished = unfinished_beside(path)
+    with storage.open_output_stream(unfinished, buffer_size=_WRITE_BUFFER_BYTES) as file:
+        yield file
+    storage.move(unfinished, path)
+
+
 def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a `target` folder that is, or lies inside, the `source` folder.
 

@@ -42,10 +42,15 @@ def partition_widely(rows: DataFrame, *keys: str, task_bytes: int = 16 << 20) ->
     Adaptive execution sizes partitions by the bytes that go in, and would merge them into a few.
     The number of tasks follows the size of `rows`, which must come from a stored table, not a join.
     """
+    return rows.repartition(task_count(rows, task_bytes), *keys)
+
+
+def task_count(rows: DataFrame, task_bytes: int) -> int:
+    """Return how many tasks get about `task_bytes` of a stored table each; at least one a core."""
     wanted = math.ceil(_estimated_bytes(rows) / task_bytes)
     if wanted > _MAX_TASKS:
-        return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *keys)
-    return rows.repartition(max(wanted, _cores(rows)), *keys)
+        return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return max(wanted, _cores(rows))
 
 
 def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
