@@ -17,7 +17,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING = (
     "row key id_key text_key blob rules seen findings leaks guess group fingerprint host recurring "
-    "ids size passage bigrams bytes spans anchor copies word n score held_out shard dimensions"
+    "ids size passage bigrams bytes spans anchor copies word n score held_out shard dimensions "
+    "hash origin digest chars length place steps node term count item value rank"
 ).split()
 
 
