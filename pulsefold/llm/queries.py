@@ -1,8 +1,11 @@
 """Each corpus operator applied to a whole table, with digests in place of its bulky outputs."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.llm.divergence import audit_sources
 from pulsefold.llm.language import identify_language, train_language_model
 from pulsefold.llm.leaks import find_leaks, split_items
 from pulsefold.llm.licences import scan_licences
@@ -15,9 +18,14 @@ from pulsefold.llm.repeats import remove_repeats
 from pulsefold.llm.secrets import GENERIC_RULES, BlobLedger, scan_secrets
 from pulsefold.llm.simhash import near_duplicate_groups
 from pulsefold.llm.tables import read_table
+from pulsefold.llm.token_files import Vocabulary, read_token_files, write_token_files
+from pulsefold.llm.trie import build_trie, ending_digests
 from pulsefold.operators.tuning import spread
 from pulsefold.workspace import scratch_folder
 
+# The same result as `source_divergence`, for DuckDB.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best matching licence, if any, and all the licences that it matches."""
@@ -122,5 +130,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back each one's place and a checksum."""
+    folder, vocabulary = scratch_folder(spark, "tokens"), Vocabulary.load("word_bpe_49k.json", 1)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the prefix trie, with a digest of the conversations that end there.
+
+    A code point of text counts as a token.
+    """
+    trie = build_trie(turns, conversations)
+    return trie.nodes.join(ending_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -7,6 +7,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
