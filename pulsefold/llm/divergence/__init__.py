@@ -113,7 +113,7 @@ def _labelled(documents: DataFrame) -> DataFrame:
 
 
 def _totals(documents: DataFrame, index: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Give each group its `total` and `lang_total` of smoothed counts, and an `unused` term's share."""
+    """Give each group its smoothed `total` and `lang_total`, and the share of an `unused` term."""
     occurring = documents.select(*_GROUP, F.lit(0).cast("long").alias("uses"))
     used = histogram.select(*_GROUP, F.col("count") * F.col("terms"))
     groups = occurring.union(used).groupBy(*_GROUP).agg(F.sum("uses").alias("uses"))
@@ -153,8 +153,8 @@ def _pair_divergences(groups: DataFrame, index: DataFrame, histogram: DataFrame)
     used_by_one = histogram.join(pairs, _GROUP).select("lang", both_ways)
 
     # A language's row lists its sources once, and the result has every pair of them.
-    rosters = groups.groupBy("lang").agg(F.collect_list(F.struct("source", "total")).alias("roster"))
-    used_by_both = index.join(materialize(rosters), "lang").mapInArrow(
+    roster = F.collect_list(F.struct("source", "total")).alias("roster")
+    used_by_both = index.join(materialize(groups.groupBy("lang").agg(roster)), "lang").mapInArrow(
         _shared_term_corrections, "lang string, source string, item string, value bigint"
     )
     parts = used_by_both.union(used_by_one).union(if_unused)

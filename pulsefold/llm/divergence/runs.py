@@ -107,7 +107,8 @@ class _Block:
         langs, sources = (pa.array(names).dictionary_encode() for names in zip(*self._groups))
 
         keys, counts, documents = map(np.concatenate, zip(*self._postings))
-        places = langs.indices.to_numpy().astype(np.int64)[keys & _LOW_HALF] << 32 | rank[keys >> 32]
+        lang = langs.indices.to_numpy().astype(np.int64)
+        places = lang[keys & _LOW_HALF] << 32 | rank[keys >> 32]
         order = np.argsort(places)
         keys, firsts = keys[order], run_starts(places[order])
         entries = _entries(
@@ -176,7 +177,7 @@ def _whole_entries(pages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in pages:
         for portion in portions(batch["n_terms"].to_numpy(), _TERMS_AT_ONCE):
-            lang, sizes, contents = (batch[name][portion] for name in ("lang", "n_terms", "entries"))
+            lang, sizes, contents = batch[portion].select(["lang", "n_terms", "entries"]).columns
             arrived = pa.RecordBatch.from_struct_array(contents.flatten())
             arrived = arrived.add_column(0, "lang", lang.take(owners(sizes.to_numpy())))
             lengths = [*(run.num_rows for run in unfinished), *sizes.to_pylist()]

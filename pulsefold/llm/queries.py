@@ -24,7 +24,7 @@ from pulsefold.operators.tuning import spread
 from pulsefold.workspace import scratch_folder
 
 # The same result as `source_divergence`, for DuckDB.
-SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text("utf-8")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

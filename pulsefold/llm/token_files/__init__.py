@@ -41,7 +41,8 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     # The input's partition decides nothing but where a long run of equal rows may be cut.
     keyed = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ranges = keyed.repartitionByRange(task_count(documents, shard_bytes), "doc_id", "hash", "origin")
+    tasks = task_count(documents, shard_bytes)
+    ranges = keyed.repartitionByRange(tasks, "doc_id", "hash", "origin")
     in_order = ranges.sortWithinPartitions("doc_id", "hash")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,7 +82,8 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, width:
     if conversations is not None:
         listed = conversations.select(F.col("conv_id").cast("long")).distinct()
         turnless = materialize(null_safe_join(listed, members, ["conv_id"], "anti"))
-        ends, members = ends.union(turnless.withColumn("node", F.lit(ROOT))), members.union(turnless)
+        ends = ends.union(turnless.withColumn("node", F.lit(ROOT)))
+        members = members.union(turnless)
     return Trie(_graft(materialize(_nodes(paths, members)), paths), ends)
 
 
@@ -94,7 +95,8 @@ def ending_digests(ends: DataFrame) -> DataFrame:
     """
     listed = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
     pages = ends.dropna().groupBy("node", F.shiftright("conv_id", 10).alias("page"))
-    in_order = pages.agg(listed.alias("ids")).repartition("node").sortWithinPartitions("node", "page")
+    printed = pages.agg(listed.alias("ids"))
+    in_order = printed.repartition("node").sortWithinPartitions("node", "page")
 
     def digests(rows: Iterator[tuple[bytes, str]]) -> Iterator[dict]:
         for node, own in itertools.groupby(rows, itemgetter(0)):

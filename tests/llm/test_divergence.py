@@ -50,9 +50,9 @@ def by_every_term(records: list[tuple], top: int = 200) -> list[tuple]:
 
 def made_up(count: int) -> list[tuple]:
     dice = random.Random(count)
-    sources = ["hot"] * 6 + [f"s{n}" for n in range(12)]
+    langs, sources = ["a", "a b", "a\0"], ["hot"] * 6 + [f"s{n}" for n in range(12)]
     return [
-        (dice.choice(["a", "a b", "a\0"]), dice.choice(sources), prose(n, dice.randint(0, 40), "de"))
+        (dice.choice(langs), dice.choice(sources), prose(n, dice.randint(0, 40), "de"))
         for n in range(count)
     ]
 

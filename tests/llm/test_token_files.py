@@ -62,7 +62,7 @@ def test_a_tokenizer_that_keeps_white_space_and_ids_beyond_16_bits(spark, tmp_pa
 
 def test_the_files_are_bare_arrays_that_the_bases_join_up(spark, tmp_path):
     made = [(7 * n % 300 - 20, prose(n, n % 40)) for n in range(300)]
-    manifest = write_token_files(texts(spark, made), str(tmp_path), WORDS).toArrow().sort_by("shard")
+    manifest = write_token_files(texts(spark, made), str(tmp_path), WORDS).sort("shard").toArrow()
     expected = [by_the_library(text) for _, text in sorted(made)]
 
     def mapped(suffix: str, kind: str) -> list[np.ndarray]:
@@ -74,7 +74,7 @@ def test_the_files_are_bare_arrays_that_the_bases_join_up(spark, tmp_path):
     assert np.concatenate(mapped("ids", "<u2")).tolist() == sum(expected, [])
     assert np.concatenate(mapped("docs", "<i8")).tolist() == list(range(-20, 280))
     assert np.concatenate(starts).tolist() == np.cumsum([0, *map(len, expected[:-1])]).tolist()
-    assert manifest["first_document"].to_pylist() == [n.as_py() + 20 for n in manifest["first_doc_id"]]
+    assert set(np.subtract(manifest["first_document"], manifest["first_doc_id"])) == {20}
 
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(texts(spark, made), str(tmp_path), WORDS)
@@ -88,11 +88,13 @@ def test_odd_rows(spark, tmp_path):
     made += [(2, prose(1, 400_000)), (1, "x" * 5000)]
     documents = with_clashing_columns(texts(spark, made))
     write_token_files(documents, str(tmp_path / "odd"), WORDS)
-    found = rows(read_token_files(spark, str(tmp_path / "odd")), "start", "n_tokens", "doc_id", "ids")
+    read_back = read_token_files(spark, str(tmp_path / "odd"))
+    found = rows(read_back, "start", "n_tokens", "doc_id", "ids")
     starts, lengths, doc_ids, _ = zip(*found)
     assert doc_ids == (None, 0, 1, 2, 3, 3, 3, 4, 5)
     assert list(starts) == np.cumsum([0, *lengths[:-1]]).tolist()
-    assert ordered(row[2:] for row in found) == ordered((n, packed(by_the_library(t))) for n, t in made)
+    expected = ordered((doc_id, packed(by_the_library(text))) for doc_id, text in made)
+    assert ordered(row[2:] for row in found) == expected
 
     assert rows(write_token_files(documents.limit(0), str(tmp_path / "none"), WORDS)) == []
     assert rows(read_token_files(spark, str(tmp_path / "none"))) == []

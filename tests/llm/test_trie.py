@@ -73,7 +73,8 @@ def test_one_conversation_with_a_third_of_the_turns_is_never_in_one_row(spark, c
 
 def test_the_ids_of_a_popular_ending_are_hashed_page_by_page(spark):
     ids = range(-3000, 400_000, 3)
-    ends = spark.range(ids.start, ids.stop, ids.step).toDF("conv_id").withColumn("node", F.lit(ROOT))
+    members = spark.range(ids.start, ids.stop, ids.step).toDF("conv_id")
+    ends = members.withColumn("node", F.lit(ROOT))
     assert rows(ending_digests(ends)) == [(ROOT, listing_digest(ids))]
 
 
