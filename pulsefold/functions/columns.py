@@ -1,4 +1,6 @@
-"""Accept a column or its name, as Spark's own functions do."""
+"""Refer to values: by a column or its name, as Spark's own functions do, or by a variable."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +16,8 @@ def as_column(value: ColumnLike) -> Column:
 def named(name: str) -> Column:
     """Return the column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for `body`. Spark would repeat it at each use inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -3,19 +3,19 @@
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.concurrency import together
+from pulsefold.functions.columns import named
 from pulsefold.functions.dates import dmy_problem
-from pulsefold.functions.text import name_key
+from pulsefold.functions.text import lookup, name_key
+from pulsefold.operators.tuning import task_count
 from pulsefold.plans.appointments.calendar import appointment_calendar, untimed_slots
-from pulsefold.plans.appointments.extras import extra_columns, extra_value, extras_by_feed, widen
 from pulsefold.plans.appointments.feeds import (
-    FEED_WEEK,
     FEEDS,
     PHYSIO,
     REHAB,
@@ -30,6 +30,8 @@ from pulsefold.plans.appointments.feeds import (
 )
 from pulsefold.plans.appointments.resolve import file_appointments, is_booking
 from pulsefold.plans.people import bookable_people, require_unambiguous
+from pulsefold.sinks.deliveries import DELIVERY, SENDER, TABLE, Layout, replace_deliveries
+from pulsefold.sinks.extras import ExtraColumns
 from pulsefold.sinks.forms import RUN_ID, Form, FormStore
 from pulsefold.sources import folders
 from pulsefold.sources.documents import PROBLEM
@@ -37,6 +39,11 @@ from pulsefold.workspace import materialize, scratch_scope
 
 CALENDAR = "Appointment Calendar"
 
+_UNUSABLE, _UNDATED = "quarantine/booking files", "quarantine/appointment dates"
+
+# So many bytes of stored appointments are a few thousand files for a task to write.
+_TASK_BYTES = 4 << 20
+
 _APPOINTMENT_SCHEMA = (
     "target_form string, form string, site_id bigint, week_start date, user_id bigint, "
     "practitioner string, physio string, start_date string, start_time string, end_date string, "
@@ -53,10 +60,13 @@ class Uploaded(NamedTuple):
     quarantined: int
 
 
-def form_of(feed: Feed, widens: bool = False) -> Form:
+def form_of(feed: Feed) -> Form:
     """Return the form that a feed's appointments are published to."""
-    labels = {"practitioner": feed.practitioner_label, "physio": "Physio"}
-    return Form(feed.target_form, "start_date", labels, widens)
+    extras, physio = ["extras"] * (feed != REHAB), ["physio"] * (feed == PHYSIO)
+    texts = [f"{name} string" for name in ("practitioner", *SLOT_TIMES, *extras, "form", *physio)]
+    schema = ", ".join(["site_id bigint, week_start date, user_id bigint", *texts])
+    labels = {"practitioner": feed.practitioner_label, **dict.fromkeys(physio, "Physio")}
+    return Form(feed.target_form, "start_date", labels, schema=schema)
 
 
 def coming_week(today: dt.date | None = None) -> dt.date:
@@ -86,7 +96,8 @@ def upload_appointments(
 
     Of a site's files for one feed and week, the last to arrive counts. Unusable files, and rows
     whose date is not exactly dd/mm/yyyy, are quarantined. A file replaces the stored rows of its
-    own site, feed and week, and no others. Its extra fields are stored as columns.
+    own site, feed and week, and touches no others. Each of its extra fields is stored as a column,
+    however many it has.
 
     A booking goes to everyone with its surname. With `strict_names`, the job raises
     `AmbiguousName` instead, before it publishes anything.
@@ -95,11 +106,12 @@ def upload_appointments(
         raise ValueError("Give a week or ask for all weeks, not both")
     week = None if all_weeks else week or coming_week()
     listing = list_feeds(store.spark, folder, week)
+    tasks = listing.task_count()
 
     def reopen(chosen: DataFrame) -> DataFrame:
-        return folders.booking_files(listing.only(chosen.select("relative_path")).read())
+        return folders.booking_files(listing.only(chosen.select("relative_path")).read(tasks))
 
-    files, run_id = folders.booking_files(listing.read()), f"week-{week or 'all'}"
+    files, run_id = folders.booking_files(listing.read(tasks)), f"week-{week or 'all'}"
     return publish_feeds(store, people, files, reopen, run_id, entered_by, strict_names)
 
 
@@ -119,72 +131,54 @@ def publish_feeds(
     again, so that no file's text is shuffled or copied.
     """
     described = materialize(describe_files(files))
-    _, newest = together(
-        store.spark,
-        lambda: store.quarantine(
-            "booking files", unusable_files(described), run_id, within=described.select("site_id")
-        ),
-        lambda: materialize(newest_versions(described)),
-    )
-    week_run = F.concat(F.lit("week-"), F.col("week_start").cast("string"))
-    # Seven rows, each with one entry per week.
-    runs_by_feed = dict(newest.groupBy("feed").agg(F.collect_set(week_run)).collect())
-    if missing := [feed.name for feed in FEEDS if feed.name not in runs_by_feed]:
-        _log.warning("No usable file for the feeds %s", ", ".join(missing))
-
+    newest = materialize(newest_versions(described))
     slots, directory = file_slots(usable_files(reopen(newest))), bookable_people(people)
     if strict_names:
         booked = slots.where(is_booking()).withColumn("surname_key", name_key("surname"))
         require_unambiguous(booked, directory, "surname_key")
-    checks = {RUN_ID: week_run, PROBLEM: dmy_problem("start_date")}
     appointments = materialize(
-        file_appointments(slots, directory).withColumns(checks).sortWithinPartitions("feed")
-    )
-    extras = extras_by_feed(appointments)
-
-    def quarantine() -> int:
-        undated, runs = appointments.dropna(subset=[PROBLEM]), set().union(*runs_by_feed.values())
-        return store.quarantine("appointment dates", undated, sorted(runs), newest[FEED_WEEK])
-
-    def publish(feed: Feed) -> int:
-        form, of_feed = form_of(feed, widens=True), F.col("feed") == feed.name
-        known = extra_columns(store.records(form)) if store.runs(form.name) else {}
-        reserved = [*form.labels.values(), "event_date", "entered_by"]
-        dated = appointments.where(of_feed & F.col(PROBLEM).isNull())
-        rows = widen(dated, extras.get(feed.name, ()), known, reserved).drop(*_not_stored(feed))
-        loaded = newest.where(of_feed).select("site_id", "week_start")
-        return store.publish(form, rows, runs_by_feed[feed.name], entered_by, within=loaded)
-
-    present = [feed for feed in FEEDS if feed.name in runs_by_feed]
-    quarantined, *counts = together(
-        store.spark, quarantine, *[partial(publish, feed) for feed in present]
+        file_appointments(slots, directory).withColumn(PROBLEM, dmy_problem("start_date"))
     )
-    return Uploaded({feed.target_form: count for feed, count in zip(present, counts)}, quarantined)
+    counts = _deliver(store, described, newest, appointments, run_id, entered_by)
+
+    if missing := [feed.name for feed in FEEDS if feed.target_form not in counts]:
+        _log.warning("No usable file for the feeds %s", ", ".join(missing))
+    for table in (_UNUSABLE, _UNDATED):
+        store.report_findings(table, counts.get(table, 0))
+    forms = [feed.target_form for feed in FEEDS if feed.target_form in counts]
+    return Uploaded({form: counts[form] for form in forms}, counts.get(_UNDATED, 0))
 
 
 def published_appointments(store: FormStore) -> DataFrame:
     """Read the seven forms as one table, in which `target_form` names each row's form."""
     nothing = store.spark.createDataFrame([], _APPOINTMENT_SCHEMA).limit(0)
     forms = [
-        _without_extras(store.records(form)).withColumn("target_form", F.lit(form.name))
+        store.records(form).withColumn("target_form", F.lit(form.name))
         for form in map(form_of, FEEDS)
         if store.runs(form.name)
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), forms, nothing)
-    return stacked.select(*nothing.columns).distinct()
+    return _stacked(nothing, *forms).select(*nothing.columns).distinct()
 
 
 def published_extras(store: FormStore, headers: Sequence[str]) -> DataFrame:
-    """Read the six standard forms as one table, with the extra columns under these `headers`."""
+    """Read the six standard forms as one table, with the extra columns under these `headers`.
+
+    Of a repeated header, that is the leftmost. `ExtraColumns` lists all that the forms have.
+    """
     nothing = store.spark.createDataFrame([], _APPOINTMENT_SCHEMA).limit(0)
     shown = ["site_id", "week_start", "user_id", "practitioner", *SLOT_TIMES]
+    catalogue = ExtraColumns(store).leftmost(headers)
 
     def read(form: Form) -> DataFrame:
-        records = store.records(form) if store.runs(form.name) else nothing
-        extras = [extra_value(records, header).alias(header, metadata={}) for header in headers]
+        is_stored = bool(store.runs(form.name))
+        names = {header: catalogue.get((form.name, header)) for header in headers if is_stored}
+        extra = list(filter(None, names.values()))
+        records = store.records(form, extra=extra) if is_stored else nothing
+        values = [named(names[h]) if names.get(h) else F.lit(None).cast("string") for h in headers]
+        extras = [value.alias(header) for value, header in zip(values, headers)]
         return records.select(F.lit(form.name).alias("target_form"), *shown, *extras)
 
-    return reduce(DataFrame.union, [read(form_of(feed, widens=True)) for feed in STANDARD_FEEDS])
+    return reduce(DataFrame.union, map(read, map(form_of, STANDARD_FEEDS)))
 
 
 def publish_calendar(
@@ -199,11 +193,50 @@ def publish_calendar(
     return store.read(CALENDAR, run_id)
 
 
-def _not_stored(feed: Feed) -> list[str]:
-    physio = [] if feed == PHYSIO else ["physio"]
-    extras = ["extras"] if feed == REHAB else []
-    return ["feed", PROBLEM, *physio, *extras]
+def _deliver(
+    store: FormStore,
+    described: DataFrame,
+    newest: DataFrame,
+    appointments: DataFrame,
+    run_id: str,
+    entered_by: int,
+) -> dict[str, int]:
+    """Write the seven forms and both quarantines in one pass, and count the rows of each table."""
+    week = F.concat(F.lit("week-"), F.col("week_start").cast("string"))
+    target_form = lookup("feed", {feed.name: feed.target_form for feed in FEEDS})
+    to_form = _address(target_form, week, "site_id")
+    to_undated = _address(F.lit(_UNDATED), week, "site_id", "feed")
+    to_unusable = _address(F.lit(_UNUSABLE), F.lit(run_id), "site_id")
+
+    dated = form_of(PHYSIO).stamped(appointments.where(F.isnull(PROBLEM)), entered_by)
+    undated, unusable = appointments.dropna(subset=[PROBLEM]), unusable_files(described)
+    layouts = {form.name: _layout(form) for form in map(form_of, FEEDS)}
+    announced = _stacked(
+        ExtraColumns(store).announce(dated.withColumns(to_form), layouts),
+        newest.withColumns(to_form).select(*DELIVERY),
+        newest.withColumns(to_undated).select(*DELIVERY),
+        described.withColumns(to_unusable).select(*DELIVERY),
+    )
+    rows = _stacked(
+        dated.withColumns(to_form),
+        undated.withColumns(to_undated),
+        unusable.withColumns(to_unusable),
+    )
+    for table, kept in ((_UNDATED, undated), (_UNUSABLE, unusable)):
+        layouts[table] = Layout({name: name for name in kept.columns})
+    tasks = task_count(appointments, _TASK_BYTES)
+    return replace_deliveries(store, announced, rows, layouts, tasks)
+
+
+def _address(table: Column, run_id: Column, *sender: str) -> dict[str, Column]:
+    labels = [F.concat_ws("=", F.lit(name), name) for name in sender]
+    return {TABLE: table, RUN_ID: run_id, SENDER: F.concat_ws(",", *labels)}
+
+
+def _layout(form: Form) -> Layout:
+    names = form.stamped_schema().names
+    return Layout({name: form.labels.get(name, name) for name in names}, by_month=True)
 
 
-def _without_extras(records: DataFrame) -> DataFrame:
-    return records.drop(*extra_columns(records).values())
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

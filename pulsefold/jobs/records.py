@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from pulsefold.concurrency import together
 from pulsefold.functions.dates import parse_dmy
-from pulsefold.sinks.forms import Form, FormStore
+from pulsefold.sinks.forms import MONTH, Form, FormStore
 
-PEOPLE = Form("Personal Details", "start_date")
+# People are read decades at a time, so their form has a partition a year.
+PEOPLE = Form("Personal Details", "start_date", months=12)
 WEIGH_INS = Form("Weigh-ins", "start_date")
 
 
@@ -18,8 +19,9 @@ def load_form(
     Returns the number published. Loading again with the same `run_id` replaces that load.
     """
     date = parse_dmy(form.date)
-    # Files in date order let a scan of a date window skip row groups.
-    dated = records.where(date.isNotNull()).distinct().sortWithinPartitions(date)
+    distinct = records.where(date.isNotNull()).distinct()
+    # Otherwise every task would write a small file for every month.
+    dated = distinct.withColumn(MONTH, form.partition_of(date)).hint("rebalance", MONTH)
     published, _ = together(
         store.spark,
         lambda: store.publish(form, dated, run_id, entered_by),

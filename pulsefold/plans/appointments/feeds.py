@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsefold.functions.columns import let
 from pulsefold.functions.dates import coming_monday, parse_dmy, parse_iso_date, utc_day
 from pulsefold.functions.text import lookup, missing_as_null
 from pulsefold.operators.ordered import first_per_key
@@ -185,14 +186,28 @@ def _header_of(column: str) -> Column:
 
 def _other_columns(places: Iterable[str]) -> Column:
     """List the `header`, `nth` and `index` of a file's columns that are at none of the `places`."""
+    indexed = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    taken = F.array_compact(F.array(*places))
+    numbered = let(F.sort_array(indexed), _number_repeats)
+    return F.filter(numbered, lambda column: ~F.array_contains(taken, column["index"] + 1))
+
+
+def _number_repeats(by_name: Column) -> Column:
+    """Count through each run of equal names, in linear time, because a file may be very wide."""
 
-    def describe(name: Column, index: Column) -> Column:
-        nth = index + 1 - F.size(F.array_remove(F.slice("header", 1, index), name))
+    def if_first(column: Column, place: Column) -> Column:
+        return F.when(~column["name"].eqNullSafe(F.get(by_name, place - 1)["name"]), place)
+
+    def counts(starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(by_name))
+        return F.flatten(F.zip_with(starts, ends, lambda at, end: F.sequence(F.lit(1), end - at)))
+
+    def describe(column: Column, nth: Column) -> Column:
+        name, index = column["name"], column["at"]
         return F.struct(name.alias("header"), nth.alias("nth"), index.alias("index"))
 
-    numbered = F.transform("header", describe)
-    taken = F.array_compact(F.array(*places))
-    return F.filter(numbered, lambda column: ~F.array_contains(taken, column["index"] + 1))
+    starts = F.array_compact(F.transform(by_name, if_first))
+    return F.zip_with(by_name, let(starts, counts), describe)
 
 
 def _extra_field(column: Column) -> Column:

@@ -7,39 +7,33 @@ doing the work twice gives the same result, so lost and speculative tasks are ha
 
 import itertools
 import posixpath
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsefold.filesystem import UNFINISHED, connect, qualify
-
-_WRITE_BUFFER_BYTES = 1 << 16
+from pulsefold.filesystem import connect, qualify, writing
 
 
 def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> int:
     """Write `content` to `relative_path` below `folder`, and return the number of files.
 
-    Without `order`, each row is a whole file. With it, the rows of one path are the file's pieces
-    in that order; they are streamed out, never gathered in memory.
+    The rows of one path are the file's pieces; they are streamed out, never gathered in memory.
+    They are brought together in `order`. Without one, they must already follow each other.
     """
     root = qualify(pieces.sparkSession, folder)
     if order:
         pieces = pieces.repartition("relative_path").sortWithinPartitions("relative_path", *order)
 
-    def write(rows: Iterator[tuple]) -> Iterator[str]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
         storage, base = connect(root)
-        for name, parts in itertools.groupby(rows, key=itemgetter(0)):
-            target = _prepare(storage, base, name)
-            unfinished = f"{posixpath.dirname(target)}/{UNFINISHED}{uuid.uuid4().hex}"
-            with storage.open_output_stream(unfinished, buffer_size=_WRITE_BUFFER_BYTES) as out:
-                for _, content in parts:
-                    out.write(content)
-            storage.move(unfinished, target)
+        for (name,), parts in consecutive(batches, "relative_path"):
+            with writing(storage, below(base, name)) as file:
+                for part in parts:
+                    file.write(b"".join(part["content"].to_pylist()))
             yield name
 
     return _count_done(pieces.select("relative_path", F.col("content").cast("binary")), write)
@@ -52,12 +46,14 @@ def move_files(files: DataFrame, source: str, target: str) -> int:
     """
     source_root, target_root = (qualify(files.sparkSession, f) for f in (source, target))
 
-    def move(rows: Iterator[tuple]) -> Iterator[str]:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
         storage, source_base = connect(source_root)
         _, target_base = connect(target_root)
-        for (name,) in rows:
+        for name in (name for batch in batches for name in batch["relative_path"].to_pylist()):
+            destination = below(target_base, name)
+            storage.create_dir(posixpath.dirname(destination))
             try:
-                storage.move(f"{source_base}/{name}", _prepare(storage, target_base, name))
+                storage.move(f"{source_base}/{name}", destination)
             except FileNotFoundError:
                 continue
             yield name
@@ -65,18 +61,42 @@ def move_files(files: DataFrame, source: str, target: str) -> int:
     return _count_done(files.select("relative_path"), move)
 
 
-def _count_done(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[str]]) -> int:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        yield pa.record_batch({"files": [sum(1 for _ in work(tuples))]})
+def is_written(spark: SparkSession, folder: str, relative_path: Column) -> Column:
+    """Tell whether there is a file at a path below `folder`. A null path costs no lookup."""
+    root = qualify(spark, folder)
 
-    return rows.mapInArrow(run, "files bigint").agg(F.sum("files")).first()[0] or 0
+    @F.arrow_udf("boolean")
+    def exists(names: pa.Array) -> pa.Array:
+        storage, base = connect(root)
+        paths = (name and below(base, name) for name in names.to_pylist())
+        return pa.array([bool(path) and storage.get_file_info(path).is_file for path in paths])
+
+    return exists.asNondeterministic()(relative_path)
+
+
+def consecutive(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Yield each run of rows with equal, non-null `keys`: their values, and the rows in slices."""
 
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = reduce(pc.or_, (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys))
+        starts = [place + 1 for place in pc.indices_nonzero(changes).to_pylist()]
+        return (batch[start:stop] for start, stop in itertools.pairwise([0, *starts, len(batch)]))
 
-def _prepare(storage: fs.FileSystem, base: str, name: str) -> str:
-    """Return the full path of `name` below `base`, whose folder then exists."""
+    uniform = (rows for batch in batches if len(batch) for rows in slices(batch))
+    return itertools.groupby(uniform, lambda rows: tuple(rows[key][0].as_py() for key in keys))
+
+
+def below(base: str, name: str) -> str:
+    """Return the full path of `name`, which may not lead out of the folder `base`."""
     if ".." in name.split("/"):
         raise ValueError(f"{name!r} leads out of {base}")
-    path = f"{base}/{name}"
-    storage.create_dir(posixpath.dirname(path))
-    return path
+    return f"{base}/{name}"
+
+
+def _count_done(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[str]]) -> int:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"files": [sum(1 for _ in work(batches))]})
+
+    return rows.mapInArrow(run, "files bigint").agg(F.sum("files")).first()[0] or 0

@@ -1,8 +1,8 @@
 """The form store: named Parquet tables of dated per-person records, and what was kept out of them.
 
-    <root>/<form>/run_id=<id>/             published records
-    <root>/quarantine/<name>/run_id=<id>/  files and rows that were set aside, with the reason
-    <root>/audit/<name>/run_id=<id>/       findings that did not stop a run, and ledgers
+    <root>/<form>/run_id=<id>/event_month=<yyyymm>/  published records
+    <root>/quarantine/<name>/run_id=<id>/            files and rows set aside, with the reason
+    <root>/audit/<name>/run_id=<id>/                 findings that did not stop a run, and ledgers
 
 Every write belongs to a run and replaces that run's partition only, so a retry adds no rows.
 """
@@ -13,16 +13,18 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from pulsefold import filesystem
 from pulsefold.functions.dates import dmy_problem, parse_dmy
-from pulsefold.operators.joins import null_safe_join
-from pulsefold.workspace import materialize
 
 RUN_ID = "run_id"
 
+# The partition of a form's records by date, and its value for those that have none.
+MONTH, NO_MONTH = "event_month", 0
+
 # One run for all the rows, or several runs, in which case each row names its own in `run_id`.
 Runs = str | Sequence[str]
 
@@ -33,13 +35,29 @@ _log = logging.getLogger(__name__)
 class Form:
     """A form's name, its dd/mm/yyyy `date` column, and the labels that columns are stored under.
 
-    In a form that `widens`, later runs may have more columns than earlier ones.
+    A partition spans `months` of one year. A form whose files differ in their other columns
+    declares the `schema` that all of them have, without labels and stamps.
     """
 
     name: str
     date: str
     labels: Mapping[str, str] = field(default_factory=dict)
-    widens: bool = False
+    months: int = 1
+    schema: str | None = None
+
+    def partition_of(self, day: Column) -> Column:
+        """Return the first month, as yyyymm, of the partition that holds a day."""
+        month = F.month(day) - (F.month(day) - 1) % self.months
+        return F.coalesce(F.year(day) * 100 + month, F.lit(NO_MONTH))
+
+    def stamped(self, rows: DataFrame, entered_by: int) -> DataFrame:
+        """Add a typed `event_date`, the uploader and the partition."""
+        stamps = {"event_date": parse_dmy(self.date), "entered_by": F.lit(entered_by).cast("long")}
+        return rows.withColumns(stamps).withColumn(MONTH, self.partition_of(F.col("event_date")))
+
+    def stamped_schema(self) -> StructType:
+        """Return the declared `schema` together with the stamps that are stored in the files."""
+        return StructType.fromDDL(f"{self.schema}, event_date date, entered_by bigint")
 
 
 @dataclass(frozen=True)
@@ -49,33 +67,27 @@ class FormStore:
     spark: SparkSession
     root: str
 
-    def publish(
-        self,
-        form: Form,
-        rows: DataFrame,
-        runs: Runs,
-        entered_by: int,
-        within: DataFrame | None = None,
-    ) -> int:
+    def publish(self, form: Form, rows: DataFrame, runs: Runs, entered_by: int) -> int:
         """Write records to a form, with a typed `event_date` and the uploader. Returns how many."""
-        stamps = {"event_date": parse_dmy(form.date), "entered_by": F.lit(entered_by).cast("long")}
-        labelled = rows.withColumns(stamps).withColumnsRenamed(form.labels)
-        return self.write(form.name, labelled, runs, within)
+        labelled = form.stamped(rows, entered_by).withColumnsRenamed(form.labels)
+        return self.write(form.name, labelled, runs)
 
-    def records(self, form: Form, run: str | None = None) -> DataFrame:
-        """Read a form's records under the column names that they were published with."""
-        columns = {label: column for column, label in form.labels.items()}
-        return self.read(form.name, run, all_columns=form.widens).withColumnsRenamed(columns)
+    def records(self, form: Form, run: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+        """Read a form's records under the column names that they were published with.
+
+        Of a form with a `schema`, the text columns in `extra` are read too, where files have them.
+        """
+        return self._records(form, run, extra).drop(MONTH)
 
     def scan(self, form: Form, first_day: dt.date, last_day: dt.date) -> DataFrame:
-        """Read the records of a form that are dated in a window, both bounds included."""
-        return self.records(form).where(F.col("event_date").between(first_day, last_day))
+        """Read the records dated in a window, both bounds included, from just those months."""
+        months = F.col(MONTH).between(*(form.partition_of(F.lit(d)) for d in (first_day, last_day)))
+        days = F.col("event_date").between(first_day, last_day)
+        return self._records(form).where(months & days).drop(MONTH)
 
-    def quarantine(
-        self, name: str, rows: DataFrame, runs: Runs, within: DataFrame | None = None
-    ) -> int:
+    def quarantine(self, name: str, rows: DataFrame, runs: Runs) -> int:
         """Set aside input that cannot be used, and return how many rows that is."""
-        return self._write_findings(f"quarantine/{name}", rows, runs, within)
+        return self._write_findings(f"quarantine/{name}", rows, runs)
 
     def audit(self, name: str, rows: DataFrame, runs: Runs) -> int:
         """Record findings for someone to look at, and return how many there are."""
@@ -86,42 +98,36 @@ class FormStore:
         failing = rows.withColumn("problem", dmy_problem(form.date)).dropna(subset=["problem"])
         return self.audit(f"{form.name} dates", failing, runs)
 
-    def write(
-        self, table: str, rows: DataFrame, runs: Runs, within: DataFrame | None = None
-    ) -> int:
+    def write(self, table: str, rows: DataFrame, runs: Runs) -> int:
         """Replace what the `runs` hold in a table by `rows`, and return how many those are.
 
-        With `within`, only the stored rows that agree with one of its rows are replaced.
+        Rows that have a `MONTH` are partitioned by it within their run.
         """
-        single = isinstance(runs, str)
+        single, levels = isinstance(runs, str), [MONTH] if MONTH in rows.columns else []
         run_id = F.lit(runs) if single else F.col(RUN_ID)
-        partitions = {run: self._partition(table, run) for run in ([runs] if single else runs)}
-        staying = 0
-        if within is not None and partitions.keys() & self.runs(table):
-            stored = self.read(table, all_columns=True).where(F.col(RUN_ID).isin(*partitions))
-            others = materialize(null_safe_join(stored, within, within.columns, "anti"))
-            rows, staying = rows.unionByName(others, allowMissingColumns=True), others.count()
-        written = Observation()
+        replaced = [
+            partition
+            for run in ([runs] if single else runs)
+            for partition in self._partitions(table, run, by_month=bool(levels))
+        ]
+        written, partition = Observation(), F.concat_ws(f"/{MONTH}=", run_id, *levels)
         # A constant run id is added last, where Spark sees that it need not sort the rows by it.
         (
-            rows.observe(written, F.count("*").alias("rows"), F.collect_set(run_id).alias("runs"))
+            rows.observe(written, F.count("*").alias("rows"), F.collect_set(partition).alias("to"))
             .withColumn(RUN_ID, run_id)
-            .write.partitionBy(RUN_ID)
+            .write.partitionBy(RUN_ID, *levels)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(f"{self.root}/{table}", mode="overwrite")
         )
-        # A dynamic overwrite passes over a run without rows, which would leave its old rows there.
-        for run in partitions.keys() - set(written.get["runs"]):
-            rows.drop(RUN_ID).limit(0).write.parquet(partitions[run], mode="overwrite")
-        return written.get["rows"] - staying
-
-    def read(self, table: str, run: str | None = None, all_columns: bool = False) -> DataFrame:
-        """Read a whole table with its `run_id`, or the rows of one run.
+        # A dynamic overwrite passes over a partition without rows, and would leave its old ones.
+        for left in set(replaced) - set(written.get["to"]):
+            nothing = rows.drop(RUN_ID, MONTH).limit(0)
+            nothing.write.parquet(f"{self.root}/{table}/{RUN_ID}={left}", mode="overwrite")
+        return written.get["rows"]
 
-        `all_columns` looks at every file, to find the columns that only some runs have.
-        """
-        path = self._partition(table, run) if run else f"{self.root}/{table}"
-        return self.spark.read.parquet(path, mergeSchema=all_columns)
+    def read(self, table: str, run: str | None = None) -> DataFrame:
+        """Read a whole table with its `run_id`, or the rows of one run."""
+        return self.spark.read.parquet(self._folder(table, run)).drop(MONTH)
 
     def read_or_empty(self, table: Form | str, schema: str) -> DataFrame:
         """Read the columns in `schema` from a form or a table; no rows if no run has written it."""
@@ -138,17 +144,41 @@ class FormStore:
 
     def has_run(self, table: str, run: str) -> bool:
         """Tell whether a run has written a table."""
-        return filesystem.exists(self.spark, self._partition(table, run))
+        return filesystem.exists(self.spark, self._folder(table, run))
 
-    def _write_findings(
-        self, table: str, rows: DataFrame, runs: Runs, within: DataFrame | None = None
-    ) -> int:
-        count = self.write(table, rows, runs, within)
+    def report_findings(self, table: str, count: int) -> None:
+        """Warn that a run has put rows in a quarantine or audit table, if it has."""
         if count:
             _log.warning("%d rows need attention in %s/%s", count, self.root, table)
+
+    def _write_findings(self, table: str, rows: DataFrame, runs: Runs) -> int:
+        count = self.write(table, rows, runs)
+        self.report_findings(table, count)
         return count
 
-    def _partition(self, table: str, run: str) -> str:
+    def _records(self, form: Form, run: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read
+        if form.schema:
+            stored = StructType()
+            for column in form.stamped_schema():
+                stored.add(form.labels.get(column.name, column.name), column.dataType)
+            for name in extra:
+                stored.add(name, StringType())
+            reader = reader.schema(stored)
+        columns = {label: column for column, label in form.labels.items()}
+        return reader.parquet(self._folder(form.name, run)).withColumnsRenamed(columns)
+
+    def _partitions(self, table: str, run: str, by_month: bool) -> list[str]:
+        """List a run's partitions from its id on; if it has none yet, the one for no rows."""
+        folder = self._folder(table, run)
+        if not by_month:
+            return [run]
+        months = filesystem.glob(self.spark, folder, f"{MONTH}=*") or [f"{MONTH}={NO_MONTH}"]
+        return [f"{run}/{month}" for month in months]
+
+    def _folder(self, table: str, run: str | None) -> str:
+        if run is None:
+            return f"{self.root}/{table}"
         # The leading letter keeps Spark from reading the partition back as a number or a date.
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", run):
             raise ValueError(
