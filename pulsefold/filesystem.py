@@ -65,6 +65,21 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def supersede(spark: SparkSession, path: str, successor: str, archive: str) -> None:
+    """Put the folder `successor` at `path`. The old one goes to `archive`, or back on failure."""
+    if not exists(spark, path):
+        rename(spark, successor, path)
+        return
+    filesystem, location = _open(spark, archive)
+    filesystem.mkdirs(location.getParent())
+    rename(spark, path, archive)
+    try:
+        rename(spark, successor, path)
+    except BaseException:
+        rename(spark, archive, path)
+        raise
+
+
 def connect(path: str) -> tuple[fs.FileSystem, str]:
     """Open a qualified Hadoop path with PyArrow, which wants a URI and calls S3 just `s3`."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))

@@ -1,9 +1,10 @@
 """CSV for people to open: with a header, in a set order, and with a bare `NA` for null."""
 
+import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -34,23 +35,35 @@ def write_report(
 
     The part files, taken in name order, hold the rows in `order`, or else in the order that they
     have. Headers and text are always quoted, so the text `NA` differs from a missing value.
-    Numbers are printed without trailing zeros. If writing fails, the earlier report stays.
+    Numbers are printed without trailing zeros.
+
+    The tasks write the parts under their final names into a hidden draft, which then takes the
+    report's place as a whole. So if writing fails, the earlier report stays. Otherwise that one is
+    kept, with the time, below `<folder>/_superseded`, as a record of what people were given.
     """
     if not re.fullmatch(r"[\w .-]+", name):
         raise ValueError(f"A report's name is letters, digits, spaces, '_', '.' or '-': {name!r}")
     spark, path = rows.sparkSession, f"{folder}/report={name}"
     header = ",".join(map(_quoted_name, headings or rows.columns))
     record = F.concat_ws(",", *map(_printed, rows.schema))
-    # Spark's CSV writer cannot quote by type, so the records are written as text.
-    in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
-    above = F.when(in_task % _RECORDS_PER_FILE == 0, header)
+    # Spark's CSV writer cannot quote by type, so the records are printed here.
     ordered = rows.orderBy(*order) if order else rows
-    lines, written = ordered.select(F.concat_ws("\n", above, record)), Observation()
-    _replace_lines(lines.observe(written, F.count("*").alias("rows")), folder, name)
-    if not written.get["rows"]:
-        _replace_lines(spark.range(1, numPartitions=1).select(F.lit(header)), folder, name)
-    for part in filesystem.glob(spark, path, "*.txt"):
-        filesystem.rename(spark, f"{path}/{part}", f"{path}/{part.removesuffix('.txt')}.csv")
+    numbered = ordered.select(F.monotonically_increasing_id().alias("id"), record.alias("record"))
+    in_task = F.col("id") % _IDS_PER_TASK
+    above = F.when(in_task % _RECORDS_PER_FILE == 0, header)
+    first_id = F.lpad((F.col("id") - in_task % _RECORDS_PER_FILE).cast("string"), 19, "0")
+    pieces = numbered.select(
+        F.concat(F.lit("part-"), first_id, F.lit(".csv")).alias("relative_path"),
+        F.concat_ws("\n", above, "record", F.lit("")).alias("content"),
+    )
+    draft = filesystem.TemporaryFolder(spark, filesystem.unfinished_beside(path))
+    try:
+        if not write_files(pieces, draft.path):
+            filesystem.write_text(spark, f"{draft.path}/part-{0:019d}.csv", f"{header}\n")
+        now = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%fZ}"
+        filesystem.supersede(spark, path, draft.path, f"{folder}/_superseded/{name} {now}")
+    finally:
+        draft.remove()
     return path
 
 
@@ -100,13 +113,6 @@ def write_csv_per_file(rows: DataFrame, files: DataFrame, order: str, folder: st
     return write_files(pieces.withColumn("content", F.concat("line", F.lit("\n"))), folder, [order])
 
 
-def _replace_lines(lines: DataFrame, folder: str, name: str) -> None:
-    """Swap a report's folder once all `lines` are written. Without lines, nothing changes."""
-    writer = lines.toDF("line").withColumn("report", F.lit(name)).write.partitionBy("report")
-    writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.mode("overwrite").text(folder)
-
-
 def _parts(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
     return texts.select("_metadata.file_name", csv_records("value")).toDF("part", "records")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pulsefold import filesystem
 from pulsefold.concurrency import together
+from pulsefold.sinks import reports
 from pulsefold.sinks.files import move_files, write_files
 from pulsefold.sinks.forms import Form
 from pulsefold.sinks.keyed import KeyedTable
@@ -58,6 +59,30 @@ def test_a_retry_replaces_only_its_own_run_even_with_no_rows(spark, store):
     assert store.runs(VISITS.name) == ["one", "three", "two"]
 
 
+def test_a_scan_opens_only_the_files_of_its_months(spark, store):
+    dated = [(f"15/{month}/2023", month) for month in range(1, 13)]
+    for run in ("one", "two"):
+        store.publish(VISITS, visits(spark, *dated, ("soon", 0)).coalesce(1), run, 7)
+    window = store.scan(VISITS, day("2023-10-01"), day("2023-10-31"))
+    assert [row.weight for row in window.collect()] == [10, 10]
+    scan = window._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert (scan.metrics().apply("numFiles").value(), len(window.inputFiles())) == (2, 26)
+
+
+@pytest.mark.parametrize("months", [1, 5, 12])
+def test_a_window_keeps_its_bounds_whatever_a_partition_spans(spark, store, months):
+    form = Form("Visits", "date", months=months)
+    dates = ["01/01/0001", "29/06/2023", "30/06/2023", "01/02/2024", "02/02/2024", "31/12/9999"]
+    store.publish(form, visits(spark, *zip(dates, range(9))), "one", 7)
+    assert rows(store.scan(form, day("2023-06-30"), day("2024-02-01")), "weight") == [(2,), (3,)]
+
+
+def test_a_retry_clears_the_months_that_it_no_longer_has(spark, store):
+    store.publish(VISITS, visits(spark, ("04/10/2023", 1), ("04/11/2023", 2), (None, 3)), "one", 7)
+    store.publish(VISITS, visits(spark, ("04/11/2023", 4), ("04/12/2023", 5)), "one", 7)
+    assert rows(store.records(VISITS), "weight") == [(4,), (5,)]
+
+
 def test_a_failed_retry_leaves_the_earlier_rows(spark, store):
     store.publish(VISITS, visits(spark, ("04/10/2023", 1)), "one", 7)
     with pytest.raises(Exception, match="interrupted"):
@@ -142,6 +167,36 @@ def test_a_failed_rewrite_leaves_the_earlier_report(spark, tmp_path):
     assert rows(read_report(spark, path, PAIRS)) == [("a", 1)]
 
 
+def test_a_report_is_committed_without_touching_its_parts(spark, tmp_path, monkeypatch):
+    renamed, rename = [], filesystem.rename
+
+    def recording(session, path: str, new_path: str) -> None:
+        renamed.append(Path(path).is_dir())
+        rename(session, path, new_path)
+
+    monkeypatch.setattr(filesystem, "rename", recording)
+    monkeypatch.setattr(reports, "_RECORDS_PER_FILE", 7)
+    write_report(spark.range(1), str(tmp_path), "ids")
+    path = write_report(spark.range(200, numPartitions=2), str(tmp_path), "ids")
+    assert renamed == [True] * 3 and len(files_in(path)) == 30
+    assert rows(reports.report_records(spark, path))[1:] == [(n + 1, str(n)) for n in range(200)]
+    assert [part.read_text() for part in tmp_path.glob("_superseded/*/*.csv")] == ['"id"\n0\n']
+
+
+def test_a_commit_that_fails_halfway_puts_the_earlier_report_back(spark, tmp_path, monkeypatch):
+    path, rename = write_report(spark.range(1), str(tmp_path), "ids"), filesystem.rename
+
+    def refusing_drafts(session, old_path: str, new_path: str) -> None:
+        if filesystem.UNFINISHED in old_path:
+            raise OSError("stopped on purpose")
+        rename(session, old_path, new_path)
+
+    monkeypatch.setattr(filesystem, "rename", refusing_drafts)
+    with pytest.raises(OSError, match="on purpose"):
+        write_report(spark.range(5), str(tmp_path), "ids")
+    assert rows(read_report(spark, path, "id long")) == [(0,)] and len(files_in(tmp_path)) == 1
+
+
 @pytest.mark.parametrize("name", ["a/../b", "09:30", ""])
 def test_a_report_s_name_cannot_be_a_path(spark, tmp_path, name):
     with pytest.raises(ValueError, match="report's name"):
