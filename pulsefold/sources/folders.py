@@ -16,8 +16,11 @@ Folders are listed and read by tasks, through PyArrow. Spark's file source would
 files and names that start with `_` or `.`, and would fail on a name with a colon.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+import os
+import posixpath
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
@@ -41,6 +44,11 @@ _LABELS_BEFORE_NAME = r"^(?:\w+=-?[0-9]+,?)+@"
 _TASK_BYTES = 32 << 20
 _OPENING_BYTES = 16 << 10
 
+_NAMES_AT_ONCE = 10_000
+
+# A relative path with its time and size, which are None until it is known to be a file.
+_Entry = tuple[str, int | None, int | None]
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -84,24 +92,28 @@ class Listing:
 def list_folder(spark: SparkSession, folder: str, *name_patterns: str) -> Listing:
     """List all the files below `folder`, or those whose name fits one of the shell patterns.
 
-    Each subfolder is walked by a task. Only files that this library is still writing are left out.
-    If `folder` is itself a file, it is listed under the empty path.
+    One task reads the names in `folder`, and deals them out to many, which look the files up and
+    walk the subfolders. Names pass through in batches, so a folder may hold any number of them.
+    Only on an object store or HDFS does PyArrow fetch one folder's names all at once.
+
+    Only files that this library is still writing are left out. If `folder` is itself a file, it is
+    listed under the empty path.
     """
-    root = qualify(spark, folder)
+    root, patterns = qualify(spark, folder), name_patterns or ("*",)
 
-    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(batch["size"].is_valid()).cast(pa.schema(_ENTRY_TYPES))
-                for path in batch["relative_path"].filter(batch["size"].is_null()).to_pylist():
-                    yield _entries_at(root, path, recursive, name_patterns or ("*",))
+    def top_level(one_row: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = connect(root)
+        is_file = storage.get_file_info(base).is_file
+        for _ in one_row:
+            yield from _in_batches([("", None, None)] if is_file else _children(storage, base, ""))
 
-        return entries.mapInArrow(run, _ENTRIES)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
+        return _in_batches(_files(*connect(root), entries, patterns))
 
-    unknown = F.lit(None).cast("bigint")
-    top = spark.range(1, numPartitions=1).select(F.lit(""), unknown, unknown).toDF(*_ENTRY_TYPES)
-    children = expand(top, recursive=False).repartition(spark.sparkContext.defaultParallelism)
-    entries = expand(children, recursive=True).select(
+    children = spark.range(1, numPartitions=1).mapInArrow(top_level, _ENTRIES)
+    dealt = children.repartition(spark.sparkContext.defaultParallelism, "relative_path")
+    entries = dealt.mapInArrow(walk, _ENTRIES).select(
         "relative_path", F.timestamp_micros("modified_us").alias("modified_at"), "size"
     )
     return Listing(root, materialize(entries))
@@ -157,19 +169,47 @@ def file_id(label: str = "file_id") -> Column:
     return F.coalesce(_label(label), F.xxhash64("relative_path"))
 
 
-def _entries_at(root: str, path: str, recursive: bool, patterns: tuple[str, ...]) -> pa.RecordBatch:
-    """List what lies at a relative `path`. Folders that are yet to be listed have no size."""
-    storage, base = connect(root)
-    found = [storage.get_file_info(f"{base}/{path}" if path else base)]
-    if not found[0].is_file:
-        found = storage.get_file_info(fs.FileSelector(found[0].path, recursive=recursive))
-    entries = [
-        (info.path[len(base) + 1 :], (info.mtime_ns or 0) // 1000, info.size)
-        for info in found
-        if (info.is_file and _is_wanted(info.base_name, patterns))
-        or (info.type == fs.FileType.Directory and not recursive)
-    ]
-    return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY_TYPES)))
+def arrival() -> Column:
+    """Return the time that a listed file is labelled with, or else when it was last modified."""
+    return F.coalesce(F.timestamp_micros(_label("arrived_us")), "modified_at")
+
+
+def _children(storage: fs.FileSystem, base: str, path: str) -> Iterator[_Entry]:
+    """Yield what lies directly in the folder at a relative `path`."""
+    if isinstance(storage, fs.LocalFileSystem):
+        with os.scandir(_joined(base, path)) as children:
+            yield from ((posixpath.join(path, child.name), None, None) for child in children)
+    else:
+        for info in storage.get_file_info(fs.FileSelector(_joined(base, path))):
+            yield _entry(posixpath.join(path, info.base_name), info)
+
+
+def _files(
+    storage: fs.FileSystem, base: str, entries: Iterable[_Entry], patterns: tuple[str, ...]
+) -> Iterator[_Entry]:
+    """Yield the wanted files among and below `entries`. Those that have gone are passed over."""
+    for path, modified_us, size in entries:
+        if size is None:
+            info = storage.get_file_info(_joined(base, path))
+            _, modified_us, size = _entry(path, info)
+            if info.type == fs.FileType.Directory and not info.base_name.startswith(UNFINISHED):
+                yield from _files(storage, base, _children(storage, base, path), patterns)
+        if size is not None and _is_wanted(posixpath.basename(path or base), patterns):
+            yield path, modified_us, size
+
+
+def _entry(path: str, info: fs.FileInfo) -> _Entry:
+    return (path, (info.mtime_ns or 0) // 1000, info.size) if info.is_file else (path, None, None)
+
+
+def _in_batches(entries: Iterable[_Entry]) -> Iterator[pa.RecordBatch]:
+    remaining = iter(entries)
+    while some := list(itertools.islice(remaining, _NAMES_AT_ONCE)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_ENTRY_TYPES)))
+
+
+def _joined(base: str, path: str) -> str:
+    return f"{base}/{path}" if path else base
 
 
 def _is_wanted(name: str, patterns: tuple[str, ...]) -> bool:
@@ -178,7 +218,7 @@ def _is_wanted(name: str, patterns: tuple[str, ...]) -> bool:
 
 def _content(storage: fs.FileSystem, base: str, path: str) -> bytes | None:
     try:
-        with storage.open_input_stream(f"{base}/{path}" if path else base, None) as file:
+        with storage.open_input_stream(_joined(base, path), None) as file:
             return file.read()
     except (FileNotFoundError, PermissionError):
         return None
@@ -188,8 +228,7 @@ def _shape(files: DataFrame, **columns: Column) -> DataFrame:
     name = F.substring_index("relative_path", "/", -1)
     decoded = _percent_decode(F.regexp_replace(name, _LABELS_BEFORE_NAME, ""))
     file_name = F.when(name.rlike(_LABELS_BEFORE_NAME), decoded).otherwise(name)
-    arrived_at = F.coalesce(F.timestamp_micros(_label("arrived_us")), "modified_at")
-    described = {"file_name": file_name, "arrived_at": arrived_at, **columns}
+    described = {"file_name": file_name, "arrived_at": arrival(), **columns}
     return files.withColumns(described).drop("content")
 
 
