@@ -35,12 +35,13 @@ class HeldRides:
     ) -> None:
         """Publish what can be published of new `points` and of the held ones, and hold the rest.
 
-        A ride that has been published is passed over. One leaves the held table only after its
-        samples are stored, so a run can be stopped and repeated at any point.
+        Later points of a held ride join it. A ride that has been published is passed over. One
+        leaves the held table only after its samples are stored, so a run can be stopped and
+        repeated at any point.
         """
         store, complete = self.store, self.store.runs(LEDGER)
         held = self._held.read() if self._held.exists() else points.limit(0)
-        new = points.join(held.select(*RIDE).distinct(), RIDE, "anti")
+        new = points.join(held, POINT, "anti")
         waiting = new.unionByName(held)
         rides = ride_catalog(waiting, arrived_at=F.max("arrived_at"))
         if complete:

@@ -286,3 +286,13 @@ def test_a_held_ride_is_released_once_with_the_first_weight_to_come(spark, store
         release([], weigh_ins)
     assert release(points, weigh_ins) == [ada, (BEN, "released", after(500), 2, 80)]
     assert store.read("Time Trial Raw").count() == 4
+
+
+def test_later_points_of_a_held_ride_are_published_with_it(spark, store):
+    rides, points = HeldRides(store), ride(BEN, range(15), watts=200, arrived_at=after(100))
+    later = [{**point, "arrived_at": after(300)} for point in points[5:]]
+    weighed = [(3, 2, "Ben Ross", "01/09/2023", 80, after(500))]
+    for arrived, weigh_ins in [(points[:5], []), (later[:5], []), *[(later[3:], weighed)] * 2]:
+        rides.release(table(spark, "trackpoints", arrived), table(spark, "weigh_ins", weigh_ins), 7)
+    assert rows(rides.outcomes(), "arrived_at", "samples") == [(after(300), 15)]
+    assert store.read("Time Trial Raw").count() == 15
