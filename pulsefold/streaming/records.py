@@ -84,7 +84,8 @@ class AppointmentCounts:
     @property
     def _table(self) -> KeyedTable:
         totals = {"appointments": F.sum, "unmatched": F.sum}
-        return KeyedTable(self.spark, self.path, ["site_id", "feed", "booking_day"], totals)
+        keys, day = ["site_id", "feed", "booking_day"], F.unix_date("booking_day")
+        return KeyedTable(self.spark, self.path, keys, totals, partition_by=day)
 
 
 @dataclass(frozen=True)

@@ -64,7 +64,8 @@ class TelemetryWindows:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, [*RIDE, "window_start"], _WINDOW_TOTALS)
+        keys, day = [*RIDE, "window_start"], F.unix_date(utc_day("window_start"))
+        return KeyedTable(self.spark, self.path, keys, _WINDOW_TOTALS, partition_by=day)
 
 
 @dataclass(frozen=True)
@@ -156,8 +157,8 @@ class WeighedRideDays:
 
     @property
     def _table(self) -> KeyedTable:
-        totals = {**_POWER_TOTALS, "weigh_in": F.min}
-        return KeyedTable(self.spark, self.path, ["about", "ride_day"], totals)
+        totals, day = {**_POWER_TOTALS, "weigh_in": F.min}, F.unix_date("ride_day")
+        return KeyedTable(self.spark, self.path, ["about", "ride_day"], totals, partition_by=day)
 
 
 def _as_totals(points: DataFrame) -> DataFrame:
