@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from pulsefold.cli.declare import argument, command
 from pulsefold.jobs.appointments import upload_appointments
-from pulsefold.jobs.encoder import convert_encoder_folder
+from pulsefold.jobs.daily_rides import upload_daily_rides
+from pulsefold.jobs.encoder import convert_encoder_folder, withdraw_missing_exports
 from pulsefold.jobs.labs import LabInputs, upload_lab_results
 from pulsefold.jobs.records import PEOPLE, WEIGH_INS, load_form
 from pulsefold.jobs.time_trials import upload_time_trials
@@ -17,7 +18,7 @@ from pulsefold.plans.rides.trials import Protocol
 from pulsefold.plans.weights import WEIGHT_WINDOW, latest_weights
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources.tables import SCHEMAS
-from pulsefold.streaming.inboxes import encoder_inbox, ride_inbox
+from pulsefold.streaming.inboxes import daily_ride_inbox, encoder_inbox, ride_inbox
 
 _FORMS = {"people": PEOPLE, "weigh_ins": WEIGH_INS}
 
@@ -53,6 +54,7 @@ def load_records(spark: SparkSession, args: Namespace) -> None:
     argument("--test-duration", type=int, default=Protocol.duration_secs, help="in seconds"),
     argument("--season", default=Protocol.season, help="label recorded as profiling"),
     argument("--smoothing", choices=METHODS, default=Protocol.smoothing),
+    argument("--daily", action="store_true", help="one run per past day, with that day's weights"),
     _CHECKPOINT,
     _STORE,
     _UPLOADER,
@@ -60,17 +62,21 @@ def load_records(spark: SparkSession, args: Namespace) -> None:
 def time_trials(spark: SparkSession, args: Namespace) -> None:
     """Publish the rides in an inbox as samples and a daily summary, then archive them."""
     store = FormStore(spark, args.store)
-    weights = latest_weights(store.scan(WEIGH_INS, *WEIGHT_WINDOW))
+    weigh_ins = store.scan(WEIGH_INS, *WEIGHT_WINDOW)
     options = {
         "inbox": args.inbox,
         "archive": args.archive,
         "entered_by": args.uploader,
         "protocol": Protocol(args.test_duration, args.season, smoothing=args.smoothing),
     }
+    if args.daily:
+        upload, stream, known = upload_daily_rides, daily_ride_inbox, weigh_ins
+    else:
+        upload, stream, known = upload_time_trials, ride_inbox, latest_weights(weigh_ins)
     if args.checkpoint:
-        ride_inbox(store, weights, **options).drain(args.checkpoint)
+        stream(store, known, **options).drain(args.checkpoint)
     else:
-        print(upload_time_trials(store, weights, **options) or "The inbox is empty")
+        print(upload(store, known, **options) or "The inbox is empty")
 
 
 @command(
@@ -133,6 +139,7 @@ def appointments(spark: SparkSession, args: Namespace) -> None:
 @command(
     argument("source", help="folder of encoder exports"),
     argument("target", help="folder for the converted files"),
+    argument("--withdraw-missing", action="store_true", help="empty removed exports' outputs"),
     _CHECKPOINT,
 )
 def encoder(spark: SparkSession, args: Namespace) -> None:
@@ -141,3 +148,5 @@ def encoder(spark: SparkSession, args: Namespace) -> None:
         encoder_inbox(spark, args.source, args.target).drain(args.checkpoint)
     else:
         convert_encoder_folder(spark, args.source, args.target).groupBy("status").count().show()
+    if args.withdraw_missing:
+        withdraw_missing_exports(spark, args.source, args.target)

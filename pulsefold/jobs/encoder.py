@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsefold import filesystem
 from pulsefold.functions.text import missing_as_null
+from pulsefold.operators.ordered import first_per_key
 from pulsefold.plans.encoder import MEASURES, SAMPLE_HEADER, continuous_series, conversion_record
+from pulsefold.sinks.files import is_written
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sinks.reports import write_csv_per_file
 from pulsefold.sources import folders
@@ -20,6 +22,12 @@ RECORD = "audit/encoder files"
 
 _LOG = "_log"
 _RUN_PREFIX = "arrivals-"
+_WITHDRAWN = "withdrawn"
+
+_RECORD_SCHEMA = (
+    "file_id bigint, file_name string, relative_path string, modified_at timestamp, size bigint, "
+    "arrived_at timestamp, status string, row_count bigint, reps bigint, recorded_at timestamp"
+)
 
 _SERIES_TYPES = {
     "time_index": "bigint",
@@ -52,27 +60,68 @@ def convert_new_exports(
 ) -> str | None:
     """Convert the exports that are not on record yet, or that have been replaced since.
 
+    A file without samples gets no output, but one that an earlier version of it has left is cut
+    back to the header.
+
     With `only`, a table of `relative_path`, the other files wait for a later run. Returns the run's
     id, or None if nothing is new. A retry gets the id of the run that failed.
     """
     log, waiting = conversion_log(spark, target), _list_exports(spark, source, target)
-    if complete := log.runs(RECORD):
-        waiting = waiting.without(log.read(RECORD).select(*folders.FILE_VERSION))
+    if log.runs(RECORD):
+        waiting = waiting.without(_standing(spark, target).select(*folders.FILE_VERSION))
     if only is not None:
         waiting = waiting.only(only)
     if waiting.entries.isEmpty():
         return None
-    run_id = f"{_RUN_PREFIX}{len(complete) + 1:06d}"
+    run_id = _next_run(log)
     _convert(waiting, target, run_id, write_empty=False)
     return run_id
 
 
+@scratch_scope()
+def withdraw_missing_exports(spark: SparkSession, source: str, target: str) -> str | None:
+    """Cut back to the header the outputs of exports that are no longer in `source`.
+
+    They are recorded as `withdrawn`, and converted again if they come back. No file is deleted.
+    Returns the run's id, or None if no export is missing.
+    """
+    log, present = conversion_log(spark, target), _list_exports(spark, source, target).entries
+    gone = materialize(_standing(spark, target).join(present, "relative_path", "anti"))
+    if gone.isEmpty():
+        return None
+    no_samples = gone.limit(0).select(
+        "relative_path", *[F.lit(None).cast(kind).alias(n) for n, kind in _SERIES_TYPES.items()]
+    )
+    outputs = materialize(gone.where(is_written(spark, target, F.col("relative_path"))))
+    write_csv_per_file(no_samples, outputs, "time_index", target)
+
+    run_id, none = _next_run(log), F.lit(0).cast("bigint")
+    outcome = {"status": F.lit(_WITHDRAWN), "row_count": none, "reps": none}
+    log.write(RECORD, gone.withColumns({**outcome, "recorded_at": F.now()}), run_id)
+    return run_id
+
+
+def current_record(spark: SparkSession, target: str) -> DataFrame:
+    """Return what last became of each export. The record of its earlier versions is retracted."""
+    record = conversion_log(spark, target).read_or_empty(RECORD, _RECORD_SCHEMA)
+    newest = first_per_key(record, ["relative_path"], [-F.unix_micros("recorded_at")])
+    return newest.select(*record.columns)
+
+
 def series_by_path(files: DataFrame) -> DataFrame:
     """Return the continuous series of `files` under their `relative_path` in place of their id."""
     by_path = files.select(F.col("relative_path").alias("file_id"), "csv_text")
     return continuous_series(by_path).withColumnRenamed("file_id", "relative_path")
 
 
+def _standing(spark: SparkSession, target: str) -> DataFrame:
+    return current_record(spark, target).where(F.col("status") != _WITHDRAWN)
+
+
+def _next_run(log: FormStore) -> str:
+    return f"{_RUN_PREFIX}{len(log.runs(RECORD)) + 1:06d}"
+
+
 def _list_exports(spark: SparkSession, source: str, target: str) -> folders.Listing:
     filesystem.require_outside(spark, source, target)
     filesystem.require_outside(spark, target, source)
@@ -86,7 +135,9 @@ def _convert(exports: folders.Listing, target: str, run_id: str, *, write_empty:
     # Spark forgets the partitioning where the files are read. The text is smaller than its samples.
     series = materialize(series_by_path(files.repartition(tasks, "relative_path")))
     record = materialize(conversion_record(files, series.withColumn("file_id", folders.file_id())))
-    outputs = record if write_empty else record.where(F.col("row_count") > 0)
+    spark, has_samples = files.sparkSession, F.col("row_count") > 0
+    is_stale = is_written(spark, target, F.when(~has_samples, F.col("relative_path")))
+    outputs = record if write_empty else materialize(record.where(has_samples | is_stale))
     write_csv_per_file(series, outputs, "time_index", target)
 
     rejected = record.where(F.col("status") == "rejected").select(
@@ -95,9 +146,9 @@ def _convert(exports: folders.Listing, target: str, run_id: str, *, write_empty:
         "relative_path",
         F.lit(f"missing column: {SAMPLE_HEADER}").alias(PROBLEM),
     )
-    log = conversion_log(files.sparkSession, target)
+    log = conversion_log(spark, target)
     log.quarantine("encoder files", rejected, run_id)
-    log.write(RECORD, record, run_id)
+    log.write(RECORD, record.withColumn("recorded_at", F.now()), run_id)
 
 
 def read_converted(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The time-trial job: from an inbox of ride files to the sample and daily summary forms."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold import filesystem
@@ -62,6 +65,25 @@ def upload_time_trials(
 
     With `only`, a table of `relative_path`, the other files wait for a later run.
     """
+
+    def publish(files: DataFrame, run_id: str) -> None:
+        publish_rides(files, weights, store, run_id, entered_by, protocol)
+
+    return empty_inbox(store, inbox, archive, publish, only)
+
+
+def empty_inbox(
+    store: FormStore,
+    inbox: str,
+    archive: str,
+    publish: Callable[[DataFrame, str], None],
+    only: DataFrame | None = None,
+    is_due: Column | None = None,
+) -> str | None:
+    """Give the waiting files and a run id to `publish`, enter them in the ledger, and archive them.
+
+    Files that are not in `only`, or whose entry in the listing fails `is_due`, go on waiting.
+    """
     filesystem.require_outside(store.spark, inbox, archive)
     waiting = folders.list_folder(store.spark, inbox)
     complete = [run for run in store.runs(LEDGER) if run.startswith(_RUN_PREFIX)]
@@ -69,12 +91,15 @@ def upload_time_trials(
         waiting = _finish_archiving(store, complete[-1], waiting, archive)
     if only is not None:
         waiting = waiting.only(only)
+    if is_due is not None:
+        waiting = replace(waiting, entries=waiting.entries.where(is_due))
     if waiting.entries.isEmpty():
         return None
 
     run_id = f"{_RUN_PREFIX}{len(complete) + 1:06d}"
     files = folders.ride_files(waiting.read(), run_id)
-    publish_rides(files, weights, store, run_id, entered_by, protocol)
+    publish(files, run_id)
+    store.write(LEDGER, files.drop("xml_text").hint("rebalance"), run_id)
     archive_rides(store, run_id, inbox, archive)
     return run_id
 
@@ -87,7 +112,7 @@ def publish_rides(
     entered_by: int,
     protocol: Protocol,
 ) -> None:
-    """Write one run's samples and summary, and only then enter its files in the ledger."""
+    """Write one run's samples and summary."""
     points = ingest_rides(files, store, run_id)
     dates = (
         points.groupBy(*RIDE, utc_day("point_time").alias(SAMPLES.date))
@@ -104,7 +129,6 @@ def publish_rides(
         lambda: store.publish(SAMPLES, samples, run_id, entered_by),
         lambda: store.publish(SUMMARY, trial_daily_summary(points, weights), run_id, entered_by),
     )
-    store.write(LEDGER, files.drop("xml_text").hint("rebalance"), run_id)
 
 
 def archive_rides(store: FormStore, run_id: str, inbox: str, archive: str) -> int:

@@ -1,6 +1,6 @@
 """When a ride can first be published, and with which weights."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.operators.groups import Groups, earlier, nearest
@@ -38,6 +38,20 @@ def _spells(people: Groups, weigh_ins: DataFrame) -> DataFrame:
     )
 
 
+def known_before(rides: DataFrame, spells: DataFrame, instant: Column) -> DataFrame:
+    """Add the `user_id` and `weight` of all who had a ride's `about` just before its `instant`.
+
+    Rides that match nobody are dropped. A name meets its spells once for each distinct instant,
+    not once for each ride.
+    """
+    question, before_us = ["about", "before_us"], F.col("before_us")
+    asking = rides.withColumn("before_us", F.unix_micros(instant))
+    holds = (F.unix_micros("known_from") < before_us) & (before_us <= F.col("superseded_us"))
+    answers = asking.select(*question).distinct().join(spells, "about").where(holds)
+    known = materialize(answers.select(*question, "user_id", "weight"))
+    return asking.join(known, question).drop("before_us")
+
+
 def first_matches(rides: DataFrame, spells: DataFrame) -> DataFrame:
     """Match rides at the first instant from `arrived_at` on when a known weight has their `about`.
 

@@ -1,5 +1,6 @@
 """The two published views of a time trial: enriched samples and a daily summary."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ from pulsefold.plans.rides.smoothing import POWER, SPAN
 from pulsefold.sources.tcx import MEASURES
 from pulsefold.workspace import materialize
 
+_EXERCISE = "Bike"
+
 
 @dataclass(frozen=True)
 class Protocol:
@@ -56,10 +59,12 @@ def with_ratios(samples: DataFrame, duration_secs: int = TEST_SECS) -> DataFrame
     )
 
 
-def samples_of(points: DataFrame, matched: DataFrame, protocol: Protocol) -> DataFrame:
+def samples_of(
+    points: DataFrame, matched: DataFrame, protocol: Protocol, also: Sequence[str] = ()
+) -> DataFrame:
     """Return the samples of `matched` rides: rows of `ride_catalog` with a `user_id` and `weight`.
 
-    A ride is smoothed once, however many people it goes to.
+    A ride is smoothed once, however many people it goes to. `also` names its columns to keep.
     """
     person = ["user_id", "weight"]
     rides = matched.groupBy(*matched.drop(*person).columns)
@@ -88,6 +93,7 @@ def samples_of(points: DataFrame, matched: DataFrame, protocol: Protocol) -> Dat
         F.lit(protocol.duration_secs).alias("test_time"),
         F.lit(f"TT {protocol.duration_secs} s").alias("test_type"),
         "test_pct",
+        *also,
     )
 
 
@@ -99,6 +105,19 @@ def trial_daily_summary(points: DataFrame, weights: DataFrame) -> DataFrame:
     return summarise_days(ride_days(points), weights)
 
 
+def summarise_samples(samples: DataFrame, *apart_by: str) -> DataFrame:
+    """Return the `trial_daily_summary` of published samples, for each value of `apart_by`."""
+    return samples.groupBy(*apart_by, "rider", "ride_date", "user_id").agg(
+        F.lit(_EXERCISE).alias("exercise"),
+        F.max("weight").alias("weight_kg"),
+        F.max("distance_meters").alias("distance_m"),
+        F.max("time_secs").alias("time_s"),
+        F.max("heart_rate").alias("max_hr"),
+        F.avg("heart_rate").alias("avg_hr"),
+        F.avg("watts").alias("avg_power_w"),
+    )
+
+
 def ride_days(points: DataFrame) -> DataFrame:
     """Reduce the points to one row of maxima, sums and counts per ride and `ride_date`."""
     days = (
@@ -141,7 +160,7 @@ def summarise_days(days: DataFrame, weights: DataFrame, **more_aggregates: Colum
         "rider",
         "ride_date",
         "user_id",
-        F.lit("Bike").alias("exercise"),
+        F.lit(_EXERCISE).alias("exercise"),
         F.col("weight").alias("weight_kg"),
         *aggregates,
     )

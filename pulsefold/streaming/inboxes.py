@@ -5,20 +5,23 @@ file under a path that it has seen. So the jobs go by their own ledgers, and eac
 ends with a sweep of whatever else is waiting. A stream that keeps running sweeps at every trigger.
 """
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsefold import filesystem
-from pulsefold.jobs.encoder import convert_new_exports
+from pulsefold.jobs.daily_rides import upload_daily_rides
+from pulsefold.jobs.encoder import convert_new_exports, withdraw_missing_exports
 from pulsefold.jobs.time_trials import upload_time_trials
 from pulsefold.plans.rides.trials import Protocol
 from pulsefold.sinks.forms import FormStore
 from pulsefold.sources import folders
-from pulsefold.streaming.runner import drain, for_each_batch
-from pulsefold.workspace import materialize, scratch_folder
+from pulsefold.streaming.runner import Lookup, current, drain, for_each_batch, running
+from pulsefold.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,15 @@ class InboxStream:
 
     def drain(self, checkpoint: str) -> None:
         """Handle every file that has arrived since the last run, then stop."""
-        writer = for_each_batch(self.arrivals, lambda files, _: self.handle(files))
-        drain(self.arrivals.sparkSession, writer, checkpoint)
+        drain(self.arrivals.sparkSession, self._writer(), checkpoint)
+        self.handle(None)
+
+    @contextmanager
+    def watch(self, checkpoint: str) -> Iterator[StreamingQuery]:
+        """Handle files as they arrive for the length of a block, from where `drain` left off."""
+        with running(self.arrivals.sparkSession, self._writer(), checkpoint) as query:
+            yield query
+            query.processAllAvailable()
         self.handle(None)
 
     def follow(self, interval_secs: int) -> StreamingQuery:
@@ -46,10 +56,13 @@ class InboxStream:
         timed = writer.trigger(processingTime=f"{interval_secs} seconds")
         return timed.start(checkpointLocation=scratch_folder(spark, "ticks"))
 
+    def _writer(self) -> DataStreamWriter:
+        return for_each_batch(self.arrivals, lambda files, _: self.handle(files))
+
 
 def ride_inbox(
     store: FormStore,
-    weights: DataFrame,
+    weights: Lookup,
     *,
     inbox: str,
     archive: str,
@@ -60,22 +73,55 @@ def ride_inbox(
     """Publish the samples and summary of each batch of ride files, then archive the files.
 
     A batch that is replayed after it was published is only archived. The `weights` are computed
-    once, so restart a long-running stream to take in new weigh-ins.
+    anew for each batch, from the weigh-ins that are stored by then.
     """
     filesystem.require_outside(store.spark, inbox, archive)
-    weights = materialize(weights)
     options = {"inbox": inbox, "archive": archive, "entered_by": entered_by, "protocol": protocol}
     return InboxStream(
         folders.stream_arrivals(store.spark, inbox, max_files),
-        lambda files: upload_time_trials(store, weights, only=files, **options),
+        lambda files: upload_time_trials(store, current(weights), only=files, **options),
     )
 
 
+def daily_ride_inbox(
+    store: FormStore,
+    weigh_ins: Lookup,
+    *,
+    inbox: str,
+    archive: str,
+    entered_by: int,
+    protocol: Protocol = Protocol(),
+    last_day: dt.date | None = None,
+    max_files: int | None = None,
+) -> InboxStream:
+    """Publish each day's ride files with the weights of that day, as `upload_daily_rides` does.
+
+    `weigh_ins` are read anew for each batch. Files of a day that is not over wait for a sweep.
+    """
+    filesystem.require_outside(store.spark, inbox, archive)
+    options = {"inbox": inbox, "archive": archive, "entered_by": entered_by, "protocol": protocol}
+
+    def handle(files: DataFrame | None) -> None:
+        upload_daily_rides(store, current(weigh_ins), last_day=last_day, only=files, **options)
+
+    return InboxStream(folders.stream_arrivals(store.spark, inbox, max_files), handle)
+
+
 def encoder_inbox(
-    spark: SparkSession, source: str, target: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    max_files: int | None = None,
+    withdraw_missing: bool = False,
 ) -> InboxStream:
-    """Convert each export that reaches `source`, and record in `target` what became of it."""
-    return InboxStream(
-        folders.stream_arrivals(spark, source, max_files),
-        lambda files: convert_new_exports(spark, source, target, only=files),
-    )
+    """Convert each export that reaches `source`, and record in `target` what became of it.
+
+    With `withdraw_missing`, each sweep also empties the outputs of exports that have been removed.
+    """
+
+    def handle(files: DataFrame | None) -> None:
+        convert_new_exports(spark, source, target, only=files)
+        if withdraw_missing and files is None:
+            withdraw_missing_exports(spark, source, target)
+
+    return InboxStream(folders.stream_arrivals(spark, source, max_files), handle)

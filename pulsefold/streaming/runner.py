@@ -1,9 +1,10 @@
 """Read a growing table as a stream, and write a stream's batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsefold.session import configured
 from pulsefold.sinks.keyed import KeyedTable
@@ -15,6 +16,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A file stream skips files a week older than the newest it has seen, unless told otherwise.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# The static side of a stream: a query, or a function that makes one for each batch.
+Lookup = DataFrame | Callable[[], DataFrame]
+
 
 def stream_table(
     spark: SparkSession, name: str, folder: str, max_files: int | None = None
@@ -34,18 +38,37 @@ def drain(
     `partitions` replaces the session's shuffle partitions for this stream. Every batch commits
     every partition of a stream's state, and their number is fixed by the checkpoint's first run.
     """
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    with running(spark, writer.trigger(availableNow=True), checkpoint, partitions) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def running(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> Iterator[StreamingQuery]:
+    """Keep a stream running for the length of a block. The arguments are those of `drain`."""
     # Spark looks up a batch's files with one task per file, unless it is given a limit.
     with configured(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         # A stream keeps the number of partitions that the session has when it starts.
         with configured(spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
-            query = writer.start()
+            query = writer.start(checkpointLocation=checkpoint)
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
 
 
+def current(lookup: Lookup) -> DataFrame:
+    """Return a static side as it is now.
+
+    A DataFrame would go on reading the files that it first found, so its folders are listed again.
+    """
+    if not isinstance(lookup, DataFrame):
+        return lookup()
+    lookup._jdf.queryExecution().analyzed().refresh()
+    return lookup.select("*")
+
+
 def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call `write` with each batch and an id that only a replay of that same batch shares.
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from pulsefold.jobs import time_trials
-from pulsefold.jobs.encoder import RECORD, conversion_log, read_converted
+from pulsefold.jobs.encoder import RECORD, conversion_log, current_record, read_converted
 from pulsefold.jobs.time_trials import LEDGER, published_days
 from pulsefold.operators import tuning
 from pulsefold.plans.weights import latest_weights
@@ -139,6 +139,47 @@ def test_a_running_stream_takes_reused_hidden_and_empty_files(spark, store, tmp_
     assert rows(store.read("quarantine/ride files"), "file_name") == [("empty.tcx",)]
 
 
+def test_a_rider_first_weighed_while_the_stream_runs_is_published(spark, store, tmp_path):
+    def weigh(records: list) -> None:
+        table(spark, "weigh_ins", records).write.mode("append").parquet(str(tmp_path / "scale"))
+
+    def wait_for_ride(name: str) -> None:
+        Path(put_files(tmp_path / "later", {name: tcx([200])}), name).rename(Path(inbox, name))
+        deadline = time.monotonic() + 120
+        while os.listdir(inbox):
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+
+    weigh(WEIGH_INS[:1])
+    inbox, archive = put_files(tmp_path / "inbox", {}), str(tmp_path / "archive")
+    weights = latest_weights(spark.read.parquet(str(tmp_path / "scale")))
+    query = inboxes.ride_inbox(store, weights, inbox=inbox, archive=archive, entered_by=7).follow(1)
+    try:
+        wait_for_ride(ADA)
+        weigh(WEIGH_INS[1:])
+        wait_for_ride(BEN)
+    finally:
+        query.stop()
+    assert rows(published_days(store), "user_id", "weight_kg") == [(1, 52), (2, 80)]
+
+
+def test_an_output_does_not_outlive_the_samples_of_its_export(spark, tmp_path, deliveries):
+    exports = {f"file_id={n}/set.csv": encoder_export(f"1,{n}") for n in (1, 2, 3, 4)}
+    source, target = put_files(tmp_path / "in", exports), str(tmp_path / "out")
+    stream = inboxes.encoder_inbox(spark, source, target, withdraw_missing=True)
+
+    def outcome() -> tuple[list, list]:
+        stream.drain(deliveries.checkpoint)
+        record = dict(rows(current_record(spark, target), "file_id", "status"))
+        return list(record.values()), rows(read_converted(spark, target), "dist_mm")
+
+    stream.drain(deliveries.checkpoint)
+    put_files(Path(source), {"file_id=1/set.csv": encoder_export(), "file_id=2/set.csv": "a;b"})
+    away = Path(source, "file_id=3/set.csv").rename(tmp_path / "away.csv")
+    assert outcome() == (["empty", "rejected", "withdrawn", "converted"], [(4,)])
+    away.rename(Path(source, "file_id=3/set.csv"))
+    assert outcome() == (["empty", "rejected", "converted", "converted"], [(3,), (4,)])
+
+
 def test_each_export_is_converted_once(spark, tmp_path, deliveries):
     source = put_files(
         tmp_path / "in", {"file_id=1/a.csv": encoder_export("1,5"), "file_id=2/b.csv": "a;b"}
@@ -192,6 +233,25 @@ def test_a_late_point_still_counts_in_its_window(spark, tmp_path, deliveries):
     ]
 
 
+def test_a_batch_of_one_day_writes_one_partition(spark, tmp_path, deliveries):
+    points, weigh_ins, slots = map(deliveries.stream, ("trackpoints", "weigh_ins", "booking_slots"))
+    people = table(spark, "people", PEOPLE)
+    writers = {
+        "windows": TelemetryWindows(spark, str(tmp_path / "windows")).follow(points),
+        "days": WeighedRideDays(spark, str(tmp_path / "days")).follow(points, weigh_ins),
+        "counts": AppointmentCounts(spark, str(tmp_path / "counts")).follow(slots, people),
+    }
+    arrived = {
+        "trackpoints": [point for n in range(30) for point in ride(f"tt_1_R{n}.tcx", [60 * n])],
+        "booking_slots": [slot("Vale", site_id=n) for n in range(30)],
+    }
+    for name, records in arrived.items():
+        table(spark, name, records).write.mode("append").parquet(str(tmp_path / name))
+    for name, writer in writers.items():
+        drain(spark, writer, f"{deliveries.checkpoint}/{name}")
+        assert len(list(tmp_path.glob(f"{name}/*/_part=*"))) == 1
+
+
 def test_a_late_point_joins_two_sessions(spark, tmp_path, deliveries):
     sessions = RiderSessions(spark, str(tmp_path / "sessions"))
     writer = sessions.follow(deliveries.stream("trackpoints"))
