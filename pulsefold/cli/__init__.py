@@ -18,6 +18,8 @@ _COMMANDS = {
     "query": tables.query,
     "merge": tables.merge,
     "stream": tables.stream,
+    "repair-labs": tables.repair_labs,
+    "research-extract": tables.research_extract,
 }
 
 

@@ -1,11 +1,13 @@
 """The commands that work on a folder of input tables."""
 
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.cli.declare import argument, command
 from pulsefold.jobs.ingest import ingest_rides
+from pulsefold.jobs.lab_privacy import release_for_research, repair_attribution
 from pulsefold.jobs.merges import Bookings, CurrentResults, DailySummary, LatestWeights
 from pulsefold.queries.catalog import all_queries
 from pulsefold.queries.inputs import Inputs
@@ -88,3 +90,36 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             fixed = inputs["lab_roster"], inputs["people"], inputs["lab_ranges"]
             writer = LabAlerts(spark, args.table).follow(arriving("lab_panels"), *fixed)
     drain(spark, writer, args.checkpoint, args.partitions)
+
+
+@command(
+    _DATA_DIR,
+    argument("--store", required=True, help="root folder of the tables to write"),
+    argument("--run-id", required=True, help="an earlier run with this id is replaced"),
+)
+def repair_labs(spark: SparkSession, args: Namespace) -> None:
+    """Give each blood panel to the one person it belongs to, and list the doubtful cases."""
+    store = FormStore(spark, args.store)
+    actions = repair_attribution(store, *_lab_tables(spark, args.data_dir), args.run_id)
+    actions.groupBy("action").count().show()
+
+
+@command(
+    _DATA_DIR,
+    argument("folder", help="folder for the extract"),
+    argument("--key-folder", required=True, help="folder for the table of codes and lab numbers"),
+    argument("--secret-file", required=True, type=Path, help="file whose bytes are the secret"),
+)
+def research_extract(spark: SparkSession, args: Namespace) -> None:
+    """Release the blood results under pseudonyms, in groups of at least five subjects."""
+    release = release_for_research(
+        *_lab_tables(spark, args.data_dir),
+        secret=args.secret_file.read_bytes(),
+        folder=args.folder,
+        key_folder=args.key_folder,
+    )
+    print(f"{release.subjects} subjects released, {release.withheld} withheld")
+
+
+def _lab_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [Inputs(spark, data_dir)[name] for name in ("lab_panels", "lab_roster", "people")]

@@ -174,16 +174,20 @@ def velocity_loss(reps: DataFrame) -> DataFrame:
     )
 
 
+def set_labels() -> dict[str, Column]:
+    """Read a `file_name` as `<exercise>_<load_label>_<lifter>.csv`, in lower case."""
+    pieces = F.split(F.lower(F.regexp_replace("file_name", r"\.csv\z", "")), "_")
+    places = {"lifter": 2, "exercise": 0, "load_label": 1}
+    return {label: F.get(pieces, place) for label, place in places.items()}
+
+
 def force_velocity_profile(reps: DataFrame, files: DataFrame) -> DataFrame:
     """Fit each lifter's line of mean force on mean speed, per exercise.
 
     Both come from `<exercise>_<load>kg_<Full Name>.csv`. The line meets the axes at the theoretical
     maximum force `f0` and speed `v0`, and power peaks at `p_max` midway between them.
     """
-    pieces = F.split(F.lower(F.regexp_replace("file_name", r"\.csv\z", "")), "_")
-    sets = files.select(
-        "file_id", F.get(pieces, 2).alias("lifter"), F.get(pieces, 0).alias("exercise")
-    )
+    sets = files.withColumns(set_labels()).select("file_id", "lifter", "exercise")
     force, speed = F.col("mean_force"), F.col("mean_speed")
     slope = F.regr_slope(force, speed)
     residual_variance = F.var_pop(force) - slope * F.covar_pop(force, speed)

@@ -1,5 +1,7 @@
 """What the queries that write use when the caller does not say."""
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 from pulsefold.sinks.forms import FormStore
@@ -8,6 +10,9 @@ from pulsefold.workspace import new_folder
 UPLOADER = 9001
 RUN = "query"
 
+# Pseudonyms made with this agree within one process, and can never be made again after it.
+PASSING_SECRET = secrets.token_bytes(32)
+
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """Return `out_dir`, or a new folder in the shared folder."""

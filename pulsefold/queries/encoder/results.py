@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.operators.tuning import partition_widely
-from pulsefold.plans import encoder
+from pulsefold.plans import encoder, rep_curves
 from pulsefold.sources.tables import Tables
 
 
@@ -32,3 +32,8 @@ def force_velocity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each lifter's force-velocity line per exercise."""
     files = Tables(spark, data_dir)["encoder_files"]
     return encoder.force_velocity_profile(encoder_rep_summary(spark, data_dir), files)
+
+
+def encoder_rep_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each lifter's typical speed, force and power curve per exercise and load."""
+    return rep_curves.typical_curves(Tables(spark, data_dir)["encoder_files"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 from pulsefold.jobs.ingest import ingest_workbooks
+from pulsefold.jobs.lab_privacy import release_for_research, repair_attribution
 from pulsefold.jobs.labs import write_lab_reports
 from pulsefold.jobs.merges import CurrentResults
 from pulsefold.models import blood
@@ -25,7 +26,7 @@ from pulsefold.plans.labs import (
     values,
     verdicts,
 )
-from pulsefold.queries.defaults import RUN, output_folder, output_store
+from pulsefold.queries.defaults import PASSING_SECRET, RUN, output_folder, output_store
 from pulsefold.queries.inputs import Inputs
 from pulsefold.sinks.reports import report_records, write_report
 from pulsefold.sources.sheets import sheet_cells
@@ -128,6 +129,25 @@ def lab_amendments_merge(
     return current.read()
 
 
+def lab_attribution_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give each panel to the one person it belongs to, and send doubtful cases to review."""
+    inputs, store = Inputs(spark, data_dir), output_store(spark, out_dir)
+    tables = inputs["lab_panels"], inputs["lab_roster"], inputs["people"]
+    return repair_attribution(store, *tables, RUN)
+
+
+def lab_research_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: bytes = PASSING_SECRET
+) -> DataFrame:
+    """Release the results under pseudonyms, without names or dates, in groups of five or more."""
+    inputs, root = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    tables = inputs["lab_panels"], inputs["lab_roster"], inputs["people"]
+    folders = {"folder": f"{root}/released", "key_folder": f"{root}/restricted"}
+    return release_for_research(*tables, secret=secret, **folders).extract
+
+
 def lab_change_since_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each result with the patient's previous result and their own earlier average."""
     return trends.change_since_last(_panels(spark, data_dir))

@@ -19,6 +19,7 @@ SPLITTING = [
     "held_rides_release",
     "identity_clusters",
     "lab_amendments_merge",
+    "lab_attribution_repair",
     "lab_change_since_last",
     "lab_energy_panel",
     "lab_flags_report",
