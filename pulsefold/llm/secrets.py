@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold import filesystem
-from pulsefold.llm.columns import around_spans, let, merge_spans, or_empty
+from pulsefold.functions.columns import let
+from pulsefold.llm.columns import around_spans, merge_spans, or_empty
+from pulsefold.llm.sieve import sift
 from pulsefold.workspace import materialize
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int>>"
@@ -91,16 +93,19 @@ class BlobLedger:
         return self.spark.read.schema(_LEDGER).parquet(self.path)
 
     def record(self, versions: DataFrame, rules: Sequence[Rule]) -> None:
-        """Scan each distinct `text` with the rules that have not seen it, and add the outcome."""
+        """Scan each distinct `text` with the rules that have not seen it, and add the outcome.
+
+        The ledger is asked with bare hashes, so the texts that it knows stay where they are.
+        """
         blobs = versions.select(_blob().alias("blob"), or_empty("text").alias("text"))
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         wanted = F.lit([rule.version for rule in rules])
-        unseen = (
-            blobs.dropDuplicates(["blob"])
-            .join(seen, "blob", "left")
-            .withColumn("rules", F.array_except(wanted, F.coalesce("seen", F.array())))
-            .where(F.size("rules") > 0)
-        )
+        if filesystem.exists(self.spark, self.path):
+            pending = materialize(self._pending(blobs.select("blob").distinct(), wanted))
+            if pending.isEmpty():
+                return
+            unseen = sift(blobs, pending, ["blob"]).dropDuplicates(["blob"]).join(pending, "blob")
+        else:
+            unseen = blobs.dropDuplicates(["blob"]).withColumn("rules", F.array_distinct(wanted))
         _scan(unseen, rules).write.mode("append").parquet(self.path)
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
@@ -113,6 +118,12 @@ class BlobLedger:
         in_order = F.sort_array(F.collect_set(F.struct("start", "place", finding)))
         return current.groupBy("blob").agg(in_order["finding"].alias("findings"))
 
+    def _pending(self, blobs: DataFrame, wanted: Column) -> DataFrame:
+        """Return the `wanted` rules that have not seen each blob, for the blobs that have any."""
+        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        rules = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rules")
+        return blobs.join(seen, "blob", "left").select("blob", rules).where(F.size("rules") > 0)
+
 
 def scan_secrets(
     versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = RULES

@@ -6,10 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from pulsefold.llm import queries
+from pulsefold.llm import queries, secrets
 from pulsefold.llm.secrets import GENERIC_RULES, BlobLedger, Rule, redact, scan_secrets
 from tests.builders import frame, in_order, rows
-from tests.llm.corpus import plan_of, stored, texts, with_clashing_columns
+from tests.llm.corpus import plan_of, prose, stored, texts, with_clashing_columns
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [
@@ -122,3 +122,19 @@ def test_no_part_of_a_private_key_survives_redaction(spark, tmp_path):
     scanned = scan_secrets(made, BlobLedger(spark, str(tmp_path)))
     redacted = rows(scanned, redact(F.col("text"), F.col("findings")))
     assert redacted == [("Before. [SECRET]\nAnd after.",)] * len(keys)
+
+
+def test_a_rescan_lets_only_new_texts_into_the_shuffle(spark, tmp_path, monkeypatch):
+    sift, passed = secrets.sift, []
+
+    def counting(*args):
+        passed.append(sift(*args).count())
+        return sift(*args)
+
+    monkeypatch.setattr(secrets, "sift", counting)
+    # This password is made up for the test.
+    made = [(n, f"{prose(n, 20)} password=not-real-{n}") for n in range(500)]
+    history = secrets.BlobLedger(spark, str(tmp_path / "history"))
+    scans = [secrets.scan_secrets(texts(spark, made[:n]), history) for n in (497, 497, 500)]
+    assert passed == [3] and history.entries().count() == 500
+    assert rows(scans[2], "doc_id", "findings.kind") == [(n, ["assign"]) for n in range(500)]
