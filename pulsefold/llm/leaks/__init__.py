@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.functions.columns import let
 from pulsefold.llm.batches import broadcast, portion_udf
-from pulsefold.llm.columns import let, or_empty, valid_text
+from pulsefold.llm.columns import or_empty, valid_text
 from pulsefold.llm.leaks.matching import Criteria, ItemMatcher, words
 from pulsefold.operators.tuning import spread
 from pulsefold.workspace import materialize
@@ -63,23 +64,23 @@ def find_leaks(
     words; leaks are ordered by item. Other columns pass through, but one named `leaks` is replaced.
 
     A null text, question or answer is empty. Repeated items count once, and an item with a null id
-    is reported with it. One below `min_item_words` cannot be told from chance, and is not looked
-    for. One broadcast holds about `index_words` words of items; how many there are changes nothing.
+    is reported with it. Every item that has a word is looked for, however short or long, in
+    passages whose size follows from its own length alone. One broadcast holds about `index_words`
+    words of items; how many there are changes nothing.
     """
-    weighted = materialize(_weigh(items, criteria.min_item_words))
-    total, longest = weighted.agg(F.sum("length"), F.max("length")).first()
-    parts = math.ceil((total or 0) / index_words)
+    weighted = materialize(_weigh(items))
+    parts = math.ceil((weighted.agg(F.sum("length")).first()[0] or 0) / index_words)
     marked = spread(documents).withColumn("leaks", F.array().cast(_LEAKS))
     for part in range(parts):
         indexed = weighted.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).toArrow()
         if indexed.num_rows:
             earlier = materialize(marked) if part else marked
-            found = _leaks(documents.sparkSession, ItemMatcher(indexed, longest, criteria))
+            found = _leaks(documents.sparkSession, ItemMatcher(indexed, criteria))
             marked = earlier.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
     return marked
 
 
-def _weigh(items: DataFrame, min_words: int) -> DataFrame:
+def _weigh(items: DataFrame) -> DataFrame:
     """Give each item its `postings`: the BM25 weight of each term, as a share of their sum."""
 
     @F.arrow_udf("array<string>")
@@ -91,7 +92,7 @@ def _weigh(items: DataFrame, min_words: int) -> DataFrame:
     length = F.size("question") + F.size("answer")
     numbered = materialize(
         distinct.withColumns({"item": F.monotonically_increasing_id(), "length": length})
-    ).where(F.col("length") >= min_words)
+    ).where(F.col("length") > 0)
     count, mean_length = numbered.agg(F.count("*"), F.avg("length")).first()
 
     terms = numbered.select("item", "length", F.explode(F.concat(*parts)).alias("term"))

@@ -21,7 +21,14 @@ _SLACK = 1e-6
 class BlockMaxIndex:
     """Postings (`term`, `item`, `weight`), with the largest weight of each term in each block."""
 
-    def __init__(self, term: np.ndarray, item: np.ndarray, weight: np.ndarray, block_items: int):
+    def __init__(
+        self,
+        term: np.ndarray,
+        item: np.ndarray,
+        weight: np.ndarray,
+        block_items: int,
+        n_terms: int = 0,
+    ):
         order = np.lexsort((item, term))
         term, self._item, self._weight = term[order], item[order], weight[order]
         self._exhausted = int(item.max()) + 1
@@ -30,7 +37,7 @@ class BlockMaxIndex:
         self._postings = np.append(firsts, len(term))
         self._block = self._item[firsts] // block_items
         self._block_max = np.maximum.reduceat(self._weight, firsts)
-        self._term_blocks = offsets_of(np.bincount(term[firsts]))
+        self._term_blocks = offsets_of(np.bincount(term[firsts], minlength=n_terms))
         self._skip_keys = self._key(owners(np.diff(self._postings)), self._item)
 
     def search(

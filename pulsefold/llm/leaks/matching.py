@@ -3,6 +3,7 @@
 import itertools
 import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,6 +31,10 @@ class Criteria:
     text would. The overlap of its question, and of its answer, is the share of their words that
     lie in a run of `run_words` which the passage has too. Both must reach `min_overlap`; or one of
     them, if it has `telling_words`, must reach `telling_overlap`. A missing part overlaps fully.
+
+    An item of up to `exact_words` must be there word for word. One of up to `chance_words` occurs
+    in any prose, and so must be the whole text. Items of up to `min_reach` words are sought in
+    passages three times that long, and longer ones in passages that double with their length.
     """
 
     min_score: float = 0.45
@@ -37,10 +42,15 @@ class Criteria:
     min_overlap: float = 0.6
     telling_words: int = 13
     telling_overlap: float = 0.9
-    min_item_words: int = 4
-    passage_step: int = 128
+    exact_words: int = 3
+    chance_words: int = 2
+    min_reach: int = 64
     block_items: int = 4
 
+    def reach(self, item_words: int) -> int:
+        """Return by how many words the passages overlap in which an item is sought."""
+        return self.min_reach << ((item_words - 1) // self.min_reach).bit_length()
+
 
 class Leak(NamedTuple):
     """An item found in a text, with the number of the passage's first word."""
@@ -52,6 +62,14 @@ class Leak(NamedTuple):
     passage_start: int
 
 
+class _SizeClass(NamedTuple):
+    """The `index` of the consecutive items, from the `first` on, that have the same `reach`."""
+
+    reach: int
+    first: int
+    index: BlockMaxIndex
+
+
 def words(text: str) -> list[str]:
     """Return the runs of letters and digits, without regard to case or compatibility forms."""
     return _WORD.findall(_folded(text))
@@ -62,12 +80,11 @@ def _folded(text: str) -> str:
 
 
 class ItemMatcher:
-    """Test items, from a table of `item_id`, `question` and `answer` words, and `postings`."""
+    """Test items, from a table of `item_id`, `question`, `answer`, `length` and `postings`."""
 
-    def __init__(self, items: pa.Table, longest_item: int, criteria: Criteria):
+    def __init__(self, items: pa.Table, criteria: Criteria):
         self._criteria = criteria
-        self._step = max(criteria.passage_step, longest_item)
-        self._passage_words = self._step + longest_item
+        items = items.sort_by("length")
         self._ids = items["item_id"].to_pylist()
         postings = items["postings"].combine_chunks()
         spellings, weights = postings.flatten().flatten()
@@ -76,12 +93,15 @@ class ItemMatcher:
         self._terms["\n"] = _BREAK
         parts = items["question"], items["answer"]
         self._parts = [self._as_terms(part, terms.dictionary) for part in parts]
-        self._index = BlockMaxIndex(
-            terms.indices.to_numpy(),
-            pc.list_parent_indices(postings).to_numpy(),
-            weights.to_numpy(),
-            criteria.block_items,
-        )
+
+        term, item = terms.indices.to_numpy(), pc.list_parent_indices(postings).to_numpy()
+        reaches = np.array([criteria.reach(length) for length in items["length"].to_pylist()])
+        self._classes = []
+        for first in run_starts(reaches).tolist():
+            own = reaches[item] == reaches[first]
+            entries = term[own], item[own] - first, weights.to_numpy()[own]
+            index = BlockMaxIndex(*entries, criteria.block_items, len(terms.dictionary))
+            self._classes.append(_SizeClass(int(reaches[first]), first, index))
 
     @staticmethod
     def _as_terms(column: pa.ChunkedArray, spellings: pa.Array) -> pa.ListArray:
@@ -91,22 +111,30 @@ class ItemMatcher:
     def leaks(self, texts: pa.Array) -> list[list[Leak]]:
         """Return for each text the items that it leaks, each with its best passage."""
         terms, lengths = self._read(texts)
-        # Passages overlap by the longest item, so every item lies whole in one of them.
-        counts = -(-np.maximum(lengths - self._passage_words, 0) // self._step) + 1
-        text, first_word = owners(counts), ranges(0, counts) * self._step
+        found = [{} for _ in range(len(texts))]
+        for items in self._classes:
+            for text, item, leak in self._search(items, terms, lengths):
+                best = found[text].get(item, leak)
+                found[text][item] = max(best, leak, key=lambda one: sum(one[2:4]))
+        return [list(leaks.values()) for leaks in found]
+
+    def _search(
+        self, items: _SizeClass, terms: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[int, int, Leak]]:
+        # Passages overlap by the reach, so every item of the class lies whole in one of them.
+        step, passage_words = 2 * items.reach, 3 * items.reach
+        counts = -(-np.maximum(lengths - passage_words, 0) // step) + 1
+        text, first_word = owners(counts), ranges(0, counts) * step
         starts = offsets_of(lengths)[text] + first_word
-        sizes = np.minimum(lengths[text] - first_word, self._passage_words)
+        sizes = np.minimum(lengths[text] - first_word, passage_words)
 
-        found = [{} for _ in range(len(texts))]
-        for portion in portions(sizes, _WORDS_AT_ONCE):
-            for number, item, score in self._retrieve(terms, starts[portion], sizes[portion]):
-                at = portion.start + number
+        for some in portions(sizes, _WORDS_AT_ONCE):
+            for query, place, score in self._retrieve(items, terms, starts[some], sizes[some]):
+                at, item = some.start + query, items.first + place
                 passage = terms[starts[at] : starts[at] + sizes[at]].tolist()
                 if overlaps := self._verify(item, passage):
-                    leak = Leak(self._ids[item], min(score, 1.0), *overlaps, int(first_word[at]))
-                    best = found[text[at]].get(item, leak)
-                    found[text[at]][item] = max(best, leak, key=lambda one: sum(one[2:4]))
-        return [list(leaks.values()) for leaks in found]
+                    evidence = min(score, 1.0), *overlaps, int(first_word[at])
+                    yield text[at], item, Leak(self._ids[item], *evidence)
 
     def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the words of all texts as term numbers, and how many words each text has."""
@@ -118,16 +146,23 @@ class ItemMatcher:
         lengths = np.bincount(tokens.text, counts, len(texts)).astype(np.int64)
         return terms[ranges(firsts[tokens.index], counts)], lengths
 
-    def _retrieve(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+    def _retrieve(
+        self, items: _SizeClass, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
         used = terms[ranges(starts, sizes)]
         pairs = np.sort((owners(sizes) << 32 | used).compress(used != _UNKNOWN))
         pairs = pairs[run_starts(pairs)]
-        return self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._criteria.min_score)
+        return items.index.search(pairs >> 32, pairs & 0xFFFFFFFF, self._criteria.min_score)
 
     def _verify(self, item: int, passage: list[int]) -> list[float] | None:
         """Return the overlaps of an item's question and answer, if they amount to a leak."""
         criteria = self._criteria
         parts = [part[item].values.to_numpy().tolist() for part in self._parts]
+        whole = parts[0] + parts[1]
+        if len(whole) <= criteria.chance_words:
+            return [1.0, 1.0] if whole == passage else None
+        if len(whole) <= criteria.exact_words:
+            return [1.0, 1.0] if _overlap(whole, passage, len(whole)) else None
         overlaps = [_overlap(part, passage, criteria.run_words) for part in parts]
         telling = any(
             len(part) >= criteria.telling_words and overlap >= criteria.telling_overlap

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +74,50 @@ def test_the_score_is_the_share_of_the_item_s_own_bm25_score(spark):
     assert (leak["question_overlap"], leak["answer_overlap"]) == (pytest.approx(4 / 6), 1)
 
 
+def test_an_item_s_length_decides_how_it_alone_is_sought(spark):
+    item, long = prose(1, 12, "de").split(), prose(2, 3000, "es")
+    scattered = f" {prose(3, 600)} ".join(" ".join(item[at : at + 3]) for at in range(0, 12, 3))
+    made = [scattered, f"{prose(4, 9000)} {long}", "so 17*23? 391, yes no", "17 23 or 391"]
+    items = [(1, " ".join(item), None), (2, long, None), (3, "17*23", "391"), (4, "yes", "no")]
+    found = find_leaks(texts(spark, enumerate(made)), frame(spark, ITEMS, items))
+    assert rows(found, "doc_id", "leaks.item_id") == [(0, []), (1, [2]), (2, [3]), (3, [])]
+
+
+def test_the_query_equals_scoring_and_verifying_every_passage_and_item(spark, small_data_dir):
+    benchmark = split_items(spark.read.parquet(f"{small_data_dir}/benchmark.parquet"))
+    items = {n: (words(question), words(answer)) for n, question, answer in rows(benchmark)}
+    uses = {n: Counter(question + answer) for n, (question, answer) in items.items()}
+    holders = Counter(term for own in uses.values() for term in own)
+    mean_length = sum(own.total() for own in uses.values()) / len(uses)
+
+    def weight(own: Counter, term: str) -> float:
+        rarity = math.log(1 + (len(uses) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * own[term] / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
+
+    def overlap(part: list[str], passage: list[str]) -> float:
+        size, spelled = min(3, len(part)), f" {' '.join(passage)} "
+        runs = [range(at, at + size) for at in range(len(part) - size + 1)]
+        shared = [run for run in runs if f" {' '.join(part[at] for at in run)} " in spelled]
+        return len(set().union(*shared)) / len(part) if part else 1
+
+    def leaks(n: int, passage: list[str], terms: set[str]) -> bool:
+        earned = sum(own for term, own in weights[n].items() if term in terms)
+        if earned < 0.45 * sum(weights[n].values()):
+            return False
+        shares = [(len(part), overlap(part, passage)) for part in items[n]]
+        is_telling = any(size >= 13 and share >= 0.9 for size, share in shares)
+        return is_telling or all(share >= 0.6 for _, share in shares)
+
+    weights, expected = {n: {t: weight(own, t) for t in own} for n, own in uses.items()}, []
+    for doc_id, text in stored(small_data_dir, "documents", "doc_id", "text"):
+        spoken = words(text)
+        passages = [spoken[at : at + 192] for at in range(0, max(len(spoken) - 64, 1), 128)]
+        asked = [(passage, set(passage)) for passage in passages]
+        expected.append((doc_id, [n for n in items if any(leaks(n, *one) for one in asked)]))
+    found = rows(queries.benchmark_leaks(spark, small_data_dir), "doc_id", "leaks.item_id")
+    assert found == expected and any(leaked for _, leaked in found)
+
+
 def test_odd_rows(spark):
     made_items = [(1, "a b c", "d"), (1, "A b c", "d"), (None, None, "水是什么"), (2, None, None)]
     items = with_clashing_columns(frame(spark, ITEMS, [*made_items, (3, "yes", "no")]))
@@ -84,7 +131,7 @@ def test_odd_rows(spark):
         (2, []),
         (3, [1]),
         (3, [1]),
-        (4, []),
+        (4, [3]),
     ]
     assert rows(find_leaks(documents, items.limit(0)), "leaks") == [([],)] * 6
     assert rows(find_leaks(documents.limit(0), items)) == []
