@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.llm.columns import valid_text
-from pulsefold.llm.pages.layout import Layout
+from pulsefold.llm.pages.layout import Layout, MainText
 from pulsefold.operators.tuning import spread
 from pulsefold.workspace import materialize, materialize_steps
 
@@ -26,13 +26,14 @@ _MAX_BROADCAST_HASHES = 2_000_000
 class Recurrence:
     """On how many of a host's pages a subtree must be to be template. Copies count as one page.
 
-    It takes `min_pages`, and also a share of all: `around` for a subtree outside the article, and
-    `within` for one inside, where authors repeat themselves too. A host therefore has at most
-    1 / `around` times as many template subtrees as its average page has subtrees.
+    Outside the article it takes `min_pages`, and the share `around` of all. Inside, where authors
+    repeat themselves too, it takes `min_pages_within` and the share `within`. A host therefore has
+    at most 1 / `around` times as many template subtrees as its average page has subtrees.
     """
 
     min_pages: int = 3
     around: float = 0.01
+    min_pages_within: int = 10
     within: float = 0.8
 
 
@@ -56,7 +57,8 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         totals = counts.where(is_total).select("host", F.col("pages").alias("all_pages"))
         share = F.col("pages") / F.col("all_pages")
         recurring = counts.where(~is_total).join(totals, "host").where(share >= recurrence.around)
-        ubiquitous = F.when(share >= recurrence.within, F.col("subtree"))
+        is_many = F.col("pages") >= recurrence.min_pages_within
+        ubiquitous = F.when(is_many & (share >= recurrence.within), F.col("subtree"))
         return recurring.groupBy("host").agg(
             F.collect_list("subtree").alias("recurring"),
             F.collect_list(ubiquitous).alias("ubiquitous"),
@@ -69,21 +71,24 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Replace the `html` of each row by its main `text`, given the `site_templates`.
 
     Blocks are joined by line breaks, with character references decoded and white space collapsed.
-    Other columns pass through, but one named `text` is replaced. Null or empty HTML gives an empty
-    text. A page whose `url` is null or names no host is judged by its own markup alone.
+    `n_template_blocks` counts those that went as template. Other columns pass through, but any
+    with these two names are replaced. Null or empty HTML gives an empty text. A page whose `url`
+    is null or names no host is judged by its own markup alone.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<text: string, n_template_blocks: bigint>")
     def main_text(sources: pa.Array, recurring: pa.Array, ubiquitous: pa.Array) -> pa.Array:
         rows = zip(sources, _as_sets(recurring), _as_sets(ubiquitous))
         texts = (Layout(source.as_py()).main_text(*template) for source, *template in rows)
-        return pa.array(texts, pa.string())
+        return pa.array(texts, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))
 
     hashes = templates.agg(F.sum(F.size("recurring") + F.length("host"))).first()[0] or 0
     lookup = templates.hint("broadcast" if hashes <= _MAX_BROADCAST_HASHES else "merge")
-    rows = spread(pages.drop("text")).select(F.struct("*").alias("row"), _host().alias("host"))
-    text = main_text(valid_text("row.html"), "recurring", "ubiquitous")
-    return rows.join(lookup, "host", "left").select("row.*", text.alias("text")).drop("html")
+    others = spread(pages.drop(*MainText._fields))
+    rows = others.select(F.struct("*").alias("row"), _host().alias("host"))
+    main = main_text(valid_text("row.html"), "recurring", "ubiquitous")
+    extracted = rows.join(lookup, "host", "left").withColumn("main", main)
+    return extracted.select("row.*", "main.*").drop("html")
 
 
 def _host() -> Column:

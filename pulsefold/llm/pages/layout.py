@@ -7,6 +7,7 @@ on a host with a page or two. So the page's own tags, roles and class names are
 import itertools
 import re
 from collections.abc import Container, Iterable
+from typing import NamedTuple
 
 import xxhash
 
@@ -15,20 +16,43 @@ from pulsefold.llm.pages.markup import Subtree, attributes_of, parse
 # Tags, and words in roles, classes and ids, that mark something other than the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply search share sharing side sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup related search share sharing side sidebar social subscribe toolbar "
+    "topbar widget".split()
 )
+
+# The words for what differs on every page, and so escapes the counts.
+_UNCOUNTABLE_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts comment comments disqus promo replies reply "
+    "sponsor sponsored".split()
+)
+
+# Words that only say where or what shape something is, and those that begin the name of a trait.
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container global inner left links list "
+    "page panel posts primary right secondary section site slot top wrap wrapper".split()
+)
+_TRAIT_WORDS = frozenset("category has is no tag with without".split())
+
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MAIN = "<main>"
 
+# Articles of one kind repeat these, as recipes do `Method` and `Salt`.
+_OUTLINE_TAGS = _HEADINGS | frozenset("caption dd dt li td th thead tr".split())
+
 # A word of `site-menu2` or `siteMenu`, but not the letters amid the digits of a generated name.
 _WORD = re.compile("(?:[A-Z][a-z]++|(?<![A-Za-z0-9])(?:[a-z]++|[A-Z]++))(?![0-9]++[A-Za-z])")
 
 
+class MainText(NamedTuple):
+    """A page's article, and how many of its blocks went as the host's template."""
+
+    text: str
+    n_template_blocks: int
+
+
 class Layout:
     """A page and its `core`, the range of blocks that holds the article.
 
@@ -57,7 +81,7 @@ class Layout:
         prose = (self._page.texts[block] for block in self.core if not self._furniture[block])
         return xxhash.xxh3_64_intdigest("\n".join(prose).encode()) >> 1
 
-    def main_text(self, recurring: Container[int], ubiquitous: Container[int]) -> str:
+    def main_text(self, recurring: Container[int], ubiquitous: Container[int]) -> MainText:
         """Delete the template and the furniture, and return the article among what is left."""
         template = self._template(recurring, ubiquitous)
         left = [
@@ -65,15 +89,17 @@ class Layout:
             for text, is_template, is_furniture in zip(self._page.texts, template, self._furniture)
         ]
         wanted = self._covered(self._articles) if self._articles else self._likely_article(left)
-        return "\n".join(filter(None, itertools.compress(left, wanted)))
+        return MainText("\n".join(filter(None, itertools.compress(left, wanted))), sum(template))
 
     def _template(self, recurring: Container[int], ubiquitous: Container[int]) -> list[bool]:
         """Mark the blocks of `recurring` subtrees around the core, and `ubiquitous` ones in it."""
-        marked = self._covered(
-            tree
-            for tree in self._page.subtrees
-            if tree.digest in (ubiquitous if _overlap(tree.blocks, self.core) else recurring)
-        )
+
+        def is_template(tree: Subtree) -> bool:
+            if _overlap(tree.blocks, self.core):
+                return tree.digest in ubiquitous and tree.tag not in _OUTLINE_TAGS
+            return tree.digest in recurring
+
+        marked = self._covered(filter(is_template, self._page.subtrees))
         # Where the title and most of the article recur, the host has many versions of that article.
         titles = [marked[n] for n in self.core if self._titles[n + 1] > self._titles[n]]
         surplus = sum(len(self._page.texts[n]) * (1 if marked[n] else -1) for n in self.core)
@@ -111,18 +137,22 @@ class Layout:
             for tree, labels in labelled
             if _MAIN in labels or (tree.tag == "article" and _total(self._titles, tree))
         }
-        in_declared = self._covered(declared)
+        posts = {tree for tree, labels in labelled if tree.tag == "article" or "post" in labels}
+        in_article = self._covered(declared | posts)
+        headings = _running_total(self._covered(t for t, _ in labelled if t.tag in _HEADINGS))
         last_declared = -1
         for tree, labels in labelled:
-            signs = labels & _FURNITURE_WORDS | {tree.tag} & _FURNITURE_TAGS
+            signs = labels - _CONTENT_WORDS | {tree.tag} & _FURNITURE_TAGS
             if tree in declared:
                 last_declared = tree.blocks.start
             elif signs and tree.tag != "body":
-                has_title = _total(self._titles, tree)
-                of_article = in_declared[tree.blocks.start] or labels & _CONTENT_WORDS - {"main"}
-                is_heading = has_title and signs == {"header"} and of_article
-                could_wrap = has_title or (tree.tag == "article" and "comment" not in signs)
-                has_most = could_wrap and 2 * _total(self._sizes, tree) > self._sizes[-1]
+                has_heading = _total(headings, tree)
+                of_article = in_article[tree.blocks.start] or labels & _CONTENT_WORDS - {"main"}
+                is_heading = has_heading and signs == {"header"} and of_article
+                share = _total(self._sizes, tree) / self._sizes[-1]
+                could_wrap = _total(self._titles, tree) or not signs & _UNCOUNTABLE_WORDS
+                is_headed = has_heading or tree.tag == "article"
+                has_most = could_wrap and share > (0.5 if is_headed else 0.9)
                 if not (is_heading or has_most or last_declared >= tree.blocks.start):
                     yield tree
 
@@ -151,17 +181,30 @@ class Layout:
 
 
 def _labels(tree: Subtree) -> set[str]:
-    """Return the words in an element's role, class and id, and `_MAIN` for the main landmark."""
+    """Return what an element's role, classes and id say it is; `_MAIN` for the main landmark."""
     labels = {_MAIN} if tree.tag == "main" else set()
     if tree.attributes:
         attributes = attributes_of(tree.attributes)
-        names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
-        labels.update(word.lower() for word in _WORD.findall(names))
+        for name in f"{attributes.get('role', '')} {attributes.get('class', '')}".split():
+            labels |= _meaning(name, _UNCOUNTABLE_WORDS | _CONTENT_WORDS)
+        # The id of a heading or a section is mostly an anchor, made from the heading's words.
+        if tree.tag not in _HEADINGS:
+            by_id = _meaning(attributes.get("id", ""), _CONTENT_WORDS)
+            labels |= by_id - _FURNITURE_WORDS if tree.tag == "section" else by_id
         if attributes.get("role") == "main":
             labels.add(_MAIN)
     return labels
 
 
+def _meaning(name: str, telling: frozenset[str]) -> set[str]:
+    """Return the known words of a name. If it has others too, only the `telling` ones count."""
+    words = {word.lower() for word in _WORD.findall(name)} - _NEUTRAL_WORDS
+    if words & _TRAIT_WORDS:
+        return set()
+    unknown = words - _FURNITURE_WORDS - _UNCOUNTABLE_WORDS - _CONTENT_WORDS
+    return words & telling if unknown else words
+
+
 def _same_kind(one: Subtree, other: Subtree) -> bool:
     """Tell whether two subtrees are marked up as parts of one thing. Bare `div`s are not."""
     alike = (one.tag, one.attributes) == (other.tag, other.attributes)

@@ -1,5 +1,7 @@
 import html
 import re
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,7 @@ SCHEMA = "page_id long, url string, html string"
 
 
 def alone(source: str) -> str:
-    return Layout(source).main_text((), ())
+    return Layout(source).main_text((), ()).text
 
 
 @pytest.mark.parametrize(
@@ -40,6 +42,12 @@ def alone(source: str) -> str:
         ("<div class=site-header><h1>a</h1></div><div class=post-header><h1>b</h1></div>c", "b\nc"),
         ("<article class=tag-social>the post</article><article class=comment>b", "the post"),
         ("<div class='x9ad reader loaded'>a</div>", "a"),
+        ("<article><h1>a</h1><div id=side-effects>b</div><p class=related-work>c", "a\nb\nc"),
+        ("<article><h1>a</h1><h2 id=binary-search>b</h2><section id=search>c", "a\nb\nc"),
+        ("<div class='post has-sidebar'><h2>a</h2><p>b</p></div><div class=sidebar>c", "a\nb"),
+        ("<header><h2>a</h2></header><article><header><h2>b</h2></header>c</article>", "b\nc"),
+        ("<nav>a</nav><div class=widget><h2>b</h2><p>most prose</div>", "b\nmost prose"),
+        ("<p>a</p><div class=user-comments><h3>b</h3>more than the article says</div>", "a"),
     ],
 )
 def test_a_page_on_its_own(source, text):
@@ -107,4 +115,37 @@ def test_the_pages_give_exactly_their_articles(spark, data_dir):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", source)[1])
         text = "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
         expected.append((page_id, url, text, len(text)))
-    assert rows(queries.page_texts(spark, data_dir)) == expected
+    assert rows(queries.page_texts(spark, data_dir).drop("n_template_blocks")) == expected
+
+
+@pytest.mark.parametrize("count", [3, 40])
+def test_recipes_keep_what_they_have_in_common(spark, count):
+    def blocks(n: int) -> list[str]:
+        return [f"Dish {n}", "Ingredients", "Salt", f"Herb {n}", "Method", prose(n, 30)]
+
+    layout = "<article><h1>{}</h1><h2>{}</h2><ul><li>{}<li>{}</ul><h2>{}</h2><p>{}</p></article>"
+    made = [(n, "https://food.example/", layout.format(*blocks(n))) for n in range(count)]
+    assert extracted(frame(spark, SCHEMA, made)) == [(n, "\n".join(blocks(n))) for n, *_ in made]
+
+
+def test_the_templates_equal_a_plain_count_and_clean_pages_without_telling_tags(spark, data_root):
+    def bare(source: str) -> str:
+        divs = re.sub(r"<(/?)(?:nav|article|footer|h1|div)\b[^>]*>", r"<\1div>", source)
+        return re.sub(r"</?a\b[^>]*>", "", divs)
+
+    given = stored(str(data_root / "sf0.1"), "pages", "page_id", "url", "html")
+    articles, expected = defaultdict(lambda: defaultdict(list)), {}
+    for _, url, source in given:
+        layout = Layout(bare(source))
+        articles[urlsplit(url).netloc.lower()][layout.core_digest()].append(layout.digests())
+    for host, versions in articles.items():
+        counts = Counter(digest for copies in versions.values() for digest in min(copies))
+        if recurring := sorted(d for d, n in counts.items() if n >= max(3, len(versions) / 100)):
+            expected[host] = recurring
+
+    table = frame(spark, SCHEMA, [(n, url, bare(source)) for n, url, source in given])
+    templates, right = site_templates(table), {(n, alone(source)) for n, _, source in given}
+    assert {host: sorted(own) for host, own in rows(templates, "host", "recurring")} == expected
+    counted, uncounted = (extract_main_text(table, t) for t in (templates, templates.limit(0)))
+    assert right & set(rows(counted.where("n_template_blocks > 0"), "page_id", "text"))
+    assert not right & set(rows(uncounted, "page_id", "text"))
