@@ -3,12 +3,10 @@
 A span is a struct with a `start`, counted from zero, and an exclusive `end`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsefold.functions.columns import ColumnLike
+from pulsefold.functions.columns import ColumnLike, let
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
@@ -41,11 +39,6 @@ def document_key() -> list[Column]:
     ]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Spark would repeat it at each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def span(start: Column, end: Column) -> Column:
     """Build a span."""
     return F.struct(start.alias("start"), end.alias("end"))

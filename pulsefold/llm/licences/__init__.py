@@ -12,7 +12,8 @@ All of it is Spark SQL. The texts are not shuffled, only the bigrams that they s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.llm.columns import DOCUMENT_KEY, document_key, let, or_empty
+from pulsefold.functions.columns import let
+from pulsefold.llm.columns import DOCUMENT_KEY, document_key, or_empty
 from pulsefold.operators.tuning import broadcast_if_few, computed_once, spread
 from pulsefold.workspace import materialize
 
@@ -20,30 +21,41 @@ _MATCHES = "array<struct<licence: string, dice: double>>"
 
 # What ends a paragraph, a line and a sentence.
 _BREAKS = (r"\n[ \t\r]*\n", r"\n", r"[.!?|]\s")
-_WORD = r"[\p{L}\p{N}]+"
+_WORD = r"[\p{L}\p{N}]+(?:\.(?<=[0-9]\.)[0-9]+)?"
 
-# A line that names a copyright holder differs in every copy of a licence.
-_HOLDER = r"(?m)copyright +(?:\(c\)|©|\d{4}).{0,100}?(?=all rights reserved|$)"
+# The copyright holder differs in every copy of a licence. The name ends with its line or sentence,
+# which an initial does not end, or where the wording of a licence begins.
+_WORDING = "all rights|distributed|licensed|permission|redistribution|released|spdx|this"
+_HOLDER = rf"(?m)copyright +(?:\(c\)|©|\d{{4}}).*?(?=$|[|;]|\.(?<! \p{{L}}\.)\s|\b(?:{_WORDING})\b)"
 
-# Spellings that do not tell licences apart.
+# Spellings that do not tell licences apart, and the same for versions such as `v2.0`.
 _SPELLINGS = {"licence": "license", "https:": "http:"}
+_VERSION_SPELLINGS = {r"v(?<!\wv)\.? ?(?=[0-9])": "version ", r"\.0(?<=[0-9]\.0)\b": ""}
 
-# A stretch goes on over so many foreign bigrams, such as those of a name. A short one is left to
-# the sentences, because it would shed the very words in which a notice differs from a template.
+# A tag may hold an expression of several identifiers, each of which is a passage too.
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_IDENTIFIER = r"([\w.-]+?)(?:-only|-or-later)?(?![\w.-])"
+
+# A stretch goes on over so many foreign bigrams, such as those of a name.
 _STRETCH_GAP = 6
-_MIN_STRETCH = 20
 
 # Bounds are compared with this much slack, so that rounding cannot prune a match.
 _SLACK = 1e-9
 
 
-def scan_licences(documents: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
+def scan_licences(
+    documents: DataFrame, templates: DataFrame, threshold: float = 0.8, min_stretch: int = 20
+) -> DataFrame:
     """Return `doc_id` and `licences` for each row, given `templates` of `licence` and `text`.
 
     Each passage of the `text` counts for the template with the highest Dice coefficient, if that
     reaches `threshold`. `licences` lists each such `licence` once with its best `dice`, highest
     first. Ties go to the first name. Case, punctuation and copyright holders are ignored.
 
+    Licences can differ by one word, so a template may have a `phrase`, such as its name and
+    version, all of whose bigrams a passage must have. Wording amid a sentence is a passage only if
+    it has `min_stretch` bigrams; a lower number also reports licences that are merely mentioned.
+
     A null text, or one of fewer than two words, has no licence. Such templates match nothing, nor
     do those without a name; repeated templates count once.
     """
@@ -54,7 +66,8 @@ def scan_licences(documents: DataFrame, templates: DataFrame, threshold: float =
     texts = documents.select("doc_id", "text")
     normalised = spread(texts).select(*document_key(), _normalise(F.col("text")).alias("text"))
     lookup = broadcast_if_few(index)
-    passages = _passages(normalised).unionByName(_stretches(normalised, lookup))
+    stretches = _stretches(normalised, lookup).where(F.col("size") >= min_stretch)
+    passages = _passages(normalised).unionByName(stretches)
     passages = passages.where(F.col("size").between(fewest, most))
 
     uses = passages.select(*DOCUMENT_KEY, "passage", "size", F.explode("bigrams").alias("bigram"))
@@ -63,7 +76,9 @@ def scan_licences(documents: DataFrame, templates: DataFrame, threshold: float =
     pairs = shared.groupBy(*DOCUMENT_KEY, "passage", "size", "template", "template_size", "licence")
     # A set, at most a template's, because a repeated row brings its bigrams again.
     overlap = F.size(F.collect_set("bigram"))
-    scored = pairs.agg((2 * overlap / (F.col("size") + F.col("template_size"))).alias("dice"))
+    of_phrase = F.size(F.collect_set(F.when(F.col("in_phrase"), F.col("bigram"))))
+    dice = 2 * overlap / (F.col("size") + F.col("template_size"))
+    scored = pairs.agg(F.when(of_phrase == F.max("phrase_size"), dice).alias("dice"))
 
     rows = texts.select("doc_id", *document_key())
     found = _best_licences(scored.where(F.col("dice") >= threshold))
@@ -75,6 +90,8 @@ def _normalise(text: Column) -> Column:
     text = F.lower(or_empty(text))
     for variant, usual in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
+    for variant, usual in _VERSION_SPELLINGS.items():
+        text = F.regexp_replace(text, variant, usual)
     return F.regexp_replace(text, _HOLDER, "")
 
 
@@ -96,21 +113,30 @@ def _bigrams_in_order(text: Column) -> Column:
 def _template_bigrams(templates: DataFrame, threshold: float) -> DataFrame:
     """Return each template's bigrams, with the `fewest` and `most` that a match of it can have."""
     named = templates.where(F.col("licence").isNotNull())
-    sets = named.select("licence", _bigrams(_normalise(F.col("text"))).alias("bigrams")).distinct()
+    phrase = F.col("phrase") if "phrase" in templates.columns else F.lit("")
+    bigrams, required = (_bigrams(_normalise(text)) for text in (F.col("text"), phrase))
+    sets = named.select("licence", bigrams, F.array_intersect(required, bigrams)).distinct()
+    sets = sets.toDF("licence", "bigrams", "phrase")
     size, ratio = F.size("bigrams"), threshold / (2 - threshold)
-    return sets.select(
+    uses = sets.select(
         "licence",
-        F.xxhash64("licence", "bigrams").alias("template"),
+        "phrase",
+        F.xxhash64("licence", "bigrams", "phrase").alias("template"),
         size.alias("template_size"),
         F.ceil(size * ratio - _SLACK).alias("fewest"),
         F.floor(size / ratio + _SLACK).alias("most"),
+        F.size("phrase").alias("phrase_size"),
         F.explode("bigrams").alias("bigram"),
     )
+    return uses.withColumn("in_phrase", F.array_contains("phrase", F.col("bigram"))).drop("phrase")
 
 
 def _passages(texts: DataFrame) -> DataFrame:
     """Return the `bigrams` of each text, and of its distinct paragraphs, lines and sentences."""
-    parts = F.concat(F.array("text"), *[F.split("text", pattern) for pattern in _BREAKS])
+    expressions = F.array_join(F.regexp_extract_all("text", F.lit(f"{_SPDX_TAG}(.*)"), 1), " ")
+    identifiers = F.regexp_extract_all(expressions, F.lit(_SPDX_IDENTIFIER), 1)
+    tags = F.transform(identifiers, lambda identifier: F.concat(F.lit(_SPDX_TAG), identifier))
+    parts = F.concat(F.array("text"), *[F.split("text", pattern) for pattern in _BREAKS], tags)
     numbered = texts.select(
         *DOCUMENT_KEY, F.posexplode(F.array_distinct(parts)).alias("passage", "words")
     )
@@ -131,10 +157,9 @@ def _stretches(texts: DataFrame, index: DataFrame) -> DataFrame:
     numbered = marked.withColumn("passage", -F.count_if("is_first").over(so_far))
     foreign = F.max("place") - F.min("place") + 1 - F.count("*")
     bigrams = F.collect_set("bigram")
-    runs = numbered.groupBy(*DOCUMENT_KEY, "passage").agg(
+    return numbered.groupBy(*DOCUMENT_KEY, "passage").agg(
         bigrams.alias("bigrams"), (F.size(bigrams) + foreign).alias("size")
     )
-    return runs.where(F.col("size") >= _MIN_STRETCH)
 
 
 def _best_licences(matches: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The built-in templates: one-line notices, standard headers, and short licences in full."""
+"""The built-in templates: one-line notices, titles, standard headers, and short licences."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +12,51 @@ _OPENINGS = (
     "This project is licensed under",
 )
 
-# How notices name each licence, by SPDX identifier.
+# The elements of the Creative Commons licences, and the sets of them that exist.
+_CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+_CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_TITLES = {
+    kind: f"Creative Commons {'-'.join(map(_CC_ELEMENTS.get, kind.split('-')))} 4.0"
+    for kind in _CC_KINDS
+}
+
+# The name, version and date of each GNU licence.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+}
+
+# How notices name each licence, by SPDX identifier. Here and below, brackets mark the phrase that
+# tells a licence from its relatives.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "Apache-2.0": ["the [Apache License, Version 2.0]", "the [Apache 2.0] License"],
+    "BSD-2-Clause": ["the [BSD 2-Clause] License"],
+    "BSD-3-Clause": ["the [BSD 3-Clause] License"],
+    "CC0-1.0": ["[CC0 1.0] Universal"],
+    "ISC": ["[the ISC] License"],
+    "MIT": ["[the MIT] License"],
+    "MPL-2.0": ["the [Mozilla Public License, version 2.0]"],
+    **{
+        f"CC-{kind}-4.0": [f"[CC {kind} 4.0]", f"a [{title}] International License"]
+        for kind, title in _CC_TITLES.items()
+    },
+    **{licence: [f"the [{name}, version {number}]"] for licence, (name, number, _) in _GNU.items()},
 }
 
 # The wording of licences and of their standard headers, as their stewards publish it.
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
+Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
@@ -71,13 +84,13 @@ THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
-_GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {} of the
-License, or (at your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details.
+_GNU_HEADER = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the
+[{name} as published by the Free Software Foundation, either version {number}] of the License, or
+(at your option) any later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for
+more details.
 """
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
@@ -105,7 +118,7 @@ OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
 CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 _MPL_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
@@ -113,13 +126,24 @@ TEMPLATES = (
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", _BSD.format("")),
     ("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
-    ("GPL-2.0", _GPL_HEADER.format(2)),
-    ("GPL-3.0", _GPL_HEADER.format(3)),
     ("ISC", _ISC),
     ("MIT", _MIT),
     ("MPL-2.0", _MPL_HEADER),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *(
+        (licence, _GNU_HEADER.format(work=work, name=name, number=number))
+        for licence, (name, number, _) in _GNU.items()
+        for work in ("program", "library")
+    ),
+    ("Apache-2.0", "[Apache License Version 2.0, January 2004] http://www.apache.org/licenses/"),
+    ("CC0-1.0", "[CC0 1.0 Universal]"),
+    ("MPL-2.0", "[Mozilla Public License Version 2.0]"),
+    *((licence, "[{} Version {}, {}]".format(*title)) for licence, title in _GNU.items()),
+    *(
+        (f"CC-{kind}-4.0", f"[{title}] International Public License")
+        for kind, title in _CC_TITLES.items()
+    ),
+    *((licence, f"SPDX-License-[Identifier: {licence}]") for licence in _NAMES),
     *(
         (licence, f"{opening} {name}.")
         for licence, names in _NAMES.items()
@@ -130,7 +154,8 @@ TEMPLATES = (
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Return the built-in templates as rows of `licence` and `text`."""
+    """Return the built-in templates as rows of `licence`, `text` and `phrase`."""
     licences, texts = (F.lit(list(column)) for column in zip(*TEMPLATES))
     rows = F.inline(F.arrays_zip(licences, texts)).alias("licence", "text")
-    return spark.range(1, numPartitions=1).select(rows)
+    phrase = F.regexp_extract("text", r"\[(.*)\]", 1)
+    return spark.range(1, numPartitions=1).select(rows).withColumn("phrase", phrase)

@@ -110,6 +110,39 @@ def test_a_licence_amid_other_text_is_found(spark):
     ]
 
 
+def test_every_template_gives_its_own_licence_and_no_relative(spark):
+    documents = texts(spark, enumerate(text for _, text in TEMPLATES))
+    found = scan_licences(documents, standard_templates(spark))
+    expected = [(n, [licence]) for n, (licence, _) in enumerate(TEMPLATES)]
+    assert rows(found, "doc_id", "licences.licence") == expected
+
+
+def test_versions_qualifiers_holders_and_expressions(spark):
+    commons = "This work is licensed under a Creative Commons {} International License."
+    expected = {
+        commons.format("Attribution-NoDerivatives 4.0"): ["CC-BY-ND-4.0"],
+        commons.format("Attribution-NonCommercial-NoDerivatives 4.0"): ["CC-BY-NC-ND-4.0"],
+        commons.format("Attribution-NoDerivs 4.0"): [],
+        commons.format("Attribution 3.0"): [],
+        "Licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 2.": [],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "Copyright 2020 Ada Vale. Released under the MIT License.": ["MIT"],
+        "Copyright (c) 2020 A. B. Vale, released under the MIT License": ["MIT"],
+        f"Copyright 2020 {'Ada Vale and ' * 50}others. Released under the ISC License.": ["ISC"],
+    }
+    found = scan_licences(texts(spark, enumerate(expected)), standard_templates(spark))
+    names = dict(rows(found, "doc_id", F.sort_array("licences.licence")))
+    assert dict(zip(expected, names.values())) == expected
+
+    inside = texts(spark, [(1, "The parser, released under the MIT License, is small and fast.")])
+    lowered = scan_licences(inside, standard_templates(spark), min_stretch=4)
+    assert rows(lowered, "licences.licence") == [(["MIT"],)]
+
+
 def test_odd_rows(spark):
     templates = [("b", "x y z"), ("a", "x y z"), ("a", "X, y z"), (None, "p q"), ("c", None)]
     table = with_clashing_columns(frame(spark, "licence string, text string", templates))
