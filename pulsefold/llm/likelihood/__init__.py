@@ -1,6 +1,6 @@
 """Score texts with a hidden Markov language model that is trained on the corpus itself.
 
-The corpus is read twice: to count its words, and to store each text as two-byte symbols. Every
+The corpus is read twice: to count its words, and to store each text as packed symbols. Every
 Baum-Welch pass then reads all training texts. A task sums its expected counts, Spark sums those of
 the tasks, and only the model, whose size is fixed by the settings, is collected and broadcast.
 
@@ -20,13 +20,7 @@ from pyspark.sql import functions as F
 from pulsefold.llm.batches import broadcast, flat_bytes, portions, ranges, text_portions
 from pulsefold.llm.columns import valid_text
 from pulsefold.llm.likelihood.hmm import HiddenMarkovModel, Lockstep
-from pulsefold.llm.likelihood.vocabulary import (
-    ENCODED,
-    MAX_WORD_SYMBOLS,
-    SYMBOL_TYPE,
-    Vocabulary,
-    count_words,
-)
+from pulsefold.llm.likelihood.vocabulary import ENCODED, Vocabulary, count_words, symbol_type
 from pulsefold.operators.tuning import spread
 from pulsefold.workspace import materialize, materialize_steps
 
@@ -37,22 +31,27 @@ _SYMBOLS_AT_ONCE = 1 << 19
 class Settings:
     """The size of the model and of its training.
 
-    Up to `word_symbols` frequent words get an emission probability of their own, and the counts of
-    up to `held_words` are broadcast. `smoothing` is added to every word's count. Each state also
-    emits a `backoff` share as the corpus does, so that no state rules a word out.
+    Up to `word_symbols` frequent words get an emission probability of their own in each state. Any
+    number is allowed, so every word can have one; the model, which each task holds, then takes
+    8 bytes per word and state. The emissions of the other words are tied by their endings.
+
+    The counts of up to `held_words`, of up to `held_bytes` in all, are broadcast, and only such
+    words have symbols. `smoothing` is added to every word's count. Each state also emits a
+    `backoff` share as the corpus does, so that no state rules a word out.
     """
 
     states: int = 8
     passes: int = 4
     word_symbols: int = 8192
     held_words: int = 1 << 18
+    held_bytes: int = 32 << 20
     smoothing: float = 0.1
     backoff: float = 0.01
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.word_symbols <= min(self.held_words, MAX_WORD_SYMBOLS):
-            raise ValueError(f"word_symbols may exceed neither held_words nor {MAX_WORD_SYMBOLS}")
+        if not 0 <= self.word_symbols <= self.held_words:
+            raise ValueError("word_symbols must lie between 0 and held_words")
 
 
 def score_documents(
@@ -72,9 +71,8 @@ def score_documents(
     texts = documents.select("doc_id", held_out.alias("held_out"), valid_text("text").alias("text"))
     training = texts.where(~F.col("held_out"))
     counted = materialize_steps(spark, lambda: count_words(spread(training)))
-    vocabulary = Vocabulary.of(
-        counted, training.count(), settings.word_symbols, settings.held_words, settings.smoothing
-    )
+    limits = settings.word_symbols, settings.held_words, settings.held_bytes
+    vocabulary = Vocabulary.of(counted, training.count(), *limits, settings.smoothing)
     encoded = materialize(_encode(spread(texts), vocabulary))
     model = train_model(encoded.where(~F.col("held_out")), vocabulary.masses, settings)
 
@@ -111,7 +109,7 @@ def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarr
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for _, together in _by_length(batch["symbols"]):
+            for _, together in _by_length(batch["symbols"], shared.value):
                 total += shared.value.expected_counts(together)
         used = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch([used, *total[used].T], ["parameter", *names])
@@ -131,17 +129,18 @@ def _log_likelihood(spark: SparkSession, model: HiddenMarkovModel, symbols: Colu
     @F.arrow_udf("double")
     def forward(packed: pa.Array) -> pa.Array:
         scores = np.empty(len(packed))
-        for rows, together in _by_length(packed):
+        for rows, together in _by_length(packed, shared.value):
             scores[rows] = shared.value.log10_likelihoods(together)
         return pa.array(scores)
 
     return forward(symbols)
 
 
-def _by_length(packed: pa.Array) -> Iterator[tuple[np.ndarray, Lockstep]]:
+def _by_length(packed: pa.Array, model: HiddenMarkovModel) -> Iterator[tuple[np.ndarray, Lockstep]]:
     """Group sequences of like length, so that few steps are taken for only a few of them."""
     data, offsets = flat_bytes(packed)
-    symbols, offsets = data.view(SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize
+    kind = symbol_type(len(model.emission))
+    symbols, offsets = data.view(kind), offsets // kind.itemsize
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
     for portion in portions(lengths[order], _SYMBOLS_AT_ONCE):

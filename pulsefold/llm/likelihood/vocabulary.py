@@ -20,13 +20,15 @@ ENCODED = (
     "symbols binary, n_tokens bigint, n_known bigint, log_counts double, log_masses double, "
     "rare_words array<string>"
 )
-SYMBOL_TYPE = np.dtype("<u2")
 
 _ENDINGS = 2039
 _END = _ENDINGS
-_LONGEST_HELD_WORD = 64
 _BANDS_PER_DOUBLING = 16
-MAX_WORD_SYMBOLS = np.iinfo(SYMBOL_TYPE).max - _END
+
+
+def symbol_type(symbols: int) -> np.dtype:
+    """Return the type in which texts over so many symbols are packed."""
+    return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -51,19 +53,22 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (before * 256 + data[last]) % _ENDINGS
 
 
-def _most_frequent(counted: DataFrame, held: int, leading: int) -> tuple[pa.Table, int]:
+def _most_frequent(
+    counted: DataFrame, held: int, held_bytes: int, leading: int
+) -> tuple[pa.Table, int]:
     """Return up to `held` words, most frequent first, and how many make up the `leading` ones.
 
     Both cuts fall between narrow bands of counts, of which there are at most a thousand. A sort
     with a limit would instead send that many words from every partition to a single task.
     """
-    short = counted.where(F.octet_length("word") <= _LONGEST_HELD_WORD)
     band = F.floor(F.log2("n") * _BANDS_PER_DOUBLING)
-    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
-    above = offsets_of([size for _, size in bands])
-    held_bands, leading_bands = np.searchsorted(above, [held, leading], "right") - 1
+    sizes = counted.groupBy(band).agg(F.count("*"), F.sum(F.octet_length("word")))
+    bands = sorted(sizes.collect(), reverse=True)
+    above, bytes_above = (offsets_of([row[column] for row in bands]) for column in (1, 2))
+    fitting = bytes_above.searchsorted(held_bytes, "right")
+    held_bands, leading_bands = above.searchsorted([held, leading], "right").clip(max=fitting) - 1
     first_left_out = bands[held_bands][0] if held_bands < len(bands) else -1
-    words = short.where(band > first_left_out).toArrow()
+    words = counted.where(band > first_left_out).toArrow()
     return words.sort_by([("n", "descending"), ("word", "ascending")]), int(above[leading_bands])
 
 
@@ -84,10 +89,16 @@ class Vocabulary:
 
     @classmethod
     def of(
-        cls, counted: DataFrame, texts: int, word_symbols: int, held_words: int, smoothing: float
+        cls,
+        counted: DataFrame,
+        texts: int,
+        word_symbols: int,
+        held_words: int,
+        held_bytes: int,
+        smoothing: float,
     ) -> "Vocabulary":
         """Summarise the stored result of `count_words` over so many `texts`."""
-        held, word_symbols = _most_frequent(counted, held_words, word_symbols)
+        held, word_symbols = _most_frequent(counted, held_words, held_bytes, word_symbols)
         counts = held["n"].to_numpy()
         totals = counted.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow()
         endings, uses, kinds = (column.to_numpy() for column in totals.columns)
@@ -111,7 +122,7 @@ class Vocabulary:
 
         lengths = np.bincount(text, minlength=len(texts)) + 1
         offsets = offsets_of(lengths)
-        symbols = np.full(offsets[-1], _END, SYMBOL_TYPE)
+        symbols = np.full(offsets[-1], _END, symbol_type(len(self.masses)))
         symbols[np.arange(len(index)) + text] = word_symbols[index]
         rare = np.flatnonzero(~is_held[index])
         n_rare = np.bincount(text[rare], minlength=len(texts))

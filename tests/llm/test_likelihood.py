@@ -2,12 +2,13 @@ import itertools
 import math
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsefold.llm import queries
+from pulsefold.llm import likelihood, queries
 from pulsefold.llm.likelihood import Settings, hmm, score_documents, train_model
 from pulsefold.llm.likelihood.hmm import HiddenMarkovModel, Lockstep
 from tests.builders import frame, ordered, rows
@@ -102,6 +103,38 @@ def test_odd_rows_score_alike_however_few_words_are_broadcast(spark):
     assert [row[6] for row in few] == pytest.approx([row[6] for row in all_of_them])
 
 
+@pytest.mark.parametrize("word_symbols", [50, 10**6], ids=["tied endings", "every word"])
+def test_the_score_equals_a_plain_forward_pass_over_each_text(spark, word_symbols):
+    made = [(n, prose(n, 40)) for n in range(1, 30)] + [(30, prose(30, 9000)), (31, "x" * 99)]
+    made += [(32, " ".join(f"w{n}" for n in range(66_000))), (33, None)]
+    settings = Settings(3, 1, word_symbols, word_symbols)
+    with (
+        mock.patch.object(likelihood, "_encode", wraps=likelihood._encode) as encoding,
+        mock.patch.object(likelihood, "_log_likelihood", wraps=likelihood._log_likelihood) as use,
+    ):
+        scored = score_documents(texts(spark, made), F.col("doc_id") % 3 == 0, settings)
+    vocabulary, trained = encoding.call_args.args[1], use.call_args.args[1]
+    counts = Counter(word for n, text in made if n % 3 for word in text.split())
+    end = 2039
+    own = dict(zip(vocabulary.words.to_pylist(), range(end + 1, len(trained.emission))))
+    assert (own.keys() == counts.keys()) == (word_symbols > len(counts))
+
+    def emission(word: str) -> np.ndarray:
+        symbol = own.get(word, int.from_bytes((word * 2).encode()[-2:]) % end)
+        return trained.emission[symbol] * (counts[word] + 0.1) / vocabulary.masses[symbol]
+
+    def forward(text: str) -> float:
+        expected, total = trained.start, 0.0
+        for emitted in [*map(emission, text.split()), trained.emission[end]]:
+            joint = expected * emitted
+            total += math.log10(joint.sum())
+            expected = joint / joint.sum() @ trained.transition
+        return total
+
+    found = [score for _, score in rows(scored, "doc_id", "score")]
+    assert found == pytest.approx([forward(text or "") for _, text in made], rel=1e-9)
+
+
 def test_probabilities_of_all_texts_add_up_to_at_most_one(spark):
     training = [(-n, " ".join("ab"[n % 2] * (n % 3))) for n in range(1, 3001)]
     spellings = [" ".join(p) for size in range(8) for p in itertools.product("ab", repeat=size)]
