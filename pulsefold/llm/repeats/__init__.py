@@ -6,7 +6,8 @@ without changing the result:
 
 - A piece whose anchor occurs once in the corpus cannot hold a repeat, and goes nowhere.
 - Equal pieces, known by two 64-bit hashes, enter the shard once, with their number of copies.
-- The pieces of a crowded anchor are cut again, into single windows that spread over all shards.
+- The pieces of a crowded anchor are cut again by longer anchors, which spread them over more
+  shards. That ends one byte short of the window, where an anchor has at most 257² distinct pieces.
 """
 
 from collections.abc import Iterator
@@ -61,10 +62,7 @@ def remove_repeats(documents: DataFrame, window: int = 200, crowd: int = 256) ->
 
     def runs_per_text() -> DataFrame:
         weighed = texts.select(*DOCUMENT_KEY, F.lit(1).cast("long").alias("copies"), "bytes")
-        found = _repeats(weighed, window, max(1, window * 2 // 5), crowd)
-        spans = F.collect_set(span(F.col("start"), F.col("end"))).alias("spans")
-        per_text = found.groupBy(*DOCUMENT_KEY).agg(spans)
-        return per_text.withColumn("spans", merge_spans(F.col("spans")))
+        return _merged(_repeats(weighed, window, max(1, window * 2 // 5), crowd))
 
     runs = materialize_steps(documents.sparkSession, runs_per_text)
     marked = texts.join(runs, DOCUMENT_KEY, "left").withColumns(
@@ -79,17 +77,24 @@ def _bytes_of(stretch: Column) -> Column:
     return F.substring("bytes", stretch["start"] + 1, stretch["end"] - stretch["start"])
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    spans = F.collect_set(span(F.col("start"), F.col("end"))).alias("spans")
+    return found.groupBy(*DOCUMENT_KEY).agg(spans).withColumn("spans", merge_spans(F.col("spans")))
+
+
 def _repeats(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> DataFrame:
     """Return the key, `start` and `end` of spans that cover the repeated windows of `texts`."""
     spark = texts.sparkSession
     pieces = materialize_steps(spark, lambda: _shared_pieces(texts, window, anchor_bytes))
     distinct = materialize_steps(spark, lambda: _distinct_pieces(texts, pieces, crowd))
-    is_crowded = F.col("crowded") & F.lit(anchor_bytes < window)
+    longer_anchor = window - max(1, (window - anchor_bytes) // 4)
+    is_crowded = F.col("crowded") & F.lit(anchor_bytes < longer_anchor)
     found = materialize(_search_shards(distinct.where(~is_crowded), window))
     crowded = distinct.where(is_crowded).select(*_PIECE_KEY, "copies", "bytes")
     if not crowded.isEmpty():
-        by_window = _repeats(crowded.toDF(*texts.columns), window, window, crowd)
-        found = found.union(materialize(by_window))
+        # A piece is under two windows long, so it has one merged span to give each of its copies.
+        finer = _merged(_repeats(crowded.toDF(*texts.columns), window, longer_anchor, crowd))
+        found = found.union(materialize(finer.select(*DOCUMENT_KEY, F.inline("spans"))))
     within = found.toDF(*_PIECE_KEY, "first", "last")
     return pieces.join(within, _PIECE_KEY).select(
         *DOCUMENT_KEY,

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pulsefold.llm import queries
+from pulsefold.llm import queries, repeats
 from pulsefold.llm.batches import offsets_of
 from pulsefold.llm.repeats import anchors, remove_repeats
 from pulsefold.llm.repeats.suffix_array import permuted_common_prefixes, suffix_array
@@ -69,6 +69,23 @@ def test_dense_repeats_match_counting_every_window(spark, crowd):
     assert any(runs > 1 for _, _, runs, _ in expected)
 
 
+def test_a_large_group_of_near_copies_gives_a_few_spans_each(spark, monkeypatch):
+    dice, words, merged, spans = random.Random(3), prose(3, 100).split(), repeats._merged, []
+
+    def near_copy(number: int) -> str:
+        place = dice.randrange(len(words))
+        return " ".join([*words[:place], f"{number}x{number}", *words[place + 1 :]])
+
+    def counting(found):
+        spans.append(found.count())
+        return merged(found)
+
+    monkeypatch.setattr(repeats, "_merged", counting)
+    made = [(n, near_copy(n)) for n in range(2000)]
+    assert removed(texts(spark, made)) == by_counting_windows(made, 200)
+    assert len(spans) > 1 and spans[-1] < 12 * len(made)
+
+
 def test_odd_rows_and_the_edges_of_the_rule(spark):
     passage, halves = prose(1, 80)[:200], prose(2, 80)[:200]
     made = [
