@@ -30,6 +30,7 @@ from pulsefold.llm.columns import (
 )
 from pulsefold.llm.repeats.anchors import cut_pieces
 from pulsefold.llm.repeats.suffix_array import permuted_common_prefixes, suffix_array
+from pulsefold.llm.sieve import sift
 from pulsefold.operators.tuning import partition_widely, spread
 from pulsefold.workspace import materialize, materialize_steps
 
@@ -147,8 +148,8 @@ def _distinct_pieces(texts: DataFrame, pieces: DataFrame, crowd: int) -> DataFra
     excerpts = F.transform(
         "pieces", lambda one: one.withField("bytes", _bytes_of(one)).dropFields("start", "end")
     )
-    sources = texts.select(*DOCUMENT_KEY, "bytes").dropDuplicates(DOCUMENT_KEY)
-    return sources.join(wanted, DOCUMENT_KEY).select(F.inline(excerpts))
+    likely = sift(texts.select(*DOCUMENT_KEY, "bytes"), wanted, DOCUMENT_KEY)
+    return likely.dropDuplicates(DOCUMENT_KEY).join(wanted, DOCUMENT_KEY).select(F.inline(excerpts))
 
 
 def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
