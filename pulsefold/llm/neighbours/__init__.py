@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, with one small-world graph per shard.
 
-Rows are dealt to shards of about equal size by hash, whatever their vectors, so a cluster of copies
-is no hot spot. The index is an ordinary table with a row of flat arrays per shard. A search sends
-the queries to every shard in blocks, and merges each query's best few.
+Each row goes to the cell of its nearest coarse centroid, and a cell is dealt by hash into as many
+shards as it needs, so a cluster of copies is no hot spot. The index is an ordinary table with a row
+of flat arrays per shard. A search sends each query to the shards of its nearest cells only, in
+blocks, and merges its best few. How many cells that takes is measured when the index is built.
 
 A row takes no part, as a query or as a candidate, if its id is null or its vector is null, empty,
 zero, or has a null or non-finite component. Vectors of different lengths never meet. Rows with the
@@ -15,30 +16,42 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsefold.llm.batches import offsets_of, ranges, run_starts
+from pulsefold.llm.batches import broadcast, offsets_of, ranges, run_starts
 from pulsefold.llm.neighbours.graph import NO_NODE, Graph
+from pulsefold.llm.neighbours.routing import UNROUTED, Router, directions, lengths_of, matrix
 from pulsefold.workspace import materialize
 
 # Equal vectors share a node, whose ids are `ids[id_offsets[node] : id_offsets[node + 1]]`.
 _INDEX = (
     "dimensions int, shard int, vectors array<double>, ids array<bigint>, "
-    "id_offsets array<bigint>, layer_sizes array<bigint>, neighbours array<array<int>>"
+    "id_offsets array<bigint>, layer_sizes array<bigint>, neighbours array<array<int>>, "
+    "cell int, centroid array<float>, probes bigint"
 )
 _QUERIES_PER_BLOCK = 4096
 _QUERIES_AT_ONCE = 256
 
+# Cells are uneven, and one that is only a little too large is not worth halving.
+_OVERFILL = 1.25
+
 
 @dataclass(frozen=True)
 class Settings:
-    """Rows per shard, neighbours per node, and the candidates kept while building and searching."""
+    """Rows per shard, neighbours per node, and the candidates kept while building and searching.
+
+    Up to `max_cells` centroids are fitted on up to `sample_rows`. A query probes the cells that
+    hold the share `coverage` of its true neighbours; at 1, it visits every shard.
+    """
 
     shard_rows: int = 8192
     degree: int = 16
     build_beam: int = 64
     search_beam: int = 160
+    max_cells: int = 4096
+    sample_rows: int = 32_768
+    coverage: float = 0.97
 
     def __post_init__(self):
         if self.degree < 2:
@@ -47,10 +60,13 @@ class Settings:
 
 def build_index(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Index every usable row of `vec_id` and `embedding`, and return the stored index."""
-    rows, shards = _deal(vectors, "shard", settings.shard_rows)
+    spark, usable = vectors.sparkSession, _usable(vectors)
+    router = _fit_router(usable, vectors.count(), settings)
+    homed = materialize(usable.distinct().withColumn("cell", router.nearest_cells(spark, 1)[0]))
+    (rows, shards), shared = _deal(homed, "shard", settings.shard_rows), broadcast(spark, router)
 
     def build(shard: pa.Table) -> pa.Table:
-        return _build_shard(shard, settings)
+        return _build_shard(shard, shared.value, settings)
 
     dealt = rows.repartitionById(shards, "shard")
     return materialize(dealt.groupBy("shard", "dimensions").applyInArrow(build, _INDEX))
@@ -65,12 +81,22 @@ def nearest_neighbours(
     vectors in double precision. Ties go to the smaller id. Rows under the query's own id are left
     out, and queries that share an id share one ranking.
     """
-    rows, _ = _deal(queries, "block", _QUERIES_PER_BLOCK)
-    packed = rows.groupBy("dimensions", "block").agg(
+    # There is a row here for each cell, of which the settings allow only so many.
+    cells = index.groupBy("cell", "centroid", "probes").agg(F.min("shard"), F.max("shard"))
+    listed = cells.toDF("cell", "centroid", "probes", "first", "last").toArrow()
+    spark, router = index.sparkSession, Router.stored_in(listed)
+    probed = router.nearest_cells(spark, router.probes)
+    routed = _usable(queries).distinct().withColumn("cell", probed)
+    probing = materialize(routed).withColumn("cell", F.explode("cell"))
+    rows, _ = _deal(probing, "block", _QUERIES_PER_BLOCK)
+    packed = rows.groupBy("dimensions", "cell", "block").agg(
         F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
     )
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    visits = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    spans = F.broadcast(spark.createDataFrame(listed.select(["cell", "first", "last"])))
+    visits = packed.join(spans, "cell").select(
+        "dimensions", "queries", F.explode(F.sequence("first", "last")).alias("shard")
+    )
+    shards = max(listed["last"].to_pylist(), default=0) + 1
     work = visits.repartitionById(shards, "shard").join(
         index.repartitionById(shards, "shard").hint("shuffle_hash"), ["shard", "dimensions"]
     )
@@ -86,39 +112,53 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
-def _deal(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Number the usable rows into parts of about `size`, in the column `name`; count the parts."""
+def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")
     )
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     not_zero = F.exists("embedding", lambda value: value != 0)
     usable = typed.where(F.isnotnull("vec_id") & finite & not_zero)
-    parts = max(1, math.ceil(vectors.count() / size))
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
-    return usable.distinct().withColumns({name: part, "dimensions": F.size("embedding")}), parts
+    return usable.withColumn("dimensions", F.size("embedding"))
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+def _by_hash(choices: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), choices)
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt((vectors * vectors).sum(axis=1))
+def _fit_router(usable: DataFrame, total: int, settings: Settings) -> Router:
+    """Fit a cell for each shard's worth of rows, on a sample of the most common dimensions."""
+    n_cells = min(math.ceil(total / settings.shard_rows), settings.max_cells)
+    sample = np.ones((1, 1))
+    if n_cells > 1:
+        is_drawn = _by_hash(F.lit(math.ceil(total / settings.sample_rows))) == 0
+        drawn = usable.where(is_drawn).limit(settings.sample_rows).toArrow()
+        if len(sizes := drawn["dimensions"].to_numpy()):
+            usual = drawn["embedding"].filter(sizes == np.bincount(sizes).argmax())
+            sample = matrix(usual.combine_chunks())
+    return Router.fit(directions(sample), n_cells, settings.coverage)
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / _lengths(vectors)[:, None]).astype(np.float32)
+def _deal(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
+    """Cut each cell into parts of about `size`, numbered in the column `name`; count the parts."""
+    cells = rows.groupBy("cell").count().toArrow().sort_by("cell")
+    parts = np.ceil(cells["count"].to_numpy() / (size * _OVERFILL)).astype(np.int64)
+    plan = pa.table({"cell": cells["cell"], "first": offsets_of(parts)[:-1], "parts": parts})
+    planned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), "cell")
+    part = (F.col("first") + _by_hash(F.col("parts"))).cast("int")
+    return planned.select(*rows.columns, part.alias(name)), max(1, int(parts.sum()))
 
 
-def _build_shard(shard: pa.Table, settings: Settings) -> pa.Table:
+def _build_shard(shard: pa.Table, router: Router, settings: Settings) -> pa.Table:
     ids = shard["vec_id"].to_numpy()
-    embeddings = _matrix(shard["embedding"].combine_chunks())
+    embeddings = matrix(shard["embedding"].combine_chunks())
     distinct, member_of = np.unique(embeddings, axis=0, return_inverse=True)
     # A fixed shuffle of the sorted vectors, so that a retried task builds the same graph.
     order = np.random.default_rng(0).permutation(len(distinct))
     vectors, nodes = distinct[order], np.argsort(order)[member_of.ravel()]
-    graph = Graph.build(_directions(vectors), settings.degree, settings.build_beam)
+    graph = Graph.build(directions(vectors), settings.degree, settings.build_beam)
+    cell = shard["cell"][0].as_py()
+    centroid = None if cell == UNROUTED else router.centroids[cell]
     return pa.table(
         {
             "dimensions": shard["dimensions"][:1],
@@ -128,6 +168,9 @@ def _build_shard(shard: pa.Table, settings: Settings) -> pa.Table:
             "id_offsets": [offsets_of(np.bincount(nodes))],
             "layer_sizes": [[len(layer) for layer in graph.layers]],
             "neighbours": [[layer.ravel() for layer in graph.layers]],
+            "cell": shard["cell"][:1],
+            "centroid": pa.array([centroid], pa.list_(pa.float32())),
+            "probes": [router.probes],
         }
     )
 
@@ -140,17 +183,17 @@ def _search_shard(visit: pa.StructScalar, k: int, beam: int) -> Iterator[pa.Reco
     vectors = vectors.reshape(sizes[0], -1)
     flat_layers = (layer.values.to_numpy() for layer in visit["neighbours"].values)
     layers = [layer.reshape(size, -1) for layer, size in zip(flat_layers, sizes)]
-    graph, lengths = Graph(_directions(vectors), layers), _lengths(vectors)
+    graph, lengths = Graph(directions(vectors), layers), lengths_of(vectors)
     # Beyond a node's k + 1 smallest ids, one of which may be the query's, none can make the top k.
     offered = np.minimum(np.diff(id_offsets), k + 1)
 
     block = visit["queries"].values
     for first in range(0, len(block), _QUERIES_AT_ONCE):
         query_ids, embeddings = block[first : first + _QUERIES_AT_ONCE].flatten()
-        query_ids, queries = query_ids.to_numpy(), _matrix(embeddings)
-        found = graph.search(_directions(queries), beam)
+        query_ids, queries = query_ids.to_numpy(), matrix(embeddings)
+        found = graph.search(directions(queries), beam)
         products = np.stack([(vectors[nodes] * queries).sum(axis=1) for nodes in found.T], axis=1)
-        cosines = products / (lengths[found] * _lengths(queries)[:, None])
+        cosines = products / (lengths[found] * lengths_of(queries)[:, None])
 
         query, place = np.nonzero(found != NO_NODE)
         nodes = found[query, place]

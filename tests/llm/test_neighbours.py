@@ -44,17 +44,29 @@ def test_the_graph_is_layered_and_has_no_loops_or_repeated_links():
     assert (graph.search(graph.vectors[:200], 32)[:, 0] == np.arange(200)).all()
 
 
-def test_recall_over_shards_with_a_third_of_the_rows_in_one_spot(spark):
+@pytest.mark.parametrize("cells", [1, 3], ids=["by hash", "by centroid"])
+def test_recall_over_shards_with_a_third_of_the_rows_in_one_spot(spark, cells):
     dice = np.random.default_rng(1)
     vectors = dice.normal(size=(4500, 48))
     vectors[:750] = vectors[0]
     vectors[750:1500] = vectors[0] + 0.05 * vectors[750:1500]
     records = list(enumerate(dice.permutation(vectors).tolist()))
-    table, settings = frame(spark, SCHEMA, records), Settings(shard_rows=1500)
+    table, settings = frame(spark, SCHEMA, records), Settings(shard_rows=1500, max_cells=cells)
     index = build_index(table, settings)
     assert sorted(i for (ids,) in rows(index, "ids") for i in ids) == list(range(4500))
     found = nearest_neighbours(index, table.where("vec_id % 15 = 0"), 5, settings)
-    assert index.count() == 3 and recall(found, brute_force(records, 15)) >= 0.95
+    assert 3 <= index.count() < 3 + cells and recall(found, brute_force(records, 15)) >= 0.95
+
+
+def test_the_shards_that_a_query_visits_grow_slower_than_the_table(spark):
+    records, probes = list(enumerate(np.random.default_rng(2).normal(size=(6400, 16)).tolist())), []
+    for count in (800, 6400):
+        table, settings = frame(spark, SCHEMA, records[:count]), Settings(shard_rows=100)
+        index = build_index(table, settings)
+        found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), 5, settings)
+        assert recall(found, brute_force(records[:count], 20)) >= 0.9
+        probes.append(index.select("probes").first()[0])
+    assert probes[1] < 4 * probes[0]
 
 
 def test_recall_on_the_embeddings(spark, data_dir):
@@ -62,7 +74,8 @@ def test_recall_on_the_embeddings(spark, data_dir):
     assert recall(queries.embedding_neighbours(spark, data_dir), expected) >= 0.98
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("shard_rows", [8192, 3], ids=["one cell", "more cells than vectors"])
+def test_odd_rows(spark, shard_rows):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]
     records = [
         *enumerate(unusable, 10),
@@ -75,7 +88,7 @@ def test_odd_rows(spark):
         (7, [1, 0, 0]),
     ]
     table = with_clashing_columns(frame(spark, SCHEMA, records))
-    index = build_index(table)
+    index = build_index(table, Settings(shard_rows))
     assert rows(nearest_neighbours(index, table.where("vec_id NOT IN (1, 2, 3)"), 5)) == [
         (0, 1, 2, 1),
         (0, 2, 3, 1),
