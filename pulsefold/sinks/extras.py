@@ -85,9 +85,9 @@ def _caseless(name: str) -> Column:
 
 
 def _is_reserved(layouts: Mapping[str, Layout]) -> Column:
-    reserved = [
+    reserved = {
         f"{table}\n{name.lower()}"
         for table, layout in layouts.items()
         for name in ("", RUN_ID, MONTH, *layout.labels, *layout.labels.values())
-    ]
-    return F.concat_ws("\n", TABLE, "stem").isin(reserved)
+    }
+    return F.concat_ws("\n", TABLE, "stem").isin(sorted(reserved))
