@@ -86,12 +86,14 @@ class _Files(NamedTuple):
         months = consecutive(parts, MONTH)
         announced = pa.concat_batches(list(next(months)[1]))
         extras = announced.filter(announced["column"].is_valid())
-        stale, count = self._stored(), 0
+        # Listing a missing folder would fail if another task created it at that moment.
+        is_new_run = self.storage.get_file_info(self.folder).type == fs.FileType.NotFound
+        stale, count = set() if is_new_run else self._stored(), 0
         for (month,), records in months:
             count += self._write(self._path(month), extras, records)
             stale.discard(self._path(month))
         # A run without any rows still gets a file, from which readers learn the columns.
-        if not count and self.storage.get_file_info(self.folder).type == fs.FileType.NotFound:
+        if is_new_run and not count:
             stale.add(self._path(NO_MONTH))
         for path in stale:
             self._write(path, extras, [])
@@ -104,7 +106,7 @@ class _Files(NamedTuple):
     def _stored(self) -> set[str]:
         months = [NO_MONTH]
         if self.layout.by_month:
-            folders = self.storage.get_file_info(fs.FileSelector(self.folder, allow_not_found=True))
+            folders = self.storage.get_file_info(fs.FileSelector(self.folder))
             months = [folder.base_name.removeprefix(f"{MONTH}=") for folder in folders]
         found = self.storage.get_file_info([self._path(month) for month in months])
         return {file.path for file in found if file.is_file}
