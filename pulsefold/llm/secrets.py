@@ -99,13 +99,13 @@ class BlobLedger:
         """
         blobs = versions.select(_blob().alias("blob"), or_empty("text").alias("text"))
         wanted = F.lit([rule.version for rule in rules])
-        if filesystem.exists(self.spark, self.path):
+        if self.entries().isEmpty():
+            unseen = blobs.dropDuplicates(["blob"]).withColumn("rules", F.array_distinct(wanted))
+        else:
             pending = materialize(self._pending(blobs.select("blob").distinct(), wanted))
             if pending.isEmpty():
                 return
             unseen = sift(blobs, pending, ["blob"]).dropDuplicates(["blob"]).join(pending, "blob")
-        else:
-            unseen = blobs.dropDuplicates(["blob"]).withColumn("rules", F.array_distinct(wanted))
         _scan(unseen, rules).write.mode("append").parquet(self.path)
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:

@@ -134,7 +134,7 @@ def test_a_rescan_lets_only_new_texts_into_the_shuffle(spark, tmp_path, monkeypa
     monkeypatch.setattr(secrets, "sift", counting)
     # This password is made up for the test.
     made = [(n, f"{prose(n, 20)} password=not-real-{n}") for n in range(500)]
-    history = secrets.BlobLedger(spark, str(tmp_path / "history"))
+    history = secrets.BlobLedger(spark, str(tmp_path))
     scans = [secrets.scan_secrets(texts(spark, made[:n]), history) for n in (497, 497, 500)]
     assert passed == [3] and history.entries().count() == 500
     assert rows(scans[2], "doc_id", "findings.kind") == [(n, ["assign"]) for n in range(500)]
