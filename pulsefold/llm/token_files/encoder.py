@@ -15,8 +15,8 @@ _WORDS_A_CALL = 256
 _CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 150
 
-# A tokenizer that keeps white space, or looks across it, encodes this unlike its single words.
-_PROBE = " It's  a\ttest ,of\nΟΔΟΣ ́e\r\n12 34\x0b'll\x0c!! ?? "
+# A tokenizer that keeps white space, or looks beyond a word, encodes this unlike its `_words`.
+_PROBE = " It's  a\ttest ,of\nΟΔΟΣ ́e\r\n12 34\x0b'll\x0c!! ?? so, e.g. this.) one,two end. "
 
 
 @dataclass(frozen=True)
@@ -47,14 +47,17 @@ class Encoder:
         self._end_id = vocabulary.end_id
         highest = max(self._end_id, *tokenizer.get_vocab().values())
         self._id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self._by_word = self._pack_text(_PROBE) == b"".join(self._pack_words(_PROBE.split()))
+        probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+        words, index, _ = _words(pa.array([probe]))
+        apart = b"".join(self._pack_words(words.take(index).to_pylist()))
+        self._by_word = self._pack_text(probe) == apart
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of non-null texts end to end, each with its end id, and their lengths."""
         if self._by_word:
-            words, index, text = Tokens.of(texts)
+            words, index, text = _words(texts)
             data, offsets = flat_bytes(self._look_up(words.to_pylist()).take(index))
             offsets = offsets[offsets_of(np.bincount(text, minlength=len(texts)))]
         else:
@@ -87,3 +90,13 @@ class Encoder:
     def _pack_text(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self._id_type).tobytes()
+
+
+def _words(texts: pa.Array) -> Tokens:
+    """Split at white space, and before a full stop or comma that follows a letter from a to z."""
+    data, offsets = flat_bytes(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
+    bounds = (offsets + cuts.searchsorted(offsets)).astype(np.int32)
+    buffers = map(pa.py_buffer, (bounds, np.insert(data, cuts, ord(" "))))
+    return Tokens.of(pa.StringArray.from_buffers(len(texts), *buffers))

@@ -37,6 +37,7 @@ TRICKY = [*" \t\n\x0b\x1c\x85\xa0 \x00́ΣİeA'sl1.", "<|endoftext|>", "<|", "
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, some):
+    assert word_encoder._by_word
     ids, lengths = word_encoder.encode(pa.array(some))
     expected = [by_the_library(text) for text in some]
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
