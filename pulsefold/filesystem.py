@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -95,9 +95,14 @@ def writing(storage: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     """Write a file inside a task. It appears, or replaces the one there, only once it is whole."""
     storage.create_dir(posixpath.dirname(path))
     unfinished = unfinished_beside(path)
-    with storage.open_output_stream(unfinished, buffer_size=_WRITE_BUFFER_BYTES) as file:
-        yield file
-    storage.move(unfinished, path)
+    try:
+        with storage.open_output_stream(unfinished, buffer_size=_WRITE_BUFFER_BYTES) as file:
+            yield file
+        storage.move(unfinished, path)
+    except BaseException:
+        with suppress(OSError):
+            storage.delete_file(unfinished)
+        raise
 
 
 def require_outside(spark: SparkSession, source: str, target: str) -> None:
@@ -113,13 +118,28 @@ class TemporaryFolder:
     """A folder that this object creates, and that is removed at the latest when Spark exits."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self._spark = path, spark
         self._filesystem, self._location = _open(spark, path)
         if self._filesystem.exists(self._location):
             raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
 
+    def keep_as(self, path: str) -> bool:
+        """Make the folder the lasting one at `path`, unless another writer was there first.
+
+        Of several writers, only one succeeds, wherever a folder is renamed in one step.
+        """
+        target = _open(self._spark, path)[1]
+        if self._filesystem.exists(target):
+            return False
+        rename(self._spark, self.path, path)
+        # A folder that is renamed onto one that has just appeared ends up inside it.
+        inside = target.suffix(f"/{self._location.getName()}")
+        if is_late := self._filesystem.exists(inside):
+            self._location = inside
+        return not is_late
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.cancelDeleteOnExit(self._location)
@@ -130,7 +150,7 @@ class TemporaryCheckpoint(TemporaryFolder):
     """The folder of a checkpoint that this object takes. `rows` reads from it."""
 
     def __init__(self, rows: DataFrame):
-        self.rows = rows.checkpoint()
+        self.rows, self._spark = rows.checkpoint(), rows.sparkSession
         self.path = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
         self._filesystem, self._location = _open(rows.sparkSession, self.path)
         self._filesystem.deleteOnExit(self._location)

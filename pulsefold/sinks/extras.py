@@ -4,6 +4,9 @@ An extra is the `nth` column under a `header` in a file. Its `column` in the for
 header, and gets a number if the name is taken, in whatever case. The catalogue only grows, so a
 name never changes. It is an ordinary table: no load opens a stored form to learn its columns, and
 none brings the headers to the driver, so there may be any number of them.
+
+Sites may be loaded at the same time. Each addition is a numbered folder, which only one load can
+get. A load that finds its number taken names its headers anew, knowing the other's.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +26,7 @@ _NUMBERED = r"(?s)^(.*)_([0-9]+)\z"
 
 @dataclass(frozen=True)
 class ExtraColumns:
-    """The catalogue of one `store`. Loads that bring new headers must not overlap in time."""
+    """The catalogue of one `store`."""
 
     store: FormStore
 
@@ -32,7 +35,7 @@ class ExtraColumns:
         spark = self.store.spark
         if not filesystem.exists(spark, self._path):
             return spark.createDataFrame([], _SCHEMA).limit(0)
-        return spark.read.schema(_SCHEMA).parquet(self._path)
+        return spark.read.schema(_SCHEMA).parquet(self._path, recursiveFileLookup=True)
 
     def leftmost(self, headers: Sequence[str]) -> dict[tuple[str, str], str]:
         """Return, by table and header, the column of the first field under one of the `headers`."""
@@ -42,12 +45,27 @@ class ExtraColumns:
     def announce(self, rows: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
         """Enter the new extras in the `extra_fields` of `rows`, and list those of each delivery."""
         fields = rows.select(*DELIVERY, F.inline("extra_fields")).drop("value")
-        known = self.read()
-        new = fields.select(*_EXTRA).distinct().join(known, _EXTRA, "anti")
-        if not filesystem.exists(self.store.spark, self._path) or not new.isEmpty():
-            _name_columns(new, known, layouts).write.parquet(self._path, mode="append")
+        is_entered = False
+        while not is_entered:
+            is_entered = self._enter(fields.select(*_EXTRA).distinct(), layouts)
         return fields.distinct().join(self.read(), _EXTRA)
 
+    def _enter(self, extras: DataFrame, layouts: Mapping[str, Layout]) -> bool:
+        """Add the unknown `extras`, unless another load adds some first. Tell whether it worked."""
+        spark = self.store.spark
+        # The number is taken before the names are read, so that no addition can fall between them.
+        last = max(map(int, filesystem.glob(spark, self._path, "[0-9]*")), default=0)
+        known, addition = self.read(), f"{self._path}/{last + 1:06d}"
+        new = extras.join(known, _EXTRA, "anti")
+        if last and new.isEmpty():
+            return True
+        draft = filesystem.TemporaryFolder(spark, filesystem.unfinished_beside(addition))
+        try:
+            _name_columns(new, known, layouts).write.parquet(draft.path, mode="append")
+            return draft.keep_as(addition)
+        finally:
+            draft.remove()
+
     @property
     def _path(self) -> str:
         return f"{self.store.root}/catalogue/extra columns"

@@ -1,14 +1,17 @@
 """Booking forms that many sites fill, each with columns of its own."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from pulsefold import filesystem
+from pulsefold.concurrency import together
 from pulsefold.jobs import appointments
 from pulsefold.jobs.appointments import form_of, published_appointments, published_extras
 from pulsefold.plans.appointments.feeds import PHYSIO
-from pulsefold.sinks import deliveries
+from pulsefold.sinks import deliveries, extras
 from pulsefold.sinks.extras import ExtraColumns
 from tests.builders import PEOPLE, day, put_files, rows, stop, table
 
@@ -114,3 +117,30 @@ def test_a_long_file_is_streamed_and_a_stopped_load_can_be_repeated(
     expected = [(str(n), "1" if n % 2 else None) for n in range(10, 60)]
     assert rows(published_extras(store, ["a", "c"]), "a", "c") == [*expected, ("9", None)]
     assert rows(ExtraColumns(store).read(), "column") == [("a",), ("b",), ("c",), ("d",)]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"), [(extras, "_name_columns"), (filesystem, "rename")], ids=["naming", "commit"]
+)
+def test_a_load_that_is_overtaken_names_its_headers_anew(upload, store, monkeypatch, owner, step):
+    original = getattr(owner, step)
+
+    def overtaken(*arguments):
+        monkeypatch.setattr(owner, step, original)
+        upload({2: feed(["Room", "NOTES"], "Ross,Max,30/10/2023,2,hip")})
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, step, overtaken)
+    upload({1: feed(["Room", "Notes"], "Vale,Max,30/10/2023,1,knee")})
+    assert rows(ExtraColumns(store).read(), "column") == [("NOTES",), ("Notes_2",), ("Room",)]
+    stored = rows(published_extras(store, ["Room", "Notes", "NOTES"]))
+    assert [row[-3:] for row in stored] == [("1", "knee", None), ("2", None, "hip")]
+    assert not list(Path(store.root).rglob(f"{filesystem.UNFINISHED}*"))
+
+
+def test_sites_can_be_loaded_at_the_same_time(spark, upload, store):
+    sites = [{n: feed(["Room", f"own {n}"], f"Vale,Max,30/10/2023,{n},x")} for n in range(3)]
+    together(spark, *[partial(upload, site) for site in sites])
+    assert ExtraColumns(store).read().count() == 4
+    stored = published_extras(store, ["Room"])
+    assert rows(stored, "site_id", "Room") == [(n, str(n)) for n in range(3)]

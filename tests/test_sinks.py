@@ -217,6 +217,14 @@ def test_moving_files_twice_is_harmless(spark, tmp_path):
     assert files_in(tmp_path) == ["in 100%/stays.tcx", "out/a/x y.tcx"]
 
 
+def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(tmp_path):
+    storage, path = filesystem.connect(f"file:{put_files(tmp_path, {'a.csv': 'earlier'})}/a.csv")
+    with pytest.raises(RuntimeError), filesystem.writing(storage, path) as file:
+        file.write(b"half")
+        raise RuntimeError("stopped on purpose")
+    assert [(one.name, one.read_text()) for one in tmp_path.iterdir()] == [("a.csv", "earlier")]
+
+
 def test_a_file_cannot_be_written_outside_its_folder(spark, tmp_path):
     pieces = frame(spark, "relative_path string, content string", [("../x", "1")])
     with pytest.raises(Exception, match="leads out of"):
