@@ -23,10 +23,11 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.filesystem import UNFINISHED, connect, qualify
@@ -46,6 +47,9 @@ _OPENING_BYTES = 16 << 10
 
 _NAMES_AT_ONCE = 10_000
 
+# How many names below one of its entries a task looks up, before it leaves the rest to all tasks.
+_LOOKUPS_BELOW = 10_000
+
 # A relative path with its time and size, which are None until it is known to be a file.
 _Entry = tuple[str, int | None, int | None]
 
@@ -93,7 +97,8 @@ def list_folder(spark: SparkSession, folder: str, *name_patterns: str) -> Listin
     """List all the files below `folder`, or those whose name fits one of the shell patterns.
 
     One task reads the names in `folder`, and deals them out to many, which look the files up and
-    walk the subfolders. Names pass through in batches, so a folder may hold any number of them.
+    walk the subfolders. The names in a large subfolder are dealt out again, so that no task has to
+    look them all up. Names pass through in batches, so a folder may hold any number of them.
     Only on an object store or HDFS does PyArrow fetch one folder's names all at once.
 
     Only files that this library is still writing are left out. If `folder` is itself a file, it is
@@ -111,12 +116,18 @@ def list_folder(spark: SparkSession, folder: str, *name_patterns: str) -> Listin
         entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values()))
         return _in_batches(_files(*connect(root), entries, patterns))
 
-    children = spark.range(1, numPartitions=1).mapInArrow(top_level, _ENTRIES)
-    dealt = children.repartition(spark.sparkContext.defaultParallelism, "relative_path")
-    entries = dealt.mapInArrow(walk, _ENTRIES).select(
+    waiting = spark.range(1, numPartitions=1).mapInArrow(top_level, _ENTRIES)
+    found, n_left, is_left = [], None, F.isnull("size")
+    while n_left != 0:
+        dealt = waiting.repartition(spark.sparkContext.defaultParallelism, "relative_path")
+        walked = dealt.mapInArrow(walk, _ENTRIES)
+        stored = materialize(walked.observe(left := Observation(), F.count_if(is_left).alias("n")))
+        found.append(stored.where(~is_left))
+        waiting, n_left = stored.where(is_left), left.get["n"]
+    entries = reduce(DataFrame.union, found).select(
         "relative_path", F.timestamp_micros("modified_us").alias("modified_at"), "size"
     )
-    return Listing(root, materialize(entries))
+    return Listing(root, entries)
 
 
 def read_folder(spark: SparkSession, folder: str, *name_patterns: str) -> DataFrame:
@@ -187,16 +198,26 @@ def _children(storage: fs.FileSystem, base: str, path: str) -> Iterator[_Entry]:
 def _files(
     storage: fs.FileSystem, base: str, entries: Iterable[_Entry], patterns: tuple[str, ...]
 ) -> Iterator[_Entry]:
-    """Yield the wanted files among and below `entries`. Those that have gone are passed over."""
-    for path, modified_us, size in entries:
-        if size is None:
+    """Yield the wanted files among and below `entries`, and the names that are left to look up.
+
+    Files that have gone are passed over.
+    """
+
+    def visit(entry: _Entry, lookups: Iterator[int]) -> Iterator[_Entry]:
+        path, modified_us, size = entry
+        if size is None and next(lookups) > _LOOKUPS_BELOW:
+            yield entry
+        elif size is None:
             info = storage.get_file_info(_joined(base, path))
             _, modified_us, size = _entry(path, info)
             if info.type == fs.FileType.Directory and not info.base_name.startswith(UNFINISHED):
-                yield from _files(storage, base, _children(storage, base, path), patterns)
+                for child in _children(storage, base, path):
+                    yield from visit(child, lookups)
         if size is not None and _is_wanted(posixpath.basename(path or base), patterns):
             yield path, modified_us, size
 
+    return (found for entry in entries for found in visit(entry, itertools.count()))
+
 
 def _entry(path: str, info: fs.FileInfo) -> _Entry:
     return (path, (info.mtime_ns or 0) // 1000, info.size) if info.is_file else (path, None, None)

@@ -42,3 +42,18 @@ def test_a_flat_folder_is_listed_whole_in_many_batches(spark, tmp_path, monkeypa
     names = sorted(f"{n}.{'csv' if n % 3 else 'txt'}" for n in range(500))
     listing = folders.list_folder(spark, put_files(tmp_path, dict.fromkeys(names, "x")), "*.csv")
     assert rows(listing.entries, "relative_path", "size") == [(n, 1) for n in names if "csv" in n]
+
+
+def test_a_large_subfolder_is_looked_up_by_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_LOOKUPS_BELOW", 20)
+    names = ["a.csv", *(f"busy/{n}.csv" for n in range(100))]
+    names += [f"busy/day {day}/{n}.csv" for day in range(25) for n in range(30)]
+    folder = put_files(tmp_path, dict.fromkeys([*names, "busy/day 3/other.txt"], "x"))
+    by_one_task = [row for batch in walk(fs.LocalFileSystem(), folder) for row in batch.to_pylist()]
+    assert sum(row["size"] is not None for row in by_one_task) <= 20
+    listing = folders.list_folder(spark, folder, "*.csv")
+    assert rows(listing.entries, "relative_path", "size") == [(name, 1) for name in sorted(names)]
+
+
+def test_an_empty_folder_has_no_entries(spark, tmp_path):
+    assert rows(folders.list_folder(spark, str(tmp_path)).entries) == []
