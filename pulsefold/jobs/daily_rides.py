@@ -6,6 +6,7 @@ in several uploads, so its summary is made anew from all of its stored samples.
 """
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +66,17 @@ def publish_days(
     entered_by: int,
     protocol: Protocol,
 ) -> None:
-    """Write the samples of one upload under their days, and renew the summaries of those days."""
+    """Write the samples of one upload under their days, and renew the summaries of those days.
+
+    No other day's files are listed or read. A retry also empties the days that only the failed
+    attempt had, so a file that was withdrawn in between leaves no rows.
+    """
     arrivals = materialize(files.groupBy(*RIDE).agg(F.max(utc_day("arrived_at")).alias("run_day")))
     # The calendar bounds this list.
-    day_runs = [f"day-{day}" for day in arrivals.agg(F.collect_set("run_day")).first()[0]]
+    arrived = {f"day-{day}" for day in arrivals.agg(F.collect_set("run_day")).first()[0]}
+    day_of = {run: day[0] for run in store.runs(SAMPLES.name) if (day := re.match(_DAY_RUN, run))}
+    day_runs = sorted(arrived | {day for run, day in day_of.items() if run == f"{day}-{upload}"})
+    own_runs = [f"{day}-{upload}" for day in day_runs]
     points = ingest_rides(files, store, upload)
 
     rides = materialize(ride_catalog(points).join(arrivals, RIDE))
@@ -76,9 +84,10 @@ def publish_days(
     matched = known_before(rides, weight_spells(weigh_ins), day_end)
     run_id = F.concat_ws("-", F.lit("day"), "run_day", F.lit(upload))
     samples = samples_of(points, matched.withColumn(RUN_ID, run_id), protocol, also=[RUN_ID])
-    store.publish(SAMPLES, samples, [f"{run}-{upload}" for run in day_runs], entered_by)
+    store.publish(SAMPLES, samples, own_runs, entered_by)
 
-    stored = store.records(SAMPLES).where(_day_run().isin(day_runs)).withColumn(RUN_ID, _day_run())
+    same_days = sorted({*own_runs, *(run for run, day in day_of.items() if day in day_runs)})
+    stored = store.records(SAMPLES, same_days).withColumn(RUN_ID, _day_run())
     summary = summarise_samples(stored, RUN_ID).hint("rebalance", RUN_ID)
     store.publish(SUMMARY, summary, day_runs, entered_by)
 

@@ -72,12 +72,13 @@ class FormStore:
         labelled = form.stamped(rows, entered_by).withColumnsRenamed(form.labels)
         return self.write(form.name, labelled, runs)
 
-    def records(self, form: Form, run: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    def records(self, form: Form, runs: Runs = (), extra: Sequence[str] = ()) -> DataFrame:
         """Read a form's records under the column names that they were published with.
 
+        If `runs` names any, no other run's files are listed. A single run comes without its id.
         Of a form with a `schema`, the text columns in `extra` are read too, where files have them.
         """
-        return self._records(form, run, extra).drop(MONTH)
+        return self._records(form, runs, extra).drop(MONTH)
 
     def scan(self, form: Form, first_day: dt.date, last_day: dt.date) -> DataFrame:
         """Read the records dated in a window, both bounds included, from just those months."""
@@ -156,7 +157,7 @@ class FormStore:
         self.report_findings(table, count)
         return count
 
-    def _records(self, form: Form, run: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    def _records(self, form: Form, runs: Runs = (), extra: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read
         if form.schema:
             stored = StructType()
@@ -166,7 +167,10 @@ class FormStore:
                 stored.add(name, StringType())
             reader = reader.schema(stored)
         columns = {label: column for column, label in form.labels.items()}
-        return reader.parquet(self._folder(form.name, run)).withColumnsRenamed(columns)
+        base = self._folder(form.name, runs if isinstance(runs, str) else None)
+        several = [] if isinstance(runs, str) else [self._folder(form.name, run) for run in runs]
+        reader = reader.option("basePath", base) if several else reader
+        return reader.parquet(*(several or [base])).withColumnsRenamed(columns)
 
     def _partitions(self, table: str, run: str, by_month: bool) -> list[str]:
         """List a run's partitions from its id on; if it has none yet, the one for no rows."""

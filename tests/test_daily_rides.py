@@ -1,6 +1,7 @@
 """The time-trial job as one run a day."""
 
 import datetime as dt
+from pathlib import Path
 
 from pulsefold.jobs import daily_rides
 from pulsefold.jobs.daily_rides import daily_summaries, upload_daily_rides
@@ -52,3 +53,26 @@ def test_each_day_has_its_own_weights_however_its_files_are_batched(spark, store
     assert rows(store.read("MAS"), "Average Power (W)") == [(160,), (200,), (300,)]
     assert rows(store.read("quarantine/ride files"), "file_name") == [("tt_1_Cut.tcx",)]
     assert (len(files_in(tmp_path / "inbox")), len(files_in(tmp_path / "archive"))) == (0, 7)
+
+
+def test_a_retry_drops_withdrawn_files_and_opens_no_other_day(spark, store, tmp_path):
+    def upload(inbox: str, instant: str) -> None:
+        folder = put_files(tmp_path / inbox, {arrived(instant, 1, "Ada Vale"): tcx([200])})
+        weigh_ins, archive = table(spark, "weigh_ins", WEIGH_INS[:1]), str(tmp_path / "archive")
+        upload_daily_rides(store, weigh_ins, inbox=folder, archive=archive, entered_by=7)
+
+    upload("first", "2023-10-04T10:00")
+    with stop(daily_rides, "summarise_samples"):
+        upload("withdrawn", "2023-10-05T10:00")
+    earlier = Path(store.root, "Time Trial Raw").glob("run_id=day-2023-10-04*/*/*.parquet")
+    contents = {path: path.read_bytes() for path in earlier}
+    # Spoilt on purpose: an upload that opened one of these, even for its footer, would fail.
+    for path in contents:
+        path.write_bytes(b"spoilt")
+    upload("retry", "2023-10-06T10:00")
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    runs = [run for (run,) in rows(store.read("Time Trial Raw"), "run_id")]
+    assert contents and runs == ["day-2023-10-04-upload-000001", "day-2023-10-06-upload-000002"]
+    assert rows(daily_summaries(store), "run_day") == [(day("2023-10-04"),), (day("2023-10-06"),)]
