@@ -5,6 +5,9 @@ shards as it needs, so a cluster of copies is no hot spot. The index is an ordin
 of flat arrays per shard. A search sends each query to the shards of its nearest cells only, in
 blocks, and merges its best few. How many cells that takes is measured when the index is built.
 
+One large graph is cheaper to search than many small ones. So once every core has a shard, the
+shards grow with the table, up to what a task can hold, and each measures the beam that it needs.
+
 A row takes no part, as a query or as a candidate, if its id is null or its vector is null, empty,
 zero, or has a null or non-finite component. Vectors of different lengths never meet. Rows with the
 same id and vector count once.
@@ -28,7 +31,7 @@ from pulsefold.workspace import materialize
 _INDEX = (
     "dimensions int, shard int, vectors array<double>, ids array<bigint>, "
     "id_offsets array<bigint>, layer_sizes array<bigint>, neighbours array<array<int>>, "
-    "cell int, centroid array<float>, probes bigint"
+    "beam bigint, cell int, centroid array<float>, probes bigint"
 )
 _QUERIES_PER_BLOCK = 4096
 _QUERIES_AT_ONCE = 256
@@ -36,34 +39,52 @@ _QUERIES_AT_ONCE = 256
 # Cells are uneven, and one that is only a little too large is not worth halving.
 _OVERFILL = 1.25
 
+# A shorter vector counts as one of this length, because its links and marks then outweigh it.
+_SHORTEST_COUNTED = 64
+
 
 @dataclass(frozen=True)
 class Settings:
     """Rows per shard, neighbours per node, and the candidates kept while building and searching.
 
+    Without `shard_rows`, a shard has a core's share of the table, but at least `min_shard_rows`,
+    and no more vectors than make `shard_bytes`. A shard widens the `search_beam` until trial
+    queries find the share `recall` of their neighbours in it.
+
     Up to `max_cells` centroids are fitted on up to `sample_rows`. A query probes the cells that
     hold the share `coverage` of its true neighbours; at 1, it visits every shard.
     """
 
-    shard_rows: int = 8192
+    shard_rows: int | None = None
     degree: int = 16
     build_beam: int = 64
     search_beam: int = 160
     max_cells: int = 4096
     sample_rows: int = 32_768
     coverage: float = 0.97
+    recall: float = 0.97
+    min_shard_rows: int = 8192
+    shard_bytes: int = 64 << 20
 
     def __post_init__(self):
         if self.degree < 2:
             raise ValueError("A node needs at least two neighbours")
 
+    def rows_per_shard(self, total: int, cores: int, dimensions: int) -> int:
+        """Return how many of `total` vectors a shard is to hold."""
+        share = max(math.ceil(total / cores), self.min_shard_rows)
+        fitting = self.shard_bytes // (8 * max(dimensions, _SHORTEST_COUNTED))
+        return self.shard_rows or max(1, min(share, fitting))
+
 
 def build_index(vectors: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Index every usable row of `vec_id` and `embedding`, and return the stored index."""
     spark, usable = vectors.sparkSession, _usable(vectors)
-    router = _fit_router(usable, vectors.count(), settings)
+    total, dimensions = usable.agg(F.count("*"), F.ceil(F.avg("dimensions"))).first()
+    size = settings.rows_per_shard(total, spark.sparkContext.defaultParallelism, dimensions or 0)
+    router = _fit_router(usable, total, size, settings)
     homed = materialize(usable.distinct().withColumn("cell", router.nearest_cells(spark, 1)[0]))
-    (rows, shards), shared = _deal(homed, "shard", settings.shard_rows), broadcast(spark, router)
+    (rows, shards), shared = _deal(homed, "shard", size), broadcast(spark, router)
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard, shared.value, settings)
@@ -126,9 +147,9 @@ def _by_hash(choices: Column) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), choices)
 
 
-def _fit_router(usable: DataFrame, total: int, settings: Settings) -> Router:
+def _fit_router(usable: DataFrame, total: int, shard_rows: int, settings: Settings) -> Router:
     """Fit a cell for each shard's worth of rows, on a sample of the most common dimensions."""
-    n_cells = min(math.ceil(total / settings.shard_rows), settings.max_cells)
+    n_cells = min(math.ceil(total / shard_rows), settings.max_cells)
     sample = np.ones((1, 1))
     if n_cells > 1:
         is_drawn = _by_hash(F.lit(math.ceil(total / settings.sample_rows))) == 0
@@ -168,6 +189,7 @@ def _build_shard(shard: pa.Table, router: Router, settings: Settings) -> pa.Tabl
             "id_offsets": [offsets_of(np.bincount(nodes))],
             "layer_sizes": [[len(layer) for layer in graph.layers]],
             "neighbours": [[layer.ravel() for layer in graph.layers]],
+            "beam": [graph.beam_for(settings.recall, settings.search_beam)],
             "cell": shard["cell"][:1],
             "centroid": pa.array([centroid], pa.list_(pa.float32())),
             "probes": [router.probes],
@@ -176,7 +198,7 @@ def _build_shard(shard: pa.Table, router: Router, settings: Settings) -> pa.Tabl
 
 
 def _search_shard(visit: pa.StructScalar, k: int, beam: int) -> Iterator[pa.RecordBatch]:
-    """Yield the best `k` rows of one shard for each query of one block."""
+    """Yield the best `k` rows of one shard for each query of a block, of `beam` scored exactly."""
     vectors, ids, id_offsets, sizes = (
         visit[name].values.to_numpy() for name in ("vectors", "ids", "id_offsets", "layer_sizes")
     )
@@ -191,7 +213,7 @@ def _search_shard(visit: pa.StructScalar, k: int, beam: int) -> Iterator[pa.Reco
     for first in range(0, len(block), _QUERIES_AT_ONCE):
         query_ids, embeddings = block[first : first + _QUERIES_AT_ONCE].flatten()
         query_ids, queries = query_ids.to_numpy(), matrix(embeddings)
-        found = graph.search(directions(queries), beam)
+        found = graph.search(directions(queries), max(beam, visit["beam"].as_py()))[:, :beam]
         products = np.stack([(vectors[nodes] * queries).sum(axis=1) for nodes in found.T], axis=1)
         cosines = products / (lengths[found] * lengths_of(queries)[:, None])
 

@@ -3,7 +3,8 @@
 See Malkov and Yashunin (2018), "Efficient and robust approximate nearest neighbor search using
 hierarchical navigable small world graphs". Nodes are numbered from the highest level down, so each
 layer holds the first so many nodes and is one rectangular array of neighbours. Searches and
-insertions advance in batches, one step for the whole batch at a time.
+insertions advance in batches, one step for the whole batch at a time. A step expands a fixed share
+of the beam, so a wider beam takes no more steps.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,14 @@ from pulsefold.llm.batches import owners, ranges, run_starts
 NO_NODE = -1
 
 _BATCH = 256
+_STEPS_A_BEAM = 12
+_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 128, 5
+_ROUNDING = 1e-6
+
+# A candidate is one integer that sorts by distance: the bits of that distance, the node, and a bit
+# that is set while the node waits to be expanded. A vacant place sorts last and holds `NO_NODE`.
+_WAITING = 1
+_VACANT = np.int64(2**63 - 2)
 
 
 @dataclass(frozen=True)
@@ -46,6 +55,30 @@ class Graph:
             found = self._search_layer(layer, queries, found, 1)
         return self._search_layer(self.layers[0], queries, found, beam)
 
+    def beam_for(self, recall: float, least: int) -> int:
+        """Widen a beam from `least` until it finds the share `recall` of the true neighbours.
+
+        The last few nodes are taken out and looked for, as queries from other shards would be. The
+        widening also ends when it finds no more, since the rest are then out of the graph's reach.
+        """
+        size = len(self.vectors) - _TRIAL_QUERIES
+        if size <= max(least, _TRIAL_QUERIES):
+            return least
+        trials, bottom = self.vectors[size:], self.layers[0][:size]
+        unlinked = np.where(bottom < size, bottom, NO_NODE)
+        rest = Graph(self.vectors[:size], [unlinked, *self.layers[1:]])
+        exact = np.partition(trials @ rest.vectors.T, -_TRIAL_NEIGHBOURS)[:, [-_TRIAL_NEIGHBOURS]]
+
+        def measure(beam: int) -> float:
+            found = rest.search(trials, beam)[:, :_TRIAL_NEIGHBOURS]
+            hits = rest._similarity(trials, found) >= exact - _ROUNDING
+            return hits.sum() / (_TRIAL_QUERIES * _TRIAL_NEIGHBOURS)
+
+        beam, reached = least, measure(least)
+        while reached < recall and (more := measure(wider := beam + beam // 2 + 1)) > reached:
+            beam, reached = wider, more
+        return beam
+
     def _insert(self, new: np.ndarray, degree: int, beam: int) -> None:
         queries = self.vectors[new]
         found = np.full((len(new), 1), 0 if new[0] else NO_NODE)
@@ -67,33 +100,30 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
-        """Expand each query's nearest unexpanded node, until its `beam` nearest are expanded."""
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        nodes[:, :1] = entries
-        nearness = np.full(nodes.shape, -np.inf, np.float32)
-        nearness[:, :1] = self._similarity(queries, entries)
+        """Expand each query's nearest waiting nodes, until none of its `beam` nearest waits."""
+        kept = np.full((len(queries), beam), _VACANT)
+        kept[:, :1] = self._candidates(queries, entries)
         # The spare last column is where `NO_NODE` points.
         seen = np.zeros((len(queries), len(layer) + 1), bool)
         seen[:, NO_NODE] = True
-        expanded = seen.copy()
-        rows = np.arange(len(queries))[:, None]
-        seen[rows, entries] = True
-        while True:
-            waiting = ~expanded[rows, nodes[rows[:, 0]]]
-            busy = waiting.any(axis=1)
-            if not busy.any():
-                return nodes
-            rows = rows[busy]
-            active = rows[:, 0]
-            current = nodes[active, waiting[busy].argmax(axis=1)]
-            expanded[active, current] = True
-            around = np.where(seen[rows, layer[current]], NO_NODE, layer[current])
-            seen[rows, around] = True
-            merged = np.hstack([nearness[active], self._similarity(queries[active], around)])
-            best = np.argsort(-merged, axis=1, kind="stable")[:, :beam]
-            best += np.arange(0, merged.size, merged.shape[1])[:, None]
-            nearness[active] = merged.take(best)
-            nodes[active] = np.hstack([nodes[active], around]).take(best)
+        active, at_once = np.arange(len(queries)), max(1, beam // _STEPS_A_BEAM)
+        seen[active[:, None], entries] = True
+        while len(active := active[(kept[active] & _WAITING).any(axis=1)]):
+            own, row_starts = kept[active], active[:, None] * seen.shape[1]
+            nearest = np.sort(np.where(own & _WAITING, own, _VACANT))[:, :at_once]
+            np.bitwise_and(own, ~_WAITING, out=own, where=own <= nearest[:, -1:])
+            current = _nodes_of(np.where(nearest == _VACANT, nearest[:, :1], nearest))
+            around = layer.take(current, axis=0).reshape(len(active), -1)
+            around = _without_repeats(np.where(seen.take(row_starts + around), NO_NODE, around))
+            seen.put(row_starts + around, True)
+            offered = np.hstack([own, self._candidates(queries[active], around)])
+            kept[active] = np.sort(offered)[:, :beam]
+        return _nodes_of(kept)
+
+    def _candidates(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        distances = np.abs(1 - self._similarity(queries, nodes), dtype=np.float32)
+        packed = distances.view(np.int32).astype(np.int64) << 32 | (nodes << 1 | _WAITING)
+        return np.where(nodes == NO_NODE, _VACANT, packed)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, most: int) -> np.ndarray:
         """Choose near candidates, passing over those that are nearer to one already chosen."""
@@ -128,3 +158,15 @@ class Graph:
             offered = lists[some, : (held + gained)[some].max()]
             lists[some, :width] = self._select(touched[some], offered, width)
         layer[touched] = lists[:, :width]
+
+
+def _nodes_of(candidates: np.ndarray) -> np.ndarray:
+    return candidates.astype(np.int32) >> 1
+
+
+def _without_repeats(nodes: np.ndarray) -> np.ndarray:
+    """Keep each node once in its row, and drop the columns in which no row has any."""
+    nodes = np.sort(nodes)
+    nodes[:, :-1][nodes[:, :-1] == nodes[:, 1:]] = NO_NODE
+    nodes = np.sort(nodes)
+    return nodes[:, (nodes.max(axis=0) == NO_NODE).sum() :]

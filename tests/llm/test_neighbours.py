@@ -6,6 +6,7 @@ import pytest
 from pulsefold.llm import queries
 from pulsefold.llm.neighbours import Settings, build_index, nearest_neighbours
 from pulsefold.llm.neighbours.graph import NO_NODE, Graph
+from pulsefold.llm.neighbours.routing import directions
 from tests.builders import frame, rows
 from tests.llm.corpus import stored, with_clashing_columns
 
@@ -44,6 +45,36 @@ def test_the_graph_is_layered_and_has_no_loops_or_repeated_links():
     assert (graph.search(graph.vectors[:200], 32)[:, 0] == np.arange(200)).all()
 
 
+def unit_vectors(count: int, dimensions: int) -> np.ndarray:
+    return directions(np.random.default_rng(count).normal(size=(count, dimensions)))
+
+
+def test_a_beam_as_wide_as_the_graph_finds_each_node_once_and_in_order():
+    graph, wanted = Graph.build(unit_vectors(300, 8), 6, 32), unit_vectors(20, 8)
+    found = graph.search(wanted, 310)
+    assert (np.sort(found[:, :300]) == np.arange(300)).all() and (found[:, 300:] == NO_NODE).all()
+    cosines = np.take_along_axis(wanted @ graph.vectors.T, found[:, :300], axis=1)
+    assert (np.diff(cosines) < 1e-6).all()
+
+
+def test_a_shard_widens_a_beam_that_is_too_narrow_for_it(spark):
+    records = list(enumerate(unit_vectors(1500, 32).tolist()))
+    table, expected = frame(spark, SCHEMA, records), brute_force(records, 15)
+
+    def reached(wanted_recall: float) -> float:
+        settings = Settings(400, degree=6, search_beam=6, max_cells=1, recall=wanted_recall)
+        index, wanted = build_index(table, settings), table.where("vec_id % 15 = 0")
+        return recall(nearest_neighbours(index, wanted, 5, settings), expected)
+
+    assert reached(0) < 0.8 and reached(0.97) >= 0.95
+
+
+def test_shards_grow_with_the_table_until_they_fill_a_task():
+    sizes = [Settings().rows_per_shard(total, 10, 64) for total in (0, 10**5, 10**6, 10**10)]
+    assert sizes == [8192, 10**4, 10**5, 2**17]
+    assert Settings().rows_per_shard(10**4, 10, 4096) == 2048
+
+
 @pytest.mark.parametrize("cells", [1, 3], ids=["by hash", "by centroid"])
 def test_recall_over_shards_with_a_third_of_the_rows_in_one_spot(spark, cells):
     dice = np.random.default_rng(1)
