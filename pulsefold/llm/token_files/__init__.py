@@ -5,7 +5,7 @@
     <folder>/00000007.docs     the documents' ids
     <folder>/manifest/         a Parquet row per shard; the corpus counts once this is written
 
-Each task encodes one range of documents straight into its shard, so the ids are never shuffled and
+A task encodes each range of documents straight into its shard, so the ids are never shuffled and
 no task waits for another. A shard's place in the whole sequence is the prefix sum of the sizes of
 the shards before it, which the manifest holds as `first_token` and `first_document`.
 """
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from pulsefold import filesystem
 from pulsefold.llm.batches import broadcast, text_portions
-from pulsefold.llm.columns import valid_text
-from pulsefold.llm.token_files.encoder import Encoder, Vocabulary
+from pulsefold.llm.token_files.encoder import LastingEncoder, Vocabulary
+from pulsefold.llm.token_files.order import in_shards, shard_numbers
 from pulsefold.llm.token_files.shards import SUMMARY, Shard, write_shard
-from pulsefold.operators.tuning import task_count
+from pulsefold.sinks.files import consecutive
 
 _MANIFEST = f"{SUMMARY}, first_token bigint, first_document bigint"
+_MOVED_ROWS = "Two tasks wrote one shard, as the documents moved between reads; store them first"
 
 
 def write_token_files(
@@ -31,29 +32,28 @@ def write_token_files(
 ) -> DataFrame:
     """Encode the `text` of all rows in ascending order of `doc_id`, and return the manifest.
 
-    A shard holds about `shard_bytes` of the input. `folder` must not hold a finished corpus.
+    A shard holds about `shard_bytes` of the input, or one block of an input that is stored in
+    ranges of ids. `folder` must not hold a finished corpus.
 
     A null text is empty, and so has just the end id. Null ids come first. Rows that share an id are
     ordered by a hash of their text, and a repeated row is written again. No rows give no shards.
     """
     spark = documents.sparkSession
-    root, shared = filesystem.qualify(spark, folder), broadcast(spark, vocabulary)
-    texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    # The input's partition decides nothing but where a long run of equal rows may be cut.
-    keyed = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    tasks = task_count(documents, shard_bytes)
-    ranges = keyed.repartitionByRange(tasks, "doc_id", "hash", "origin")
-    in_order = ranges.sortWithinPartitions("doc_id", "hash")
+    root, shared = filesystem.qualify(spark, folder), broadcast(spark, LastingEncoder(vocabulary))
+    in_order, first_ids = in_shards(documents, shard_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        portions = (batch[some] for batch in batches for some in text_portions(batch["text"]))
-        encoded = ((rows["doc_id"], *encoder.encode(rows["text"])) for rows in portions)
-        return write_shard(root, encoded)
+        dealt = (b.append_column("shard", shard_numbers(b["doc_id"], first_ids)) for b in batches)
+        for (shard,), own in consecutive(dealt, "shard"):
+            portions = (batch[some] for batch in own for some in text_portions(batch["text"]))
+            encoded = ((rows["doc_id"], *shared.value.encode(rows["text"])) for rows in portions)
+            yield write_shard(root, shard, encoded)
 
-    shards = in_order.select("doc_id", "text").mapInArrow(write, SUMMARY)
-    # There is one row here for each task.
+    # There is one row here for each shard.
     so_far = Window.orderBy("shard")
+    written = in_order.mapInArrow(write, SUMMARY).withColumn("before", F.lag("shard").over(so_far))
+    is_whole = F.assert_true(~F.col("shard").eqNullSafe(F.col("before")), _MOVED_ROWS).isNull()
+    shards = written.where(is_whole).drop("before")
     bases = {
         "first_token": F.sum("n_tokens").over(so_far) - F.col("n_tokens"),
         "first_document": F.sum("n_documents").over(so_far) - F.col("n_documents"),

@@ -38,7 +38,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded memory of the ids of the words that it has met."""
+    """A tokenizer with a bounded memory of the ids of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
@@ -92,6 +92,18 @@ class Encoder:
         return np.array(ids, self._id_type).tobytes()
 
 
+class LastingEncoder:
+    """An encoder that is made on first use. As a broadcast, it serves all the tasks of a worker."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._encoder = vocabulary, None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Do as `Encoder.encode` does, with the words that earlier tasks have met still known."""
+        self._encoder = self._encoder or Encoder(self._vocabulary)
+        return self._encoder.encode(texts)
+
+
 def _words(texts: pa.Array) -> Tokens:
     """Split at white space, and before a full stop or comma that follows a letter from a to z."""
     data, offsets = flat_bytes(texts)

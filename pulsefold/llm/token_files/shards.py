@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 
 from pulsefold.filesystem import connect, writing
 from pulsefold.llm.batches import portions
@@ -26,15 +25,13 @@ _IDS_AT_ONCE = 1 << 20
 
 
 def write_shard(
-    root: str, encoded: Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
-) -> Iterator[pa.RecordBatch]:
-    """Stream portions of document ids, token ids and lengths into this task's shard, if any.
+    root: str, shard: int, encoded: Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
+) -> pa.RecordBatch:
+    """Stream one or more portions of document ids, token ids and lengths into a shard.
 
-    Yields its `SUMMARY`. A repeated task writes the same bytes, and replaces each file whole.
+    Returns its `SUMMARY`. A repeated task writes the same bytes, and replaces each file whole.
     """
-    if (first := next(encoded, None)) is None:
-        return
-    shard = TaskContext.get().partitionId()
+    first = next(encoded)
     storage, stem = connect(_stem(root, shard))
     n_tokens = n_documents = n_unnamed = 0
     with (
@@ -50,7 +47,7 @@ def write_shard(
             n_tokens += len(ids)
             n_documents += len(doc_ids)
             n_unnamed += doc_ids.null_count
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "shard": pa.array([shard], pa.int32()),
             "id_bytes": [ids.itemsize],

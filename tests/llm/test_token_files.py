@@ -2,14 +2,16 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from pulsefold.llm import queries
+from pulsefold.llm import queries, token_files
 from pulsefold.llm.token_files import Vocabulary, encoder, read_token_files, write_token_files
+from pulsefold.llm.token_files.order import in_shards
 from pulsefold.llm.token_files.shards import Shard
 from tests.builders import ordered, rows
 from tests.llm.corpus import prose, stored, texts, with_clashing_columns
@@ -84,6 +86,55 @@ def test_the_files_are_bare_arrays_that_the_bases_join_up(spark, tmp_path):
         Shard(tmp_path.as_uri(), manifest.to_pylist()[0])
 
 
+def in_files(spark, folder, parts: list[list[tuple]]):
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    folder.mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(pa.table(list(zip(*part)), schema=schema), folder / f"{number}.parquet")
+    return spark.read.parquet(str(folder))
+
+
+def ranges_of_ten() -> list[list[tuple]]:
+    firsts = (30, -10, 70, 0, 50, 20, 90, 60)
+    return [[(n, prose(n + 10, n % 7)) for n in range(at + 9, at - 1, -1)] for at in firsts]
+
+
+@pytest.mark.parametrize(
+    ("added", "stays"),
+    [
+        ([], True),
+        ([(35, "a repeated id"), (40, None)], True),
+        ([(29, "an id that another file has")], False),
+        ([(None, "no id")], False),
+        ([(35, "most of the rows")] * 200, False),
+    ],
+)
+def test_files_that_hold_ranges_of_ids_are_encoded_where_they_lie(spark, tmp_path, added, stays):
+    first, *others = ranges_of_ten()
+    documents = in_files(spark, tmp_path / "texts", [first + added, *others]).coalesce(2)
+    plan = in_shards(documents, 1 << 20).rows._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange" not in plan) == stays
+
+    manifest = write_token_files(documents, str(tmp_path / "a"), WORDS)
+    write_token_files(documents.repartition(3, "text"), str(tmp_path / "b"), WORDS)
+    found, shuffled = (rows(read_token_files(spark, str(tmp_path / name))) for name in "ab")
+    assert found == shuffled and len(found) == 80 + len(added)
+    if stays:
+        starts = [-10, 0, 20, 30, 50, 60, 70, 90]
+        assert rows(manifest, "shard", "first_doc_id") == list(enumerate(starts))
+
+
+def test_documents_that_move_between_reads_leave_no_corpus(spark, tmp_path, monkeypatch):
+    documents, folder = in_files(spark, tmp_path / "texts", ranges_of_ten()), str(tmp_path / "ids")
+    order = in_shards(documents, 1 << 20)
+    moved = order._replace(rows=order.rows.repartition(2).sortWithinPartitions("doc_id"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="moved between reads"):
+        patch.setattr(token_files, "in_shards", lambda *_: moved)
+        write_token_files(documents, folder, WORDS)
+    write_token_files(documents, folder, WORDS)
+    assert read_token_files(spark, folder).count() == 80
+
+
 def test_odd_rows(spark, tmp_path):
     made = [(5, None), (4, ""), (None, "no id"), (0, " \n"), *[(3, "twice")] * 2, (3, "same id")]
     made += [(2, prose(1, 400_000)), (1, "x" * 5000)]
