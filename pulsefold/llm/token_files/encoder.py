@@ -1,22 +1,35 @@
-"""Encode texts with the tokenizers library, asking it about each distinct word only once."""
+"""Encode texts with the tokenizers library, asking it about each distinct word only once.
+
+Words of letters alone take quicker ways through the library. A probe text decides whether those,
+and encoding word by word at all, give the same ids as the whole text does for a given tokenizer.
+"""
 
-import itertools
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pulsefold.llm.batches import Tokens, flat_bytes, offsets_of
 
 _WORDS_A_CALL = 256
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 150
+_PACKED = pa.large_binary()
+
+# Each portion of text is held against all known words, so rare ones cost more than they save.
+_CACHE_BYTES = 16 << 20
+
+# The ids of some words end to end, with where each word starts and the last one ends.
+_Ids = tuple[np.ndarray, np.ndarray]
+_Way = Callable[[list[str]], _Ids]
 
 # A tokenizer that keeps white space, or looks beyond a word, encodes this unlike its `_words`.
 _PROBE = " It's  a\ttest ,of\nΟΔΟΣ ́e\r\n12 34\x0b'll\x0c!! ?? so, e.g. this.) one,two end. "
+_PROBE += "The quickBrown FOX jumps over a lazydog Déjà İki слово "
 
 
 @dataclass(frozen=True)
@@ -44,48 +57,77 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._end_id = vocabulary.end_id
-        highest = max(self._end_id, *tokenizer.get_vocab().values())
-        self._id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
+        self._model_alone = Tokenizer(tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
+        self._end_id, tokens = vocabulary.end_id, tokenizer.get_vocab()
+        self._id_type = np.dtype("<u2" if max(self._end_id, *tokens.values()) < 1 << 16 else "<u4")
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in tokens.items() if token.endswith(suffix)]] = True
+
         probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
-        words, index, _ = _words(pa.array([probe]))
-        apart = b"".join(self._pack_words(words.take(index).to_pylist()))
-        self._by_word = self._pack_text(probe) == apart
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        quick, general = [self._any_words, self._letters, self._a_to_z], [self._any_words] * 3
+        self._by_word = next((ways for ways in (quick, general) if self._agree(ways, probe)), None)
+        self._known = pa.record_batch({"word": pa.array([], "string"), "ids": _in_places([])})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of non-null texts end to end, each with its end id, and their lengths."""
         if self._by_word:
             words, index, text = _words(texts)
-            data, offsets = flat_bytes(self._look_up(words.to_pylist()).take(index))
-            offsets = offsets[offsets_of(np.bincount(text, minlength=len(texts)))]
+            data, offsets = flat_bytes(self._look_up(words).take(index))
+            offsets = offsets[text.searchsorted(np.arange(len(texts) + 1))]
         else:
             data, offsets = flat_bytes(pa.array(map(self._pack_text, texts.to_pylist()), "binary"))
         bounds = offsets // self._id_type.itemsize
         return np.insert(data.view(self._id_type), bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _look_up(self, words: list[str]) -> pa.Array:
+    def _agree(self, ways: list[_Way], text: str) -> bool:
+        words, index, _ = _words(pa.array([text]))
+        apart = self._pack_words(words, ways).take(index)
+        return b"".join(apart.to_pylist()) == self._pack_text(text)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """Return the packed ids of distinct words. Frequent words come early, so the first stay."""
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_A_CALL):
-            places = missing[first : first + _WORDS_A_CALL]
-            new = [words[place] for place in places]
-            found = self._pack_words(new)
-            for place, ids in zip(places, found):
-                packed[place] = ids
-            if self._known_bytes < _CACHE_BYTES:
-                self._known.update(zip(new, found))
-                self._known_bytes += sum(map(len, new + found)) + _ENTRY_BYTES * len(new)
-        return pa.array(packed, pa.large_binary())
-
-    def _pack_words(self, words: list[str]) -> list[bytes]:
+        places = pc.index_in(self._known["word"], words)
+        met, own_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), met)
+        new = words.take(missing)
+        found = self._pack_words(new, self._by_word)
+        if self._known.nbytes < _CACHE_BYTES:
+            learned = pa.record_batch({"word": new, "ids": found})
+            self._known = pa.concat_batches([self._known, learned])
+        return _in_places([(met, own_ids), (missing, found)])
+
+    def _pack_words(self, words: pa.Array, ways: list[_Way]) -> pa.Array:
+        """Encode words in three `ways`: for any word, for letters, and for those from A to Z."""
+        tests = pc.utf8_is_alpha(words), pc.ascii_is_alpha(words)
+        kinds, parts = sum(passed.cast(pa.int8()).to_numpy() for passed in tests), []
+        for kind, way in enumerate(ways):
+            of_kind = np.flatnonzero(kinds == kind)
+            for first in range(0, len(of_kind), _WORDS_A_CALL):
+                places = of_kind[first : first + _WORDS_A_CALL]
+                ids, bounds = way(words.take(places).to_numpy(zero_copy_only=False).tolist())
+                buffers = [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]
+                parts.append((places, pa.Array.from_buffers(_PACKED, len(places), buffers)))
+        return _in_places(parts)
+
+    def _any_words(self, words: list[str]) -> _Ids:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, self._id_type).tobytes()
         sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        bounds = offsets_of(sizes * self._id_type.itemsize).tolist()
-        return [data[start:stop] for start, stop in itertools.pairwise(bounds)]
+        return np.array(encoding.ids, self._id_type), offsets_of(sizes)
+
+    def _letters(self, words: list[str]) -> _Ids:
+        return self._cut_at_word_ends(self._tokenizer, " ".join(words), words)
+
+    def _a_to_z(self, words: list[str]) -> _Ids:
+        return self._cut_at_word_ends(self._model_alone, " ".join(words).lower(), words)
+
+    def _cut_at_word_ends(self, tokenizer: Tokenizer, text: str, words: list[str]) -> _Ids:
+        """Encode words as one text, without the library's costly record of where each id lies."""
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._id_type)
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int64)
+        return (ids, bounds) if len(bounds) == len(words) + 1 else self._any_words(words)
 
     def _pack_text(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -104,6 +146,14 @@ class LastingEncoder:
         return self._encoder.encode(texts)
 
 
+def _in_places(parts: list[tuple[np.ndarray, pa.Array]]) -> pa.Array:
+    """Put together one array from parts, each of which holds the values at some of its places."""
+    places = np.concatenate([np.zeros(0, np.intp), *(some for some, _ in parts)])
+    sources = np.empty_like(places)
+    sources[places] = np.arange(len(places))
+    return pa.concat_arrays([pa.array([], _PACKED), *(values for _, values in parts)]).take(sources)
+
+
 def _words(texts: pa.Array) -> Tokens:
     """Split at white space, and before a full stop or comma that follows a letter from a to z."""
     data, offsets = flat_bytes(texts)

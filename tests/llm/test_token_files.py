@@ -1,3 +1,4 @@
+import json
 import zlib
 
 import numpy as np
@@ -45,6 +46,21 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(word_encoder, some):
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_every_character_is_encoded_as_a_word_as_the_library_does(word_encoder):
+    points = [*range(0xD800), *range(0xE000, 0x12000)]
+    some = [" ".join(map(chr, points[at : at + 64])) for at in range(0, len(points), 64)]
+    expected = [token for text in some for token in by_the_library(text)]
+    assert word_encoder.encode(pa.array(some))[0].tolist() == expected
+
+
+def test_the_quick_ways_are_taken_only_where_they_give_the_same_ids(word_encoder):
+    definition = json.dumps({**json.loads(WORDS.definition), "normalizer": None})
+    cased, text = encoder.Encoder(Vocabulary(definition, 1)), "Capitals STAY here"
+    assert len(set(word_encoder._by_word)) == 3 and len(set(cased._by_word)) == 1
+    expected = by_the_library(text, Tokenizer.from_str(definition))
+    assert cased.encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(encoder, "_CACHE_BYTES", 1)
     forgetful, text = encoder.Encoder(WORDS), prose(1, 2000)
