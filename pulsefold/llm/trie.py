@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.llm.columns import or_empty
-from pulsefold.operators.groups import Groups, earlier, group_sizes
+from pulsefold.operators.groups import Groups, Sizes, earlier, group_sizes
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.workspace import materialize
 
@@ -77,7 +77,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, width:
     whole = reduce(DataFrame.union, (_whole_conversations(tier, width) for tier in tiers))
     paths = materialize(_grow(_as_paths(whole.limit(0)), 1 << longest.bit_length(), tiers))
 
-    finals = paths.select(F.col("end").alias("node"), F.col("ending").alias("digest")).dropna()
+    finals = paths.select("end", "ending").toDF("node", "digest").dropna().distinct()
     ends, members = whole.join(finals, "digest").select("conv_id", "node"), whole.select("conv_id")
     if conversations is not None:
         listed = conversations.select(F.col("conv_id").cast("long")).distinct()
@@ -134,18 +134,27 @@ def _tiers(turns: DataFrame, width: int) -> tuple[list[_Tier], int]:
         )
     )
     sizes = group_sizes(described, ["conv_id"])
-    counted = Groups.of_size(sizes).attach(
-        described, ["turn", "digest", "row"], place=earlier(F.sum, "length")
-    )
-    tiers = [_Tier(1, _stretches(counted.fillna({"place": 0}), width))]
+    tiers = [_Tier(1, _stretches(_placed(described, sizes, width), width, "turn"))]
     while (stride := tiers[-1].stride * width) <= sizes.largest:
-        tiers.append(_Tier(stride, _stretches(tiers[-1].stretches, width)))
+        tiers.append(_Tier(stride, _stretches(tiers[-1].stretches, width, "place")))
     return tiers, sizes.largest
 
 
-def _stretches(steps: DataFrame, width: int) -> DataFrame:
+def _placed(turns: DataFrame, sizes: Sizes, width: int) -> DataFrame:
+    """Number the turns of conversations that fill several stretches. All others get `place` 0."""
+    unnumbered = turns.withColumn("place", F.lit(0).cast("long"))
+    if sizes.largest <= width:
+        return unnumbered
+    is_long = sizes.larger_than(width)
+    numbered = Groups.of_size(sizes).attach(
+        turns.where(is_long), ["turn", "digest", "row"], place=earlier(F.sum, "length")
+    )
+    return unnumbered.where(~is_long).unionByName(numbered.fillna({"place": 0}))
+
+
+def _stretches(steps: DataFrame, width: int, order: str) -> DataFrame:
     step = F.struct("digest", "chars").alias("step")
-    in_order = F.sort_array(F.collect_list(F.struct("place", step)))["step"]
+    in_order = F.sort_array(F.collect_list(F.struct(order, step)))["step"]
     packed = steps.groupBy("conv_id", F.shiftright("place", width.bit_length() - 1)).agg(
         in_order, F.sum("length"), F.sum("chars")
     )
@@ -168,7 +177,7 @@ def _as_paths(conversations: DataFrame) -> DataFrame:
     A path lies in the forests under all its `roots`. It starts below the last of them, at `depth`,
     and has `length` turns. If it reaches the bottom of its forest, `end` names its last node.
     `ending` is the digest of the conversations that end with it. A path with a `graft` only traces
-    the prefix above that cut, and has no members of its own.
+    the prefix above that cut, short of the cut's own node, and has no members of its own.
     """
     nothing = F.lit(None).cast("binary")
     return conversations.select(
@@ -185,7 +194,10 @@ def _as_paths(conversations: DataFrame) -> DataFrame:
 
 
 def _grow(paths: DataFrame, height: int, tiers: list[_Tier]) -> DataFrame:
-    """Reduce forests of a `height` to single edges. A conversation joins in at its first cut."""
+    """Reduce forests of a `height` to single edges. A conversation joins in at its first cut.
+
+    Equal edges are left unmerged, as they are merged into nodes anyway.
+    """
     if height == 1:
         return paths
     half = height // 2
@@ -193,7 +205,8 @@ def _grow(paths: DataFrame, height: int, tiers: list[_Tier]) -> DataFrame:
         tiers = tiers[:-1]
         paths = _unpack(paths, tiers[-1])
     reaching = paths.unionByName(_as_paths(_of_length(tiers[-1], half, height)))
-    return _grow(_cut(reaching, half, tiers[-1].stride), half, tiers)
+    halves = _cut(reaching, half, tiers[-1].stride)
+    return _grow(_merge(halves) if half > 1 else halves, half, tiers)
 
 
 def _unpack(paths: DataFrame, tier: _Tier) -> DataFrame:
@@ -204,7 +217,7 @@ def _unpack(paths: DataFrame, tier: _Tier) -> DataFrame:
 
 
 def _cut(paths: DataFrame, half: int, stride: int) -> DataFrame:
-    """Cut paths after `half` turns, name the prefixes, and merge the halves that are equal."""
+    """Cut paths after `half` turns, name the prefixes, and trace those that a forest hangs from."""
     size, cut, goes_on = half // stride, F.col("cut"), F.col("length") > half
     prefix = F.slice("steps", 1, size)
     name = _name(F.array_prepend(prefix["digest"], F.element_at("roots", -1)))
@@ -220,6 +233,7 @@ def _cut(paths: DataFrame, half: int, stride: int) -> DataFrame:
         "steps": F.slice("steps", size + 1, size),
         "length": F.col("length") - half,
     }
+    trace = upper | {"roots": F.slice("roots", -1, 1), "length": upper["length"] - 1, "graft": cut}
 
     def path(**changes: Column) -> Column:
         return F.struct(*[changes.get(field, F.col(field)).alias(field) for field in paths.columns])
@@ -227,13 +241,10 @@ def _cut(paths: DataFrame, half: int, stride: int) -> DataFrame:
     halves = F.array(
         path(**upper),
         F.when(goes_on, path(**lower)),
-        F.when(goes_on & F.isnull("graft"), path(**upper, graft=cut)),
-    )
-    return _merge(
-        paths.withColumn("cut", F.when(F.col("length") >= half, name)).select(
-            F.inline(F.array_compact(halves))
-        )
+        F.when(goes_on & F.isnull("graft"), path(**trace)),
     )
+    named = paths.withColumn("cut", F.when(F.col("length") >= half, name))
+    return named.select(F.inline(halves)).where(F.col("length") > 0)
 
 
 def _merge(rows: DataFrame) -> DataFrame:
@@ -258,7 +269,7 @@ def _nodes(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _graft(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Total each forest, and add that to every node of the prefix that it hangs from."""
+    """Total each forest, and add that to its root and to the traced nodes above that."""
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     parents = nodes.select("node", "conv_id").toDF("parent", "parent_conv_id")
     own_totals = {
@@ -272,9 +283,9 @@ def _graft(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(*[F.sum(name).alias(prefix + name) for name in own_totals])
 
     forests = summed(own.withColumn("graft", F.explode("roots")), "graft")
-    # No prefix lies above the root's forest, which goes to the root alone.
-    hung = forests.join(edges.select("graft", "end").dropna(), "graft", "left")
-    grafted = summed(hung.withColumn("node", F.coalesce("end", "graft")), "node", "grafted_")
+    traced = forests.join(edges.select("graft", F.col("end").alias("node")), "graft")
+    hung = traced.unionByName(forests.withColumn("node", F.col("graft")))
+    grafted = summed(hung, "node", "grafted_")
     totals = [(F.col(n) + F.coalesce(f"grafted_{n}", F.lit(0))).alias(n) for n in own_totals]
     place = ["node", "parent", "turn_digest", "conv_id", "depth", "parent_conv_id"]
     return own.join(grafted, "node", "left").select(*place, "n_convs", "n_children", *totals)

@@ -86,6 +86,15 @@ def test_tied_turns_have_one_order_and_nodes_lead_back_to_their_texts(spark):
     assert rows(labelled, "text", "n_convs") == [("a", 2), ("b", 2)]
 
 
+def test_conversations_of_one_row_and_of_several_order_their_ties_alike(spark):
+    opening = [(None, "u", "a"), (None, "u", "b"), (0, "u", "c"), (0, "u", "d")]
+    own = {1: opening[:2], 2: opening, 3: [(1, "u", "e"), *reversed(opening)]}
+    turns = frame(spark, SCHEMA, [(n, *turn) for n in own for turn in own[n]])
+    nodes = build_trie(turns, width=4).nodes
+    assert rows(nodes, "depth", "n_convs") == list(enumerate([3, 3, 3, 2, 2, 1]))
+    assert rows(nodes, "depth", "saved_chars") == list(enumerate([6, 6, 4, 2, 1, 0]))
+
+
 def test_odd_rows(spark):
     long = "x" * 2_000_000
     made = [
