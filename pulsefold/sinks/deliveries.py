@@ -32,6 +32,9 @@ DELIVERY = [TABLE, RUN_ID, SENDER]
 # The month of the rows that announce a delivery, which sort before its records.
 _ANNOUNCEMENT = NO_MONTH - 1
 
+# The sender of the empty file from which readers learn the columns of a run that has no rows.
+_NOBODY = "no_rows"
+
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -92,9 +95,10 @@ class _Files(NamedTuple):
         for (month,), records in months:
             count += self._write(self._path(month), extras, records)
             stale.discard(self._path(month))
-        # A run without any rows still gets a file, from which readers learn the columns.
-        if is_new_run and not count:
-            stale.add(self._path(NO_MONTH))
+        # The run's folder does not show that it has a file: a lost task may have left it empty.
+        blank = self._replace(sender=_NOBODY)._path(NO_MONTH)
+        if not (count or stale or self.storage.get_file_info(blank).is_file):
+            stale.add(blank)
         for path in stale:
             self._write(path, extras, [])
         return count

@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import itertools
+import os
 import zipfile
 from pathlib import Path
 from unittest import mock
@@ -239,3 +240,18 @@ def stop(owner, name: str, after_calls: int = 0):
 
     with mock.patch.object(owner, name, stopping), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+@contextlib.contextmanager
+def lost_while_writing(module):
+    """Expect the block to fail, because a task's process ends amid a file, with no clean-up."""
+    original = module.writing
+
+    @contextlib.contextmanager
+    def dying(storage, path: str):
+        with original(storage, path) as file:
+            yield file
+            os._exit(1)
+
+    with mock.patch.object(module, "writing", dying), pytest.raises(Exception, match="crashed"):
+        yield

@@ -13,7 +13,7 @@ from pulsefold.jobs.appointments import form_of, published_appointments, publish
 from pulsefold.plans.appointments.feeds import PHYSIO
 from pulsefold.sinks import deliveries, extras
 from pulsefold.sinks.extras import ExtraColumns
-from tests.builders import PEOPLE, day, put_files, rows, stop, table
+from tests.builders import PEOPLE, day, lost_while_writing, put_files, rows, stop, table
 
 FORM = form_of(PHYSIO)
 
@@ -119,6 +119,17 @@ def test_a_long_file_is_streamed_and_a_stopped_load_can_be_repeated(
     assert rows(ExtraColumns(store).read(), "column") == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_a_lost_task_leaves_no_table_unreadable(upload, store, monkeypatch):
+    monkeypatch.setattr(appointments, "task_count", lambda *_: 1)
+    with lost_while_writing(deliveries):
+        upload({1: feed([])})
+    assert list(Path(store.root, FORM.name).rglob(f"{filesystem.UNFINISHED}*"))
+
+    upload({1: feed([])})
+    for name in (FORM.name, "quarantine/appointment dates", "quarantine/booking files"):
+        assert rows(store.read(name)) == []
+
+
 @pytest.mark.parametrize(
     ("owner", "step"), [(extras, "_name_columns"), (filesystem, "rename")], ids=["naming", "commit"]
 )
