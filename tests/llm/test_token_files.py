@@ -14,7 +14,7 @@ from pulsefold.llm import queries, token_files
 from pulsefold.llm.token_files import Vocabulary, encoder, read_token_files, write_token_files
 from pulsefold.llm.token_files.order import in_shards
 from pulsefold.llm.token_files.shards import Shard
-from tests.builders import ordered, rows
+from tests.builders import lost_while_writing, ordered, rows
 from tests.llm.corpus import prose, stored, texts, with_clashing_columns
 
 WORDS = Vocabulary.load("word_bpe_49k.json", 1)
@@ -151,6 +151,17 @@ def test_documents_that_move_between_reads_leave_no_corpus(spark, tmp_path, monk
     assert read_token_files(spark, folder).count() == 80
 
 
+def test_the_half_written_shard_of_a_lost_task_is_never_read(spark, tmp_path):
+    made = [(n, prose(n, 20)) for n in range(30)]
+    with lost_while_writing(token_files.shards):
+        write_token_files(texts(spark, made), str(tmp_path), WORDS)
+    assert not list(tmp_path.glob("*.ids"))
+
+    write_token_files(texts(spark, made), str(tmp_path), WORDS)
+    found = rows(read_token_files(spark, str(tmp_path)), "doc_id", "ids")
+    assert found == [(n, packed(by_the_library(text))) for n, text in made]
+
+
 def test_odd_rows(spark, tmp_path):
     made = [(5, None), (4, ""), (None, "no id"), (0, " \n"), *[(3, "twice")] * 2, (3, "same id")]
     made += [(2, prose(1, 400_000)), (1, "x" * 5000)]
