@@ -3,7 +3,8 @@
 A Spark window sends each group to a single task. That is the cheapest plan while groups are
 small, and a stalled job once a guest account holds a third of the table. `Groups` measures the
 groups, and works on the hot ones in slices whose subtotals are carried from one to the next. All
-other groups keep the plain window. The results are the same either way.
+other groups keep the plain window, in as many tasks as their rows need. The results are the same
+either way.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike, as_column
 from pulsefold.operators.joins import null_safe_join
+from pulsefold.operators.tuning import partition_into, sorting_tasks
 from pulsefold.workspace import materialize
 
 # A group is split if it outweighs a task's fair share of the table. That share is taken to be at
@@ -77,6 +79,11 @@ class Sizes:
     largest: int
     total: int
 
+    @property
+    def tasks(self) -> int | None:
+        """The `sorting_tasks` for all the rows."""
+        return sorting_tasks(self.counts.sparkSession, self.total)
+
     def larger_than(self, limit: float) -> Column:
         """Return a test, on the keys of a row, that all the groups above `limit` pass."""
         bucket = F.pmod(F.hash(*self.keys), F.lit(_KEY_BUCKETS))
@@ -93,11 +100,15 @@ def group_sizes(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Sizes
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of rows that share `keys`, and whether to `split` all of them or `only` some."""
+    """The groups of rows that share `keys`, and whether to `split` all of them or `only` some.
+
+    The groups that stay whole are dealt to so many `tasks`, or else to as many as Spark chooses.
+    """
 
     keys: Sequence[str]
     split: bool
     only: Column | None = None
+    tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Groups:
@@ -112,12 +123,12 @@ class Groups:
         allowed = int(settings.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
         limit = min(max(fair_share, _ROWS_WORTH_SPLITTING), allowed)
         if sizes.largest <= limit:
-            return cls(sizes.keys, split=False)
-        return cls(sizes.keys, split=True, only=sizes.larger_than(limit))
+            return cls(sizes.keys, split=False, tasks=sizes.tasks)
+        return cls(sizes.keys, split=True, only=sizes.larger_than(limit), tasks=sizes.tasks)
 
     def by(self, *more_keys: str) -> Groups:
-        """Return finer groups. They are no larger, so they need no measuring."""
-        return replace(self, keys=[*self.keys, *more_keys])
+        """Return finer groups. They are no larger, so they need no measuring or dealing out."""
+        return replace(self, keys=[*self.keys, *more_keys], tasks=None)
 
     def apart(self, rows: DataFrame, work: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
         """Do `work` on the ordinary and on the hot groups separately, and stack the results.
@@ -126,7 +137,7 @@ class Groups:
         """
         if self.only is None:
             return work(self, rows)
-        ordinary = work(Groups(self.keys, split=False), rows.where(~self.only))
+        ordinary = work(replace(self, split=False, only=None), rows.where(~self.only))
         return ordinary.unionByName(work(Groups(self.keys, split=True), rows.where(self.only)))
 
     def colocate(self, rows: DataFrame) -> DataFrame:
@@ -134,7 +145,8 @@ class Groups:
 
         If any must be split, the rows stay where they are.
         """
-        return rows if self.split else rows.repartition(*self.keys)
+        tasks = [self.tasks] if self.tasks else []
+        return rows if self.split else rows.repartition(*tasks, *self.keys)
 
     def attach(
         self, rows: DataFrame, order: Sequence[ColumnLike] = (), /, **folds: Fold
@@ -148,7 +160,7 @@ class Groups:
             return self.apart(rows, lambda groups, part: groups.attach(part, order, **folds))
         if self.split:
             return self._attach_in_slices(rows, order, folds)
-        return rows.withColumns(
+        return partition_into(rows, self.tasks, *self.keys).withColumns(
             {
                 name: fold.aggregate(fold.value).over(_frame(fold, self.keys, order))
                 for name, fold in folds.items()

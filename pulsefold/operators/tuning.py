@@ -2,13 +2,17 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The session setting for how many narrow rows a task that sorts them should get, and its default.
+TASK_ROWS = "spark.pulsefold.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 # Spark cuts files into splits of 4 to 128 MB, so a table below the first size per core leaves at
 # least half of the cores idle.
 _SMALL_BYTES_PER_CORE = 2 << 20
@@ -53,6 +57,28 @@ def task_count(rows: DataFrame, task_bytes: int) -> int:
     return max(wanted, _cores(rows))
 
 
+def sorting_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """Return how many tasks should sort so many rows, or None if one for each core is enough.
+
+    Adaptive execution sizes partitions by their compressed bytes, which for repetitive rows are
+    a small part of what a sort holds. Nor does it ever make more than the session's number of
+    them, which here is the least.
+    """
+    wanted = math.ceil(row_count / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))))
+    usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if wanted <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    return min(max(wanted, usual), _MAX_TASKS)
+
+
+def partition_into(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Partition by `keys` into the `sorting_tasks`, or without any leave the shuffle to Spark.
+
+    Rows that already lie that way are not shuffled again.
+    """
+    return rows.repartition(tasks, *keys) if tasks and keys else rows
+
+
 def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
     """Broadcast a lookup table of up to a megabyte, even where Spark's own threshold is off.
 
