@@ -80,3 +80,9 @@ def test_power_curve_tasks_follow_the_points(configure, points):
 
 def test_several_steps_within_rides_share_one_shuffle(points):
     assert_points_go_to_twelve_tasks([power.power_curve(points)])
+
+
+def test_resampling_tasks_follow_the_points_beside_a_hot_ride(spark, configure, points):
+    hot = table(spark, "trackpoints", ride("tt_1_Guest.tcx", range(300), watts=150.0))
+    configure({MAX_GROUP_ROWS: 200})
+    assert_spread_and_unchanged(configure, lambda: power.ride_resample(points.union(hot)))
