@@ -86,3 +86,7 @@ def test_resampling_tasks_follow_the_points_beside_a_hot_ride(spark, configure,
     hot = table(spark, "trackpoints", ride("tt_1_Guest.tcx", range(300), watts=150.0))
     configure({MAX_GROUP_ROWS: 200})
     assert_spread_and_unchanged(configure, lambda: power.ride_resample(points.union(hot)))
+
+
+def test_end_power_tasks_follow_the_points(configure, points):
+    assert_spread_and_unchanged(configure, lambda: power.trial_end_power(points))
