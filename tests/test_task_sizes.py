@@ -90,3 +90,8 @@ def test_resampling_tasks_follow_the_points_beside_a_hot_ride(spark, configure,
 
 def test_end_power_tasks_follow_the_points(configure, points):
     assert_spread_and_unchanged(configure, lambda: power.trial_end_power(points))
+
+
+def test_reliability_spreads_both_the_scoring_and_the_search_for_copies(points, stored):
+    assert rows(reliability.trial_reliability(points), "rides") == [(RIDES,)] * 5
+    assert_points_go_to_twelve_tasks(stored, shuffles=2)
