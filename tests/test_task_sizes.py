@@ -95,3 +95,8 @@ def test_end_power_tasks_follow_the_points(configure, points):
 def test_reliability_spreads_both_the_scoring_and_the_search_for_copies(points, stored):
     assert rows(reliability.trial_reliability(points), "rides") == [(RIDES,)] * 5
     assert_points_go_to_twelve_tasks(stored, shuffles=2)
+
+
+def test_leaderboard_tasks_follow_the_points(points, weights, stored):
+    assert set(rows(riders.trial_leaderboard(points, weights), "trials")) == {(RIDES,)}
+    assert_points_go_to_twelve_tasks(stored)
