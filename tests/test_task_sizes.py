@@ -100,3 +100,8 @@ def test_reliability_spreads_both_the_scoring_and_the_search_for_copies(points,
 def test_leaderboard_tasks_follow_the_points(points, weights, stored):
     assert set(rows(riders.trial_leaderboard(points, weights), "trials")) == {(RIDES,)}
     assert_points_go_to_twelve_tasks(stored)
+
+
+def test_progression_tasks_follow_the_points(points, weights, stored):
+    assert max(rows(riders.trial_progression(points, weights), "trial_no")) == (RIDES,)
+    assert_points_go_to_twelve_tasks(stored)
