@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import utc_day
+from pulsefold.operators.tuning import partition_into, sorting_tasks
 from pulsefold.plans.labs.values import TEST_ALIASES
 from pulsefold.plans.rides.points import match_people, rider_key
 from pulsefold.sources.tables import PANEL_TESTS
+from pulsefold.workspace import materialize
 
 PAIRING_DAYS = 28
 
@@ -60,12 +62,14 @@ def _nearest_results(trial_days: DataFrame, result_days: DataFrame) -> DataFrame
     """Merge the two in order of days. The calendar bounds a person's rows, so none is split."""
     tests = F.lit([TEST_ALIASES.get(test, test) for test in PANEL_TESTS])
     days = trial_days.withColumn("test", F.explode(tests))
+    merged = materialize(days.unionByName(result_days, allowMissingColumns=True))
+    tasks = sorting_tasks(merged.sparkSession, merged.count())
 
     def latest_along(direction: Column) -> Column:
         results_first = Window.partitionBy("user_id", "test").orderBy(direction, F.isnull("result"))
         return F.last("result", ignorenulls=True).over(results_first)
 
-    around = days.unionByName(result_days, allowMissingColumns=True).withColumns(
+    around = partition_into(merged, tasks, "user_id", "test").withColumns(
         {"before": latest_along(F.asc("day")), "after": latest_along(F.desc("day"))}
     )
     after_is_nearer = F.datediff("after.day", "day") < F.datediff("day", "before.day")

@@ -105,3 +105,11 @@ def test_leaderboard_tasks_follow_the_points(points, weights, stored):
 def test_progression_tasks_follow_the_points(points, weights, stored):
     assert max(rows(riders.trial_progression(points, weights), "trial_no")) == (RIDES,)
     assert_points_go_to_twelve_tasks(stored)
+
+
+def test_blood_pairing_tasks_follow_the_days(spark, configure):
+    people = spark.range(600).toDF("user_id").withColumn("day", F.lit(after(0).date()))
+    result = F.struct("day", F.lit("male").alias("sex"), (F.col("user_id") / 2).alias("value"))
+    ridden = people.withColumn("power", F.lit(4.0))
+    tested = people.withColumns({"test": F.lit("ferritin"), "result": result})
+    assert_spread_and_unchanged(configure, lambda: association._nearest_results(ridden, tested))
