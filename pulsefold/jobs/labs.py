@@ -13,7 +13,7 @@ from pulsefold.operators.tuning import spread_by_range
 from pulsefold.plans.labs.patients import lab_patients
 from pulsefold.plans.labs.ranges import limits_by_sex, range_conflicts
 from pulsefold.plans.labs.reports import LABELS, Report, flags_report, full_report, low_high_report
-from pulsefold.plans.labs.results import UNFLAGGED_TESTS, as_published, judge_results
+from pulsefold.plans.labs.results import RESULT_WEIGHT, UNFLAGGED_TESTS, as_published, judge_results
 from pulsefold.plans.labs.values import TEST_ALIASES
 from pulsefold.plans.labs.workbooks import (
     WORKBOOK_PANEL,
@@ -113,9 +113,10 @@ def write_lab_reports(
         shown, headings = report.for_clinicians(panel_key)
         return report.title, write_report(shown, folder, report.title, headings=headings)
 
+    ranged = spread_by_range(results, *panel_key, sized_like=results, weight=RESULT_WEIGHT)
     written = together(
         results.sparkSession,
-        partial(write, full_report, spread_by_range(results, *panel_key, sized_like=results)),
+        partial(write, full_report, ranged),
         partial(write, flags_report, results),
         partial(write, low_high_report, results),
     )

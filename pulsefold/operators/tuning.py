@@ -34,10 +34,19 @@ def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
     return rows.repartition(_cores(rows), *keys) if _is_small(sized_like or rows) else rows
 
 
-def spread_by_range(rows: DataFrame, *order: ColumnLike, sized_like: DataFrame) -> DataFrame:
-    """Partition by ranges of `order`, with one range per core if the table is small."""
-    tasks = [_cores(rows)] if _is_small(sized_like) else []
-    return rows.repartitionByRange(*tasks, *order)
+def spread_by_range(
+    rows: DataFrame, *order: ColumnLike, sized_like: DataFrame, weight: int = 1
+) -> DataFrame:
+    """Partition by ranges of `order`, with one range per core if the table is small.
+
+    Otherwise the ranges follow the number of rows. Each row will have grown to `weight` narrow
+    ones when it is sorted, so a table of few bytes may still need many.
+    """
+    spark = rows.sparkSession
+    if _is_small(sized_like) and not sorting_tasks(spark, sized_like.count() * weight):
+        return rows.repartitionByRange(_cores(rows), *order)
+    tasks = sorting_tasks(spark, rows.count() * weight)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
 def partition_widely(rows: DataFrame, *keys: str, task_bytes: int = 16 << 20) -> DataFrame:

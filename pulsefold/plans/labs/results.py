@@ -17,6 +17,9 @@ LOW, HIGH, PHASE_SPECIFIC = "Low", "High", "phase-specific"
 # Tests that are reported but never flagged.
 UNFLAGGED_TESTS = ("adjusted_calcium",)
 
+# How many narrow rows a result counts for in a sort, with its patient and its limits as text.
+RESULT_WEIGHT = 2
+
 # The published columns, after those that identify the panel.
 RESULT_COLUMNS = [
     "first_name",
@@ -97,7 +100,8 @@ def detailed_results(
     """
     wide = with_patients(dated_panels(panels), patients)
     if ranged_by:
-        wide = spread_by_range(wide, *ranged_by, sized_like=panels)
+        weight = len(tests) * RESULT_WEIGHT
+        wide = spread_by_range(wide, *ranged_by, sized_like=panels, weight=weight)
     else:
         wide = spread(wide, "panel_id", sized_like=panels)
     return judge_results(unpivot_tests(wide, tests, "result"), limits_by_sex(ranges))

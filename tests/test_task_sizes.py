@@ -113,3 +113,11 @@ def test_blood_pairing_tasks_follow_the_days(spark, configure):
     ridden = people.withColumn("power", F.lit(4.0))
     tested = people.withColumns({"test": F.lit("ferritin"), "result": result})
     assert_spread_and_unchanged(configure, lambda: association._nearest_results(ridden, tested))
+
+
+def test_full_report_tasks_follow_the_results(spark, configure, small_data_dir):
+    configure({TASK_ROWS: 100})
+    report = lab_full_report(spark, small_data_dir)
+    assert report.rdd.getNumPartitions() >= report.count() / 100
+    configure({TASK_ROWS: 10**9})
+    assert report.collect() == lab_full_report(spark, small_data_dir).collect()
