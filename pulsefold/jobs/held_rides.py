@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsefold.jobs.time_trials import SAMPLES
-from pulsefold.plans.rides.points import POINT, RIDE, ride_catalog
+from pulsefold.operators.tuning import has_few_rows, partition_into, sorting_tasks
+from pulsefold.plans.rides.points import POINT, RIDE, per_ride, ride_catalog
 from pulsefold.plans.rides.release import first_matches, weight_spells
 from pulsefold.plans.rides.trials import Protocol, samples_of
 from pulsefold.sinks.forms import RUN_ID, FormStore
@@ -41,7 +42,8 @@ class HeldRides:
         """
         store, complete = self.store, self.store.runs(LEDGER)
         held = self._held.read() if self._held.exists() else points.limit(0)
-        new = points.join(held, POINT, "anti")
+        tasks = sorting_tasks(store.spark, points.count()) if self._held.exists() else None
+        new = partition_into(points, tasks, *POINT).join(held, POINT, "anti")
         waiting = new.unionByName(held)
         rides = ride_catalog(waiting, arrived_at=F.max("arrived_at"))
         if complete:
@@ -53,9 +55,9 @@ class HeldRides:
         samples = samples_of(waiting, matched.drop("arrived_at", "published_at"), protocol)
         store.publish(SAMPLES, samples, run_id, entered_by)
         store.write(LEDGER, matched.select(*_LEDGER_COLUMNS), run_id)
-        unmatched = rides.select(*RIDE).join(matched, RIDE, "anti")
+        unmatched = materialize(rides.select(*RIDE).join(matched, RIDE, "anti"))
         published = held.join(store.read(LEDGER), RIDE, "semi")
-        self._held.upsert(new.join(unmatched, RIDE, "semi"), delete=published)
+        self._held.upsert(_points_of(unmatched, new), delete=published)
 
     def outcomes(self) -> DataFrame:
         """Show each ride's `status`: published `on_arrival`, `released` later, or still `held`."""
@@ -79,3 +81,10 @@ class HeldRides:
     def _held(self) -> KeyedTable:
         path = f"{self.store.root}/held rides"
         return KeyedTable(self.store.spark, path, POINT, partition_by=F.xxhash64(*RIDE))
+
+
+def _points_of(rides: DataFrame, points: DataFrame) -> DataFrame:
+    """Keep the points of a stored list of `rides`. If it is short, they are not shuffled."""
+    if has_few_rows(rides):
+        return points.join(F.broadcast(rides), RIDE, "semi")
+    return per_ride(points, lambda groups, some: groups.colocate(some).join(rides, RIDE, "semi"))

@@ -14,7 +14,7 @@ from pulsefold.functions.numbers import finite
 from pulsefold.operators.groups import Groups, Sizes, group_sizes
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.operators.smoothing import in_task, tiled
-from pulsefold.operators.tuning import broadcast_if_few
+from pulsefold.operators.tuning import broadcast_if_few, partition_into
 from pulsefold.workspace import materialize
 
 # The session setting for the longest series that one task may fit, and its default. The work in a
@@ -97,17 +97,17 @@ class Smoother:
     ) -> tuple[DataFrame, DataFrame | None]:
         """Part the points of short series from those of long ones, which get a `_series` number.
 
-        Only the long ones are stored on the way.
+        The short ones go to as many tasks as they need. Only the long ones are stored on the way.
         """
         limit = int(points.sparkSession.conf.get(MAX_SERIES_ROWS, str(_DEFAULT_MAX_SERIES_ROWS)))
         sizes = sizes or group_sizes(points, self.keys)
         if sizes.largest <= limit:
-            return points, None
+            return partition_into(points, sizes.tasks, *self.keys), None
         is_long = sizes.larger_than(limit)
         names = sizes.counts.where(is_long).select(*self.keys)
         numbered = materialize(names.withColumn("_series", F.monotonically_increasing_id()))
         long = null_safe_join(points.where(is_long), broadcast_if_few(numbered), self.keys, "inner")
-        return points.where(~is_long), materialize(long)
+        return partition_into(points.where(~is_long), sizes.tasks, *self.keys), materialize(long)
 
     def _for_tiling(self, long: DataFrame) -> DataFrame:
         return long.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import format_dmy, seconds_between, utc_day
 from pulsefold.functions.text import name_key, rider_name
-from pulsefold.operators.groups import Sizes
+from pulsefold.operators.groups import Groups, Sizes
 from pulsefold.operators.tuning import spread
 from pulsefold.plans.rides.points import (
     POINT,
@@ -69,11 +69,17 @@ def samples_of(
     person = ["user_id", "weight"]
     rides = matched.groupBy(*matched.drop(*person).columns)
     rides = materialize(rides.agg(F.collect_list(F.struct(*person)).alias("people")))
-    largest, total = rides.agg(F.max("points"), F.sum("points")).first()
-    sizes = Sizes(rides.withColumnRenamed("points", "count"), RIDE, largest or 0, total or 0)
-    described = clean_points(points).join(rides.drop("points", "duration_secs"), RIDE)
-    described = spread(described, *RIDE, sized_like=points)
-    smoothed = POWER.smooth(described, "smoothed_watts", protocol.span, protocol.smoothing, sizes)
+    largest = rides.agg(F.max("points")).first()[0] or 0
+    # The join also sorts the points of the rides that it drops, so all of them count.
+    sizes = Sizes(rides.withColumnRenamed("points", "count"), RIDE, largest, points.count())
+
+    def describe(_: Groups, some: DataFrame) -> DataFrame:
+        described = some.join(rides.drop("points", "duration_secs"), RIDE)
+        return described if sizes.tasks else spread(described, *RIDE, sized_like=points)
+
+    smoothed = POWER.smooth(
+        clean_points(points), "smoothed_watts", protocol.span, protocol.smoothing, sizes, describe
+    )
     return with_ratios(smoothed.select("*", F.inline("people")), protocol.duration_secs).select(
         *POINT,
         "user_id",

@@ -121,3 +121,23 @@ def test_full_report_tasks_follow_the_results(spark, configure, small_data_dir):
     assert report.rdd.getNumPartitions() >= report.count() / 100
     configure({TASK_ROWS: 10**9})
     assert report.collect() == lab_full_report(spark, small_data_dir).collect()
+
+
+def test_release_tasks_follow_the_points(spark, configure, monkeypatch, store, points):
+    published, publish = [], FormStore.publish
+
+    def spy(self, form, samples, *args):
+        published.append(samples.localCheckpoint())
+        return publish(self, form, published[-1], *args)
+
+    monkeypatch.setattr(FormStore, "publish", spy)
+    monkeypatch.setattr(tuning, "_FEW_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    unweighed = ride("tt_1_Guest.tcx", range(5), watts=150.0, arrived_at=after(3600))
+    arrived = points.union(table(spark, "trackpoints", unweighed))
+    weigh_ins = table(spark, "weigh_ins", [(1, 1, "Ada Vale", "01/09/2023", 60.0, after(0))])
+    for _ in range(2):
+        HeldRides(store).release(arrived, weigh_ins, entered_by=7)
+    assert_spread(published[0])
+    outcomes = rows(HeldRides(store).outcomes(), "status", "samples")
+    assert outcomes == [("held", 0), *[("on_arrival", RIDE_POINTS)] * RIDES]
