@@ -141,3 +141,7 @@ def test_release_tasks_follow_the_points(spark, configure, monkeypatch, store, p
     assert_spread(published[0])
     outcomes = rows(HeldRides(store).outcomes(), "status", "samples")
     assert outcomes == [("held", 0), *[("on_arrival", RIDE_POINTS)] * RIDES]
+
+
+def test_audit_tasks_follow_the_points(configure, points):
+    assert_spread_and_unchanged(configure, lambda: quality.ride_quality_audit(points))
