@@ -145,3 +145,7 @@ def test_release_tasks_follow_the_points(spark, configure, monkeypatch, store, p
 
 def test_audit_tasks_follow_the_points(configure, points):
     assert_spread_and_unchanged(configure, lambda: quality.ride_quality_audit(points))
+
+
+def test_smoothing_tasks_follow_the_points(configure, points):
+    assert_spread_and_unchanged(configure, lambda: smoothing.smoothed_power(points))
