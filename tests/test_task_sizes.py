@@ -149,3 +149,11 @@ def test_audit_tasks_follow_the_points(configure, points):
 
 def test_smoothing_tasks_follow_the_points(configure, points):
     assert_spread_and_unchanged(configure, lambda: smoothing.smoothed_power(points))
+
+
+def test_interpolation_tasks_follow_the_points_beside_a_long_ride(spark, configure, points):
+    long = table(spark, "trackpoints", ride("tt_1_Guest.tcx", range(300), watts=150.0))
+    configure({MAX_SERIES_ROWS: 200})
+    assert_spread_and_unchanged(
+        configure, lambda: smoothing.smoothed_power(points.union(long), method="interpolated")
+    )
