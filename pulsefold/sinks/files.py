@@ -33,7 +33,7 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> in
         for (name,), parts in consecutive(batches, "relative_path"):
             with writing(storage, below(base, name)) as file:
                 for part in parts:
-                    file.write(b"".join(part["content"].to_pylist()))
+                    file.write(_joined(part["content"]))
             yield name
 
     return _count_done(pieces.select("relative_path", F.col("content").cast("binary")), write)
@@ -95,6 +95,12 @@ def below(base: str, name: str) -> str:
     return f"{base}/{name}"
 
 
+def _joined(pieces: pa.Array) -> bytes:
+    """Join binary values without making a Python object of each."""
+    as_one_list = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+    return pc.binary_join(as_one_list, pa.scalar(b"", pieces.type))[0].as_py()
+
+
 def _count_done(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[str]]) -> int:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"files": [sum(1 for _ in work(batches))]})

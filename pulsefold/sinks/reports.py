@@ -70,7 +70,7 @@ def write_report(
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back the rows that `write_report` wrote at `path`."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = _parts(spark, path).select(F.posexplode("records").alias("position", "record"))
+    records = _parts(spark, path).select(_numbered_records().alias("position", "record"))
     fields = records.where("position > 0").select(raw_fields("record").alias("fields"))
 
     def value(position: int, field: StructField) -> Column:
@@ -84,7 +84,7 @@ def report_records(spark: SparkSession, path: str) -> DataFrame:
     """Return a written report's `record_text` by `record_no`, with the header once, as record 0."""
     parts = _parts(spark, path)
     # There is one row here for each part file.
-    sizes = parts.select("part", (F.size("records") - 1).alias("rows"))
+    sizes = parts.select("part", (F.size(csv_records("text")) - 1).alias("rows"))
     in_order = Window.orderBy("part")
     offsets = sizes.select(
         "part",
@@ -92,7 +92,7 @@ def report_records(spark: SparkSession, path: str) -> DataFrame:
         (F.row_number().over(in_order) == 1).alias("is_first"),
     )
     records = parts.join(broadcast_if_few(materialize(offsets)), "part").select(
-        "rows_before", "is_first", F.posexplode("records").alias("position", "record_text")
+        "rows_before", "is_first", _numbered_records().alias("position", "record_text")
     )
     return records.where("position > 0 OR is_first").select(
         (F.col("rows_before") + F.col("position")).alias("record_no"), "record_text"
@@ -115,7 +115,12 @@ def write_csv_per_file(rows: DataFrame, files: DataFrame, order: str, folder: st
 
 def _parts(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True)
-    return texts.select("_metadata.file_name", csv_records("value")).toDF("part", "records")
+    return texts.select("_metadata.file_name", "value").toDF("part", "text")
+
+
+def _numbered_records() -> Column:
+    # Exploding a named column would make Spark filter on it first, and so split each text thrice.
+    return F.posexplode(csv_records("text"))
 
 
 def _quoted_name(name: str) -> str:

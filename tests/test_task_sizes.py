@@ -157,3 +157,10 @@ def test_interpolation_tasks_follow_the_points_beside_a_long_ride(spark, configu
     assert_spread_and_unchanged(
         configure, lambda: smoothing.smoothed_power(points.union(long), method="interpolated")
     )
+
+
+def test_a_report_s_text_is_split_once_when_its_records_are_read(spark, tmp_path):
+    notes = spark.createDataFrame([("two\nlines",), ('a "word"',), (None,)], "note string")
+    records = report_records(spark, write_report(notes, str(tmp_path), "notes"))
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert rows(records) == [(0, '"note"'), (1, '"two\nlines"'), (2, '"a ""word"""'), (3, "NA")]
