@@ -159,6 +159,12 @@ def test_interpolation_tasks_follow_the_points_beside_a_long_ride(spark, configu
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_sample_tasks_follow_the_points(configure, points, weights, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    assert_spread_and_unchanged(configure, lambda: trials.trial_samples(points, weights))
+
+
 def test_a_report_s_text_is_split_once_when_its_records_are_read(spark, tmp_path):
     notes = spark.createDataFrame([("two\nlines",), ('a "word"',), (None,)], "note string")
     records = report_records(spark, write_report(notes, str(tmp_path), "notes"))
