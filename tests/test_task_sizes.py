@@ -132,6 +132,7 @@ def test_release_tasks_follow_the_points(spark, configure, monkeypatch, store, p
 
     monkeypatch.setattr(FormStore, "publish", spy)
     monkeypatch.setattr(tuning, "_FEW_ROWS", 0)
+    monkeypatch.setattr(tuning, "_SMALL_BYTES_PER_CORE", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     unweighed = ride("tt_1_Guest.tcx", range(5), watts=150.0, arrived_at=after(3600))
     arrived = points.union(table(spark, "trackpoints", unweighed))
@@ -160,7 +161,8 @@ def test_interpolation_tasks_follow_the_points_beside_a_long_ride(spark, configu
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
-def test_sample_tasks_follow_the_points(configure, points, weights, broadcast_bytes):
+def test_sample_tasks_follow_the_points(configure, monkeypatch, points, weights, broadcast_bytes):
+    monkeypatch.setattr(tuning, "_SMALL_BYTES_PER_CORE", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     assert_spread_and_unchanged(configure, lambda: trials.trial_samples(points, weights))
 
