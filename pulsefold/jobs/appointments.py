@@ -41,7 +41,7 @@ CALENDAR = "Appointment Calendar"
 
 _UNUSABLE, _UNDATED = "quarantine/booking files", "quarantine/appointment dates"
 
-# So many bytes of stored appointments are a few thousand files for a task to write.
+# So many bytes of stored appointments are a few thousand files for a task to write or read.
 _TASK_BYTES = 4 << 20
 
 _APPOINTMENT_SCHEMA = (
@@ -178,7 +178,9 @@ def published_extras(store: FormStore, headers: Sequence[str]) -> DataFrame:
         extras = [value.alias(header) for value, header in zip(values, headers)]
         return records.select(F.lit(form.name).alias("target_form"), *shown, *extras)
 
-    return reduce(DataFrame.union, map(read, map(form_of, STANDARD_FEEDS)))
+    stored = reduce(DataFrame.union, map(read, map(form_of, STANDARD_FEEDS)))
+    # Spark counts opening a file as 4 MB, and would start a task for every few of these small ones.
+    return stored.coalesce(task_count(stored, _TASK_BYTES))
 
 
 def publish_calendar(

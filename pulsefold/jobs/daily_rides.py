@@ -8,7 +8,7 @@ in several uploads, so its summary is made anew from all of its stored samples.
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pulsefold.functions.dates import at_clock, utc_day
@@ -69,21 +69,30 @@ def publish_days(
     """Write the samples of one upload under their days, and renew the summaries of those days.
 
     No other day's files are listed or read. A retry also empties the days that only the failed
-    attempt had, so a file that was withdrawn in between leaves no rows.
+    attempt had, so a file that was withdrawn in between leaves no rows. A summarised day for which
+    the upload has no readable ride stays as it is.
     """
-    arrivals = materialize(files.groupBy(*RIDE).agg(F.max(utc_day("arrived_at")).alias("run_day")))
     # The calendar bounds this list.
-    arrived = {f"day-{day}" for day in arrivals.agg(F.collect_set("run_day")).first()[0]}
+    days, arrived, ridden = F.collect_set("run_day").alias("days"), Observation(), Observation()
+    arrivals = files.groupBy(*RIDE).agg(F.max(utc_day("arrived_at")).alias("run_day"))
+    arrivals = materialize(arrivals.observe(arrived, days))
+    points = ingest_rides(files, store, upload)
+    rides = ride_catalog(points).join(arrivals, RIDE)
+    rides = materialize(rides.observe(ridden, days, F.sum("points").alias("points")))
+
     day_of = {run: day[0] for run in store.runs(SAMPLES.name) if (day := re.match(_DAY_RUN, run))}
-    day_runs = sorted(arrived | {day for run, day in day_of.items() if run == f"{day}-{upload}"})
+    retried = {day for run, day in day_of.items() if run == f"{day}-{upload}"}
+    new = _day_runs(arrived) - set(store.runs(SUMMARY.name))
+    day_runs = sorted(_day_runs(ridden) | retried | new)
+    if not day_runs:
+        return
     own_runs = [f"{day}-{upload}" for day in day_runs]
-    points = ingest_rides(files, store, upload)
 
-    rides = materialize(ride_catalog(points).join(arrivals, RIDE))
     day_end = at_clock(F.date_add("run_day", 1), F.lit(0))
-    matched = known_before(rides, weight_spells(weigh_ins), day_end)
     run_id = F.concat_ws("-", F.lit("day"), "run_day", F.lit(upload))
-    samples = samples_of(points, matched.withColumn(RUN_ID, run_id), protocol, also=[RUN_ID])
+    matched = known_before(rides, weight_spells(weigh_ins), day_end).withColumn(RUN_ID, run_id)
+    point_count = ridden.get["points"] or 0
+    samples = samples_of(points, matched, protocol, also=[RUN_ID], point_count=point_count)
     store.publish(SAMPLES, samples, own_runs, entered_by)
 
     same_days = sorted({*own_runs, *(run for run, day in day_of.items() if day in day_runs)})
@@ -107,6 +116,11 @@ def daily_summaries(store: FormStore) -> DataFrame:
     return summary.withColumn("run_day", run_day).select(*nothing.columns)
 
 
+def _day_runs(observed: Observation) -> set[str]:
+    """Return `day-<date>` for each of the `days` that were observed."""
+    return {f"day-{day}" for day in observed.get["days"]}
+
+
 def _day_run() -> Column:
     """Return `day-<date>` for the runs of this job, and the empty text for all others."""
     return F.regexp_extract(RUN_ID, _DAY_RUN, 0)

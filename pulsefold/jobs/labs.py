@@ -1,6 +1,6 @@
 """The blood-result job: from a folder of workbooks to the results form and three reports."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -93,34 +93,41 @@ def upload_lab_results(
     judged = judge_results(workbook_results(panels, patients), limits_by_sex(ranges), unflagged)
     published = store.publish(RESULTS, as_published(judged, WORKBOOK_PANEL), run_id, entered_by)
     results = store.records(RESULTS, run_id).drop("event_date", "entered_by")
-    write_lab_reports(results, WORKBOOK_PANEL, f"{reports}/{RUN_ID}={run_id}", labelled)
+    write_lab_reports(results, WORKBOOK_PANEL, f"{reports}/{RUN_ID}={run_id}", labelled, published)
     return published
 
 
 def write_lab_reports(
-    results: DataFrame, panel_key: Sequence[str], folder: str, labelled: bool = False
+    results: DataFrame,
+    panel_key: Sequence[str],
+    folder: str,
+    labelled: bool = False,
+    row_count: int | None = None,
 ) -> dict[str, str]:
     """Write the full, the flagged and the low-and-high report of stored `results`.
 
     `labelled` reports have the names and headings that clinicians know, and no ids or line numbers.
-    Returns the path of each report by its name.
+    Giving the `row_count` of the results saves a pass. Returns the path of each report by its name.
     """
+    spark = results.sparkSession
 
-    def write(build: Callable[..., Report], rows: DataFrame) -> tuple[str, str]:
-        report = build(rows, panel_key)
+    def write(report: Report) -> tuple[str, str]:
         if not labelled:
             return report.name, write_report(report.rows, folder, report.name)
         shown, headings = report.for_clinicians(panel_key)
         return report.title, write_report(shown, folder, report.title, headings=headings)
 
-    ranged = spread_by_range(results, *panel_key, sized_like=results, weight=RESULT_WEIGHT)
-    written = together(
-        results.sparkSession,
-        partial(write, full_report, ranged),
-        partial(write, flags_report, results),
-        partial(write, low_high_report, results),
+    def write_flagged() -> list[tuple[str, str]]:
+        # Ranking stores the flagged rows in order, so the shorter report is picked from them.
+        flags = flags_report(results, panel_key)
+        low_high = low_high_report(flags.rows.select(*results.columns), panel_key, is_ordered=True)
+        return together(spark, partial(write, flags), partial(write, low_high))
+
+    ranged = spread_by_range(
+        results, *panel_key, sized_like=results, weight=RESULT_WEIGHT, row_count=row_count
     )
-    return dict(written)
+    full, flagged = together(spark, partial(write, full_report(ranged, panel_key)), write_flagged)
+    return dict([full, *flagged])
 
 
 def _report_problems(

@@ -103,4 +103,6 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFr
     # There is one offset per task of the sort, however large the table.
     offsets = ranges.select("_range", (rows_before - F.col("first") + 1).alias("_offset"))
     rank = F.col("_row") + F.col("_offset")
-    return placed.join(F.broadcast(offsets), "_range").select(*rows.columns, rank.alias(name))
+    # Every range has its offset. A left join lets Spark skip them where the rank is not used.
+    ranked = placed.join(F.broadcast(offsets), "_range", "left")
+    return ranked.select(*rows.columns, rank.alias(name))

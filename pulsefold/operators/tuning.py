@@ -35,17 +35,26 @@ def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
 
 
 def spread_by_range(
-    rows: DataFrame, *order: ColumnLike, sized_like: DataFrame, weight: int = 1
+    rows: DataFrame,
+    *order: ColumnLike,
+    sized_like: DataFrame,
+    weight: int = 1,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Partition by ranges of `order`, with one range per core if the table is small.
 
     Otherwise the ranges follow the number of rows. Each row will have grown to `weight` narrow
-    ones when it is sorted, so a table of few bytes may still need many.
+    ones when it is sorted, so a table of few bytes may still need many. Giving the `row_count`
+    saves the passes that count the rows.
     """
-    spark = rows.sparkSession
-    if _is_small(sized_like) and not sorting_tasks(spark, sized_like.count() * weight):
+
+    def tasks_for(table: DataFrame) -> int | None:
+        count = table.count() if row_count is None else row_count
+        return sorting_tasks(rows.sparkSession, count * weight)
+
+    if _is_small(sized_like) and not tasks_for(sized_like):
         return rows.repartitionByRange(_cores(rows), *order)
-    tasks = sorting_tasks(spark, rows.count() * weight)
+    tasks = tasks_for(rows)
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 

@@ -58,9 +58,16 @@ def flags_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -
     return Report("flags", "flags", ranked.select("report_rank", *results.columns))
 
 
-def low_high_report(results: DataFrame, panel_key: Sequence[str] = ("panel_id",)) -> Report:
-    """Report the low and high results by last name, leaving out the phase-specific ones."""
-    rows = results.where(is_out_of_range()).orderBy(*by_last_name(panel_key), "test_seq")
+def low_high_report(
+    results: DataFrame, panel_key: Sequence[str] = ("panel_id",), is_ordered: bool = False
+) -> Report:
+    """Report the low and high results by last name, leaving out the phase-specific ones.
+
+    The rows of the `flags_report` hold them all in that order, and with `is_ordered` need no sort.
+    """
+    rows = results.where(is_out_of_range())
+    if not is_ordered:
+        rows = rows.orderBy(*by_last_name(panel_key), "test_seq")
     return Report("low_high", "flags_wo_phase", rows)
 
 

@@ -60,18 +60,24 @@ def with_ratios(samples: DataFrame, duration_secs: int = TEST_SECS) -> DataFrame
 
 
 def samples_of(
-    points: DataFrame, matched: DataFrame, protocol: Protocol, also: Sequence[str] = ()
+    points: DataFrame,
+    matched: DataFrame,
+    protocol: Protocol,
+    also: Sequence[str] = (),
+    point_count: int | None = None,
 ) -> DataFrame:
     """Return the samples of `matched` rides: rows of `ride_catalog` with a `user_id` and `weight`.
 
     A ride is smoothed once, however many people it goes to. `also` names its columns to keep.
+    Giving the `point_count` of all `points`, matched or not, saves a pass over them.
     """
     person = ["user_id", "weight"]
     rides = matched.groupBy(*matched.drop(*person).columns)
     rides = materialize(rides.agg(F.collect_list(F.struct(*person)).alias("people")))
     largest = rides.agg(F.max("points")).first()[0] or 0
     # The join also sorts the points of the rides that it drops, so all of them count.
-    sizes = Sizes(rides.withColumnRenamed("points", "count"), RIDE, largest, points.count())
+    total = points.count() if point_count is None else point_count
+    sizes = Sizes(rides.withColumnRenamed("points", "count"), RIDE, largest, total)
 
     def describe(_: Groups, some: DataFrame) -> DataFrame:
         described = some.join(rides.drop("points", "duration_secs"), RIDE)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.columns import ColumnLike
@@ -91,8 +91,11 @@ def lab_full_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def lab_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three reports as clinicians receive them, and return every written record."""
     with scratch_scope():
-        stored, folder = materialize(lab_results(spark, data_dir)), output_folder(spark, out_dir)
-        paths = write_lab_reports(stored, ["panel_id"], folder, labelled=True)
+        size, folder = Observation(), output_folder(spark, out_dir)
+        stored = materialize(lab_results(spark, data_dir).observe(size, F.count("*").alias("n")))
+        paths = write_lab_reports(
+            stored, ["panel_id"], folder, labelled=True, row_count=size.get["n"]
+        )
     written = [
         report_records(spark, path).select(F.lit(name).alias("report"), "*")
         for name, path in paths.items()

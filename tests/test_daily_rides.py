@@ -2,9 +2,13 @@
 
 import datetime as dt
 from pathlib import Path
+from unittest.mock import Mock
+
+from pyspark.sql import functions as F
 
 from pulsefold.jobs import daily_rides
 from pulsefold.jobs.daily_rides import daily_summaries, upload_daily_rides
+from pulsefold.plans.rides import trials
 from tests.builders import day, files_in, put_files, rows, stop, table, tcx, utc
 
 WEIGH_INS = [
@@ -76,3 +80,40 @@ def test_a_retry_drops_withdrawn_files_and_opens_no_other_day(spark, store, tmp_
     runs = [run for (run,) in rows(store.read("Time Trial Raw"), "run_id")]
     assert contents and runs == ["day-2023-10-04-upload-000001", "day-2023-10-06-upload-000002"]
     assert rows(daily_summaries(store), "run_day") == [(day("2023-10-04"),), (day("2023-10-06"),)]
+
+
+def test_files_without_a_ride_leave_a_summarised_day_unread(spark, store, tmp_path):
+    def upload(files: dict, weigh_ins) -> None:
+        inbox, archive = put_files(tmp_path / "inbox", files), str(tmp_path / "archive")
+        upload_daily_rides(store, weigh_ins, inbox=inbox, archive=archive, entered_by=7)
+
+    # Cut off and empty on purpose. Their day is published without rows.
+    weigh_ins = table(spark, "weigh_ins", WEIGH_INS * 2)
+    upload({arrived("2023-10-03T10:00", 1, "Cut"): "<"}, weigh_ins)
+    assert rows(daily_summaries(store)) == [] and store.runs("MAS") == ["day-2023-10-03"]
+    upload({arrived("2023-10-04T10:00", 2, "Ada Vale"): tcx([200, None])}, weigh_ins)
+    published, summary_files = rows(daily_summaries(store)), files_in(Path(store.root, "MAS"))
+
+    unreadable = weigh_ins.where(F.raise_error(F.lit("the weigh-ins were read")).isNull())
+    upload({arrived("2023-10-04T11:00", 3, "Ada Vale"): ""}, unreadable)
+    assert files_in(Path(store.root, "MAS")) == summary_files
+    assert len(published) == 1 and rows(daily_summaries(store)) == published
+    assert rows(store.read("quarantine/ride files"), "upload_id") == [(1,), (3,)]
+    assert (len(files_in(tmp_path / "inbox")), len(files_in(tmp_path / "archive"))) == (0, 3)
+
+
+def test_the_smoothing_is_sized_by_all_points_without_a_pass_to_count_them(
+    spark, store, tmp_path, monkeypatch
+):
+    files = {
+        arrived("2023-10-04T10:00", 1, "Ada Vale"): tcx([200] * 2),
+        arrived("2023-10-04T10:00", 1, "Never Weighed"): tcx([200] * 3),
+    }
+    inbox, archive = put_files(tmp_path / "inbox", files), str(tmp_path / "archive")
+    weigh_ins = table(spark, "weigh_ins", WEIGH_INS)
+    with monkeypatch.context() as patch:
+        patch.setattr(trials, "Sizes", sizes := Mock(wraps=trials.Sizes))
+        patch.setattr(type(weigh_ins), "count", Mock(side_effect=AssertionError))
+        upload_daily_rides(store, weigh_ins, inbox=inbox, archive=archive, entered_by=7)
+    assert sizes.call_args.args[2:] == (2, 5)
+    assert rows(daily_summaries(store), "user_id", "samples") == [(1, 2)]

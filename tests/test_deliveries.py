@@ -1,5 +1,6 @@
 """Booking forms that many sites fill, each with columns of its own."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -155,3 +156,22 @@ def test_sites_can_be_loaded_at_the_same_time(spark, upload, store):
     assert ExtraColumns(store).read().count() == 4
     stored = published_extras(store, ["Room"])
     assert rows(stored, "site_id", "Room") == [(n, str(n)) for n in range(3)]
+
+
+def test_the_tasks_that_read_extras_follow_the_bytes_and_not_the_files(
+    spark, upload, store, configure, monkeypatch
+):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    cores, same = spark.sparkContext.defaultParallelism, "Vale,Max,30/10/2023,knee"
+    sites = range(4 * cores)
+    text = feed(["Notes"], same, same, "Vale,Max,30/10/2023,", ",Max,01/11/2023,NA")
+    upload(dict.fromkeys(sites, text) | {len(sites): feed(["Notes"])})
+
+    stored = published_extras(store, ["Notes", "Room"])
+    assert stored.rdd.getNumPartitions() == cores
+    of_a_site = [("30/10/2023", "knee"), ("30/10/2023", None), ("01/11/2023", None)]
+    expected = Counter((site, *row, None) for site in sites for row in of_a_site)
+    assert Counter(rows(stored, "site_id", "start_date", "Notes", "Room")) == expected
+
+    monkeypatch.setattr(appointments, "_TASK_BYTES", 1 << 10)
+    assert published_extras(store, ["Notes"]).rdd.getNumPartitions() > 2 * cores

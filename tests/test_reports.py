@@ -2,11 +2,16 @@
 
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulsefold.jobs.labs import write_lab_reports
+from pulsefold.plans.labs.reports import low_high_report
 from pulsefold.queries.labs import results as labs
 from pulsefold.sinks.reports import report_records, write_report
+from pulsefold.workspace import materialize
 from tests.builders import frame, in_order, rows
 
 REPORTS = {
@@ -62,6 +67,39 @@ def test_clinicians_get_the_same_rows_under_their_own_headings(spark, small_data
         assert '"Test","Value","Units","Abnormal","low",' in header and "high_mid.cycle" in header
 
 
+def test_the_shorter_report_is_picked_from_the_flags_and_nothing_is_counted(
+    spark, small_data_dir, tmp_path, monkeypatch
+):
+    results = labs.lab_results(spark, small_data_dir)
+    nameless = results.withColumn("last_name", F.lit(None).cast("string"))
+    stored = materialize(results.union(results).union(nameless))
+    row_count, built = stored.count(), []
+
+    def spy(*args, **options):
+        built.append(low_high_report(*args, **options))
+        return built[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr("pulsefold.jobs.labs.low_high_report", spy)
+        patch.setattr(type(stored), "count", Mock(side_effect=AssertionError))
+        paths = write_lab_reports(stored, ["panel_id"], str(tmp_path), row_count=row_count)
+    plan = built[0].rows._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "Exchange" not in plan
+
+    written = [text for _, text in rows(report_records(spark, paths["low_high"]))[1:]]
+    expected = low_high_report(stored).rows
+    assert written and sorted(written) == sorted(map(printed, in_order(expected)))
+    order = ["last_name", "panel_id", "test_seq"]
+    assert in_order(built[0].rows, *order) == in_order(expected, *order)
+
+
+def test_without_results_each_report_is_just_its_header(spark, small_data_dir, tmp_path):
+    nothing = materialize(labs.lab_results(spark, small_data_dir).limit(0))
+    paths = write_lab_reports(nothing, ["panel_id"], str(tmp_path), labelled=True, row_count=0)
+    assert list(paths) == list(REPORTS)
+    assert all(rows(report_records(spark, path), "record_no") == [(0,)] for path in paths.values())
+
+
 def test_numbers_are_plain_and_an_empty_report_still_has_its_header(spark, tmp_path):
     numbers = frame(spark, "x double", [(30.0,), (-0.0,), (1e-5,), (1e22,), (None,)])
     path = write_report(numbers, str(tmp_path), "numbers", ["x"])
