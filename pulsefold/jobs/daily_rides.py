daily_ride_uploads_stream: read the weigh-in history once a batch

Symptom: Every batch scanned all stored weigh-ins twice and shuffled the whole history, though it needs only the weights at the end of its own days.
Evidence: At sf0.1 size, each of the three batches read 36,000 to 38,500 weigh-ins to size the groups, and the same again to work out the weights.
Fix: One scan keeps each person's preferred weigh-in up to the batch's first day and one for each later day; sizing and weights work on that small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2373 -> 2119 s, shuffle 2.00 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.64 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8686 -> 8007 s, shuffle 12.61 -> 8.35 GB, spill 0.00 -> 0.00 GB, read 24.06 -> 15.09 GB, longest task 100 -> 112 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2337 -> 2098 s, shuffle 2.26 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.47 GB, longest task 17 -> 35 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -16,7 +16,7 @@ from pulsefold.jobs.ingest import ingest_rides
 from pulsefold.jobs.time_trials import LEDGER, SAMPLES, SUMMARY, empty_inbox
 from pulsefold.operators.joins import null_safe_join
 from pulsefold.plans.rides.points import RIDE, ride_catalog
-from pulsefold.plans.rides.release import known_before, weight_spells
+from pulsefold.plans.rides.release import day_end_weigh_ins, known_before, weight_spells
 from pulsefold.plans.rides.trials import Protocol, samples_of, summarise_samples
 from pulsefold.sinks.forms import RUN_ID, FormStore
 from pulsefold.sources import folders
@@ -88,9 +88,11 @@ def publish_days(
         return
     own_runs = [f"{day}-{upload}" for day in day_runs]
 
+    days_run = [dt.date.fromisoformat(run.removeprefix("day-")) for run in day_runs]
+    deciding = materialize(day_end_weigh_ins(weigh_ins, min(days_run), max(days_run)))
     day_end = at_clock(F.date_add("run_day", 1), F.lit(0))
     run_id = F.concat_ws("-", F.lit("day"), "run_day", F.lit(upload))
-    matched = known_before(rides, weight_spells(weigh_ins), day_end).withColumn(RUN_ID, run_id)
+    matched = known_before(rides, weight_spells(deciding), day_end).withColumn(RUN_ID, run_id)
     point_count = ridden.get["points"] or 0
     samples = samples_of(points, matched, protocol, also=[RUN_ID], point_count=point_count)
     store.publish(SAMPLES, samples, own_runs, entered_by)

@@ -1,8 +1,11 @@
 """When a ride can first be published, and with which weights."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsefold.functions.dates import utc_day
 from pulsefold.operators.groups import Groups, earlier, nearest
 from pulsefold.operators.ordered import asof_join
 from pulsefold.plans.rides.points import RIDE
@@ -12,6 +15,25 @@ from pulsefold.workspace import materialize
 _FOR_GOOD = 2**63 - 1
 
 
+def day_end_weigh_ins(weigh_ins: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Keep the weigh-ins that decide the weights at the end of each UTC day, bounds included.
+
+    A person keeps the preferred one of all entered up to `first_day`, and that of each later day.
+    Those without a time of entry count as one more day.
+    """
+    entered_on = utc_day("entered_at")
+    known = weigh_ins.where(F.isnull("entered_at") | (entered_on <= last_day))
+    counts_from = F.when(entered_on < first_day, first_day).otherwise(entered_on)
+    kept = ["entered_at", "start_date"]
+    return (
+        eligible_weigh_ins(known, also=kept)
+        .groupBy("user_id", counts_from)
+        .agg(F.min(F.struct(*newest_first(), "about", "weight", *kept)).alias("best"))
+        .select("user_id", "best.*")
+        .select("entry_id", "user_id", "about", F.col("weight").alias("weight_kg"), *kept)
+    )
+
+
 def weight_spells(weigh_ins: DataFrame) -> DataFrame:
     """Return each stretch of time for which one weigh-in was a person's latest known weight.
 

@@ -6,10 +6,12 @@ from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
+from pulsefold.functions.dates import at_clock
 from pulsefold.jobs import daily_rides
 from pulsefold.jobs.daily_rides import daily_summaries, upload_daily_rides
 from pulsefold.plans.rides import trials
-from tests.builders import day, files_in, put_files, rows, stop, table, tcx, utc
+from pulsefold.plans.rides.release import day_end_weigh_ins, known_before, weight_spells
+from tests.builders import day, files_in, frame, put_files, rows, stop, table, tcx, utc
 
 WEIGH_INS = [
     (1, 1, "Ada Vale", "01/09/2023", 50, utc("2023-10-04T23:59:59.999999")),
@@ -117,3 +119,47 @@ def test_the_smoothing_is_sized_by_all_points_without_a_pass_to_count_them(
         upload_daily_rides(store, weigh_ins, inbox=inbox, archive=archive, entered_by=7)
     assert sizes.call_args.args[2:] == (2, 5)
     assert rows(daily_summaries(store), "user_id", "samples") == [(1, 2)]
+
+
+def test_an_upload_reads_the_history_of_weigh_ins_once(spark, store, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    history = table(spark, "weigh_ins", WEIGH_INS)
+    files = {arrived("2023-10-05T10:00", 1, "Ada Vale"): tcx([200])}
+    inbox, archive = put_files(tmp_path / "inbox", files), str(tmp_path / "archive")
+    weigh_ins = history.mapInArrow(counted, history.schema)
+    upload_daily_rides(store, weigh_ins, inbox=inbox, archive=archive, entered_by=7)
+    assert reads.value == len(WEIGH_INS)
+    assert rows(daily_summaries(store), "weight_kg") == [(40,)]
+
+
+def test_the_day_end_weigh_ins_give_the_weights_of_the_whole_history(spark):
+    odd = [
+        (5, 1, "Ada Vale", "31/08/2023", 51, utc("2023-09-01T10:00")),
+        (6, 1, "Ada Vale", "09/09/2023", 52, utc("2023-10-07T00:00")),
+        (7, None, "Ben Ross", "01/09/2023", 70, utc("2023-09-01T10:00")),
+        (8, 2, None, "02/09/2023", 81, utc("2023-10-06T10:00")),
+        (9, 3, "Cy Lund", "05/09/2023", 60, None),
+        (10, 3, "Cy Lund", "04/09/2023", 61, utc("2023-10-04T10:00")),
+        (11, 3, "Cy Lund", "06/09/2023", 62, utc("2023-10-06T10:00")),
+        (11, 3, "Cy Lund", "06/09/2023", 63, utc("2023-10-06T09:00")),
+        (12, 3, "Cy Lund", None, 64, utc("2023-10-05T10:00")),
+        (13, 3, "Cy Lund", "07/09/2023", None, utc("2023-10-05T10:00")),
+    ]
+    history = table(spark, "weigh_ins", (WEIGH_INS + odd) * 2)
+    days = [day(f"2023-10-0{number}") for number in (4, 5, 6)]
+    names = ["ada vale", "ada moor", "ben ross", "cy lund", None]
+    rides = frame(spark, "about string, run_day date", [(n, d) for n in names for d in days])
+
+    def weights(weigh_ins) -> list:
+        day_end = at_clock(F.date_add("run_day", 1), F.lit(0))
+        return rows(known_before(rides, weight_spells(weigh_ins), day_end))
+
+    deciding = day_end_weigh_ins(history, days[0], days[-1])
+    assert sorted(entry for (entry,) in rows(deciding, "entry_id")) == [1, 2, 3, 4, 7, 8, 9, 10, 11]
+    assert weights(deciding) == weights(history) != []
