@@ -30,7 +30,7 @@ from pulsefold.queries.defaults import PASSING_SECRET, RUN, output_folder, outpu
 from pulsefold.queries.inputs import Inputs
 from pulsefold.sinks.reports import report_records, write_report
 from pulsefold.sources.sheets import sheet_cells
-from pulsefold.workspace import freeze, materialize, scratch_scope
+from pulsefold.workspace import freeze, materialize_by, scratch_scope
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +92,9 @@ def lab_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the three reports as clinicians receive them, and return every written record."""
     with scratch_scope():
         size, folder = Observation(), output_folder(spark, out_dir)
-        stored = materialize(lab_results(spark, data_dir).observe(size, F.count("*").alias("n")))
+        counted = lab_results(spark, data_dir).observe(size, F.count("*").alias("n"))
+        # The two reports of flagged results then open none of the others.
+        stored = materialize_by(counted, "abnormal")
         paths = write_lab_reports(
             stored, ["panel_id"], folder, labelled=True, row_count=size.get["n"]
         )

@@ -17,6 +17,9 @@ _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 # Spark otherwise keeps a finished query's shuffle files until a garbage collection finds them.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# With a file open for each of a few folders, a task need not sort its rows by folder.
+_UNSORTED_WRITING = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`.
@@ -66,6 +69,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize `rows` in a folder for each value of `column`, so that filters on it skip files.
+
+    The column should have just a few values, and no empty text, which would come back as null.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    with configured(spark, _UNSORTED_WRITING):
+        rows.write.partitionBy(column).mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `steps` returns, and free the storage that it needed on the way."""
     folder = scratch_folder(spark, "step")

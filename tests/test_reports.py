@@ -11,7 +11,7 @@ from pulsefold.jobs.labs import write_lab_reports
 from pulsefold.plans.labs.reports import low_high_report
 from pulsefold.queries.labs import results as labs
 from pulsefold.sinks.reports import report_records, write_report
-from pulsefold.workspace import materialize
+from pulsefold.workspace import materialize, materialize_by
 from tests.builders import frame, in_order, rows
 
 REPORTS = {
@@ -93,6 +93,30 @@ def test_the_shorter_report_is_picked_from_the_flags_and_nothing_is_counted(
     assert in_order(built[0].rows, *order) == in_order(expected, *order)
 
 
+def test_the_flagged_reports_read_only_flagged_results(spark, small_data_dir, monkeypatch):
+    scanned = []
+
+    def spy(results, *args, **options):
+        flagged = results.dropna(subset=["abnormal"])
+        count = len(flagged.collect())
+        scan = flagged._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.extend([scan.metrics().apply("numOutputRows").value(), count, results.count()])
+        return write_lab_reports(results, *args, **options)
+
+    monkeypatch.setattr(labs, "write_lab_reports", spy)
+    labs.lab_report_files(spark, small_data_dir)
+    read, flagged, everything = scanned
+    assert 0 < read == flagged < everything
+
+
+@pytest.mark.parametrize("flags", [[], [None], ["Low", "Low", None, "phase-specific"]])
+def test_results_stored_by_flag_come_back_as_they_were(spark, flags):
+    records = [(flag, text) for flag in flags for text in ("", None, "NA")]
+    results = frame(spark, "abnormal string, value_text string", records)
+    stored = materialize_by(results, "abnormal")
+    assert stored.dtypes == results.dtypes and rows(stored) == rows(results)
+
+
 def test_without_results_each_report_is_just_its_header(spark, small_data_dir, tmp_path):
     nothing = materialize(labs.lab_results(spark, small_data_dir).limit(0))
     paths = write_lab_reports(nothing, ["panel_id"], str(tmp_path), labelled=True, row_count=0)
